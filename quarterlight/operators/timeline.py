@@ -1,0 +1,58 @@
+"""As-of joins: for each probe row, the rows of a dated series just before or some steps after its day.
+
+Probes and series are merged into one timeline per key and read off with a single window, so the cost is one
+sort and no pairs are formed. The series must have one row per key and day; the calendar then bounds a key's
+timeline, however many raw versions lay behind it.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def look_ahead(
+    probes: DataFrame,
+    probe_day: Column,
+    series: DataFrame,
+    series_day: Column,
+    key: Sequence[str],
+    steps: Mapping[str, int],
+) -> DataFrame:
+    """Add one struct column per entry of ``steps``: the series row that many rows after the first one that lies
+    on or after the probe's day. Step 0 is that first row; null where the series ends sooner."""
+    found = {name: f"lead(_point, {step + 1}) IGNORE NULLS" for name, step in steps.items()}
+    return _read_off(probes, probe_day, series, series_day, key, found, "_is_probe DESC")
+
+
+def look_back(
+    probes: DataFrame, probe_day: Column, series: DataFrame, series_day: Column, key: Sequence[str], name: str
+) -> DataFrame:
+    """Add the struct column ``name``: the last series row on or before the probe's day, null without one."""
+    found = {name: "last(_point) IGNORE NULLS"}
+    return _read_off(probes, probe_day, series, series_day, key, found, "_is_probe ROWS UNBOUNDED PRECEDING")
+
+
+def _read_off(
+    probes: DataFrame,
+    probe_day: Column,
+    series: DataFrame,
+    series_day: Column,
+    key: Sequence[str],
+    found: Mapping[str, str],
+    within_a_day: str,
+) -> DataFrame:
+    def packed(rows: DataFrame, day: Column, name: str) -> DataFrame:
+        others = ", ".join(column for column in rows.columns if column not in key)
+        return rows.select(*key, day.alias("_day"), F.expr(f"struct({others}) AS {name}"))
+
+    timeline = packed(probes, probe_day, "_probe").unionByName(
+        packed(series, series_day, "_point"), allowMissingColumns=True
+    )
+    window = f"OVER (PARTITION BY {', '.join(key)} ORDER BY _day, {within_a_day})"
+    return (
+        timeline.selectExpr("*", "_probe IS NOT NULL AS _is_probe")
+        .selectExpr(*key, "_probe", *[f"{function} {window} AS {name}" for name, function in found.items()])
+        .where("_probe IS NOT NULL")
+        .selectExpr(*key, "_probe.*", *found)
+    )
