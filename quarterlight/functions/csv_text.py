@@ -1,17 +1,21 @@
 """CSV held in a text column.
 
 Spark's CSV reader wants one schema for all files and drops empty lines. Sheets have a header each, and their
-rows are cited by number, so they are cut with patterns instead. All repetition is possessive: the patterns run
-in linear time and use no stack, however long a cell is.
+rows are cited by number, so they are cut with patterns instead. All repetition is possessive: the patterns use
+no stack, however long a cell is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'(?:"{_INSIDE_QUOTES}")?+'
 _CELL = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
+# A cell and its comma. Group 1 is the cell as written, and group 3 the same without enclosing quotes.
+_CELL_AND_COMMA = rf'\G(("?)((?<="){_INSIDE_QUOTES}|{_QUOTED}[^,]*+)\2),'
+
 
 def records(content: Column) -> Column:
     """All records without their line ends. Empty lines are records; a line break inside quotes ends none."""
@@ -26,12 +30,17 @@ def first_record(content: Column) -> Column:
 def cells(record: Column) -> Column:
     """The texts of a record's cells, unquoted but not trimmed."""
 
-    def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'(?s)^"(.*)"\z', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    def extracted(group: int) -> Column:
+        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), group)
+
+    def unescaped(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"|"("?)', "$1")).otherwise(cell)
 
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(~record.contains('""'), extracted(3))
+        .otherwise(F.transform(extracted(1), unescaped))
+    )
 
 
 def as_line(texts: Column) -> Column:

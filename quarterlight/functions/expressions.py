@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def constant(value: object, data_type: str) -> Column:
+def nested_literal(value: object, data_type: str) -> Column:
     """A nested Python value as a literal of the given type, folded once when the query is planned."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows as one partition that, unlike ``createDataFrame``, needs no Python worker."""
     row_type = StructType.fromDDL(schema)
-    listed = constant([dict(zip(row_type.names, row)) for row in rows], f"array<{row_type.simpleString()}>")
+    listed = nested_literal([dict(zip(row_type.names, row)) for row in rows], f"array<{row_type.simpleString()}>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
@@ -36,12 +36,12 @@ def share_of_rows(rows: Column, fraction: float) -> Column:
     return F.greatest(F.floor(rows * Decimal(str(fraction))).cast("bigint"), F.lit(1))
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that Catalyst doesn't copy its expression into filters and lambdas."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def converted(rows: DataFrame, sources: Mapping[str, str], convert: Callable[[Column], Column]) -> DataFrame:
+def convert_columns(rows: DataFrame, sources: Mapping[str, str], convert: Callable[[Column], Column]) -> DataFrame:
     """Set each column named in ``sources`` to ``convert`` of its SQL expression.
 
     The conversion is planned once, over an array, so the plan stays small however many columns there are.

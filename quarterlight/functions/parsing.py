@@ -19,7 +19,19 @@ _NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _PLAIN_NUMERAL = r"^-?\d{1,27}+(?:\.\d++)?\z"
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"(?:[01]\d|2[0-3])(?::?[0-5]\d(?::?[0-5]\d(?:[.,]\d++)?)?)?"
-_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d(?:[T ]{_CLOCK}(?:Z|[+-]{_CLOCK})?)?\z"
+_TIME = rf"[T ]{_CLOCK}(?:Z|[+-]{_CLOCK})?"
+_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d(?:{_TIME})?\z"
+
+# The forms of a date in a sheet. The groups of the forms that don't match are empty, so one replacement serves all.
+_DATE_FORMS = [
+    rf"({_YEAR})-(\d\d)-(\d\d){_TIME}",
+    rf"({_YEAR})-(\d\d?)-(\d\d?)",
+    rf"(\d\d?)/(\d\d?)/({_YEAR})",
+    rf"({_YEAR})(0[1-9]|1[0-2])([0-3]\d)",
+]
+_CELL_DATE = rf"^\p{{IsWhite_Space}}*+(?:{'|'.join(_DATE_FORMS)})\p{{IsWhite_Space}}*+\z"
+_YEAR_MONTH_DAY = "$1$4$9$10-$2$5$7$11-$3$6$8$12"
+_SHORTEST_DATE = len("20240131")
 
 
 def trimmed(text: Column) -> Column:
@@ -51,23 +63,23 @@ def cell_integer(cell: Column, integer_type: str = "bigint") -> Column:
 
 def cell_date(cell: Column) -> Column:
     """A real day written ``2024-1-31``, ``1/31/2024``, ``20240131`` or as an ISO time, whose zone is ignored."""
-    text = trimmed(cell)
-    month_first = rf"^(\d\d?)/(\d\d?)/({_YEAR})\z"
-    compact = rf"^({_YEAR})(0[1-9]|1[0-2])([0-3]\d)\z"
-    return (
-        F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10))
-        .when(text.rlike(rf"^{_YEAR}-\d\d?-\d\d?\z"), text)
-        .when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2"))
-        .when(text.rlike(compact), F.regexp_replace(text, compact, "$1-$2-$3"))
-        .try_cast("date")
-    )
+    is_date = (F.octet_length(cell) >= _SHORTEST_DATE) & cell.rlike(_CELL_DATE)
+    return F.when(is_date, F.regexp_replace(cell, _CELL_DATE, _YEAR_MONTH_DAY)).try_cast("date")
+
+
+def _is_finite_numeral(numeral: Column) -> Column:
+    return numeral.rlike(rf"^{_NUMERAL}\z") & (F.abs(numeral.try_cast("double")) < float("inf"))
 
 
 def strict_double(text: Column) -> Column:
     """A finite decimal numeral with optional sign and exponent, padded or not."""
     numeral = trimmed(text)
-    readable = numeral.rlike(rf"^{_NUMERAL}\z") & (F.abs(numeral.try_cast("double")) < float("inf"))
-    return F.when(text.rlike(_PLAIN_NUMERAL), text).when(readable, numeral).try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMERAL), text).when(_is_finite_numeral(numeral), numeral).try_cast("double")
+
+
+def is_strict_double(text: Column) -> Column:
+    """Whether ``strict_double`` would give a value, mostly without computing it. Null for null."""
+    return text.rlike(_PLAIN_NUMERAL) | _is_finite_numeral(trimmed(text))
 
 
 def strict_bigint(text: Column) -> Column:

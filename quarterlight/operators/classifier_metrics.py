@@ -1,7 +1,7 @@
 """Exact measures of a two-class score, for many scores at once and any number of rows.
 
-The input has the columns of ``group``, ``score`` and ``target_class``, class 1 being positive. Rows are first
-counted per distinct score, so ties cost nothing and enter a curve together.
+The input has the columns of ``group``, ``score`` and ``target_class``, none of them null; class 1 is positive.
+Rows are first counted per distinct score, so ties cost nothing and enter a curve together.
 """
 
 from collections.abc import Sequence
@@ -9,36 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.operators.ordering import with_running_totals
+from quarterlight.operators.ranking import with_running_totals
+from quarterlight.sources.workspace import checkpointed
 
 DECISION_THRESHOLD = 0.5
 METRICS = ["accuracy", "balanced_accuracy", "roc_auc"]
 
 
 def predicted_label(score: Column) -> Column:
+    """Class 1 from the decision threshold on, else class 0."""
     return (score >= DECISION_THRESHOLD).cast("int")
 
 
 def _thresholds(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per distinct score, with the positives and negatives at it, at or above it, and in all."""
     counts = scored.groupBy(*group, "score").agg(
-        F.expr("count_if(target_class = 1) AS positives"),
-        F.expr("count_if(target_class = 0) AS negatives"),
-        F.expr("1 AS points"),
+        F.expr("count_if(target_class = 1) AS positives"), F.expr("count_if(target_class = 0) AS negatives")
+    )
+    points = checkpointed(counts).selectExpr("*", "-score AS falling_score", "1 AS points")
+    return with_running_totals(points, group, "falling_score", ["positives", "negatives", "points"]).withColumnsRenamed(
+        {"points_up_to": "point_no", "positives_up_to": "true_positives", "negatives_up_to": "false_positives"}
     )
-    return with_running_totals(counts, group, [F.desc("score")], ["positives", "negatives", "points"])
 
 
 def roc_points(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """The whole ROC curve, from the highest threshold down. A rate is null if its class is absent."""
     return _thresholds(scored, group).selectExpr(
         *group,
-        "points_so_far AS point_no",
+        "point_no",
         "score AS threshold",
-        "positives_so_far AS true_positives",
-        "negatives_so_far AS false_positives",
-        "try_divide(positives_so_far, positives_total) AS tpr",
-        "try_divide(negatives_so_far, negatives_total) AS fpr",
+        "true_positives",
+        "false_positives",
+        "try_divide(true_positives, positives_total) AS tpr",
+        "try_divide(false_positives, negatives_total) AS fpr",
     )
 
 
@@ -47,44 +50,45 @@ def roc_by_percent(scored: DataFrame) -> DataFrame:
 
     There are no rows if a class is absent.
     """
-    points = (
+    lowest_per_percent = (
         _thresholds(scored, [])
         .where("positives_total > 0 AND negatives_total > 0")
         .selectExpr(
             "positives_total AS positives",
             "negatives_total AS negatives",
-            "(100 * negatives_so_far + negatives_total - 1) div negatives_total AS reached_at",
-            "struct(score, positives_so_far, negatives_so_far) AS point",
+            "(100 * false_positives + negatives_total - 1) div negatives_total AS first_percent",
+            "struct(score, true_positives, false_positives) AS point",
         )
+        .groupBy("positives", "negatives", "first_percent")
+        .agg(F.min("point").alias("point"))
     )
-    lowest = points.groupBy("positives", "negatives", "reached_at").agg(F.min("point").alias("point"))
     return (
-        lowest.selectExpr("*", "explode(sequence(0, 100)) AS fpr_percent")
+        lowest_per_percent.selectExpr("*", "explode(sequence(0, 100)) AS fpr_percent")
         .groupBy("fpr_percent", "positives", "negatives")
-        .agg(F.expr("min(point) FILTER (WHERE reached_at <= fpr_percent) AS point"))
+        .agg(F.expr("min(point) FILTER (WHERE first_percent <= fpr_percent) AS point"))
         .selectExpr(
             "fpr_percent",
             "point.score AS threshold",
-            "coalesce(point.negatives_so_far, 0) / negatives AS fpr",
-            "coalesce(point.positives_so_far, 0) / positives AS tpr",
+            "coalesce(point.false_positives, 0) / negatives AS fpr",
+            "coalesce(point.true_positives, 0) / positives AS tpr",
             "positives",
             "negatives",
         )
     )
 
 
-def quality(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+def score_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group the four outcome counts, accuracy, balanced accuracy and ROC AUC with ties counting half."""
-    picked = f"score >= {DECISION_THRESHOLD}D"
     counts = (
         _thresholds(scored, group)
+        .withColumn("label", predicted_label(F.col("score")))
         .groupBy(*group)
         .agg(
-            F.expr(f"sum(if({picked}, 0, negatives)) AS tn"),
-            F.expr(f"sum(if({picked}, negatives, 0)) AS fp"),
-            F.expr(f"sum(if({picked}, 0, positives)) AS fn"),
-            F.expr(f"sum(if({picked}, positives, 0)) AS tp"),
-            F.expr("sum(positives * (negatives_total - negatives_so_far + negatives / 2)) AS pairs_won"),
+            F.expr("sum((1 - label) * negatives) AS tn"),
+            F.expr("sum(label * negatives) AS fp"),
+            F.expr("sum((1 - label) * positives) AS fn"),
+            F.expr("sum(label * positives) AS tp"),
+            F.expr("sum(positives * (negatives_total - false_positives + negatives / 2)) AS pairs_won"),
         )
     )
     return counts.selectExpr(
@@ -101,11 +105,16 @@ def quality(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """The four cells of ``target_class`` by ``predicted_label``, empty ones included, with their class shares."""
-    cells = ", ".join(
-        f"{actual}, {predicted}, count_if(target_class = {actual} AND predicted_label = {predicted}), "
-        f"count_if(target_class = {actual})"
-        for actual in (0, 1)
-        for predicted in (0, 1)
-    )
-    counts = predictions.selectExpr(f"stack(4, {cells}) AS (target_class, predicted_label, row_count, class_rows)")
-    return counts.selectExpr("*", "try_divide(row_count, class_rows) AS class_share")
+
+    def cell(actual: int, predicted: int) -> Column:
+        in_class = F.col("target_class") == actual
+        return F.struct(
+            F.lit(actual).alias("target_class"),
+            F.lit(predicted).alias("predicted_label"),
+            F.count_if(in_class & (F.col("predicted_label") == predicted)).alias("row_count"),
+            F.count_if(in_class).alias("class_rows"),
+        )
+
+    cells = F.array(*[cell(actual, predicted) for actual in (0, 1) for predicted in (0, 1)])
+    counts = predictions.agg(cells.alias("cells")).select(F.inline("cells"))
+    return counts.withColumn("class_share", F.try_divide("row_count", "class_rows"))

@@ -2,13 +2,14 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
 logarithm of a component's size and the number of edges never grows. Every step is a minimum per node, which is
-pre-aggregated, and an equi-join, so no task ever holds the neighbours of a hub.
+pre-aggregated, and an equi-join that adaptive execution can split, so no task has to hold the neighbours of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.sources.workspace import materialized
+from quarterlight.operators.joins import with_group_figures
+from quarterlight.sources.workspace import checkpointed
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -17,26 +18,22 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     The root is the smallest node of the component. Roots themselves, and so lone nodes, get no row.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialized(links.distinct())
+    links = checkpointed(links.distinct())
     while not _only_stars(links):
-        links = materialized(_small_star(_large_star(links)))
+        links = checkpointed(_small_star(checkpointed(_large_star(links))))
     return links
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its lowest neighbour."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
+    lowest = checkpointed(links.groupBy("node").agg(F.min("root").alias("lowest"))).withColumnRenamed("node", "root")
     return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the lowest of them."""
     return (
-        links.join(_lowest_neighbours(links), "node")
+        with_group_figures(links, ["node"], F.min("root").alias("lowest"))
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )
@@ -44,6 +41,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """True once a node that has a smaller neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (member, is_larger)")
-    degrees = ends.groupBy("member").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("degree"))
-    return degrees.where("is_larger = 1 AND degree > 1").isEmpty()
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (member, is_larger)")
+    degrees = ends.groupBy("member").agg(F.bool_or("is_larger").alias("is_larger"), F.count("*").alias("degree"))
+    return degrees.where("is_larger AND degree > 1").isEmpty()

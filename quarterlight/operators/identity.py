@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import having_keys
-from quarterlight.sources.workspace import materialized
+from quarterlight.operators.joins import broadcast_if_small, semi_join
+from quarterlight.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -23,32 +23,32 @@ class SurrogateId:
     key: Sequence[str]
 
     def first_choice(self) -> Column:
+        """The id of nearly every key."""
         return F.xxhash64(*self.key)
 
     def second_choice(self) -> Column:
+        """The id of a key whose first choice belongs to another."""
         return F.xxhash64(F.lit(self.name), *self.key)
 
-    def assign(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Give distinct ids to rows with distinct keys. Keys in the ``stored`` dimension keep the id they have."""
+    def assign(self, members: DataFrame) -> DataFrame:
+        """Give distinct ids to rows with distinct keys."""
+        return self._unless_taken(members.withColumn(self.name, self.first_choice()), F.lit(False))
+
+    def extend(self, members: DataFrame, stored: DataFrame) -> DataFrame:
+        """Like ``assign``, for rows to be merged into a dimension: stored keys keep their ids, and no id is reused."""
         members = members.withColumn(self.name, self.first_choice())
-        taken = F.row_number().over(Window.partitionBy(self.name).orderBy(*self.key)) > 1
-        if stored is None:
-            return members.withColumn(self.name, F.when(taken, self.second_choice()).otherwise(F.col(self.name)))
         rivals = stored.select(*self.key, F.col(self.name).alias("_kept"), self.first_choice().alias(self.name))
-        rivals = materialized(having_keys(rivals, members.select(self.name)))
-        chosen = F.when(taken | F.col("_taken"), self.second_choice()).otherwise(F.col(self.name))
-        return (
-            members.join(rivals.drop(self.name), list(self.key), "left")
-            .join(rivals.selectExpr(f"_kept AS {self.name}", "true AS _taken"), self.name, "left")
-            .withColumn(self.name, F.coalesce("_kept", chosen))
-            .drop("_kept", "_taken")
-        )
+        rivals = checkpointed(semi_join(rivals, members.select(self.name)))
+        taken = rivals.select(F.col("_kept").alias(self.name), F.lit(True).alias("_taken"))
+        matched = members.join(rivals.drop(self.name), list(self.key), "left").join(taken, self.name, "left")
+        chosen = self._unless_taken(matched, F.col("_taken"))
+        return chosen.withColumn(self.name, F.coalesce("_kept", self.name)).drop("_kept", "_taken")
 
     def exceptions(self, dimension: DataFrame) -> DataFrame | None:
-        """The keys whose id is not their first hash; None in the usual case that there are none."""
+        """The keys whose id is not their first choice; None in the usual case that there are none."""
         moved = dimension.where(F.col(self.name) != self.first_choice())
-        moved = materialized(moved.select(*self.key, F.col(self.name).alias("_moved")))
-        return None if moved.isEmpty() else moved
+        moved = checkpointed(moved.select(*self.key, F.col(self.name).alias("_moved")))
+        return broadcast_if_small(moved) if moved.count() else None
 
     def refer(self, rows: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
         """Add the id to rows that carry the key."""
@@ -56,3 +56,7 @@ class SurrogateId:
             return rows.withColumn(self.name, self.first_choice())
         joined = rows.join(exceptions, list(self.key), "left")
         return joined.withColumn(self.name, F.coalesce("_moved", self.first_choice())).drop("_moved")
+
+    def _unless_taken(self, members: DataFrame, taken_before: Column) -> DataFrame:
+        taken = taken_before | (F.row_number().over(Window.partitionBy(self.name).orderBy(*self.key)) > 1)
+        return members.withColumn(self.name, F.when(taken, self.second_choice()).otherwise(F.col(self.name)))

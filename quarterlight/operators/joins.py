@@ -1,25 +1,40 @@
-"""Joins whose strategy follows the measured size of one side."""
+"""Joins that stay safe when one side is larger than expected or a key is hot."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterlight.sources.workspace import checkpointed
+
 # About 50 MB of natural keys.
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Count the rows and mark them for broadcast only if they are few; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if rows.count() <= (max_rows or MAX_BROADCAST_KEYS) else rows
+    """Count the rows and mark them for broadcast if they are few, and otherwise for a sort-merge join.
+
+    Spark's own estimate goes by compressed bytes, and a column of keys can compress a hundredfold.
+    """
+    fits = rows.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+    return F.broadcast(rows) if fits else rows.hint("merge")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of ``keys``. A few keys filter a large table in place, without shuffling it."""
     return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+def with_group_figures(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task.
+
+    The checkpoint leaves a plain shuffle on both sides of the join. Only in that form does adaptive execution
+    split the rows of a hot key among tasks; it leaves a join that is fed by an aggregate alone.
+    """
+    return rows.join(checkpointed(rows.groupBy(*key).agg(*figures)), list(key))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -1,8 +1,8 @@
-"""Exact row numbers and running totals within groups of any size.
+"""Exact row numbers within groups of any size.
 
 A window sends each group to one task, which fails when a group is a quarter of the market or a whole table.
-Here the rows are range-partitioned by group and order into slices of even size. Each slice counts for itself
-and adds the totals of the slices before it; those totals are one row per slice and group.
+Here the rows are sorted across tasks into slices of even size. Each slice numbers its own rows and adds the
+number of its group's rows in the slices before it; those counts are one row per slice and group.
 """
 
 from collections.abc import Sequence
@@ -10,44 +10,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 
-def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+def with_positions(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    position: str = "position",
+    size: str = "group_rows",
 ) -> DataFrame:
-    """Add, for each amount, ``<amount>_so_far`` up to and including the row and ``<amount>_total`` of its group.
+    """Add the row's ``position`` in its group, from 1, and the ``size`` of the group.
 
-    The order must be unique within a group and amounts not null. An empty ``group`` means the whole table.
+    An empty ``group`` means the whole table. Rows that tie in the order are numbered in any order.
     """
-    # Range bounds come from a sample, so the slices are fixed by a checkpoint before two branches rely on them.
-    sliced = materialized(
-        rows.repartitionByRange(*group, *order).selectExpr(
-            "*", f"struct({', '.join(group) or '0'}) AS _group", "spark_partition_id() AS _slice"
+    # The slices' bounds differ from run to run, so a checkpoint fixes them before two branches rely on them.
+    sliced = checkpointed(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns(
+            {
+                "_group": F.struct(*group or [F.lit(0)]),
+                "_slice": F.spark_partition_id(),
+                "_serial": F.monotonically_increasing_id(),
+            }
         )
     )
-    subtotals = sliced.groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
-    offsets = subtotals.selectExpr(
-        "_group",
-        "_slice",
-        *[f"sum({name}) OVER (PARTITION BY _group ORDER BY _slice) - {name} AS {name}_so_far" for name in amounts],
-        *[f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts],
+    whole_group = Window.partitionBy("_group")
+    last_position = F.sum("_rows").over(whole_group.orderBy("_slice"))
+    offsets = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
+        .select(
+            "_group",
+            "_slice",
+            (last_position - F.col("_last_serial")).alias(position),
+            F.sum("_rows").over(whole_group).alias(size),
+        )
     )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.join(offsets, ["_group", "_slice"])
-        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_slice) for name in amounts})
-        .drop("_group", "_slice")
+        .withColumn(position, F.col(position) + F.col("_serial"))
+        .drop("_group", "_slice", "_serial")
     )
-
-
-def with_positions(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    position: str = "position",
-    size: str = "group_rows",
-) -> DataFrame:
-    """Add the row's place in its group, from 1, and the number of rows in the group."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), group, order, ["_row"])
-    return counted.drop("_row").withColumnsRenamed({"_row_so_far": position, "_row_total": size})

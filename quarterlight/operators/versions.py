@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import having_keys
-from quarterlight.sources.workspace import materialized
+from quarterlight.operators.joins import semi_join, union_all
 
 
-def latest(rows: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
+def latest_by_key(rows: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
     """The first row of every key in the given order, whole.
 
     Spark plans this filter as a group limit before the shuffle too, so every task sends one row per key,
@@ -20,13 +19,12 @@ def latest(rows: DataFrame, key: Sequence[str], newest_first: Sequence[Column])
 
 
 def newer_than_stored(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], newest_first: Sequence[Column], by: Sequence[str]
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], newest_first: Sequence[Column]
 ) -> DataFrame:
     """The incoming rows, one per key, that are new or beat the stored row. A tie goes to the stored row.
 
-    ``by`` names the columns of the order; only they and the key are read from the stored table.
+    ``stored`` needs only the key and the columns of the order. ``incoming`` is read more than once.
     """
-    incoming = materialized(incoming)
-    rivals = having_keys(stored.select(*key, *by), incoming.select(*key))
-    both = incoming.unionByName(rivals.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-    return latest(both, key, [*newest_first, F.desc("_stored")]).where("_stored IS NULL").drop("_stored")
+    rivals = semi_join(stored, incoming.select(*key)).withColumn("_stored", F.lit(True))
+    winners = latest_by_key(union_all([incoming, rivals]), key, [*newest_first, F.desc_nulls_last("_stored")])
+    return winners.where("_stored IS NULL").drop("_stored")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
+from quarterlight.functions.expressions import literal_table
 from quarterlight.functions.json_text import array_of_objects
 from quarterlight.market import EXCHANGES
 from quarterlight.operators.ordering import with_positions
@@ -13,7 +13,7 @@ from quarterlight.plans.acquire.planning import CALL, REQUEST, transcript_plan
 from quarterlight.sources.schemas import SCHEMAS
 from quarterlight.sources.store import Append, Store
 from quarterlight.sources.vendor import Vendor, send
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 REQUESTS_PER_COMMIT = 250_000
 
@@ -31,10 +31,10 @@ _TRANSCRIPT_RESOURCE = (
 
 def fetch_listing(vendor: Vendor, store: Store, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """Replace the table ``ticker_listing`` by the vendor's current one. If an exchange fails, the old one stays."""
-    requests = small_table(store.spark, [(code,) for code in exchanges], "exchange_code string")
+    requests = literal_table(store.spark, [(code,) for code in exchanges], "exchange_code string")
     answers = send(requests.withColumn("resource", F.expr(_LISTING_RESOURCE)), vendor, ["exchange_code"])
     securities = F.when(F.col("status_code") == 200, array_of_objects(F.col("body")))
-    lists = materialized(answers.select("exchange_code", securities.alias("securities"))).dropna()
+    lists = checkpointed(answers.select("exchange_code", securities.alias("securities"))).dropna()
     if failed := requests.subtract(lists.select("exchange_code")).take(len(exchanges)):
         raise ConnectionError(f"the vendor sent no listing for {', '.join(sorted(code for code, in failed))}")
     listing = lists.selectExpr("exchange_code", "explode(securities) AS security").selectExpr(
@@ -67,7 +67,7 @@ def fetch_transcripts(tickers: DataFrame, vendor: Vendor, store: Store) -> None:
 
 def _send_and_log(requests: DataFrame, key: list[str], vendor: Vendor, store: Store, log: str) -> None:
     """Requests are numbered before they are sent, so answers get their ids without being shuffled."""
-    numbered = materialized(with_positions(requests, [], key, "request_no"))
+    numbered = checkpointed(with_positions(requests, [], key, "request_no"))
     last_id = store[log].agg(F.max("response_id")).first()[0] or 0
     response_id = f"{last_id} + (request_no - 1) * {vendor.attempts} + attempt AS response_id"
     for first in range(1, numbered.count() + 1, REQUESTS_PER_COMMIT):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import constant
+from quarterlight.functions.expressions import nested_literal
 from quarterlight.market import INSTRUMENT, PERIOD_TYPES, PRICES, PROFILE, STATEMENT_TYPES
 from quarterlight.plans.load.sheets import accepted_sheets
 
@@ -50,7 +50,7 @@ def unsaved_tickers(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 def request_plan(tickers: DataFrame) -> DataFrame:
     """All requests for some tickers: prices, profile, and each statement for each period type."""
-    return tickers.select(*INSTRUMENT, F.inline(constant(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")))
+    return tickers.select(*INSTRUMENT, F.inline(nested_literal(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")))
 
 
 def calls_in_range(responses: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def download_gaps(files: DataFrame) -> DataFrame:
         .groupBy(INSTRUMENT)
         .agg(F.collect_set(kind).alias("seen"), F.collect_set(F.when(F.col("verdict") == "ok", kind)).alias("sound"))
     )
-    gaps = F.array_except(constant(expected, "array<struct<target_table:string,period_type:string>>"), "sound")
+    gaps = F.array_except(nested_literal(expected, "array<struct<target_table:string,period_type:string>>"), "sound")
     return found.withColumn("kind", F.explode(gaps)).selectExpr(
         *INSTRUMENT, "kind.*", "if(array_contains(seen, kind), 'unreadable', 'missing') AS reason"
     )

@@ -7,7 +7,7 @@ from quarterlight.plans.load.importer import create_raw_tables, import_sheets
 from quarterlight.plans.load.reports import import_by_file
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 
 def _unsaved_tickers(tables: TableFolder) -> DataFrame:
@@ -30,7 +30,7 @@ def market_data_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logged answers and import them straight into raw tables, without workbooks in between."""
     store = _saved_market_data(spark, data_dir)
     create_raw_tables(store)
-    batch = import_sheets(materialized(saving.downloads_as_sheets(store[saving.DOWNLOADS])), store, store.root)
+    batch = import_sheets(checkpointed(saving.downloads_as_sheets(store[saving.DOWNLOADS])), store, store.root)
     return import_by_file(batch).select("file_path", "target_table", "outcome", "rows_stored")
 
 

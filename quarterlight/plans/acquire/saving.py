@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions import csv_text
-from quarterlight.functions.expressions import computed_once
+from quarterlight.functions.expressions import with_column_once
 from quarterlight.functions.json_text import array_of_objects, object_fields
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.versions import latest
+from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, request_plan
 from quarterlight.sources.delimited import csv_export, read_csv
 from quarterlight.sources.store import Append, Store
@@ -30,9 +30,9 @@ def file_stem() -> Column:
 def usable_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per request the latest answer that is a whole, non-empty list of records. Later failures don't displace it."""
     request = F.struct(*REQUEST).alias("request")
-    parsed = computed_once(responses.where("status_code = 200"), "records", array_of_objects(F.col("body")))
+    parsed = with_column_once(responses.where("status_code = 200"), "records", array_of_objects(F.col("body")))
     usable = parsed.where("size(records) > 0 AND forall(records, record -> record IS NOT NULL)")
-    newest = latest(usable.select(request, "response_id", "fetched_at", "records"), ["request"], [F.desc("response_id")])
+    newest = latest_by_key(usable.select(request, "response_id", "fetched_at", "records"), ["request"], [F.desc("response_id")])
     return (
         newest.join(requests.select(request), "request", "left_semi")
         .select("request.*", "response_id", "fetched_at", "records")
@@ -72,10 +72,10 @@ def downloads_as_sheets(downloads: DataFrame) -> DataFrame:
 
 def transcripts(responses: DataFrame) -> DataFrame:
     """Per ticker and quarter the latest answer as a transcript, or as a placeholder that says what went wrong."""
-    newest = latest(calls_in_range(responses), CALL, [F.desc("response_id")])
+    newest = latest_by_key(calls_in_range(responses), CALL, [F.desc("response_id")])
     delivered = F.when(F.expr("error_text IS NULL AND status_code = 200"), object_fields(F.col("body")))
     return (
-        computed_once(newest, "call", delivered)
+        with_column_once(newest, "call", delivered)
         .selectExpr(
             "*",
             """CASE WHEN error_text IS NOT NULL THEN 'Connection Error: ' || error_text

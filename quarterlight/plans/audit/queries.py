@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.plans.audit import gaps, raw_data, statements
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import daily_prices, measure_facts
+from quarterlight.plans.core.tables import daily_prices
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
 
@@ -19,7 +19,7 @@ def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that changed between the first and the latest load of a report."""
     raw = TableFolder(spark, data_dir)
-    return statements.restatements(raw.spread("raw_statement"), MeasureMap.from_table(raw["measure_map"]))
+    return statements.restatements(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))
 
 
 def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,4 @@ def estimated_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of every statement measure."""
     raw = TableFolder(spark, data_dir)
-    facts = measure_facts(raw.spread("raw_statement"), MeasureMap.from_table(raw["measure_map"]))
-    return statements.measure_quantiles(facts)
+    return statements.measure_quantiles(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import computed_once
+from quarterlight.functions.expressions import with_column_once
 from quarterlight.functions.json_text import last_entries, object_fields
-from quarterlight.functions.parsing import strict_double
+from quarterlight.functions.parsing import is_strict_double
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE, REPORT
-from quarterlight.operators.joins import stacked
+from quarterlight.operators.joins import union_all
 from quarterlight.plans.core.tables import daily_prices, period_type, quarterly_statements
 from quarterlight.plans.dataset.features import FEATURE_MEASURES
 from quarterlight.plans.dataset.labels import priced_days
@@ -41,7 +41,7 @@ def _classified(raw: Tables) -> DataFrame:
     rows = {name: raw[name].selectExpr("*", "to_json(struct(*)) AS raw_row") for name in tables}
     rows["raw_statement"] = rows["raw_statement"].withColumn("period_type", period_type())
     shared = ["source_file_id", "row_no", *INSTRUMENT, "raw_row"]
-    return stacked(rows[name].selectExpr(*own, *shared) for name, own in tables.items())
+    return union_all(rows[name].selectExpr(*own, *shared) for name, own in tables.items())
 
 
 def quarantined_rows(raw: Tables) -> DataFrame:
@@ -94,14 +94,14 @@ def estimated_cardinality(raw: Tables) -> DataFrame:
 def payload_keys(raw_statements: DataFrame, measure_map: DataFrame) -> DataFrame:
     """Per statement type and key, found or mapped: how often it is there, and as null, a number or something else."""
     key = ["statement_type", "payload_key"]
-    fields = computed_once(raw_statements, "fields", object_fields(F.col("payload")))
+    fields = with_column_once(raw_statements, "fields", object_fields(F.col("payload")))
     found = (
         fields.select("statement_type", F.inline(last_entries(F.col("fields"))).alias("payload_key", "value"))
         .groupBy(key)
         .agg(
             F.count("*").alias("present_rows"),
             F.count_if(F.isnull("value")).alias("null_rows"),
-            F.count(strict_double(F.col("value"))).alias("numeric_rows"),
+            F.count_if(is_strict_double(F.col("value"))).alias("numeric_rows"),
         )
     )
     mapped = measure_map.groupBy(key).agg(F.min("measure").alias("measure"))
@@ -126,7 +126,7 @@ def instrument_coverage(raw: Tables) -> DataFrame:
     """Per instrument which of the dataset's inputs are there, and for what time."""
     statements = raw["raw_statement"]
     has_all = " AND ".join(f"any(statement_type = '{kind}')" for kind in FEATURE_MEASURES)
-    evidence = stacked(
+    evidence = union_all(
         [
             raw["raw_company_profile"].selectExpr(*INSTRUMENT, "true AS is_profile"),
             raw["raw_price_daily"].select(INSTRUMENT),

@@ -4,26 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import PERIOD, STATEMENT
-from quarterlight.operators.versions import latest
+from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import dated_statements, period_currency
+from quarterlight.plans.core.tables import current_statements, dated_statements, period_currency
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
 
 def restatements(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
-    """The measures whose first and latest loaded values differ. A restated value leaks hindsight into features."""
-    versions = measures.with_values(dated_statements(raw_statements).select(*STATEMENT, "raw_statement_id", "payload"))
-    return (
-        versions.groupBy(STATEMENT)
+    """The measures whose first and latest loaded values differ. A restated value leaks hindsight into features.
+
+    Only the two payloads that matter are parsed, and only if their texts differ.
+    """
+    reports = (
+        dated_statements(raw_statements)
+        .groupBy(STATEMENT)
         .agg(
             F.count("*").alias("version_count"),
-            F.min_by("measure_values", "raw_statement_id").alias("original"),
-            F.max_by("measure_values", "raw_statement_id").alias("latest"),
+            F.min_by("payload", "raw_statement_id").alias("original"),
+            F.max_by("payload", "raw_statement_id").alias("latest"),
         )
-        .where("version_count > 1")
-        .selectExpr(*STATEMENT, "version_count", "posexplode(arrays_zip(original, latest)) AS (place, pair)")
+        .where("original != latest")
+    )
+    for version in ["original", "latest"]:
+        parsed = measures.with_values(reports.withColumnRenamed(version, "payload"))
+        reports = parsed.withColumnRenamed("measure_values", version)
+    return (
+        reports.selectExpr(*STATEMENT, "version_count", "posexplode(arrays_zip(original, latest)) AS (place, pair)")
         .where("NOT (pair.original <=> pair.latest)")
         .withColumn("measure", measures.measure_at(F.col("place")))
         .selectExpr(
@@ -43,7 +51,7 @@ def period_conflicts(raw_statements: DataFrame) -> DataFrame:
     fields = {"label_count": "period_label", "fiscal_year_count": "fiscal_year", "currency_count": "currency"}
     # A period has one current statement per type, so its sets of values are that small.
     return (
-        latest(versions, STATEMENT, [F.desc("raw_statement_id")])
+        latest_by_key(versions, STATEMENT, [F.desc("raw_statement_id")])
         .groupBy(PERIOD)
         .agg(
             F.count("*").cast("int").alias("statement_count"),
@@ -53,18 +61,34 @@ def period_conflicts(raw_statements: DataFrame) -> DataFrame:
     )
 
 
-def measure_quantiles(facts: DataFrame) -> DataFrame:
-    """Count, extremes and estimated percentiles of every measure, to spot wrong units and outliers."""
-    group = ["statement_type", "measure", "period_type"]
+def measure_quantiles(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
+    """Count, extremes and estimated percentiles of every measure, to spot wrong units and outliers.
+
+    Each statement type keeps one sketch per measure. With a group per measure there would be too many groups for
+    Spark to hold their sketches in memory, and it would sort all values instead.
+    """
+    widest = max((len(measures.measures(kind)) for kind in measures.statement_types), default=1)
+    profiles = [
+        f"""struct(count({value}) AS value_count, min({value}) AS min_value, max({value}) AS max_value,
+                   percentile_approx({value}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS levels)"""
+        for value in (f"get(measure_values, {place})" for place in range(widest))
+    ]
     return (
-        facts.groupBy(group)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("levels"),
-            F.max("value").alias("max_value"),
-        )
+        current_statements(raw_statements, measures)
+        .groupBy("statement_type", "period_type")
+        .agg(F.expr(f"array({', '.join(profiles)})").alias("profiles"))
+        .select("statement_type", "period_type", F.posexplode("profiles").alias("place", "profile"))
+        .where("profile.value_count > 0")
+        .withColumn("measure", measures.measure_at(F.col("place")))
         .selectExpr(
-            *group, "value_count", "min_value", "levels[0] AS p01", "levels[1] AS p50", "levels[2] AS p99", "max_value"
+            "statement_type",
+            "measure",
+            "period_type",
+            "profile.value_count",
+            "profile.min_value",
+            "profile.levels[0] AS p01",
+            "profile.levels[1] AS p50",
+            "profile.levels[2] AS p99",
+            "profile.max_value",
         )
     )

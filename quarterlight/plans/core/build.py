@@ -1,28 +1,32 @@
 """Storing the core tables: a full build, the merge of later loads, and a summary of what is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import quoted, small_table
+from quarterlight.functions.expressions import literal_table, quoted
 from quarterlight.market import INSTRUMENT, PERIOD, STATEMENT_TYPES
 from quarterlight.operators.identity import SurrogateId
-from quarterlight.operators.joins import stacked
+from quarterlight.operators.joins import union_all
 from quarterlight.operators.versions import newer_than_stored
 from quarterlight.plans.core.tables import (
     CORE_TABLES,
     INSTRUMENTS,
     PERIODS,
-    DerivedCore,
+    current_statements,
     key_of,
     newest_first,
+    statement_table,
     version_of,
 )
-from quarterlight.session import side_by_side
+from quarterlight.plans.core.views import DerivedCore
+from quarterlight.session import map_concurrently
 from quarterlight.sources.folder import Tables
 from quarterlight.sources.store import Replace, Store, Upsert
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed, staged
 
 DIMENSIONS = {
     INSTRUMENTS: SurrogateId("instrument_id", INSTRUMENT),
@@ -32,7 +36,9 @@ DIMENSIONS = {
 
 def parent_of(table: str) -> str | None:
     """The dimension that each row of a table refers to."""
-    return None if table == INSTRUMENTS else PERIODS if table in STATEMENT_TYPES else INSTRUMENTS
+    if table == INSTRUMENTS:
+        return None
+    return PERIODS if table in STATEMENT_TYPES else INSTRUMENTS
 
 
 def with_instrument_id(rows: DataFrame, store: Store) -> DataFrame:
@@ -41,28 +47,22 @@ def with_instrument_id(rows: DataFrame, store: Store) -> DataFrame:
     return surrogate.refer(rows, surrogate.exceptions(store[INSTRUMENTS]) if INSTRUMENTS in store else None)
 
 
-def _in_dependency_order(tables: Sequence[str]) -> list[tuple[str | None, list[str]]]:
-    levels = [(parent, [table for table in tables if parent_of(table) == parent]) for parent in [None, *DIMENSIONS]]
-    return [(parent, children) for parent, children in levels if children]
-
-
 def build_core(raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES, run: str | None = None) -> list[str]:
     """Build core tables from the raw tables, each wholly or not at all, and return those that were built.
 
-    Tables of one level are built side by side. Under the name of an earlier ``run``, the tables that it finished
-    are left alone, which resumes it after a stop; without a name everything is built anew.
+    Tables with the same parent are built concurrently. Under the name of an earlier ``run``, the tables that it
+    finished are left alone, which resumes it after a stop; without a name everything is built anew.
     """
-    core = DerivedCore(raw)
-    pending = [table for table in tables if run is None or store.note(f"built.{table}") != run]
-    for parent, children in _in_dependency_order(pending):
-        exceptions = DIMENSIONS[parent].exceptions(store[parent]) if parent in store else None
 
-        def build(table: str) -> None:
-            rows = DIMENSIONS[table].assign(core[table]) if table in DIMENSIONS else core[table]
-            rows = DIMENSIONS[parent].refer(rows, exceptions) if parent else rows
-            store.commit(Replace(table, rows), notes={f"built.{table}": run})
+    def build(table: str, exceptions: DataFrame | None) -> None:
+        rows = DIMENSIONS[table].assign(derived[table]) if table in DIMENSIONS else derived[table]
+        store.commit(Replace(table, _tied_to_parent(table, rows, exceptions)), notes={f"built.{table}": run})
 
-        side_by_side(store.spark, build, children)
+    pending = [table for table in tables if run is None or store.note(f"built.{table}") != run]
+    with _derived_tables(raw, pending) as derived:
+        for parent, children in _in_dependency_order(pending):
+            exceptions = DIMENSIONS[parent].exceptions(store[parent]) if parent in store else None
+            map_concurrently(store.spark, partial(build, exceptions=exceptions), children)
     return pending
 
 
@@ -72,27 +72,30 @@ def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLE
     Only rows that are new or outrank the stored one are written, so merging the same rows again changes nothing.
     Instruments and periods keep their ids.
     """
-    store.require(tables)
-    core = DerivedCore(new_raw)
-    changed: dict[str, DataFrame] = {}
-    for parent, children in _in_dependency_order(tables):
-        members = [source[parent] for source in (store, changed) if parent in source]
-        exceptions = DIMENSIONS[parent].exceptions(stacked(members)) if members else None
 
-        def winners(table: str) -> DataFrame:
-            rows = newer_than_stored(core[table], store[table], key_of(table), newest_first(table), version_of(table))
-            if table in DIMENSIONS:
-                rows = materialized(DIMENSIONS[table].assign(materialized(rows), store[table]))
-            return DIMENSIONS[parent].refer(rows, exceptions) if parent else rows
+    def winners(table: str, exceptions: DataFrame | None) -> DataFrame:
+        key, stored = key_of(table), store[table]
+        versions = stored.select(*key, *version_of(table))
+        rows = newer_than_stored(checkpointed(derived[table]), versions, key, newest_first(table))
+        if table in DIMENSIONS:
+            rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), stored))
+        return _tied_to_parent(table, rows, exceptions)
 
-        changed.update(zip(children, side_by_side(store.spark, winners, children)))
+    store.require(tables)
+    changed: dict[str, DataFrame] = {}
+    with _derived_tables(new_raw, tables) as derived:
+        for parent, children in _in_dependency_order(tables):
+            members = [source[parent] for source in (store, changed) if parent in source]
+            exceptions = DIMENSIONS[parent].exceptions(union_all(members)) if members else None
+            merged = map_concurrently(store.spark, partial(winners, exceptions=exceptions), children)
+            changed.update(zip(children, merged))
     store.commit(*[Upsert(table, rows, key_of(table)) for table, rows in changed.items()])
 
 
-def value_count(statements: DataFrame) -> str:
-    """SQL for the number of measures that have a value in a row of a stored statement table."""
+def value_count(statements: DataFrame) -> Column:
+    """The number of measures that have a value in a row of a stored statement table."""
     measures = [quoted(name) for name, data_type in statements.dtypes if data_type == "double"]
-    return f"size(array_compact(array({', '.join(measures)})))"
+    return F.expr(f"size(array_compact(array({', '.join(measures)})))").alias("value_count")
 
 
 def summarize_core(store: Store, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
@@ -100,12 +103,12 @@ def summarize_core(store: Store, tables: Sequence[str] = CORE_TABLES) -> DataFra
 
     def figures(table: str) -> DataFrame:
         rows = store[table]
-        day = next((column for column in key_of(table) if column.endswith("_date")), "date(NULL)")
-        values = value_count(rows) if table in STATEMENT_TYPES else "0"
-        return rows.selectExpr(f"'{table}' AS table_name", *INSTRUMENT, f"{day} AS day", f"{values} AS value_count")
+        day = next((F.col(name) for name in key_of(table) if name.endswith("_date")), F.lit(None).cast("date"))
+        values = value_count(rows) if table in STATEMENT_TYPES else F.lit(0).alias("value_count")
+        return rows.select(F.lit(table).alias("table_name"), *INSTRUMENT, day.alias("day"), values)
 
     totals = (
-        stacked(map(figures, tables))
+        union_all(map(figures, tables))
         .groupBy("table_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -115,9 +118,32 @@ def summarize_core(store: Store, tables: Sequence[str] = CORE_TABLES) -> DataFra
             F.sum("value_count").alias("value_count"),
         )
     )
-    names = small_table(store.spark, [(table,) for table in tables], "table_name string")
+    names = literal_table(store.spark, [(table,) for table in tables], "table_name string")
     return (
         names.join(totals, "table_name", "left")
         .fillna(0)
         .withColumn("value_count", F.when(F.col("table_name").isin(STATEMENT_TYPES), F.col("value_count")))
     )
+
+
+@contextmanager
+def _derived_tables(raw: Tables, tables: Sequence[str]) -> Iterator[Tables]:
+    """The tables as they follow from the raw rows. Several statement tables share one scan of the payloads."""
+    core = DerivedCore(raw)
+    kinds = [table for table in tables if table in STATEMENT_TYPES]
+    if len(kinds) < 2:
+        yield core
+        return
+    measures = core.measure_map.only_types(kinds)
+    with staged(current_statements(raw["raw_statement"], measures), ["statement_type"]) as current:
+        yield {table: statement_table(current, measures, table) if table in kinds else core[table] for table in tables}
+
+
+def _in_dependency_order(tables: Sequence[str]) -> list[tuple[str | None, list[str]]]:
+    levels = [(parent, [table for table in tables if parent_of(table) == parent]) for parent in [None, *DIMENSIONS]]
+    return [(parent, children) for parent, children in levels if children]
+
+
+def _tied_to_parent(table: str, rows: DataFrame, exceptions: DataFrame | None) -> DataFrame:
+    parent = parent_of(table)
+    return DIMENSIONS[parent].refer(rows, exceptions) if parent else rows

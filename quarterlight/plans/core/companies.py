@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
 from quarterlight.operators.components import smallest_connected
+from quarterlight.operators.joins import with_group_figures
 from quarterlight.operators.ordering import with_positions
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 TRACKED_FIELDS = ["company_name", "sector", "industry", "ceo"]
 REGISTRY_NUMBERS = ["cik", "cusip", "isin"]
@@ -29,7 +30,7 @@ def profile_history(raw_profiles: DataFrame, source_files: DataFrame) -> DataFra
         .join(source_files.selectExpr("source_file_id", "loaded_at AS valid_from"), "source_file_id", "left")
         .drop("before", "source_file_id")
     )
-    versions = with_positions(materialized(starts), INSTRUMENT, ["load_no"], "version_no", "versions")
+    versions = with_positions(checkpointed(starts), INSTRUMENT, ["load_no"], "version_no", "versions")
     following = versions.selectExpr(
         *INSTRUMENT, "version_no - 1 AS version_no", "valid_from AS valid_to", "load_no AS next_start"
     )
@@ -51,20 +52,10 @@ def issuer_groups(instruments: DataFrame) -> DataFrame:
     A placeholder, which has no digit from 1 to 9, links nothing. Each holder of a number is linked to its first
     holder only, so a number that many share gives as many links, not pairs.
     """
-    members = materialized(instruments.select(F.struct(*INSTRUMENT).alias("node"), *REGISTRY_NUMBERS))
+    members = checkpointed(instruments.select(F.struct(*INSTRUMENT).alias("node"), *REGISTRY_NUMBERS))
     holders = members.unpivot("node", REGISTRY_NUMBERS, "registry", "number").where("number RLIKE '[1-9]'")
-    first_holders = holders.groupBy("registry", "number").agg(F.min("node").alias("b"))
-    links = holders.join(first_holders, ["registry", "number"]).selectExpr("node AS a", "b")
-    roots = smallest_connected(links)
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        members.join(roots, "node", "left")
-        .selectExpr("node", "coalesce(root, node) AS root")
-        .join(sizes, "root", "left")
-        .selectExpr(
-            "node.*",
-            "root.exchange_code AS group_exchange_code",
-            "root.ticker AS group_ticker",
-            "coalesce(group_size, 1) AS group_size",
-        )
+    links = with_group_figures(holders, ["registry", "number"], F.min("node").alias("b")).selectExpr("node AS a", "b")
+    rooted = members.join(smallest_connected(links), "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    return with_group_figures(checkpointed(rooted), ["root"], F.count("*").alias("group_size")).selectExpr(
+        "node.*", "root.exchange_code AS group_exchange_code", "root.ticker AS group_ticker", "group_size"
     )

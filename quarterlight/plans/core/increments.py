@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.parsing import CELL_DECIMAL
 from quarterlight.market import PRICES, TRADING_DAY
-from quarterlight.operators.joins import broadcast_if_small, having_keys
+from quarterlight.operators.joins import broadcast_if_small, semi_join
 from quarterlight.plans.core.build import with_instrument_id
 from quarterlight.plans.core.tables import daily_prices
 from quarterlight.sources.folder import Tables
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Delete, Store, Upsert
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -52,12 +52,12 @@ def resync_prices(raw_prices: DataFrame, store: Store, instruments: DataFrame) -
     This follows an import that replaced files. A merge would not do: when a day's current version is deleted,
     an older one returns or the day vanishes.
     """
-    instruments = materialized(instruments)
-    stored = having_keys(store[PRICES], instruments).selectExpr(
+    instruments = checkpointed(instruments)
+    stored = semi_join(store[PRICES], instruments).selectExpr(
         *TRADING_DAY, "raw_price_id AS old_id", "adj_close AS old_adj_close"
     )
-    rebuilt = daily_prices(having_keys(raw_prices, instruments))
-    moved = materialized(rebuilt.join(stored, TRADING_DAY, "full").where("NOT (old_id <=> raw_price_id)"))
+    rebuilt = daily_prices(semi_join(raw_prices, instruments))
+    moved = checkpointed(rebuilt.join(stored, TRADING_DAY, "full").where("NOT (old_id <=> raw_price_id)"))
     bars = with_instrument_id(moved.where("raw_price_id IS NOT NULL").drop("old_id", "old_adj_close"), store)
     store.commit(
         Delete(PRICES, moved.where("raw_price_id IS NULL").select(TRADING_DAY)), Upsert(PRICES, bars, TRADING_DAY)

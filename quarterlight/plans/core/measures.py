@@ -1,13 +1,13 @@
 """The measure map: which key of a statement's JSON payload feeds which core column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import computed_once, constant
-from quarterlight.functions.json_text import chosen_fields
+from quarterlight.functions import json_text
+from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import strict_double
 
 # The map is configuration and decides the columns of a plan, so it is read before planning, up to this size.
@@ -22,6 +22,7 @@ class MeasureMap:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "MeasureMap":
+        """Read the configuration table, which has a row per statement type and payload key."""
         rows = table.select("statement_type", "measure", "priority", "payload_key").take(MAX_MAP_ROWS + 1)
         if len(rows) > MAX_MAP_ROWS:
             raise ValueError(f"the measure map has more than {MAX_MAP_ROWS} rows")
@@ -32,7 +33,13 @@ class MeasureMap:
             keys[row.statement_type][row.measure].append(row.payload_key)
         return cls(keys)
 
+    @property
+    def statement_types(self) -> list[str]:
+        """The statement types that the map covers."""
+        return list(self.keys)
+
     def measures(self, statement_type: str) -> list[str]:
+        """The measures of one statement type, in the order of its ``measure_values``."""
         return list(self.keys.get(statement_type, {}))
 
     def only(self, wanted: Mapping[str, Sequence[str]]) -> "MeasureMap":
@@ -41,28 +48,50 @@ class MeasureMap:
             {kind: {name: self.keys.get(kind, {}).get(name, []) for name in names} for kind, names in wanted.items()}
         )
 
+    def only_types(self, statement_types: Iterable[str]) -> "MeasureMap":
+        """The map cut to all measures of some statement types."""
+        return self.only({kind: self.measures(kind) for kind in statement_types})
+
     def measure_at(self, place: Column) -> Column:
         """The name of the measure at a place of ``measure_values``, for the row's ``statement_type``."""
-        names = constant({kind: self.measures(kind) for kind in self.keys}, "map<string,array<string>>")
+        names = nested_literal({kind: self.measures(kind) for kind in self.keys}, "map<string,array<string>>")
         return names[F.col("statement_type")][place]
 
     def with_values(self, statements: DataFrame) -> DataFrame:
-        """Replace ``payload`` by ``measure_values``: one double or null per measure of the row's type.
+        """Keep the statements of the map's types and replace ``payload`` by ``measure_values``.
 
-        A payload is parsed once. A measure takes the first of its keys that holds a readable number.
+        That array has a double or null per measure of the row's type: the first of its keys that holds a number.
+        Payloads are read as plain JSON numbers where that works, and as texts where values are quoted or junk.
         """
-        parsed, cases = {}, []
-        for number, (kind, measures) in enumerate(self.keys.items()):
-            fields = f"_fields_{number}"
-            keys = list(dict.fromkeys(key for tried in measures.values() for key in tried))
-            parsed[f"_is_{number}"] = is_kind = F.col("statement_type") == kind
-            parsed[fields] = F.when(is_kind, chosen_fields(F.col("payload"), keys))
-            texts = ", ".join(
-                "array(" + ", ".join(f"{fields}.key_{keys.index(key)}" for key in tried) + ")"
-                for tried in measures.values()
-            )
-            nothing = f"array_repeat(array(string(NULL)), {len(measures)})"
-            cases.append(f"WHEN _is_{number} THEN if({fields}.broken IS NULL, array({texts}), {nothing})")
-        candidates = F.expr(f"CASE {' '.join(cases)} WHEN true THEN CAST(array() AS array<array<string>>) END")
-        values = F.transform(candidates, lambda texts: F.get(F.array_compact(F.transform(texts, strict_double)), 0))
-        return computed_once(statements.withColumns(parsed), "measure_values", values).drop("payload", *parsed)
+        payload = json_text.object_text(F.col("payload"))
+        numbers = self._by_type(lambda keys: json_text.numbers_under(payload, keys), "array<double>")
+        texts = self._by_type(lambda keys: json_text.texts_under(payload, keys), "array<string>")
+        by_key = F.coalesce(
+            F.when(json_text.has_bare_numbers(F.col("payload")), numbers),
+            F.transform(texts, strict_double),
+            F.array_repeat(F.lit(None).cast("double"), self._by_type(len, "int")),
+        )
+        mapped = statements.where(F.col("statement_type").isin(self.statement_types))
+        parsed = with_column_once(mapped, "_by_key", by_key)
+        return parsed.withColumn("measure_values", self._by_measure()).drop("payload", "_by_key")
+
+    def _payload_keys(self, statement_type: str) -> list[str]:
+        return list(dict.fromkeys(key for tried in self.keys[statement_type].values() for key in tried))
+
+    def _by_type(self, of_keys: Callable[[list[str]], Column | int], data_type: str) -> Column:
+        """``of_keys`` of the payload keys of the row's statement type."""
+        chosen = F.when(F.lit(False), F.lit(None).cast(data_type))
+        for kind in self.keys:
+            chosen = chosen.when(F.col("statement_type") == kind, of_keys(self._payload_keys(kind)))
+        return chosen
+
+    def _by_measure(self) -> Column:
+        """The numbers ``_by_key`` folded into one per measure. For most types the two are the same."""
+        values = F.col("_by_key")
+        for kind, measures in self.keys.items():
+            keys = self._payload_keys(kind)
+            if list(measures.values()) != [[key] for key in keys]:
+                candidates = [[f"_by_key[{keys.index(key)}]" for key in tried] for tried in measures.values()]
+                folded = ", ".join(f"coalesce({', '.join([*tried, 'double(NULL)'])})" for tried in candidates)
+                values = F.when(F.col("statement_type") == kind, F.expr(f"array({folded})")).otherwise(values)
+        return values

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.market import PERIOD, PRICES, PROFILE, STATEMENT, STATEMENT_TYPES, TRADING_DAY
-from quarterlight.operators.joins import stacked
+from quarterlight.operators.joins import union_all
 from quarterlight.plans.core import companies, increments
 from quarterlight.plans.core.build import DIMENSIONS, build_core, merge_core, summarize_core, value_count
 from quarterlight.plans.core.increments import DEFAULT_CUTOFF
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS, instruments, measure_facts, version_of
-from quarterlight.plans.load.importer import create_raw_tables, import_sheets
-from quarterlight.plans.load.sheets import route_files
+from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
 
@@ -113,7 +112,7 @@ def ratios_yield_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current measures of all statement types as one narrow fact table, stored by statement type."""
     raw = TableFolder(spark, data_dir)
-    facts = measure_facts(raw.spread("raw_statement"), MeasureMap.from_table(raw["measure_map"]))
+    facts = measure_facts(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))
     return Store.fresh(spark, "core").put("measure_fact", facts, ["statement_type"])
 
 
@@ -135,26 +134,21 @@ def statement_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = DEFA
 
     def stored(kind: str) -> DataFrame:
         rows = store[kind]
-        return rows.selectExpr(
-            f"'{kind}' AS statement_type", *PERIOD, "raw_statement_id", f"{value_count(rows)} AS value_count"
-        )
+        return rows.select(F.lit(kind).alias("statement_type"), *PERIOD, "raw_statement_id", value_count(rows))
 
     build_core(old, store, [PERIODS, *STATEMENT_TYPES])
-    before = stacked(map(stored, STATEMENT_TYPES))
+    before = union_all(map(stored, STATEMENT_TYPES))
     merge_core(new, store, [PERIODS, *STATEMENT_TYPES])
-    return increments.with_merge_action(stacked(map(stored, STATEMENT_TYPES)), before, STATEMENT, "raw_statement_id")
+    return increments.with_merge_action(union_all(map(stored, STATEMENT_TYPES)), before, STATEMENT, "raw_statement_id")
 
 
 def price_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the waiting price sheets, carry them through to the core prices, and list the days that change."""
+    """Import the waiting sheets, carry their bars through to the core prices, and list the days that change."""
     folder = TableFolder(spark, data_dir)
     store = Store.fresh(spark, "core")
-    store.adopt(folder, ["source_file", "raw_price_daily"])
-    create_raw_tables(store)
+    store.adopt(folder, RAW_STORE_TABLES)
     build_core(store, store, [PRICES])
-    sheets = folder.spread("sheet_file")
-    price_sheets = route_files(sheets).where(F.col("target_table") == PRICES).select(sheets.columns)
-    batch = import_sheets(price_sheets, store, data_dir)
+    batch = import_sheets(folder.spread("sheet_file"), store, data_dir)
     return increments.resync_prices(store["raw_price_daily"], store, batch.touched_instruments("raw_price_daily"))
 
 

@@ -4,14 +4,11 @@ The row with the highest raw id wins whole: its nulls are never filled from olde
 the raw id of its winner, so that later loads can be merged into it.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions import parsing
-from quarterlight.functions.expressions import converted, quoted
+from quarterlight.functions.expressions import convert_columns, quoted
 from quarterlight.market import (
     INSTRUMENT,
     PERIOD,
@@ -22,11 +19,11 @@ from quarterlight.market import (
     STATEMENT_TYPES,
     TRADING_DAY,
 )
-from quarterlight.operators.joins import stacked
-from quarterlight.operators.versions import latest
+from quarterlight.operators.joins import union_all
+from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.sources.folder import Tables
-from quarterlight.sources.schemas import PROFILE_FIELDS, RAW_IDS
+from quarterlight.sources.schemas import PRICE_NUMBERS, PROFILE_FIELDS, RAW_IDS
 
 INSTRUMENTS = "instrument"
 PERIODS = "reporting_period"
@@ -58,6 +55,7 @@ def period_type() -> Column:
 
 
 def period_currency() -> Column:
+    """A raw statement's currency, if its type tells the currency of the period."""
     return F.when(~F.col("statement_type").isin(WITHOUT_CURRENCY), F.col("currency"))
 
 
@@ -69,25 +67,27 @@ def dated_statements(raw_statements: DataFrame) -> DataFrame:
 
 
 def quarterly_statements(raw_statements: DataFrame) -> DataFrame:
+    """The ``dated_statements`` of quarterly periods."""
     return dated_statements(raw_statements).where("period_type = 'quarterly'")
 
 
 def instruments_in(raw: Tables) -> DataFrame:
     """The distinct instruments of all raw rows, also of those without a date or a known period."""
-    return stacked(raw[table].select(INSTRUMENT) for table in RAW_IDS).distinct()
+    return union_all(raw[table].select(INSTRUMENT) for table in RAW_IDS).distinct()
 
 
 def instruments(raw: Tables) -> DataFrame:
     """Every instrument, named by its latest profile if it has one."""
-    profiles = latest(raw["raw_company_profile"], INSTRUMENT, [F.desc("raw_profile_id")])
-    return instruments_in(raw).join(profiles.select(*INSTRUMENT, *IDENTITY_FIELDS, "raw_profile_id"), INSTRUMENT, "left")
+    profiles = latest_by_key(raw["raw_company_profile"], INSTRUMENT, [F.desc("raw_profile_id")])
+    names = profiles.select(*INSTRUMENT, *IDENTITY_FIELDS, "raw_profile_id")
+    return instruments_in(raw).join(names, INSTRUMENT, "left")
 
 
 def company_profiles(raw_profiles: DataFrame) -> DataFrame:
     """The latest profile of each instrument, typed. A field that can't be read is null."""
-    profiles = latest(raw_profiles, INSTRUMENT, [F.desc("raw_profile_id")])
+    profiles = latest_by_key(raw_profiles, INSTRUMENT, [F.desc("raw_profile_id")])
     for fields, convert in [(PROFILE_DATES, parsing.strict_date), (PROFILE_DOUBLES, parsing.strict_double)]:
-        profiles = converted(profiles, {field: field for field in fields}, convert)
+        profiles = convert_columns(profiles, {field: field for field in fields}, convert)
     return (
         profiles.withColumn("full_time_employees", parsing.strict_bigint(F.col("full_time_employees")))
         .withColumn("is_adr", parsing.strict_boolean(F.col("is_adr")))
@@ -109,38 +109,33 @@ def reporting_periods(raw_statements: DataFrame) -> DataFrame:
         "raw_statement_id",
         "statement_type",
     )
-    return latest(candidates, PERIOD, newest_first(PERIODS))
+    return latest_by_key(candidates, PERIOD, newest_first(PERIODS))
 
 
 def bar_versions(raw_prices: DataFrame) -> DataFrame:
     """All versions of the bars that have a date, with the columns of the core table."""
-    return raw_prices.where("trade_date IS NOT NULL").selectExpr(
-        *TRADING_DAY,
-        *["open", "high", "low", "close", "adj_close", "volume", "unadjusted_volume"],
-        *["change AS change_amount", "change_percent", "vwap", "label", "raw_price_id"],
-    )
+    dated = raw_prices.where("trade_date IS NOT NULL").select(*TRADING_DAY, *PRICE_NUMBERS, "label", "raw_price_id")
+    return dated.withColumnRenamed("change", "change_amount")
 
 
 def daily_prices(raw_prices: DataFrame) -> DataFrame:
     """The current bar of each instrument and day, unchecked and unrepaired."""
-    return latest(bar_versions(raw_prices), TRADING_DAY, newest_first(PRICES))
+    return latest_by_key(bar_versions(raw_prices), TRADING_DAY, newest_first(PRICES))
 
 
 def current_statements(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
     """The current version of each statement of the map's types, with its ``measure_values``.
 
-    Payloads are parsed before the shuffle: the numbers are a fraction of the text's size.
+    Parsing costs more than shuffling, so only the winning payloads are parsed.
     """
-    versions = dated_statements(raw_statements).where(F.col("statement_type").isin(list(measures.keys)))
-    typed = measures.with_values(versions.select(*STATEMENT, "raw_statement_id", "payload"))
-    # With one type the key is the period's, so tables that are joined on it afterwards need no further shuffle.
-    return latest(typed, PERIOD if len(measures.keys) == 1 else STATEMENT, [F.desc("raw_statement_id")])
+    versions = dated_statements(raw_statements).select(*STATEMENT, "raw_statement_id", "payload")
+    return measures.with_values(latest_by_key(versions, STATEMENT, [F.desc("raw_statement_id")]))
 
 
-def statement_table(raw_statements: DataFrame, measures: MeasureMap, statement_type: str) -> DataFrame:
-    """The current statements of one type, with a double column per measure."""
+def statement_table(current: DataFrame, measures: MeasureMap, statement_type: str) -> DataFrame:
+    """The ``current_statements`` of one type, with a double column per measure."""
     names = measures.measures(statement_type)
-    return current_statements(raw_statements, measures.only({statement_type: names})).selectExpr(
+    return current.where(F.col("statement_type") == statement_type).selectExpr(
         *PERIOD,
         *[f"measure_values[{place}] AS {quoted(name)}" for place, name in enumerate(names)],
         "raw_statement_id",
@@ -157,6 +152,21 @@ def measure_facts(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
     )
 
 
+def measures_by_period(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
+    """A few measures of several statement types side by side, with ``has_<type>`` for each statement that exists.
+
+    This equals a full join of their core tables, but takes one scan and one shuffle, of numbers only. It also
+    runs on a stream, whose state is then an id and a number per measure.
+    """
+    columns = []
+    for kind in measures.statement_types:
+        own_id = F.when(F.col("statement_type") == kind, F.col("raw_statement_id"))
+        columns.append(F.bool_or(own_id.isNotNull()).alias(f"has_{kind}"))
+        for place, name in enumerate(measures.measures(kind)):
+            columns.append(F.max_by(F.get("measure_values", place), own_id).alias(name))
+    return measures.with_values(dated_statements(raw_statements)).groupBy(PERIOD).agg(*columns)
+
+
 def key_of(table: str) -> list[str]:
     """The natural key of a core table."""
     return {INSTRUMENTS: INSTRUMENT, PROFILE: INSTRUMENT, PRICES: TRADING_DAY}.get(table, PERIOD)
@@ -173,45 +183,6 @@ def version_of(table: str) -> list[str]:
 
 
 def newest_first(table: str) -> list[Column]:
+    """The order in which the current version of a key comes first."""
     raw_id, *tie_breaks = version_of(table)
     return [F.desc_nulls_last(raw_id), *map(F.asc, tie_breaks)]
-
-
-class DerivedCore:
-    """The core tables as views of the raw tables, read by name just like stored ones.
-
-    ``measures`` limits the statement tables to the measures that a job needs.
-    """
-
-    def __init__(self, raw: Tables, measures: Mapping[str, Sequence[str]] | None = None):
-        self.raw = raw
-        self._wanted = measures
-
-    @cached_property
-    def measure_map(self) -> MeasureMap:
-        whole = MeasureMap.from_table(self.raw["measure_map"])
-        return whole.only(self._wanted) if self._wanted else whole
-
-    def __getitem__(self, table: str) -> DataFrame:
-        if table == INSTRUMENTS:
-            return instruments(self.raw)
-        if table == PROFILE:
-            return company_profiles(self.raw["raw_company_profile"])
-        if table == PRICES:
-            return daily_prices(self.raw["raw_price_daily"])
-        if table == PERIODS:
-            return reporting_periods(self.raw["raw_statement"])
-        if table in STATEMENT_TYPES:
-            return statement_table(self.raw["raw_statement"], self.measure_map, table)
-        raise KeyError(f"no core table is called {table}")
-
-    def is_empty(self, table: str) -> bool:
-        """Answered from the first usable raw row, without building the table."""
-        if table == INSTRUMENTS:
-            return all(self.raw[name].isEmpty() for name in RAW_IDS)
-        if table == PROFILE:
-            return self.raw["raw_company_profile"].isEmpty()
-        if table == PRICES:
-            return self.raw["raw_price_daily"].where("trade_date IS NOT NULL").isEmpty()
-        usable = dated_statements(self.raw["raw_statement"])
-        return (usable if table == PERIODS else usable.where(F.col("statement_type") == table)).isEmpty()

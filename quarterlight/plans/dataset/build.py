@@ -1,118 +1,103 @@
 """Assembling the dataset from the core tables, exporting it, and explaining what it leaves out."""
 
-from typing import Protocol
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT, PERIOD, PRICES, PROFILE, REPORT
-from quarterlight.operators.joins import having_keys
+from quarterlight.operators.joins import semi_join
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS
+from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset import features
-from quarterlight.plans.dataset.labels import with_forward_return
+from quarterlight.plans.dataset.labels import LABEL_COLUMNS, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
-from quarterlight.session import side_by_side
+from quarterlight.session import map_concurrently
 from quarterlight.sources.delimited import csv_export
-from quarterlight.sources.folder import Tables
-from quarterlight.sources.store import Replace, Store
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.store import Store
+from quarterlight.sources.workspace import checkpointed
 
 DATASET = "dataset"
 DATASET_CSV = "dataset_csv"
 
+_COMPANY = [*INSTRUMENT, "sector", "industry"]
+_PERIOD_DETAILS = ["period_label", "fiscal_year", "currency"]
+DATASET_COLUMNS = [
+    *_COMPANY,
+    "report_date",
+    "period_type",
+    *_PERIOD_DETAILS,
+    *features.GROWTH_COLUMNS,
+    *features.VALUATION_COLUMNS,
+    *features.QUALITY_COLUMNS,
+    *LABEL_COLUMNS,
+]
+
 # The core tables that the dataset is made of, and those without whose rows it would be meaningless.
 INPUT_TABLES = [INSTRUMENTS, PROFILE, PERIODS, PRICES, *features.FEATURE_MEASURES]
 REQUIRED_TABLES = [INSTRUMENTS, PERIODS, PRICES, "income_statement", "multiples"]
 
 
-class Core(Tables, Protocol):
-    """Core tables, stored or derived from the raw tables on the fly."""
-
-    def is_empty(self, name: str) -> bool: ...
-
-
 class EmptyCoreError(RuntimeError):
     """The dataset was asked for before the core tables were filled."""
 
 
-def first_instruments(reports: DataFrame, limit: int) -> DataFrame:
-    """The first instruments by ticker that have one of the reports, with the number and span of their reports."""
-    by_ticker = ["ticker", "exchange_code"]
-    spans = reports.groupBy(INSTRUMENT).agg(
-        F.count("*").alias("base_periods"),
-        F.min("report_date").alias("first_report_date"),
-        F.max("report_date").alias("last_report_date"),
-    )
-    scope_rank = F.row_number().over(Window.orderBy(by_ticker)).alias("scope_rank")
-    return spans.orderBy(by_ticker).limit(limit).select(*INSTRUMENT, scope_rank, *spans.columns[len(INSTRUMENT) :])
-
-
-def _exclusions(settings: DatasetSettings) -> dict[str, Column]:
-    """Why a period doesn't reach the dataset, in the order in which the reasons are given."""
-    first_date = max(settings.history_start, settings.first_report_date)
-    return {
-        "out_of_scope": ~F.col("exchange_code").isin(*settings.exchanges) | (F.col("report_date") < first_date),
-        "no_entry_price": F.isnull("entry_trade_date"),
-        "no_return": F.isnull("target_return"),
-        "no_market_cap": F.isnull("market_cap"),
-        "small_cap": F.col("market_cap") < settings.min_market_cap,
-        "low_price": F.col("entry_adj_close") < settings.min_entry_price,
-    }
-
-
-def _periods(core: Tables, settings: DatasetSettings) -> DataFrame:
-    periods = core[PERIODS].where(F.col("period_type") == settings.period_type)
-    return periods.selectExpr(*PERIOD, "period_label", "fiscal_year", "currency")
-
-
-def build_dataset(core: Tables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
-    """One row per report of a large company that has a return: its period, features and label, 45 columns.
+def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+    """One row per report of a large company that has a return, with the ``DATASET_COLUMNS``.
 
     Periods are cut down by scope and size before they meet the prices. Growth still sees the whole history.
     """
-    out = _exclusions(settings)
-    periods = _periods(core, settings)
-    if settings.max_instruments is not None:
-        recent = F.col("exchange_code").isin(*settings.exchanges) & (F.col("report_date") >= settings.history_start)
-        scope = first_instruments(periods.where(recent), settings.max_instruments)
-        periods = having_keys(periods, materialized(scope.select(INSTRUMENT)))
-    described = (
-        periods.join(features.revenue_growth(core).drop("revenue"), PERIOD, "left")
-        .join(features.valuation(core), PERIOD, "left")
-        .join(features.quality(core), PERIOD)
-        .where(~(out["out_of_scope"] | out["no_market_cap"] | out["small_cap"]))
-    )
-    labelled = with_forward_return(described, core[PRICES], settings).where(~(out["no_return"] | out["low_price"]))
-    company = [*INSTRUMENT, "sector", "industry"]
-    return labelled.join(core[PROFILE].select(company), INSTRUMENT, "left").selectExpr(
-        *company, f"* EXCEPT ({', '.join(company)})"
+    excluded = _exclusions(settings)
+    periods = _periods(core, settings).join(core.measures_by_period(features.FEATURE_MEASURES), PERIOD)
+    described = features.with_quality(features.with_valuation(features.with_revenue_growth(periods)))
+    large = described.where(~(excluded["out_of_scope"] | excluded["no_market_cap"] | excluded["small_cap"]))
+    return (
+        with_forward_return(large, core[PRICES], settings)
+        .where(~(excluded["no_return"] | excluded["low_price"]))
+        .join(core[PROFILE].select(_COMPANY), INSTRUMENT, "left")
+        .select(DATASET_COLUMNS)
     )
 
 
 def export_dataset(
-    core: Core, store: Store, settings: DatasetSettings = DatasetSettings(), run: str | None = None
+    core: CoreTables, store: Store, settings: DatasetSettings = DatasetSettings(), run: str | None = None
 ) -> int:
     """Store the dataset as a table and as ordered CSV, in place of earlier ones, and return its number of rows."""
-    empty = side_by_side(store.spark, core.is_empty, REQUIRED_TABLES)
-    if any(empty):
-        names = [table for table, is_empty in zip(REQUIRED_TABLES, empty) if is_empty]
-        raise EmptyCoreError(f"core tables without rows: {', '.join(names)}")
-    dataset = materialized(build_dataset(core, settings))
+    emptiness = map_concurrently(store.spark, core.is_empty, REQUIRED_TABLES)
+    if empty := [table for table, is_empty in zip(REQUIRED_TABLES, emptiness) if is_empty]:
+        raise EmptyCoreError(f"core tables without rows: {', '.join(empty)}")
+    store.put(DATASET, build_dataset(core, settings))
+    return export_csv(store, run)
+
+
+def export_csv(store: Store, run: str | None = None) -> int:
+    """Publish the stored dataset as CSV, ordered by exchange, ticker and date, and return its number of rows."""
+    dataset = store[DATASET]
     row_count = dataset.count()
-    store.commit(
-        Replace(DATASET, dataset),
-        csv_export(DATASET_CSV, dataset.orderBy(REPORT)),
-        notes={f"built.{DATASET}": run, f"{DATASET_CSV}.rows": row_count},
-    )
+    notes = {f"built.{DATASET}": run, f"{DATASET_CSV}.rows": row_count}
+    store.commit(csv_export(DATASET_CSV, dataset.orderBy(REPORT)), notes=notes)
     return row_count
 
 
-def eligibility_funnel(core: Tables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+def first_instruments(reports: DataFrame, limit: int) -> DataFrame:
+    """The first instruments by ticker that have one of the reports, with the number and span of their reports."""
+    by_ticker = ["ticker", "exchange_code"]
+    spans = reports.groupBy(INSTRUMENT).agg(
+        F.count("*").alias("base_periods"),
+        F.min("report_date").alias("first_report_date"),
+        F.max("report_date").alias("last_report_date"),
+    )
+    # The window sees no more than ``limit`` rows.
+    scope_rank = F.row_number().over(Window.orderBy(by_ticker)).alias("scope_rank")
+    first = spans.orderBy(by_ticker).limit(limit)
+    return first.select(*INSTRUMENT, scope_rank, "base_periods", "first_report_date", "last_report_date")
+
+
+def eligibility_funnel(core: CoreTables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
     """Per exchange and year, how many periods reach the dataset and the first reason why each other one doesn't."""
-    sized = _periods(core, settings).join(features.quality(core), PERIOD, "left").select(*REPORT, "market_cap")
+    sizes = core.measures_by_period({"ratios_profitability": [], "enterprise_value": ["market_cap"]})
+    periods = _periods(core, settings).join(sizes.where("has_ratios_profitability"), PERIOD, "left")
     reasons = [F.when(applies, reason) for reason, applies in _exclusions(settings).items()]
     return (
-        with_forward_return(sized, core[PRICES], settings)
+        with_forward_return(periods.select(*REPORT, "market_cap"), core[PRICES], settings)
         .groupBy(
             "exchange_code",
             F.year("report_date").alias("report_year"),
@@ -120,3 +105,26 @@ def eligibility_funnel(core: Tables, settings: DatasetSettings = DatasetSettings
         )
         .agg(F.count("*").alias("period_count"), F.count_distinct("ticker").alias("instrument_count"))
     )
+
+
+def _periods(core: CoreTables, settings: DatasetSettings) -> DataFrame:
+    """The periods of the dataset's type; in a trial run only those of the first instruments."""
+    periods = core[PERIODS].where(F.col("period_type") == settings.period_type).select(*PERIOD, *_PERIOD_DETAILS)
+    if settings.max_instruments is None:
+        return periods
+    recent = F.col("exchange_code").isin(*settings.exchanges) & (F.col("report_date") >= settings.history_start)
+    scope = first_instruments(periods.where(recent), settings.max_instruments)
+    return semi_join(periods, checkpointed(scope.select(INSTRUMENT)))
+
+
+def _exclusions(settings: DatasetSettings) -> dict[str, Column]:
+    """Why a period doesn't reach the dataset, in the order in which the reasons are given."""
+    first_date = max(settings.history_start, settings.first_report_date)
+    return {
+        "out_of_scope": ~F.col("exchange_code").isin(*settings.exchanges) | (F.col("report_date") < first_date),
+        "no_entry_price": F.isnull("entry_trade_date"),
+        "no_return": F.isnull("target_return"),
+        "no_market_cap": F.isnull("market_cap"),
+        "small_cap": F.col("market_cap") < settings.min_market_cap,
+        "low_price": F.col("entry_adj_close") < settings.min_entry_price,
+    }

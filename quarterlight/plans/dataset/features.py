@@ -1,94 +1,127 @@
-"""Features of a reporting period: revenue growth, valuation and quality."""
+"""Features of a reporting period: revenue growth, valuation and quality.
 
-from pyspark.sql import DataFrame
+The ``with_`` functions add columns to ``measures_by_period`` of the core tables, so that the dataset gets all
+three groups from one row per period, without a join.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlight.functions.expressions import growth
 from quarterlight.market import INSTRUMENT, PERIOD, PRICES, REPORT, TRADING_DAY
-from quarterlight.operators.timeline import look_back
+from quarterlight.operators.as_of import look_back
+from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset.labels import priced_days
 from quarterlight.plans.dataset.settings import DatasetSettings
-from quarterlight.sources.folder import Tables
-
-# Per multiple: the name of its yield, the name of its flag, and the highest value that counts as reasonable.
-MULTIPLES = {
-    "pe_ratio": ("earnings_yield", "pe_reasonable_flag", 25),
-    "price_to_sales": ("sales_yield", "price_to_sales_reasonable_flag", 8),
-    "price_to_book": ("book_yield", "price_to_book_reasonable_flag", 8),
-    "ev_to_ttm_sales": ("ev_sales_yield", "ev_to_sales_reasonable_flag", 8),
-    "price_to_free_cash_flow": ("free_cash_flow_yield", "price_to_fcf_reasonable_flag", 30),
-}
 
-# The order of the yields among the dataset's columns.
-YIELDS = ["earnings_yield", "sales_yield", "book_yield", "free_cash_flow_yield", "ev_sales_yield"]
+
+class Multiple(NamedTuple):
+    """A valuation multiple, the columns made of it, and the highest value that counts as reasonable."""
+
+    measure: str
+    yield_name: str
+    flag_name: str
+    limit: float
+
+
+MULTIPLES = [
+    Multiple("pe_ratio", "earnings_yield", "pe_reasonable_flag", 25),
+    Multiple("price_to_sales", "sales_yield", "price_to_sales_reasonable_flag", 8),
+    Multiple("price_to_book", "book_yield", "price_to_book_reasonable_flag", 8),
+    Multiple("ev_to_ttm_sales", "ev_sales_yield", "ev_to_sales_reasonable_flag", 8),
+    Multiple("price_to_free_cash_flow", "free_cash_flow_yield", "price_to_fcf_reasonable_flag", 30),
+]
 
 # How many reports back each growth figure looks.
 GROWTH_LAGS = {"qoq": 1, "yoy": 4}
 
-# The statement types behind the features, and the measures read from each.
-FEATURE_MEASURES = {
-    "income_statement": ["revenue"],
-    "multiples": list(MULTIPLES),
-    "enterprise_value": ["market_cap"],
+# The measures that each group of features reads, by statement type.
+GROWTH_MEASURES = {"income_statement": ["revenue"]}
+VALUATION_MEASURES = {"multiples": [multiple.measure for multiple in MULTIPLES]}
+QUALITY_MEASURES = {
     "ratios_profitability": ["return_on_assets", "return_on_common_equity", "return_on_invested_capital"],
     "ratios_liquidity": ["current_ratio", "cash_ratio", "quick_ratio"],
     "ratios_credit": ["net_debt_to_shareholder_equity", "total_debt_to_ebitda"],
+    "enterprise_value": ["market_cap"],
 }
+FEATURE_MEASURES = GROWTH_MEASURES | VALUATION_MEASURES | QUALITY_MEASURES
 
+# The columns of each group, in the order of the dataset.
+GROWTH_COLUMNS = ["revenue_growth_qoq", "revenue_growth_yoy", "revenue_growing_qoq_flag", "revenue_growing_yoy_flag"]
+VALUATION_COLUMNS = [
+    *[multiple.measure for multiple in MULTIPLES],
+    *["earnings_yield", "sales_yield", "book_yield", "free_cash_flow_yield", "ev_sales_yield"],
+    *[multiple.flag_name for multiple in MULTIPLES],
+    "not_overvalued_score",
+]
+QUALITY_COLUMNS = [*[name for names in QUALITY_MEASURES.values() for name in names], "market_cap_log"]
 
-def _measures(core: Tables, statement_type: str) -> DataFrame:
-    return core[statement_type].selectExpr(*PERIOD, *FEATURE_MEASURES[statement_type])
 
+def with_revenue_growth(periods: DataFrame) -> DataFrame:
+    """Add the growth over the previous income statement and the fourth previous one of the same period type.
 
-def revenue_growth(core: Tables) -> DataFrame:
-    """Growth over the previous report and the fourth previous one of the same period type.
+    Statements count, not the calendar. A flag is null without a base, and 0 if only the revenue itself is missing.
+    """
+    # Periods without an income statement form a series of their own, in which every revenue is null.
+    history = Window.partitionBy(*INSTRUMENT, "period_type", "has_income_statement").orderBy("report_date")
+    revenue, added = F.col("revenue"), {}
+    for name, reports_back in GROWTH_LAGS.items():
+        base = F.lag(revenue, reports_back).over(history)
+        added[f"revenue_growth_{name}"] = growth(revenue, base)
+        added[f"revenue_growing_{name}_flag"] = F.when(revenue > base, 1).when(base.isNotNull(), 0)
+    return periods.withColumns(added)
 
-    Reports count, not the calendar. A flag is null without a base, and 0 if only the revenue itself is missing.
+
+def with_valuation(periods: DataFrame) -> DataFrame:
+    """Add each multiple's yield and flag, and the share of flags that are set.
+
+    A missing multiple has the flag 0. Only without a multiples statement are flags and score null.
     """
-    history = f"OVER (PARTITION BY {', '.join(INSTRUMENT)}, period_type ORDER BY report_date)"
-    return (
-        _measures(core, "income_statement")
-        .selectExpr("*", *[f"lag(revenue, {lag}) {history} AS {base}" for base, lag in GROWTH_LAGS.items()])
-        .selectExpr(
-            *PERIOD,
-            "revenue",
-            *[f"try_divide(revenue, {base}) - 1 AS revenue_growth_{base}" for base in GROWTH_LAGS],
-            *[f"nvl2({base}, if(revenue > {base}, 1, 0), NULL) AS revenue_growing_{base}_flag" for base in GROWTH_LAGS],
-        )
-    )
+    added = {}
+    for multiple in MULTIPLES:
+        value = F.col(multiple.measure)
+        added[multiple.yield_name] = F.when(value > 0, 1 / value)
+        added[multiple.flag_name] = F.when(value.between(0, multiple.limit), 1).when(F.col("has_multiples"), 0)
+    flags_set = sum(F.col(multiple.flag_name) for multiple in MULTIPLES)
+    return periods.withColumns(added).withColumn("not_overvalued_score", flags_set / len(MULTIPLES))
 
 
-def valuation(core: Tables) -> DataFrame:
-    """Five multiples, their yields, a flag for each that is reasonable, and the share of flags that are set."""
-    yields = {name: f"if({multiple} > 0, 1 / {multiple}, NULL)" for multiple, (name, _, _) in MULTIPLES.items()}
-    flags = {name: f"if({multiple} >= 0 AND {multiple} <= {top}, 1, 0)" for multiple, (_, name, top) in MULTIPLES.items()}
-    return (
-        _measures(core, "multiples")
-        .selectExpr("*", *[f"{yields[name]} AS {name}" for name in YIELDS], *[f"{flags[f]} AS {f}" for f in flags])
-        .selectExpr("*", f"({' + '.join(flags)}) / {len(flags)} AS not_overvalued_score")
-    )
+def with_quality(periods: DataFrame) -> DataFrame:
+    """Add the logarithm of size. Without a profitability statement the whole group is null, size included."""
+    market_cap = F.col("market_cap")
+    sized = periods.withColumn("market_cap_log", F.when(market_cap > 0, F.ln(market_cap)))
+    has_profitability = F.col("has_ratios_profitability")
+    return sized.withColumns({name: F.when(has_profitability, F.col(name)) for name in QUALITY_COLUMNS})
 
 
-def quality(core: Tables) -> DataFrame:
-    """Profitability, liquidity, leverage and size. Only a period with a profitability statement has a row."""
-    return (
-        _measures(core, "ratios_profitability")
-        .join(_measures(core, "ratios_liquidity"), PERIOD, "left")
-        .join(_measures(core, "ratios_credit"), PERIOD, "left")
-        .join(_measures(core, "enterprise_value"), PERIOD, "left")
-        .selectExpr("*", "if(market_cap > 0, ln(market_cap), NULL) AS market_cap_log")
-    )
+def revenue_growth(core: CoreTables) -> DataFrame:
+    """Revenue and its growth for every income statement."""
+    return with_revenue_growth(core.measures_by_period(GROWTH_MEASURES)).select(*PERIOD, "revenue", *GROWTH_COLUMNS)
+
+
+def valuation(core: CoreTables) -> DataFrame:
+    """The valuation features of every period with a multiples statement."""
+    return with_valuation(core.measures_by_period(VALUATION_MEASURES)).select(*PERIOD, *VALUATION_COLUMNS)
+
+
+def quality(core: CoreTables) -> DataFrame:
+    """Profitability, liquidity, leverage and size of every period with a profitability statement."""
+    periods = core.measures_by_period(QUALITY_MEASURES).where("has_ratios_profitability")
+    return with_quality(periods).select(*PERIOD, *QUALITY_COLUMNS)
 
 
-def daily_valuation(core: Tables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+def daily_valuation(core: CoreTables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
     """Every priced day with the latest valuation that was public on it."""
     shown = ["pe_ratio", "earnings_yield", "not_overvalued_score"]
     reports = valuation(core).where(F.col("period_type") == settings.period_type).select(*REPORT, *shown)
     public_from = F.date_add("report_date", settings.entry_lag_days)
     days = look_back(priced_days(core[PRICES]), F.col("trade_date"), reports, public_from, INSTRUMENT, "report")
-    return days.selectExpr(
+    return days.select(
         *TRADING_DAY,
         "adj_close",
         "report.report_date",
-        "datediff(trade_date, report.report_date) AS report_age_days",
+        F.datediff("trade_date", "report.report_date").alias("report_age_days"),
         *[f"report.{name}" for name in shown],
     )

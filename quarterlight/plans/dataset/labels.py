@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import growth
 from quarterlight.market import INSTRUMENT, REPORT, TRADING_DAY
-from quarterlight.operators.timeline import look_ahead
+from quarterlight.operators.as_of import look_ahead
 from quarterlight.plans.core.tables import dated_statements
 from quarterlight.plans.dataset.settings import DatasetSettings
 
+LABEL_COLUMNS = [
+    "entry_trade_date",
+    "entry_adj_close",
+    "target_trade_date",
+    "target_adj_close",
+    "target_return",
+    "entry_quarter",
+]
+
 
 def priced_days(prices: DataFrame) -> DataFrame:
     """The days whose current bar has an adjusted close. Zero is a price."""

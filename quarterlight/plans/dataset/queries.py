@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.plans.core.increments import DEFAULT_CUTOFF, split_by_load_time
-from quarterlight.plans.core.tables import DerivedCore, daily_prices, instruments_in
+from quarterlight.plans.core.tables import daily_prices, instruments_in
+from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.dataset import build, features, labels
 from quarterlight.plans.dataset.build import DATASET
-from quarterlight.plans.dataset.features import FEATURE_MEASURES
 from quarterlight.plans.dataset.refresh import compare_datasets, refresh_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.folder import TableFolder
@@ -20,7 +20,7 @@ DEFAULTS = DatasetSettings()
 
 
 def _core(spark: SparkSession, data_dir: str) -> DerivedCore:
-    return DerivedCore(TableFolder(spark, data_dir), FEATURE_MEASURES)
+    return DerivedCore(TableFolder(spark, data_dir))
 
 
 def _reports_and_prices(spark: SparkSession, data_dir: str, settings: DatasetSettings) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOF
     raw = TableFolder(spark, data_dir)
     old, new = split_by_load_time(raw, cutoff)
     store = Store.fresh(spark, "dataset")
-    before = store.put(DATASET, build.build_dataset(DerivedCore(old, FEATURE_MEASURES)))
+    before = store.put(DATASET, build.build_dataset(DerivedCore(old)))
     refresh_dataset(raw, instruments_in(new), store)
     return compare_datasets(before, store[DATASET])
 

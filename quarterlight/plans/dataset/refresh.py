@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 
 from quarterlight.market import INSTRUMENT, REPORT
 from quarterlight.operators.joins import broadcast_if_small
-from quarterlight.plans.core.tables import DerivedCore
+from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.dataset.build import DATASET, build_dataset
-from quarterlight.plans.dataset.features import FEATURE_MEASURES
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.folder import Tables
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Delete, Store, Upsert
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 _LABEL = "struct(entry_trade_date, entry_adj_close, target_trade_date, target_adj_close)"
 
@@ -22,12 +21,12 @@ def refresh_dataset(
     """Rebuild some instruments from all their raw rows and apply the inserts, updates and deletes in one commit."""
     if settings.max_instruments is not None:
         raise ValueError("a dataset that is limited to its first instruments can only be built anew")
-    touched = broadcast_if_small(materialized(instruments))
+    touched = broadcast_if_small(checkpointed(instruments))
     their_rows = {table: raw[table].join(touched, INSTRUMENT, "left_semi") for table in RAW_IDS}
-    rebuilt = build_dataset(DerivedCore({**their_rows, "measure_map": raw["measure_map"]}, FEATURE_MEASURES), settings)
+    rebuilt = build_dataset(DerivedCore({**their_rows, "measure_map": raw["measure_map"]}), settings)
     stored = store[DATASET].join(touched, INSTRUMENT, "left_semi")
     whole_row = f"struct({', '.join(rebuilt.columns)})"
-    differences = materialized(
+    differences = checkpointed(
         rebuilt.selectExpr(*REPORT, f"{whole_row} AS new")
         .join(stored.selectExpr(*REPORT, f"{whole_row} AS old"), REPORT, "full")
         .where("NOT (old <=> new)")
@@ -59,6 +58,9 @@ def compare_datasets(before: DataFrame, after: DataFrame) -> DataFrame:
                     WHEN new_label IS NULL THEN 'removed'
                     WHEN old_label = new_label THEN 'same_label'
                     ELSE 'relabeled' END AS action""",
-            *["old_target_return", "new_target_return", "old_market_cap", "new_market_cap"],
+            "old_target_return",
+            "new_target_return",
+            "old_market_cap",
+            "new_market_cap",
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.market import REPORT
 from quarterlight.plans.core.build import build_core
+from quarterlight.plans.core.views import StoredCore
 from quarterlight.plans.dataset.build import DATASET, DATASET_CSV, INPUT_TABLES, export_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.model.settings import ModelSettings
@@ -29,10 +30,10 @@ def run_stages(
     """
     build_core(raw, store, INPUT_TABLES, run)
     if store.note(f"built.{DATASET}") != run:
-        export_dataset(store, store, dataset, run)
+        export_dataset(StoredCore(store), store, dataset, run)
     if store.note(f"built.{PREDICTIONS}") != run:
-        outcome = train_and_report(store.location(DATASET_CSV), store, model, run=run).first()
-        if outcome.status != "trained":
+        outcome = train_and_report(store.location(DATASET_CSV), store, model, run=run)
+        if not outcome.trained:
             raise TooFewRowsError(f"only {outcome.train_rows} train and {outcome.test_rows} test rows")
     return store[PREDICTIONS]
 

@@ -1,11 +1,12 @@
 """The import job: load the sheets of a drop folder into the raw tables as one audited batch.
 
-The job first decides the outcome of every file, in path order. It then stores the files in a few large commits.
-A file's rows, its ``source_file`` entry and the removal of its earlier loads are always in the same commit, so
-no stop can leave a file half loaded.
+1. The paths alone are numbered in order and matched with earlier loads. Skipped files go no further.
+2. The other sheets are read once, checked, and staged in the shared folder.
+3. They are stored in a few large commits, in path order. A file's rows, its ``source_file`` entry and the removal
+   of its earlier loads are always in the same commit, so no stop can leave a file half loaded.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from enum import Enum
@@ -14,17 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import having_keys, stacked
-from quarterlight.operators.ordering import with_running_totals
-from quarterlight.plans.load import raw_rows, sheets
+from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.ordering import with_positions
+from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
+from quarterlight.plans.load.sheets import ROUTE, inspected_sheets, path_order, route_files, sheet_rows
+from quarterlight.session import run_concurrently
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from quarterlight.sources.store import Append, Change, Delete, Store, Upsert
 from quarterlight.sources.workbooks import read_workbooks
-from quarterlight.sources.workspace import materialized, new_folder
+from quarterlight.sources.workspace import checkpointed, staged
 
 RAW_STORE_TABLES = ["import_batch", "source_file", *RAW_IDS]
+REJECTED_FILES = "rejected_file"
 
-_STORED = "outcome IN ('loaded', 'replaced')"
+WAS_STORED = "outcome IN ('loaded', 'replaced')"
+
+_LAST_IDS = "import.last_ids"
+_LISTED = ["file_path", "file_index", "target_table", "known"]
 
 
 class Reload(Enum):
@@ -37,24 +44,26 @@ class Reload(Enum):
 
 @dataclass(frozen=True)
 class ImportOptions:
-    """``stop_at_bad_sheet`` fails the batch at the first faulty sheet, which is otherwise set aside.
+    """How a batch is run.
 
-    ``file_limit`` takes only the first files in path order. ``bytes_per_commit`` bounds the work that a stop loses.
+    ``stop_at_bad_sheet`` fails the batch at the first faulty sheet, which is otherwise set aside. ``file_limit``
+    takes only the first files in path order. ``files_per_commit`` bounds the work that a stop loses.
     """
 
     batch_name: str | None = None
     reload: Reload = Reload.REPLACE
     stop_at_bad_sheet: bool = False
     file_limit: int | None = None
-    bytes_per_commit: int = 256 << 30
+    files_per_commit: int = 10_000_000
 
 
 @dataclass(frozen=True)
 class ImportResult:
     """A finished batch. ``status`` is None if no file was accepted, in which case no batch was opened.
 
-    ``files`` has one row per accepted file with its ``file_index`` and ``outcome``: loaded, replaced, skipped,
-    rejected, failed or not_reached. ``before`` and ``after`` are the raw and audit tables around the batch.
+    ``files`` has one row per accepted file with its ``file_index``, ``row_count`` and ``outcome``: loaded,
+    replaced, skipped, rejected, failed or not_reached. ``before`` and ``after`` are the raw and audit tables
+    around the batch.
     """
 
     status: str | None
@@ -63,14 +72,41 @@ class ImportResult:
     before: Mapping[str, DataFrame]
     after: Mapping[str, DataFrame]
 
-    def touched_instruments(self, raw_table: str) -> DataFrame:
+    def touched_instruments(self, table: str) -> DataFrame:
         """The instruments that lost or gained rows in a raw table."""
-        paths = self.files.where(_STORED).select("file_path")
-        rows = stacked(
-            having_keys(tables[raw_table], _loads_of(paths, tables["source_file"])).select(INSTRUMENT)
-            for tables in (self.before, self.after)
+        states = [self.before, self.after]
+        loads = _loads_of(self.files.where(WAS_STORED), union_all(state["source_file"] for state in states))
+        rows = union_all(state[table].select(*INSTRUMENT, "source_file_id") for state in states)
+        return semi_join(rows, checkpointed(loads)).select(INSTRUMENT).distinct()
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """One run of the import. All ids that it gives to files and rows lie above ``ids_above``."""
+
+    store: Store
+    options: ImportOptions
+    source_root: str
+    batch_id: int
+    ids_above: int
+    started_at: datetime
+
+    def audit_row(self, status: str, notes: str | None = None) -> Change:
+        name = self.options.batch_name or self.started_at.strftime("raw_import_%Y%m%d_%H%M%S")
+        row = self.store.spark.range(1, numPartitions=1).select(
+            F.lit(self.batch_id).cast("bigint").alias("import_batch_id"),
+            F.lit(name).alias("batch_name"),
+            F.lit(self.source_root).alias("source_root_path"),
+            F.lit(status).alias("status"),
+            F.lit(self.started_at).alias("started_at"),
+            F.when(F.lit(status != "started"), F.current_timestamp()).alias("finished_at"),
+            F.lit(notes).cast("string").alias("notes"),
         )
-        return rows.distinct()
+        return Upsert("import_batch", row, ["import_batch_id"])
+
+    def claiming_ids(self, count: int) -> dict:
+        """The note that tells later batches which ids are taken."""
+        return {_LAST_IDS: {"batch": self.batch_id, "row": self.ids_above + count}}
 
 
 def create_raw_tables(store: Store) -> None:
@@ -79,10 +115,8 @@ def create_raw_tables(store: Store) -> None:
 
 
 def import_folder(folder: str, store: Store, options: ImportOptions = ImportOptions()) -> ImportResult:
-    """Import the XLSX workbooks below a folder. They are decoded once, so a file that changes meanwhile is safe."""
-    workbooks = read_workbooks(store.spark, folder)
-    store.require(RAW_STORE_TABLES)
-    return import_sheets(materialized(workbooks), store, folder, options)
+    """Import the XLSX workbooks below a folder."""
+    return import_sheets(read_workbooks(store.spark, folder), store, folder, options)
 
 
 def import_sheets(
@@ -91,52 +125,28 @@ def import_sheets(
     """Import sheets with distinct paths. An error marks the batch failed, with a note, and is raised again."""
     store.require(RAW_STORE_TABLES)
     before = _snapshot(store)
-    last_ids = store.note("import.last_ids") or _highest_ids(before)
-    plan = _plan(files, before["source_file"], last_ids["row"], options)
-    totals = plan.agg(
-        F.expr("max(greatest(source_file_id, id_before_first_row + record_count)) AS last_id"),
-        F.expr(f"sort_array(collect_set(commit_no) FILTER (WHERE {_STORED})) AS commits"),
-        F.expr("any(outcome = 'replaced') AS replaces"),
-        F.expr("any(outcome IN ('rejected', 'failed')) AS rejects"),
-        F.expr("min(file_path || ': ' || verdict) FILTER (WHERE outcome = 'failed') AS fault"),
-    ).first()
-    if totals.last_id is None:
-        return ImportResult(None, None, plan, before, before)
+    listing, last_ids = run_concurrently(
+        store.spark,
+        lambda: _list_files(files, before["source_file"], options),
+        lambda: store.note(_LAST_IDS) or _highest_ids(before),
+    )
+    skipped = listing.where("skipped").selectExpr(*_LISTED, "'skipped' AS outcome", "bigint(0) AS row_count")
+    file_count = listing.count()
+    if not file_count:
+        return ImportResult(None, None, skipped, before, before)
 
-    batch = _Batch(store, last_ids["batch"] + 1, options.batch_name, source_root)
-    store.commit(batch.entry("started"), notes={"import.last_ids": {"batch": batch.id, "row": totals.last_id}})
+    batch = _Batch(store, options, str(source_root), last_ids["batch"] + 1, last_ids["row"], datetime.now(timezone.utc))
+    store.commit(batch.audit_row("started"), notes=batch.claiming_ids(0))
     try:
-        for loading in _per_commit(plan, files, totals.commits):
-            removals = _removals(loading, before["source_file"]) if totals.replaces else []
-            store.commit(*removals, *_additions(loading, batch.id))
-        status = "failed" if totals.fault else "completed"
-        store.commit(batch.entry(status, totals.fault), *([_rejections(plan, batch.id)] if totals.rejects else []))
+        with staged(_sheets_to_stage(files, listing, file_count, options), ["commit_no", "raw_table"]) as sheets:
+            outcomes, fault = _store_sheets(sheets, batch, file_count)
+        status = "failed" if fault else "completed"
+        store.commit(batch.audit_row(status, fault), _rejections(outcomes, batch))
     except Exception as error:
-        store.commit(batch.entry("failed", str(error)))
+        store.commit(batch.audit_row("failed", str(error)))
         raise
-    return ImportResult(status, totals.fault, plan, before, _snapshot(store))
-
-
-class _Batch:
-    """The audit row of one run."""
-
-    def __init__(self, store: Store, batch_id: int, name: str | None, source_root: str):
-        self.id = batch_id
-        self._started_at = datetime.now(timezone.utc)
-        self._row = store.spark.range(1, numPartitions=1).select(
-            F.lit(batch_id).cast("bigint").alias("import_batch_id"),
-            F.lit(name or self._started_at.strftime("raw_import_%Y%m%d_%H%M%S")).alias("batch_name"),
-            F.lit(str(source_root)).alias("source_root_path"),
-        )
-
-    def entry(self, status: str, notes: str | None = None) -> Upsert:
-        state = {
-            "status": F.lit(status),
-            "started_at": F.lit(self._started_at),
-            "finished_at": F.when(F.lit(status != "started"), F.current_timestamp()),
-            "notes": F.lit(notes).cast("string"),
-        }
-        return Upsert("import_batch", self._row.withColumns(state), ["import_batch_id"])
+    outcomes = outcomes.select(skipped.columns).unionByName(skipped)
+    return ImportResult(status, fault, outcomes, before, _snapshot(store))
 
 
 def _snapshot(store: Store) -> dict[str, DataFrame]:
@@ -145,104 +155,117 @@ def _snapshot(store: Store) -> dict[str, DataFrame]:
 
 def _highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Read once per store. Ids that only orphaned rows still carry count too, or a new file would inherit them."""
-    ids = stacked(
-        [
-            tables["import_batch"].selectExpr("import_batch_id AS batch"),
-            tables["source_file"].selectExpr("import_batch_id AS batch", "source_file_id AS row"),
-            *[tables[name].selectExpr(f"greatest({raw_id}, source_file_id) AS row") for name, raw_id in RAW_IDS.items()],
-        ]
-    )
-    return ids.selectExpr("greatest(max(batch), 0) AS batch", "greatest(max(row), 0) AS row").first().asDict()
+    ids = [
+        tables["import_batch"].selectExpr("import_batch_id AS batch"),
+        tables["source_file"].selectExpr("import_batch_id AS batch", "source_file_id AS row"),
+        *[tables[name].selectExpr(f"greatest({raw_id}, source_file_id) AS row") for name, raw_id in RAW_IDS.items()],
+    ]
+    highest = union_all(ids).selectExpr("greatest(max(batch), 0) AS batch", "greatest(max(row), 0) AS row")
+    return highest.first().asDict()
 
 
-def _plan(files: DataFrame, source_files: DataFrame, last_id: int, options: ImportOptions) -> DataFrame:
-    """Per accepted file, without its content: audit figures, outcome, new ids and the commit that stores it."""
-    known = source_files.select("file_path").distinct().withColumn("known", F.lit(True))
-    inspected = sheets.with_fingerprints(sheets.with_row_counts(sheets.accepted_sheets(files))).drop("content")
-    inspected = inspected.join(known, "file_path", "left").fillna({"known": False})
-    inspected = inspected.withColumn("outcome", _own_outcome(options)).selectExpr(
-        "*", "1 AS files", "int(outcome = 'failed') AS failures", f"if({_STORED}, file_size_bytes, 0) AS bytes"
-    )
-    ordered = with_running_totals(
-        materialized(inspected), [], [sheets.path_order()], ["files", "failures", "bytes", "record_count"]
-    )
+def _list_files(files: DataFrame, source_files: DataFrame, options: ImportOptions) -> DataFrame:
+    """The accepted paths with their place in path order, and whether each is ``known`` and to be ``skipped``."""
+    paths = route_files(files.select("file_path")).select("file_path", "target_table", path_order().alias("folders"))
+    listing = with_positions(paths, [], ["folders"], "file_index")
     if options.file_limit is not None:
-        ordered = ordered.where(F.col("files_so_far") <= options.file_limit)
-    return materialized(
-        ordered.selectExpr(
-            "file_path",
-            *sheets.ROUTE,
-            *["file_name", "sheet_name", "modified_at", "file_size_bytes", "file_checksum", "header_columns"],
-            *["verdict", "fault_position", "record_count", "row_count", "known"],
-            "if(failures_so_far > failures, 'not_reached', outcome) AS outcome",
-            "files_so_far AS file_index",
-            f"{last_id} + files_so_far AS source_file_id",
-            f"{last_id} + record_count_so_far - record_count AS id_before_first_row",
-            f"(bytes_so_far - bytes) div {options.bytes_per_commit} AS commit_no",
-        )
+        listing = listing.where(F.col("file_index") <= options.file_limit)
+    earlier = source_files.select("file_path").distinct().withColumn("known", F.lit(True))
+    listing = listing.join(earlier, "file_path", "left").fillna({"known": False})
+    return checkpointed(listing.select(*_LISTED, (F.col("known") & (options.reload is Reload.SKIP)).alias("skipped")))
+
+
+def _sheets_to_stage(files: DataFrame, listing: DataFrame, file_count: int, options: ImportOptions) -> DataFrame:
+    wanted = listing.where("NOT skipped").selectExpr(
+        "file_path", "file_index", "known", f"(file_index - 1) div {options.files_per_commit} AS commit_no"
     )
+    sheets = files.join(broadcast_if_small(wanted), "file_path")
+    if file_count > options.files_per_commit:
+        # Otherwise every task would write a small file for every commit. A rebalance splits a commit among tasks.
+        sheets = sheets.hint("rebalance", "commit_no")
+    return inspected_sheets(sheets).withColumn("raw_table", raw_table())
+
+
+def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[DataFrame, str | None]:
+    """Commit the staged sheets. Returns each one's outcome, and the fault at which the batch stopped, if any."""
+    totals = sheets.selectExpr(
+        "sort_array(collect_set(commit_no) FILTER (WHERE verdict = 'ok')) AS commits",
+        "any(known AND verdict = 'ok') AS reloads",
+        "greatest(max(record_count), 1) AS ids_per_file",
+        "min(struct(file_index, commit_no, file_path, verdict)) FILTER (WHERE verdict != 'ok') AS first_bad",
+    ).first()
+    stop = totals.first_bad if batch.options.stop_at_bad_sheet else None
+    sheets = sheets.withColumn("outcome", _outcome(batch.options.reload, stop.file_index if stop else None))
+    replaces = totals.reloads and batch.options.reload is Reload.REPLACE
+    for commit_no in totals.commits:
+        if stop and commit_no > stop.commit_no:
+            break
+        loading = sheets.where(F.col("commit_no") == commit_no).where(WAS_STORED)
+        batch.store.commit(
+            *(_removals(loading, batch.store["source_file"]) if replaces else []),
+            *_additions(loading, batch, totals.ids_per_file),
+            notes=batch.claiming_ids(file_count * totals.ids_per_file),
+        )
+    return checkpointed(sheets.drop("records")), f"{stop.file_path}: {stop.verdict}" if stop else None
 
 
-def _own_outcome(options: ImportOptions) -> Column:
-    """What happens to a file if the batch gets as far as it."""
-    known = F.col("known")
+def _outcome(reload: Reload, stop_index: int | None) -> Column:
+    index = F.col("file_index")
     return (
-        F.when(known & F.lit(options.reload is Reload.SKIP), "skipped")
-        .when(F.col("verdict") != "ok", "failed" if options.stop_at_bad_sheet else "rejected")
-        .when(known & F.lit(options.reload is Reload.REPLACE), "replaced")
+        F.when(index > F.lit(stop_index), "not_reached")
+        .when(index == F.lit(stop_index), "failed")
+        .when(F.col("verdict") != "ok", "rejected")
+        .when(F.col("known") & (reload is Reload.REPLACE), "replaced")
         .otherwise("loaded")
     )
 
 
-def _per_commit(plan: DataFrame, files: DataFrame, commits: list[int]) -> Iterator[DataFrame]:
-    """The sheets of each commit. The input is read once, however many commits there are."""
-    loading = plan.where(_STORED).join(files.select("file_path", "content"), "file_path")
-    if len(commits) == 1:
-        yield materialized(loading)
-    elif commits:
-        spark = plan.sparkSession
-        staging = new_folder(spark, "import")
-        loading.repartitionByRange("file_index").write.partitionBy("commit_no").parquet(staging)
-        for number in commits:
-            yield spark.read.parquet(f"{staging}/commit_no={number}")
-
-
 def _loads_of(paths: DataFrame, source_files: DataFrame) -> DataFrame:
     return source_files.join(paths, "file_path", "left_semi").select("source_file_id")
 
 
 def _removals(loading: DataFrame, source_files: DataFrame) -> list[Change]:
-    earlier = materialized(_loads_of(loading.where("outcome = 'replaced'"), source_files))
+    earlier = checkpointed(_loads_of(loading.where("outcome = 'replaced'"), source_files))
     return [Delete(name, earlier) for name in ["source_file", *RAW_IDS]]
 
 
-def _additions(loading: DataFrame, batch_id: int) -> list[Change]:
+def _additions(loading: DataFrame, batch: _Batch, ids_per_file: int) -> list[Change]:
     """Raw ids rise with path order and row number, so the last of several loaded versions is the current one."""
-
-    def origin(table: str) -> list[str]:
-        return [f"id_before_first_row + row_no AS {RAW_IDS[table]}", "source_file_id", "row_no"]
-
+    loading = loading.withColumn("source_file_id", F.col("file_index") + batch.ids_above)
     entries = loading.selectExpr(
         "source_file_id",
-        f"bigint({batch_id}) AS import_batch_id",
-        *["file_path", "sheet_name", "file_size_bytes", "modified_at AS source_modified_at"],
+        f"bigint({batch.batch_id}) AS import_batch_id",
+        "file_path",
+        "sheet_name",
+        "file_size_bytes",
+        "modified_at AS source_modified_at",
         "current_timestamp() AS loaded_at",
-        *sheets.ROUTE,
-        *["file_name", "header_columns", "file_checksum", "row_count"],
+        *ROUTE,
+        "file_name",
+        "header_columns",
+        "file_checksum",
+        "row_count",
     )
-    return [
-        Append("source_file", entries),
-        Append("raw_company_profile", raw_rows.raw_profiles(loading, origin("raw_company_profile"))),
-        Append("raw_price_daily", raw_rows.raw_prices(loading, origin("raw_price_daily"))),
-        Append("raw_statement", raw_rows.raw_statements(loading, origin("raw_statement")), ["statement_type"]),
-    ]
+    changes = [Append("source_file", entries)]
+    rows = sheet_rows(loading)
+    new_id = (F.col("file_index") - 1) * ids_per_file + F.col("row_no") + batch.ids_above
+    for table, id_column in RAW_IDS.items():
+        own_rows = rows.where(F.col("raw_table") == table).withColumn(id_column, new_id)
+        typed = RAW_ROWS[table](own_rows, [id_column, "source_file_id", "row_no"])
+        changes.append(Append(table, typed, RAW_PARTITIONS[table]))
+    return changes
 
 
-def _rejections(plan: DataFrame, batch_id: int) -> Change:
+def _rejections(outcomes: DataFrame, batch: _Batch) -> Change:
     """The table ``rejected_file`` keeps the latest rejection of each path."""
-    rejected = plan.where("outcome IN ('rejected', 'failed')").selectExpr(
+    rejected = outcomes.where("outcome IN ('rejected', 'failed')").selectExpr(
         "file_path",
-        f"bigint({batch_id}) AS import_batch_id",
-        *[*INSTRUMENT, "target_table", "verdict AS reason", "fault_position", "header_columns", "modified_at"],
+        f"bigint({batch.batch_id}) AS import_batch_id",
+        *INSTRUMENT,
+        "target_table",
+        "verdict AS reason",
+        "fault_position",
+        "header_columns",
+        "modified_at",
     )
-    return Upsert("rejected_file", rejected, ["file_path"])
+    return Upsert(REJECTED_FILES, rejected, ["file_path"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.plans.load import raw_rows, reports, sheets
+from quarterlight.plans.load import reports, sheets
 from quarterlight.plans.load.importer import (
     RAW_STORE_TABLES,
     ImportOptions,
@@ -12,14 +12,18 @@ from quarterlight.plans.load.importer import (
     create_raw_tables,
     import_sheets,
 )
+from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
 
 
 def _drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = TableFolder(spark, data_dir)
-    folder.require(["sheet_file"])
-    return folder.spread("sheet_file")
+    return TableFolder(spark, data_dir).spread("sheet_file")
+
+
+def _stored_raw_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    rows = sheets.sheet_rows(sheets.inspected_sheets(_drop_folder(spark, data_dir)))
+    return Store.fresh(spark, "raw").put(table, RAW_ROWS[table](rows), RAW_PARTITIONS[table])
 
 
 def _import_onto_earlier_loads(spark: SparkSession, data_dir: str, reload: Reload) -> ImportResult:
@@ -77,7 +81,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, non-blank rows of all loadable sheets, as cells and as JSON."""
-    rows = sheets.sheet_rows(sheets.loadable_sheets(_drop_folder(spark, data_dir)))
+    rows = sheets.sheet_rows(sheets.inspected_sheets(_drop_folder(spark, data_dir)))
     return rows.select("file_path", "row_no", "target_table", "cells", "payload")
 
 
@@ -88,20 +92,17 @@ def cell_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price sheets as typed daily bars."""
-    bars = raw_rows.raw_prices(sheets.loadable_sheets(_drop_folder(spark, data_dir)))
-    return Store.fresh(spark, "raw").put("raw_price_daily", bars).drop("payload")
+    return _stored_raw_rows(spark, data_dir, "raw_price_daily").drop("payload")
 
 
 def raw_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profile sheets with every field as text."""
-    profiles = raw_rows.raw_profiles(sheets.loadable_sheets(_drop_folder(spark, data_dir)))
-    return Store.fresh(spark, "raw").put("raw_company_profile", profiles).drop("payload")
+    return _stored_raw_rows(spark, data_dir, "raw_company_profile").drop("payload")
 
 
 def raw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sheets of all statement types, with typed keys and a JSON payload, by statement type."""
-    statements = raw_rows.raw_statements(sheets.loadable_sheets(_drop_folder(spark, data_dir)))
-    return Store.fresh(spark, "raw").put("raw_statement", statements, ["statement_type"])
+    return _stored_raw_rows(spark, data_dir, "raw_statement")
 
 
 def trial_run(spark: SparkSession, data_dir: str, file_limit: int = 100) -> DataFrame:

@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import computed_once
-from quarterlight.functions.parsing import cell_date, cell_number, cell_text
+from quarterlight.functions.expressions import with_column_once
+from quarterlight.functions.parsing import cell_date, cell_number, trimmed
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE
-from quarterlight.operators.joins import broadcast_if_small, stacked
-from quarterlight.plans.load import sheets
-from quarterlight.plans.load.importer import ImportResult
+from quarterlight.operators.joins import broadcast_if_small, union_all
+from quarterlight.plans.load.importer import WAS_STORED, ImportResult
 from quarterlight.plans.load.raw_rows import rows_per_file
+from quarterlight.plans.load.sheets import inspected_sheets, path_order, route_files, sheet_rows
 from quarterlight.sources.folder import Tables
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
     """Name, size, checksum, time, header and row count of every loadable file."""
-    return sheets.with_fingerprints(sheets.with_row_counts(sheets.loadable_sheets(files))).selectExpr(
+    loadable = inspected_sheets(files).where("verdict = 'ok'")
+    return loadable.selectExpr(
         "file_path",
         *INSTRUMENT,
-        *["file_name", "sheet_name", "header_columns", "file_size_bytes", "file_checksum"],
+        "file_name",
+        "sheet_name",
+        "header_columns",
+        "file_size_bytes",
+        "file_checksum",
         "modified_at AS source_modified_at",
         "row_count",
     )
@@ -27,16 +32,18 @@ def file_manifest(files: DataFrame) -> DataFrame:
 
 def cell_conversions(files: DataFrame) -> DataFrame:
     """Per table and column, how many cells survive as text, as numbers and as dates."""
-    cells = sheets.sheet_rows(sheets.loadable_sheets(files)).selectExpr(
-        "target_table", "inline(arrays_zip(header_columns, cells)) AS (column_name, cell)"
+    cells = (
+        sheet_rows(inspected_sheets(files))
+        .selectExpr("target_table", "header_columns", "posexplode_outer(cells) AS (place, cell)")
+        .selectExpr("target_table", "header_columns[place] AS column_name", "cell")
     )
     cell = F.col("cell")
     return (
-        computed_once(cells, "number", cell_number(cell))
+        with_column_once(cells, "number", cell_number(cell))
         .groupBy("target_table", "column_name")
         .agg(
             F.count("*").alias("cell_count"),
-            F.count(cell_text(cell)).alias("text_count"),
+            F.count_if(trimmed(cell) != "").alias("text_count"),
             F.count("number").alias("number_count"),
             F.count(cell_date(cell)).alias("date_count"),
             F.min("number").alias("min_number"),
@@ -47,28 +54,29 @@ def cell_conversions(files: DataFrame) -> DataFrame:
 
 def trial_run(files: DataFrame, file_limit: int) -> DataFrame:
     """Verdict and row count of the first files in path order. Only paths are ordered, and only these files parsed."""
-    first = sheets.route_files(files.select("file_path")).orderBy(sheets.path_order()).limit(file_limit)
-    numbered = first.select("file_path", F.row_number().over(Window.orderBy(sheets.path_order())).alias("file_index"))
-    chosen = files.join(broadcast_if_small(materialized(numbered)), "file_path")
-    return sheets.with_row_counts(sheets.accepted_sheets(chosen)).select(
-        "file_path", "file_index", "target_table", "verdict", "row_count"
-    )
-
-
-def _rows_per_path(tables: Tables, name: str) -> DataFrame:
-    loads = tables["source_file"].join(rows_per_file(tables), "source_file_id")
-    return loads.groupBy("file_path").agg(F.sum("raw_rows").alias(name))
+    first = route_files(files.select("file_path")).orderBy(path_order()).limit(file_limit)
+    numbered = first.select("file_path", F.row_number().over(Window.orderBy(path_order())).alias("file_index"))
+    chosen = files.join(broadcast_if_small(checkpointed(numbered)), "file_path")
+    return inspected_sheets(chosen).select("file_path", "file_index", "target_table", "verdict", "row_count")
 
 
 def import_by_file(batch: ImportResult) -> DataFrame:
     """Per accepted file its outcome and the raw rows that were removed, added and are now stored for its path."""
+
+    def rows_per_path(tables: Tables, name: str) -> DataFrame:
+        loads = tables["source_file"].join(rows_per_file(tables), "source_file_id")
+        return loads.groupBy("file_path").agg(F.sum("raw_rows").alias(name))
+
     return (
-        batch.files.join(_rows_per_path(batch.before, "rows_before"), "file_path", "left")
-        .join(_rows_per_path(batch.after, "rows_after"), "file_path", "left")
+        batch.files.join(rows_per_path(batch.before, "rows_before"), "file_path", "left")
+        .join(rows_per_path(batch.after, "rows_after"), "file_path", "left")
         .selectExpr(
-            *["file_path", "file_index", "target_table", "outcome"],
+            "file_path",
+            "file_index",
+            "target_table",
+            "outcome",
             "if(outcome = 'replaced', coalesce(rows_before, 0), 0) AS rows_removed",
-            "if(outcome IN ('loaded', 'replaced'), row_count, 0) AS rows_added",
+            f"if({WAS_STORED}, row_count, 0) AS rows_added",
             "coalesce(rows_after, 0) AS rows_stored",
         )
     )
@@ -76,44 +84,50 @@ def import_by_file(batch: ImportResult) -> DataFrame:
 
 def import_by_table(batch: ImportResult) -> DataFrame:
     """Per raw table its rows before and after the batch, and the files and rows that the batch brought."""
-    figures = stacked(
-        [
-            rows_per_file(batch.before).selectExpr("target_table", "raw_rows AS rows_before"),
-            batch.files.where("outcome IN ('loaded', 'replaced')").selectExpr(
-                "target_table", "1 AS files_loaded", "int(known) AS files_repeated", "row_count AS rows_added"
-            ),
-            rows_per_file(batch.after).selectExpr("target_table", "raw_rows AS rows_after"),
-        ]
+    return _sums_by(
+        "target_table",
+        rows_per_file(batch.before).selectExpr("target_table", "raw_rows AS rows_before"),
+        batch.files.where(WAS_STORED).selectExpr(
+            "target_table", "1 AS files_loaded", "int(known) AS files_repeated", "row_count AS rows_added"
+        ),
+        rows_per_file(batch.after).selectExpr("target_table", "raw_rows AS rows_after"),
     )
-    return figures.groupBy("target_table").agg(*[F.sum(name).alias(name) for name in figures.columns[1:]]).fillna(0)
 
 
 def batch_audit(tables: Tables) -> DataFrame:
     """Per earlier batch how it ended, its files, how many of them were loaded before, and its raw rows."""
-    files = tables["source_file"]
-    first_loads = files.groupBy("file_path").agg(F.min_by("import_batch_id", "source_file_id").alias("import_batch_id"))
-    figures = stacked(
-        [
-            files.selectExpr("import_batch_id", "1 AS file_count"),
-            first_loads.selectExpr("import_batch_id", "1 AS first_loads"),
-            files.join(rows_per_file(tables), "source_file_id").selectExpr(
-                "import_batch_id",
-                f"if(target_table = '{PROFILE}', raw_rows, 0) AS profile_rows",
-                f"if(target_table = '{PRICES}', raw_rows, 0) AS price_rows",
-                "raw_rows AS total_rows",
-            ),
-        ]
+    files = tables["source_file"].select("source_file_id", "import_batch_id", "file_path")
+    first_loads = files.groupBy("file_path").agg(F.expr("min_by(import_batch_id, source_file_id) AS import_batch_id"))
+    totals = _sums_by(
+        "import_batch_id",
+        files.selectExpr("import_batch_id", "1 AS file_count"),
+        first_loads.selectExpr("import_batch_id", "1 AS first_loads"),
+        files.join(rows_per_file(tables), "source_file_id").selectExpr(
+            "import_batch_id",
+            f"if(target_table = '{PROFILE}', raw_rows, 0) AS profile_rows",
+            f"if(target_table = '{PRICES}', raw_rows, 0) AS price_rows",
+            "raw_rows AS total_rows",
+        ),
     )
-    totals = figures.groupBy("import_batch_id").agg(*[F.sum(name).alias(name) for name in figures.columns[1:]])
     return (
         tables["import_batch"]
         .join(totals, "import_batch_id", "left")
         .fillna(0)
         .selectExpr(
-            *["import_batch_id", "status", "notes", "file_count"],
+            "import_batch_id",
+            "status",
+            "notes",
+            "file_count",
             "file_count - first_loads AS repeated_files",
-            *["profile_rows", "price_rows"],
+            "profile_rows",
+            "price_rows",
             "total_rows - profile_rows - price_rows AS statement_rows",
             "total_rows",
         )
     )
+
+
+def _sums_by(key: str, *figures: DataFrame) -> DataFrame:
+    """The sums of all other columns of several tables per key, in one shuffle; 0 where a table lacks the key."""
+    rows = union_all(figures)
+    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.columns if name != key]).fillna(0)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions import csv_text
-from quarterlight.functions.expressions import computed_once, constant
+from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import trimmed
 from quarterlight.market import EXCHANGES, PERIOD_TYPES, PRICES, PROFILE, STATEMENT_TYPES
 
@@ -20,6 +20,8 @@ TARGET_BY_FOLDER = {
     **{kind.replace("ratios_", "ratios/"): kind for kind in STATEMENT_TYPES},
 }
 
+_WORKBOOK_PATH = r"(?s)^[^/]*+/(?i:data)/[^/]*+/[^/]*+/.*\.xlsx\z"
+
 
 def path_order() -> Column:
     """Paths compare folder by folder, by code point, so that ``AB/x`` comes before ``AB.C/x``."""
@@ -30,7 +32,7 @@ def route_files(files: DataFrame) -> DataFrame:
     """Keep the workbooks at ``EXCHANGE/data/TICKER/category/[subcategory/]...`` and add what the path tells."""
     period = " ".join(f"WHEN contains(lower(file_name), '_{name}_') THEN '{name}'" for name in PERIOD_TYPES)
     described = (
-        files.where(F.col("file_path").rlike(r"(?s)^[^/]*+/(?i:data)/[^/]*+/[^/]*+/.*\.xlsx\z"))
+        files.where(F.col("file_path").rlike(_WORKBOOK_PATH))
         .selectExpr("*", "split(file_path, '/') AS _parts", "substring_index(file_path, '/', -1) AS file_name")
         .selectExpr(
             "* EXCEPT (_parts)",
@@ -41,10 +43,9 @@ def route_files(files: DataFrame) -> DataFrame:
             f"CASE {period} END AS period_type",
         )
     )
-    folder = F.concat_ws("/", "file_category", "file_subcategory")
-    return described.withColumn("target_table", constant(TARGET_BY_FOLDER, "map<string,string>")[folder]).where(
-        F.col("exchange_code").isin(EXCHANGES) & F.col("target_table").isNotNull()
-    )
+    targets = nested_literal(TARGET_BY_FOLDER, "map<string,string>")
+    routed = described.withColumn("target_table", targets[F.concat_ws("/", "file_category", "file_subcategory")])
+    return routed.where(F.col("exchange_code").isin(EXCHANGES) & F.col("target_table").isNotNull())
 
 
 def header_name(cell: Column) -> Column:
@@ -54,14 +55,19 @@ def header_name(cell: Column) -> Column:
 
 def check_headers(sheets: DataFrame) -> DataFrame:
     """Add ``header_columns``, without empty names at its end, the ``verdict`` and the first ``fault_position``."""
-    names = F.transform(csv_text.cells(csv_text.first_record(F.col("content"))), header_name)
+    names = F.transform(csv_text.cells(F.col("_header")), header_name)
     listed = F.rtrim(F.array_join(names, ","), F.lit(","))
-    named = computed_once(sheets, "_names", listed).selectExpr(
-        "* EXCEPT (_names)", "explode(array(if(_names != '', split(_names, ','), array()))) AS header_columns"
-    )
     faulty = "transform(header_columns, (name, place) -> name = '' OR array_position(header_columns, name) <= place)"
-    return computed_once(named, "fault_position", F.expr(f"nullif(int(array_position({faulty}, true)), 0)")).selectExpr(
-        "*",
+    steps = {
+        "_header": csv_text.first_record(F.col("content")),
+        "_names": listed,
+        "header_columns": F.expr("if(_names != '', split(_names, ','), array())"),
+        "fault_position": F.expr(f"nullif(int(array_position({faulty}, true)), 0)"),
+    }
+    for name, value in steps.items():
+        sheets = with_column_once(sheets, name, value)
+    return sheets.selectExpr(
+        "* EXCEPT (_header, _names)",
         """CASE WHEN content IS NULL THEN 'unreadable_workbook'
                 WHEN content = '' THEN 'empty_sheet'
                 WHEN size(header_columns) = 0 THEN 'no_headers'
@@ -76,51 +82,49 @@ def accepted_sheets(files: DataFrame) -> DataFrame:
     return check_headers(route_files(files))
 
 
-def loadable_sheets(files: DataFrame) -> DataFrame:
-    return accepted_sheets(files).where("verdict = 'ok'")
-
-
-def _cells_under_header(record: Column) -> Column:
-    return F.slice(csv_text.cells(record), 1, F.size("header_columns"))
-
+def inspected_sheets(files: DataFrame) -> DataFrame:
+    """``accepted_sheets`` with ``records`` in place of the content, and the figures of the import audit.
 
-def _has_values(record: Column) -> Column:
-    """Most records start with a letter or digit and are spared the look at each cell."""
-    return record.rlike("^[A-Za-z0-9]") | F.exists(_cells_under_header(record), lambda cell: trimmed(cell) != "")
-
-
-def with_row_counts(sheets: DataFrame) -> DataFrame:
-    """Add the number of all records and of the rows that would be loaded; both are 0 for a faulty sheet."""
+    A faulty sheet has no records and a ``row_count`` of 0. Size and SHA-256 are those of the content, unless the
+    sheets bring those of the binary files that they were read from.
+    """
+    sheets = accepted_sheets(files)
+    if "file_checksum" not in files.columns:
+        sheets = sheets.selectExpr(
+            "*", "bigint(octet_length(content)) AS file_size_bytes", "sha2(content, 256) AS file_checksum"
+        )
     records = F.when(F.col("verdict") == "ok", csv_text.records(F.col("content"))).otherwise(F.array())
-    rows = F.filter("_records", lambda record, place: (place > 0) & _has_values(record))
-    counts = {"record_count": F.size("_records").cast("bigint"), "row_count": F.size(rows).cast("bigint")}
-    return computed_once(sheets, "_records", records).withColumns(counts).drop("_records")
-
+    rows = F.filter("records", lambda record, place: (place > 0) & _has_values(record))
+    sheets = with_column_once(sheets, "records", records)
+    counts = {"record_count": F.size("records"), "row_count": F.size(rows).cast("bigint")}
+    return sheets.withColumns(counts).drop("content")
 
-def with_fingerprints(sheets: DataFrame) -> DataFrame:
-    """Add size and SHA-256 of the content, unless the sheets bring those of the files they were read from."""
-    if "file_checksum" in sheets.columns:
-        return sheets
-    return sheets.selectExpr(
-        "*", "bigint(octet_length(content)) AS file_size_bytes", "sha2(content, 256) AS file_checksum"
-    )
 
-
-def sheet_rows(loadable: DataFrame) -> DataFrame:
+def sheet_rows(inspected: DataFrame) -> DataFrame:
     """One row per record that isn't blank, cut or padded to the header, with the file's other columns.
 
     ``row_no`` is the row as a spreadsheet shows it. ``cells``, the map ``fields`` and the JSON ``payload`` hold
     the same texts, untrimmed, with null for an empty cell.
     """
-    cells = F.zip_with("header_columns", _cells_under_header(F.col("_record")), lambda _, cell: F.when(cell != "", cell))
+    record = F.col("_record")
+    cells = F.zip_with("header_columns", _cells_under_header(record), lambda _, cell: F.when(cell != "", cell))
     return (
-        loadable.select("*", F.posexplode(csv_text.records(F.col("content"))).alias("_place", "_record"))
-        .where((F.col("_place") > 0) & _has_values(F.col("_record")))
+        inspected.select("*", F.posexplode("records").alias("_place", "_record"))
+        .where((F.col("_place") > 0) & _has_values(record))
         .withColumn("cells", cells)
         .selectExpr(
-            "* EXCEPT (content, _place, _record)",
+            "* EXCEPT (records, _place, _record)",
             "_place + 1 AS row_no",
             "map_from_arrays(header_columns, cells) AS fields",
         )
         .withColumn("payload", F.to_json("fields"))
     )
+
+
+def _cells_under_header(record: Column) -> Column:
+    return F.slice(csv_text.cells(record), 1, F.size("header_columns"))
+
+
+def _has_values(record: Column) -> Column:
+    """Most records start with a letter or digit and are spared the look at each cell."""
+    return record.rlike("^[A-Za-z0-9]") | (trimmed(F.array_join(_cells_under_header(record), "")) != "")

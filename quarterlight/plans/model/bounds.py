@@ -3,15 +3,15 @@
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
+from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.joins import broadcast_if_small
-from quarterlight.operators.ordering import with_running_totals
-from quarterlight.plans.model.lines import QUANTILE_ACCURACY, feature_cells
-from quarterlight.plans.model.settings import FEATURES
-from quarterlight.sources.workspace import materialized
+from quarterlight.operators.ranking import with_running_totals
+from quarterlight.plans.model.lines import feature_cells
+from quarterlight.plans.model.settings import FEATURES, QUANTILE_ACCURACY
+from quarterlight.sources.workspace import checkpointed
 
 CLIP_LEVELS = {"lower_bound": 0.01, "upper_bound": 0.99}
 
@@ -32,31 +32,36 @@ def exact_bounds(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sorted values, so a place in the filled list is either one of those or a known place in the unfilled one.
     """
     group = [*by, "feature_no"]
+    # Gaps are counted in the row of the value 0, where they take up no place among the known values.
     distinct = (
         feature_cells(train, by, FEATURES)
+        .select(*group, F.isnull("value").alias("is_gap"), F.coalesce("value", F.lit(0.0)).alias("value"))
         .groupBy(*group, "value")
-        .agg(F.count("value").alias("known"), F.count_if(F.isnull("value")).alias("gaps"))
+        .agg(F.expr("count_if(NOT is_gap) AS known"), F.expr("count_if(is_gap) AS gaps"))
     )
-    places = {"middle_below": "(known_total - 1) div 2", "middle_above": "known_total div 2"}
-    percentiles = []
-    for name, level in CLIP_LEVELS.items():
-        exact = f"{level}D * (known_total + gaps_total - 1)"
-        for side, place in {"below": f"floor({exact})", "above": f"ceil({exact})"}.items():
-            places[f"{name}_{side}"] = f"""CASE WHEN {place} < known_total div 2 THEN {place}
-                WHEN {place} >= known_total div 2 + gaps_total THEN {place} - gaps_total END"""
-        below, above = (f"coalesce({name}_{side}, median)" for side in ("below", "above"))
-        percentiles.append(f"{below} + ({above} - {below}) * ({exact} - floor({exact})) AS {name}")
-    picks = [
-        F.expr(f"max(value) FILTER (WHERE {name} >= known_so_far - known AND {name} < known_so_far) AS {name}")
-        for name in places
-    ]
+    known, gaps = F.col("known_total"), F.col("gaps_total")
+    middle = F.floor(known / 2)
+
+    def known_value_at(place: Column) -> Column:
+        up_to = F.col("known_up_to")
+        return F.max(F.when((up_to - F.col("known") <= place) & (place < up_to), F.col("value")))
+
+    median = F.coalesce((known_value_at(F.floor((known - 1) / 2)) + known_value_at(middle)) / 2, F.lit(0.0))
+
+    def filled_value_at(place: Column) -> Column:
+        unfilled_place = F.when(place < middle, place).when(place >= middle + gaps, place - gaps)
+        return F.coalesce(known_value_at(unfilled_place), median)
+
+    def percentile(level: float) -> Column:
+        place = level * (known + gaps - 1)
+        below, above = filled_value_at(F.floor(place)), filled_value_at(F.ceil(place))
+        return below + (above - below) * (place - F.floor(place))
+
     return (
-        with_running_totals(distinct, group, ["value"], ["known", "gaps"])
-        .selectExpr("*", *[f"{place} AS {name}" for name, place in places.items()])
-        .groupBy(*group, "known_total", "gaps_total")
-        .agg(*picks)
-        .selectExpr("*", "coalesce((middle_below + middle_above) / 2, 0) AS median")
-        .selectExpr(*group, "known_total + gaps_total AS train_rows", "gaps_total AS missing_rows", "median", *percentiles)
+        with_running_totals(checkpointed(distinct), group, "value", ["known", "gaps"])
+        .groupBy(*group, known, gaps)
+        .agg(median.alias("median"), *[percentile(level).alias(name) for name, level in CLIP_LEVELS.items()])
+        .select(*group, (known + gaps).alias("train_rows"), gaps.alias("missing_rows"), "median", *CLIP_LEVELS)
     )
 
 
@@ -70,7 +75,7 @@ def estimated_bounds(train: DataFrame) -> DataFrame:
     )
     levels = F.percentile_approx(F.coalesce("value", "median"), list(CLIP_LEVELS.values()), QUANTILE_ACCURACY)
     return (
-        cells.join(broadcast_if_small(materialized(medians)), "feature_no")
+        cells.join(broadcast_if_small(checkpointed(medians)), "feature_no")
         .groupBy(medians.columns)
         .agg(*[levels[place].alias(name) for place, name in enumerate(CLIP_LEVELS)])
     )
@@ -78,7 +83,7 @@ def estimated_bounds(train: DataFrame) -> DataFrame:
 
 def bounds_report(learned: DataFrame) -> DataFrame:
     """One row per feature, by name, even without train rows."""
-    features = small_table(learned.sparkSession, list(enumerate(FEATURES)), "feature_no int, feature string")
+    features = literal_table(learned.sparkSession, list(enumerate(FEATURES)), "feature_no int, feature string")
     report = features.join(learned, "feature_no", "left").drop("feature_no")
     return report.fillna(0, ["train_rows", "missing_rows", "median"])
 
@@ -90,15 +95,10 @@ def bounds_by_feature(learned: Iterable[Row]) -> dict[str, Bounds]:
 
 
 def filled_and_clipped(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
-    """The rows with no feature null or out of bounds. The features come last, in the model's order."""
-
-    def number(value: float | None) -> str:
-        return "NULL" if value is None else f"double('{value!r}')"
-
-    return rows.selectExpr(
-        f"* EXCEPT ({', '.join(bounds)})",
-        *[
-            f"least(greatest(coalesce({name}, {number(median)}), {number(lower)}), {number(upper)}) AS {name}"
+    """The rows with no feature null or out of bounds. A bound of None clips nothing."""
+    return rows.withColumns(
+        {
+            name: F.least(F.greatest(F.coalesce(name, F.lit(median)), F.lit(lower)), F.lit(upper))
             for name, (median, lower, upper) in bounds.items()
-        ],
+        }
     )

@@ -3,25 +3,27 @@
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
+from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.classifier_metrics import predicted_label
 from quarterlight.plans.model.bounds import Bounds
-from quarterlight.plans.model.forest import Forest, Grove, fit_forest, training_set
+from quarterlight.plans.model.forest import Forest, Grove, fit_forest, training_set, with_probabilities
+from quarterlight.plans.model.learner import ForestModel
 from quarterlight.plans.model.matrix import Matrix
 from quarterlight.plans.model.settings import FEATURES, ForestSettings, ModelSettings
-from quarterlight.session import side_by_side
+from quarterlight.session import map_concurrently
 from quarterlight.sources import files
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 _DESCRIPTION = "ensemble.json"
 
 
 @dataclass(frozen=True)
 class Ensemble:
+    """Both fitted forests, and the fill values and bounds of the rows that they were fitted on."""
+
     random_forest: Forest
     extra_trees: Forest
     bounds: dict[str, Bounds]
@@ -36,13 +38,14 @@ class Ensemble:
 
     def blend(self, from_random_forest, from_extra_trees):
         """The weighted sum of two numbers or columns."""
-        return self.random_forest.settings.weight * from_random_forest + self.extra_trees.settings.weight * from_extra_trees
+        first, second = self.random_forest.settings, self.extra_trees.settings
+        return first.weight * from_random_forest + second.weight * from_extra_trees
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, then a description with weights, feature order, medians and bounds."""
         forests = [self.random_forest, self.extra_trees]
         models = {f"{f.settings.name}/{number}": grove.model for f in forests for number, grove in enumerate(f.groves)}
-        side_by_side(spark, lambda folder: models[folder].save(f"{path}/{folder}"), models)
+        map_concurrently(spark, lambda folder: models[folder].save(f"{path}/{folder}"), models)
         description = {
             "features": FEATURES,
             "bounds": {name: bounds._asdict() for name, bounds in self.bounds.items()},
@@ -54,6 +57,7 @@ class Ensemble:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+        """Read what ``save`` wrote."""
         files.require(spark, f"{path}/{_DESCRIPTION}", "saved model")
         description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
         if description["features"] != FEATURES:
@@ -62,7 +66,7 @@ class Ensemble:
         def forest(saved: dict) -> Forest:
             settings = ForestSettings(**saved["settings"])
             folders = [f"{path}/{settings.name}/{number}" for number in range(len(saved["grids"]))]
-            models = side_by_side(spark, RandomForestClassificationModel.load, folders)
+            models = map_concurrently(spark, ForestModel.load, folders)
             return Forest(settings, [Grove(m.getNumTrees, m, grid) for m, grid in zip(models, saved["grids"])])
 
         bounds = {name: Bounds(**values) for name, values in description["bounds"].items()}
@@ -77,21 +81,19 @@ def with_predictions(rows: DataFrame, ensemble: Ensemble | None) -> DataFrame:
     names = ["forest_probability", "extra_trees_probability"]
     if ensemble is None:
         blend = F.lit(None).cast("double")
-        scored = rows.withColumns(dict.fromkeys(names, blend))
+        scored = rows.drop(*FEATURES).withColumns(dict.fromkeys(names, blend))
     else:
         blend = ensemble.blend(*map(F.col, names))
-        scored = rows = materialized(rows.hint("rebalance"))
-        for name, forest in zip(names, [ensemble.random_forest, ensemble.extra_trees]):
-            scored = scored.join(forest.probabilities(rows).withColumnRenamed("probability", name), "line_no")
+        scored = with_probabilities(rows, dict(zip(names, [ensemble.random_forest, ensemble.extra_trees])))
     blended = {"predicted_label": predicted_label(blend), "predicted_probability": F.round(blend, 10)}
-    return materialized(scored.drop(*FEATURES).withColumns(blended))
+    return checkpointed(scored.withColumns(blended))
 
 
 def feature_importance(spark: SparkSession, ensemble: Ensemble | None) -> DataFrame:
     """The features by falling weighted importance, ties in the model's order. Without an ensemble there are none."""
     shares = zip(FEATURES, ensemble.random_forest.importances(), ensemble.extra_trees.importances()) if ensemble else []
     weighted = sorted(((name, a, b, ensemble.blend(a, b)) for name, a, b in shares), key=lambda row: -row[-1])
-    return small_table(
+    return literal_table(
         spark,
         [(*row, rank) for rank, row in enumerate(weighted, 1)],
         "feature string, forest_importance double, extra_trees_importance double, importance double, importance_rank int",

@@ -3,26 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
-from quarterlight.operators.classifier_metrics import METRICS, quality, roc_points
-from quarterlight.operators.ordering import with_running_totals
-from quarterlight.plans.model.lines import feature_cells, feature_name, having_return
-from quarterlight.plans.model.ranks import ranked_values
+from quarterlight.functions.expressions import literal_table
+from quarterlight.operators.classifier_metrics import METRICS, roc_points, score_metrics
+from quarterlight.operators.ranking import with_ranks
+from quarterlight.plans.model.lines import feature_cells, feature_name
+from quarterlight.plans.model.ranks import COHORT, ranked_cells
 from quarterlight.plans.model.settings import FEATURES, RANK_FEATURES
-from quarterlight.session import side_by_side
 from quarterlight.sources.schemas import RANK_INPUTS
-from quarterlight.sources.workspace import materialized
-
-
-def _as_scores(test: DataFrame) -> DataFrame:
-    """Twelve decimals are kept, so that a value and a bound interpolated at that value tie."""
-    return feature_cells(test, ["target_class"], FEATURES).withColumn("score", F.round("value", 12))
 
 
 def baseline_metrics(test: DataFrame) -> DataFrame:
     """Outcome counts and metrics of each feature as a score of the prepared test rows."""
-    features = small_table(test.sparkSession, list(enumerate(FEATURES)), "feature_no int, feature string")
-    measured = features.join(quality(_as_scores(test), ["feature_no"]), "feature_no", "left").drop("feature_no")
+    features = literal_table(test.sparkSession, list(enumerate(FEATURES)), "feature_no int, feature string")
+    measured = features.join(score_metrics(_as_scores(test), ["feature_no"]), "feature_no", "left").drop("feature_no")
     return measured.fillna(0, [name for name in measured.columns if name not in METRICS])
 
 
@@ -33,15 +26,15 @@ def roc_curves(test: DataFrame) -> DataFrame:
 
 def return_spreads(lines: DataFrame, fraction: float) -> DataFrame:
     """Per quarter and feature, the mean returns of the lines ranked highest and lowest. Ties stay together."""
-    groups = {"top": f"rank >= 1 - {fraction}BD", "bottom": f"rank <= {fraction}BD"}
-    rows = {name: f"sum(if({inside}, ties, 0))" for name, inside in groups.items()}
+    rank, target = F.col("rank"), F.col("target_return")
+    groups = {"top": rank >= round(1 - fraction, 10), "bottom": rank <= fraction}
     return (
-        ranked_values(having_return(lines), F.sum("target_return").alias("returns"))
-        .groupBy("feature_no", "entry_quarter")
+        ranked_cells(lines, ["target_return"])
+        .groupBy(COHORT)
         .agg(
-            F.sum("ties").alias("ranked_rows"),
-            *[F.expr(f"{rows[name]} AS {name}_rows") for name in groups],
-            *[F.expr(f"try_divide(sum(if({groups[name]}, returns, 0)), {rows[name]}) AS {name}_return") for name in groups],
+            F.count("*").alias("ranked_rows"),
+            *[F.count_if(inside).alias(f"{name}_rows") for name, inside in groups.items()],
+            *[F.avg(F.when(inside, target)).alias(f"{name}_return") for name, inside in groups.items()],
         )
         .select(feature_name(RANK_FEATURES), "*", F.expr("top_return - bottom_return AS spread"))
         .drop("feature_no")
@@ -51,25 +44,17 @@ def return_spreads(lines: DataFrame, fraction: float) -> DataFrame:
 def rank_correlations(lines: DataFrame) -> DataFrame:
     """Per quarter and feature, the Spearman correlation with the return over the lines that have the feature.
 
-    Returns are ranked anew for each feature, among just those lines. Ranks are doubled and centred, which makes
-    them whole numbers with mean 0, so the correlation needs only three sums.
+    Returns are ranked anew for each feature, among just those lines. Mean ranks are doubled and centred, which
+    makes them whole numbers with mean 0, so the correlation needs only three sums.
     """
-    cohort = ["feature_no", "entry_quarter"]
-    lines = materialized(having_return(lines).select("entry_quarter", "target_return", *RANK_INPUTS))
-    pairs = feature_cells(lines, ["entry_quarter", "target_return"], RANK_INPUTS).where("value IS NOT NULL")
-
-    def centred_ranks(column: str) -> DataFrame:
-        distinct = pairs.groupBy(*cohort, column).agg(F.count("*").alias("ties"))
-        return with_running_totals(distinct, cohort, [column], ["ties"]).selectExpr(
-            *cohort, column, f"double(2 * ties_so_far - ties - ties_total) AS {column}_rank"
-        )
-
-    of_values, of_returns = side_by_side(lines.sparkSession, centred_ranks, ["value", "target_return"])
+    pairs = feature_cells(lines, ["line_no", "entry_quarter", "target_return"], RANK_INPUTS).where("value IS NOT NULL")
+    centred = F.expr("double(rows_below + rows_up_to - group_rows)")
+    by_value = with_ranks(pairs, COHORT, "value", "line_no")
+    by_value = by_value.select(*COHORT, "line_no", "target_return", centred.alias("x"))
     correlations = (
-        pairs.join(of_values, [*cohort, "value"])
-        .join(of_returns, [*cohort, "target_return"])
-        .selectExpr(*cohort, "value_rank AS x", "target_return_rank AS y")
-        .groupBy(cohort)
+        with_ranks(by_value, COHORT, "target_return", "line_no", measure_on=pairs)
+        .withColumn("y", centred)
+        .groupBy(COHORT)
         .agg(
             F.count("*").alias("pair_count"),
             F.expr("round(try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), 12) AS rank_correlation"),
@@ -78,7 +63,12 @@ def rank_correlations(lines: DataFrame) -> DataFrame:
     quarters = lines.select("entry_quarter").distinct()
     return (
         quarters.selectExpr("*", f"explode(sequence(0, {len(RANK_INPUTS) - 1})) AS feature_no")
-        .join(correlations, cohort, "left")
+        .join(correlations, COHORT, "left")
         .fillna(0, ["pair_count"])
         .select(feature_name(RANK_INPUTS), "entry_quarter", "pair_count", "rank_correlation")
     )
+
+
+def _as_scores(test: DataFrame) -> DataFrame:
+    """Twelve decimals are kept, so that a value and a bound interpolated at that value tie."""
+    return feature_cells(test, ["target_class"], FEATURES).withColumn("score", F.round("value", 12))

@@ -1,24 +1,24 @@
 """Forests of MLlib trees with balanced class weights.
 
-The trees of a forest are independent, so it is fitted as several groves side by side, each an MLlib forest over
-all train rows, and their votes are pooled. MLlib sends all trees of a model along with every task; a grove keeps
-that parcel small, which makes fitting and scoring several times faster than with one model of 600 deep trees.
+The trees of a forest are independent, so it is fitted as several groves at once, each a distributed MLlib forest
+over all train rows, and their votes are pooled. MLlib sends all trees of a model along with every task; a grove
+keeps that parcel small, which makes fitting and scoring several times faster than with one model of 600 trees.
 """
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import stacked
+from quarterlight.operators.joins import union_all
+from quarterlight.plans.model.learner import ForestLearner, ForestModel
 from quarterlight.plans.model.settings import FEATURES, ForestSettings
-from quarterlight.session import side_by_side
-from quarterlight.sources.workspace import materialized
+from quarterlight.session import map_concurrently
+from quarterlight.sources.workspace import checkpointed
 
 GROVES = 8
 
@@ -28,8 +28,11 @@ TRAIN_ROWS_PER_TASK = 100_000
 # A grove without bootstrap may split a feature only at this many thresholds, which it draws at random.
 RANDOM_THRESHOLDS = 7
 
+# Tells MLlib the number of classes, which saves it a pass over the rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Grid = Sequence[Sequence[float]]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -44,29 +47,26 @@ class Grove:
     """Some trees of a forest. With a ``grid`` of scales and shifts they see ``floor(feature * scale + shift)``."""
 
     trees: int
-    model: RandomForestClassificationModel
-    grid: Sequence[Sequence[float]] | None
+    model: ForestModel
+    grid: Grid | None
+
+    def votes(self, rows: DataFrame, name: str) -> DataFrame:
+        """Per ``line_no`` the sum of the trees' probabilities of class 1.
+
+        It is a decimal, so that pooling doesn't depend on the order and equal rows get equal results.
+        """
+        scored = self.model.transform(rows.select("line_no", _feature_vector(self.grid)))
+        for_class_one = vector_to_array(F.col("probability"))[1] * self.trees
+        return scored.select("line_no", for_class_one.cast("decimal(18,13)").alias(name))
 
 
 @dataclass(frozen=True)
 class Forest:
+    """A fitted forest."""
+
     settings: ForestSettings
     groves: Sequence[Grove]
 
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Per ``line_no`` the mean over all trees of the ``probability`` of class 1. Pass materialized rows.
-
-        Votes are added as decimals, whose sum doesn't depend on the order, so equal rows get equal results.
-        """
-
-        def votes(grove: Grove) -> DataFrame:
-            scored = grove.model.transform(rows.select("line_no", _feature_vector(grove.grid)))
-            for_class_one = vector_to_array(F.col("probability"))[1] * grove.trees
-            return materialized(scored.select("line_no", for_class_one.cast("decimal(18,13)").alias("votes")))
-
-        pooled = stacked(side_by_side(rows.sparkSession, votes, self.groves)).groupBy("line_no")
-        return pooled.agg((F.sum("votes").cast("double") / self.settings.trees).alias("probability"))
-
     def importances(self) -> list[float]:
         """Each feature's share of the decrease in Gini impurity; all 0 if no tree has a split."""
         gains = sum(grove.model.featureImportances.toArray() * grove.trees for grove in self.groves)
@@ -86,7 +86,7 @@ def training_set(train: DataFrame) -> TrainingSet | None:
     label = F.col("target_class").cast("double").alias("label", metadata=_TWO_CLASSES)
     weighted = train.select("line_no", *FEATURES, label, weight.alias("weight"))
     ordered = weighted.repartition(math.ceil(total / TRAIN_ROWS_PER_TASK), "line_no").sortWithinPartitions("line_no")
-    return TrainingSet(materialized(ordered), summary.ranges)
+    return TrainingSet(checkpointed(ordered), summary.ranges)
 
 
 def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
@@ -96,7 +96,7 @@ def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
         chance = random.Random(f"{settings.seed}/{number}")
         grid = None if settings.bootstrap else _random_grid(train.ranges, chance)
         trees = len(range(number, settings.trees, GROVES))
-        learner = RandomForestClassifier(
+        learner = ForestLearner(
             numTrees=trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
@@ -111,16 +111,25 @@ def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
         )
         return Grove(trees, learner.fit(train.rows.select(_feature_vector(grid), "label", "weight")), grid)
 
-    return Forest(settings, side_by_side(train.rows.sparkSession, fit, range(min(GROVES, settings.trees))))
+    return Forest(settings, map_concurrently(train.rows.sparkSession, fit, range(min(GROVES, settings.trees))))
+
+
+def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """Replace the features by one column per forest: the mean over its trees of the probability of class 1."""
+    rows = checkpointed(rows.hint("rebalance"))
+    ballots = [grove.votes(rows, name) for name, forest in forests.items() for grove in forest.groves]
+    votes = union_all(map_concurrently(rows.sparkSession, checkpointed, ballots))
+    means = [(F.sum(name).cast("double") / forest.settings.trees).alias(name) for name, forest in forests.items()]
+    return rows.drop(*FEATURES).join(votes.groupBy("line_no").agg(*means), "line_no")
 
 
-def _random_grid(ranges: Sequence[tuple[float, float]], chance: random.Random) -> list[list[float]]:
+def _random_grid(ranges: Sequence[tuple[float, float]], chance: random.Random) -> Grid:
     """Per feature, evenly spaced thresholds across its range that start at a random point."""
-    scales = [RANDOM_THRESHOLDS / (high - low) if high > low else 0.0 for low, high in ranges]
+    scales = [RANDOM_THRESHOLDS / (high - low) if high - low > 1e-300 else 0.0 for low, high in ranges]
     return [[scale, chance.random() - low * scale] for scale, (low, _) in zip(scales, ranges)]
 
 
-def _feature_vector(grid: Sequence[Sequence[float]] | None) -> Column:
+def _feature_vector(grid: Grid | None) -> Column:
     values = FEATURES
     if grid:
         values = [f"double(floor({name} * {scale!r}D + {shift!r}D))" for name, (scale, shift) in zip(FEATURES, grid)]

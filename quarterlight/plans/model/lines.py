@@ -1,39 +1,32 @@
-"""The lines of the dataset file as typed rows, and their labels."""
+"""The lines of the dataset file as typed rows, and as one row per line and feature."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import converted, share_of_rows
+from quarterlight.functions.expressions import convert_columns, nested_literal
 from quarterlight.functions.parsing import strict_double
 from quarterlight.market import INSTRUMENT, REPORT
-from quarterlight.operators.joins import broadcast_if_small
 from quarterlight.operators.ordering import with_positions
 from quarterlight.sources import files
 from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.schemas import FLAG_FEATURES, RANK_INPUTS
-from quarterlight.sources.workspace import materialized
 
 LINE = ["line_no", *REPORT, "entry_quarter"]
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+_DATES = ["report_date", "entry_quarter", "target_trade_date"]
+_NUMBERS = [*FLAG_FEATURES, *RANK_INPUTS]
 
 
 def typed_lines(texts: DataFrame) -> DataFrame:
     """All lines, with numbers in place of text. A number that can't be read is null."""
-    numbers = [*FLAG_FEATURES, *RANK_INPUTS]
-    return (
-        converted(texts, {name: name for name in numbers}, strict_double)
-        .withColumn("target_return", strict_double(F.col("target_return")))
-        .selectExpr(
-            "bigint(line_no) AS line_no",
-            *INSTRUMENT,
-            *[f"date({name}) AS {name}" for name in ["report_date", "entry_quarter", "target_trade_date"]],
-            "target_return",
-            *numbers,
-        )
+    return convert_columns(texts, {name: name for name in _NUMBERS}, strict_double).select(
+        F.col("line_no").cast("bigint"),
+        *INSTRUMENT,
+        *[F.col(name).cast("date") for name in _DATES],
+        strict_double(F.col("target_return")).alias("target_return"),
+        *_NUMBERS,
     )
 
 
@@ -44,15 +37,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files.require(spark, path, "dataset")
     texts = read_csv(spark, path)
-    needed = [*LINE[1:], "target_trade_date", "target_return", *FLAG_FEATURES, *RANK_INPUTS]
+    needed = [*INSTRUMENT, *_DATES, "target_return", *_NUMBERS]
     if missing := [name for name in needed if name not in texts.columns]:
         raise ValueError(f"the dataset {path} lacks the columns {', '.join(missing)}")
     if "line_no" not in texts.columns:
-        texts = materialized(with_positions(texts.select(needed), [], REPORT, "line_no"))
+        texts = with_positions(texts.select(needed), [], REPORT, "line_no")
     return typed_lines(texts)
 
 
 def having_return(lines: DataFrame) -> DataFrame:
+    """The lines that the model can learn from or be measured on."""
     return lines.where("target_return IS NOT NULL")
 
 
@@ -63,31 +57,4 @@ def feature_cells(lines: DataFrame, keep: Sequence[str], features: Sequence[str]
 
 def feature_name(features: Sequence[str]) -> Column:
     """The name that belongs to ``feature_no``."""
-    return F.split(F.lit(" ".join(features)), " ")[F.col("feature_no")].alias("feature")
-
-
-def tail_labels(lines: DataFrame, fraction: float) -> DataFrame:
-    """The lines with each quarter's worst returns as class 0 and its best as class 1. An only line is class 1."""
-    order = ["target_return", "report_date", "line_no"]
-    placed = with_positions(having_return(lines), ["entry_quarter"], order, "place", "quarter_rows")
-    place, size = F.col("place"), F.col("quarter_rows")
-    tail = share_of_rows(size, fraction)
-    labelled = placed.withColumn("target_class", F.when(place > size - tail, 1).when(place <= tail, 0))
-    return labelled.where("target_class IS NOT NULL").drop("place")
-
-
-def estimated_tail_cutoffs(lines: DataFrame, fraction: float) -> DataFrame:
-    """Per quarter the estimated returns that bound its tails, and exactly how many lines lie beyond them."""
-    returns = having_return(lines).select("entry_quarter", "target_return")
-    levels = F.percentile_approx("target_return", [fraction, 1 - fraction], QUANTILE_ACCURACY)
-    cutoffs = returns.groupBy("entry_quarter").agg(
-        F.count("*").alias("quarter_rows"), levels[0].alias("low_cutoff"), levels[1].alias("high_cutoff")
-    )
-    return (
-        returns.join(broadcast_if_small(materialized(cutoffs)), "entry_quarter")
-        .groupBy(cutoffs.columns)
-        .agg(
-            F.expr("count_if(target_return <= low_cutoff) AS low_rows"),
-            F.expr("count_if(target_return >= high_cutoff) AS high_rows"),
-        )
-    )
+    return nested_literal(list(features), "array<string>")[F.col("feature_no")].alias("feature")

@@ -2,25 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
+from quarterlight.functions.expressions import literal_table
 from quarterlight.plans.model.bounds import Bounds, bounds_by_feature, exact_bounds, filled_and_clipped
-from quarterlight.plans.model.lines import having_return, tail_labels
-from quarterlight.plans.model.ranks import ranked_values, with_ranks
+from quarterlight.plans.model.ranks import with_quarter_ranks
 from quarterlight.plans.model.settings import ModelSettings
-from quarterlight.session import side_by_side
-from quarterlight.sources.workspace import materialized
-
-
-@dataclass(frozen=True)
-class RankedLines:
-    """All lines with a return, the ranks of their values, and the tails with their class and features."""
-
-    lines: DataFrame
-    ranked: DataFrame
-    tails: DataFrame
+from quarterlight.plans.model.tails import with_tail_class
+from quarterlight.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -32,31 +22,38 @@ class Matrix:
 
     @property
     def train(self) -> DataFrame:
+        """The rows to fit on."""
         return self.rows.where("split = 'train'")
 
     @property
     def test(self) -> DataFrame:
+        """The rows to measure on."""
         return self.rows.where("split = 'test'")
 
 
-def rank_and_label(lines: DataFrame, settings: ModelSettings) -> RankedLines:
-    """Rank among all lines, before any is cut; only the tails then look their ranks up."""
-    lines = materialized(having_return(lines))
-    steps = [lambda: ranked_values(lines), lambda: materialized(tail_labels(lines, settings.tail_fraction))]
-    ranked, tails = side_by_side(lines.sparkSession, lambda step: step(), steps)
-    return RankedLines(lines, ranked, materialized(with_ranks(tails, ranked)))
+def ranked_tails(lines: DataFrame, settings: ModelSettings, also: Column | None = None) -> DataFrame:
+    """The tails, and ``also`` any other lines wanted, with their class and their ranks among all lines."""
+    labelled = checkpointed(with_tail_class(lines, settings.tail_fraction))
+    in_tail = F.col("target_class").isNotNull()
+    return checkpointed(with_quarter_ranks(labelled, in_tail if also is None else in_tail | also))
 
 
 def with_split(rows: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The rows whose report date lies in a split, with its name."""
+    """The labelled rows whose report date lies in a split, with its name."""
     day = F.col("report_date")
-    split = F.when(day.between(settings.train_start, settings.train_end), "train").when(
-        day.between(settings.test_start, settings.test_end), "test"
-    )
-    return rows.withColumn("split", split).where("split IS NOT NULL")
+    in_train = day.between(settings.train_start, settings.train_end)
+    in_test = day.between(settings.test_start, settings.test_end)
+    named = rows.withColumn("split", F.when(in_train, "train").when(in_test, "test"))
+    return named.where("split IS NOT NULL AND target_class IS NOT NULL")
+
+
+def split_sizes(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of train and of test rows."""
+    return tuple(rows.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first())
 
 
 def prepare(tails: DataFrame, settings: ModelSettings) -> Matrix:
+    """Split ``ranked_tails`` and apply the train rows' bounds, which are one row per feature, to both splits."""
     rows = with_split(tails, settings)
     bounds = bounds_by_feature(exact_bounds(rows.where("split = 'train'")).collect())
     return Matrix(filled_and_clipped(rows, bounds), bounds)
@@ -76,12 +73,16 @@ def split_summary(labelled: DataFrame, settings: ModelSettings) -> DataFrame:
         )
     )
     return (
-        small_table(labelled.sparkSession, cells, "split string, target_class int")
+        literal_table(labelled.sparkSession, cells, "split string, target_class int")
         .join(found, key, "left")
         .fillna(0)
-        .selectExpr(*key, "class_rows", "sum(class_rows) OVER (PARTITION BY split) AS split_rows", *found.columns[-2:])
+        .withColumn("split_rows", F.sum("class_rows").over(Window.partitionBy("split")))
         .selectExpr(
-            "*",
+            *key,
+            "class_rows",
+            "split_rows",
+            "first_report_date",
+            "last_report_date",
             "if(split = 'train', try_divide(split_rows, 2 * class_rows), NULL) AS class_weight",
             f"split_rows >= {settings.min_split_rows} AS enough_rows",
         )

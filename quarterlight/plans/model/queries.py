@@ -7,24 +7,22 @@ from pyspark.sql import functions as F
 
 from quarterlight.market import REPORT
 from quarterlight.operators import classifier_metrics
-from quarterlight.plans.model import bounds, factors, lines, ranks, scoring, training, validation
+from quarterlight.plans.model import bounds, factors, lines, ranks, scoring, tails, training, validation
 from quarterlight.plans.model.ensemble import Ensemble, feature_importance, with_predictions
 from quarterlight.plans.model.forest import training_set
-from quarterlight.plans.model.matrix import Matrix, prepare, rank_and_label, split_summary, with_split
+from quarterlight.plans.model.matrix import Matrix, prepare, ranked_tails, split_summary, with_split
 from quarterlight.plans.model.settings import FEATURES, RANK_FEATURES, ModelSettings
 from quarterlight.sources.delimited import write_csv
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RANK_INPUTS
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import materialized, new_folder
+from quarterlight.sources.workspace import checkpointed, new_folder
 
 DEFAULTS = ModelSettings()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = TableFolder(spark, data_dir)
-    folder.require(["trainer_input"])
-    return folder.spread("trainer_input")
+    return TableFolder(spark, data_dir).spread("trainer_input")
 
 
 def _dataset_file(spark: SparkSession, data_dir: str) -> str:
@@ -40,11 +38,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rank_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     known = lines.having_return(_lines(spark, data_dir))
-    return materialized(known.select("line_no", "entry_quarter", "target_return", *RANK_INPUTS))
+    return checkpointed(known.select("line_no", "entry_quarter", "target_return", *RANK_INPUTS))
 
 
 def _tails(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
-    return rank_and_label(_lines(spark, data_dir), settings).tails
+    return ranked_tails(_lines(spark, data_dir), settings)
 
 
 def _train_rows(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
@@ -69,8 +67,7 @@ def input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's 15 ranks among all companies that enter in the same quarter."""
-    inputs = _rank_inputs(spark, data_dir)
-    return ranks.with_ranks(inputs, ranks.ranked_values(inputs)).select("line_no", "entry_quarter", *RANK_FEATURES)
+    return ranks.with_quarter_ranks(_rank_inputs(spark, data_dir)).select("line_no", "entry_quarter", *RANK_FEATURES)
 
 
 def estimated_quarter_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +77,12 @@ def estimated_quarter_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_labels(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """The worst and best returns of each quarter as classes 0 and 1."""
-    return lines.tail_labels(_lines(spark, data_dir).select(*lines.LINE, "target_return"), settings.tail_fraction)
+    return tails.tail_labels(_lines(spark, data_dir).select(*lines.LINE, "target_return"), settings.tail_fraction)
 
 
 def estimated_tail_cutoffs(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """The estimated returns that bound each quarter's tails, for labelling rows without ordering them."""
-    return lines.estimated_tail_cutoffs(_lines(spark, data_dir), settings.tail_fraction)
+    return tails.estimated_tail_cutoffs(_lines(spark, data_dir), settings.tail_fraction)
 
 
 def split_weights(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
@@ -122,12 +119,12 @@ def factor_roc_curves(spark: SparkSession, data_dir: str, settings: ModelSetting
 
 def factor_return_spreads(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """Per quarter, the returns of the companies ranked highest and lowest on each feature."""
-    return factors.return_spreads(_lines(spark, data_dir), settings.tail_fraction)
+    return factors.return_spreads(_rank_inputs(spark, data_dir), settings.tail_fraction)
 
 
 def factor_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, each feature's rank correlation with the next year's return."""
-    return factors.rank_correlations(_lines(spark, data_dir))
+    return factors.rank_correlations(_rank_inputs(spark, data_dir))
 
 
 def random_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
@@ -175,7 +172,8 @@ def roc_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFA
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """Run the training job from the dataset file to its reports, and give the metrics of all three models."""
-    return training.train_and_report(_dataset_file(spark, data_dir), Store.fresh(spark, "model"), settings)
+    outcome = training.train_and_report(_dataset_file(spark, data_dir), Store.fresh(spark, "model"), settings)
+    return outcome.as_table(spark)
 
 
 def score_new_rows(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
@@ -190,9 +188,8 @@ def score_new_rows(spark: SparkSession, data_dir: str, settings: ModelSettings =
 
 def portfolio_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """Score all reports of the test years and compare the returns of the top and bottom picks per quarter."""
-    ranked = rank_and_label(_lines(spark, data_dir), settings)
-    ensemble = Ensemble.fit(prepare(ranked.tails, settings), settings)
-    return scoring.backtest(ranked, ensemble, Store.fresh(spark, "model"), settings)
+    scored = scoring.scored_test_years(_lines(spark, data_dir), settings)
+    return scoring.backtest(scored, Store.fresh(spark, "model"), settings.tail_fraction)
 
 
 def walk_forward(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:

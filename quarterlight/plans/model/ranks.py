@@ -4,49 +4,48 @@ With n values of which k are at most a line's own, its rank is (k - 1) / (n - 1)
 unlike ``percent_rank``. Quarters are few and grow with the market, so no window here runs over a whole quarter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.operators.joins import broadcast_if_small
-from quarterlight.operators.ordering import with_running_totals
+from quarterlight.operators.ranking import with_ranks
 from quarterlight.plans.model.lines import feature_cells
 from quarterlight.plans.model.settings import LOW_IS_GOOD, RANK_FEATURES
 from quarterlight.sources.schemas import RANK_INPUTS
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
+
+COHORT = ["feature_no", "entry_quarter"]
 
 # An estimated rank is read from this many quantiles, each off by at most one part in the accuracy.
 KNOTS = 256
 KNOT_ACCURACY = 2_000
+
 # The knots of one quarter take 30 kB.
 MAX_BROADCAST_QUARTERS = 2_000
 
-_COHORT = ["entry_quarter", "feature_no"]
-
+_TEN_DECIMALS = 1e10
 
-def _rank(at_most: str, values: str, is_reversed: str) -> str:
-    plain = f"coalesce(try_divide({at_most} - 1, {values} - 1), 0.5D)"
-    return f"round(if({is_reversed}, 1 - {plain}, {plain}), 10)"
 
+def ranked_cells(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per line and rank input that has a value, with its ``rank``. The lines are read several times."""
+    cells = feature_cells(lines, ["line_no", "entry_quarter", *keep], RANK_INPUTS).where("value IS NOT NULL")
+    is_reversed = F.col("feature_no").isin([RANK_INPUTS.index(name) for name in LOW_IS_GOOD])
+    rank = _rank(F.col("rows_up_to"), F.col("group_rows"), is_reversed)
+    return with_ranks(cells, COHORT, "value", "line_no").select("line_no", *COHORT, *keep, rank.alias("rank"))
 
-def ranked_values(lines: DataFrame, *figures: Column) -> DataFrame:
-    """One row per quarter, feature and distinct value, with its ``rank``, its number of ``ties`` and any further
-    aggregates of their ``target_return``."""
-    cells = feature_cells(lines, ["entry_quarter", "target_return"], RANK_INPUTS).where("value IS NOT NULL")
-    distinct = cells.groupBy(*_COHORT, "value").agg(F.count("*").alias("ties"), *figures)
-    is_reversed = f"feature_no IN ({', '.join(str(RANK_INPUTS.index(name)) for name in LOW_IS_GOOD)})"
-    counted = with_running_totals(distinct, _COHORT, ["value"], ["ties"])
-    return counted.withColumn("rank", F.expr(_rank("ties_so_far", "ties_total", is_reversed)))
 
-
-def with_ranks(lines: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Replace the rank inputs of some lines by their ranks in ``ranked_values`` of these or more lines."""
-    ranks = (
-        feature_cells(lines, ["line_no", "entry_quarter"], RANK_INPUTS)
-        .join(ranked, [*_COHORT, "value"])
-        .groupBy("line_no")
-        .agg(*[F.expr(f"max(rank) FILTER (WHERE feature_no = {no}) AS {name}") for no, name in enumerate(RANK_FEATURES)])
-    )
-    return lines.drop(*RANK_INPUTS).join(ranks, "line_no", "left")
+def with_quarter_ranks(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The lines with ranks in place of the rank inputs. All are ranked, but only the ``wanted`` ones returned."""
+    lines = lines.withColumn("wanted", F.lit(True) if wanted is None else wanted)
+    one_per_feature = [
+        F.expr(f"max(rank) FILTER (WHERE feature_no = {number}) AS {name}") for number, name in enumerate(RANK_FEATURES)
+    ]
+    # A line's cells lie in different tasks, so aggregating before the shuffle would only widen them.
+    cells = ranked_cells(lines, ["wanted"]).where("wanted").repartition("line_no")
+    ranks = cells.groupBy("line_no").agg(*one_per_feature)
+    return lines.where("wanted").drop("wanted", *RANK_INPUTS).join(ranks.hint("merge"), "line_no", "left")
 
 
 def estimated_ranks(lines: DataFrame) -> DataFrame:
@@ -55,23 +54,30 @@ def estimated_ranks(lines: DataFrame) -> DataFrame:
     A sketch gives evenly spaced quantiles of each quarter and feature, and a binary search among them places a
     value. A quarter with no more values than knots has each of them as a knot, and gets its exact ranks.
     """
-    levels = f"array({', '.join(f'{knot / KNOTS}D' for knot in range(1, KNOTS + 1))})"
-    sketched = (
-        feature_cells(lines, ["entry_quarter"], RANK_INPUTS)
-        .groupBy(_COHORT)
-        .agg(F.count("value").alias("n"), F.expr(f"percentile_approx(value, {levels}, {KNOT_ACCURACY}) AS knots"))
-        .groupBy("entry_quarter")
-        .agg(F.expr("sort_array(collect_list(struct(feature_no, n, knots))) AS sketches"))
-    )
-    steps = ", ".join(str(KNOTS >> shift) for shift in range(KNOTS.bit_length()))
-    passed = f"aggregate(array({steps}), 0, (at, step) -> if(get(sketch.knots, at + step - 1) <= x, at + step, at))"
-    at_most = f"greatest(({passed} * sketch.n + {KNOTS - 1}) div {KNOTS}, 1)"
-    ranks = [
-        f"nvl2({name}, {_rank(f'at_most[{no}]', f'sketches[{no}].n', str(name in LOW_IS_GOOD))}, NULL) AS {name}_rank"
-        for no, name in enumerate(RANK_INPUTS)
+    levels = f"from_json('{[knot / KNOTS for knot in range(1, KNOTS + 1)]}', 'array<double>')"
+    sketches = [
+        f"""struct(count({name}) AS values, percentile_approx({name}, {levels}, {KNOT_ACCURACY}) AS knots,
+                   {name in LOW_IS_GOOD} AS is_reversed)"""
+        for name in RANK_INPUTS
     ]
+    quarters = lines.groupBy("entry_quarter").agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
     return (
-        lines.join(broadcast_if_small(materialized(sketched), MAX_BROADCAST_QUARTERS), "entry_quarter")
-        .selectExpr("*", f"zip_with(array({', '.join(RANK_INPUTS)}), sketches, (x, sketch) -> {at_most}) AS at_most")
-        .selectExpr("line_no", "entry_quarter", *ranks)
+        lines.join(broadcast_if_small(checkpointed(quarters), MAX_BROADCAST_QUARTERS), "entry_quarter")
+        .withColumn("ranks", F.zip_with(F.array(*RANK_INPUTS), "sketches", _estimated_rank))
+        .selectExpr("line_no", "entry_quarter", *[f"ranks[{no}] AS {name}" for no, name in enumerate(RANK_FEATURES)])
     )
+
+
+def _estimated_rank(value: Column, sketch: Column) -> Column:
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(sketch["knots"], passed + stride - 1) <= value, stride).otherwise(0)
+
+    knots_passed = F.aggregate(F.lit([KNOTS >> shift for shift in range(KNOTS.bit_length())]), F.lit(0), advance)
+    at_most = F.greatest(F.ceil(knots_passed * sketch["values"] / KNOTS), F.lit(1))
+    return F.when(value.isNotNull(), _rank(at_most, sketch["values"], sketch["is_reversed"]))
+
+
+def _rank(at_most: Column, values: Column, is_reversed: Column) -> Column:
+    """An only value has the rank 0.5. Scaling rounds much faster than ``round``, which goes through a decimal."""
+    plain = F.coalesce(F.try_divide(at_most - 1, values - 1), F.lit(0.5))
+    return F.floor(F.when(is_reversed, 1 - plain).otherwise(plain) * _TEN_DECIMALS + 0.5) / _TEN_DECIMALS

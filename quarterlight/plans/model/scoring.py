@@ -8,47 +8,44 @@ from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.model.bounds import filled_and_clipped
 from quarterlight.plans.model.ensemble import Ensemble, with_predictions
 from quarterlight.plans.model.lines import LINE
-from quarterlight.plans.model.matrix import RankedLines
-from quarterlight.plans.model.ranks import ranked_values, with_ranks
+from quarterlight.plans.model.matrix import prepare, ranked_tails
+from quarterlight.plans.model.ranks import with_quarter_ranks
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 SCORES = "score"
 PICKS = "portfolio_pick"
 
 
-def _best_first(rows: DataFrame, ensemble: Ensemble | None) -> DataFrame:
-    """Score ranked rows and number them within their quarter. Without an ensemble there are no rows."""
-    prepared = filled_and_clipped(rows, ensemble.bounds) if ensemble else rows.limit(0)
-    order = [F.desc("predicted_probability"), "line_no"]
-    return with_positions(with_predictions(prepared, ensemble), ["entry_quarter"], order, "quarter_rank", "candidate_rows")
-
-
 def score_lines(lines: DataFrame, ensemble: Ensemble | None) -> DataFrame:
     """Rank new lines among themselves, score them, and order each quarter by probability. No return is needed."""
-    lines = materialized(lines)
-    return _best_first(with_ranks(lines, ranked_values(lines)), ensemble).select(
-        *LINE, "predicted_probability", "quarter_rank"
-    )
-
-
-def backtest(ranked: RankedLines, ensemble: Ensemble | None, store: Store, settings: ModelSettings) -> DataFrame:
-    """Store each test quarter's top and bottom picks, and compare their returns with each other and with all."""
-    candidates = ranked.lines.where(F.col("report_date").between(settings.test_start, settings.test_end))
-    ordered = materialized(
-        _best_first(with_ranks(candidates, ranked.ranked), ensemble)
-        .withColumn("pick_rows", share_of_rows(F.col("candidate_rows"), settings.tail_fraction))
-        .selectExpr(
-            *LINE,
-            *["predicted_probability", "quarter_rank", "target_return", "candidate_rows", "pick_rows"],
-            "quarter_rank <= pick_rows AS is_top",
-            "quarter_rank > candidate_rows - pick_rows AS is_bottom",
-        )
+    ranked = with_quarter_ranks(checkpointed(lines))
+    return _best_first(ranked, ensemble).select(*LINE, "predicted_probability", "quarter_rank")
+
+
+def scored_test_years(lines: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Fit the ensemble, then score every report of the test years and number each quarter's, best first."""
+    in_test_years = F.col("report_date").between(settings.test_start, settings.test_end)
+    ranked = ranked_tails(lines, settings, also=in_test_years)
+    return _best_first(ranked.where(in_test_years), Ensemble.fit(prepare(ranked, settings), settings))
+
+
+def backtest(scored: DataFrame, store: Store, fraction: float) -> DataFrame:
+    """Store each quarter's top and bottom picks, and compare their returns with each other and with all."""
+    candidates = scored.withColumn("pick_rows", share_of_rows(F.col("candidate_rows"), fraction)).selectExpr(
+        *LINE,
+        "predicted_probability",
+        "quarter_rank",
+        "target_return",
+        "candidate_rows",
+        "pick_rows",
+        "quarter_rank <= pick_rows AS is_top",
+        "quarter_rank > candidate_rows - pick_rows AS is_bottom",
     )
-    store.put(PICKS, ordered.where("is_top OR is_bottom"))
+    store.put(PICKS, candidates.where("is_top OR is_bottom"))
     return (
-        ordered.groupBy("entry_quarter", "candidate_rows", "pick_rows")
+        candidates.groupBy("entry_quarter", "candidate_rows", "pick_rows")
         .agg(
             F.expr("avg(target_return) AS mean_return"),
             F.expr("avg(target_return) FILTER (WHERE is_top) AS top_return"),
@@ -56,3 +53,10 @@ def backtest(ranked: RankedLines, ensemble: Ensemble | None, store: Store, setti
         )
         .selectExpr("*", "top_return - bottom_return AS spread")
     )
+
+
+def _best_first(ranked: DataFrame, ensemble: Ensemble | None) -> DataFrame:
+    """Score ranked rows and number them within their quarter. Without an ensemble there are no rows."""
+    scored = with_predictions(filled_and_clipped(ranked, ensemble.bounds) if ensemble else ranked.limit(0), ensemble)
+    order = [F.desc("predicted_probability"), "line_no"]
+    return with_positions(scored, ["entry_quarter"], order, "quarter_rank", "candidate_rows")

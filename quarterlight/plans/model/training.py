@@ -1,20 +1,23 @@
 """The training job: from the dataset file to a measured ensemble and its reports."""
 
 import json
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
+from quarterlight.functions.expressions import literal_table
 from quarterlight.market import REPORT
-from quarterlight.operators.classifier_metrics import METRICS, quality
+from quarterlight.operators.classifier_metrics import METRICS, score_metrics
 from quarterlight.plans.model.ensemble import Ensemble, feature_importance, with_predictions
 from quarterlight.plans.model.lines import read_lines
-from quarterlight.plans.model.matrix import prepare, rank_and_label, with_split
+from quarterlight.plans.model.matrix import prepare, ranked_tails, split_sizes, with_split
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.sources import files
 from quarterlight.sources.delimited import csv_export
 from quarterlight.sources.store import Change, Export, Replace, Store
+from quarterlight.sources.workspace import checkpointed
 
 ENSEMBLE = "ensemble"
 PREDICTIONS = "prediction"
@@ -23,26 +26,34 @@ IMPORTANCE_CSV = "feature_importance_csv"
 TRAINING_REPORT = "training_report"
 REPORT_FILE = "metrics.json"
 
-BLEND = "weighted_ensemble"
 TOP_FEATURES = 15
 
-
-def prediction_outputs(predictions: DataFrame) -> list[Change]:
-    """The test predictions as a table and as CSV, in the order of their reports."""
-    listed = predictions.orderBy("report_date", "line_no").selectExpr(
-        *REPORT,
-        *["target_class", "target_return", "predicted_label"],
-        "nvl2(predicted_probability, format_string('%.10f', predicted_probability), NULL) AS predicted_probability",
-    )
-    return [Replace(PREDICTIONS, predictions), csv_export(PREDICTIONS_CSV, listed)]
+# The models that are measured, each with the column of its probabilities.
+SCORE_COLUMNS = {
+    "random_forest": "forest_probability",
+    "extra_trees": "extra_trees_probability",
+    "weighted_ensemble": "predicted_probability",
+}
 
 
-def importance_output(importance: DataFrame) -> Change:
-    return csv_export(IMPORTANCE_CSV, importance.orderBy("importance_rank").select("feature", "importance"))
+@dataclass(frozen=True)
+class TrainingOutcome:
+    """How a training run ended. ``metrics`` has an entry for each model that could be measured."""
 
+    trained: bool
+    train_rows: int
+    test_rows: int
+    metrics: dict[str, dict[str, float | None]]
 
-def ensemble_output(ensemble: Ensemble, store: Store) -> Change:
-    return Export(ENSEMBLE, lambda path: ensemble.save(store.spark, path))
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per model, with null metrics for one that wasn't measured."""
+        status = "trained" if self.trained else "too_few_rows"
+        rows = [
+            (model, status, self.train_rows, self.test_rows, *map(self.metrics.get(model, {}).get, METRICS))
+            for model in SCORE_COLUMNS
+        ]
+        metrics = ", ".join(f"{name} double" for name in METRICS)
+        return literal_table(spark, rows, f"model string, status string, train_rows long, test_rows long, {metrics}")
 
 
 def train_and_report(
@@ -51,62 +62,75 @@ def train_and_report(
     settings: ModelSettings = ModelSettings(),
     keep_model: bool = False,
     run: str | None = None,
-) -> DataFrame:
+) -> TrainingOutcome:
     """Fit both forests, measure them and their blend on the test years, and publish all outputs together.
 
-    Returns one row per model. With too few rows in a split nothing is fitted or written, and the status says so.
-    If the train rows lack a class, predictions and metrics are null.
+    With too few rows in a split nothing is fitted or published. If the train rows lack a class, the predictions
+    are null. ``keep_model`` also saves the ensemble, for scoring later.
     """
     spark = store.spark
-    tails = rank_and_label(read_lines(spark, dataset_path), settings).tails
-    sizes = (
-        with_split(tails, settings)
-        .selectExpr("count_if(split = 'train') AS train_rows", "count_if(split = 'test') AS test_rows")
-        .first()
+    tails = ranked_tails(checkpointed(read_lines(spark, dataset_path)), settings)
+    sizes = split_sizes(with_split(tails, settings))
+    if min(sizes) < settings.min_split_rows:
+        return TrainingOutcome(False, *sizes, {})
+
+    matrix = prepare(tails, settings)
+    ensemble = Ensemble.fit(matrix, settings)
+    predictions = with_predictions(matrix.test, ensemble)
+    outcome = TrainingOutcome(True, *sizes, _measure(predictions))
+    importance = feature_importance(spark, ensemble)
+    report = _report(dataset_path, settings, outcome, importance)
+    store.commit(
+        *prediction_outputs(predictions),
+        importance_output(importance),
+        Export(TRAINING_REPORT, lambda path: files.write_new_text(spark, f"{path}/{REPORT_FILE}", report)),
+        *([ensemble_output(ensemble, store)] if keep_model and ensemble else []),
+        notes={f"built.{PREDICTIONS}": run},
     )
-    scores = {
-        settings.random_forest.name: "forest_probability",
-        settings.extra_trees.name: "extra_trees_probability",
-        BLEND: "predicted_probability",
-    }
-    metrics = {model: dict.fromkeys(METRICS) for model in scores}
-    status = "trained" if min(sizes) >= settings.min_split_rows else "too_few_rows"
-
-    if status == "trained":
-        matrix = prepare(tails, settings)
-        ensemble = Ensemble.fit(matrix, settings)
-        predictions = with_predictions(matrix.test, ensemble)
-        by_model = ", ".join(f"'{model}', {column}" for model, column in scores.items())
-        scored = predictions.selectExpr("target_class", f"stack({len(scores)}, {by_model}) AS (model, score)")
-        for row in quality(scored.dropna(), ["model"]).collect():
-            metrics[row.model] = {name: row[name] for name in METRICS}
-        importance = feature_importance(spark, ensemble)
-        report = _report(dataset_path, settings, sizes.asDict(), metrics, importance)
-        store.commit(
-            *prediction_outputs(predictions),
-            importance_output(importance),
-            Export(TRAINING_REPORT, lambda path: files.write_new_text(spark, f"{path}/{REPORT_FILE}", report)),
-            *([ensemble_output(ensemble, store)] if keep_model and ensemble else []),
-            notes={f"built.{PREDICTIONS}": run},
-        )
-    return small_table(
-        spark,
-        [(model, status, *sizes, *measured.values()) for model, measured in metrics.items()],
-        "model string, status string, train_rows bigint, test_rows bigint, " + ", ".join(f"{m} double" for m in METRICS),
+    return outcome
+
+
+def prediction_outputs(predictions: DataFrame) -> list[Change]:
+    """The test predictions as a table and as CSV, in the order of their reports."""
+    listed = predictions.orderBy("report_date", "line_no").selectExpr(
+        *REPORT,
+        "target_class",
+        "target_return",
+        "predicted_label",
+        "nvl2(predicted_probability, format_string('%.10f', predicted_probability), NULL) AS predicted_probability",
     )
+    return [Replace(PREDICTIONS, predictions), csv_export(PREDICTIONS_CSV, listed)]
+
+
+def importance_output(importance: DataFrame) -> Change:
+    """The features and their weighted importance as CSV, highest first."""
+    return csv_export(IMPORTANCE_CSV, importance.orderBy("importance_rank").select("feature", "importance"))
+
+
+def ensemble_output(ensemble: Ensemble, store: Store) -> Change:
+    """The saved ensemble, which ``Ensemble.load`` reads from the export's location."""
+    return Export(ENSEMBLE, lambda path: ensemble.save(store.spark, path))
+
+
+def _measure(predictions: DataFrame) -> dict[str, dict[str, float | None]]:
+    scores = [F.col(column).alias(model) for model, column in SCORE_COLUMNS.items()]
+    scored = predictions.unpivot("target_class", scores, "model", "score").dropna()
+    measured = {row.model: row for row in score_metrics(scored, ["model"]).collect()}
+    return {model: {name: measured[model][name] for name in METRICS} for model in SCORE_COLUMNS if model in measured}
 
 
-def _report(dataset_path: str, settings: ModelSettings, sizes: dict, metrics: dict, importance: DataFrame) -> str:
+def _report(dataset_path: str, settings: ModelSettings, outcome: TrainingOutcome, importance: DataFrame) -> str:
     top = importance.orderBy("importance_rank").select("feature", "importance").take(TOP_FEATURES)
     dates = ["train_start", "train_end", "test_start", "test_end"]
     document = {
         "generated_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
-        "dataset_path": dataset_path,
+        "dataset_path": str(dataset_path),
         **{f"{name}_date": getattr(settings, name).isoformat() for name in dates},
         "target_tail_fraction": settings.tail_fraction,
-        **sizes,
+        "train_rows": outcome.train_rows,
+        "test_rows": outcome.test_rows,
         "ensemble_weights": {forest.name: forest.weight for forest in (settings.random_forest, settings.extra_trees)},
-        "metrics": metrics,
+        "metrics": outcome.metrics,
         "top_features": [row.asDict() for row in top],
     }
     return json.dumps(document, indent=2)

@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.expressions import small_table
-from quarterlight.operators.classifier_metrics import METRICS, predicted_label, quality
-from quarterlight.operators.joins import stacked
+from quarterlight.functions.expressions import literal_table
+from quarterlight.operators.classifier_metrics import METRICS, predicted_label, score_metrics
+from quarterlight.operators.joins import union_all
 from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, filled_and_clipped
-from quarterlight.plans.model.forest import TrainingSet, fit_forest, training_set
-from quarterlight.plans.model.matrix import prepare
+from quarterlight.plans.model.forest import TrainingSet, fit_forest, training_set, with_probabilities
+from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 
 YEARLY_PREDICTIONS = "walk_forward_prediction"
 
@@ -25,8 +25,7 @@ def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: Fores
     if train is None:
         scored = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
     else:
-        test = materialized(test.hint("rebalance"))
-        scored = test.join(fit_forest(train, forest).probabilities(test), "line_no")
+        scored = with_probabilities(test, {"probability": fit_forest(train, forest)})
     return scored.select(
         "line_no",
         "target_class",
@@ -35,9 +34,9 @@ def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: Fores
     )
 
 
-def _quality(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
+def _metrics(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """The metrics of those groups whose test rows have both classes."""
-    measured = quality(predictions.withColumnRenamed("predicted_probability", "score"), group)
+    measured = score_metrics(predictions.withColumnRenamed("predicted_probability", "score"), group)
     return measured.where("roc_auc IS NOT NULL").select(*group, *METRICS)
 
 
@@ -62,12 +61,12 @@ def walk_forward(tails: DataFrame, store: Store, settings: ModelSettings) -> Dat
         train, test = training_set(rows.where(in_train[year])), rows.where(in_test[year])
         return forest_predictions(train, test, settings.random_forest).withColumn("test_year", F.lit(year))
 
-    predictions = store.put(YEARLY_PREDICTIONS, stacked(map(predict, years)), ["test_year"])
-    summary = small_table(store.spark, [(year,) for year in years], "test_year int")
+    predictions = store.put(YEARLY_PREDICTIONS, union_all(map(predict, years)), ["test_year"])
+    summary = literal_table(store.spark, [(year,) for year in years], "test_year int")
     for name, belongs in {"train_rows": in_train, "test_rows": in_test}.items():
         counts = _once_per_year(tails, belongs).groupBy("test_year").agg(F.count("*").alias(name))
         summary = summary.join(counts, "test_year", "left")
-    return summary.fillna(0).join(_quality(predictions, ["test_year"]), "test_year", "left")
+    return summary.fillna(0).join(_metrics(predictions, ["test_year"]), "test_year", "left")
 
 
 def tune_forest(
@@ -84,16 +83,16 @@ def tune_forest(
     matrix = prepare(tails, held_out)
     train = training_set(matrix.train)
     candidates = [(depth, leaf) for depth in sorted(depths) for leaf in sorted(leaf_sizes, reverse=True)]
-    predictions = stacked(
+    predictions = union_all(
         forest_predictions(
             train, matrix.test, replace(settings.random_forest, max_depth=depth, min_leaf_rows=leaf)
         ).withColumn("candidate", F.lit(number))
         for number, (depth, leaf) in enumerate(candidates)
     )
-    areas = {row.candidate: row.roc_auc for row in _quality(predictions, ["candidate"]).collect()}
+    areas = {row.candidate: row.roc_auc for row in _metrics(predictions, ["candidate"]).collect()}
     best = max(sorted(areas), key=areas.get, default=None)
-    sizes = matrix.rows.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first()
-    return small_table(
+    sizes = split_sizes(matrix.rows)
+    return literal_table(
         tails.sparkSession,
         [(*candidate, *sizes, areas.get(number), number == best) for number, candidate in enumerate(candidates)],
         "max_depth int, min_leaf_rows int, fit_rows bigint, validation_rows bigint, roc_auc double, is_best boolean",

@@ -1,8 +1,8 @@
-"""A Spark session with the settings that suit these jobs, and a way to run jobs side by side in it."""
+"""A Spark session with the settings that suit these jobs, and helpers that submit independent jobs together."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_CONCURRENT_JOBS = 8
+
 
 def build_session(
     name: str = "quarterlight", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,16 +37,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
-    """Submit ``job(item)`` for all items together, so that independent Spark jobs share the cluster.
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``job(item)`` for all items at once, so that their Spark jobs share the cluster.
 
     Results come in the order of the items. The first failure is raised once every job has ended.
     """
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``map_concurrently`` for jobs of different kinds."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -1,16 +1,23 @@
-"""The few file operations that Spark has no API for, on any file system that Hadoop knows."""
+"""The few file operations that PySpark has no API for, on any file system that Hadoop knows."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, located = _locate(spark, path)
     return system.exists(located)
 
@@ -21,37 +28,62 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder."""
+    system, located = _locate(spark, path)
+    return system.getFileStatus(located).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, located = _locate(spark, path)
     return system.makeQualified(located).toString()
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes; None for a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def parquet_layout(spark: SparkSession, path: str) -> Iterator[tuple[int, int]]:
+    """Bytes and row groups of each Parquet file at the path. Files are listed and opened only as they are asked for."""
     system, located = _locate(spark, path)
-    status = system.getFileStatus(located)
-    return status.getLen() if status.isFile() else None
+    input_file = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file_reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    listing = system.listFiles(located, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString()
+        if name.endswith(".parquet") and "/_temporary/" not in name:
+            with closing(file_reader.open(input_file.fromStatus(status, system.getConf()))) as footer:
+                yield status.getLen(), footer.getRowGroups().size()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)
-    stream = system.open(located)
-    try:
+    with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never takes the place of another."""
     system, located = _locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if system.exists(located) or not system.rename(draft, located):
         raise FileExistsError(f"another writer has created {path}")
+
+
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name below ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/staging-{uuid.uuid4().hex}"
+    system, created = _locate(spark, path)
+    system.mkdirs(created)
+    try:
+        yield path
+    finally:
+        system.delete(created, True)

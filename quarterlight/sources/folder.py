@@ -1,5 +1,6 @@
 """Input tables kept as ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
+import math
 from collections.abc import Iterable
 from typing import Protocol
 
@@ -8,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlight.sources import files
 from quarterlight.sources.schemas import SCHEMAS
 
-_ONE_ROW_GROUP_BYTES = 128 << 20
+# Spark gives a task at least this much of a file, and always whole row groups.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+# A table that this many tasks can read is left as it is, however large the cluster.
+_AMPLE_TASKS = 32
 
 
 class Tables(Protocol):
@@ -31,37 +36,45 @@ class TableFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
-
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        self.require([name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def path(self, name: str) -> str:
+        """Where a table is expected."""
+        return f"{self.root}/{name}.parquet"
+
     def require(self, names: Iterable[str]) -> None:
+        """Fail, naming all of them, if tables are missing."""
         if missing := [name for name in names if name not in self]:
             raise MissingTablesError(self.root, missing)
 
     def spread(self, name: str) -> DataFrame:
         """The table, for a job that parses a lot per row.
 
-        A small single file would be read, and so parsed, by one task; it is dealt out to all cores first.
-        Anything larger splits by itself and is not shuffled.
+        A table of so few row groups that most cores would idle is first dealt out by its id, the first column.
+        Any other table splits by itself and is not shuffled.
         """
         rows = self[name]
-        size = files.file_size(self.spark, self.path(name))
-        if size is None or size > _ONE_ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = 0
+        for size, row_groups in files.parquet_layout(self.spark, self.path(name)):
+            tasks += min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+            if tasks > min(cores // 2, _AMPLE_TASKS):
+                return rows
+        return rows.repartition(cores, rows.columns[0]) if tasks else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gets."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        self.require([name])
+        # By default Spark would pass over a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Spark would pass over a file that is a week older than the newest, and takes a single file only as a glob.
-        reader = reader.option("maxFileAge", "36500d")
-        is_folder = files.file_size(self.spark, self.path(name)) is None
-        return reader.parquet(self.path(name) if is_folder else f"{self.root}/{{{name}.parquet}}")
+        if files.is_folder(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
+        # A stream takes a single file only in the form of a glob.
+        return reader.parquet(f"{self.root}/{{{name}.parquet}}")

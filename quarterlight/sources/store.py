@@ -1,30 +1,33 @@
-"""Parquet tables that change wholly or not at all.
+"""Output tables that change wholly or not at all.
 
-Every write is a plain Spark write into a new folder. It counts only once a small manifest names it, and one
-manifest can publish writes to several tables. A job that stops halfway therefore leaves the store as it was,
-a DataFrame that was read earlier stays valid, and nothing is ever deleted or overwritten.
+Spark's ``overwrite`` deletes a table before it writes the new one, and no Spark write spans two tables. So every
+change is a plain Parquet write into a new folder, and counts only once a small JSON manifest lists it. A job that
+stops halfway leaves the store as it was, and a DataFrame that was read earlier stays valid.
 
-An upsert or delete writes only the changed rows or keys; readers apply them with an anti join.
-A store has one writing process at a time.
+An upsert or delete writes only the changed rows or keys; readers apply them with one anti join. No file is ever
+overwritten or deleted. A store has one writing process at a time, and a second one fails when it publishes.
 """
 
 import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterlight.session import side_by_side
+from quarterlight.operators.joins import MAX_BROADCAST_ROWS, union_all
+from quarterlight.session import map_concurrently
 from quarterlight.sources import files
 from quarterlight.sources.folder import MissingTablesError, TableFolder
 from quarterlight.sources.workspace import new_folder
 
-# A table is rewritten in one piece once this many upserts and deletes would have to be applied to read it.
-MAX_LAYERS = 16
+# Once a table consists of more writes than this, its small recent ones are merged.
+MAX_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -61,10 +64,6 @@ class Delete:
     name: str
     rows: DataFrame
 
-    @property
-    def key(self) -> Sequence[str]:
-        return self.rows.columns
-
 
 @dataclass(frozen=True)
 class Export:
@@ -77,19 +76,31 @@ class Export:
 Change = Replace | Append | Upsert | Delete | Export
 
 
+@dataclass(frozen=True)
+class _Part:
+    """One write to a table. With a ``key``, it hides the rows of lower steps that have one of its keys."""
+
+    schema: str
+    folder: str | None = None
+    adopted_path: str | None = None
+    step: int = 0
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    key_rows: int = 0
+    adds_rows: bool = True
+
+
 class Store:
-    """The tables, exports and notes under one root folder."""
+    """The tables, exports and notes under one root folder, as of the last commit before it was opened or by it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._publishing = threading.Lock()
         self.version = self._newest_version()
-        self._manifest = (
-            json.loads(files.read_text(spark, self._manifest_path(self.version)))
-            if self.version
-            else {"tables": {}, "exports": {}, "notes": {}}
-        )
+        self._publishing = threading.Lock()
+        self._manifest = {"tables": {}, "exports": {}, "notes": {}}
+        if self.version:
+            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -102,23 +113,13 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now; later commits don't change the returned DataFrame."""
         self.require([name])
-        first, *later = self._manifest["tables"][name]
-        rows = self._read(name, first)
-        for layer in later:
-            written = self._read(name, layer)
-            if key := layer.get("key"):
-                rows = rows.join(written.select(key), key, "left_anti").to(rows.schema)
-            if not layer.get("deletes"):
-                rows = rows.unionByName(written, allowMissingColumns=True)
-        return rows
+        return self._visible_rows(name, self._parts(name))
 
     def require(self, names: Iterable[str]) -> None:
+        """Fail, naming all of them, if tables or exports are missing."""
         if missing := [name for name in names if name not in self]:
             raise MissingTablesError(self.root, missing)
 
-    def is_empty(self, name: str) -> bool:
-        return name not in self or self[name].isEmpty()
-
     def location(self, name: str) -> str:
         """The path of the current version of an export."""
         self.require([name])
@@ -129,75 +130,133 @@ class Store:
         return self._manifest["notes"].get(name, default)
 
     def declare(self, schemas: Mapping[str, str]) -> None:
-        """Create the tables that don't exist yet, without rows."""
-        missing = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items() if name not in self}
-        self._create({name: {"schema": schema.json(), "folders": []} for name, schema in missing.items()})
+        """Create, without rows, those of the tables that don't exist yet."""
+        self._create({name: _Part(schema) for name, schema in schemas.items()})
 
     def adopt(self, folder: TableFolder, names: Sequence[str]) -> None:
         """Start missing tables as copies of the folder's. No data moves, as a store never alters a file."""
         folder.require(names)
-        paths = {name: files.qualified(self.spark, folder.path(name)) for name in names if name not in self}
-        self._create({name: {"schema": folder[name].schema.json(), "adopted": paths[name]} for name in paths})
+        paths = {name: files.qualified(self.spark, folder.path(name)) for name in names}
+        self._create({name: _Part(folder[name].schema.toDDL(), adopted_path=path) for name, path in paths.items()})
+
+    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace one table and return it as stored."""
+        self.commit(Replace(name, rows, partition_by))
+        return self[name]
 
     def commit(self, *changes: Change, notes: Mapping[str, object] | None = None) -> None:
-        """Write all changes side by side, then publish them, in order, in one step."""
-        written = side_by_side(self.spark, self._write, changes)
-        effective = [(change, layer) for change, layer in zip(changes, written) if layer]
-        if not effective and not notes:
-            return
+        """Write all changes concurrently, then publish them, in order and with the notes, in one step."""
+        written = self._write_all(changes)
 
-        def apply(manifest: dict) -> None:
+        def record(manifest: dict) -> None:
             manifest["notes"].update(notes or {})
-            for change, layer in effective:
+            for change, part in written:
                 if isinstance(change, Export):
-                    manifest["exports"][change.name] = layer["folders"][0]
+                    manifest["exports"][change.name] = part.folder
                 elif isinstance(change, Replace):
-                    manifest["tables"][change.name] = [layer]
+                    manifest["tables"][change.name] = [asdict(part)]
                 else:
-                    _stack(manifest["tables"].setdefault(change.name, []), layer)
+                    manifest["tables"].setdefault(change.name, []).append(asdict(part))
 
-        self._publish(apply)
-        for name in {change.name for change, _ in effective}:
-            if len(layers := self._manifest["tables"].get(name, [])) > MAX_LAYERS:
-                self.put(name, self[name], max(layer.get("partition_by", []) for layer in layers))
+        if written or notes:
+            self._publish(record)
+        for name in {change.name for change, _ in written}:
+            if len(self._parts(name)) > MAX_PARTS:
+                self.compact(name, keep_large_parts=True)
 
-    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace one table and return it as stored."""
-        self.commit(Replace(name, rows, partition_by))
-        return self[name]
+    def compact(self, name: str, keep_large_parts: bool = False) -> None:
+        """Rewrite a table in one piece, so that readers have no upserts and deletes left to apply.
 
-    def _write(self, change: Change) -> dict | None:
-        """Write one change and describe it for the manifest; None if it changes nothing."""
-        folder = f"write={uuid.uuid4()}"
-        path = f"{self.root}/{change.name}/{folder}"
+        ``keep_large_parts`` spares the leading writes that are each larger than all later ones together, which
+        keeps the cost in proportion to what a stream has added.
+        """
+        self.require([name])
+        parts = self._parts(name)
+        spared = 0
+        if keep_large_parts:
+            parts = [part for part in parts if self._path(name, part)]
+            sizes = [files.total_bytes(self.spark, self._path(name, part)) for part in parts]
+            while spared < len(parts) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+                spared += 1
+        merged = parts[spared:]
+        removals = self._removals(name, merged) if spared else []
+        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in removals]
+        if adding := [part for part in merged if part.adds_rows]:
+            changes.append(Append(name, self._visible_rows(name, merged), adding[-1].partition_by))
+        rewritten = [asdict(part) for part in parts[:spared] + [part for _, part in self._write_all(changes)]]
+        self._publish(lambda manifest: manifest["tables"].update({name: rewritten}))
+
+    def _parts(self, name: str) -> list[_Part]:
+        return [_Part(**part) for part in self._manifest["tables"].get(name, [])]
+
+    def _path(self, name: str, part: _Part) -> str | None:
+        return f"{self.root}/{name}/{part.folder}" if part.folder else part.adopted_path
+
+    def _visible_rows(self, name: str, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(name, [part for part in parts if part.adds_rows])
+        for keys, key_rows in self._removals(name, parts[1:]):
+            same_key = [f"stored.{column} = removed.{column}" for column in keys.columns if column != "_step"]
+            hidden = F.expr(" AND ".join([*same_key, "stored._step < removed._step"]))
+            removed = F.broadcast(keys) if key_rows <= MAX_BROADCAST_ROWS else keys.hint("merge")
+            rows = rows.alias("stored").join(removed.alias("removed"), hidden, "left_anti")
+        return rows.drop("_step")
+
+    def _removals(self, name: str, parts: Sequence[_Part]) -> list[tuple[DataFrame, int]]:
+        """Per kind of key, the keys that the parts remove with the ``_step`` at which they do, and their number."""
+        return [
+            (self._scan(name, alike).select(*alike[0].key, "_step"), sum(part.key_rows for part in alike))
+            for alike in _grouped(parts, lambda part: tuple(part.key))
+            if alike[0].key
+        ]
+
+    def _scan(self, name: str, parts: Sequence[_Part]) -> DataFrame:
+        """All rows written to the parts, with their ``_step``. Parts of the same form are a single scan."""
+
+        def read(alike: Sequence[_Part]) -> DataFrame:
+            first = alike[0]
+            schema = StructType.fromDDL(first.schema)
+            if first.adopted_path:
+                return self.spark.read.schema(schema).parquet(first.adopted_path).withColumn("_step", F.lit(0))
+            schema.add("_step", "integer")
+            if not first.folder:
+                return self.spark.range(0).drop("id").limit(0).to(schema)
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            return reader.parquet(*[self._path(name, part) for part in alike]).to(schema)
+
+        return union_all(map(read, _grouped(parts, lambda part: (part.schema, not part.folder, *part.partition_by))))
+
+    def _write_all(self, changes: Sequence[Change]) -> list[tuple[Change, _Part]]:
+        """Write the changes, and pair those that change something with their parts."""
+        steps = [part.step for change in changes for part in self._parts(change.name)]
+        numbered = enumerate(changes, max(steps, default=0) + 1)
+        parts = map_concurrently(self.spark, lambda step_and_change: self._write(*step_and_change), numbered)
+        return [
+            (change, part)
+            for change, part in zip(changes, parts)
+            if not part.key or part.key_rows or change.name not in self
+        ]
+
+    def _write(self, step: int, change: Change) -> _Part:
+        attempt = uuid.uuid4()
         if isinstance(change, Export):
-            change.write(path)
-            return {"folders": [folder]}
-        layer = {"schema": change.rows.schema.toNullable().json(), "folders": [folder]}
-        if isinstance(change, Replace | Append):
-            change.rows.write.partitionBy(*change.partition_by).parquet(path)
-            return {**layer, "partition_by": list(change.partition_by)}
+            part = _Part("", str(attempt))
+            change.write(self._path(change.name, part))
+            return part
         if isinstance(change, Delete):
             self.require([change.name])
-        change.rows.write.parquet(path)
-        if change.name in self and self._read(change.name, layer).isEmpty():
-            return None
-        return {**layer, "key": list(change.key), "deletes": isinstance(change, Delete)}
-
-    def _read(self, name: str, layer: dict) -> DataFrame:
-        schema = StructType.fromJson(json.loads(layer["schema"]))
-        reader = self.spark.read.schema(schema)
-        if "adopted" in layer:
-            return reader.parquet(layer["adopted"])
-        if not layer["folders"]:
-            return self.spark.range(0).drop("id").limit(0).to(schema)
-        table = f"{self.root}/{name}"
-        return reader.option("basePath", table).parquet(*[f"{table}/{f}" for f in layer["folders"]]).to(schema)
-
-    def _create(self, first_layers: Mapping[str, dict]) -> None:
-        if first_layers:
-            tables = {name: [layer] for name, layer in first_layers.items()}
-            self._publish(lambda manifest: manifest["tables"].update(tables))
+        part = _Part(change.rows.schema.toNullable().toDDL(), f"_step={step}/attempt={attempt}", step=step)
+        if isinstance(change, Replace | Append):
+            change.rows.write.partitionBy(*change.partition_by).parquet(self._path(change.name, part))
+            return replace(part, partition_by=change.partition_by)
+        change.rows.write.parquet(self._path(change.name, part))
+        part = replace(part, key_rows=self._scan(change.name, [part]).count())
+        if isinstance(change, Upsert):
+            return replace(part, key=change.key)
+        return replace(part, key=change.rows.columns, adds_rows=False)
+
+    def _create(self, first_parts: Mapping[str, _Part]) -> None:
+        if missing := {name: [asdict(part)] for name, part in first_parts.items() if name not in self}:
+            self._publish(lambda manifest: manifest["tables"].update(missing))
 
     def _publish(self, edit: Callable[[dict], None]) -> None:
         with self._publishing:
@@ -211,18 +270,17 @@ class Store:
 
     def _newest_version(self) -> int:
         """Manifests are numbered without gaps, so the newest is found by probing and not by a long listing."""
-        version, step = 0, 1
-        while step:
-            if files.exists(self.spark, self._manifest_path(version + step)):
-                version, step = version + step, step * 2
+        version, stride = 0, 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
             else:
-                step //= 2
+                stride //= 2
         return version
 
 
-def _stack(layers: list[dict], layer: dict) -> None:
-    """Put a layer on top; an append joins the one below if that has the same form, so both are one scan."""
-    if layers and "key" not in layer and {**layers[-1], "folders": None} == {**layer, "folders": None}:
-        layers[-1]["folders"] += layer["folders"]
-    else:
-        layers.append(layer)
+def _grouped(parts: Iterable[_Part], by: Callable[[_Part], Hashable]) -> list[list[_Part]]:
+    groups = defaultdict(list)
+    for part in parts:
+        groups[by(part)].append(part)
+    return list(groups.values())

@@ -3,12 +3,16 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterlight.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_setting_up = threading.RLock()
+_setting_up = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +34,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/quarterlight/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint; later readers see the same rows without the lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Compute the rows once into a Parquet table that lasts until the block ends.
+
+    Unlike a checkpoint, this lets each of several readers scan only its own columns and partitions.
+    """
+    spark = rows.sparkSession
+    with files.temporary_subfolder(spark, f"{shared_folder(spark)}/quarterlight") as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder, mode="append")
+        yield spark.read.schema(rows.schema).parquet(folder)

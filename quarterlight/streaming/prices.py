@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterlight.market import INSTRUMENT, PRICES, REPORT, TRADING_DAY
-from quarterlight.operators.joins import broadcast_if_small, having_keys, stacked
-from quarterlight.operators.versions import latest
+from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.build import with_instrument_id
 from quarterlight.plans.core.tables import bar_versions
 from quarterlight.plans.dataset.labels import report_versions, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.store import Store, Upsert
-from quarterlight.sources.workspace import materialized
+from quarterlight.sources.workspace import checkpointed
 from quarterlight.streaming.runner import start
 
 LABELS = "forward_return"
@@ -41,9 +41,9 @@ def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | Non
             return
         bars = newest(batch)
         if PRICES in store:
-            bars = materialized(bars)
-            stored = having_keys(store[PRICES].drop("instrument_id"), bars.select(TRADING_DAY))
-            bars = newest(stacked([bars, stored]))
+            bars = checkpointed(bars)
+            stored = semi_join(store[PRICES].drop("instrument_id"), bars.select(TRADING_DAY))
+            bars = newest(union_all([bars, stored]))
         store.commit(Upsert(PRICES, with_instrument_id(bars, store), TRADING_DAY), notes={progress: batch_no})
 
     return start(bar_versions(raw_prices).withColumn("version_count", F.lit(1)), store, PRICES, upsert, every)
@@ -62,19 +62,19 @@ def maintain_forward_returns(
     that it touches and writes the labels that changed. Both inputs form one stream with one position.
     """
     price = [*TRADING_DAY, "adj_close", "raw_price_id"]
-    events = stacked([report_versions(raw_statements, settings), bar_versions(raw_prices).select(price)])
+    events = union_all([report_versions(raw_statements, settings), bar_versions(raw_prices).select(price)])
 
     def relabel(batch: DataFrame, _: int) -> None:
-        batch = materialized(batch)
+        batch = checkpointed(batch)
         bars = batch.where("trade_date IS NOT NULL").select(*price, F.lit(True).alias("arrived"))
         reports = batch.where("report_date IS NOT NULL").select(REPORT)
         known = None
         if LABELS in store:
-            touched = broadcast_if_small(materialized(batch.select(INSTRUMENT).distinct()))
+            touched = broadcast_if_small(checkpointed(batch.select(INSTRUMENT).distinct()))
             known = store[LABELS].join(touched, INSTRUMENT, "left_semi")
-            reports = stacked([reports, known.select(REPORT)])
-            bars = stacked([bars, store[LABEL_PRICES].join(touched, INSTRUMENT, "left_semi")])
-        bars = materialized(latest(bars, TRADING_DAY, [F.desc("raw_price_id"), F.asc_nulls_first("arrived")]))
+            reports = union_all([reports, known.select(REPORT)])
+            bars = union_all([bars, store[LABEL_PRICES].join(touched, INSTRUMENT, "left_semi")])
+        bars = checkpointed(latest_by_key(bars, TRADING_DAY, [F.desc("raw_price_id"), F.asc_nulls_first("arrived")]))
         labels = with_forward_return(reports.distinct(), bars, settings).selectExpr(
             *REPORT,
             """CASE WHEN entry_trade_date IS NULL THEN 'waiting'

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterlight.market import REPORT
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import quarterly_statements
+from quarterlight.plans.core.tables import measures_by_period, quarterly_statements
 from quarterlight.sources.store import Store, Upsert
 from quarterlight.streaming.runner import start
 
@@ -28,20 +28,13 @@ def assembled_reports(raw_statements: DataFrame, measures: MeasureMap) -> DataFr
 
     On a stream the state is one id and one number per statement, whatever the number and size of its versions.
     """
-    wanted = quarterly_statements(raw_statements).where(F.col("statement_type").isin(*HEADLINE_MEASURES))
     headline = measures.only({kind: [name] for kind, name in HEADLINE_MEASURES.items()})
-    seen = " + ".join(f"max(int(statement_type = '{kind}'))" for kind in HEADLINE_MEASURES)
-    return (
-        headline.with_values(wanted)
-        .groupBy(REPORT)
-        .agg(
-            F.expr(f"{seen} AS statement_count"),
-            F.expr(f"{seen} = {len(HEADLINE_MEASURES)} AS is_complete"),
-            *[
-                F.expr(f"max_by(measure_values[0], if(statement_type = '{kind}', raw_statement_id, NULL)) AS {name}")
-                for kind, name in HEADLINE_MEASURES.items()
-            ],
-        )
+    statement_count = sum(F.col(f"has_{kind}").cast("int") for kind in HEADLINE_MEASURES)
+    return measures_by_period(quarterly_statements(raw_statements), headline).select(
+        *REPORT,
+        statement_count.alias("statement_count"),
+        (statement_count == len(HEADLINE_MEASURES)).alias("is_complete"),
+        *HEADLINE_MEASURES.values(),
     )
 
 

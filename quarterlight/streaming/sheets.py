@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import stacked
-from quarterlight.plans.load.importer import ImportOptions, create_raw_tables, import_sheets
+from quarterlight.operators.joins import union_all
+from quarterlight.plans.load.importer import REJECTED_FILES, ImportOptions, create_raw_tables, import_sheets
 from quarterlight.plans.load.raw_rows import rows_per_file
 from quarterlight.plans.load.sheets import route_files
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import materialized
 from quarterlight.streaming.runner import start
 
 
@@ -19,7 +18,7 @@ def maintain_raw_tables(sheets: DataFrame, store: Store, source_root: str, every
     create_raw_tables(store)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        import_sheets(materialized(batch), store, source_root, ImportOptions(batch_name=f"stream_{batch_no}"))
+        import_sheets(batch, store, source_root, ImportOptions(batch_name=f"stream_{batch_no}"))
 
     return start(sheets, store, "sheet_import", load, every)
 
@@ -28,10 +27,10 @@ def files_by_instrument(store: Store) -> DataFrame:
     """Per instrument and table the files that were loaded and rejected, the stored rows and the newest file."""
     loaded = store["source_file"].join(rows_per_file(store).drop("target_table"), "source_file_id", "left")
     files = [loaded.selectExpr("file_path", "true AS is_loaded", "raw_rows", "source_modified_at")]
-    if "rejected_file" in store:
-        files.append(store["rejected_file"].selectExpr("file_path", "false AS is_loaded"))
+    if REJECTED_FILES in store:
+        files.append(store[REJECTED_FILES].selectExpr("file_path", "false AS is_loaded"))
     return (
-        route_files(stacked(files))
+        route_files(union_all(files))
         .groupBy(*INSTRUMENT, "target_table")
         .agg(
             F.expr("count_if(is_loaded) AS loaded_files"),

@@ -19,7 +19,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _kind(data_type: pa.DataType) -> str:
