@@ -12,15 +12,20 @@ from quarterlight.sources.workspace import checkpointed
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Count the rows and mark them for broadcast if they are few, and otherwise for a sort-merge join.
+def hinted_by_size(rows: DataFrame, row_count: int, max_rows: int | None = None) -> DataFrame:
+    """Mark rows of a known number for broadcast if they are few, and otherwise for a sort-merge join.
 
     Spark's own estimate goes by compressed bytes, and a column of keys can compress a hundredfold.
     """
-    fits = rows.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+    fits = row_count <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``hinted_by_size`` after counting the rows."""
+    return hinted_by_size(rows, rows.count(), max_rows)
+
+
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of ``keys``. A few keys filter a large table in place, without shuffling it."""
     return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")

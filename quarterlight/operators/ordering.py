@@ -1,8 +1,8 @@
 """Exact row numbers within groups of any size.
 
 A window sends each group to one task, which fails when a group is a quarter of the market or a whole table.
-Here the rows are sorted across tasks into slices of even size. Each slice numbers its own rows and adds the
-number of its group's rows in the slices before it; those counts are one row per slice and group.
+Here the rows are sorted across tasks and cut into blocks of consecutive rows. A row's position is its place in
+its block plus the number of its group's rows in the blocks before; those counts are one row per block and group.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlight.operators.joins import broadcast_if_small
 from quarterlight.sources.workspace import checkpointed
 
+ROWS_PER_BLOCK = 250_000
+
 
 def with_positions(
     rows: DataFrame,
@@ -22,34 +25,23 @@ def with_positions(
 ) -> DataFrame:
     """Add the row's ``position`` in its group, from 1, and the ``size`` of the group.
 
-    An empty ``group`` means the whole table. Rows that tie in the order are numbered in any order.
+    Groups must not be null; an empty ``group`` means the whole table. Rows that tie are numbered in any order.
     """
-    # The slices' bounds differ from run to run, so a checkpoint fixes them before two branches rely on them.
-    sliced = checkpointed(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns(
-            {
-                "_group": F.struct(*group or [F.lit(0)]),
-                "_slice": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    whole_group = Window.partitionBy("_group")
-    last_position = F.sum("_rows").over(whole_group.orderBy("_slice"))
+    # Serial numbers are consecutive within a task and differ from run to run, so a checkpoint fixes them before
+    # two branches rely on them.
+    serial = checkpointed(rows.orderBy(*group, *order).withColumn("_serial", F.monotonically_increasing_id()))
+    blocks = serial.withColumn("_block", F.expr(f"_serial div {ROWS_PER_BLOCK}"))
+    whole_group = Window.partitionBy(*group or [F.lit(0)])
+    last_position = F.sum("_rows").over(whole_group.orderBy("_block"))
     offsets = (
-        sliced.groupBy("_group", "_slice")
+        blocks.groupBy(*group, "_block")
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
         .select(
-            "_group",
-            "_slice",
-            (last_position - F.col("_last_serial")).alias(position),
+            *group,
+            "_block",
+            (last_position - F.col("_last_serial")).alias("_offset"),
             F.sum("_rows").over(whole_group).alias(size),
         )
     )
-    return (
-        sliced.join(offsets, ["_group", "_slice"])
-        .withColumn(position, F.col(position) + F.col("_serial"))
-        .drop("_group", "_slice", "_serial")
-    )
+    placed = blocks.join(broadcast_if_small(checkpointed(offsets)), [*group, "_block"])
+    return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(position), size)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlight.errors import VendorError
 from quarterlight.functions.expressions import literal_table
 from quarterlight.functions.json_text import array_of_objects
 from quarterlight.market import EXCHANGES
@@ -36,7 +37,7 @@ def fetch_listing(vendor: Vendor, store: Store, exchanges: Sequence[str] = EXCHA
     securities = F.when(F.col("status_code") == 200, array_of_objects(F.col("body")))
     lists = checkpointed(answers.select("exchange_code", securities.alias("securities"))).dropna()
     if failed := requests.subtract(lists.select("exchange_code")).take(len(exchanges)):
-        raise ConnectionError(f"the vendor sent no listing for {', '.join(sorted(code for code, in failed))}")
+        raise VendorError(f"the vendor sent no listing for {', '.join(sorted(code for code, in failed))}")
     listing = lists.selectExpr("exchange_code", "explode(securities) AS security").selectExpr(
         "security['symbol'] AS symbol",
         "exchange_code",
@@ -73,4 +74,5 @@ def _send_and_log(requests: DataFrame, key: list[str], vendor: Vendor, store: St
     for first in range(1, numbered.count() + 1, REQUESTS_PER_COMMIT):
         some = numbered.where(F.col("request_no").between(first, first + REQUESTS_PER_COMMIT - 1))
         answers = send(some, vendor, ["request_no", *key])
-        store.commit(Append(log, answers.selectExpr(response_id, "fetched_at", *key, "status_code", "error_text", "body")))
+        logged = answers.selectExpr(response_id, "fetched_at", *key, "status_code", "error_text", "body")
+        store.commit(Append(log, logged))

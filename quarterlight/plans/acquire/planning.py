@@ -41,7 +41,8 @@ def unsaved_tickers(listing: DataFrame, files: DataFrame) -> DataFrame:
     folders = (
         files.selectExpr("split(file_path, '/') AS parts")
         .where("size(parts) > 3")
-        .selectExpr("explode(transform(sequence(3, size(parts) - 1), n -> array_join(slice(parts, 1, n), '/'))) AS folder")
+        .selectExpr("parts", "explode(sequence(3, size(parts) - 1)) AS depth")
+        .selectExpr("array_join(slice(parts, 1, depth), '/') AS folder")
         .distinct()
     )
     own_folder = F.concat_ws("/data/", *INSTRUMENT) == F.col("folder")
@@ -50,10 +51,12 @@ def unsaved_tickers(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 def request_plan(tickers: DataFrame) -> DataFrame:
     """All requests for some tickers: prices, profile, and each statement for each period type."""
-    return tickers.select(*INSTRUMENT, F.inline(nested_literal(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")))
+    kinds = nested_literal(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")
+    return tickers.select(*INSTRUMENT, F.inline(kinds))
 
 
 def calls_in_range(responses: DataFrame) -> DataFrame:
+    """The logged answers for quarters that the download covers."""
     return responses.where(f"call_year BETWEEN {FIRST_CALL_YEAR} AND {LAST_CALL_YEAR} AND call_quarter BETWEEN 1 AND 4")
 
 
@@ -65,7 +68,10 @@ def transcript_plan(tickers: DataFrame, responses: DataFrame) -> DataFrame:
     asked = (
         calls_in_range(responses)
         .groupBy(CALL)
-        .agg(F.expr("count(DISTINCT response_id) AS attempts"), F.expr("any(status_code = 200 AND error_text IS NULL) AS settled"))
+        .agg(
+            F.expr("count(DISTINCT response_id) AS attempts"),
+            F.expr("any(status_code = 200 AND error_text IS NULL) AS settled"),
+        )
         .groupBy(INSTRUMENT)
         .agg(F.expr("map_from_entries(collect_list((call_year * 4 + call_quarter - 1, (attempts, settled)))) AS asked"))
     )

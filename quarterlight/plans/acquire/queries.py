@@ -7,7 +7,6 @@ from quarterlight.plans.load.importer import create_raw_tables, import_sheets
 from quarterlight.plans.load.reports import import_by_file
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import checkpointed
 
 
 def _unsaved_tickers(tables: TableFolder) -> DataFrame:
@@ -17,7 +16,7 @@ def _unsaved_tickers(tables: TableFolder) -> DataFrame:
 def _saved_market_data(spark: SparkSession, data_dir: str) -> Store:
     tables = TableFolder(spark, data_dir)
     store = Store.fresh(spark, "download")
-    saving.save_market_data(_unsaved_tickers(tables), tables["api_response"], store)
+    saving.save_market_data(_unsaved_tickers(tables), tables.spread("api_response"), store)
     return store
 
 
@@ -30,7 +29,7 @@ def market_data_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logged answers and import them straight into raw tables, without workbooks in between."""
     store = _saved_market_data(spark, data_dir)
     create_raw_tables(store)
-    batch = import_sheets(checkpointed(saving.downloads_as_sheets(store[saving.DOWNLOADS])), store, store.root)
+    batch = import_sheets(saving.downloads_as_sheets(store[saving.DOWNLOADS]), store, store.root)
     return import_by_file(batch).select("file_path", "target_table", "outcome", "rows_stored")
 
 
@@ -51,7 +50,8 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earnings-call quarters that still need a request, for every stock."""
-    return planning.transcript_plan(ticker_universe(spark, data_dir), TableFolder(spark, data_dir)["transcript_response"])
+    responses = TableFolder(spark, data_dir)["transcript_response"]
+    return planning.transcript_plan(ticker_universe(spark, data_dir), responses)
 
 
 def download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,23 +18,26 @@ TRANSCRIPTS_CSV = "transcripts_csv"
 
 def file_stem() -> Column:
     """Where the answer to a request belongs in the drop folder, without an extension."""
-    return F.expr(
-        """exchange_code || '/data/' || ticker || '/' || CASE data_type
-               WHEN 'stock-prices' THEN 'price/' || ticker || '_price'
-               WHEN 'profile' THEN 'company_data/' || ticker || '_profile'
-               ELSE replace(data_type, '-', '_') || '/' || concat_ws('_', ticker, period, translate(data_type, '-/', '__'))
-           END"""
+    data_type = F.col("data_type")
+    folder, name = F.translate(data_type, "-", "_"), F.translate(data_type, "-/", "__")
+    within_ticker = (
+        F.when(data_type == "stock-prices", F.format_string("price/%s_price", "ticker"))
+        .when(data_type == "profile", F.format_string("company_data/%s_profile", "ticker"))
+        .otherwise(F.format_string("%s/%s_%s_%s", folder, "ticker", "period", name))
     )
+    return F.format_string("%s/data/%s/%s", *INSTRUMENT, within_ticker)
 
 
 def usable_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per request the latest answer that is a whole, non-empty list of records. Later failures don't displace it."""
+    # As a struct, a request with a null period equals itself.
     request = F.struct(*REQUEST).alias("request")
     parsed = with_column_once(responses.where("status_code = 200"), "records", array_of_objects(F.col("body")))
     usable = parsed.where("size(records) > 0 AND forall(records, record -> record IS NOT NULL)")
-    newest = latest_by_key(usable.select(request, "response_id", "fetched_at", "records"), ["request"], [F.desc("response_id")])
+    answers = usable.select(request, "response_id", "fetched_at", "records")
     return (
-        newest.join(requests.select(request), "request", "left_semi")
+        latest_by_key(answers, ["request"], [F.desc("response_id")])
+        .join(requests.select(request), "request", "left_semi")
         .select("request.*", "response_id", "fetched_at", "records")
         .withColumn("field_names", F.expr("array_distinct(flatten(transform(records, record -> map_keys(record))))"))
         .select(
@@ -43,25 +46,36 @@ def usable_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
             "response_id",
             F.size("records").cast("bigint").alias("record_count"),
             F.size("field_names").alias("field_count"),
-            *["fetched_at", "field_names", "records"],
+            "fetched_at",
+            "field_names",
+            "records",
         )
     )
 
 
+def without_downloads(tickers: DataFrame, store: Store) -> DataFrame:
+    """The tickers of which the store has saved nothing yet."""
+    if DOWNLOADS not in store:
+        return tickers
+    return tickers.join(store[DOWNLOADS].select(INSTRUMENT).distinct(), INSTRUMENT, "left_anti")
+
+
 def save_market_data(tickers: DataFrame, responses: DataFrame, store: Store) -> None:
     """Add the usable answers of those tickers that have no download yet to the table ``download``.
 
     A row holds all records of one answer. Files are sorted by ``file_stem``, so a filter on it reads little.
     """
-    if DOWNLOADS in store:
-        tickers = tickers.join(store[DOWNLOADS].select(INSTRUMENT).distinct(), INSTRUMENT, "left_anti")
-    answers = usable_answers(request_plan(tickers), responses)
+    answers = usable_answers(request_plan(without_downloads(tickers, store)), responses)
     store.commit(Append(DOWNLOADS, answers.sortWithinPartitions("file_stem")))
 
 
 def downloads_as_sheets(downloads: DataFrame) -> DataFrame:
     """Saved downloads in the form that the import takes, with a column for every field that any record has."""
-    lines = F.transform("records", lambda record: csv_text.as_line(F.transform("field_names", lambda name: record[name])))
+
+    def line(record: Column) -> Column:
+        return csv_text.as_line(F.transform("field_names", lambda name: record[name]))
+
+    lines = F.transform("records", line)
     return downloads.select(
         F.concat("file_stem", F.lit(".xlsx")).alias("file_path"),
         F.col("fetched_at").alias("modified_at"),

@@ -2,13 +2,14 @@
 
 from quarterlight.functions.expected_sql import double_sql
 from quarterlight.plans.core.expected_sql import (
+    CURRENT_BARS,
     CURRENT_STATEMENTS,
     DATED_STATEMENTS,
     INSTRUMENTS,
     PERIOD_KEY,
     measure_values_sql,
 )
-from quarterlight.plans.dataset.expected_sql import PRICED_DAYS
+from quarterlight.plans.dataset.expected_sql import FORWARD_RETURNS, PRICED_DAYS
 from quarterlight.plans.dataset.features import FEATURE_MEASURES
 
 _FATES = """
@@ -79,6 +80,31 @@ SELECT exchange_code, ticker, a.trade_date AS gap_start, b.trade_date AS gap_end
 FROM days a JOIN days b USING (exchange_code, ticker) WHERE b.day_no = a.day_no + 1 AND gap_days > 7
 """
 
+SUSPECT_BARS = f"""
+WITH judged AS (
+    SELECT *, adj_close IS NULL AS unpriced, adj_close <= 0 AS non_positive, low > high AS inverted,
+           NOT inverted AND NOT (open BETWEEN low AND high AND close BETWEEN low AND high) AS outside,
+           unpriced OR non_positive OR inverted OR outside OR volume < 0 AS suspect
+    FROM ({CURRENT_BARS})
+)
+SELECT exchange_code, ticker, count(*) AS days, count(*) FILTER (suspect) AS suspect_days,
+       count(*) FILTER (unpriced) AS unpriced_days, count(*) FILTER (non_positive) AS non_positive_days,
+       count(*) FILTER (inverted) AS inverted_days, count(*) FILTER (outside) AS outside_range_days,
+       count(*) FILTER (volume < 0) AS negative_volume_days,
+       min(trade_date) FILTER (suspect) AS first_suspect_date, max(trade_date) FILTER (suspect) AS last_suspect_date
+FROM judged GROUP BY ALL HAVING bool_or(suspect)
+"""
+
+SPLICED_LABELS = f"""
+WITH origins AS MATERIALIZED (SELECT exchange_code, ticker, trade_date, source_file_id FROM ({CURRENT_BARS}))
+SELECT exchange_code, ticker, report_date, entry_trade_date, target_trade_date, entry_source_file_id,
+       target_source_file_id, target_return
+FROM ({FORWARD_RETURNS})
+NATURAL JOIN origins bought(exchange_code, ticker, entry_trade_date, entry_source_file_id)
+NATURAL JOIN origins sold(exchange_code, ticker, target_trade_date, target_source_file_id)
+WHERE entry_source_file_id != target_source_file_id
+"""
+
 QUARTER_GAPS = f"""
 SELECT *, coalesce(report_date - qoq_base_date, 90) NOT BETWEEN 80 AND 100 AS qoq_misaligned,
        coalesce(report_date - yoy_base_date, 365) NOT BETWEEN 350 AND 380 AS yoy_misaligned

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlight.plans.audit import gaps, raw_data, statements
+from quarterlight.plans.audit import gaps, prices, raw_data, statements
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import daily_prices
 from quarterlight.sources.folder import TableFolder
@@ -38,6 +38,17 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.price_gaps(daily_prices(TableFolder(spark, data_dir)["raw_price_daily"]))
 
 
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, the current bars that lack a price or contradict themselves."""
+    return prices.suspect_bars(daily_prices(TableFolder(spark, data_dir)["raw_price_daily"]))
+
+
+def spliced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels whose entry and exit prices were adjusted in different downloads."""
+    raw = TableFolder(spark, data_dir)
+    return prices.spliced_labels(raw["raw_statement"], raw["raw_price_daily"])
+
+
 def quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose growth features compare with the wrong quarter."""
     return gaps.quarter_gaps(TableFolder(spark, data_dir)["raw_statement"])

@@ -1,32 +1,20 @@
-"""Storing the core tables: a full build, the merge of later loads, and a summary of what is stored."""
+"""The full build of the core tables, and how they refer to each other."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quarterlight.functions.expressions import literal_table, quoted
 from quarterlight.market import INSTRUMENT, PERIOD, STATEMENT_TYPES
 from quarterlight.operators.identity import SurrogateId
-from quarterlight.operators.joins import union_all
-from quarterlight.operators.versions import newer_than_stored
-from quarterlight.plans.core.tables import (
-    CORE_TABLES,
-    INSTRUMENTS,
-    PERIODS,
-    current_statements,
-    key_of,
-    newest_first,
-    statement_table,
-    version_of,
-)
+from quarterlight.plans.core.tables import CORE_TABLES, INSTRUMENTS, PERIODS, current_statements, statement_table
 from quarterlight.plans.core.views import DerivedCore
+from quarterlight.plans.progress import Run, finished_by, is_finished
 from quarterlight.session import map_concurrently
 from quarterlight.sources.folder import Tables
-from quarterlight.sources.store import Replace, Store, Upsert
-from quarterlight.sources.workspace import checkpointed, staged
+from quarterlight.sources.store import Replace, Store
+from quarterlight.sources.workspace import staged
 
 DIMENSIONS = {
     INSTRUMENTS: SurrogateId("instrument_id", INSTRUMENT),
@@ -34,20 +22,7 @@ DIMENSIONS = {
 }
 
 
-def parent_of(table: str) -> str | None:
-    """The dimension that each row of a table refers to."""
-    if table == INSTRUMENTS:
-        return None
-    return PERIODS if table in STATEMENT_TYPES else INSTRUMENTS
-
-
-def with_instrument_id(rows: DataFrame, store: Store) -> DataFrame:
-    """Tie rows to the store's instruments."""
-    surrogate = DIMENSIONS[INSTRUMENTS]
-    return surrogate.refer(rows, surrogate.exceptions(store[INSTRUMENTS]) if INSTRUMENTS in store else None)
-
-
-def build_core(raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES, run: str | None = None) -> list[str]:
+def build_core(raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES, run: Run = None) -> list[str]:
     """Build core tables from the raw tables, each wholly or not at all, and return those that were built.
 
     Tables with the same parent are built concurrently. Under the name of an earlier ``run``, the tables that it
@@ -56,94 +31,49 @@ def build_core(raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES, r
 
     def build(table: str, exceptions: DataFrame | None) -> None:
         rows = DIMENSIONS[table].assign(derived[table]) if table in DIMENSIONS else derived[table]
-        store.commit(Replace(table, _tied_to_parent(table, rows, exceptions)), notes={f"built.{table}": run})
+        store.commit(Replace(table, tied_to_parent(table, rows, exceptions)), notes=finished_by(run, table))
 
-    pending = [table for table in tables if run is None or store.note(f"built.{table}") != run]
-    with _derived_tables(raw, pending) as derived:
-        for parent, children in _in_dependency_order(pending):
+    pending = [table for table in tables if not is_finished(store, table, run)]
+    with derived_tables(raw, pending) as derived:
+        for parent, children in in_dependency_order(pending):
             exceptions = DIMENSIONS[parent].exceptions(store[parent]) if parent in store else None
             map_concurrently(store.spark, partial(build, exceptions=exceptions), children)
     return pending
 
 
-def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES) -> None:
-    """Merge newly loaded raw rows into stored core tables, in one commit; the result equals a full rebuild.
-
-    Only rows that are new or outrank the stored one are written, so merging the same rows again changes nothing.
-    Instruments and periods keep their ids.
-    """
-
-    def winners(table: str, exceptions: DataFrame | None) -> DataFrame:
-        key, stored = key_of(table), store[table]
-        versions = stored.select(*key, *version_of(table))
-        rows = newer_than_stored(checkpointed(derived[table]), versions, key, newest_first(table))
-        if table in DIMENSIONS:
-            rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), stored))
-        return _tied_to_parent(table, rows, exceptions)
-
-    store.require(tables)
-    changed: dict[str, DataFrame] = {}
-    with _derived_tables(new_raw, tables) as derived:
-        for parent, children in _in_dependency_order(tables):
-            members = [source[parent] for source in (store, changed) if parent in source]
-            exceptions = DIMENSIONS[parent].exceptions(union_all(members)) if members else None
-            merged = map_concurrently(store.spark, partial(winners, exceptions=exceptions), children)
-            changed.update(zip(children, merged))
-    store.commit(*[Upsert(table, rows, key_of(table)) for table, rows in changed.items()])
-
-
-def value_count(statements: DataFrame) -> Column:
-    """The number of measures that have a value in a row of a stored statement table."""
-    measures = [quoted(name) for name, data_type in statements.dtypes if data_type == "double"]
-    return F.expr(f"size(array_compact(array({', '.join(measures)})))").alias("value_count")
-
-
-def summarize_core(store: Store, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
-    """Per stored table its rows, instruments, first and last date and, for statements, its measure values."""
-
-    def figures(table: str) -> DataFrame:
-        rows = store[table]
-        day = next((F.col(name) for name in key_of(table) if name.endswith("_date")), F.lit(None).cast("date"))
-        values = value_count(rows) if table in STATEMENT_TYPES else F.lit(0).alias("value_count")
-        return rows.select(F.lit(table).alias("table_name"), *INSTRUMENT, day.alias("day"), values)
-
-    totals = (
-        union_all(map(figures, tables))
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*INSTRUMENT).alias("instrument_count"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            F.sum("value_count").alias("value_count"),
-        )
-    )
-    names = literal_table(store.spark, [(table,) for table in tables], "table_name string")
-    return (
-        names.join(totals, "table_name", "left")
-        .fillna(0)
-        .withColumn("value_count", F.when(F.col("table_name").isin(STATEMENT_TYPES), F.col("value_count")))
-    )
-
-
 @contextmanager
-def _derived_tables(raw: Tables, tables: Sequence[str]) -> Iterator[Tables]:
+def derived_tables(raw: Tables, tables: Sequence[str]) -> Iterator[Mapping[str, DataFrame]]:
     """The tables as they follow from the raw rows. Several statement tables share one scan of the payloads."""
     core = DerivedCore(raw)
     kinds = [table for table in tables if table in STATEMENT_TYPES]
     if len(kinds) < 2:
-        yield core
+        yield {table: core[table] for table in tables}
         return
     measures = core.measure_map.only_types(kinds)
     with staged(current_statements(raw["raw_statement"], measures), ["statement_type"]) as current:
         yield {table: statement_table(current, measures, table) if table in kinds else core[table] for table in tables}
 
 
-def _in_dependency_order(tables: Sequence[str]) -> list[tuple[str | None, list[str]]]:
+def parent_of(table: str) -> str | None:
+    """The dimension that each row of a table refers to."""
+    if table == INSTRUMENTS:
+        return None
+    return PERIODS if table in STATEMENT_TYPES else INSTRUMENTS
+
+
+def in_dependency_order(tables: Sequence[str]) -> list[tuple[str | None, list[str]]]:
+    """The tables grouped by their parent, parents before their children."""
     levels = [(parent, [table for table in tables if parent_of(table) == parent]) for parent in [None, *DIMENSIONS]]
     return [(parent, children) for parent, children in levels if children]
 
 
-def _tied_to_parent(table: str, rows: DataFrame, exceptions: DataFrame | None) -> DataFrame:
+def tied_to_parent(table: str, rows: DataFrame, exceptions: DataFrame | None) -> DataFrame:
+    """Add the id of each row's instrument or reporting period, given the ``exceptions`` of that dimension."""
     parent = parent_of(table)
     return DIMENSIONS[parent].refer(rows, exceptions) if parent else rows
+
+
+def with_instrument_id(rows: DataFrame, store: Store) -> DataFrame:
+    """Tie rows to the store's instruments."""
+    surrogate = DIMENSIONS[INSTRUMENTS]
+    return surrogate.refer(rows, surrogate.exceptions(store[INSTRUMENTS]) if INSTRUMENTS in store else None)

@@ -8,7 +8,10 @@ from quarterlight.plans.core.tables import PROFILE_DATES, PROFILE_DOUBLES
 from quarterlight.plans.load.expected_sql import HEADER_VERDICTS, RAW_PRICES
 
 PERIOD_KEY = "exchange_code, ticker, report_date, period_type"
-IS_OLD = """source_file_id IN (SELECT source_file_id FROM source_file WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')"""
+
+IS_OLD = """
+source_file_id IN (SELECT source_file_id FROM source_file WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+"""
 
 DATED_STATEMENTS = """
 SELECT * FROM (SELECT *, lower(period) AS period_type FROM raw_statement)
@@ -78,8 +81,9 @@ def measure_values_sql(statements: str) -> str:
 def statement_table_sql(statement_type: str, measures: Sequence[str] = ()) -> str:
     """The current statements of a type with a column for each of the measures, by default all mapped ones."""
     values = measure_values_sql(f"SELECT * FROM ({CURRENT_STATEMENTS}) WHERE statement_type = '{statement_type}'")
-    chosen = f"IN ({', '.join(map(repr, measures))})" if measures else ""
-    return f"PIVOT ({values}) ON measure {chosen} USING max(value) GROUP BY {PERIOD_KEY}"
+    mapped = f"SELECT DISTINCT measure FROM measure_map WHERE statement_type = '{statement_type}'"
+    chosen = ", ".join(map(repr, measures)) or mapped
+    return f"PIVOT ({values}) ON measure IN ({chosen}) USING max(value) GROUP BY {PERIOD_KEY}"
 
 
 INCOME_STATEMENTS = statement_table_sql("income_statement")

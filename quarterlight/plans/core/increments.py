@@ -1,17 +1,25 @@
-"""Bringing core tables up to date with later loads, and telling what changed."""
+"""Bringing stored core tables up to date with later loads. Either way the result equals a full rebuild.
 
-from collections.abc import Sequence
+``merge_core`` needs only the new raw rows, and suits loads that add. ``resync_core`` redoes whole instruments,
+and suits loads that replace files: when a current version is deleted, an older one returns or the key vanishes.
+Both write only what changed, in one commit, and instruments and periods keep their ids.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.parsing import CELL_DECIMAL
-from quarterlight.market import PRICES, TRADING_DAY
-from quarterlight.operators.joins import broadcast_if_small, semi_join
-from quarterlight.plans.core.build import with_instrument_id
-from quarterlight.plans.core.tables import daily_prices
-from quarterlight.sources.folder import Tables
+from quarterlight.market import INSTRUMENT
+from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.versions import newer_than_stored
+from quarterlight.plans.core.build import DIMENSIONS, derived_tables, in_dependency_order, tied_to_parent
+from quarterlight.plans.core.tables import CORE_TABLES, key_of, newest_first, version_of
+from quarterlight.plans.progress import Run, finished_by
+from quarterlight.session import map_concurrently
+from quarterlight.sources.folder import MatchingRows, Tables
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Delete, Store, Upsert
 from quarterlight.sources.workspace import checkpointed
@@ -19,54 +27,71 @@ from quarterlight.sources.workspace import checkpointed
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-class _RawRowsOfFiles:
-    """A view of the raw tables that keeps, or leaves out, the rows of some source files."""
-
-    def __init__(self, raw: Tables, file_ids: DataFrame, how: str):
-        self._raw, self._file_ids, self._how = raw, file_ids, how
-
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = self._raw[name]
-        return rows.join(self._file_ids, "source_file_id", self._how) if name in RAW_IDS else rows
-
-
 def split_by_load_time(raw: Tables, cutoff: datetime) -> tuple[Tables, Tables]:
     """The raw rows whose file was loaded before the cutoff, and all others, also those whose file is unknown."""
     old_files = raw["source_file"].where(F.col("loaded_at") < F.lit(cutoff)).select("source_file_id")
     old_files = broadcast_if_small(old_files)
-    return _RawRowsOfFiles(raw, old_files, "left_semi"), _RawRowsOfFiles(raw, old_files, "left_anti")
+    return MatchingRows(raw, old_files), MatchingRows(raw, old_files, inverted=True)
 
 
-def with_merge_action(after: DataFrame, before: DataFrame, key: Sequence[str], raw_id: str) -> DataFrame:
-    """The merged rows, each marked ``inserted``, ``updated`` or ``kept``."""
-    action = (
-        F.when(F.isnull("_before"), "inserted").when(F.col("_before") != F.col(raw_id), "updated").otherwise("kept")
+def changed_instruments(before: Tables, after: Tables, raw_tables: Sequence[str] = tuple(RAW_IDS)) -> DataFrame:
+    """The instruments that lost or gained raw rows between two states of a store, found by their source files."""
+    loads = union_all(state["source_file"].select("source_file_id") for state in (before, after))
+    in_one_state = loads.groupBy("source_file_id").count().where("count = 1").drop("count")
+    rows = union_all(
+        state[table].select(*INSTRUMENT, "source_file_id") for state in (before, after) for table in raw_tables
     )
-    earlier = before.select(*key, F.col(raw_id).alias("_before"))
-    return after.join(earlier, list(key), "left").withColumn("action", action).drop("_before")
+    return checkpointed(semi_join(rows, checkpointed(in_one_state)).select(INSTRUMENT).distinct())
 
 
-def resync_prices(raw_prices: DataFrame, store: Store, instruments: DataFrame) -> DataFrame:
-    """Rebuild the stored prices of some instruments from their raw rows; list the days added, removed or repriced.
+def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES) -> None:
+    """Merge newly loaded raw rows into the stored tables. Merging the same rows again changes nothing."""
 
-    This follows an import that replaced files. A merge would not do: when a day's current version is deleted,
-    an older one returns or the day vanishes.
-    """
-    instruments = checkpointed(instruments)
-    stored = semi_join(store[PRICES], instruments).selectExpr(
-        *TRADING_DAY, "raw_price_id AS old_id", "adj_close AS old_adj_close"
-    )
-    rebuilt = daily_prices(semi_join(raw_prices, instruments))
-    moved = checkpointed(rebuilt.join(stored, TRADING_DAY, "full").where("NOT (old_id <=> raw_price_id)"))
-    bars = with_instrument_id(moved.where("raw_price_id IS NOT NULL").drop("old_id", "old_adj_close"), store)
-    store.commit(
-        Delete(PRICES, moved.where("raw_price_id IS NULL").select(TRADING_DAY)), Upsert(PRICES, bars, TRADING_DAY)
-    )
-    return moved.selectExpr(
-        *TRADING_DAY,
-        """CASE WHEN old_id IS NULL THEN 'added'
-                WHEN raw_price_id IS NULL THEN 'removed'
-                WHEN NOT (old_adj_close <=> adj_close) THEN 'repriced' END AS change_type""",
-        f"CAST(old_adj_close AS {CELL_DECIMAL}) AS old_adj_close",
-        f"CAST(adj_close AS {CELL_DECIMAL}) AS new_adj_close",
-    ).where("change_type IS NOT NULL")
+    def winners(table: str, incoming: DataFrame) -> DataFrame:
+        return newer_than_stored(incoming, _versions(table, store[table]), key_of(table), newest_first(table))
+
+    store.commit(*_upserts(new_raw, store, tables, winners))
+
+
+def resync_core(
+    raw: Tables, store: Store, instruments: DataFrame, tables: Sequence[str] = CORE_TABLES, run: Run = None
+) -> None:
+    """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes."""
+    touched = broadcast_if_small(instruments)
+    deletes: list[Delete] = []
+
+    def differing(table: str, rebuilt: DataFrame) -> DataFrame:
+        key, version = key_of(table), F.struct(*version_of(table)).alias("_version")
+        stored = MatchingRows(store, touched)[table].select(*key, version)
+        deletes.append(Delete(table, stored.join(rebuilt, key, "left_anti").select(key)))
+        compared = rebuilt.join(stored, key, "left")
+        return compared.where(~version.eqNullSafe(F.col("_version"))).drop("_version")
+
+    upserts = _upserts(MatchingRows(raw, touched), store, tables, differing)
+    store.commit(*deletes, *upserts, notes=finished_by(run, *tables))
+
+
+def _versions(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*key_of(table), *version_of(table))
+
+
+def _upserts(
+    raw: Tables, store: Store, tables: Sequence[str], to_write: Callable[[str, DataFrame], DataFrame]
+) -> list[Upsert]:
+    """Derive the tables from some raw rows, pick the rows ``to_write`` of each, and give those their ids."""
+
+    def identified(table: str, exceptions: DataFrame | None) -> DataFrame:
+        rows = to_write(table, checkpointed(derived[table]))
+        if table in DIMENSIONS:
+            rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), store[table]))
+        return tied_to_parent(table, rows, exceptions)
+
+    store.require(tables)
+    changed: dict[str, DataFrame] = {}
+    with derived_tables(raw, tables) as derived:
+        for parent, children in in_dependency_order(tables):
+            members = [source[parent] for source in (store, changed) if parent in source]
+            exceptions = DIMENSIONS[parent].exceptions(union_all(members)) if members else None
+            rows = map_concurrently(store.spark, partial(identified, exceptions=exceptions), children)
+            changed.update(zip(children, rows))
+    return [Upsert(table, rows, key_of(table)) for table, rows in changed.items()]

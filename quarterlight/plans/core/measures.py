@@ -3,17 +3,27 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.functions import json_text
 from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import strict_double
+from quarterlight.sources import files
+from quarterlight.sources.delimited import read_csv
 
 # The map is configuration and decides the columns of a plan, so it is read before planning, up to this size.
 MAX_MAP_ROWS = 20_000
 
 
+def read_measure_map(spark: SparkSession, path: str) -> DataFrame:
+    """The configuration table from a Parquet table or a CSV file with a header."""
+    files.require(spark, path, "measure map")
+    table = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv(spark, path)
+    return table.select("statement_type", "payload_key", "measure", F.col("priority").cast("int"))
+
+
 @dataclass(frozen=True)
 class MeasureMap:
     """Per statement type and measure, the payload keys to try in turn. Measures keep the order of the table."""
@@ -25,7 +35,7 @@ class MeasureMap:
         """Read the configuration table, which has a row per statement type and payload key."""
         rows = table.select("statement_type", "measure", "priority", "payload_key").take(MAX_MAP_ROWS + 1)
         if len(rows) > MAX_MAP_ROWS:
-            raise ValueError(f"the measure map has more than {MAX_MAP_ROWS} rows")
+            raise InvalidInputError(f"the measure map has more than {MAX_MAP_ROWS} rows")
         keys: dict[str, dict[str, list[str]]] = {}
         for row in rows:
             keys.setdefault(row.statement_type, {})[row.measure] = []

@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterlight.market import PERIOD, PRICES, PROFILE, STATEMENT, STATEMENT_TYPES, TRADING_DAY
-from quarterlight.operators.joins import union_all
-from quarterlight.plans.core import companies, increments
-from quarterlight.plans.core.build import DIMENSIONS, build_core, merge_core, summarize_core, value_count
-from quarterlight.plans.core.increments import DEFAULT_CUTOFF
+from quarterlight.market import PRICES, PROFILE, STATEMENT, STATEMENT_TYPES, TRADING_DAY
+from quarterlight.operators.joins import semi_join
+from quarterlight.plans.core import companies, increments, reports
+from quarterlight.plans.core.build import DIMENSIONS, build_core
+from quarterlight.plans.core.increments import DEFAULT_CUTOFF, merge_core
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS, instruments, measure_facts, version_of
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
@@ -21,7 +20,7 @@ def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all 15 core tables, and report what each holds."""
     store = Store.fresh(spark, "core")
     build_core(TableFolder(spark, data_dir), store)
-    return summarize_core(store)
+    return reports.summarize_core(store)
 
 
 def core_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -124,22 +123,17 @@ def price_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_
     before = store[PRICES]
     merge_core(new, store, [PRICES])
     after = store[PRICES].select(*TRADING_DAY, "raw_price_id", "close", "adj_close", "volume")
-    return increments.with_merge_action(after, before, TRADING_DAY, "raw_price_id")
+    return reports.with_merge_action(after, before, TRADING_DAY, "raw_price_id")
 
 
 def statement_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store the statements and periods loaded before the cutoff, merge the later ones in, and show the outcome."""
     old, new = increments.split_by_load_time(TableFolder(spark, data_dir), cutoff)
     store = Store.fresh(spark, "core")
-
-    def stored(kind: str) -> DataFrame:
-        rows = store[kind]
-        return rows.select(F.lit(kind).alias("statement_type"), *PERIOD, "raw_statement_id", value_count(rows))
-
     build_core(old, store, [PERIODS, *STATEMENT_TYPES])
-    before = union_all(map(stored, STATEMENT_TYPES))
+    before = reports.stored_statements(store)
     merge_core(new, store, [PERIODS, *STATEMENT_TYPES])
-    return increments.with_merge_action(union_all(map(stored, STATEMENT_TYPES)), before, STATEMENT, "raw_statement_id")
+    return reports.with_merge_action(reports.stored_statements(store), before, STATEMENT, "raw_statement_id")
 
 
 def price_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +142,11 @@ def price_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.fresh(spark, "core")
     store.adopt(folder, RAW_STORE_TABLES)
     build_core(store, store, [PRICES])
+    before = store[PRICES]
     batch = import_sheets(folder.spread("sheet_file"), store, data_dir)
-    return increments.resync_prices(store["raw_price_daily"], store, batch.touched_instruments("raw_price_daily"))
+    touched = increments.changed_instruments(batch.before, batch.after, ["raw_price_daily"])
+    increments.resync_core(store, store, touched, [PRICES])
+    return reports.price_changes(semi_join(before, touched), semi_join(store[PRICES], touched))
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,17 @@ from quarterlight.operators.joins import union_all
 from quarterlight.plans.core import tables
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS
-from quarterlight.sources.folder import Tables
+from quarterlight.sources.folder import MatchingRows, Tables
 from quarterlight.sources.schemas import RAW_IDS
-from quarterlight.sources.store import Store
 
 
-class CoreTables(Tables, Protocol):
-    """The core tables by name, and two questions that have cheaper answers than reading them whole."""
+class CoreTables(Protocol):
+    """The core tables by name, and the questions that have cheaper answers than reading them whole."""
+
+    def __getitem__(self, table: str) -> DataFrame: ...
+
+    def of_instruments(self, instruments: DataFrame) -> "CoreTables":
+        """The same tables, cut to some instruments."""
 
     def is_empty(self, table: str) -> bool:
         """Whether a table is missing or has no rows."""
@@ -30,12 +34,16 @@ class CoreTables(Tables, Protocol):
 class StoredCore:
     """The core tables that ``build_core`` has written to a store."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Tables):
         self.store = store
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.store[table]
 
+    def of_instruments(self, instruments: DataFrame) -> "StoredCore":
+        """The stored rows of some instruments."""
+        return StoredCore(MatchingRows(self.store, instruments))
+
     def is_empty(self, table: str) -> bool:
         """Whether a table is missing or has no rows."""
         return table not in self.store or self.store[table].isEmpty()
@@ -76,6 +84,10 @@ class DerivedCore:
             return tables.statement_table(current, measures, table)
         raise KeyError(f"no core table is called {table}")
 
+    def of_instruments(self, instruments: DataFrame) -> "DerivedCore":
+        """The tables that follow from the raw rows of some instruments."""
+        return DerivedCore(MatchingRows(self.raw, instruments))
+
     def is_empty(self, table: str) -> bool:
         """Answered from the first usable raw row, without building the table."""
         if table == INSTRUMENTS:

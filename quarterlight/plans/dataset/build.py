@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlight.errors import EmptyCoreError
 from quarterlight.market import INSTRUMENT, PERIOD, PRICES, PROFILE, REPORT
 from quarterlight.operators.joins import semi_join
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS
@@ -10,13 +11,15 @@ from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset import features
 from quarterlight.plans.dataset.labels import LABEL_COLUMNS, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
+from quarterlight.plans.progress import Run, finished_by
 from quarterlight.session import map_concurrently
 from quarterlight.sources.delimited import csv_export
-from quarterlight.sources.store import Store
+from quarterlight.sources.store import Replace, Store
 from quarterlight.sources.workspace import checkpointed
 
 DATASET = "dataset"
 DATASET_CSV = "dataset_csv"
+SETTINGS_NOTE = "dataset.settings"
 
 _COMPANY = [*INSTRUMENT, "sector", "industry"]
 _PERIOD_DETAILS = ["period_label", "fiscal_year", "currency"]
@@ -36,10 +39,6 @@ INPUT_TABLES = [INSTRUMENTS, PROFILE, PERIODS, PRICES, *features.FEATURE_MEASURE
 REQUIRED_TABLES = [INSTRUMENTS, PERIODS, PRICES, "income_statement", "multiples"]
 
 
-class EmptyCoreError(RuntimeError):
-    """The dataset was asked for before the core tables were filled."""
-
-
 def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
     """One row per report of a large company that has a return, with the ``DATASET_COLUMNS``.
 
@@ -58,21 +57,22 @@ def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings(
 
 
 def export_dataset(
-    core: CoreTables, store: Store, settings: DatasetSettings = DatasetSettings(), run: str | None = None
+    core: CoreTables, store: Store, settings: DatasetSettings = DatasetSettings(), run: Run = None
 ) -> int:
     """Store the dataset as a table and as ordered CSV, in place of earlier ones, and return its number of rows."""
     emptiness = map_concurrently(store.spark, core.is_empty, REQUIRED_TABLES)
     if empty := [table for table, is_empty in zip(REQUIRED_TABLES, emptiness) if is_empty]:
         raise EmptyCoreError(f"core tables without rows: {', '.join(empty)}")
-    store.put(DATASET, build_dataset(core, settings))
+    notes = {**finished_by(run, DATASET), **finished_by(None, DATASET_CSV), SETTINGS_NOTE: settings.as_json()}
+    store.commit(Replace(DATASET, build_dataset(core, settings)), notes=notes)
     return export_csv(store, run)
 
 
-def export_csv(store: Store, run: str | None = None) -> int:
+def export_csv(store: Store, run: Run = None) -> int:
     """Publish the stored dataset as CSV, ordered by exchange, ticker and date, and return its number of rows."""
     dataset = store[DATASET]
     row_count = dataset.count()
-    notes = {f"built.{DATASET}": run, f"{DATASET_CSV}.rows": row_count}
+    notes = {**finished_by(run, DATASET_CSV), f"{DATASET_CSV}.rows": row_count}
     store.commit(csv_export(DATASET_CSV, dataset.orderBy(REPORT)), notes=notes)
     return row_count
 

@@ -33,16 +33,21 @@ def report_versions(raw_statements: DataFrame, settings: DatasetSettings) -> Dat
 
 
 def reports_to_label(raw_statements: DataFrame, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+    """The distinct ``report_versions``."""
     return report_versions(raw_statements, settings).distinct()
 
 
+def with_holding(reports: DataFrame, days: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """Add the priced days on which a report's share is ``bought`` and ``sold``, as structs; null while missing."""
+    public_from = F.date_add("report_date", settings.entry_lag_days)
+    steps = {"bought": 0, "sold": settings.horizon}
+    return look_ahead(reports, public_from, days, F.col("trade_date"), INSTRUMENT, steps)
+
+
 def with_forward_return(
     reports: DataFrame, prices: DataFrame, settings: DatasetSettings = DatasetSettings()
 ) -> DataFrame:
-    """Add entry, exit, return and entry quarter to every report; each is null while its price is missing."""
-    public_from = F.date_add("report_date", settings.entry_lag_days)
-    steps = {"bought": 0, "sold": settings.horizon}
-    held = look_ahead(reports, public_from, priced_days(prices), F.col("trade_date"), INSTRUMENT, steps)
+    """Add the ``LABEL_COLUMNS`` to every report; each is null while its price is missing."""
     label = {
         "entry_trade_date": F.col("bought.trade_date"),
         "entry_adj_close": F.col("bought.adj_close"),
@@ -51,7 +56,7 @@ def with_forward_return(
         "target_return": growth(F.col("sold.adj_close"), F.col("bought.adj_close")),
         "entry_quarter": F.trunc("bought.trade_date", "quarter"),
     }
-    return held.withColumns(label).drop(*steps)
+    return with_holding(reports, priced_days(prices), settings).withColumns(label).drop("bought", "sold")
 
 
 def horizon_sweep(reports: DataFrame, prices: DataFrame, lags: Sequence[int], horizons: Sequence[int]) -> DataFrame:

@@ -15,6 +15,7 @@ from quarterlight.plans.dataset.refresh import compare_datasets, refresh_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
+from quarterlight.sources.workspace import checkpointed
 
 DEFAULTS = DatasetSettings()
 
@@ -41,7 +42,7 @@ def refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOF
     old, new = split_by_load_time(raw, cutoff)
     store = Store.fresh(spark, "dataset")
     before = store.put(DATASET, build.build_dataset(DerivedCore(old)))
-    refresh_dataset(raw, instruments_in(new), store)
+    refresh_dataset(DerivedCore(raw), checkpointed(instruments_in(new)), store)
     return compare_datasets(before, store[DATASET])
 
 

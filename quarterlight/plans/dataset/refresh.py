@@ -1,66 +1,69 @@
 """Bringing a stored dataset up to date. Its rows depend on their own instrument only, so only those are redone."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterlight.errors import InvalidInputError
 from quarterlight.market import INSTRUMENT, REPORT
 from quarterlight.operators.joins import broadcast_if_small
-from quarterlight.plans.core.views import DerivedCore
-from quarterlight.plans.dataset.build import DATASET, build_dataset
+from quarterlight.plans.core.views import CoreTables
+from quarterlight.plans.dataset.build import DATASET, SETTINGS_NOTE, build_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
-from quarterlight.sources.folder import Tables
-from quarterlight.sources.schemas import RAW_IDS
+from quarterlight.plans.progress import Run, finished_by
 from quarterlight.sources.store import Delete, Store, Upsert
 from quarterlight.sources.workspace import checkpointed
 
-_LABEL = "struct(entry_trade_date, entry_adj_close, target_trade_date, target_adj_close)"
+_HOLDING = ["entry_trade_date", "entry_adj_close", "target_trade_date", "target_adj_close"]
+
+
+def can_refresh(store: Store, settings: DatasetSettings) -> bool:
+    """Not under other settings than it was built with, nor if new instruments could push others out of scope."""
+    same_settings = store.note(SETTINGS_NOTE) in (None, settings.as_json())
+    return DATASET in store and same_settings and settings.max_instruments is None
 
 
 def refresh_dataset(
-    raw: Tables, instruments: DataFrame, store: Store, settings: DatasetSettings = DatasetSettings()
+    core: CoreTables,
+    instruments: DataFrame,
+    store: Store,
+    settings: DatasetSettings = DatasetSettings(),
+    run: Run = None,
 ) -> None:
-    """Rebuild some instruments from all their raw rows and apply the inserts, updates and deletes in one commit."""
-    if settings.max_instruments is not None:
-        raise ValueError("a dataset that is limited to its first instruments can only be built anew")
-    touched = broadcast_if_small(checkpointed(instruments))
-    their_rows = {table: raw[table].join(touched, INSTRUMENT, "left_semi") for table in RAW_IDS}
-    rebuilt = build_dataset(DerivedCore({**their_rows, "measure_map": raw["measure_map"]}), settings)
+    """Rebuild some instruments from current core tables, and apply the inserts, updates and deletes in one commit."""
+    if not can_refresh(store, settings):
+        raise InvalidInputError("only a whole dataset that was built with the same settings can be refreshed")
+    touched = broadcast_if_small(instruments)
+    rebuilt = build_dataset(core.of_instruments(touched), settings)
     stored = store[DATASET].join(touched, INSTRUMENT, "left_semi")
-    whole_row = f"struct({', '.join(rebuilt.columns)})"
-    differences = checkpointed(
-        rebuilt.selectExpr(*REPORT, f"{whole_row} AS new")
-        .join(stored.selectExpr(*REPORT, f"{whole_row} AS old"), REPORT, "full")
-        .where("NOT (old <=> new)")
-        .drop("old")
-    )
+    differences = checkpointed(_paired(stored, rebuilt).where(~_agree_in(rebuilt.columns)).drop("old"))
     store.commit(
         Delete(DATASET, differences.where("new IS NULL").select(REPORT)),
         Upsert(DATASET, differences.where("new IS NOT NULL").select("new.*"), REPORT),
+        notes=finished_by(run, DATASET),
     )
 
 
 def compare_datasets(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per report in either dataset, whether it was added, removed or relabeled, with both returns and sizes."""
+    action = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(_agree_in(_HOLDING), "same_label")
+        .otherwise("relabeled")
+    )
+    shown = [(side, name) for name in ("target_return", "market_cap") for side in ("old", "new")]
+    figures = [F.col(side)[name].alias(f"{side}_{name}") for side, name in shown]
+    return _paired(before, after).select(*REPORT, action.alias("action"), *figures)
 
-    def side(dataset: DataFrame, name: str) -> DataFrame:
-        return dataset.selectExpr(
-            *REPORT,
-            f"{_LABEL} AS {name}_label",
-            f"target_return AS {name}_target_return",
-            f"market_cap AS {name}_market_cap",
-        )
 
-    return (
-        side(before, "old")
-        .join(side(after, "new"), REPORT, "full")
-        .selectExpr(
-            *REPORT,
-            """CASE WHEN old_label IS NULL THEN 'added'
-                    WHEN new_label IS NULL THEN 'removed'
-                    WHEN old_label = new_label THEN 'same_label'
-                    ELSE 'relabeled' END AS action""",
-            "old_target_return",
-            "new_target_return",
-            "old_market_cap",
-            "new_market_cap",
-        )
-    )
+def _paired(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per report the whole rows ``old`` and ``new``, either null where its dataset lacks the report."""
+    old, new = before.selectExpr(*REPORT, "struct(*) AS old"), after.selectExpr(*REPORT, "struct(*) AS new")
+    return old.join(new, REPORT, "full")
+
+
+def _agree_in(columns: Sequence[str]) -> Column:
+    """Compared one by one, because an import may have widened the prices, and Spark doesn't widen within structs."""
+    return F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in columns))

@@ -1,8 +1,11 @@
 """The parameters of the dataset."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.market import EXCHANGES, PERIOD_TYPES
 
 
@@ -15,7 +18,7 @@ class DatasetSettings:
     """
 
     period_type: str = "quarterly"
-    exchanges: tuple[str, ...] = tuple(EXCHANGES)
+    exchanges: Sequence[str] = tuple(EXCHANGES)
     history_start: date = date(2009, 1, 1)
     first_report_date: date = date(2010, 1, 1)
     entry_lag_days: int = 60
@@ -26,6 +29,10 @@ class DatasetSettings:
 
     def __post_init__(self):
         if self.period_type not in PERIOD_TYPES:
-            raise ValueError(f"period_type must be one of {', '.join(PERIOD_TYPES)}")
+            raise InvalidInputError(f"period_type must be one of {', '.join(PERIOD_TYPES)}")
         if self.entry_lag_days < 0 or self.horizon < 1:
-            raise ValueError("entry_lag_days must not be negative and horizon must be at least 1")
+            raise InvalidInputError("entry_lag_days must not be negative and horizon must be at least 1")
+
+    def as_json(self) -> str:
+        """The settings as they are recorded with a stored dataset."""
+        return json.dumps(asdict(self), default=str)

@@ -1,22 +1,31 @@
-"""From the raw tables through core tables and the dataset to the ensemble's test predictions, in one run."""
+"""Jobs that span stages: from raw tables to predictions, and from new loads to an up-to-date dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.market import REPORT
 from quarterlight.plans.core.build import build_core
-from quarterlight.plans.core.views import StoredCore
-from quarterlight.plans.dataset.build import DATASET, DATASET_CSV, INPUT_TABLES, export_dataset
+from quarterlight.plans.core.increments import changed_instruments, resync_core
+from quarterlight.plans.core.tables import CORE_TABLES
+from quarterlight.plans.core.views import DerivedCore, StoredCore
+from quarterlight.plans.dataset.build import (
+    DATASET,
+    DATASET_CSV,
+    INPUT_TABLES,
+    build_dataset,
+    export_csv,
+    export_dataset,
+)
+from quarterlight.plans.dataset.refresh import can_refresh, compare_datasets, refresh_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
+from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.plans.model.training import PREDICTIONS, train_and_report
+from quarterlight.plans.progress import is_finished, last_run
 from quarterlight.sources.folder import TableFolder, Tables
+from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Store
 
 
-class TooFewRowsError(RuntimeError):
-    """The dataset has too few labelled rows to train on."""
-
-
 def run_stages(
     raw: Tables,
     store: Store,
@@ -29,17 +38,53 @@ def run_stages(
     Each stage commits its outputs together with the run's name, so after a stop the same call goes on from there.
     """
     build_core(raw, store, INPUT_TABLES, run)
-    if store.note(f"built.{DATASET}") != run:
+    if not is_finished(store, DATASET_CSV, run):
         export_dataset(StoredCore(store), store, dataset, run)
-    if store.note(f"built.{PREDICTIONS}") != run:
-        outcome = train_and_report(store.location(DATASET_CSV), store, model, run=run)
-        if not outcome.trained:
-            raise TooFewRowsError(f"only {outcome.train_rows} train and {outcome.test_rows} test rows")
+    if not is_finished(store, PREDICTIONS, run):
+        train_and_report(store.location(DATASET_CSV), store, model, run=run).require_trained()
     return store[PREDICTIONS]
 
 
+def catch_up(store: Store, settings: DatasetSettings = DatasetSettings()) -> None:
+    """Bring a store's core tables, dataset and CSV export up to date with its raw tables.
+
+    Every output records the version of the raw tables that it reflects, and only the instruments that imports
+    have touched since are redone. Outputs without such a version, or from another measure map or other settings,
+    are built anew. After a stop the same call goes on.
+    """
+    version = store.last_change([*RAW_IDS, "source_file", "measure_map"])
+
+    def stale_instruments(*outputs: str) -> DataFrame | None:
+        synced, *others = {last_run(store, output) for output in outputs}
+        if others or not isinstance(synced, int) or synced < store.last_change(["measure_map"]):
+            return None
+        return changed_instruments(store.as_of(synced), store)
+
+    if not all(is_finished(store, table, version) for table in CORE_TABLES):
+        if (instruments := stale_instruments(*CORE_TABLES)) is None:
+            build_core(store, store, run=version)
+        else:
+            resync_core(store, store, instruments, run=version)
+    if not can_refresh(store, settings) or (instruments := stale_instruments(DATASET)) is None:
+        export_dataset(StoredCore(store), store, settings, version)
+    elif not is_finished(store, DATASET_CSV, version):
+        refresh_dataset(StoredCore(store), instruments, store, settings, version)
+        export_csv(store, version)
+
+
 def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on a folder of raw tables, however few rows they yield, and give the test predictions."""
     store = Store.fresh(spark, "end-to-end")
     predictions = run_stages(TableFolder(spark, data_dir), store, "first", model=ModelSettings(min_split_rows=0))
     return predictions.select(*REPORT, "target_class", "target_return", "predicted_label", "predicted_probability")
+
+
+def sheets_to_dataset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the waiting sheets, replacing earlier loads, and show what that does to the rows of the dataset."""
+    folder = TableFolder(spark, data_dir)
+    store = Store.fresh(spark, "end-to-end")
+    store.adopt(folder, [*RAW_STORE_TABLES, "measure_map"])
+    before = store.put(DATASET, build_dataset(DerivedCore(store)))
+    batch = import_sheets(folder.spread("sheet_file"), store, data_dir)
+    refresh_dataset(DerivedCore(store), changed_instruments(batch.before, batch.after), store)
+    return compare_datasets(before, store[DATASET])

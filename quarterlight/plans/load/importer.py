@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.joins import broadcast_if_small, union_all
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
 from quarterlight.plans.load.sheets import ROUTE, inspected_sheets, path_order, route_files, sheet_rows
@@ -72,13 +72,6 @@ class ImportResult:
     before: Mapping[str, DataFrame]
     after: Mapping[str, DataFrame]
 
-    def touched_instruments(self, table: str) -> DataFrame:
-        """The instruments that lost or gained rows in a raw table."""
-        states = [self.before, self.after]
-        loads = _loads_of(self.files.where(WAS_STORED), union_all(state["source_file"] for state in states))
-        rows = union_all(state[table].select(*INSTRUMENT, "source_file_id") for state in states)
-        return semi_join(rows, checkpointed(loads)).select(INSTRUMENT).distinct()
-
 
 @dataclass(frozen=True)
 class _Batch:
@@ -220,12 +213,9 @@ def _outcome(reload: Reload, stop_index: int | None) -> Column:
     )
 
 
-def _loads_of(paths: DataFrame, source_files: DataFrame) -> DataFrame:
-    return source_files.join(paths, "file_path", "left_semi").select("source_file_id")
-
-
 def _removals(loading: DataFrame, source_files: DataFrame) -> list[Change]:
-    earlier = checkpointed(_loads_of(loading.where("outcome = 'replaced'"), source_files))
+    replaced = loading.where("outcome = 'replaced'")
+    earlier = checkpointed(source_files.join(replaced, "file_path", "left_semi").select("source_file_id"))
     return [Delete(name, earlier) for name in ["source_file", *RAW_IDS]]
 
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.classifier_metrics import predicted_label
 from quarterlight.plans.model.bounds import Bounds
@@ -61,7 +62,7 @@ class Ensemble:
         files.require(spark, f"{path}/{_DESCRIPTION}", "saved model")
         description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
         if description["features"] != FEATURES:
-            raise ValueError(f"the model in {path} was fitted on other features")
+            raise InvalidInputError(f"the model in {path} was fitted on other features")
 
         def forest(saved: dict) -> Forest:
             settings = ForestSettings(**saved["settings"])

@@ -70,8 +70,9 @@ FROM (SELECT unnest({FEATURES}) AS feature) LEFT JOIN train USING (feature) GROU
 """
 
 _PREPARED_CELLS = f"""
+WITH cells AS MATERIALIZED ({_SPLIT_CELLS}), bounds AS MATERIALIZED ({FEATURE_BOUNDS})
 SELECT line_no, split, target_class, feature, least(greatest(coalesce(value, median), lower_bound), upper_bound) AS value
-FROM ({_SPLIT_CELLS}) JOIN ({FEATURE_BOUNDS}) USING (feature)
+FROM cells JOIN bounds USING (feature)
 """
 
 PREPARED_MATRIX = f"""

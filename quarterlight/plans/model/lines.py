@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.functions.expressions import convert_columns, nested_literal
 from quarterlight.functions.parsing import strict_double
 from quarterlight.market import INSTRUMENT, REPORT
@@ -39,7 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     texts = read_csv(spark, path)
     needed = [*INSTRUMENT, *_DATES, "target_return", *_NUMBERS]
     if missing := [name for name in needed if name not in texts.columns]:
-        raise ValueError(f"the dataset {path} lacks the columns {', '.join(missing)}")
+        raise InvalidInputError(f"the dataset {path} lacks the columns {', '.join(missing)}")
     if "line_no" not in texts.columns:
         texts = with_positions(texts.select(needed), [], REPORT, "line_no")
     return typed_lines(texts)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.sources.schemas import FLAG_FEATURES, RANK_INPUTS
 
 RANK_FEATURES = [f"{name}_rank" for name in RANK_INPUTS]
@@ -50,6 +51,6 @@ class ModelSettings:
 
     def __post_init__(self):
         if not self.train_start <= self.train_end < self.test_start <= self.test_end:
-            raise ValueError("the train dates must lie before the test dates")
+            raise InvalidInputError("the train dates must lie before the test dates")
         if not 0 < self.tail_fraction <= 0.5:
-            raise ValueError("tail_fraction must lie above 0 and at most at 0.5")
+            raise InvalidInputError("tail_fraction must lie above 0 and at most at 0.5")

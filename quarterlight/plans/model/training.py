@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.errors import TooFewRowsError
 from quarterlight.functions.expressions import literal_table
 from quarterlight.market import REPORT
 from quarterlight.operators.classifier_metrics import METRICS, score_metrics
@@ -14,6 +15,7 @@ from quarterlight.plans.model.ensemble import Ensemble, feature_importance, with
 from quarterlight.plans.model.lines import read_lines
 from quarterlight.plans.model.matrix import prepare, ranked_tails, split_sizes, with_split
 from quarterlight.plans.model.settings import ModelSettings
+from quarterlight.plans.progress import Run, finished_by
 from quarterlight.sources import files
 from quarterlight.sources.delimited import csv_export
 from quarterlight.sources.store import Change, Export, Replace, Store
@@ -45,6 +47,11 @@ class TrainingOutcome:
     test_rows: int
     metrics: dict[str, dict[str, float | None]]
 
+    def require_trained(self) -> None:
+        """Fail if the run was refused."""
+        if not self.trained:
+            raise TooFewRowsError(f"too few rows to train: {self.train_rows} train and {self.test_rows} test rows")
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per model, with null metrics for one that wasn't measured."""
         status = "trained" if self.trained else "too_few_rows"
@@ -61,7 +68,7 @@ def train_and_report(
     store: Store,
     settings: ModelSettings = ModelSettings(),
     keep_model: bool = False,
-    run: str | None = None,
+    run: Run = None,
 ) -> TrainingOutcome:
     """Fit both forests, measure them and their blend on the test years, and publish all outputs together.
 
@@ -85,7 +92,7 @@ def train_and_report(
         importance_output(importance),
         Export(TRAINING_REPORT, lambda path: files.write_new_text(spark, f"{path}/{REPORT_FILE}", report)),
         *([ensemble_output(ensemble, store)] if keep_model and ensemble else []),
-        notes={f"built.{PREDICTIONS}": run},
+        notes=finished_by(run, PREDICTIONS),
     )
     return outcome
 

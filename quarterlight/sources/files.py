@@ -6,6 +6,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from quarterlight.errors import ConcurrentWriteError, MissingInputError
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -25,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names the missing input."""
     if not exists(spark, path):
-        raise FileNotFoundError(f"{what} not found: {path}")
+        raise MissingInputError(f"{what} not found: {path}")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -74,7 +76,7 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
     if system.exists(located) or not system.rename(draft, located):
-        raise FileExistsError(f"another writer has created {path}")
+        raise ConcurrentWriteError(f"another writer has created {path}")
 
 
 @contextmanager

@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from quarterlight.errors import MissingInputError
 from quarterlight.sources import files
 from quarterlight.sources.schemas import SCHEMAS
 
@@ -19,14 +21,30 @@ _AMPLE_TASKS = 32
 class Tables(Protocol):
     """Anything that gives a table by name: a ``TableFolder``, a ``Store`` or a plain dict."""
 
+    def __contains__(self, name: str) -> bool: ...
+
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
-class MissingTablesError(LookupError):
-    """A job was started before the tables it needs were made."""
+class MatchingRows:
+    """A view of tables that keeps the rows with one of ``keys`` or, if ``inverted``, all others.
+
+    A table without the key columns stays whole. Mark the keys with ``broadcast_if_small`` first.
+    """
+
+    def __init__(self, tables: Tables, keys: DataFrame, inverted: bool = False):
+        self._tables = tables
+        self._keys = keys
+        self._join_type = "left_anti" if inverted else "left_semi"
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
 
-    def __init__(self, root: str, names: Iterable[str]):
-        super().__init__(f"tables missing from {root}: {', '.join(names)}")
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._tables[name]
+        if not set(self._keys.columns) <= set(rows.columns):
+            return rows
+        return rows.join(self._keys, self._keys.columns, self._join_type)
 
 
 class TableFolder:
@@ -50,7 +68,7 @@ class TableFolder:
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if tables are missing."""
         if missing := [name for name in names if name not in self]:
-            raise MissingTablesError(self.root, missing)
+            raise MissingInputError(f"tables missing from {self.root}: {', '.join(missing)}")
 
     def spread(self, name: str) -> DataFrame:
         """The table, for a job that parses a lot per row.
@@ -70,11 +88,14 @@ class TableFolder:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gets."""
         self.require([name])
-        # By default Spark would pass over a file that is a week older than the newest.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, SCHEMAS[name], files_per_batch)
         if files.is_folder(self.spark, self.path(name)):
             return reader.parquet(self.path(name))
         # A stream takes a single file only in the form of a glob.
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark passes over one a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

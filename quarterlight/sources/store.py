@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterlight.operators.joins import MAX_BROADCAST_ROWS, union_all
+from quarterlight.errors import MissingInputError
+from quarterlight.operators.joins import hinted_by_size, union_all
 from quarterlight.session import map_concurrently
 from quarterlight.sources import files
-from quarterlight.sources.folder import MissingTablesError, TableFolder
+from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.workspace import new_folder
 
 # Once a table consists of more writes than this, its small recent ones are merged.
@@ -91,14 +92,14 @@ class _Part:
 
 
 class Store:
-    """The tables, exports and notes under one root folder, as of the last commit before it was opened or by it."""
+    """The tables, exports and notes under one root folder. Every commit gives it the next ``version``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.version = self._newest_version()
+        self.version = self._newest_version() if version is None else version
         self._publishing = threading.Lock()
-        self._manifest = {"tables": {}, "exports": {}, "notes": {}}
+        self._manifest = {"tables": {}, "changed_in": {}, "exports": {}, "notes": {}}
         if self.version:
             self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
 
@@ -107,6 +108,15 @@ class Store:
         """An empty store in the session's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
+    def as_of(self, version: int) -> "Store":
+        """The store as it was at an earlier version, for reading."""
+        return Store(self.spark, self.root, version)
+
+    def last_change(self, names: Sequence[str]) -> int:
+        """The latest version in which one of the tables changed."""
+        self.require(names)
+        return max(self._manifest["changed_in"][name] for name in names)
+
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"] or name in self._manifest["exports"]
 
@@ -118,7 +128,7 @@ class Store:
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if tables or exports are missing."""
         if missing := [name for name in names if name not in self]:
-            raise MissingTablesError(self.root, missing)
+            raise MissingInputError(f"tables missing from {self.root}: {', '.join(missing)}")
 
     def location(self, name: str) -> str:
         """The path of the current version of an export."""
@@ -147,9 +157,10 @@ class Store:
     def commit(self, *changes: Change, notes: Mapping[str, object] | None = None) -> None:
         """Write all changes concurrently, then publish them, in order and with the notes, in one step."""
         written = self._write_all(changes)
+        notes = {name: value for name, value in (notes or {}).items() if value != self.note(name)}
 
         def record(manifest: dict) -> None:
-            manifest["notes"].update(notes or {})
+            manifest["notes"].update(notes)
             for change, part in written:
                 if isinstance(change, Export):
                     manifest["exports"][change.name] = part.folder
@@ -193,13 +204,16 @@ class Store:
         return f"{self.root}/{name}/{part.folder}" if part.folder else part.adopted_path
 
     def _visible_rows(self, name: str, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(name, [part for part in parts if part.adds_rows])
-        for keys, key_rows in self._removals(name, parts[1:]):
+        last_removal = max((part.step for part in parts if part.key), default=0)
+        earlier = [part for part in parts if part.adds_rows and part.step < last_removal]
+        later = [part for part in parts if part.adds_rows and part.step >= last_removal]
+        pieces = [self._scan(name, some) for some in (earlier, later) if some]
+        for keys, key_rows in self._removals(name, parts[1:] if earlier else []):
             same_key = [f"stored.{column} = removed.{column}" for column in keys.columns if column != "_step"]
             hidden = F.expr(" AND ".join([*same_key, "stored._step < removed._step"]))
-            removed = F.broadcast(keys) if key_rows <= MAX_BROADCAST_ROWS else keys.hint("merge")
-            rows = rows.alias("stored").join(removed.alias("removed"), hidden, "left_anti")
-        return rows.drop("_step")
+            removed = hinted_by_size(keys, key_rows)
+            pieces[0] = pieces[0].alias("stored").join(removed.alias("removed"), hidden, "left_anti")
+        return union_all(pieces).drop("_step")
 
     def _removals(self, name: str, parts: Sequence[_Part]) -> list[tuple[DataFrame, int]]:
         """Per kind of key, the keys that the parts remove with the ``_step`` at which they do, and their number."""
@@ -262,6 +276,9 @@ class Store:
         with self._publishing:
             manifest = copy.deepcopy(self._manifest)
             edit(manifest)
+            for name, parts in manifest["tables"].items():
+                if parts != self._manifest["tables"].get(name):
+                    manifest["changed_in"][name] = self.version + 1
             files.write_new_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
             self._manifest, self.version = manifest, self.version + 1
 

@@ -17,10 +17,11 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.sources import files
+from quarterlight.sources.folder import file_stream
 
 # The decoder travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,20 +34,33 @@ _DATE_FORMATS = {str(number) for number in [*range(14, 23), 45, 46, 47]}
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` of every file below the folder. No file is opened."""
+    files.require(spark, folder, "input folder")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    return listed.select(_relative_path(spark, folder))
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One sheet per workbook below the folder, with the file's relative path, time, size and checksum.
 
-    A damaged workbook has null content, so that the import rejects it like any other bad sheet.
+    A damaged workbook has null content, so that the import rejects it like any other bad sheet. As always in
+    Spark, empty files and names that start with ``.`` or ``_`` are passed over.
     """
     files.require(spark, folder, "input folder")
-    return _as_sheets(spark.read.format("binaryFile").options(**_LISTING).load(folder), folder)
+    return _as_sheets(spark.read.format("binaryFile").options(**_LISTING).load(str(folder)), folder)
 
 
-def stream_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream of the workbooks that the folder has and gets."""
+def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same as a stream of the workbooks that the folder has and gets. Each path is read once."""
     files.require(spark, folder, "input folder")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING, maxFileAge="36500d")
-    return _as_sheets(reader.load(folder), folder)
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").options(**_LISTING)
+    return _as_sheets(reader.load(str(folder)), folder)
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    root = files.qualified(spark, folder).rstrip("/")
+    return F.substr("path", F.lit(len(root) + 2)).alias("file_path")
 
 
 def _as_sheets(workbooks: DataFrame, folder: str) -> DataFrame:
@@ -54,13 +68,12 @@ def _as_sheets(workbooks: DataFrame, folder: str) -> DataFrame:
     def decode(contents: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([first_sheet(content) for content in contents], columns=["sheet_name", "content"])
 
-    root = files.qualified(workbooks.sparkSession, folder).rstrip("/")
-    return workbooks.withColumn("sheet", decode("content")).selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        "modificationTime AS modified_at",
+    return workbooks.withColumn("sheet", decode("content")).select(
+        _relative_path(workbooks.sparkSession, folder),
+        F.col("modificationTime").alias("modified_at"),
         "sheet.*",
-        "length AS file_size_bytes",
-        "sha2(content, 256) AS file_checksum",
+        F.col("length").alias("file_size_bytes"),
+        F.sha2("content", 256).alias("file_checksum"),
     )
 
 

@@ -42,8 +42,10 @@ def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | Non
         bars = newest(batch)
         if PRICES in store:
             bars = checkpointed(bars)
-            stored = semi_join(store[PRICES].drop("instrument_id"), bars.select(TRADING_DAY))
-            bars = newest(union_all([bars, stored]))
+            # The span of the batch lets the scan skip the stored files of other days.
+            first_day, last_day = bars.agg(F.min("trade_date"), F.max("trade_date")).first()
+            stored = store[PRICES].where(F.col("trade_date").between(first_day, last_day)).drop("instrument_id")
+            bars = newest(union_all([bars, semi_join(stored, bars.select(TRADING_DAY))]))
         store.commit(Upsert(PRICES, with_instrument_id(bars, store), TRADING_DAY), notes={progress: batch_no})
 
     return start(bar_versions(raw_prices).withColumn("version_count", F.lit(1)), store, PRICES, upsert, every)
@@ -80,7 +82,9 @@ def maintain_forward_returns(
             """CASE WHEN entry_trade_date IS NULL THEN 'waiting'
                     WHEN target_trade_date IS NULL THEN 'open'
                     ELSE 'closed' END AS status""",
-            *["entry_trade_date", "target_trade_date", "target_return"],
+            "entry_trade_date",
+            "target_trade_date",
+            "target_return",
         )
         store.commit(
             Upsert(LABEL_PRICES, bars.where("arrived").select(price), TRADING_DAY),
