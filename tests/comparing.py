@@ -22,6 +22,26 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, by default all, as sorted tuples with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    types = [{field.name: _kind(field.type) for field in table.schema} for table in (actual, expected)]
+    assert types[0] == types[1], set(types[0].items()) ^ set(types[1].items())
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    for got, wanted in zip(_ordered_rows(actual), _ordered_rows(expected)):
+        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        assert not differences, (differences, wanted)
+
+
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    assert_same_rows(actual, run_sql(sql, folder))
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
@@ -37,17 +57,3 @@ def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
     return left == right
-
-
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    types = [{field.name: _kind(field.type) for field in table.schema} for table in (actual, expected)]
-    assert types[0] == types[1], set(types[0].items()) ^ set(types[1].items())
-    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(_ordered_rows(actual), _ordered_rows(expected)):
-        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not differences, (differences, wanted)
-
-
-def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
-    assert_same_rows(actual, run_sql(sql, folder))
