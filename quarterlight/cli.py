@@ -244,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("score", _score).add_argument
     option("--dataset", metavar="CSV", help="by default the store's export")
-    option("--after", type=date.fromisoformat, default=ModelSettings.test_end, metavar="DATE", help="later reports only")
+    option("--after", type=date.fromisoformat, default=ModelSettings.test_end, metavar="DATE", help="of the report")
 
     run = command("run", _run)
     run.add_argument("--run", required=True, metavar="NAME", help="give the same name again to resume")

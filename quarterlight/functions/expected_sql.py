@@ -7,6 +7,7 @@ _ISO = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]{_TIME}(Z|[+-]{_TIME})?)?"
 
 
 def text_sql(value: str) -> str:
+    """Trimmed text, null if nothing remains."""
     return f"nullif(regexp_replace({value}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '')"
 
 
@@ -15,24 +16,29 @@ def _matching(value: str, pattern: str) -> str:
 
 
 def double_sql(value: str) -> str:
+    """A finite decimal numeral, else null."""
     number = f"try_cast({_matching(text_sql(value), _NUMERAL)} AS double)"
     return f"nullif(nullif({number}, 'inf'::double), '-inf'::double)"
 
 
 def bigint_sql(value: str) -> str:
+    """Signed digits within 64 bits, else null."""
     return f"try_cast({_matching(text_sql(value), '[+-]?[0-9]+')} AS bigint)"
 
 
 def iso_date_sql(value: str) -> str:
+    """An ISO day with or without a time, else null."""
     return f"try_cast(left({_matching(text_sql(value), _ISO)}, 10) AS date)"
 
 
 def cell_number_sql(value: str) -> str:
+    """A number as people write it in a sheet, else null."""
     bare = f"regexp_replace(replace({text_sql(value)}, ',', ''), '%$', '')"
     return f"try_cast({_matching(bare, _NUMERAL)} AS decimal(38, 10))"
 
 
 def cell_date_sql(value: str) -> str:
+    """A day as people write it in a sheet, else null."""
     forms = {
         "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}": "%Y-%m-%d",
         "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}": "%m/%d/%Y",

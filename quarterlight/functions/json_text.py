@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
-_OPTIONS = {"allowSingleQuotes": "false"}
+# By default Spark would take single quotes, and give up on a text of over 20 million characters.
+_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 _BROKEN = "\x00broken"
 _TWO_BARE_NUMBERS = r'\d, ?"[^"]*+": ?-?\d'
 
@@ -31,13 +32,15 @@ def array_of_objects(text: Column) -> Column:
     return F.from_json(_ending_in(text, "]"), "array<map<string,string>>", _OPTIONS)
 
 
-def last_entries(fields: Column) -> Column:
-    """The entries of ``object_fields``, keeping only the last of a key that was written twice."""
-    keys, entries = F.map_keys(fields), F.map_entries(fields)
-    last_only = F.filter(
-        entries, lambda entry, place: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - place
-    )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+def last_values(fields: Column) -> Column:
+    """``object_fields`` with only the last value of a key that was written twice."""
+    keys = F.map_keys(fields)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - place
+
+    last_only = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(last_only)
 
 
 def has_bare_numbers(text: Column) -> Column:

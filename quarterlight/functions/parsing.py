@@ -39,10 +39,14 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(cell: Column) -> Column:
+    """Whether there is anything but white space; cheaper than trimming."""
+    return cell.rlike(r"\P{IsWhite_Space}")
+
+
 def cell_text(cell: Column) -> Column:
     """Trimmed text, null if nothing remains."""
-    text = trimmed(cell)
-    return F.when(text != "", text)
+    return F.when(has_text(cell), trimmed(cell))
 
 
 def cell_number(cell: Column) -> Column:
@@ -67,19 +71,16 @@ def cell_date(cell: Column) -> Column:
     return F.when(is_date, F.regexp_replace(cell, _CELL_DATE, _YEAR_MONTH_DAY)).try_cast("date")
 
 
-def _is_finite_numeral(numeral: Column) -> Column:
-    return numeral.rlike(rf"^{_NUMERAL}\z") & (F.abs(numeral.try_cast("double")) < float("inf"))
-
-
 def strict_double(text: Column) -> Column:
     """A finite decimal numeral with optional sign and exponent, padded or not."""
-    numeral = trimmed(text)
-    return F.when(text.rlike(_PLAIN_NUMERAL), text).when(_is_finite_numeral(numeral), numeral).try_cast("double")
+    return strict_numeral(text).try_cast("double")
 
 
-def is_strict_double(text: Column) -> Column:
-    """Whether ``strict_double`` would give a value, mostly without computing it. Null for null."""
-    return text.rlike(_PLAIN_NUMERAL) | _is_finite_numeral(trimmed(text))
+def strict_numeral(text: Column) -> Column:
+    """The trimmed text if ``strict_double`` can read it, else null."""
+    numeral = trimmed(text)
+    readable = numeral.rlike(rf"^{_NUMERAL}\z") & (F.abs(numeral.try_cast("double")) < float("inf"))
+    return F.when(text.rlike(_PLAIN_NUMERAL), text).when(readable, numeral)
 
 
 def strict_bigint(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Exact ranks and running totals by a numeric value, within groups of any size and with any number of ties.
 
-A window over a whole group would send it to one task. Instead the value axis is cut into ranges that hold about
-``ROWS_PER_PIECE`` rows each. A window runs within one piece, and the totals of the group's lower ranges, which a
-pre-aggregated pass supplies, are added to it. The rows themselves are shuffled once.
+A window over a whole group would send it to one task. Instead a large group's values are cut into ranges of
+about ``ROWS_PER_PIECE`` rows. A window runs within one such piece, and the totals of the group's lower ranges,
+which a pre-aggregated pass supplies, are added to it. The rows themselves are shuffled once.
 
 A value that is frequent enough to fill a piece gets a range of its own. Its rows all tie and need no order, so
 they are salted into as many pieces as they fill.
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quarterlight.functions.expressions import nested_literal
 
@@ -28,7 +29,7 @@ _PIECE = ["_range", "_salt"]
 def with_ranks(
     rows: DataFrame, group: Sequence[str], value: str, row_id: str, measure_on: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``rows_below`` and ``rows_up_to``, the group's rows with a lower and with no higher value, and ``group_rows``.
+    """Add the group's ``rows_below`` the value, its ``rows_up_to`` and including it, and all its ``group_rows``.
 
     Groups and values must not be null. ``row_id`` only spreads tied rows. The rows are read several times, unless
     ``measure_on`` offers the same groups, values and ids at a lower cost.
@@ -70,9 +71,9 @@ def _with_pieces(
 ) -> DataFrame:
     """Add each row's piece and, per amount, its sums in the piece, before and through the range, and in the group."""
     measured = rows if measure_on is None else measure_on
-    cuts = _draw_cuts(measured, value)
+    cuts = _draw_cuts(measured, [*group, value])
     sums = (
-        _place(measured, value, row_id, cuts)
+        _place(measured, [*group, value], row_id, cuts)
         .groupBy(*_PIECE, *group)
         .agg(*[F.sum(amount).alias(f"{name}_in_piece") for name, amount in amounts.items()])
     )
@@ -85,33 +86,33 @@ def _with_pieces(
     }
     offsets = {f"{name}_{span}": F.sum(f"{name}_in_piece").over(frames[span]) for name in amounts for span in frames}
     totals = sums.withColumns(offsets).fillna(0, list(offsets))
-    return _place(rows, value, row_id, cuts).join(totals, [*_PIECE, *group], "left")
+    return _place(rows, [*group, value], row_id, cuts).join(totals, [*_PIECE, *group], "left")
 
 
-def _draw_cuts(rows: DataFrame, value: str) -> Counter[float]:
-    """Values at which to cut, drawn at random as Spark's own range partitioning does, each with how often it came up.
+def _draw_cuts(rows: DataFrame, sort_key: Sequence[str]) -> Counter[str]:
+    """Keys at which to cut, as JSON and in rising order, each with how often it came up.
 
-    The draw only balances the work. Any cuts give the same result.
+    They are drawn at random, as in Spark's own range partitioning. That only balances the work: every row is
+    ranked, and any cuts give the same result.
     """
     row_count = rows.count()
     wanted = min(math.ceil(row_count / ROWS_PER_PIECE), MAX_CUTS)
     if wanted <= 1:
         return Counter()
-    drawn = rows.select(value).sample(fraction=wanted / row_count, seed=0)
-    return Counter(float(cut) for (cut,) in drawn.orderBy(value).take(2 * MAX_CUTS))
+    drawn = rows.select(F.struct(*sort_key).alias("cut")).sample(fraction=wanted / row_count, seed=0)
+    return Counter(cut for (cut,) in drawn.orderBy("cut").select(F.to_json("cut")).take(2 * MAX_CUTS))
 
 
-def _place(rows: DataFrame, value: str, row_id: str, cuts: Counter[float]) -> DataFrame:
-    """Add ``_range``, which is odd for a value on a cut and even for one between cuts, and ``_salt``."""
-    bounds = nested_literal(sorted(cuts), "array<double>")
-    draws = nested_literal([cuts[cut] for cut in sorted(cuts)], "array<int>")
+def _place(rows: DataFrame, sort_key: Sequence[str], row_id: str, cuts: Counter[str]) -> DataFrame:
+    """Add ``_range``, which is odd for a key on a cut and even for one between cuts, and ``_salt``."""
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*sort_key).schema))
+    draws = nested_literal(list(cuts.values()), "array<int>")
+    key, passed = F.col("_key"), F.col("_passed")
     # A binary search, unrolled into one projection per step so that it stays in generated code.
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        stride = 1 << power
-        is_past = F.get(bounds, passed + (stride - 1)) < F.col(value)
-        rows = rows.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
-    on_cut = F.get(bounds, passed).eqNullSafe(F.col(value))
-    salt = F.when(on_cut, F.pmod(F.hash(row_id), F.get(draws, passed))).otherwise(0)
-    return rows.withColumns({"_range": 2 * passed + on_cut.cast("int"), "_salt": salt}).drop("_passed")
+    searched = rows.withColumns({"_key": F.struct(*sort_key), "_passed": F.lit(0)})
+    for stride in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        is_past = F.get(bounds, passed + (stride - 1)) <= key
+        searched = searched.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
+    on_cut = F.get(bounds, passed - 1).eqNullSafe(key)
+    salt = F.when(on_cut, F.pmod(F.hash(row_id), F.get(draws, passed - 1))).otherwise(0)
+    return searched.withColumns({"_range": 2 * passed - on_cut.cast("int"), "_salt": salt}).drop("_key", "_passed")

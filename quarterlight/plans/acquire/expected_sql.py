@@ -13,7 +13,8 @@ GROUP BY ALL
 _KINDS = f"""
 SELECT 'price_daily' AS target_table, 'stock-prices' AS data_type, NULL AS period
 UNION ALL SELECT 'company_profile', 'profile', NULL
-UNION ALL SELECT kind, replace(regexp_replace(kind, '^ratios_', 'ratios/'), '_', '-'), unnest(['annual', 'quarterly', 'ttm'])
+UNION ALL SELECT kind, replace(regexp_replace(kind, '^ratios_', 'ratios/'), '_', '-'),
+                 unnest(['annual', 'quarterly', 'ttm'])
 FROM (SELECT unnest({STATEMENT_TYPES}) AS kind)
 """
 
@@ -64,7 +65,8 @@ SELECT exchange_code, ticker, call_year AS year, 'Q' || call_quarter AS quarter,
        CASE fault WHEN 'none' THEN json_extract_string(document, '/date') END AS call_date,
        CASE fault WHEN 'client' THEN 'Connection Error: ' || error_text
                   WHEN 'status' THEN 'No data (Error ' || status_code || ')'
-                  WHEN 'vendor' THEN 'No data found in API' ELSE json_extract_string(document, '/content') END AS content
+                  WHEN 'vendor' THEN 'No data found in API'
+                  ELSE json_extract_string(document, '/content') END AS content
 FROM judged WHERE fault IS NOT NULL
 """
 
@@ -74,7 +76,8 @@ WITH files AS MATERIALIZED (SELECT * FROM ({ROUTED_FILES}) JOIN ({HEADER_VERDICT
     FROM (SELECT DISTINCT exchange_code, ticker FROM files), ({_KINDS})
 )
 SELECT w.*, if(count(verdict) = 0, 'missing', 'unreadable') AS reason
-FROM wanted w LEFT JOIN files f ON (w.exchange_code, w.ticker, w.target_table) = (f.exchange_code, f.ticker, f.target_table)
-                               AND (w.period_type IS NULL OR w.period_type = f.period_type)
+FROM wanted w LEFT JOIN files f
+ON (w.exchange_code, w.ticker, w.target_table) = (f.exchange_code, f.ticker, f.target_table)
+   AND (w.period_type IS NULL OR w.period_type = f.period_type)
 GROUP BY ALL HAVING count(*) FILTER (verdict = 'ok') = 0
 """

@@ -1,5 +1,6 @@
 """Sending planned requests to the vendor and logging every answer. A later run asks only for what is still open."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from quarterlight.plans.acquire.planning import CALL, REQUEST, transcript_plan
 from quarterlight.sources.schemas import SCHEMAS
 from quarterlight.sources.store import Append, Store
 from quarterlight.sources.vendor import Vendor, send
-from quarterlight.sources.workspace import checkpointed
+from quarterlight.sources.workspace import checkpointed, staged
 
 REQUESTS_PER_COMMIT = 250_000
 
@@ -68,11 +69,12 @@ def fetch_transcripts(tickers: DataFrame, vendor: Vendor, store: Store) -> None:
 
 def _send_and_log(requests: DataFrame, key: list[str], vendor: Vendor, store: Store, log: str) -> None:
     """Requests are numbered before they are sent, so answers get their ids without being shuffled."""
-    numbered = checkpointed(with_positions(requests, [], key, "request_no"))
+    commit_no = F.expr(f"(request_no - 1) div {REQUESTS_PER_COMMIT}")
+    numbered = with_positions(requests, [], key, "request_no").withColumn("commit_no", commit_no)
     last_id = store[log].agg(F.max("response_id")).first()[0] or 0
     response_id = f"{last_id} + (request_no - 1) * {vendor.attempts} + attempt AS response_id"
-    for first in range(1, numbered.count() + 1, REQUESTS_PER_COMMIT):
-        some = numbered.where(F.col("request_no").between(first, first + REQUESTS_PER_COMMIT - 1))
-        answers = send(some, vendor, ["request_no", *key])
-        logged = answers.selectExpr(response_id, "fetched_at", *key, "status_code", "error_text", "body")
-        store.commit(Append(log, logged))
+    with staged(numbered, ["commit_no"]) as waiting:
+        for number in range(math.ceil(waiting.count() / REQUESTS_PER_COMMIT)):
+            answers = send(waiting.where(F.col("commit_no") == number), vendor, ["request_no", *key])
+            logged = answers.selectExpr(response_id, "fetched_at", *key, "status_code", "error_text", "body")
+            store.commit(Append(log, logged))

@@ -27,7 +27,8 @@ FROM (SELECT statement_type AS target_table, raw_statement_id AS id, source_file
 
 DROPPED_ROWS = f"""
 SELECT target_table, count(*) AS raw_rows, count(*) FILTER (fate = 'no_date') AS no_date_rows,
-       count(*) FILTER (fate = 'bad_period') AS bad_period_rows, count(*) FILTER (fate = 'superseded') AS superseded_rows,
+       count(*) FILTER (fate = 'bad_period') AS bad_period_rows,
+       count(*) FILTER (fate = 'superseded') AS superseded_rows,
        count(*) FILTER (fate = 'kept') AS kept_rows, count(*) FILTER (file_path IS NULL) AS orphan_rows
 FROM ({_FATES}) LEFT JOIN source_file USING (source_file_id) GROUP BY ALL
 """
@@ -41,7 +42,8 @@ FROM ({_FATES}) GROUP BY ALL
 RESTATEMENTS = f"""
 SELECT *, (latest_value - original_value) / nullif(abs(original_value), 0) AS relative_change FROM (
     SELECT statement_type, {PERIOD_KEY}, measure, count(*) AS version_count,
-           first(value ORDER BY raw_statement_id) AS original_value, last(value ORDER BY raw_statement_id) AS latest_value
+           first(value ORDER BY raw_statement_id) AS original_value,
+           last(value ORDER BY raw_statement_id) AS latest_value
     FROM ({measure_values_sql(DATED_STATEMENTS)}) GROUP BY ALL)
 WHERE original_value IS DISTINCT FROM latest_value
 """
@@ -50,10 +52,12 @@ PAYLOAD_KEYS = f"""
 WITH objects AS (
     SELECT statement_type, if(json_valid(payload), payload, NULL) AS document FROM raw_statement
 ), entries AS (
-    SELECT statement_type, unnest(json_keys(document)) AS payload_key, unnest(json_extract_string(document, '$.*')) AS text
+    SELECT statement_type, unnest(json_keys(document)) AS payload_key,
+           unnest(json_extract_string(document, '$.*')) AS text
     FROM objects WHERE json_type(document) = 'OBJECT'
 ), found AS (
-    SELECT statement_type, payload_key, count(*) AS present, count(text) AS filled, count({double_sql("text")}) AS numbers
+    SELECT statement_type, payload_key, count(*) AS present, count(text) AS filled,
+           count({double_sql("text")}) AS numbers
     FROM entries GROUP BY ALL
 )
 SELECT statement_type, payload_key, measure, coalesce(present, 0) AS present_rows,
@@ -75,7 +79,8 @@ FROM ({CURRENT_STATEMENTS}) GROUP BY ALL HAVING label_count > 1 OR fiscal_year_c
 
 PRICE_GAPS = f"""
 WITH days AS MATERIALIZED ({PRICED_DAYS})
-SELECT exchange_code, ticker, a.trade_date AS gap_start, b.trade_date AS gap_end, (gap_end - gap_start)::int AS gap_days,
+SELECT exchange_code, ticker, a.trade_date AS gap_start, b.trade_date AS gap_end,
+       (gap_end - gap_start)::int AS gap_days,
        b.adj_close::double / nullif(a.adj_close, 0)::double - 1 AS gap_return
 FROM days a JOIN days b USING (exchange_code, ticker) WHERE b.day_no = a.day_no + 1 AND gap_days > 7
 """

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import with_column_once
-from quarterlight.functions.json_text import last_entries, object_fields
-from quarterlight.functions.parsing import is_strict_double
+from quarterlight.functions.json_text import last_values, object_fields
+from quarterlight.functions.parsing import strict_numeral
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE, REPORT
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.core.tables import daily_prices, period_type, quarterly_statements
@@ -96,12 +96,14 @@ def payload_keys(raw_statements: DataFrame, measure_map: DataFrame) -> DataFrame
     key = ["statement_type", "payload_key"]
     fields = with_column_once(raw_statements, "fields", object_fields(F.col("payload")))
     found = (
-        fields.select("statement_type", F.inline(last_entries(F.col("fields"))).alias("payload_key", "value"))
+        fields.withColumn("fields", last_values(F.col("fields")))
+        .select("statement_type", F.explode_outer("fields").alias("payload_key", "value"))
+        .where("payload_key IS NOT NULL")
         .groupBy(key)
         .agg(
             F.count("*").alias("present_rows"),
             F.count_if(F.isnull("value")).alias("null_rows"),
-            F.count_if(is_strict_double(F.col("value"))).alias("numeric_rows"),
+            F.count(strict_numeral(F.col("value"))).alias("numeric_rows"),
         )
     )
     mapped = measure_map.groupBy(key).agg(F.min("measure").alias("measure"))

@@ -29,7 +29,8 @@ SELECT * FROM raw_company_profile QUALIFY raw_profile_id = max(raw_profile_id) O
 
 CURRENT_BARS = """
 SELECT *, count(*) OVER versions AS version_count FROM raw_price_daily WHERE trade_date IS NOT NULL
-WINDOW versions AS (PARTITION BY exchange_code, ticker, trade_date) QUALIFY raw_price_id = max(raw_price_id) OVER versions
+WINDOW versions AS (PARTITION BY exchange_code, ticker, trade_date)
+QUALIFY raw_price_id = max(raw_price_id) OVER versions
 """
 
 INSTRUMENTS = f"""
@@ -115,7 +116,8 @@ WITH core(table_name, exchange_code, ticker, day, n) AS (
     UNION ALL SELECT 'price_daily', exchange_code, ticker, trade_date, 0 FROM ({CURRENT_BARS})
     UNION ALL SELECT statement_type, exchange_code, ticker, report_date, value_count FROM ({_VALUE_COUNTS})
 ), names AS (
-    SELECT unnest(['instrument', 'company_profile', 'reporting_period', 'price_daily'] || {STATEMENT_TYPES}) AS table_name
+    SELECT unnest(['instrument', 'company_profile', 'reporting_period', 'price_daily'] || {STATEMENT_TYPES})
+        AS table_name
 )
 SELECT table_name, count(ticker) AS row_count,
        count(DISTINCT (exchange_code, ticker)) FILTER (ticker IS NOT NULL) AS instrument_count,
@@ -133,7 +135,8 @@ USING (exchange_code, ticker, trade_date)
 """
 
 STATEMENT_UPSERT = f"""
-SELECT c.*, CASE WHEN old_id IS NULL THEN 'inserted' WHEN old_id = raw_statement_id THEN 'kept' ELSE 'updated' END AS action
+SELECT c.*, CASE WHEN old_id IS NULL THEN 'inserted' WHEN old_id = raw_statement_id THEN 'kept'
+                 ELSE 'updated' END AS action
 FROM ({_VALUE_COUNTS}) c LEFT JOIN (
     SELECT statement_type, {PERIOD_KEY}, max(raw_statement_id) AS old_id
     FROM ({DATED_STATEMENTS}) WHERE {IS_OLD} GROUP BY ALL) USING (statement_type, {PERIOD_KEY})
@@ -167,12 +170,13 @@ WITH marked AS (
     SELECT *, (sum(starts::int) OVER (PARTITION BY exchange_code, ticker ORDER BY raw_profile_id))::int AS version_no
     FROM marked
 ), versions AS (
-    SELECT exchange_code, ticker, version_no, min(raw_profile_id) AS raw_profile_id, company_name, sector, industry, ceo,
+    SELECT exchange_code, ticker, version_no, min(raw_profile_id) AS raw_profile_id,
+           company_name, sector, industry, ceo,
            max(loaded_at) FILTER (starts) AS valid_from, count(*) AS row_count
     FROM numbered GROUP BY ALL
 )
-SELECT * EXCLUDE (row_count), lead(valid_from) OVER later AS valid_to, lead(version_no) OVER later IS NULL AS is_current,
-       row_count
+SELECT * EXCLUDE (row_count), lead(valid_from) OVER later AS valid_to,
+       lead(version_no) OVER later IS NULL AS is_current, row_count
 FROM versions WINDOW later AS (PARTITION BY exchange_code, ticker ORDER BY version_no)
 """
 

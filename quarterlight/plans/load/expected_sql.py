@@ -70,7 +70,8 @@ SHEET_ROWS = f"SELECT file_path, row_no, target_table, cells, to_json(fields)::v
 
 FILE_MANIFEST = f"""
 SELECT file_path, exchange_code, ticker, string_split(file_path, '/')[-1] AS file_name, sheet_name, header_columns,
-       strlen(content) AS file_size_bytes, sha256(content) AS file_checksum, modified_at AS source_modified_at, row_count
+       strlen(content) AS file_size_bytes, sha256(content) AS file_checksum, modified_at AS source_modified_at,
+       row_count
 FROM ({_FILES}) JOIN sheet_file USING (file_path) WHERE verdict = 'ok'
 """
 
@@ -122,7 +123,8 @@ FROM ({_ROWS}) WHERE target_table NOT IN ('price_daily', 'company_profile')
 """
 
 TRIAL_RUN = f"""
-SELECT file_path, file_index::int AS file_index, target_table, verdict, row_count FROM ({_FILES}) WHERE file_index <= 100
+SELECT file_path, file_index::int AS file_index, target_table, verdict, row_count
+FROM ({_FILES}) WHERE file_index <= 100
 """
 
 _RAW_ROWS = """

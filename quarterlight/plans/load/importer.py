@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import broadcast_if_small, union_all
+from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
 from quarterlight.plans.load.sheets import ROUTE, inspected_sheets, path_order, route_files, sheet_rows
@@ -163,8 +163,8 @@ def _list_files(files: DataFrame, source_files: DataFrame, options: ImportOption
     listing = with_positions(paths, [], ["folders"], "file_index")
     if options.file_limit is not None:
         listing = listing.where(F.col("file_index") <= options.file_limit)
-    earlier = source_files.select("file_path").distinct().withColumn("known", F.lit(True))
-    listing = listing.join(earlier, "file_path", "left").fillna({"known": False})
+    earlier = semi_join(source_files.select("file_path"), listing.select("file_path")).distinct()
+    listing = listing.join(earlier.withColumn("known", F.lit(True)), "file_path", "left").fillna({"known": False})
     return checkpointed(listing.select(*_LISTED, (F.col("known") & (options.reload is Reload.SKIP)).alias("skipped")))
 
 

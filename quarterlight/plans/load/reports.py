@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import with_column_once
-from quarterlight.functions.parsing import cell_date, cell_number, trimmed
+from quarterlight.functions.parsing import cell_date, cell_number, has_text
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE
 from quarterlight.operators.joins import broadcast_if_small, union_all
 from quarterlight.plans.load.importer import WAS_STORED, ImportResult
@@ -43,7 +43,7 @@ def cell_conversions(files: DataFrame) -> DataFrame:
         .groupBy("target_table", "column_name")
         .agg(
             F.count("*").alias("cell_count"),
-            F.count_if(trimmed(cell) != "").alias("text_count"),
+            F.count_if(has_text(cell)).alias("text_count"),
             F.count("number").alias("number_count"),
             F.count(cell_date(cell)).alias("date_count"),
             F.min("number").alias("min_number"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions import csv_text
 from quarterlight.functions.expressions import nested_literal, with_column_once
-from quarterlight.functions.parsing import trimmed
+from quarterlight.functions.parsing import has_text
 from quarterlight.market import EXCHANGES, PERIOD_TYPES, PRICES, PROFILE, STATEMENT_TYPES
 
 ROUTE = ["exchange_code", "ticker", "file_category", "file_subcategory", "period_type", "target_table"]
@@ -127,4 +127,4 @@ def _cells_under_header(record: Column) -> Column:
 
 def _has_values(record: Column) -> Column:
     """Most records start with a letter or digit and are spared the look at each cell."""
-    return record.rlike("^[A-Za-z0-9]") | (trimmed(F.array_join(_cells_under_header(record), "")) != "")
+    return record.rlike("^[A-Za-z0-9]") | has_text(F.array_join(_cells_under_header(record), ""))

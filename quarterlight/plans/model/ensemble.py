@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ class Ensemble:
         train = training_set(matrix.train)
         if train is None:
             return None
-        return cls(fit_forest(train, settings.random_forest), fit_forest(train, settings.extra_trees), matrix.bounds)
+        both = [settings.random_forest, settings.extra_trees]
+        return cls(*map_concurrently(train.rows.sparkSession, partial(fit_forest, train), both), matrix.bounds)
 
     def blend(self, from_random_forest, from_extra_trees):
         """The weighted sum of two numbers or columns."""
@@ -97,5 +99,6 @@ def feature_importance(spark: SparkSession, ensemble: Ensemble | None) -> DataFr
     return literal_table(
         spark,
         [(*row, rank) for rank, row in enumerate(weighted, 1)],
-        "feature string, forest_importance double, extra_trees_importance double, importance double, importance_rank int",
+        "feature string, forest_importance double, extra_trees_importance double, importance double, "
+        "importance_rank int",
     )

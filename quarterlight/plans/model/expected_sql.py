@@ -18,16 +18,12 @@ def _rank(name: str) -> str:
     return f"round({'1 - ' if name == 'total_debt_to_ebitda' else ''}{rank}, 10) AS {name}_rank"
 
 
-def quarter_ranks_sql(lines: str) -> str:
-    return f"SELECT line_no, entry_quarter, {', '.join(map(_rank, RANK_INPUTS))} FROM ({lines})"
-
-
 def _cells(rows: str, features: list[str]) -> str:
     listed = ", ".join(features)
     return f"SELECT * EXCLUDE ({listed}), unnest({features}) AS feature, unnest([{listed}]) AS value FROM ({rows})"
 
 
-QUARTER_RANKS = quarter_ranks_sql(INPUT_LINES)
+QUARTER_RANKS = f"SELECT line_no, entry_quarter, {', '.join(map(_rank, RANK_INPUTS))} FROM ({INPUT_LINES})"
 
 TAIL_LABELS = f"""
 SELECT * EXCLUDE (place, tail), (place > quarter_rows - tail)::int AS target_class FROM (
@@ -61,7 +57,8 @@ _SPLIT_CELLS = _cells(f"SELECT * FROM ({_SPLIT}) JOIN ({UNFILLED_FEATURES}) USIN
 
 FEATURE_BOUNDS = f"""
 WITH train AS (
-    SELECT *, coalesce(median(value) OVER (PARTITION BY feature), 0) AS middle FROM ({_SPLIT_CELLS}) WHERE split = 'train'
+    SELECT *, coalesce(median(value) OVER (PARTITION BY feature), 0) AS middle
+    FROM ({_SPLIT_CELLS}) WHERE split = 'train'
 )
 SELECT feature, count(line_no) AS train_rows, count(line_no) - count(value) AS missing_rows,
        coalesce(max(middle), 0) AS median, quantile_cont(coalesce(value, middle), 0.01) AS lower_bound,
@@ -71,7 +68,8 @@ FROM (SELECT unnest({FEATURES}) AS feature) LEFT JOIN train USING (feature) GROU
 
 _PREPARED_CELLS = f"""
 WITH cells AS MATERIALIZED ({_SPLIT_CELLS}), bounds AS MATERIALIZED ({FEATURE_BOUNDS})
-SELECT line_no, split, target_class, feature, least(greatest(coalesce(value, median), lower_bound), upper_bound) AS value
+SELECT line_no, split, target_class, feature,
+       least(greatest(coalesce(value, median), lower_bound), upper_bound) AS value
 FROM cells JOIN bounds USING (feature)
 """
 

@@ -4,17 +4,18 @@ With n values of which k are at most a line's own, its rank is (k - 1) / (n - 1)
 unlike ``percent_rank``. Quarters are few and grow with the market, so no window here runs over a whole quarter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import broadcast_if_small
+from quarterlight.functions.expressions import nested_literal
 from quarterlight.operators.ranking import with_ranks
 from quarterlight.plans.model.lines import feature_cells
 from quarterlight.plans.model.settings import LOW_IS_GOOD, RANK_FEATURES
 from quarterlight.sources.schemas import RANK_INPUTS
-from quarterlight.sources.workspace import checkpointed
 
 COHORT = ["feature_no", "entry_quarter"]
 
@@ -22,8 +23,8 @@ COHORT = ["feature_no", "entry_quarter"]
 KNOTS = 256
 KNOT_ACCURACY = 2_000
 
-# The knots of one quarter take 30 kB.
-MAX_BROADCAST_QUARTERS = 2_000
+# The knots of one quarter and their ranks take 60 kB.
+MAX_BROADCAST_QUARTERS = 1_000
 
 _TEN_DECIMALS = 1e10
 
@@ -49,35 +50,61 @@ def with_quarter_ranks(lines: DataFrame, wanted: Column | None = None) -> DataFr
 
 
 def estimated_ranks(lines: DataFrame) -> DataFrame:
-    """Ranks within 0.005 of the exact ones, without shuffling a line.
+    """``line_no``, ``entry_quarter`` and ranks within 0.005 of the exact ones, without shuffling a line.
 
-    A sketch gives evenly spaced quantiles of each quarter and feature, and a binary search among them places a
-    value. A quarter with no more values than knots has each of them as a knot, and gets its exact ranks.
+    A sketch gives evenly spaced quantiles of each quarter and feature, and each task places its values among
+    them. If there are too many quarters to broadcast these, the ranks are computed exactly instead.
     """
-    levels = f"from_json('{[knot / KNOTS for knot in range(1, KNOTS + 1)]}', 'array<double>')"
+    kept = ["line_no", "entry_quarter"]
+    quarters = _knots_and_their_ranks(lines).limit(MAX_BROADCAST_QUARTERS + 1).toArrow()
+    if len(quarters) > MAX_BROADCAST_QUARTERS:
+        return with_quarter_ranks(lines).select(*kept, *RANK_FEATURES)
+    shared = lines.sparkSession.sparkContext.broadcast(dict(quarters.to_pandas().itertuples(index=False)))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch[RANK_INPUTS].to_numpy(dtype=float)
+            ranks = np.full_like(values, np.nan)
+            for quarter, rows in batch.groupby("entry_quarter").indices.items():
+                for column, sketch in enumerate(shared.value[quarter]):
+                    if sketch["knots"] is not None:
+                        passed = np.searchsorted(sketch["knots"], values[rows, column], side="right")
+                        ranks[rows, column] = sketch["ranks"][passed]
+            ranks[np.isnan(values)] = np.nan
+            yield batch[kept].join(pd.DataFrame(ranks, batch.index, RANK_FEATURES))
+
+    schema = "line_no bigint, entry_quarter date, " + ", ".join(f"{name} double" for name in RANK_FEATURES)
+    return lines.select(*kept, *RANK_INPUTS).mapInPandas(look_up, schema)
+
+
+def _knots_and_their_ranks(lines: DataFrame) -> DataFrame:
+    """Per quarter and rank input the ``knots``, and the ``ranks`` of a value that has passed 0, 1, 2, ... of them.
+
+    A quarter with no more values than knots has each of them as a knot, and so gets its exact ranks.
+    """
+    levels = nested_literal([knot / KNOTS for knot in range(1, KNOTS + 1)], "array<double>")
     sketches = [
-        f"""struct(count({name}) AS values, percentile_approx({name}, {levels}, {KNOT_ACCURACY}) AS knots,
-                   {name in LOW_IS_GOOD} AS is_reversed)"""
+        F.struct(
+            F.percentile_approx(name, levels, KNOT_ACCURACY).alias("knots"),
+            F.count(name).alias("values"),
+            F.lit(name in LOW_IS_GOOD).alias("is_reversed"),
+        )
         for name in RANK_INPUTS
     ]
-    quarters = lines.groupBy("entry_quarter").agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
-    return (
-        lines.join(broadcast_if_small(checkpointed(quarters), MAX_BROADCAST_QUARTERS), "entry_quarter")
-        .withColumn("ranks", F.zip_with(F.array(*RANK_INPUTS), "sketches", _estimated_rank))
-        .selectExpr("line_no", "entry_quarter", *[f"ranks[{no}] AS {name}" for no, name in enumerate(RANK_FEATURES)])
-    )
 
+    def with_knot_ranks(sketch: Column) -> Column:
+        def rank(passed: Column) -> Column:
+            at_most = F.greatest(F.ceil(passed * sketch["values"] / KNOTS), F.lit(1))
+            return _rank(at_most, sketch["values"], sketch["is_reversed"])
 
-def _estimated_rank(value: Column, sketch: Column) -> Column:
-    def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(sketch["knots"], passed + stride - 1) <= value, stride).otherwise(0)
+        ranks = F.transform(F.sequence(F.lit(0), F.lit(KNOTS)), rank)
+        return F.struct(sketch["knots"].alias("knots"), ranks.alias("ranks"))
 
-    knots_passed = F.aggregate(F.lit([KNOTS >> shift for shift in range(KNOTS.bit_length())]), F.lit(0), advance)
-    at_most = F.greatest(F.ceil(knots_passed * sketch["values"] / KNOTS), F.lit(1))
-    return F.when(value.isNotNull(), _rank(at_most, sketch["values"], sketch["is_reversed"]))
+    quarters = lines.groupBy("entry_quarter").agg(F.array(*sketches).alias("sketches"))
+    return quarters.withColumn("sketches", F.transform("sketches", with_knot_ranks))
 
 
 def _rank(at_most: Column, values: Column, is_reversed: Column) -> Column:
-    """An only value has the rank 0.5. Scaling rounds much faster than ``round``, which goes through a decimal."""
+    """An only value has the rank 0.5. Scaling keeps ten decimals much faster than a detour through a decimal type."""
     plain = F.coalesce(F.try_divide(at_most - 1, values - 1), F.lit(0.5))
     return F.floor(F.when(is_reversed, 1 - plain).otherwise(plain) * _TEN_DECIMALS + 0.5) / _TEN_DECIMALS

@@ -31,7 +31,10 @@ def with_tail_class(lines: DataFrame, fraction: float) -> DataFrame:
     cutoffs = (
         tail_labels(lines.select("entry_quarter", *WORST_FIRST), fraction)
         .groupBy("entry_quarter")
-        .agg(F.max(F.when(target == 0, sort_key)).alias("low_end"), F.min(F.when(target == 1, sort_key)).alias("high_end"))
+        .agg(
+            F.max(F.when(target == 0, sort_key)).alias("low_end"),
+            F.min(F.when(target == 1, sort_key)).alias("high_end"),
+        )
     )
     return (
         having_return(lines)

@@ -14,11 +14,14 @@ from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, fil
 from quarterlight.plans.model.forest import TrainingSet, fit_forest, training_set, with_probabilities
 from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
+from quarterlight.session import map_concurrently
 from quarterlight.sources.store import Store
-from quarterlight.sources.workspace import checkpointed
 
 YEARLY_PREDICTIONS = "walk_forward_prediction"
 
+# A second forest fills the cores while the first waits between levels; more would only add to the cached rows.
+FORESTS_AT_ONCE = 2
+
 
 def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: ForestSettings) -> DataFrame:
     """Fit one forest and predict the test rows with it. Without a training set there are no rows."""
@@ -61,7 +64,8 @@ def walk_forward(tails: DataFrame, store: Store, settings: ModelSettings) -> Dat
         train, test = training_set(rows.where(in_train[year])), rows.where(in_test[year])
         return forest_predictions(train, test, settings.random_forest).withColumn("test_year", F.lit(year))
 
-    predictions = store.put(YEARLY_PREDICTIONS, union_all(map(predict, years)), ["test_year"])
+    yearly = map_concurrently(store.spark, predict, years, FORESTS_AT_ONCE)
+    predictions = store.put(YEARLY_PREDICTIONS, union_all(yearly), ["test_year"])
     summary = literal_table(store.spark, [(year,) for year in years], "test_year int")
     for name, belongs in {"train_rows": in_train, "test_rows": in_test}.items():
         counts = _once_per_year(tails, belongs).groupBy("test_year").agg(F.count("*").alias(name))
@@ -83,12 +87,13 @@ def tune_forest(
     matrix = prepare(tails, held_out)
     train = training_set(matrix.train)
     candidates = [(depth, leaf) for depth in sorted(depths) for leaf in sorted(leaf_sizes, reverse=True)]
-    predictions = union_all(
-        forest_predictions(
-            train, matrix.test, replace(settings.random_forest, max_depth=depth, min_leaf_rows=leaf)
-        ).withColumn("candidate", F.lit(number))
-        for number, (depth, leaf) in enumerate(candidates)
-    )
+
+    def predict(number: int) -> DataFrame:
+        depth, leaf = candidates[number]
+        forest = replace(settings.random_forest, max_depth=depth, min_leaf_rows=leaf)
+        return forest_predictions(train, matrix.test, forest).withColumn("candidate", F.lit(number))
+
+    predictions = union_all(map_concurrently(tails.sparkSession, predict, range(len(candidates)), FORESTS_AT_ONCE))
     areas = {row.candidate: row.roc_auc for row in _metrics(predictions, ["candidate"]).collect()}
     best = max(sorted(areas), key=areas.get, default=None)
     sizes = split_sizes(matrix.rows)

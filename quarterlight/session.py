@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,8 +27,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MAX_CONCURRENT_JOBS = 8
-
 
 def build_session(
     name: str = "quarterlight", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,15 +36,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job(item)`` for all items at once, so that their Spark jobs share the cluster.
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
+) -> list[Result]:
+    """Call ``job(item)`` for several items at once, so that their Spark jobs share the cluster.
 
     Results come in the order of the items. The first failure is raised once every job has ended.
     """
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 

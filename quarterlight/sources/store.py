@@ -15,6 +15,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from quarterlight.sources import files
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.workspace import new_folder
 
-# Once a table consists of more writes than this, its small recent ones are merged.
-MAX_PARTS = 64
+# A stream adds small writes without end. Once a table ends in more of them than this, they are merged into one.
+MAX_SMALL_PARTS = 64
+SMALL_PART_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ class _Part:
     key: Sequence[str] = ()
     key_rows: int = 0
     adds_rows: bool = True
+    is_small: bool = False
 
 
 class Store:
@@ -141,7 +144,7 @@ class Store:
 
     def declare(self, schemas: Mapping[str, str]) -> None:
         """Create, without rows, those of the tables that don't exist yet."""
-        self._create({name: _Part(schema) for name, schema in schemas.items()})
+        self._create({name: _Part(schema, is_small=True) for name, schema in schemas.items()})
 
     def adopt(self, folder: TableFolder, names: Sequence[str]) -> None:
         """Start missing tables as copies of the folder's. No data moves, as a store never alters a file."""
@@ -172,30 +175,23 @@ class Store:
         if written or notes:
             self._publish(record)
         for name in {change.name for change, _ in written}:
-            if len(self._parts(name)) > MAX_PARTS:
-                self.compact(name, keep_large_parts=True)
+            small_parts = len(list(takewhile(lambda part: part.is_small, reversed(self._parts(name)))))
+            if small_parts > MAX_SMALL_PARTS:
+                self._merge_last(name, small_parts)
 
-    def compact(self, name: str, keep_large_parts: bool = False) -> None:
-        """Rewrite a table in one piece, so that readers have no upserts and deletes left to apply.
-
-        ``keep_large_parts`` spares the leading writes that are each larger than all later ones together, which
-        keeps the cost in proportion to what a stream has added.
-        """
+    def compact(self, name: str) -> None:
+        """Rewrite a table in one piece, so that readers have no upserts and deletes left to apply."""
         self.require([name])
-        parts = self._parts(name)
-        spared = 0
-        if keep_large_parts:
-            parts = [part for part in parts if self._path(name, part)]
-            sizes = [files.total_bytes(self.spark, self._path(name, part)) for part in parts]
-            while spared < len(parts) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-                spared += 1
-        merged = parts[spared:]
-        removals = self._removals(name, merged) if spared else []
-        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in removals]
+        self._merge_last(name, len(self._parts(name)))
+
+    def _merge_last(self, name: str, count: int) -> None:
+        """Rewrite the last parts as one, keeping the keys that they hide in the parts before them."""
+        kept, merged = self._parts(name)[:-count], self._parts(name)[-count:]
+        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in self._removals(name, merged) if kept]
         if adding := [part for part in merged if part.adds_rows]:
             changes.append(Append(name, self._visible_rows(name, merged), adding[-1].partition_by))
-        rewritten = [asdict(part) for part in parts[:spared] + [part for _, part in self._write_all(changes)]]
-        self._publish(lambda manifest: manifest["tables"].update({name: rewritten}))
+        parts = [asdict(part) for part in kept + [part for _, part in self._write_all(changes)]]
+        self._publish(lambda manifest: manifest["tables"].update({name: parts}))
 
     def _parts(self, name: str) -> list[_Part]:
         return [_Part(**part) for part in self._manifest["tables"].get(name, [])]
@@ -259,10 +255,11 @@ class Store:
         if isinstance(change, Delete):
             self.require([change.name])
         part = _Part(change.rows.schema.toNullable().toDDL(), f"_step={step}/attempt={attempt}", step=step)
+        path, partition_by = self._path(change.name, part), getattr(change, "partition_by", ())
+        change.rows.write.partitionBy(*partition_by).parquet(path)
+        part = replace(part, partition_by=partition_by, is_small=files.total_bytes(self.spark, path) < SMALL_PART_BYTES)
         if isinstance(change, Replace | Append):
-            change.rows.write.partitionBy(*change.partition_by).parquet(self._path(change.name, part))
-            return replace(part, partition_by=change.partition_by)
-        change.rows.write.parquet(self._path(change.name, part))
+            return part
         part = replace(part, key_rows=self._scan(change.name, [part]).count())
         if isinstance(change, Upsert):
             return replace(part, key=change.key)

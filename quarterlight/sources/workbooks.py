@@ -31,6 +31,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 # The ids of the built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMATS = {str(number) for number in [*range(14, 23), 45, 46, 47]}
+_LAST_ROW = 1 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
@@ -119,6 +120,8 @@ class _Workbook:
             if not element.tag.endswith("}row"):
                 continue
             previous, row_no = row_no, int(element.get("r", row_no + 1))
+            if row_no > _LAST_ROW:
+                raise ValueError(f"no sheet has a row {row_no}")
             yield from ([] for _ in range(previous + 1, row_no))
             cells: list[str] = []
             for cell in element.findall("{*}c"):

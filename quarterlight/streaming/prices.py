@@ -22,6 +22,8 @@ from quarterlight.streaming.runner import start
 LABELS = "forward_return"
 LABEL_PRICES = "forward_return_price"
 
+_LABEL_PRICE = [*TRADING_DAY, "adj_close", "raw_price_id"]
+
 
 def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the core price table current, with the number of versions that the stream has seen of each day."""
@@ -60,35 +62,44 @@ def maintain_forward_returns(
 ) -> StreamingQuery:
     """Keep a label for every report: ``waiting`` for its entry, ``open``, or ``closed`` by its exit.
 
-    One late or corrected price can shift every later exit of its instrument, so a batch relabels the instruments
-    that it touches and writes the labels that changed. Both inputs form one stream with one position.
+    A late or corrected price can shift every exit after it, also of closed labels. A batch therefore relabels its
+    instruments from their earliest changed day on, and writes the labels that differ. Both inputs form one stream.
     """
-    price = [*TRADING_DAY, "adj_close", "raw_price_id"]
-    events = union_all([report_versions(raw_statements, settings), bar_versions(raw_prices).select(price)])
+    events = union_all([report_versions(raw_statements, settings), bar_versions(raw_prices).select(_LABEL_PRICE)])
 
     def relabel(batch: DataFrame, _: int) -> None:
         batch = checkpointed(batch)
-        bars = batch.where("trade_date IS NOT NULL").select(*price, F.lit(True).alias("arrived"))
+        bars = batch.where("trade_date IS NOT NULL").select(*_LABEL_PRICE, F.lit(True).alias("arrived"))
         reports = batch.where("report_date IS NOT NULL").select(REPORT)
-        known = None
+        movable = None
         if LABELS in store:
-            touched = broadcast_if_small(checkpointed(batch.select(INSTRUMENT).distinct()))
-            known = store[LABELS].join(touched, INSTRUMENT, "left_semi")
-            reports = union_all([reports, known.select(REPORT)])
-            bars = union_all([bars, store[LABEL_PRICES].join(touched, INSTRUMENT, "left_semi")])
+            movable, earlier_bars = _affected_by(batch, store)
+            reports, bars = union_all([reports, movable.select(REPORT)]), union_all([bars, earlier_bars])
         bars = checkpointed(latest_by_key(bars, TRADING_DAY, [F.desc("raw_price_id"), F.asc_nulls_first("arrived")]))
-        labels = with_forward_return(reports.distinct(), bars, settings).selectExpr(
-            *REPORT,
-            """CASE WHEN entry_trade_date IS NULL THEN 'waiting'
-                    WHEN target_trade_date IS NULL THEN 'open'
-                    ELSE 'closed' END AS status""",
-            "entry_trade_date",
-            "target_trade_date",
-            "target_return",
-        )
+        labels = _label_states(with_forward_return(reports.distinct(), bars, settings))
         store.commit(
-            Upsert(LABEL_PRICES, bars.where("arrived").select(price), TRADING_DAY),
-            Upsert(LABELS, labels if known is None else labels.subtract(known), REPORT),
+            Upsert(LABEL_PRICES, bars.where("arrived").select(_LABEL_PRICE), TRADING_DAY),
+            Upsert(LABELS, labels if movable is None else labels.subtract(movable), REPORT),
         )
 
     return start(events, store, LABELS, relabel, every)
+
+
+def _affected_by(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored labels that a batch can move, and the stored bars needed for them and for the batch's own rows."""
+
+    def with_first_day(table: str, events: DataFrame) -> DataFrame:
+        first_days = events.groupBy(INSTRUMENT).agg(F.min(F.coalesce("trade_date", "report_date")).alias("first_day"))
+        return store[table].join(broadcast_if_small(checkpointed(first_days)), INSTRUMENT)
+
+    labels = with_first_day(LABELS, batch).where("status != 'closed' OR target_trade_date >= first_day")
+    labels = checkpointed(labels.drop("first_day"))
+    bars = with_first_day(LABEL_PRICES, union_all([batch, labels.select(REPORT)])).where("trade_date >= first_day")
+    return labels, bars.drop("first_day")
+
+
+def _label_states(labels: DataFrame) -> DataFrame:
+    status = F.when(F.isnull("entry_trade_date"), "waiting").when(F.isnull("target_trade_date"), "open")
+    return labels.select(
+        *REPORT, status.otherwise("closed").alias("status"), "entry_trade_date", "target_trade_date", "target_return"
+    )

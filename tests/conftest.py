@@ -72,4 +72,5 @@ def as_if_large(monkeypatch, settings_of):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(ranking, "ROWS_PER_PIECE", 25)
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 25)
-    settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

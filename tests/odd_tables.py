@@ -186,7 +186,8 @@ def _statements(chance: random.Random) -> list[dict]:
 
     instruments = [("NYSE", "AB"), ("NYSE", "ab"), ("NASDAQ", "AB"), ("LSE", "AB"), ("NYSE", "UNPRICED")]
     days = [None, *[date(2008, 10, 1) + timedelta(91 * quarter) for quarter in range(18)]]
-    rows = []
+    # This report is sure to be in the dataset, and is held over the days that the waiting price sheet replaces.
+    rows = [statement(400, kind, "AB", "2011-02-15", {"market_cap": 2e10}) for kind in STATEMENT_TYPES]
     for kind in STATEMENT_TYPES:
         ids = iter(chance.sample(range(1, 400), 399))
         for (exchange, ticker), day in itertools.product(instruments, days):

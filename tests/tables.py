@@ -97,8 +97,8 @@ def price_sheet(ticker: str, prices: Mapping[str, float]) -> dict:
 
 
 def source_file(file_id: int, path: str, loaded_at: datetime = OLD, batch: int = 1) -> dict:
-    times = {"source_modified_at": loaded_at, "loaded_at": loaded_at}
-    return dict(source_file_id=file_id, import_batch_id=batch, file_path=path, sheet_name="S", file_size_bytes=1, **times)
+    details = {"sheet_name": "Sheet1", "file_size_bytes": 1, "source_modified_at": loaded_at, "loaded_at": loaded_at}
+    return {"source_file_id": file_id, "import_batch_id": batch, "file_path": path, **details}
 
 
 def response(response_id: int, ticker: str, body: str | None, status_code: int | None = 200, **others) -> dict:

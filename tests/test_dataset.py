@@ -30,6 +30,10 @@ def large_company(ticker, raw_id=1, market_cap=1e10, **others):
     ]
 
 
+def same_prices(tickers, first_day, prices):
+    return [bar for n, ticker in enumerate(tickers) for bar in daily_bars(n * 1000, ticker, first_day, prices)]
+
+
 @pytest.fixture
 def core_of(spark, tmp_path):
     return lambda **tables: DerivedCore(TableFolder(spark, write_tables(tmp_path / "input", **tables)))
@@ -50,8 +54,10 @@ def test_entry_is_on_day_sixty_and_exit_252_priced_days_later(spark, tmp_path):
 
 
 def test_growth_counts_reports_and_tells_a_missing_base_from_a_missing_revenue(spark, tmp_path):
-    revenues = [100, 150, None, 0, 300]
-    reports = [statement(n, "income_statement", "A", date(2000 + n, 1, 1), {"revenue": r}) for n, r in enumerate(revenues)]
+    reports = [
+        statement(year, "income_statement", "A", date(year, 1, 1), {"revenue": revenue})
+        for year, revenue in enumerate([100, 150, None, 0, 300], 2000)
+    ]
     growth = queries.revenue_growth(spark, write_tables(tmp_path, raw_statement=reports))
     assert [row[5:] for row in tuples(growth)] == [
         (None, None, None, None),
@@ -67,7 +73,7 @@ def test_missing_multiple_counts_as_unreasonable_but_a_missing_statement_as_unkn
     without_profitability = large_company("C", 3)[1]
     core = core_of(
         raw_statement=[*large_company("A", 1), *large_company("B", 2), without_profitability, multiples],
-        raw_price_daily=[bar for n, ticker in enumerate("ABC") for bar in daily_bars(n * 1000, ticker, PUBLIC, [1] * 253)],
+        raw_price_daily=same_prices("ABC", PUBLIC, [1] * 253),
     )
     shown = ["ticker", "earnings_yield", "sales_yield", "ev_to_sales_reasonable_flag", "not_overvalued_score"]
     assert tuples(build_dataset(core), *shown, "market_cap_log") == [
@@ -96,7 +102,7 @@ SHORT_HOLD = DatasetSettings(entry_lag_days=1, horizon=2)
 def test_settings(core_of, changes, expected):
     core = core_of(
         raw_statement=[*large_company("A", 1), *large_company("B", 2, 2e10), *large_company("C", 3, period="Annual")],
-        raw_price_daily=[bar for n, name in enumerate("ABC") for bar in daily_bars(n * 10, name, REPORTED, [1, 2, 3, 4])],
+        raw_price_daily=same_prices("ABC", REPORTED, [1, 2, 3, 4]),
     )
     assert tuples(build_dataset(core, replace(SHORT_HOLD, **changes)), "ticker", "target_return") == expected
 

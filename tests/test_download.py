@@ -102,7 +102,8 @@ def test_transcript_files_keep_a_tickers_quarters_together_newest_first(spark, s
     rows = read_csv(spark, store.location(TRANSCRIPTS_CSV), separator=";").collect()
     quarters = [(str(year), f"Q{quarter}") for year in range(2025, 1949, -1) for quarter in (4, 3, 2, 1)]
     assert [(row.year, row.quarter) for row in rows] == quarters * 3
-    assert [row.content for row in rows if row.ticker == "GOOD"][:2] == ["No data (Error 404)", "Good morning; welcome."]
+    contents = [row.content for row in rows if row.ticker == "GOOD"]
+    assert contents[:2] == ["No data (Error 404)", "Good morning; welcome."]
     assert {row.content for row in rows if row.ticker == "DOWN"} == {"Connection Error: timed out"}
 
 

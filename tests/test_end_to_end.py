@@ -100,7 +100,8 @@ def test_audits_are_stored_as_tables(store, quarterlight, odd_dir):
     assert len(quarterlight("audit").splitlines()) == len(AUDITS)
     store = reopened(store)
     bad_periods, no_dates = store["audit_dropped_rows"].groupBy().sum("bad_period_rows", "no_date_rows").first()
-    assert tuples(store["audit_quarantine"].groupBy("reason").count()) == [("bad_period", bad_periods), ("no_date", no_dates)]
+    quarantined = tuples(store["audit_quarantine"].groupBy("reason").count())
+    assert quarantined == [("bad_period", bad_periods), ("no_date", no_dates)]
 
 
 def test_stream_and_compact(store, quarterlight, odd_dir):

@@ -10,8 +10,9 @@ from quarterlight.plans.audit import queries as audit
 from quarterlight.plans.core import expected_sql as core_sql
 from quarterlight.plans.model import expected_sql as model_sql
 from quarterlight.plans.model import queries as model
+from quarterlight.plans.model import ranks
 from quarterlight.plans.model.settings import FEATURES, RANK_FEATURES
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.tables import trainer_lines, write_tables
 
 
@@ -94,7 +95,12 @@ def test_quarter_ranks(spark, folder):
     assert (estimated["line_no"], estimated["entry_quarter"]) == (exact["line_no"], exact["entry_quarter"])
     for name in RANK_FEATURES:
         assert [rank is None for rank in estimated[name]] == [rank is None for rank in exact[name]]
-        ranks = sorted({row for row in zip(exact["entry_quarter"], exact[name], estimated[name]) if None not in row})
-        assert all(0 <= estimate <= 1 and abs(estimate - rank) <= 0.005 for _, rank, estimate in ranks)
-        for lower, higher in zip(ranks, ranks[1:]):
+        pairs = sorted({row for row in zip(exact["entry_quarter"], exact[name], estimated[name]) if None not in row})
+        assert all(0 <= estimate <= 1 and abs(estimate - rank) <= 0.005 for _, rank, estimate in pairs)
+        for lower, higher in zip(pairs, pairs[1:]):
             assert lower[0] != higher[0] or (lower[1] < higher[1] and lower[2] <= higher[2])
+
+
+def test_quarter_ranks_are_exact_when_the_quarters_are_too_many_to_broadcast(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(ranks, "MAX_BROADCAST_QUARTERS", 3)
+    assert_matches_sql(model.estimated_quarter_ranks(spark, crowded_dir), model_sql.QUARTER_RANKS, crowded_dir)

@@ -115,8 +115,8 @@ def test_broken_json_gives_nothing(applied):
 
 
 def test_a_key_written_twice_counts_once_with_its_last_value(applied):
-    (entries,) = applied(lambda text: json_text.last_entries(json_text.object_fields(text)), ['{"a":1,"b":2,"a":3}']).values()
-    assert [tuple(entry) for entry in entries] == [("b", "2"), ("a", "3")]
+    expected = {'{"a": 1, "b": 2, "a": 3}': '{"b":"2","a":"3"}'}
+    assert applied(lambda text: F.to_json(json_text.last_values(json_text.object_fields(text))), expected) == expected
 
 
 @pytest.mark.parametrize("lead_in", ["", '"x": 1, "y": 2, '], ids=["read as texts", "tried as numbers"])

@@ -46,7 +46,8 @@ def test_reload_policies(load, store, reload, prices, loads):
     load([price_sheet("A", {"2024-01-02": 9})], batch_name="second", reload=reload)
     assert [price for _, price in tuples(store["raw_price_daily"], "raw_price_id", "adj_close")] == prices
     assert store["source_file"].select("source_file_id").distinct().count() == loads
-    batches = tuples(store["import_batch"].where("finished_at >= started_at"), "import_batch_id", "batch_name", "status")
+    finished = store["import_batch"].where("finished_at >= started_at")
+    batches = tuples(finished, "import_batch_id", "batch_name", "status")
     assert batches == [(1, "first", "completed"), (2, "second", "completed")]
 
 
@@ -72,7 +73,8 @@ def test_strict_import_keeps_only_the_files_before_the_bad_one(load, store):
     load(sheets, stop_at_bad_sheet=True, files_per_commit=5)
     assert tuples(store["raw_price_daily"].groupBy("ticker").count()) == [("A", 2), ("B", 2), ("C", 2)]
     assert store["source_file"].count() == 3
-    assert tuples(store["import_batch"], "status", "notes") == [("failed", "NYSE/data/D/price/p.xlsx: duplicate_header")]
+    fault = "NYSE/data/D/price/p.xlsx: duplicate_header"
+    assert tuples(store["import_batch"], "status", "notes") == [("failed", fault)]
 
 
 def test_stopped_import_resumes_without_losing_or_doubling_a_file(load, store):

@@ -118,7 +118,8 @@ def test_forests_have_the_shape_of_their_settings(ensemble):
     for forest, shape in [(ensemble.random_forest, (12, 8, True)), (ensemble.extra_trees, (14, 6, False))]:
         models = [grove.model for grove in forest.groves]
         assert sum(len(model.trees) for model in models) == forest.settings.trees
-        assert {(model.getMaxDepth(), model.getMinInstancesPerNode(), model.getBootstrap()) for model in models} == {shape}
+        for model in models:
+            assert (model.getMaxDepth(), model.getMinInstancesPerNode(), model.getBootstrap()) == shape
 
 
 def test_predictions_are_the_weighted_blend_and_the_same_on_every_run(spark, folder, matrix, ensemble):

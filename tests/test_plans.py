@@ -56,7 +56,8 @@ def test_no_pairs_no_single_task_and_no_python(spark, odd_dir, query):
 
 
 def test_dataset_reads_payloads_once_and_only_the_adjusted_close_of_prices(spark, odd_dir):
-    scans = re.findall("ReadSchema: (.*)", plan_of(build_dataset(DerivedCore(TableFolder(spark, odd_dir))), "formatted"))
+    plan = plan_of(build_dataset(DerivedCore(TableFolder(spark, odd_dir))), "formatted")
+    scans = re.findall("ReadSchema: (.*)", plan)
     assert sum("payload" in scan for scan in scans) == 1
     (prices,) = [re.findall(r"(\w+):", scan) for scan in scans if "trade_date" in scan]
     assert prices == ["raw_price_id", "exchange_code", "ticker", "trade_date", "adj_close"]

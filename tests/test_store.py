@@ -80,7 +80,8 @@ def test_missing_tables_are_named(store):
 
 
 def test_many_small_changes_are_merged_without_rewriting_the_large_part(store, rows, monkeypatch, as_if_large):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 50_000)
     chance = random.Random(2)
     expected = {number: str(chance.random()) for number in range(5000)}
     large_files = set(store.put("t", rows(*expected.items())).inputFiles())
@@ -112,7 +113,8 @@ def test_adopted_table_can_change_without_touching_its_source(spark, store, odd_
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_csv_round_trip(spark, store, rows, separator):
-    texts = [None, "", " padded ", 'a;b,"c"', "two\nlines\r\nand\rmore", "\\", '"', "#", "é你", "null", "x" * 300_000]
+    texts = [None, "", " padded ", 'a;b,"c"', "two\nlines\r\nand\rmore", "\\", '"', "#", "é你", "null"]
+    texts += ["a\rb", "ends\r", "\r\n", "a\0b", "\0", "\ufeffmark", "x" * 300_000]
     written = rows(*enumerate(texts))
     store.commit(csv_export("texts", written, separator))
     assert_same_rows(read_csv(spark, store.location("texts"), written.schema, separator), written)

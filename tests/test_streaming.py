@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from quarterlight.market import PRICES
 from quarterlight.plans.core.measures import MeasureMap
+from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.load import expected_sql as load_sql
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
@@ -18,6 +20,7 @@ from quarterlight.sources.workbooks import stream_workbooks
 from quarterlight.streaming import downloads, expected_sql, prices, reports, sheets
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Stopped, reopened, stop_when_writing
+from tests.tables import arrow_table, bar, daily_bars, statement
 from tests.workbooks import drop, price_workbook
 
 DELIVERIES = 3
@@ -79,6 +82,23 @@ def test_forward_returns(rough_ride, odd_dir):
     assert_ends_at(store[prices.LABELS], expected_sql.LABEL_STATES, odd_dir)
 
 
+def test_label_moves_from_waiting_to_closed_and_back_as_prices_arrive(spark, store, tmp_path):
+    def after(statements=(), bars=()):
+        for table, rows in {"raw_statement": statements, "raw_price_daily": bars}.items():
+            pq.write_to_dataset(arrow_table(table, rows), tmp_path / f"{table}.parquet")
+        inputs = [TableFolder(spark, tmp_path).stream(table) for table in ["raw_statement", "raw_price_daily"]]
+        prices.maintain_forward_returns(*inputs, store, DatasetSettings(entry_lag_days=1, horizon=1)).awaitTermination()
+        return [row[1:] for row in tuples(store[prices.LABELS], "report_date", "status", "target_return")]
+
+    first_report = statement(1, "multiples", "A", "2020-01-10", {})
+    assert after([first_report], daily_bars(10, "A", "2020-01-02", [1, 4])) == [("waiting", None)]
+    assert after(bars=[bar(20, "A", "2020-01-11", 10)]) == [("open", None)]
+    assert after(bars=[bar(21, "A", "2020-01-20", 15)]) == [("closed", 0.5)]
+    assert after(bars=[bar(22, "A", "2020-01-20", None), bar(1, "A", "2020-01-11", 99)]) == [("open", None)]
+    late_report = statement(2, "multiples", "A", "2020-01-01", {})
+    assert after([late_report], [bar(2, "A", "2020-01-15", 20)]) == [("closed", 3), ("closed", 1)]
+
+
 def test_report_assembly(spark, rough_ride, odd_dir):
     def start(statements, store):
         measures = MeasureMap.from_table(TableFolder(spark, odd_dir)["measure_map"])
@@ -95,7 +115,7 @@ def test_response_health(rough_ride, odd_dir, settings_of):
 
 
 def test_sheet_import(rough_ride, odd_dir):
-    store = rough_ride(["sheet_file"], lambda files, store: sheets.maintain_raw_tables(files, store, "/drop"), "source_file")
+    store = rough_ride(["sheet_file"], partial(sheets.maintain_raw_tables, source_root="/drop"), "source_file")
     assert_ends_at(sheets.files_by_instrument(store), load_sql.FILES_BY_INSTRUMENT, odd_dir)
     assert store["raw_price_daily"].count() == run_sql(load_sql.RAW_PRICES, odd_dir).num_rows
 

@@ -41,7 +41,11 @@ def test_dates_counted_from_1904():
     assert first_sheet(book)[1] == "1904-01-02T00:00:00\n"
 
 
-@pytest.mark.parametrize("content", [b"no archive", price_workbook(1)[:200], workbook("<row>")], ids=len)
+@pytest.mark.parametrize(
+    "content",
+    [b"text", price_workbook(1)[:200], workbook("<row>"), workbook('<row r="99999999999"/>')],
+    ids=["no archive", "cut off", "broken XML", "impossible row"],
+)
 def test_damaged_workbook_gives_no_sheet(content):
     assert first_sheet(content) == (None, None)
 
@@ -55,7 +59,8 @@ def test_import_of_a_folder_tree(spark, store, tmp_path):
 
     create_raw_tables(store)
     import_folder(folder, store)
-    assert tuples(store["raw_price_daily"], "ticker", "trade_date", "adj_close") == [("A B%20É", date(2024, 1, 31), 12.5)]
+    bars = tuples(store["raw_price_daily"], "ticker", "trade_date", "adj_close")
+    assert bars == [("A B%20É", date(2024, 1, 31), 12.5)]
     entry = tuples(store["source_file"], "sheet_name", "file_size_bytes", "file_checksum")
     assert entry == [("Prices", len(sound), hashlib.sha256(sound).hexdigest())]
     assert tuples(store["rejected_file"], "ticker", "reason") == [("C", "unreadable_workbook")]

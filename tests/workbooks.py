@@ -10,7 +10,8 @@ _RELATIONS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/rel
 # Styles 1 and 2 show a date, by a built-in and by a custom format; style 3 only has the word "days" in it.
 _STYLES = """
 <numFmts>
-  <numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>
+  <numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/>
+  <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>
 </numFmts>
 <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
 """
