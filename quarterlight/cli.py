@@ -239,11 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_dataset_options(command("update", _update))
 
     train = command("train", _train)
-    train.add_argument("--dataset", metavar="CSV", help="by default the store's export")
+    train.add_argument("--dataset", metavar="FILE", help="CSV or Parquet; by default the store's export")
     _add_model_options(train)
 
     option = command("score", _score).add_argument
-    option("--dataset", metavar="CSV", help="by default the store's export")
+    option("--dataset", metavar="FILE", help="CSV or Parquet; by default the store's export")
     option("--after", type=date.fromisoformat, default=ModelSettings.test_end, metavar="DATE", help="of the report")
 
     run = command("run", _run)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import semi_join, union_all
+from quarterlight.operators.joins import union_all
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
@@ -23,8 +23,8 @@ def newer_than_stored(
 ) -> DataFrame:
     """The incoming rows, one per key, that are new or beat the stored row. A tie goes to the stored row.
 
-    ``stored`` needs only the key and the columns of the order. ``incoming`` is read more than once.
+    ``stored`` needs only the key and the columns of the order.
     """
-    rivals = semi_join(stored, incoming.select(*key)).withColumn("_stored", F.lit(True))
+    rivals = stored.withColumn("_stored", F.lit(True))
     winners = latest_by_key(union_all([incoming, rivals]), key, [*newest_first, F.desc_nulls_last("_stored")])
     return winners.where("_stored IS NULL").drop("_stored")

@@ -10,15 +10,26 @@ from quarterlight.plans.load.sheets import accepted_sheets
 # The market tiers whose common stocks are downloaded.
 MAIN_TIERS = ["NASDAQ Global Select", "NASDAQ Global Market", "New York Stock Exchange"]
 
-# The 35 requests per ticker. The vendor spells ratios_working_capital as ratios/working-capital.
+# The statements as the vendor spells them.
+VENDOR_STATEMENTS = [
+    "income-statement",
+    "balance-sheet",
+    "cash-flow",
+    "ratios/profitability",
+    "ratios/credit",
+    "ratios/liquidity",
+    "ratios/working-capital",
+    "ratios/yield-analysis",
+    "enterprise-value",
+    "multiples",
+    "per-share",
+]
+
+# The 35 requests per ticker.
 REQUEST_KINDS = [
     {"data_type": "stock-prices"},
     {"data_type": "profile"},
-    *[
-        {"data_type": kind.replace("ratios_", "ratios/").replace("_", "-"), "period": period}
-        for kind in STATEMENT_TYPES
-        for period in PERIOD_TYPES
-    ],
+    *[{"data_type": statement, "period": period} for statement in VENDOR_STATEMENTS for period in PERIOD_TYPES],
 ]
 REQUEST = [*INSTRUMENT, "data_type", "period"]
 

@@ -9,8 +9,8 @@ from quarterlight.functions.json_text import array_of_objects, object_fields
 from quarterlight.market import INSTRUMENT
 from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, request_plan
-from quarterlight.sources.delimited import csv_export, read_csv
-from quarterlight.sources.store import Append, Store
+from quarterlight.sources.delimited import read_csv
+from quarterlight.sources.store import Append, Store, csv_export
 
 DOWNLOADS = "download"
 TRANSCRIPTS_CSV = "transcripts_csv"

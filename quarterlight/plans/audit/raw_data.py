@@ -12,7 +12,7 @@ from quarterlight.plans.core.tables import daily_prices, period_type, quarterly_
 from quarterlight.plans.dataset.features import FEATURE_MEASURES
 from quarterlight.plans.dataset.labels import priced_days
 from quarterlight.plans.load.raw_rows import rows_per_file
-from quarterlight.sources.folder import Tables
+from quarterlight.sources.tables import Tables
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_SIZE_LOG2 = 14

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from quarterlight.plans.audit import gaps, prices, raw_data, statements
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import daily_prices
-from quarterlight.sources.folder import Tables
 from quarterlight.sources.store import Replace, Store
+from quarterlight.sources.tables import Tables
 
 
 def _measures(raw: Tables) -> MeasureMap:

@@ -12,8 +12,8 @@ from quarterlight.plans.core.tables import CORE_TABLES, INSTRUMENTS, PERIODS, cu
 from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.progress import Run, finished_by, is_finished
 from quarterlight.session import map_concurrently
-from quarterlight.sources.folder import Tables
 from quarterlight.sources.store import Replace, Store
+from quarterlight.sources.tables import Tables
 from quarterlight.sources.workspace import staged
 
 DIMENSIONS = {

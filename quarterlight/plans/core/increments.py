@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.joins import union_all
 from quarterlight.operators.versions import newer_than_stored
 from quarterlight.plans.core.build import DIMENSIONS, derived_tables, in_dependency_order, tied_to_parent
 from quarterlight.plans.core.tables import CORE_TABLES, key_of, newest_first, version_of
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.session import map_concurrently
-from quarterlight.sources.folder import MatchingRows, Tables
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Delete, Store, Upsert
+from quarterlight.sources.tables import MatchingRows, Tables
 from quarterlight.sources.workspace import checkpointed
 
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -30,25 +30,25 @@ DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 def split_by_load_time(raw: Tables, cutoff: datetime) -> tuple[Tables, Tables]:
     """The raw rows whose file was loaded before the cutoff, and all others, also those whose file is unknown."""
     old_files = raw["source_file"].where(F.col("loaded_at") < F.lit(cutoff)).select("source_file_id")
-    old_files = broadcast_if_small(old_files)
     return MatchingRows(raw, old_files), MatchingRows(raw, old_files, inverted=True)
 
 
 def changed_instruments(before: Tables, after: Tables, raw_tables: Sequence[str] = tuple(RAW_IDS)) -> DataFrame:
     """The instruments that lost or gained raw rows between two states of a store, found by their source files."""
     loads = union_all(state["source_file"].select("source_file_id") for state in (before, after))
-    in_one_state = loads.groupBy("source_file_id").count().where("count = 1").drop("count")
-    rows = union_all(
-        state[table].select(*INSTRUMENT, "source_file_id") for state in (before, after) for table in raw_tables
-    )
-    return checkpointed(semi_join(rows, checkpointed(in_one_state)).select(INSTRUMENT).distinct())
+    in_one_state = checkpointed(loads.groupBy("source_file_id").count().where("count = 1").drop("count"))
+    their_rows = [MatchingRows(state, in_one_state) for state in (before, after)]
+    instruments = union_all(rows[table].select(INSTRUMENT) for rows in their_rows for table in raw_tables)
+    return checkpointed(instruments.distinct())
 
 
 def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES) -> None:
     """Merge newly loaded raw rows into the stored tables. Merging the same rows again changes nothing."""
 
     def winners(table: str, incoming: DataFrame) -> DataFrame:
-        return newer_than_stored(incoming, _versions(table, store[table]), key_of(table), newest_first(table))
+        key = key_of(table)
+        rivals = MatchingRows(store, incoming.select(key))[table].select(*key, *version_of(table))
+        return newer_than_stored(incoming, rivals, key, newest_first(table))
 
     store.commit(*_upserts(new_raw, store, tables, winners))
 
@@ -57,24 +57,20 @@ def resync_core(
     raw: Tables, store: Store, instruments: DataFrame, tables: Sequence[str] = CORE_TABLES, run: Run = None
 ) -> None:
     """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes."""
-    touched = broadcast_if_small(instruments)
+    their_stored_rows = MatchingRows(store, instruments)
     deletes: list[Delete] = []
 
     def differing(table: str, rebuilt: DataFrame) -> DataFrame:
-        key, version = key_of(table), F.struct(*version_of(table)).alias("_version")
-        stored = MatchingRows(store, touched)[table].select(*key, version)
+        key, version = key_of(table), F.struct(*version_of(table))
+        stored = their_stored_rows[table].select(*key, version.alias("_version"))
         deletes.append(Delete(table, stored.join(rebuilt, key, "left_anti").select(key)))
         compared = rebuilt.join(stored, key, "left")
         return compared.where(~version.eqNullSafe(F.col("_version"))).drop("_version")
 
-    upserts = _upserts(MatchingRows(raw, touched), store, tables, differing)
+    upserts = _upserts(MatchingRows(raw, instruments), store, tables, differing)
     store.commit(*deletes, *upserts, notes=finished_by(run, *tables))
 
 
-def _versions(table: str, rows: DataFrame) -> DataFrame:
-    return rows.select(*key_of(table), *version_of(table))
-
-
 def _upserts(
     raw: Tables, store: Store, tables: Sequence[str], to_write: Callable[[str, DataFrame], DataFrame]
 ) -> list[Upsert]:

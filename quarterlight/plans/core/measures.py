@@ -10,8 +10,7 @@ from quarterlight.errors import InvalidInputError
 from quarterlight.functions import json_text
 from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import strict_double
-from quarterlight.sources import files
-from quarterlight.sources.delimited import read_csv
+from quarterlight.sources.folder import read_parquet_or_csv
 
 # The map is configuration and decides the columns of a plan, so it is read before planning, up to this size.
 MAX_MAP_ROWS = 20_000
@@ -19,8 +18,7 @@ MAX_MAP_ROWS = 20_000
 
 def read_measure_map(spark: SparkSession, path: str) -> DataFrame:
     """The configuration table from a Parquet table or a CSV file with a header."""
-    files.require(spark, path, "measure map")
-    table = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv(spark, path)
+    table = read_parquet_or_csv(spark, path, "measure map")
     return table.select("statement_type", "payload_key", "measure", F.col("priority").cast("int"))
 
 

@@ -22,8 +22,8 @@ from quarterlight.market import (
 from quarterlight.operators.joins import union_all
 from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.sources.folder import Tables
 from quarterlight.sources.schemas import PRICE_NUMBERS, PROFILE_FIELDS, RAW_IDS
+from quarterlight.sources.tables import Tables
 
 INSTRUMENTS = "instrument"
 PERIODS = "reporting_period"

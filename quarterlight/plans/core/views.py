@@ -12,8 +12,8 @@ from quarterlight.operators.joins import union_all
 from quarterlight.plans.core import tables
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS
-from quarterlight.sources.folder import MatchingRows, Tables
 from quarterlight.sources.schemas import RAW_IDS
+from quarterlight.sources.tables import MatchingRows, Tables
 
 
 class CoreTables(Protocol):

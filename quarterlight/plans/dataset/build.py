@@ -13,8 +13,7 @@ from quarterlight.plans.dataset.labels import LABEL_COLUMNS, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.session import map_concurrently
-from quarterlight.sources.delimited import csv_export
-from quarterlight.sources.store import Replace, Store
+from quarterlight.sources.store import Replace, Store, csv_export
 from quarterlight.sources.workspace import checkpointed
 
 DATASET = "dataset"

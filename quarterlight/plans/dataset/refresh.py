@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.errors import InvalidInputError
-from quarterlight.market import INSTRUMENT, REPORT
-from quarterlight.operators.joins import broadcast_if_small
+from quarterlight.market import REPORT
 from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset.build import DATASET, SETTINGS_NOTE, build_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.sources.store import Delete, Store, Upsert
+from quarterlight.sources.tables import MatchingRows
 from quarterlight.sources.workspace import checkpointed
 
 _HOLDING = ["entry_trade_date", "entry_adj_close", "target_trade_date", "target_adj_close"]
@@ -34,9 +34,8 @@ def refresh_dataset(
     """Rebuild some instruments from current core tables, and apply the inserts, updates and deletes in one commit."""
     if not can_refresh(store, settings):
         raise InvalidInputError("only a whole dataset that was built with the same settings can be refreshed")
-    touched = broadcast_if_small(instruments)
-    rebuilt = build_dataset(core.of_instruments(touched), settings)
-    stored = store[DATASET].join(touched, INSTRUMENT, "left_semi")
+    rebuilt = build_dataset(core.of_instruments(instruments), settings)
+    stored = MatchingRows(store, instruments)[DATASET]
     differences = checkpointed(_paired(stored, rebuilt).where(~_agree_in(rebuilt.columns)).drop("old"))
     store.commit(
         Delete(DATASET, differences.where("new IS NULL").select(REPORT)),

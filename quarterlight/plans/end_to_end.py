@@ -21,9 +21,10 @@ from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.plans.model.training import PREDICTIONS, train_and_report
 from quarterlight.plans.progress import is_finished, last_run
-from quarterlight.sources.folder import TableFolder, Tables
+from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Store
+from quarterlight.sources.tables import Tables
 
 
 def run_stages(

@@ -6,7 +6,6 @@
    of its earlier loads are always in the same commit, so no stop can leave a file half loaded.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from enum import Enum
@@ -15,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.market import INSTRUMENT
-from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.joins import union_all
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
-from quarterlight.plans.load.sheets import ROUTE, inspected_sheets, path_order, route_files, sheet_rows
+from quarterlight.plans.load.sheets import ROUTE, files_at, inspected_sheets, path_order, route_files, sheet_rows
 from quarterlight.session import run_concurrently
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from quarterlight.sources.store import Append, Change, Delete, Store, Upsert
-from quarterlight.sources.workbooks import read_workbooks
+from quarterlight.sources.tables import MatchingRows, Tables
+from quarterlight.sources.workbooks import decode_workbooks, read_workbooks
 from quarterlight.sources.workspace import checkpointed, staged
 
 RAW_STORE_TABLES = ["import_batch", "source_file", *RAW_IDS]
@@ -69,8 +69,8 @@ class ImportResult:
     status: str | None
     notes: str | None
     files: DataFrame
-    before: Mapping[str, DataFrame]
-    after: Mapping[str, DataFrame]
+    before: Tables
+    after: Tables
 
 
 @dataclass(frozen=True)
@@ -115,12 +115,12 @@ def import_folder(folder: str, store: Store, options: ImportOptions = ImportOpti
 def import_sheets(
     files: DataFrame, store: Store, source_root: str, options: ImportOptions = ImportOptions()
 ) -> ImportResult:
-    """Import sheets with distinct paths. An error marks the batch failed, with a note, and is raised again."""
+    """Import sheets or workbooks with distinct paths. An error marks the batch failed and is raised again."""
     store.require(RAW_STORE_TABLES)
-    before = _snapshot(store)
+    before = store.as_of(store.version)
     listing, last_ids = run_concurrently(
         store.spark,
-        lambda: _list_files(files, before["source_file"], options),
+        lambda: _list_files(files, before, options),
         lambda: store.note(_LAST_IDS) or _highest_ids(before),
     )
     skipped = listing.where("skipped").selectExpr(*_LISTED, "'skipped' AS outcome", "bigint(0) AS row_count")
@@ -139,14 +139,10 @@ def import_sheets(
         store.commit(batch.audit_row("failed", str(error)))
         raise
     outcomes = outcomes.select(skipped.columns).unionByName(skipped)
-    return ImportResult(status, fault, outcomes, before, _snapshot(store))
+    return ImportResult(status, fault, outcomes, before, store.as_of(store.version))
 
 
-def _snapshot(store: Store) -> dict[str, DataFrame]:
-    return {name: store[name] for name in RAW_STORE_TABLES}
-
-
-def _highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def _highest_ids(tables: Tables) -> dict[str, int]:
     """Read once per store. Ids that only orphaned rows still carry count too, or a new file would inherit them."""
     ids = [
         tables["import_batch"].selectExpr("import_batch_id AS batch"),
@@ -157,13 +153,13 @@ def _highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return highest.first().asDict()
 
 
-def _list_files(files: DataFrame, source_files: DataFrame, options: ImportOptions) -> DataFrame:
+def _list_files(files: DataFrame, tables: Tables, options: ImportOptions) -> DataFrame:
     """The accepted paths with their place in path order, and whether each is ``known`` and to be ``skipped``."""
     paths = route_files(files.select("file_path")).select("file_path", "target_table", path_order().alias("folders"))
     listing = with_positions(paths, [], ["folders"], "file_index")
     if options.file_limit is not None:
         listing = listing.where(F.col("file_index") <= options.file_limit)
-    earlier = semi_join(source_files.select("file_path"), listing.select("file_path")).distinct()
+    earlier = MatchingRows(tables, listing.select("file_path"))["source_file"].select("file_path").distinct()
     listing = listing.join(earlier.withColumn("known", F.lit(True)), "file_path", "left").fillna({"known": False})
     return checkpointed(listing.select(*_LISTED, (F.col("known") & (options.reload is Reload.SKIP)).alias("skipped")))
 
@@ -172,10 +168,12 @@ def _sheets_to_stage(files: DataFrame, listing: DataFrame, file_count: int, opti
     wanted = listing.where("NOT skipped").selectExpr(
         "file_path", "file_index", "known", f"(file_index - 1) div {options.files_per_commit} AS commit_no"
     )
-    sheets = files.join(broadcast_if_small(wanted), "file_path")
+    sheets = files_at(files, wanted)
     if file_count > options.files_per_commit:
         # Otherwise every task would write a small file for every commit. A rebalance splits a commit among tasks.
         sheets = sheets.hint("rebalance", "commit_no")
+    if "workbook" in sheets.columns:
+        sheets = decode_workbooks(sheets)
     return inspected_sheets(sheets).withColumn("raw_table", raw_table())
 
 
@@ -195,7 +193,7 @@ def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[Da
             break
         loading = sheets.where(F.col("commit_no") == commit_no).where(WAS_STORED)
         batch.store.commit(
-            *(_removals(loading, batch.store["source_file"]) if replaces else []),
+            *(_removals(loading, batch.store) if replaces else []),
             *_additions(loading, batch, totals.ids_per_file),
             notes=batch.claiming_ids(file_count * totals.ids_per_file),
         )
@@ -213,9 +211,9 @@ def _outcome(reload: Reload, stop_index: int | None) -> Column:
     )
 
 
-def _removals(loading: DataFrame, source_files: DataFrame) -> list[Change]:
-    replaced = loading.where("outcome = 'replaced'")
-    earlier = checkpointed(source_files.join(replaced, "file_path", "left_semi").select("source_file_id"))
+def _removals(loading: DataFrame, tables: Tables) -> list[Change]:
+    replaced = loading.where("outcome = 'replaced'").select("file_path")
+    earlier = checkpointed(MatchingRows(tables, replaced)["source_file"].select("source_file_id"))
     return [Delete(name, earlier) for name in ["source_file", *RAW_IDS]]
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from quarterlight.functions.expressions import with_column_once
 from quarterlight.functions.parsing import cell_date, cell_number, has_text
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE
-from quarterlight.operators.joins import broadcast_if_small, union_all
+from quarterlight.operators.joins import union_all
 from quarterlight.plans.load.importer import WAS_STORED, ImportResult
 from quarterlight.plans.load.raw_rows import rows_per_file
-from quarterlight.plans.load.sheets import inspected_sheets, path_order, route_files, sheet_rows
-from quarterlight.sources.folder import Tables
+from quarterlight.plans.load.sheets import files_at, inspected_sheets, path_order, route_files, sheet_rows
+from quarterlight.sources.tables import Tables
 from quarterlight.sources.workspace import checkpointed
 
 
@@ -56,7 +56,7 @@ def trial_run(files: DataFrame, file_limit: int) -> DataFrame:
     """Verdict and row count of the first files in path order. Only paths are ordered, and only these files parsed."""
     first = route_files(files.select("file_path")).orderBy(path_order()).limit(file_limit)
     numbered = first.select("file_path", F.row_number().over(Window.orderBy(path_order())).alias("file_index"))
-    chosen = files.join(broadcast_if_small(checkpointed(numbered)), "file_path")
+    chosen = files_at(files, checkpointed(numbered))
     return inspected_sheets(chosen).select("file_path", "file_index", "target_table", "verdict", "row_count")
 
 

@@ -1,6 +1,6 @@
 """Sheets of the drop folder: which table a file belongs to, whether its header is sound, and its rows.
 
-A sheet is one row ``(file_path, modified_at, sheet_name, content)`` whose content is CSV. Nothing here shuffles.
+A sheet is one row ``(file_path, modified_at, sheet_name, content)`` whose content is CSV.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quarterlight.functions import csv_text
 from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import has_text
-from quarterlight.market import EXCHANGES, PERIOD_TYPES, PRICES, PROFILE, STATEMENT_TYPES
+from quarterlight.market import EXCHANGES, PERIOD_TYPES, PRICES, PROFILE
+from quarterlight.operators.joins import hinted_by_size
 
 ROUTE = ["exchange_code", "ticker", "file_category", "file_subcategory", "period_type", "target_table"]
 
@@ -17,7 +18,17 @@ ROUTE = ["exchange_code", "ticker", "file_category", "file_subcategory", "period
 TARGET_BY_FOLDER = {
     "company_data": PROFILE,
     "price": PRICES,
-    **{kind.replace("ratios_", "ratios/"): kind for kind in STATEMENT_TYPES},
+    "income_statement": "income_statement",
+    "balance_sheet": "balance_sheet",
+    "cash_flow": "cash_flow",
+    "enterprise_value": "enterprise_value",
+    "multiples": "multiples",
+    "per_share": "per_share",
+    "ratios/credit": "ratios_credit",
+    "ratios/liquidity": "ratios_liquidity",
+    "ratios/profitability": "ratios_profitability",
+    "ratios/working_capital": "ratios_working_capital",
+    "ratios/yield_analysis": "ratios_yield_analysis",
 }
 
 _WORKBOOK_PATH = r"(?s)^[^/]*+/(?i:data)/[^/]*+/[^/]*+/.*\.xlsx\z"
@@ -48,6 +59,15 @@ def route_files(files: DataFrame) -> DataFrame:
     return routed.where(F.col("exchange_code").isin(EXCHANGES) & F.col("target_table").isNotNull())
 
 
+def files_at(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files at some distinct paths, with the other columns of ``paths``.
+
+    The range of the paths reaches the scan, so a trial run or a resumed import reads little else.
+    """
+    count, first, last = paths.agg(F.count("*"), F.min("file_path"), F.max("file_path")).first()
+    return files.where(F.col("file_path").between(first, last)).join(hinted_by_size(paths, count), "file_path")
+
+
 def header_name(cell: Column) -> Column:
     """``Adj Close`` and `` adj-close ($)`` both become ``adj_close``."""
     return F.btrim(F.regexp_replace(F.lower(cell), "[^a-z0-9]+", "_"), F.lit("_"))

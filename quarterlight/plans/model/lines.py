@@ -10,8 +10,7 @@ from quarterlight.functions.expressions import convert_columns, nested_literal
 from quarterlight.functions.parsing import strict_double
 from quarterlight.market import INSTRUMENT, REPORT
 from quarterlight.operators.ordering import with_positions
-from quarterlight.sources import files
-from quarterlight.sources.delimited import read_csv
+from quarterlight.sources.folder import read_parquet_or_csv, spread_over_cores
 from quarterlight.sources.schemas import FLAG_FEATURES, RANK_INPUTS
 
 LINE = ["line_no", *REPORT, "entry_quarter"]
@@ -22,22 +21,21 @@ _NUMBERS = [*FLAG_FEATURES, *RANK_INPUTS]
 
 def typed_lines(texts: DataFrame) -> DataFrame:
     """All lines, with numbers in place of text. A number that can't be read is null."""
-    return convert_columns(texts, {name: name for name in _NUMBERS}, strict_double).select(
+    return convert_columns(texts, {name: f"string({name})" for name in _NUMBERS}, strict_double).select(
         F.col("line_no").cast("bigint"),
         *INSTRUMENT,
         *[F.col(name).cast("date") for name in _DATES],
-        strict_double(F.col("target_return")).alias("target_return"),
+        strict_double(F.col("target_return").cast("string")).alias("target_return"),
         *_NUMBERS,
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The typed lines of a dataset CSV, found by column name.
+    """The typed lines of a dataset in CSV or Parquet, found by column name.
 
     A file without ``line_no`` is numbered by exchange, ticker and report date, the order in which it is exported.
     """
-    files.require(spark, path, "dataset")
-    texts = read_csv(spark, path)
+    texts = spread_over_cores(read_parquet_or_csv(spark, path, "dataset"), path)
     needed = [*INSTRUMENT, *_DATES, "target_return", *_NUMBERS]
     if missing := [name for name in needed if name not in texts.columns]:
         raise InvalidInputError(f"the dataset {path} lacks the columns {', '.join(missing)}")

@@ -25,13 +25,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).spread("trainer_input")
 
 
-def _dataset_file(spark: SparkSession, data_dir: str) -> str:
-    """The table as the CSV file that the trainer is handed."""
-    path = new_folder(spark, "dataset-csv")
-    write_csv(_texts(spark, data_dir), path)
-    return path
-
-
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.typed_lines(_texts(spark, data_dir))
 
@@ -61,8 +54,10 @@ def _stored_predictions(matrix: Matrix, ensemble: Ensemble | None) -> DataFrame:
 
 
 def input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trainer's CSV input as typed rows, without the lines that have no readable return."""
-    return lines.having_return(lines.read_lines(spark, _dataset_file(spark, data_dir))).drop("target_trade_date")
+    """Write the trainer's input as CSV and read it as typed rows, without the lines that have no readable return."""
+    path = new_folder(spark, "dataset-csv")
+    write_csv(_texts(spark, data_dir), path)
+    return lines.having_return(lines.read_lines(spark, path)).drop("target_trade_date")
 
 
 def quarter_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +167,8 @@ def roc_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFA
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """Run the training job from the dataset file to its reports, and give the metrics of all three models."""
-    outcome = training.train_and_report(_dataset_file(spark, data_dir), Store.fresh(spark, "model"), settings)
-    return outcome.as_table(spark)
+    dataset = TableFolder(spark, data_dir).path("trainer_input")
+    return training.train_and_report(dataset, Store.fresh(spark, "model"), settings).as_table(spark)
 
 
 def score_new_rows(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:

@@ -17,8 +17,7 @@ from quarterlight.plans.model.matrix import prepare, ranked_tails, split_sizes,
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.sources import files
-from quarterlight.sources.delimited import csv_export
-from quarterlight.sources.store import Change, Export, Replace, Store
+from quarterlight.sources.store import Change, Export, Replace, Store, csv_export
 from quarterlight.sources.workspace import checkpointed
 
 ENSEMBLE = "ensemble"

@@ -5,8 +5,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarterlight.sources.store import Export
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,11 +19,6 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     rows.write.options(**_DIALECT, sep=separator, lineSep="\n").csv(path)
 
 
-def csv_export(name: str, rows: DataFrame, separator: str = ",") -> Export:
-    """The change that publishes the rows as CSV in a store."""
-    return Export(name, lambda path: write_csv(rows, path, separator))
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ",") -> DataFrame:
     """Read a CSV file or folder. Without a schema all columns are text, named by the header.
 

@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Iterable
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from quarterlight.errors import MissingInputError
 from quarterlight.sources import files
+from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.schemas import SCHEMAS
+from quarterlight.sources.tables import Tables
 
 # Spark gives a task at least this much of a file, and always whole row groups.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -18,36 +19,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _AMPLE_TASKS = 32
 
 
-class Tables(Protocol):
-    """Anything that gives a table by name: a ``TableFolder``, a ``Store`` or a plain dict."""
-
-    def __contains__(self, name: str) -> bool: ...
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
-class MatchingRows:
-    """A view of tables that keeps the rows with one of ``keys`` or, if ``inverted``, all others.
-
-    A table without the key columns stays whole. Mark the keys with ``broadcast_if_small`` first.
-    """
-
-    def __init__(self, tables: Tables, keys: DataFrame, inverted: bool = False):
-        self._tables = tables
-        self._keys = keys
-        self._join_type = "left_anti" if inverted else "left_semi"
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = self._tables[name]
-        if not set(self._keys.columns) <= set(rows.columns):
-            return rows
-        return rows.join(self._keys, self._keys.columns, self._join_type)
-
-
-class TableFolder:
+class TableFolder(Tables):
     """Reads the tables of one folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,19 +43,8 @@ class TableFolder:
             raise MissingInputError(f"tables missing from {self.root}: {', '.join(missing)}")
 
     def spread(self, name: str) -> DataFrame:
-        """The table, for a job that parses a lot per row.
-
-        A table of so few row groups that most cores would idle is first dealt out by its id, the first column.
-        Any other table splits by itself and is not shuffled.
-        """
-        rows = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = 0
-        for size, row_groups in files.parquet_layout(self.spark, self.path(name)):
-            tasks += min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES))
-            if tasks > min(cores // 2, _AMPLE_TASKS):
-                return rows
-        return rows.repartition(cores, rows.columns[0]) if tasks else rows
+        """The table, ``spread_over_cores`` for a job that parses a lot per row."""
+        return spread_over_cores(self[name], self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gets."""
@@ -95,6 +56,27 @@ class TableFolder:
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 
 
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal a Parquet table out by its id, the first column, if it has so few row groups that most cores would idle.
+
+    Any other table splits by itself and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 0
+    for size, row_groups in files.parquet_layout(rows.sparkSession, path):
+        tasks += min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+        if tasks > min(cores // 2, _AMPLE_TASKS):
+            return rows
+    return rows.repartition(cores, rows.columns[0]) if tasks else rows
+
+
+def read_parquet_or_csv(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """An input that is named by its path: Parquet if that ends in ``.parquet``, else CSV with a header."""
+    files.require(spark, path, what)
+    path = str(path).rstrip("/")
+    return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A reader for which no file is too old. By default Spark passes over one a week older than the newest."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

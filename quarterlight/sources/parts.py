@@ -1,0 +1,102 @@
+"""A stored table as a list of Parquet writes, and the DataFrame that they add up to.
+
+An upsert or delete writes only the changed rows or keys. However many there were, a reader applies them with one
+anti join between the table's rows and those keys.
+"""
+
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarterlight.operators.joins import hinted_by_size, union_all
+from quarterlight.sources import files
+from quarterlight.sources.tables import RowFilter
+
+SMALL_PART_BYTES = 1 << 30
+
+
+@dataclass(frozen=True)
+class Part:
+    """One write to a table, in a ``folder`` below the table's. An empty table has a part without one.
+
+    With a ``key``, the part hides the rows of lower steps that have one of its ``key_rows`` keys.
+    """
+
+    schema: str
+    folder: str | None = None
+    adopted_path: str | None = None
+    step: int = 0
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    key_rows: int = 0
+    adds_rows: bool = True
+    is_small: bool = False
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Writes and reads the parts below one table's folder."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, rows: DataFrame, step: int, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> Part:
+        """Write rows to a new folder, which a repeated attempt at the same step doesn't share."""
+        folder = f"_step={step}/attempt={uuid.uuid4()}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        is_small = files.total_bytes(self.spark, f"{self.path}/{folder}") < SMALL_PART_BYTES
+        schema = rows.schema.toNullable().toDDL()
+        part = Part(schema, folder, step=step, partition_by=partition_by, key=key, is_small=is_small)
+        return replace(part, key_rows=self._scan([part]).count()) if key else part
+
+    def read(self, parts: Sequence[Part], keep: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows of the parts that no later one hides. ``keep`` narrows them before they are joined."""
+        last_removal = max((part.step for part in parts if part.key), default=0)
+        earlier = [part for part in parts if part.adds_rows and part.step < last_removal]
+        later = [part for part in parts if part.adds_rows and part.step >= last_removal]
+        pieces = [keep(self._scan(some)) for some in (earlier, later) if some]
+        if earlier:
+            for keys, key_rows in self.removed_keys(parts[1:]):
+                pieces[0] = _without(pieces[0], hinted_by_size(keys, key_rows))
+        return union_all(pieces).drop("_step")
+
+    def removed_keys(self, parts: Sequence[Part]) -> list[tuple[DataFrame, int]]:
+        """Per kind of key, the keys that the parts hide with the ``_step`` at which they do, and their number."""
+        return [
+            (self._scan(alike).select(*alike[0].key, "_step"), sum(part.key_rows for part in alike))
+            for alike in _grouped(parts, lambda part: tuple(part.key))
+            if alike[0].key
+        ]
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        """All rows written to the parts, with their ``_step``. Parts of the same form are a single scan."""
+        forms = _grouped(parts, lambda part: (part.schema, bool(part.folder), *part.partition_by))
+        return union_all(map(self._scan_alike, forms))
+
+    def _scan_alike(self, parts: Sequence[Part]) -> DataFrame:
+        first = parts[0]
+        if first.adopted_path:
+            return self.spark.read.schema(first.schema).parquet(first.adopted_path).withColumn("_step", F.lit(0))
+        schema = StructType.fromDDL(f"{first.schema}, _step int")
+        if not first.folder:
+            return self.spark.range(0).drop("id").limit(0).to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{part.folder}" for part in parts]).to(schema)
+
+
+def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    same_key = [f"stored.{column} = removed.{column}" for column in removed.columns if column != "_step"]
+    is_hidden = F.expr(" AND ".join([*same_key, "stored._step < removed._step"]))
+    return rows.alias("stored").join(removed.alias("removed"), is_hidden, "left_anti")
+
+
+def _grouped(parts: Iterable[Part], by: Callable[[Part], Hashable]) -> list[list[Part]]:
+    groups = defaultdict(list)
+    for part in parts:
+        groups[by(part)].append(part)
+    return list(groups.values())

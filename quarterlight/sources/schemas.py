@@ -1,28 +1,86 @@
 """Declared schemas of the input tables. Nothing is inferred, so a read starts no job and a stream can use them."""
 
 # The fields of a company profile, in the order of the vendor's sheets.
-PROFILE_FIELDS = """
-    ticker company_name cik cusip isin currency description ai_description website address city state zip
-    country country_code phone sector industry ceo full_time_employees ipo_date is_adr price dividend_yield
-    last_dividend dividend_date ex_dividend_date earnings_date percentage_held_by_insiders
-    percentage_held_by_institutions short_shares_outstanding short_shares_outstanding_percentage
-    exchange_name exchange_short_name
-""".split()
+PROFILE_FIELDS = [
+    "ticker",
+    "company_name",
+    "cik",
+    "cusip",
+    "isin",
+    "currency",
+    "description",
+    "ai_description",
+    "website",
+    "address",
+    "city",
+    "state",
+    "zip",
+    "country",
+    "country_code",
+    "phone",
+    "sector",
+    "industry",
+    "ceo",
+    "full_time_employees",
+    "ipo_date",
+    "is_adr",
+    "price",
+    "dividend_yield",
+    "last_dividend",
+    "dividend_date",
+    "ex_dividend_date",
+    "earnings_date",
+    "percentage_held_by_insiders",
+    "percentage_held_by_institutions",
+    "short_shares_outstanding",
+    "short_shares_outstanding_percentage",
+    "exchange_name",
+    "exchange_short_name",
+]
 
 # The numeric columns of a price sheet, and those among them that count shares.
-PRICE_NUMBERS = "open high low close adj_close volume unadjusted_volume change change_percent vwap".split()
+PRICE_NUMBERS = [
+    "open",
+    "high",
+    "low",
+    "close",
+    "adj_close",
+    "volume",
+    "unadjusted_volume",
+    "change",
+    "change_percent",
+    "vwap",
+]
 VOLUMES = ["volume", "unadjusted_volume"]
 
 # The numbers that the trainer reads from the dataset: those that enter the model as they are, and those it ranks.
-FLAG_FEATURES = """
-    revenue_growing_qoq_flag revenue_growing_yoy_flag pe_reasonable_flag price_to_sales_reasonable_flag
-    price_to_book_reasonable_flag ev_to_sales_reasonable_flag price_to_fcf_reasonable_flag not_overvalued_score
-""".split()
-RANK_INPUTS = """
-    revenue_growth_qoq revenue_growth_yoy earnings_yield sales_yield book_yield free_cash_flow_yield
-    ev_sales_yield return_on_assets return_on_common_equity return_on_invested_capital current_ratio cash_ratio
-    quick_ratio total_debt_to_ebitda market_cap_log
-""".split()
+FLAG_FEATURES = [
+    "revenue_growing_qoq_flag",
+    "revenue_growing_yoy_flag",
+    "pe_reasonable_flag",
+    "price_to_sales_reasonable_flag",
+    "price_to_book_reasonable_flag",
+    "ev_to_sales_reasonable_flag",
+    "price_to_fcf_reasonable_flag",
+    "not_overvalued_score",
+]
+RANK_INPUTS = [
+    "revenue_growth_qoq",
+    "revenue_growth_yoy",
+    "earnings_yield",
+    "sales_yield",
+    "book_yield",
+    "free_cash_flow_yield",
+    "ev_sales_yield",
+    "return_on_assets",
+    "return_on_common_equity",
+    "return_on_invested_capital",
+    "current_ratio",
+    "cash_ratio",
+    "quick_ratio",
+    "total_debt_to_ebitda",
+    "market_cap_log",
+]
 
 
 def _all(data_type: str, names: list[str]) -> str:

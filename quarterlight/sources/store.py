@@ -4,33 +4,31 @@ Spark's ``overwrite`` deletes a table before it writes the new one, and no Spark
 change is a plain Parquet write into a new folder, and counts only once a small JSON manifest lists it. A job that
 stops halfway leaves the store as it was, and a DataFrame that was read earlier stays valid.
 
-An upsert or delete writes only the changed rows or keys; readers apply them with one anti join. No file is ever
-overwritten or deleted. A store has one writing process at a time, and a second one fails when it publishes.
+No file is ever overwritten or deleted. A store has one writing process at a time; a second one fails when it
+publishes.
 """
 
 import copy
 import json
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarterlight.errors import MissingInputError
-from quarterlight.operators.joins import hinted_by_size, union_all
 from quarterlight.session import map_concurrently
 from quarterlight.sources import files
+from quarterlight.sources.delimited import write_csv
 from quarterlight.sources.folder import TableFolder
+from quarterlight.sources.parts import Part, TableFiles
+from quarterlight.sources.tables import RowFilter, Tables
 from quarterlight.sources.workspace import new_folder
 
 # A stream adds small writes without end. Once a table ends in more of them than this, they are merged into one.
 MAX_SMALL_PARTS = 64
-SMALL_PART_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -79,22 +77,12 @@ class Export:
 Change = Replace | Append | Upsert | Delete | Export
 
 
-@dataclass(frozen=True)
-class _Part:
-    """One write to a table. With a ``key``, it hides the rows of lower steps that have one of its keys."""
-
-    schema: str
-    folder: str | None = None
-    adopted_path: str | None = None
-    step: int = 0
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    key_rows: int = 0
-    adds_rows: bool = True
-    is_small: bool = False
+def csv_export(name: str, rows: DataFrame, separator: str = ",") -> Export:
+    """The change that publishes the rows as CSV in a store."""
+    return Export(name, lambda path: write_csv(rows, path, separator))
 
 
-class Store:
+class Store(Tables):
     """The tables, exports and notes under one root folder. Every commit gives it the next ``version``."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -126,7 +114,12 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now; later commits don't change the returned DataFrame."""
         self.require([name])
-        return self._visible_rows(name, self._parts(name))
+        return self._files(name).read(self._parts(name))
+
+    def filtered(self, name: str, keep: RowFilter) -> DataFrame:
+        """``keep`` of the table. It goes before upserts and deletes are applied, which may need a shuffle."""
+        self.require([name])
+        return self._files(name).read(self._parts(name), keep)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if tables or exports are missing."""
@@ -144,13 +137,13 @@ class Store:
 
     def declare(self, schemas: Mapping[str, str]) -> None:
         """Create, without rows, those of the tables that don't exist yet."""
-        self._create({name: _Part(schema, is_small=True) for name, schema in schemas.items()})
+        self._create({name: Part(schema, is_small=True) for name, schema in schemas.items()})
 
     def adopt(self, folder: TableFolder, names: Sequence[str]) -> None:
         """Start missing tables as copies of the folder's. No data moves, as a store never alters a file."""
         folder.require(names)
         paths = {name: files.qualified(self.spark, folder.path(name)) for name in names}
-        self._create({name: _Part(folder[name].schema.toDDL(), adopted_path=path) for name, path in paths.items()})
+        self._create({name: Part(folder[name].schema.toDDL(), adopted_path=path) for name, path in paths.items()})
 
     def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -184,58 +177,22 @@ class Store:
         self.require([name])
         self._merge_last(name, len(self._parts(name)))
 
+    def _parts(self, name: str) -> list[Part]:
+        return [Part(**part) for part in self._manifest["tables"].get(name, [])]
+
+    def _files(self, name: str) -> TableFiles:
+        return TableFiles(self.spark, f"{self.root}/{name}")
+
     def _merge_last(self, name: str, count: int) -> None:
         """Rewrite the last parts as one, keeping the keys that they hide in the parts before them."""
-        kept, merged = self._parts(name)[:-count], self._parts(name)[-count:]
-        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in self._removals(name, merged) if kept]
+        table, kept, merged = self._files(name), self._parts(name)[:-count], self._parts(name)[-count:]
+        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in table.removed_keys(merged) if kept]
         if adding := [part for part in merged if part.adds_rows]:
-            changes.append(Append(name, self._visible_rows(name, merged), adding[-1].partition_by))
+            changes.append(Append(name, table.read(merged), adding[-1].partition_by))
         parts = [asdict(part) for part in kept + [part for _, part in self._write_all(changes)]]
         self._publish(lambda manifest: manifest["tables"].update({name: parts}))
 
-    def _parts(self, name: str) -> list[_Part]:
-        return [_Part(**part) for part in self._manifest["tables"].get(name, [])]
-
-    def _path(self, name: str, part: _Part) -> str | None:
-        return f"{self.root}/{name}/{part.folder}" if part.folder else part.adopted_path
-
-    def _visible_rows(self, name: str, parts: Sequence[_Part]) -> DataFrame:
-        last_removal = max((part.step for part in parts if part.key), default=0)
-        earlier = [part for part in parts if part.adds_rows and part.step < last_removal]
-        later = [part for part in parts if part.adds_rows and part.step >= last_removal]
-        pieces = [self._scan(name, some) for some in (earlier, later) if some]
-        for keys, key_rows in self._removals(name, parts[1:] if earlier else []):
-            same_key = [f"stored.{column} = removed.{column}" for column in keys.columns if column != "_step"]
-            hidden = F.expr(" AND ".join([*same_key, "stored._step < removed._step"]))
-            removed = hinted_by_size(keys, key_rows)
-            pieces[0] = pieces[0].alias("stored").join(removed.alias("removed"), hidden, "left_anti")
-        return union_all(pieces).drop("_step")
-
-    def _removals(self, name: str, parts: Sequence[_Part]) -> list[tuple[DataFrame, int]]:
-        """Per kind of key, the keys that the parts remove with the ``_step`` at which they do, and their number."""
-        return [
-            (self._scan(name, alike).select(*alike[0].key, "_step"), sum(part.key_rows for part in alike))
-            for alike in _grouped(parts, lambda part: tuple(part.key))
-            if alike[0].key
-        ]
-
-    def _scan(self, name: str, parts: Sequence[_Part]) -> DataFrame:
-        """All rows written to the parts, with their ``_step``. Parts of the same form are a single scan."""
-
-        def read(alike: Sequence[_Part]) -> DataFrame:
-            first = alike[0]
-            schema = StructType.fromDDL(first.schema)
-            if first.adopted_path:
-                return self.spark.read.schema(schema).parquet(first.adopted_path).withColumn("_step", F.lit(0))
-            schema.add("_step", "integer")
-            if not first.folder:
-                return self.spark.range(0).drop("id").limit(0).to(schema)
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            return reader.parquet(*[self._path(name, part) for part in alike]).to(schema)
-
-        return union_all(map(read, _grouped(parts, lambda part: (part.schema, not part.folder, *part.partition_by))))
-
-    def _write_all(self, changes: Sequence[Change]) -> list[tuple[Change, _Part]]:
+    def _write_all(self, changes: Sequence[Change]) -> list[tuple[Change, Part]]:
         """Write the changes, and pair those that change something with their parts."""
         steps = [part.step for change in changes for part in self._parts(change.name)]
         numbered = enumerate(changes, max(steps, default=0) + 1)
@@ -246,26 +203,22 @@ class Store:
             if not part.key or part.key_rows or change.name not in self
         ]
 
-    def _write(self, step: int, change: Change) -> _Part:
-        attempt = uuid.uuid4()
-        if isinstance(change, Export):
-            part = _Part("", str(attempt))
-            change.write(self._path(change.name, part))
-            return part
-        if isinstance(change, Delete):
-            self.require([change.name])
-        part = _Part(change.rows.schema.toNullable().toDDL(), f"_step={step}/attempt={attempt}", step=step)
-        path, partition_by = self._path(change.name, part), getattr(change, "partition_by", ())
-        change.rows.write.partitionBy(*partition_by).parquet(path)
-        part = replace(part, partition_by=partition_by, is_small=files.total_bytes(self.spark, path) < SMALL_PART_BYTES)
-        if isinstance(change, Replace | Append):
-            return part
-        part = replace(part, key_rows=self._scan(change.name, [part]).count())
-        if isinstance(change, Upsert):
-            return replace(part, key=change.key)
-        return replace(part, key=change.rows.columns, adds_rows=False)
-
-    def _create(self, first_parts: Mapping[str, _Part]) -> None:
+    def _write(self, step: int, change: Change) -> Part:
+        table = self._files(change.name)
+        match change:
+            case Replace() | Append():
+                return table.write(change.rows, step, partition_by=change.partition_by)
+            case Upsert():
+                return table.write(change.rows, step, key=change.key)
+            case Delete():
+                self.require([change.name])
+                return replace(table.write(change.rows, step, key=change.rows.columns), adds_rows=False)
+            case Export():
+                part = Part(schema="", folder=uuid.uuid4().hex)
+                change.write(f"{table.path}/{part.folder}")
+                return part
+
+    def _create(self, first_parts: Mapping[str, Part]) -> None:
         if missing := {name: [asdict(part)] for name, part in first_parts.items() if name not in self}:
             self._publish(lambda manifest: manifest["tables"].update(missing))
 
@@ -291,10 +244,3 @@ class Store:
             else:
                 stride //= 2
         return version
-
-
-def _grouped(parts: Iterable[_Part], by: Callable[[_Part], Hashable]) -> list[list[_Part]]:
-    groups = defaultdict(list)
-    for part in parts:
-        groups[by(part)].append(part)
-    return list(groups.values())

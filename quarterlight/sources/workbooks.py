@@ -43,38 +43,49 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One sheet per workbook below the folder, with the file's relative path, time, size and checksum.
+    """The workbooks below the folder: relative ``file_path``, ``modified_at`` and the bytes as ``workbook``.
 
-    A damaged workbook has null content, so that the import rejects it like any other bad sheet. As always in
-    Spark, empty files and names that start with ``.`` or ``_`` are passed over.
+    As always in Spark, empty files and names that start with ``.`` or ``_`` are passed over.
     """
     files.require(spark, folder, "input folder")
-    return _as_sheets(spark.read.format("binaryFile").options(**_LISTING).load(str(folder)), folder)
+    return _as_workbooks(spark.read.format("binaryFile").options(**_LISTING).load(str(folder)), folder)
 
 
 def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream of the workbooks that the folder has and gets. Each path is read once."""
     files.require(spark, folder, "input folder")
     reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").options(**_LISTING)
-    return _as_sheets(reader.load(str(folder)), folder)
+    return _as_workbooks(reader.load(str(folder)), folder)
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    root = files.qualified(spark, folder).rstrip("/")
-    return F.substr("path", F.lit(len(root) + 2)).alias("file_path")
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Replace each ``workbook`` by the name and content of its first sheet, and the file's size and checksum.
 
+    A damaged workbook has null content, so that the import rejects it like any other bad sheet.
+    """
 
-def _as_sheets(workbooks: DataFrame, folder: str) -> DataFrame:
     @F.pandas_udf("sheet_name string, content string")
     def decode(contents: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([first_sheet(content) for content in contents], columns=["sheet_name", "content"])
 
-    return workbooks.withColumn("sheet", decode("content")).select(
-        _relative_path(workbooks.sparkSession, folder),
-        F.col("modificationTime").alias("modified_at"),
+    return workbooks.withColumn("sheet", decode("workbook")).selectExpr(
+        "* EXCEPT (workbook, sheet)",
         "sheet.*",
-        F.col("length").alias("file_size_bytes"),
-        F.sha2("content", 256).alias("file_checksum"),
+        "bigint(length(workbook)) AS file_size_bytes",
+        "sha2(workbook, 256) AS file_checksum",
+    )
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    root = files.qualified(spark, folder).rstrip("/")
+    return F.substr("path", F.lit(len(root) + 2)).alias("file_path")
+
+
+def _as_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
+    return binary_files.select(
+        _relative_path(binary_files.sparkSession, folder),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("workbook"),
     )
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterlight.market import INSTRUMENT, PRICES, REPORT, TRADING_DAY
-from quarterlight.operators.joins import broadcast_if_small, semi_join, union_all
+from quarterlight.operators.joins import broadcast_if_small, union_all
 from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.build import with_instrument_id
 from quarterlight.plans.core.tables import bar_versions
 from quarterlight.plans.dataset.labels import report_versions, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.store import Store, Upsert
+from quarterlight.sources.tables import MatchingRows
 from quarterlight.sources.workspace import checkpointed
 from quarterlight.streaming.runner import start
 
@@ -44,10 +45,10 @@ def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | Non
         bars = newest(batch)
         if PRICES in store:
             bars = checkpointed(bars)
+            stored = MatchingRows(store, bars.select(TRADING_DAY))[PRICES].drop("instrument_id")
             # The span of the batch lets the scan skip the stored files of other days.
             first_day, last_day = bars.agg(F.min("trade_date"), F.max("trade_date")).first()
-            stored = store[PRICES].where(F.col("trade_date").between(first_day, last_day)).drop("instrument_id")
-            bars = newest(union_all([bars, semi_join(stored, bars.select(TRADING_DAY))]))
+            bars = newest(union_all([bars, stored.where(F.col("trade_date").between(first_day, last_day))]))
         store.commit(Upsert(PRICES, with_instrument_id(bars, store), TRADING_DAY), notes={progress: batch_no})
 
     return start(bar_versions(raw_prices).withColumn("version_count", F.lit(1)), store, PRICES, upsert, every)
@@ -88,14 +89,14 @@ def maintain_forward_returns(
 def _affected_by(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored labels that a batch can move, and the stored bars needed for them and for the batch's own rows."""
 
-    def with_first_day(table: str, events: DataFrame) -> DataFrame:
+    def stored_since(table: str, events: DataFrame, condition: str) -> DataFrame:
         first_days = events.groupBy(INSTRUMENT).agg(F.min(F.coalesce("trade_date", "report_date")).alias("first_day"))
-        return store[table].join(broadcast_if_small(checkpointed(first_days)), INSTRUMENT)
+        touched = broadcast_if_small(checkpointed(first_days)).alias("touched")
+        matches = [*[F.expr(f"own.{name} = touched.{name}") for name in INSTRUMENT], F.expr(condition)]
+        return store.filtered(table, lambda rows: rows.alias("own").join(touched, matches, "left_semi"))
 
-    labels = with_first_day(LABELS, batch).where("status != 'closed' OR target_trade_date >= first_day")
-    labels = checkpointed(labels.drop("first_day"))
-    bars = with_first_day(LABEL_PRICES, union_all([batch, labels.select(REPORT)])).where("trade_date >= first_day")
-    return labels, bars.drop("first_day")
+    labels = checkpointed(stored_since(LABELS, batch, "status != 'closed' OR target_trade_date >= first_day"))
+    return labels, stored_since(LABEL_PRICES, union_all([batch, labels.select(REPORT)]), "trade_date >= first_day")
 
 
 def _label_states(labels: DataFrame) -> DataFrame:

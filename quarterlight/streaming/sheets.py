@@ -20,7 +20,8 @@ def maintain_raw_tables(sheets: DataFrame, store: Store, source_root: str, every
     def load(batch: DataFrame, batch_no: int) -> None:
         import_sheets(batch, store, source_root, ImportOptions(batch_name=f"stream_{batch_no}"))
 
-    return start(sheets, store, "sheet_import", load, every)
+    # The import goes over a batch more than once; behind a shuffle the arriving files are still read only once.
+    return start(sheets.repartition("file_path"), store, "sheet_import", load, every)
 
 
 def files_by_instrument(store: Store) -> DataFrame:

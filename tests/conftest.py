@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from quarterlight.operators import joins, ordering, ranking
 from quarterlight.session import build_session
 from quarterlight.sources.store import Store
 from tests.odd_tables import write_odd_tables
+from tests.sessions import plans_of_large_data
 from tests.tables import write_tables
 
 
@@ -52,25 +52,6 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def settings_of(spark):
-    """Change session settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(monkeypatch, settings_of):
-    """Make small inputs take the ways that large ones do: no broadcasts, many tasks, many value ranges."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ranking, "ROWS_PER_PIECE", 25)
-    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 25)
-    settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def as_if_large(spark):
+    with plans_of_large_data(spark):
+        yield

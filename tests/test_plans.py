@@ -17,6 +17,9 @@ from quarterlight.plans.dataset.build import build_dataset
 from quarterlight.plans.load import queries as load
 from quarterlight.plans.model import queries as model
 from quarterlight.sources.folder import TableFolder
+from quarterlight.sources.store import Replace, Upsert
+from quarterlight.sources.tables import MatchingRows
+from tests.sessions import session_settings
 
 
 def plan_of(rows, mode="simple"):
@@ -74,6 +77,17 @@ def test_routing_reads_no_content(spark, odd_dir):
     assert "ReadSchema: struct<file_path:string>" in plan_of(load.routed_files(spark, odd_dir))
 
 
+def test_trial_run_reads_only_its_range_of_paths(spark, odd_dir):
+    assert "LessThanOrEqual(file_path" in plan_of(load.trial_run(spark, odd_dir, 2), "formatted")
+
+
+def test_lookup_in_a_much_upserted_table_shuffles_only_the_rows_it_finds(spark, store, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    store.commit(Replace("t", spark.range(1000)), Upsert("t", spark.range(100), ["id"]))
+    plan = plan_of(MatchingRows(store, spark.range(3))["t"])
+    assert re.search("SortMergeJoin.*?Exchange.*?BroadcastHashJoin.*?LeftSemi", plan.split("FileScan")[0], re.S)
+
+
 def test_only_a_table_of_few_row_groups_is_dealt_out(spark, sample_dir, tmp_path):
     single_file = TableFolder(spark, sample_dir)
     single_file["sheet_file"].repartition(40).write.parquet(str(tmp_path / "sheet_file.parquet"))
@@ -98,12 +112,8 @@ def test_ranks_and_positions_spread_a_hot_group_over_all_tasks(one_hot_group, as
     assert largest_task_share(with_positions(one_hot_group, ["name"], ["value", "id"])) < 0.2
 
 
-def test_hot_group_is_split_when_it_meets_its_figures(one_hot_group, as_if_large, settings_of):
-    settings_of(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    with_sizes = joins.with_group_figures(one_hot_group.repartition(8, "id"), ["value"], F.count("*").alias("size"))
-    assert largest_task_share(with_sizes) < 0.2
+def test_hot_group_is_split_when_it_meets_its_figures(spark, one_hot_group, as_if_large):
+    sizes = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": "10k" for name in sizes}):
+        counted = joins.with_group_figures(one_hot_group.repartition(8, "id"), ["value"], F.count("*").alias("size"))
+        assert largest_task_share(counted) < 0.2

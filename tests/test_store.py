@@ -8,10 +8,11 @@ import pytest
 from pyspark import TaskContext
 
 from quarterlight.errors import ConcurrentWriteError, MissingInputError
+from quarterlight.sources import parts
 from quarterlight.sources import store as store_module
-from quarterlight.sources.delimited import csv_export, read_csv
+from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.folder import TableFolder
-from quarterlight.sources.store import Append, Delete, Replace, Upsert
+from quarterlight.sources.store import Append, Delete, Replace, Upsert, csv_export
 from quarterlight.sources.workspace import new_folder, shared_folder, staged
 from tests.comparing import assert_same_rows, tuples
 from tests.faults import reopened
@@ -81,7 +82,7 @@ def test_missing_tables_are_named(store):
 
 def test_many_small_changes_are_merged_without_rewriting_the_large_part(store, rows, monkeypatch, as_if_large):
     monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 3)
-    monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 50_000)
+    monkeypatch.setattr(parts, "SMALL_PART_BYTES", 50_000)
     chance = random.Random(2)
     expected = {number: str(chance.random()) for number in range(5000)}
     large_files = set(store.put("t", rows(*expected.items())).inputFiles())

@@ -20,6 +20,7 @@ from quarterlight.sources.workbooks import stream_workbooks
 from quarterlight.streaming import downloads, expected_sql, prices, reports, sheets
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Stopped, reopened, stop_when_writing
+from tests.sessions import session_settings
 from tests.tables import arrow_table, bar, daily_bars, statement
 from tests.workbooks import drop, price_workbook
 
@@ -108,9 +109,9 @@ def test_report_assembly(spark, rough_ride, odd_dir):
     assert_ends_at(store[reports.REPORTS], expected_sql.ASSEMBLED_REPORTS, odd_dir)
 
 
-def test_response_health(rough_ride, odd_dir, settings_of):
-    settings_of({"spark.sql.session.timeZone": "Asia/Kolkata"})
-    store = rough_ride(["api_response"], downloads.maintain_health, downloads.HEALTH)
+def test_response_health_counts_utc_hours_in_any_time_zone(spark, rough_ride, odd_dir):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        store = rough_ride(["api_response"], downloads.maintain_health, downloads.HEALTH)
     assert_ends_at(store[downloads.HEALTH], expected_sql.RESPONSE_HEALTH, odd_dir)
 
 
