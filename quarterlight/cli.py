@@ -1,6 +1,7 @@
 """The command line: one command per job, all working on one store."""
 
 import argparse
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -48,6 +49,8 @@ Settings = TypeVar("Settings")
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code: 1 if an input is missing or the job refuses to go on."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("quarterlight").setLevel(logging.INFO)
     try:
         args.command(Store(spark or build_session(), args.store), args)
     except JobError as error:

@@ -1,6 +1,6 @@
 """What to ask the vendor for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import nested_literal
@@ -62,8 +62,16 @@ def unsaved_tickers(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 def request_plan(tickers: DataFrame) -> DataFrame:
     """All requests for some tickers: prices, profile, and each statement for each period type."""
-    kinds = nested_literal(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")
-    return tickers.select(*INSTRUMENT, F.inline(kinds))
+    return tickers.select(*INSTRUMENT, F.inline(_request_kinds()))
+
+
+def is_planned_kind() -> Column:
+    """Whether a row's ``data_type`` and ``period`` are those of a request that every ticker gets."""
+    return F.array_contains(_request_kinds(), F.struct("data_type", "period"))
+
+
+def _request_kinds() -> Column:
+    return nested_literal(REQUEST_KINDS, "array<struct<data_type:string,period:string>>")
 
 
 def calls_in_range(responses: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from quarterlight.functions import csv_text
 from quarterlight.functions.expressions import with_column_once
 from quarterlight.functions.json_text import array_of_objects, object_fields
 from quarterlight.market import INSTRUMENT
+from quarterlight.operators.joins import semi_join
 from quarterlight.operators.versions import latest_by_key
-from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, request_plan
+from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, is_planned_kind
 from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.store import Append, Store, csv_export
+from quarterlight.sources.workspace import checkpointed
 
 DOWNLOADS = "download"
 TRANSCRIPTS_CSV = "transcripts_csv"
@@ -28,17 +30,16 @@ def file_stem() -> Column:
     return F.format_string("%s/data/%s/%s", *INSTRUMENT, within_ticker)
 
 
-def usable_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per request the latest answer that is a whole, non-empty list of records. Later failures don't displace it."""
-    # As a struct, a request with a null period equals itself.
-    request = F.struct(*REQUEST).alias("request")
-    parsed = with_column_once(responses.where("status_code = 200"), "records", array_of_objects(F.col("body")))
+def usable_answers(tickers: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request of some tickers the latest answer that is a whole, non-empty list of records.
+
+    Later failures don't displace it.
+    """
+    requested = semi_join(responses.where((F.col("status_code") == 200) & is_planned_kind()), checkpointed(tickers))
+    parsed = with_column_once(requested, "records", array_of_objects(F.col("body")))
     usable = parsed.where("size(records) > 0 AND forall(records, record -> record IS NOT NULL)")
-    answers = usable.select(request, "response_id", "fetched_at", "records")
     return (
-        latest_by_key(answers, ["request"], [F.desc("response_id")])
-        .join(requests.select(request), "request", "left_semi")
-        .select("request.*", "response_id", "fetched_at", "records")
+        latest_by_key(usable, REQUEST, [F.desc("response_id")])
         .withColumn("field_names", F.expr("array_distinct(flatten(transform(records, record -> map_keys(record))))"))
         .select(
             file_stem().alias("file_stem"),
@@ -65,7 +66,7 @@ def save_market_data(tickers: DataFrame, responses: DataFrame, store: Store) ->
 
     A row holds all records of one answer. Files are sorted by ``file_stem``, so a filter on it reads little.
     """
-    answers = usable_answers(request_plan(without_downloads(tickers, store)), responses)
+    answers = usable_answers(without_downloads(tickers, store), responses)
     store.commit(Append(DOWNLOADS, answers.sortWithinPartitions("file_stem")))
 
 

@@ -7,18 +7,16 @@ from quarterlight.functions.expressions import growth
 from quarterlight.market import INSTRUMENT, REPORT
 from quarterlight.plans.core.tables import quarterly_statements
 from quarterlight.plans.dataset.features import GROWTH_LAGS
-from quarterlight.plans.dataset.labels import priced_days
 
 # How many days before a report the base of each growth figure should lie.
 EXPECTED_DAYS = {"qoq": (80, 100), "yoy": (350, 380)}
 
 
-def price_gaps(prices: DataFrame, longer_than_days: int = 7) -> DataFrame:
+def price_gaps(priced_days: DataFrame, longer_than_days: int = 7) -> DataFrame:
     """Neighbouring priced days that lie far apart. Such holes delay entries and stretch the holding period."""
     history = Window.partitionBy(INSTRUMENT).orderBy("trade_date")
     return (
-        priced_days(prices)
-        .withColumn("before", F.lag(F.struct("trade_date", "adj_close")).over(history))
+        priced_days.withColumn("before", F.lag(F.struct("trade_date", "adj_close")).over(history))
         .select(
             *INSTRUMENT,
             F.col("before.trade_date").alias("gap_start"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import growth
-from quarterlight.market import INSTRUMENT, REPORT, TRADING_DAY
-from quarterlight.operators.versions import latest_by_key
+from quarterlight.market import INSTRUMENT, REPORT
+from quarterlight.plans.core.tables import priced_days
 from quarterlight.plans.dataset.labels import reports_to_label, with_holding
 from quarterlight.plans.dataset.settings import DatasetSettings
 
@@ -44,8 +44,7 @@ def spliced_labels(
     An adjusted close allows for splits and dividends up to its download only, so a split between two downloads
     shows in such a label as a return that nobody earned.
     """
-    bars = latest_by_key(raw_prices.where("trade_date IS NOT NULL"), TRADING_DAY, [F.desc("raw_price_id")])
-    days = bars.where("adj_close IS NOT NULL").select(*TRADING_DAY, "adj_close", "source_file_id")
+    days = priced_days(raw_prices, "source_file_id")
     return (
         with_holding(reports_to_label(raw_statements, settings), days, settings)
         .where("bought.source_file_id != sold.source_file_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.plans.audit import gaps, prices, raw_data, statements
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import daily_prices
+from quarterlight.plans.core.tables import daily_prices, priced_days
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
 
@@ -35,7 +35,7 @@ def period_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of more than a week in price histories."""
-    return gaps.price_gaps(daily_prices(TableFolder(spark, data_dir)["raw_price_daily"]))
+    return gaps.price_gaps(priced_days(TableFolder(spark, data_dir)["raw_price_daily"]))
 
 
 def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:

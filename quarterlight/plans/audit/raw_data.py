@@ -8,9 +8,8 @@ from quarterlight.functions.json_text import last_values, object_fields
 from quarterlight.functions.parsing import strict_numeral
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE, REPORT
 from quarterlight.operators.joins import union_all
-from quarterlight.plans.core.tables import daily_prices, period_type, quarterly_statements
+from quarterlight.plans.core.tables import period_type, priced_days, quarterly_statements
 from quarterlight.plans.dataset.features import FEATURE_MEASURES
-from quarterlight.plans.dataset.labels import priced_days
 from quarterlight.plans.load.raw_rows import rows_per_file
 from quarterlight.sources.tables import Tables
 
@@ -133,7 +132,7 @@ def instrument_coverage(raw: Tables) -> DataFrame:
             raw["raw_company_profile"].selectExpr(*INSTRUMENT, "true AS is_profile"),
             raw["raw_price_daily"].select(INSTRUMENT),
             statements.select(INSTRUMENT),
-            priced_days(daily_prices(raw["raw_price_daily"])),
+            priced_days(raw["raw_price_daily"]),
             quarterly_statements(statements).groupBy(REPORT).agg(F.expr(has_all).alias("is_complete")),
         ]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quarterlight.plans.audit import gaps, prices, raw_data, statements
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import daily_prices
+from quarterlight.plans.core.tables import daily_prices, priced_days
 from quarterlight.sources.store import Replace, Store
 from quarterlight.sources.tables import Tables
 
@@ -25,7 +25,7 @@ AUDITS: dict[str, Callable[[Tables], DataFrame]] = {
     "measure_quantiles": lambda raw: statements.measure_quantiles(raw["raw_statement"], _measures(raw)),
     "period_conflicts": lambda raw: statements.period_conflicts(raw["raw_statement"]),
     "quarter_gaps": lambda raw: gaps.quarter_gaps(raw["raw_statement"]),
-    "price_gaps": lambda raw: gaps.price_gaps(daily_prices(raw["raw_price_daily"])),
+    "price_gaps": lambda raw: gaps.price_gaps(priced_days(raw["raw_price_daily"])),
     "suspect_bars": lambda raw: prices.suspect_bars(daily_prices(raw["raw_price_daily"])),
     "spliced_labels": lambda raw: prices.spliced_labels(raw["raw_statement"], raw["raw_price_daily"]),
 }

@@ -20,7 +20,7 @@ from quarterlight.market import (
     TRADING_DAY,
 )
 from quarterlight.operators.joins import union_all
-from quarterlight.operators.versions import latest_by_key
+from quarterlight.operators.versions import latest_by_key, latest_numbers
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.sources.schemas import PRICE_NUMBERS, PROFILE_FIELDS, RAW_IDS
 from quarterlight.sources.tables import Tables
@@ -123,6 +123,12 @@ def daily_prices(raw_prices: DataFrame) -> DataFrame:
     return latest_by_key(bar_versions(raw_prices), TRADING_DAY, newest_first(PRICES))
 
 
+def priced_days(raw_prices: DataFrame, *also: str) -> DataFrame:
+    """The days whose current bar has an adjusted close, with it and ``also`` other numbers. Zero is a price."""
+    dated = raw_prices.where("trade_date IS NOT NULL")
+    return latest_numbers(dated, TRADING_DAY, "raw_price_id", ["adj_close", *also]).where("adj_close IS NOT NULL")
+
+
 def current_statements(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
     """The current version of each statement of the map's types, with its ``measure_values``.
 

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.market import PERIOD, PRICES, PROFILE, STATEMENT_TYPES
+from quarterlight.market import PERIOD, PRICES, PROFILE, STATEMENT_TYPES, TRADING_DAY
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.core import tables
 from quarterlight.plans.core.measures import MeasureMap
@@ -30,6 +30,9 @@ class CoreTables(Protocol):
     def measures_by_period(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """One row per period that has one of the statement types, with their measures and ``has_<type>``."""
 
+    def priced_days(self) -> DataFrame:
+        """The trading days that have an adjusted close, with it."""
+
 
 class StoredCore:
     """The core tables that ``build_core`` has written to a store."""
@@ -57,6 +60,10 @@ class StoredCore:
         only_values = [F.max(name).alias(name) for name in rows.columns if name not in PERIOD]
         return rows.groupBy(PERIOD).agg(*only_values).fillna(False)
 
+    def priced_days(self) -> DataFrame:
+        """The trading days that have an adjusted close, with it."""
+        return self.store[PRICES].where("adj_close IS NOT NULL").select(*TRADING_DAY, "adj_close")
+
 
 class DerivedCore:
     """The core tables as views of the raw tables, without their surrogate ids."""
@@ -102,3 +109,7 @@ class DerivedCore:
     def measures_by_period(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """Only the wanted keys are parsed, in one scan of the raw statements."""
         return tables.measures_by_period(self.raw["raw_statement"], self.measure_map.only(wanted))
+
+    def priced_days(self) -> DataFrame:
+        """Found without sorting the raw bars."""
+        return tables.priced_days(self.raw["raw_price_daily"])

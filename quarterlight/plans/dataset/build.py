@@ -48,7 +48,7 @@ def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings(
     described = features.with_quality(features.with_valuation(features.with_revenue_growth(periods)))
     large = described.where(~(excluded["out_of_scope"] | excluded["no_market_cap"] | excluded["small_cap"]))
     return (
-        with_forward_return(large, core[PRICES], settings)
+        with_forward_return(large, core.priced_days(), settings)
         .where(~(excluded["no_return"] | excluded["low_price"]))
         .join(core[PROFILE].select(_COMPANY), INSTRUMENT, "left")
         .select(DATASET_COLUMNS)
@@ -96,7 +96,7 @@ def eligibility_funnel(core: CoreTables, settings: DatasetSettings = DatasetSett
     periods = _periods(core, settings).join(sizes.where("has_ratios_profitability"), PERIOD, "left")
     reasons = [F.when(applies, reason) for reason, applies in _exclusions(settings).items()]
     return (
-        with_forward_return(periods.select(*REPORT, "market_cap"), core[PRICES], settings)
+        with_forward_return(periods.select(*REPORT, "market_cap"), core.priced_days(), settings)
         .groupBy(
             "exchange_code",
             F.year("report_date").alias("report_year"),

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import growth
-from quarterlight.market import INSTRUMENT, PERIOD, PRICES, REPORT, TRADING_DAY
+from quarterlight.market import INSTRUMENT, PERIOD, REPORT, TRADING_DAY
 from quarterlight.operators.as_of import look_back
 from quarterlight.plans.core.views import CoreTables
-from quarterlight.plans.dataset.labels import priced_days
 from quarterlight.plans.dataset.settings import DatasetSettings
 
 
@@ -117,7 +116,7 @@ def daily_valuation(core: CoreTables, settings: DatasetSettings = DatasetSetting
     shown = ["pe_ratio", "earnings_yield", "not_overvalued_score"]
     reports = valuation(core).where(F.col("period_type") == settings.period_type).select(*REPORT, *shown)
     public_from = F.date_add("report_date", settings.entry_lag_days)
-    days = look_back(priced_days(core[PRICES]), F.col("trade_date"), reports, public_from, INSTRUMENT, "report")
+    days = look_back(core.priced_days(), F.col("trade_date"), reports, public_from, INSTRUMENT, "report")
     return days.select(
         *TRADING_DAY,
         "adj_close",

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import growth
-from quarterlight.market import INSTRUMENT, REPORT, TRADING_DAY
+from quarterlight.market import INSTRUMENT, REPORT
 from quarterlight.operators.as_of import look_ahead
 from quarterlight.plans.core.tables import dated_statements
 from quarterlight.plans.dataset.settings import DatasetSettings
@@ -21,11 +21,6 @@ LABEL_COLUMNS = [
 ]
 
 
-def priced_days(prices: DataFrame) -> DataFrame:
-    """The days whose current bar has an adjusted close. Zero is a price."""
-    return prices.where("adj_close IS NOT NULL").select(*TRADING_DAY, "adj_close")
-
-
 def report_versions(raw_statements: DataFrame, settings: DatasetSettings) -> DataFrame:
     """The report behind each statement, of any kind, that has the dataset's period type and lies in its history."""
     wanted = (F.col("period_type") == settings.period_type) & (F.col("report_date") >= settings.history_start)
@@ -37,15 +32,15 @@ def reports_to_label(raw_statements: DataFrame, settings: DatasetSettings = Data
     return report_versions(raw_statements, settings).distinct()
 
 
-def with_holding(reports: DataFrame, days: DataFrame, settings: DatasetSettings) -> DataFrame:
+def with_holding(reports: DataFrame, priced_days: DataFrame, settings: DatasetSettings) -> DataFrame:
     """Add the priced days on which a report's share is ``bought`` and ``sold``, as structs; null while missing."""
     public_from = F.date_add("report_date", settings.entry_lag_days)
     steps = {"bought": 0, "sold": settings.horizon}
-    return look_ahead(reports, public_from, days, F.col("trade_date"), INSTRUMENT, steps)
+    return look_ahead(reports, public_from, priced_days, F.col("trade_date"), INSTRUMENT, steps)
 
 
 def with_forward_return(
-    reports: DataFrame, prices: DataFrame, settings: DatasetSettings = DatasetSettings()
+    reports: DataFrame, priced_days: DataFrame, settings: DatasetSettings = DatasetSettings()
 ) -> DataFrame:
     """Add the ``LABEL_COLUMNS`` to every report; each is null while its price is missing."""
     label = {
@@ -56,17 +51,19 @@ def with_forward_return(
         "target_return": growth(F.col("sold.adj_close"), F.col("bought.adj_close")),
         "entry_quarter": F.trunc("bought.trade_date", "quarter"),
     }
-    return with_holding(reports, priced_days(prices), settings).withColumns(label).drop("bought", "sold")
+    return with_holding(reports, priced_days, settings).withColumns(label).drop("bought", "sold")
 
 
-def horizon_sweep(reports: DataFrame, prices: DataFrame, lags: Sequence[int], horizons: Sequence[int]) -> DataFrame:
+def horizon_sweep(
+    reports: DataFrame, priced_days: DataFrame, lags: Sequence[int], horizons: Sequence[int]
+) -> DataFrame:
     """The return of every report for each entry lag and horizon that has one, all from one sort of the prices."""
     probes = reports.withColumn("entry_lag_days", F.explode(F.lit(list(lags))))
     steps = {"bought": 0, **{f"sold_{horizon}": horizon for horizon in horizons}}
     public_from = F.date_add("report_date", "entry_lag_days")
     exits = ", ".join(f"{horizon}, sold_{horizon}" for horizon in horizons)
     return (
-        look_ahead(probes, public_from, priced_days(prices), F.col("trade_date"), INSTRUMENT, steps)
+        look_ahead(probes, public_from, priced_days, F.col("trade_date"), INSTRUMENT, steps)
         .selectExpr(*REPORT, "entry_lag_days", "bought", f"stack({len(horizons)}, {exits}) AS (horizon, sold)")
         .select(
             *REPORT,
@@ -86,20 +83,21 @@ def rollover_chain(labels: DataFrame) -> DataFrame:
     Entries never fall as report dates rise, so one pass over an instrument's reports finds its chain. The list of
     them has at most one item per calendar day.
     """
-    fields = "report_date, entry_trade_date, target_trade_date, target_return"
-    holding = "struct<report_date:date,entry_trade_date:date,target_trade_date:date,target_return:double>"
-    chain = f"""
-        aggregate(holdings, CAST(array() AS array<struct<held:{holding},growth_factor:double>>), (links, held) ->
-            if(held.entry_trade_date < try_element_at(links, -1).held.target_trade_date,
-               links,
-               array_append(links, named_struct(
-                   'held', held,
-                   'growth_factor', coalesce(try_element_at(links, -1).growth_factor, 1) * (1 + held.target_return)))))
-    """
+    holdings = F.col("holdings")
+
+    def extended(chain: Column, holding: Column) -> Column:
+        is_free = holding["entry_trade_date"] >= F.element_at(chain, -1)["target_trade_date"]
+        return F.when(is_free, F.concat(chain, F.array(holding))).otherwise(chain)
+
+    # The first holding starts the chain. Its entry lies before its own exit, so the fold doesn't add it again.
+    chain = F.aggregate(holdings, F.slice(holdings, 1, 1), extended)
+    holding = F.struct("report_date", "entry_trade_date", "target_trade_date", "target_return")
+    so_far = Window.partitionBy(INSTRUMENT).orderBy("link_no")
     return (
         labels.where("target_return IS NOT NULL")
         .groupBy(INSTRUMENT)
-        .agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS holdings"))
-        .selectExpr(*INSTRUMENT, f"posexplode({chain}) AS (place, link)")
-        .selectExpr(*INSTRUMENT, "place + 1 AS link_no", "link.held.*", "link.growth_factor")
+        .agg(F.sort_array(F.collect_list(holding)).alias("holdings"))
+        .select(*INSTRUMENT, F.posexplode(chain).alias("place", "link"))
+        .selectExpr(*INSTRUMENT, "place + 1 AS link_no", "link.*")
+        .withColumn("growth_factor", F.product(1 + F.col("target_return")).over(so_far))
     )

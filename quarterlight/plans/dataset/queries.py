@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.plans.core.increments import DEFAULT_CUTOFF, split_by_load_time
-from quarterlight.plans.core.tables import daily_prices, instruments_in
+from quarterlight.plans.core.tables import instruments_in, priced_days
 from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.dataset import build, features, labels
 from quarterlight.plans.dataset.build import DATASET
@@ -26,7 +26,7 @@ def _core(spark: SparkSession, data_dir: str) -> DerivedCore:
 
 def _reports_and_prices(spark: SparkSession, data_dir: str, settings: DatasetSettings) -> tuple[DataFrame, DataFrame]:
     raw = TableFolder(spark, data_dir)
-    return labels.reports_to_label(raw["raw_statement"], settings), daily_prices(raw["raw_price_daily"])
+    return labels.reports_to_label(raw["raw_statement"], settings), priced_days(raw["raw_price_daily"])
 
 
 def export(spark: SparkSession, data_dir: str, settings: DatasetSettings = DEFAULTS) -> DataFrame:

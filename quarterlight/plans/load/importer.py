@@ -134,7 +134,7 @@ def import_sheets(
         with staged(_sheets_to_stage(files, listing, file_count, options), ["commit_no", "raw_table"]) as sheets:
             outcomes, fault = _store_sheets(sheets, batch, file_count)
         status = "failed" if fault else "completed"
-        store.commit(batch.audit_row(status, fault), _rejections(outcomes, batch))
+        store.commit(batch.audit_row(status, fault), *_rejections(outcomes, batch))
     except Exception as error:
         store.commit(batch.audit_row("failed", str(error)))
         raise
@@ -244,8 +244,8 @@ def _additions(loading: DataFrame, batch: _Batch, ids_per_file: int) -> list[Cha
     return changes
 
 
-def _rejections(outcomes: DataFrame, batch: _Batch) -> Change:
-    """The table ``rejected_file`` keeps the latest rejection of each path."""
+def _rejections(outcomes: DataFrame, batch: _Batch) -> list[Change]:
+    """The table ``rejected_file`` keeps the latest rejection of each path, until a sound sheet is loaded from it."""
     rejected = outcomes.where("outcome IN ('rejected', 'failed')").selectExpr(
         "file_path",
         f"bigint({batch.batch_id}) AS import_batch_id",
@@ -256,4 +256,8 @@ def _rejections(outcomes: DataFrame, batch: _Batch) -> Change:
         "header_columns",
         "modified_at",
     )
-    return Upsert(REJECTED_FILES, rejected, ["file_path"])
+    changes: list[Change] = [Upsert(REJECTED_FILES, rejected, ["file_path"])]
+    if REJECTED_FILES in batch.store:
+        mended = batch.store[REJECTED_FILES].join(outcomes.where(WAS_STORED), "file_path", "left_semi")
+        changes.append(Delete(REJECTED_FILES, mended.select("file_path")))
+    return changes

@@ -10,6 +10,7 @@ publishes.
 
 import copy
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -30,6 +31,8 @@ from quarterlight.sources.workspace import new_folder
 # A stream adds small writes without end. Once a table ends in more of them than this, they are merged into one.
 MAX_SMALL_PARTS = 64
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -165,9 +168,11 @@ class Store(Tables):
                 else:
                     manifest["tables"].setdefault(change.name, []).append(asdict(part))
 
-        if written or notes:
+        names = sorted({change.name for change, _ in written})
+        if names or notes:
             self._publish(record)
-        for name in {change.name for change, _ in written}:
+            log.info("version %d of %s has new %s", self.version, self.root, ", ".join(names) or "notes")
+        for name in names:
             small_parts = len(list(takewhile(lambda part: part.is_small, reversed(self._parts(name)))))
             if small_parts > MAX_SMALL_PARTS:
                 self._merge_last(name, small_parts)

@@ -77,7 +77,8 @@ def maintain_forward_returns(
             movable, earlier_bars = _affected_by(batch, store)
             reports, bars = union_all([reports, movable.select(REPORT)]), union_all([bars, earlier_bars])
         bars = checkpointed(latest_by_key(bars, TRADING_DAY, [F.desc("raw_price_id"), F.asc_nulls_first("arrived")]))
-        labels = _label_states(with_forward_return(reports.distinct(), bars, settings))
+        priced_days = bars.where("adj_close IS NOT NULL").select(*TRADING_DAY, "adj_close")
+        labels = _label_states(with_forward_return(reports.distinct(), priced_days, settings))
         store.commit(
             Upsert(LABEL_PRICES, bars.where("arrived").select(_LABEL_PRICE), TRADING_DAY),
             Upsert(LABELS, labels if movable is None else labels.subtract(movable), REPORT),

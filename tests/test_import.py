@@ -51,11 +51,13 @@ def test_reload_policies(load, store, reload, prices, loads):
     assert batches == [(1, "first", "completed"), (2, "second", "completed")]
 
 
-def test_rejected_download_leaves_the_earlier_load_in_place(load, store):
+def test_rejected_download_leaves_the_earlier_load_in_place_and_is_listed_until_mended(load, store):
     good = price_sheet("A", TWO_DAYS)
     load([good])
     assert load([good | {"content": ""}]).status == "completed"
-    assert store["raw_price_daily"].count() == 2
+    assert (store["raw_price_daily"].count(), store["rejected_file"].count()) == (2, 1)
+    load([good])
+    assert (store["raw_price_daily"].count(), store["rejected_file"].count()) == (2, 0)
 
 
 def test_new_ids_rise_by_path_and_row_above_all_earlier_ones(spark, store, odd_dir):
