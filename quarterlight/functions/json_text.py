@@ -4,32 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
 # By default Spark would take single quotes, and give up on a text of over 20 million characters.
-_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
-_BROKEN = "\x00broken"
-_TWO_BARE_NUMBERS = r'\d, ?"[^"]*+": ?-?\d'
-
-
-def _ending_in(text: Column, bracket: str) -> Column:
-    """Null for text that goes on after its last bracket, which Spark's parser would overlook."""
-    return F.when(text.endswith(bracket) | text.rlike(rf"\{bracket}\s++\z"), text)
-
+_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "broken"}
 
-def object_text(text: Column) -> Column:
-    """The text if it ends like a JSON object, else null."""
-    return _ending_in(text, "}")
+_FIELDS = MapType(StringType(), StringType())
+_TWO_BARE_NUMBERS = r'\d, ?"[^"]*+": ?-?\d'
 
 
 def object_fields(text: Column) -> Column:
     """A JSON object as a map from key to text; null for anything else."""
-    return F.from_json(object_text(text), "map<string,string>", _OPTIONS)
+    return _parse_whole(text, _FIELDS)
 
 
 def array_of_objects(text: Column) -> Column:
     """A JSON array as a list of such maps; null if it holds anything but objects and nulls."""
-    return F.from_json(_ending_in(text, "]"), "array<map<string,string>>", _OPTIONS)
+    return _parse_whole(text, ArrayType(_FIELDS))
 
 
 def last_values(fields: Column) -> Column:
@@ -48,29 +39,36 @@ def has_bare_numbers(text: Column) -> Column:
     return text.rlike(_TWO_BARE_NUMBERS)
 
 
-def numbers_under(document: Column, keys: Sequence[str]) -> Column:
-    """The finite JSON numbers under ``keys`` of an ``object_text``, with null for a key that is absent or null.
+def numbers_under(text: Column, keys: Sequence[str]) -> Column:
+    """The finite JSON numbers under ``keys`` of an object, with null for a key that is absent or null.
 
     The whole array is null if one of them holds anything else. This is three times as fast as reading texts.
     """
     finite = "numbers -> if(greatest(array_max(numbers), -array_min(numbers), 0) < double('inf'), numbers, NULL)"
-    return _apply(finite, _values_under(document, keys, DoubleType()))
+    return _apply(finite, _values_under(text, keys, DoubleType()))
 
 
-def texts_under(document: Column, keys: Sequence[str]) -> Column:
-    """The values under ``keys`` of an ``object_text``, as texts. The whole array is null for a broken document."""
-    return _values_under(document, keys, StringType())
+def texts_under(text: Column, keys: Sequence[str]) -> Column:
+    """The values under ``keys`` of an object, as texts. The whole array is null for anything but a sound object."""
+    return _values_under(text, keys, StringType())
 
 
-def _values_under(document: Column, keys: Sequence[str], value_type: DataType) -> Column:
+def _values_under(text: Column, keys: Sequence[str], value_type: DataType) -> Column:
     """One pass over the document, which skips all other keys."""
-    schema = StructType([*[StructField(key, value_type) for key in keys], StructField(_BROKEN, StringType())])
-    parsed = F.from_json(document, schema, {**_OPTIONS, "columnNameOfCorruptRecord": _BROKEN})
+    parsed = _parse_whole(text, StructType([StructField(key, value_type) for key in keys]))
     # Fields are renamed by place, because keys that differ only in case would be one field to Spark.
     names, kind = [f"key_{place}" for place in range(len(keys))], value_type.simpleString()
-    by_place = parsed.cast(f"struct<{''.join(f'{name}:{kind},' for name in names)}broken:string>")
+    by_place = parsed.cast(f"struct<{','.join(f'{name}:{kind}' for name in names)}>")
     values = f"CAST(array({', '.join(f'fields.{name}' for name in names)}) AS array<{kind}>)"
-    return _apply(f"fields -> if(fields.broken IS NULL, {values}, NULL)", by_place)
+    return _apply(f"fields -> if(fields IS NULL, NULL, {values})", by_place)
+
+
+def _parse_whole(text: Column, data_type: DataType) -> Column:
+    """Spark's parser overlooks whatever follows the first value. In an envelope, it has to read on to the end."""
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
+    schema = StructType().add("document", data_type).add("ended", "boolean").add("broken", "string")
+    parsed = F.from_json(envelope, schema, _OPTIONS)
+    return _apply("parsed -> if(parsed.ended AND parsed.broken IS NULL, parsed.document, NULL)", parsed)
 
 
 def _apply(sql_lambda: str, argument: Column) -> Column:

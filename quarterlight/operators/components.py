@@ -3,13 +3,14 @@
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
 logarithm of a component's size and the number of edges never grows. Every step is a minimum per node, which is
 pre-aggregated, and an equi-join that adaptive execution can split, so no task has to hold the neighbours of a hub.
+Finished components leave the loop, so one long chain costs only its own size per pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import with_group_figures
-from quarterlight.sources.workspace import checkpointed
+from quarterlight.operators.joins import union_all, with_group_figures
+from quarterlight.sources.workspace import checkpointed, written
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -19,9 +20,12 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = checkpointed(links.distinct())
-    while not _only_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
-    return links
+    finished = []
+    while not (open_roots := _roots_of_unfinished_stars(links)).isEmpty():
+        finished.append(links.join(open_roots, "root", "left_anti"))
+        links = checkpointed(links.join(open_roots, "root", "left_semi"))
+        links = written(_small_star(checkpointed(_large_star(links))))
+    return union_all([links, *finished])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -39,8 +43,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """True once a node that has a smaller neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (member, is_larger)")
-    degrees = ends.groupBy("member").agg(F.bool_or("is_larger").alias("is_larger"), F.count("*").alias("degree"))
-    return degrees.where("is_larger AND degree > 1").isEmpty()
+def _roots_of_unfinished_stars(links: DataFrame) -> DataFrame:
+    """A star is a whole component once none of its nodes has a smaller neighbour and another neighbour besides."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, is_larger)")
+    degrees = ends.groupBy("node").agg(F.bool_or("is_larger").alias("is_larger"), F.count("*").alias("degree"))
+    unsettled = checkpointed(degrees.where("is_larger AND degree > 1").select("node"))
+    return checkpointed(links.join(unsettled, "node", "left_semi").select("root").union(unsettled).distinct())

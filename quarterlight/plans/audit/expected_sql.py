@@ -100,14 +100,13 @@ SELECT exchange_code, ticker, count(*) AS days, count(*) FILTER (suspect) AS sus
 FROM judged GROUP BY ALL HAVING bool_or(suspect)
 """
 
-SPLICED_LABELS = f"""
+LABEL_WINDOWS = f"""
 WITH origins AS MATERIALIZED (SELECT exchange_code, ticker, trade_date, source_file_id FROM ({CURRENT_BARS}))
-SELECT exchange_code, ticker, report_date, entry_trade_date, target_trade_date, entry_source_file_id,
-       target_source_file_id, target_return
+SELECT exchange_code, ticker, report_date, (entry_trade_date - report_date - 60)::int AS entry_delay_days,
+       (target_trade_date - entry_trade_date)::int AS holding_days, entry_file != exit_file AS is_spliced, target_return
 FROM ({FORWARD_RETURNS})
-NATURAL JOIN origins bought(exchange_code, ticker, entry_trade_date, entry_source_file_id)
-NATURAL JOIN origins sold(exchange_code, ticker, target_trade_date, target_source_file_id)
-WHERE entry_source_file_id != target_source_file_id
+NATURAL JOIN origins bought(exchange_code, ticker, entry_trade_date, entry_file)
+NATURAL JOIN origins sold(exchange_code, ticker, target_trade_date, exit_file)
 """
 
 QUARTER_GAPS = f"""

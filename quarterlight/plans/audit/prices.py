@@ -36,24 +36,23 @@ def suspect_bars(prices: DataFrame) -> DataFrame:
     )
 
 
-def spliced_labels(
+def label_windows(
     raw_statements: DataFrame, raw_prices: DataFrame, settings: DatasetSettings = DatasetSettings()
 ) -> DataFrame:
-    """The labels whose entry and exit prices come from different files.
+    """Per label with an exit: how late its entry came, how long it was really held, and whether it ``is_spliced``.
 
-    An adjusted close allows for splits and dividends up to its download only, so a split between two downloads
-    shows in such a label as a return that nobody earned.
+    Halts delay the entry and stretch the holding. A spliced label has its two prices from different files. An
+    adjusted close allows for splits only up to its download, so such a label may show a return that nobody earned.
     """
-    days = priced_days(raw_prices, "source_file_id")
+    entry_day, exit_day = F.col("bought.trade_date"), F.col("sold.trade_date")
     return (
-        with_holding(reports_to_label(raw_statements, settings), days, settings)
-        .where("bought.source_file_id != sold.source_file_id")
+        with_holding(reports_to_label(raw_statements, settings), priced_days(raw_prices, "source_file_id"), settings)
+        .where(exit_day.isNotNull())
         .select(
             *REPORT,
-            F.col("bought.trade_date").alias("entry_trade_date"),
-            F.col("sold.trade_date").alias("target_trade_date"),
-            F.col("bought.source_file_id").alias("entry_source_file_id"),
-            F.col("sold.source_file_id").alias("target_source_file_id"),
+            (F.datediff(entry_day, "report_date") - settings.entry_lag_days).alias("entry_delay_days"),
+            F.datediff(exit_day, entry_day).alias("holding_days"),
+            (F.col("bought.source_file_id") != F.col("sold.source_file_id")).alias("is_spliced"),
             growth(F.col("sold.adj_close"), F.col("bought.adj_close")).alias("target_return"),
         )
     )

@@ -43,10 +43,10 @@ def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.suspect_bars(daily_prices(TableFolder(spark, data_dir)["raw_price_daily"]))
 
 
-def spliced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels whose entry and exit prices were adjusted in different downloads."""
+def label_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label how late it was entered, how long it was held, and whether its prices come from two downloads."""
     raw = TableFolder(spark, data_dir)
-    return prices.spliced_labels(raw["raw_statement"], raw["raw_price_daily"])
+    return prices.label_windows(raw["raw_statement"], raw["raw_price_daily"])
 
 
 def quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ AUDITS: dict[str, Callable[[Tables], DataFrame]] = {
     "quarter_gaps": lambda raw: gaps.quarter_gaps(raw["raw_statement"]),
     "price_gaps": lambda raw: gaps.price_gaps(priced_days(raw["raw_price_daily"])),
     "suspect_bars": lambda raw: prices.suspect_bars(daily_prices(raw["raw_price_daily"])),
-    "spliced_labels": lambda raw: prices.spliced_labels(raw["raw_statement"], raw["raw_price_daily"]),
+    "label_windows": lambda raw: prices.label_windows(raw["raw_statement"], raw["raw_price_daily"]),
 }
 
 

@@ -5,9 +5,8 @@ and suits loads that replace files: when a current version is deleted, an older
 Both write only what changed, in one commit, and instruments and periods keep their ids.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,13 +43,14 @@ def changed_instruments(before: Tables, after: Tables, raw_tables: Sequence[str]
 
 def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES) -> None:
     """Merge newly loaded raw rows into the stored tables. Merging the same rows again changes nothing."""
+    incoming = _derive(new_raw, store, tables)
 
-    def winners(table: str, incoming: DataFrame) -> DataFrame:
+    def winners(table: str) -> DataFrame:
         key = key_of(table)
-        rivals = MatchingRows(store, incoming.select(key))[table].select(*key, *version_of(table))
-        return newer_than_stored(incoming, rivals, key, newest_first(table))
+        rivals = MatchingRows(store, incoming[table].select(key))[table].select(*key, *version_of(table))
+        return newer_than_stored(incoming[table], rivals, key, newest_first(table))
 
-    store.commit(*_upserts(new_raw, store, tables, winners))
+    store.commit(*_upserts(store, _for_each(store, tables, winners)))
 
 
 def resync_core(
@@ -58,36 +58,36 @@ def resync_core(
 ) -> None:
     """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes."""
     their_stored_rows = MatchingRows(store, instruments)
-    deletes: list[Delete] = []
-
-    def differing(table: str, rebuilt: DataFrame) -> DataFrame:
+    deletes, changed = [], {}
+    for table, rebuilt in _derive(MatchingRows(raw, instruments), store, tables).items():
         key, version = key_of(table), F.struct(*version_of(table))
         stored = their_stored_rows[table].select(*key, version.alias("_version"))
         deletes.append(Delete(table, stored.join(rebuilt, key, "left_anti").select(key)))
-        compared = rebuilt.join(stored, key, "left")
-        return compared.where(~version.eqNullSafe(F.col("_version"))).drop("_version")
+        is_unchanged = version.eqNullSafe(F.col("_version"))
+        changed[table] = rebuilt.join(stored, key, "left").where(~is_unchanged).drop("_version")
+    store.commit(*deletes, *_upserts(store, changed), notes=finished_by(run, *tables))
+
 
-    upserts = _upserts(MatchingRows(raw, instruments), store, tables, differing)
-    store.commit(*deletes, *upserts, notes=finished_by(run, *tables))
+def _derive(raw: Tables, store: Store, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The core rows that follow from some raw rows, computed once."""
+    store.require(tables)
+    with derived_tables(raw, tables) as derived:
+        return _for_each(store, tables, lambda table: checkpointed(derived[table]))
 
 
-def _upserts(
-    raw: Tables, store: Store, tables: Sequence[str], to_write: Callable[[str, DataFrame], DataFrame]
-) -> list[Upsert]:
-    """Derive the tables from some raw rows, pick the rows ``to_write`` of each, and give those their ids."""
+def _upserts(store: Store, changed: Mapping[str, DataFrame]) -> list[Upsert]:
+    """Give the changed rows of each table their own ids and those of their parents."""
+    identified: dict[str, DataFrame] = {}
+    for parent, children in in_dependency_order(list(changed)):
+        members = [source[parent] for source in (store, identified) if parent in source]
+        exceptions = DIMENSIONS[parent].exceptions(union_all(members)) if members else None
+        for table in children:
+            rows = changed[table]
+            if table in DIMENSIONS:
+                rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), store[table]))
+            identified[table] = tied_to_parent(table, rows, exceptions)
+    return [Upsert(table, rows, key_of(table)) for table, rows in identified.items()]
 
-    def identified(table: str, exceptions: DataFrame | None) -> DataFrame:
-        rows = to_write(table, checkpointed(derived[table]))
-        if table in DIMENSIONS:
-            rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), store[table]))
-        return tied_to_parent(table, rows, exceptions)
 
-    store.require(tables)
-    changed: dict[str, DataFrame] = {}
-    with derived_tables(raw, tables) as derived:
-        for parent, children in in_dependency_order(tables):
-            members = [source[parent] for source in (store, changed) if parent in source]
-            exceptions = DIMENSIONS[parent].exceptions(union_all(members)) if members else None
-            rows = map_concurrently(store.spark, partial(identified, exceptions=exceptions), children)
-            changed.update(zip(children, rows))
-    return [Upsert(table, rows, key_of(table)) for table, rows in changed.items()]
+def _for_each(store: Store, tables: Sequence[str], job: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(tables, map_concurrently(store.spark, job, tables)))

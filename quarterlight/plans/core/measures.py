@@ -71,11 +71,11 @@ class MeasureMap:
         That array has a double or null per measure of the row's type: the first of its keys that holds a number.
         Payloads are read as plain JSON numbers where that works, and as texts where values are quoted or junk.
         """
-        payload = json_text.object_text(F.col("payload"))
+        payload = F.col("payload")
         numbers = self._by_type(lambda keys: json_text.numbers_under(payload, keys), "array<double>")
         texts = self._by_type(lambda keys: json_text.texts_under(payload, keys), "array<string>")
         by_key = F.coalesce(
-            F.when(json_text.has_bare_numbers(F.col("payload")), numbers),
+            F.when(json_text.has_bare_numbers(payload), numbers),
             F.transform(texts, strict_double),
             F.array_repeat(F.lit(None).cast("double"), self._by_type(len, "int")),
         )

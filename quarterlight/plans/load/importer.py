@@ -17,7 +17,15 @@ from quarterlight.market import INSTRUMENT
 from quarterlight.operators.joins import union_all
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
-from quarterlight.plans.load.sheets import ROUTE, files_at, inspected_sheets, path_order, route_files, sheet_rows
+from quarterlight.plans.load.sheets import (
+    LONG_SHEET_RECORDS,
+    ROUTE,
+    files_at,
+    inspected_sheets,
+    path_order,
+    route_files,
+    sheet_rows,
+)
 from quarterlight.session import run_concurrently
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from quarterlight.sources.store import Append, Change, Delete, Store, Upsert
@@ -182,7 +190,7 @@ def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[Da
     totals = sheets.selectExpr(
         "sort_array(collect_set(commit_no) FILTER (WHERE verdict = 'ok')) AS commits",
         "any(known AND verdict = 'ok') AS reloads",
-        "greatest(max(record_count), 1) AS ids_per_file",
+        "greatest(max(record_count), 1) AS longest_sheet",
         "min(struct(file_index, commit_no, file_path, verdict)) FILTER (WHERE verdict != 'ok') AS first_bad",
     ).first()
     stop = totals.first_bad if batch.options.stop_at_bad_sheet else None
@@ -194,8 +202,8 @@ def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[Da
         loading = sheets.where(F.col("commit_no") == commit_no).where(WAS_STORED)
         batch.store.commit(
             *(_removals(loading, batch.store) if replaces else []),
-            *_additions(loading, batch, totals.ids_per_file),
-            notes=batch.claiming_ids(file_count * totals.ids_per_file),
+            *_additions(loading, batch, totals.longest_sheet),
+            notes=batch.claiming_ids(file_count * totals.longest_sheet),
         )
     return checkpointed(sheets.drop("records")), f"{stop.file_path}: {stop.verdict}" if stop else None
 
@@ -217,7 +225,7 @@ def _removals(loading: DataFrame, tables: Tables) -> list[Change]:
     return [Delete(name, earlier) for name in ["source_file", *RAW_IDS]]
 
 
-def _additions(loading: DataFrame, batch: _Batch, ids_per_file: int) -> list[Change]:
+def _additions(loading: DataFrame, batch: _Batch, longest_sheet: int) -> list[Change]:
     """Raw ids rise with path order and row number, so the last of several loaded versions is the current one."""
     loading = loading.withColumn("source_file_id", F.col("file_index") + batch.ids_above)
     entries = loading.selectExpr(
@@ -235,8 +243,8 @@ def _additions(loading: DataFrame, batch: _Batch, ids_per_file: int) -> list[Cha
         "row_count",
     )
     changes = [Append("source_file", entries)]
-    rows = sheet_rows(loading)
-    new_id = (F.col("file_index") - 1) * ids_per_file + F.col("row_no") + batch.ids_above
+    rows = sheet_rows(loading, split_long_sheets=longest_sheet > LONG_SHEET_RECORDS)
+    new_id = (F.col("file_index") - 1) * longest_sheet + F.col("row_no") + batch.ids_above
     for table, id_column in RAW_IDS.items():
         own_rows = rows.where(F.col("raw_table") == table).withColumn(id_column, new_id)
         typed = RAW_ROWS[table](own_rows, [id_column, "source_file_id", "row_no"])

@@ -31,6 +31,9 @@ TARGET_BY_FOLDER = {
     "ratios/yield_analysis": "ratios_yield_analysis",
 }
 
+# A task converts this many records in a second or two.
+LONG_SHEET_RECORDS = 30_000
+
 _WORKBOOK_PATH = r"(?s)^[^/]*+/(?i:data)/[^/]*+/[^/]*+/.*\.xlsx\z"
 
 
@@ -120,17 +123,21 @@ def inspected_sheets(files: DataFrame) -> DataFrame:
     return sheets.withColumns(counts).drop("content")
 
 
-def sheet_rows(inspected: DataFrame) -> DataFrame:
+def sheet_rows(inspected: DataFrame, split_long_sheets: bool = False) -> DataFrame:
     """One row per record that isn't blank, cut or padded to the header, with the file's other columns.
 
     ``row_no`` is the row as a spreadsheet shows it. ``cells``, the map ``fields`` and the JSON ``payload`` hold
-    the same texts, untrimmed, with null for an empty cell.
+    the same texts, untrimmed, with null for an empty cell. ``split_long_sheets`` shares the rows of a long sheet
+    among tasks, at the price of a second scan.
     """
+    records = inspected.select("*", F.posexplode("records").alias("_place", "_record"))
+    if split_long_sheets:
+        is_long = F.col("record_count") > LONG_SHEET_RECORDS
+        records = records.where(~is_long).union(records.where(is_long).repartition("file_path", "_place"))
     record = F.col("_record")
     cells = F.zip_with("header_columns", _cells_under_header(record), lambda _, cell: F.when(cell != "", cell))
     return (
-        inspected.select("*", F.posexplode("records").alias("_place", "_record"))
-        .where((F.col("_place") > 0) & _has_values(record))
+        records.where((F.col("_place") > 0) & _has_values(record))
         .withColumn("cells", cells)
         .selectExpr(
             "* EXCEPT (records, _place, _record)",

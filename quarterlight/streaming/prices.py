@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterlight.market import INSTRUMENT, PRICES, REPORT, TRADING_DAY
 from quarterlight.operators.joins import broadcast_if_small, union_all
-from quarterlight.operators.versions import latest_by_key
+from quarterlight.operators.versions import latest_numbers
 from quarterlight.plans.core.build import with_instrument_id
 from quarterlight.plans.core.tables import bar_versions
 from quarterlight.plans.dataset.labels import report_versions, with_forward_return
@@ -23,7 +23,7 @@ from quarterlight.streaming.runner import start
 LABELS = "forward_return"
 LABEL_PRICES = "forward_return_price"
 
-_LABEL_PRICE = [*TRADING_DAY, "adj_close", "raw_price_id"]
+_BAR_NUMBERS = ["adj_close", "raw_price_id"]
 
 
 def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -66,21 +66,24 @@ def maintain_forward_returns(
     A late or corrected price can shift every exit after it, also of closed labels. A batch therefore relabels its
     instruments from their earliest changed day on, and writes the labels that differ. Both inputs form one stream.
     """
-    events = union_all([report_versions(raw_statements, settings), bar_versions(raw_prices).select(_LABEL_PRICE)])
+    arriving_bars = bar_versions(raw_prices).select(*TRADING_DAY, *_BAR_NUMBERS)
+    events = union_all([report_versions(raw_statements, settings), arriving_bars])
 
     def relabel(batch: DataFrame, _: int) -> None:
-        batch = checkpointed(batch)
-        bars = batch.where("trade_date IS NOT NULL").select(*_LABEL_PRICE, F.lit(True).alias("arrived"))
+        batch = checkpointed(latest_numbers(batch, [*REPORT, "trade_date"], "raw_price_id", _BAR_NUMBERS))
         reports = batch.where("report_date IS NOT NULL").select(REPORT)
+        bars = changed_bars = batch.where("trade_date IS NOT NULL").drop("report_date")
         movable = None
         if LABELS in store:
-            movable, earlier_bars = _affected_by(batch, store)
-            reports, bars = union_all([reports, movable.select(REPORT)]), union_all([bars, earlier_bars])
-        bars = checkpointed(latest_by_key(bars, TRADING_DAY, [F.desc("raw_price_id"), F.asc_nulls_first("arrived")]))
-        priced_days = bars.where("adj_close IS NOT NULL").select(*TRADING_DAY, "adj_close")
-        labels = _label_states(with_forward_return(reports.distinct(), priced_days, settings))
+            movable, stored_bars = _affected_by(batch, store)
+            reports = reports.union(movable.select(REPORT)).distinct()
+            versions = union_all([bars, stored_bars])
+            bars = checkpointed(latest_numbers(versions, TRADING_DAY, "raw_price_id", _BAR_NUMBERS))
+            changed_bars = bars.join(changed_bars, "raw_price_id", "left_semi").select(bars.columns)
+        priced_days = bars.where("adj_close IS NOT NULL").drop("raw_price_id")
+        labels = _label_states(with_forward_return(reports, priced_days, settings))
         store.commit(
-            Upsert(LABEL_PRICES, bars.where("arrived").select(_LABEL_PRICE), TRADING_DAY),
+            Upsert(LABEL_PRICES, changed_bars, TRADING_DAY),
             Upsert(LABELS, labels if movable is None else labels.subtract(movable), REPORT),
         )
 

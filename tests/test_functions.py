@@ -114,6 +114,44 @@ def test_broken_json_gives_nothing(applied):
     assert applied(json_text.object_fields, documents) == documents
 
 
+def damaged(document):
+    """The document cut off anywhere and closed again, with any one character missing, and with more after it."""
+    cut = [document[:length] + ending for length in range(len(document)) for ending in ("", document[-1])]
+    holed = [document[:place] + document[place + 1 :] for place in range(len(document))]
+    return {document, document * 2, f"{document},{document}", document + document[-1], *cut, *holed}
+
+
+def parsed_by_python(text):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+NESTED = '{"a": 1, "b": "x}]", "c": {"d": [2]}, "e": 3}'
+
+
+@pytest.mark.parametrize(
+    "read",
+    [
+        json_text.object_fields,
+        lambda text: F.get(json_text.texts_under(text, ["a", "e"]), 0),
+        lambda text: F.get(json_text.numbers_under(text, ["a", "e"]), 0),
+    ],
+    ids=["all fields", "texts", "numbers"],
+)
+def test_an_object_is_read_only_if_python_can_read_it(applied, read):
+    accepted = {text for text, value in applied(read, damaged(NESTED)).items() if value is not None}
+    assert NESTED in accepted
+    assert not {text for text in accepted if not isinstance(parsed_by_python(text), dict)}
+
+
+def test_an_array_is_read_only_if_python_can_read_it(applied):
+    texts = damaged(f"[{NESTED}, {NESTED}]")
+    accepted = {text for text, value in applied(json_text.array_of_objects, texts).items() if value is not None}
+    assert accepted == {text for text in texts if isinstance(parsed_by_python(text), list)}
+
+
 def test_a_key_written_twice_counts_once_with_its_last_value(applied):
     expected = {'{"a": 1, "b": 2, "a": 3}': '{"b":"2","a":"3"}'}
     assert applied(lambda text: F.to_json(json_text.last_values(json_text.object_fields(text))), expected) == expected

@@ -1,10 +1,12 @@
 """What the import job leaves in the store, also when it is run again or stopped."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlight.errors import MissingInputError
 from quarterlight.plans.load import expected_sql
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, ImportOptions, Reload, create_raw_tables, import_sheets
+from quarterlight.plans.load.sheets import LONG_SHEET_RECORDS
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -95,6 +97,16 @@ def test_stopped_import_resumes_without_losing_or_doubling_a_file(load, store):
     assert [row[1:] for row in by_id] == [(ticker, row) for ticker in "ABCDE" for row in (2, 3)]
 
 
+def test_long_sheet_is_loaded_whole_by_several_tasks(load, store, as_if_large):
+    bars = LONG_SHEET_RECORDS + 1
+    long_sheet = sheet("NYSE/data/LONG/price/p.xlsx", "volume\n" + "".join(f"{row + 2}\n" for row in range(bars)))
+    load([long_sheet, price_sheet("SHORT", TWO_DAYS)])
+    stored = store["raw_price_daily"]
+    assert stored.select("raw_price_id").distinct().count() == stored.count() == bars + 2
+    assert stored.where("volume = row_no").count() == bars
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < bars / 4
+
+
 def test_file_limit_takes_the_first_paths(load, store):
     load([price_sheet(ticker, TWO_DAYS) for ticker in ["B", "AB.C", "AB"]], file_limit=2)
     assert tuples(store["source_file"], "ticker") == [("AB",), ("AB.C",)]

@@ -1,6 +1,7 @@
 """The general operators against brute force, with hot groups and many ties."""
 
 import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from quarterlight.operators.components import smallest_connected
 from quarterlight.operators.identity import SurrogateId
 from quarterlight.operators.ordering import with_positions
 from quarterlight.operators.versions import latest_by_key, newer_than_stored
+from quarterlight.sources.workspace import written
 from tests.comparing import tuples
 
 
@@ -79,11 +81,16 @@ def test_as_of_joins(spark):
     assert tuples(back, "key", "asked", "last.day") == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, capsys):
     chain = random.Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(599, n) for n in range(300, 599)], (700, 701), (701, 702), (702, 700), (9, 9)]
     expected = [(n, root) for root, end in [(0, 200), (300, 600), (700, 703)] for n in range(root + 1, end)]
-    assert tuples(smallest_connected(spark.createDataFrame(edges * 2, "a int, b int"))) == expected
+    roots = smallest_connected(written(spark.createDataFrame(edges * 2, "a int, b int")))
+    assert tuples(roots) == expected
+
+    # A size estimate that grew from pass to pass would stall the planning of a longer chain.
+    roots.explain(mode="cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", capsys.readouterr().out)
 
 
 def test_latest_version_wins_whole_and_ties_go_to_the_stored_row(spark):

@@ -95,6 +95,15 @@ def test_only_a_table_of_few_row_groups_is_dealt_out(spark, sample_dir, tmp_path
     assert single_file.spread("sheet_file").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_no_intermediate_result_lives_on_the_executors_alone(spark, odd_dir):
+    def held_by_executors():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = held_by_executors()
+    metrics = model.factor_baselines(spark, odd_dir)
+    assert held_by_executors() <= before and metrics.count() == 23
+
+
 def test_keys_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     assert "BroadcastHashJoin" in plan_of(joins.semi_join(spark.range(100), spark.range(10)))
