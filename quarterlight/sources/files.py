@@ -70,11 +70,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never takes the place of another."""
+    """``write_new_bytes`` for a text, in UTF-8."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never takes the place of another."""
     system, located = _locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if system.exists(located) or not system.rename(draft, located):
         raise ConcurrentWriteError(f"another writer has created {path}")
 

@@ -1,6 +1,7 @@
 """Intermediate results. They live in the shared folder ``spark.checkpoint.dir`` and outlast any executor."""
 
-import tempfile
+import os
+import re
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -8,27 +9,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterlight.errors import InvalidInputError
 from quarterlight.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FALLBACK_VARIABLE = "QUARTERLIGHT_SCRATCH"
 
 _setting_up = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a local session may go without, and gets a temporary one."""
+    """The folder that the session names. Only a session within one process may go without."""
     with _setting_up:
         context = spark.sparkContext
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="quarterlight-")
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _fallback(spark)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
         return folder.rstrip("/")
 
 
+def _fallback(spark: SparkSession) -> str:
+    """The folder that the environment names, or else one in the session's warehouse."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise InvalidInputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return os.environ.get(FALLBACK_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/quarterlight/{purpose}-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark import TaskContext
 
-from quarterlight.errors import ConcurrentWriteError, MissingInputError
+from quarterlight.errors import ConcurrentWriteError, InvalidInputError, MissingInputError
 from quarterlight.sources import parts
 from quarterlight.sources import store as store_module
 from quarterlight.sources.delimited import read_csv
@@ -125,10 +125,11 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    cluster.sparkContext.master = master
+    with pytest.raises(InvalidInputError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
 
