@@ -64,9 +64,14 @@ def parquet_layout(spark: SparkSession, path: str) -> Iterator[tuple[int, int]]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = _locate(spark, path)
     with closing(system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
