@@ -28,9 +28,10 @@ from quarterlight.errors import InvalidInputError
 from quarterlight.llm.arrays import changes, combined, offsets_of, ranges, runs
 from quarterlight.llm.census import Mentions, shared_mentions, take_census
 from quarterlight.llm.count_rtree import CountRTree, count_vectors, is_similar
-from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, per_group
+from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, per_group, quoted, unused_name
 from quarterlight.llm.texts import Texts, byte_lengths
 from quarterlight.operators.components import smallest_connected
+from quarterlight.operators.joins import broadcast_if_small, semi_join
 from quarterlight.sources.workspace import checkpointed, staged
 
 SHINGLE_WORDS = 5
@@ -83,6 +84,21 @@ def similarity_classes(
         return checkpointed(_classes(may_link, twins, forest, threshold).unionByName(alone))
 
 
+def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows, with all their columns, whose id names their class. Of rows that repeat an id and a text, one stays.
+
+    Rows without words or without an id all stay.
+    """
+    linked = similarity_classes(docs, similarity, shingle_words).where("n_links > 0")
+    stays = unused_name(docs, "_stays")
+    names_its_class = F.bool_and(F.col("doc_id") == F.col("component_id"))
+    verdicts = linked.groupBy("doc_id").agg(names_its_class.alias(stays), F.count("*").alias("rows"))
+    verdicts = checkpointed(verdicts.where(~F.col(stays) | (F.col("rows") > 1)).drop("rows"))
+    untouched = docs.join(broadcast_if_small(verdicts), "doc_id", "left_anti")
+    repeated = semi_join(docs, verdicts.where(stays).select("doc_id")).dropDuplicates(["doc_id", "text"])
+    return untouched.union(repeated).select(*map(quoted, docs.columns))
+
+
 def _shingles(texts: Texts, width: int) -> Mentions:
     words = texts.lowered().words()
     hashes = np.append(words.hashes(), np.zeros(width, np.uint64))

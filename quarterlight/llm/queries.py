@@ -1,11 +1,35 @@
 """Each text operator applied to a whole table of a corpus folder, with a compact report per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.llm.decontamination import with_contamination
 from quarterlight.llm.jaccard_join import similarity_classes
+from quarterlight.llm.labelled import fold, one_label_each
+from quarterlight.llm.language_model import LanguageModel
+from quarterlight.llm.packing import packed_pieces
+from quarterlight.llm.quality_classifier import QualityClassifier
+from quarterlight.llm.quality_rules import QualityRules, with_rule_statistics
 from quarterlight.llm.substring_dedup import without_repeats
-from quarterlight.llm.tables import read_table
+from quarterlight.llm.tables import read_spread, read_table
+from quarterlight.llm.token_counts import with_token_counts
+from quarterlight.llm.tokenizing import tokenizer_path
+from quarterlight.llm.toxicity import ToxicityModel
+from quarterlight.llm.url_filter import ALLOW, BLOCK, HostReputation, Rule, path_of
+from quarterlight.sources.workspace import checkpointed
+
+TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +37,50 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(read_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree learned from four fifths of them, and under its root."""
+    docs, held_out = read_spread(spark, folder, "documents"), _held_out(folds=5, remainder=1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.tree.train_tokens).cast("long").alias("train_tokens")
+    return model.scores(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by the rules or else by its host's share of low-quality and toxic pages.
+
+    A page has the labels of the document whose id is the number at the end of its path, if there is one.
+    """
+    pages, labels = read_table(spark, folder, "pages").select("page_id", "url"), read_table(spark, folder, "labels")
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    outcomes = one_label_each(labels.withColumn("is_bad", is_bad), "is_bad").withColumnRenamed("label", "is_bad")
+    doc_id = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(/|\.[a-z]+)?$", 1).try_cast("long")
+    reputation = HostReputation.fit(pages.withColumn("doc_id", doc_id).join(outcomes, "doc_id"))
+    judged = reputation.with_verdicts(pages, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_floor")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it has more than 512 tokens."""
+    counted = with_token_counts(read_spread(spark, folder, "documents"), tokenizer_path(TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of four fifths of them."""
+    held_out = _held_out(folds=5, remainder=0)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = QualityClassifier.fit(read_table(spark, folder, "documents"), labels)
+    scored = model.with_scores(read_spread(spark, folder, "documents"))
+    return _predictions(scored, held_out, "quality_score", GOOD_FROM)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = packed_pieces(read_spread(spark, folder, "documents"), tokenizer_path(TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 50-byte strings that an earlier one has, and a digest of what is left."""
     cut = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -24,3 +92,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from the labels of two thirds of them."""
+    held_out = _held_out(folds=3, remainder=1)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = ToxicityModel.fit(read_table(spark, folder, "documents"), labels)
+    scored = model.with_scores(read_spread(spark, folder, "documents"))
+    return _predictions(scored, held_out, "toxicity_score", TOXIC_FROM)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule statistics, and whether it passes both the fixed rules and the isolation forest."""
+    docs = read_spread(spark, folder, "documents").select("doc_id", "text")
+    statistics = checkpointed(with_rule_statistics(docs).drop("text"))
+    judged = QualityRules.fit(statistics, read_table(spark, folder, "labels")).with_verdicts(statistics)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in 10-word windows of benchmark items, and a digest of those items."""
+    judged = with_contamination(read_spread(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _held_out(folds: int, remainder: int) -> Column:
+    """One fold of the documents; a row without an id is in none."""
+    return fold(folds).eqNullSafe(remainder).alias("held_out")
+
+
+def _predictions(scored: DataFrame, held_out: Column, score: str, threshold: float) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, F.col(score).alias("score"), predicted)

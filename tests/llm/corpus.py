@@ -2,10 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.llm.tables import SCHEMAS, read_table
+
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri so tü va wa xe yo zu".split()
 VOCABULARY = [first + second + end for first in _SYLLABLES for second in _SYLLABLES for end in ("", "n", "lt")]
 
@@ -66,3 +69,17 @@ def words_of(text: str | None) -> list[str]:
 def in_order(rows) -> list[tuple]:
     """Tuples in the order of ``tests.comparing.tuples``."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def write_corpus(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    """A corpus folder; tables that aren't given are empty, and short rows are filled with nulls."""
+    for name, schema in SCHEMAS.items():
+        width = schema.count(",") + 1
+        rows = [(*row, *[None] * (width - len(row))) for row in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def labelled_pandas(result: DataFrame, folder: str):
+    """A query's rows beside their documents' labels."""
+    return result.join(read_table(result.sparkSession, folder, "labels"), "doc_id").toPandas()
