@@ -46,3 +46,9 @@ def cell_date_sql(value: str) -> str:
     }
     others = [f"try_strptime({_matching(text_sql(value), shape)}, '{form}')::date" for shape, form in forms.items()]
     return f"coalesce({iso_date_sql(value)}, {', '.join(others)})"
+
+
+def sound_json_sql(text: str) -> str:
+    """The text if it is JSON by the standard; DuckDB also takes a bare NaN or Infinity, and a trailing comma."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    return rf"if(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[]}}]'), {text}, NULL)"

@@ -1,13 +1,22 @@
 """JSON held in a text column. A document that is broken anywhere gives nothing, not the part before the break."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
-# By default Spark would take single quotes, and give up on a text of over 20 million characters.
-_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "broken"}
+# By default Spark would take single quotes and a bare NaN, and give up on a text of over 20 million characters.
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "broken",
+}
+
+# A key that no document has.
+_MARK = f"k{secrets.token_hex(8)}"
 
 _FIELDS = MapType(StringType(), StringType())
 _TWO_BARE_NUMBERS = r'\d, ?"[^"]*+": ?-?\d'
@@ -55,20 +64,26 @@ def texts_under(text: Column, keys: Sequence[str]) -> Column:
 
 def _values_under(text: Column, keys: Sequence[str], value_type: DataType) -> Column:
     """One pass over the document, which skips all other keys."""
-    parsed = _parse_whole(text, StructType([StructField(key, value_type) for key in keys]))
+    parsed = _parse_whole(text, StructType([StructField(key, value_type) for key in [*keys, _MARK]]))
     # Fields are renamed by place, because keys that differ only in case would be one field to Spark.
-    names, kind = [f"key_{place}" for place in range(len(keys))], value_type.simpleString()
+    names, kind = [f"key_{place}" for place in range(len(keys) + 1)], value_type.simpleString()
     by_place = parsed.cast(f"struct<{','.join(f'{name}:{kind}' for name in names)}>")
-    values = f"CAST(array({', '.join(f'fields.{name}' for name in names)}) AS array<{kind}>)"
+    values = f"CAST(array({', '.join(f'fields.{name}' for name in names[:-1])}) AS array<{kind}>)"
     return _apply(f"fields -> if(fields IS NULL, NULL, {values})", by_place)
 
 
 def _parse_whole(text: Column, data_type: DataType) -> Column:
-    """Spark's parser overlooks whatever follows the first value. In an envelope, it has to read on to the end."""
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
-    schema = StructType().add("document", data_type).add("ended", "boolean").add("broken", "string")
-    parsed = F.from_json(envelope, schema, _OPTIONS)
-    return _apply("parsed -> if(parsed.ended AND parsed.broken IS NULL, parsed.document, NULL)", parsed)
+    """Spark's parser overlooks whatever follows the first value, so the text is put in an array before a sentinel.
+
+    Anything but one whole value is then a syntax error, or leaves the sentinel out of the second place.
+    """
+    sentinel, marked = f'{{"{_MARK}":0}}', f"parsed.{_MARK}[1]"
+    if isinstance(data_type, ArrayType):
+        sentinel, marked = f"[{sentinel}]", f"get({marked}, 0)"
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{sentinel}]}}"))
+    parsed = F.from_json(envelope, StructType().add(_MARK, ArrayType(data_type)).add("broken", "string"), _OPTIONS)
+    is_whole = f"parsed.broken IS NULL AND size(parsed.{_MARK}) = 2 AND {marked}.{_MARK} IS NOT NULL"
+    return _apply(f"parsed -> if({is_whole}, parsed.{_MARK}[0], NULL)", parsed)
 
 
 def _apply(sql_lambda: str, argument: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from quarterlight.functions.expected_sql import bigint_sql, double_sql, iso_date_sql, text_sql
+from quarterlight.functions.expected_sql import bigint_sql, double_sql, iso_date_sql, sound_json_sql, text_sql
 from quarterlight.market import STATEMENT_TYPES
 from quarterlight.plans.core.tables import PROFILE_DATES, PROFILE_DOUBLES
 from quarterlight.plans.load.expected_sql import HEADER_VERDICTS, RAW_PRICES
@@ -73,7 +73,7 @@ def measure_values_sql(statements: str) -> str:
     SELECT statement_type, {PERIOD_KEY}, raw_statement_id, measure, arg_min(value, priority) AS value
     FROM (SELECT *, {double_sql("text")} AS value
           FROM (SELECT * EXCLUDE (payload),
-                       json_extract_string(if(json_valid(payload), payload, NULL), '/' || payload_key) AS text
+                       json_extract_string({sound_json_sql('payload')}, '/' || payload_key) AS text
                 FROM ({statements}) JOIN measure_map USING (statement_type)))
     GROUP BY ALL
     """

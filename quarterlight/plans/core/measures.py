@@ -10,6 +10,7 @@ from quarterlight.errors import InvalidInputError
 from quarterlight.functions import json_text
 from quarterlight.functions.expressions import nested_literal, with_column_once
 from quarterlight.functions.parsing import strict_double
+from quarterlight.plans.core.statement_columns import STATEMENT_COLUMNS
 from quarterlight.sources.folder import read_parquet_or_csv
 
 # The map is configuration and decides the columns of a plan, so it is read before planning, up to this size.
@@ -22,23 +23,28 @@ def read_measure_map(spark: SparkSession, path: str) -> DataFrame:
     return table.select("statement_type", "payload_key", "measure", F.col("priority").cast("int"))
 
 
+def _place(statement_type: str, measure: str) -> int:
+    return [*STATEMENT_COLUMNS.get(statement_type, []), measure].index(measure)
+
+
 @dataclass(frozen=True)
 class MeasureMap:
-    """Per statement type and measure, the payload keys to try in turn. Measures keep the order of the table."""
+    """Per statement type and measure, the payload keys to try in turn."""
 
     keys: Mapping[str, Mapping[str, Sequence[str]]]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "MeasureMap":
-        """Read the configuration table, which has a row per statement type and payload key."""
+        """Read the configuration table, which has a row per statement type and payload key, in any order.
+
+        Measures come in the order of ``STATEMENT_COLUMNS``, and any others after them by name.
+        """
         rows = table.select("statement_type", "measure", "priority", "payload_key").take(MAX_MAP_ROWS + 1)
         if len(rows) > MAX_MAP_ROWS:
             raise InvalidInputError(f"the measure map has more than {MAX_MAP_ROWS} rows")
         keys: dict[str, dict[str, list[str]]] = {}
-        for row in rows:
-            keys.setdefault(row.statement_type, {})[row.measure] = []
-        for row in sorted(rows):
-            keys[row.statement_type][row.measure].append(row.payload_key)
+        for row in sorted(rows, key=lambda row: (row.statement_type, _place(row.statement_type, row.measure), row)):
+            keys.setdefault(row.statement_type, {}).setdefault(row.measure, []).append(row.payload_key)
         return cls(keys)
 
     @property
