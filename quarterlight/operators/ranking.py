@@ -1,118 +1,93 @@
-"""Exact ranks and running totals by a numeric value, within groups of any size and with any number of ties.
+"""Exact ranks and running totals by a value, within groups of any size and with any number of ties.
 
-A window over a whole group would send it to one task. Instead a large group's values are cut into ranges of
-about ``ROWS_PER_PIECE`` rows. A window runs within one such piece, and the totals of the group's lower ranges,
-which a pre-aggregated pass supplies, are added to it. The rows themselves are shuffled once.
+A window over a whole group would send it to one task. Instead the rows are sorted across tasks and cut into pieces
+of ``ROWS_PER_PIECE`` consecutive rows, right through any ties. A window runs within each piece. What the other
+pieces add, including the ties that run across a cut, follows from one summary row per piece and group.
 
-A value that is frequent enough to fill a piece gets a range of its own. Its rows all tie and need no order, so
-they are salted into as many pieces as they fill.
+The plan is the same for any number of pieces.
 """
 
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from quarterlight.functions.expressions import nested_literal
+from quarterlight.operators.joins import broadcast_if_small
+from quarterlight.sources.workspace import checkpointed
 
 ROWS_PER_PIECE = 100_000
 
-# The cuts are a literal in the plan, so their number is bounded; beyond it the pieces grow instead.
-MAX_CUTS = 50_000
 
-_PIECE = ["_range", "_salt"]
-
-
-def with_ranks(
-    rows: DataFrame, group: Sequence[str], value: str, row_id: str, measure_on: DataFrame | None = None
-) -> DataFrame:
+def with_ranks(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add the group's ``rows_below`` the value, its ``rows_up_to`` and including it, and all its ``group_rows``.
 
-    Groups and values must not be null. ``row_id`` only spreads tied rows. The rows are read several times, unless
-    ``measure_on`` offers the same groups, values and ids at a lower cost.
+    Groups and values must not be null. ``row_id`` must tell the rows of a group apart.
     """
-    pieces = _with_pieces(rows, group, value, row_id, {"_rows": F.lit(1)}, measure_on)
-    in_piece = Window.partitionBy(*_PIECE, *group).orderBy(value)
-    rows_above = F.col("_rows_in_piece") - F.count("*").over(in_piece)
-    return pieces.select(
+    in_piece = Window.partitionBy("_piece", *group).orderBy(value)
+    figures = {"_below": F.rank().over(in_piece) - 1, "_up_to": F.count("*").over(in_piece)}
+    pieces = _in_pieces(rows, [*group, value, row_id], figures)
+
+    summaries = pieces.groupBy("_piece", *group).agg(
+        F.count("*").alias("_rows"),
+        F.min(value).alias("_lowest"),
+        F.min("_up_to").alias("_at_lowest"),
+        F.max(value).alias("_highest"),
+        F.max("_below").alias("_below_highest"),
+    )
+    whole = Window.partitionBy(*group or [F.lit(0)])
+    in_order = whole.orderBy("_piece")
+    # Ties end in the last piece that starts with their value, and begin in the first that ends with it.
+    ties_end = F.max(F.col("_before") + F.col("_at_lowest")).over(Window.partitionBy(*group, "_lowest"))
+    ties_begin = F.min(F.col("_before") + F.col("_below_highest")).over(Window.partitionBy(*group, "_highest"))
+    runs_on = F.lead("_lowest").over(in_order) == F.col("_highest")
+    runs_back = F.lag("_highest").over(in_order) == F.col("_lowest")
+    offsets = (
+        summaries.withColumn("_before", F.sum("_rows").over(in_order) - F.col("_rows"))
+        .withColumns({"_ties_end": ties_end, "_ties_begin": ties_begin, "group_rows": F.sum("_rows").over(whole)})
+        .withColumn("_highest_up_to", F.when(runs_on, F.lead("_ties_end").over(in_order)))
+        .withColumn("_lowest_below", F.when(runs_back, F.lag("_ties_begin").over(in_order)))
+    )
+
+    def overall(edge: str, across_cuts: str, within_piece: str) -> Column:
+        at_edge = F.when(F.col(value) == F.col(edge), F.col(across_cuts))
+        return F.coalesce(at_edge, F.col("_before") + F.col(within_piece))
+
+    return pieces.join(broadcast_if_small(checkpointed(offsets)), ["_piece", *group]).select(
         *rows.columns,
-        (F.col("_rows_before_range") + F.rank().over(in_piece) - 1).alias("rows_below"),
-        (F.col("_rows_through_range") - rows_above).alias("rows_up_to"),
-        F.col("_rows_total").alias("group_rows"),
+        overall("_lowest", "_lowest_below", "_below").alias("rows_below"),
+        overall("_highest", "_highest_up_to", "_up_to").alias("rows_up_to"),
+        "group_rows",
     )
 
 
 def with_running_totals(rows: DataFrame, group: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
     """Add, for each amount, ``<amount>_up_to`` over the group's rows with no higher value, and ``<amount>_total``.
 
-    Meant for counts per distinct value, which are read several times. Nothing may be null. An empty ``group``
+    Meant for counts per distinct value: rows that tie stay in one piece. Nothing may be null. An empty ``group``
     means the whole table.
     """
-    pieces = _with_pieces(rows, group, value, value, {name: F.col(name) for name in amounts})
-    in_piece = Window.partitionBy(*_PIECE, *group).orderBy(value)
-
-    def up_to(name: str) -> Column:
-        above = F.col(f"{name}_in_piece") - F.sum(name).over(in_piece)
-        return (F.col(f"{name}_through_range") - above).alias(f"{name}_up_to")
-
-    return pieces.select(*rows.columns, *map(up_to, amounts), *[f"{name}_total" for name in amounts])
-
-
-def _with_pieces(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    row_id: str,
-    amounts: Mapping[str, Column],
-    measure_on: DataFrame | None = None,
-) -> DataFrame:
-    """Add each row's piece and, per amount, its sums in the piece, before and through the range, and in the group."""
-    measured = rows if measure_on is None else measure_on
-    cuts = _draw_cuts(measured, [*group, value])
-    sums = (
-        _place(measured, [*group, value], row_id, cuts)
-        .groupBy(*_PIECE, *group)
-        .agg(*[F.sum(amount).alias(f"{name}_in_piece") for name, amount in amounts.items()])
+    in_piece = Window.partitionBy("_piece", *group).orderBy(value)
+    figures = {f"{name}_up_to": F.sum(name).over(in_piece) for name in amounts}
+    pieces = _in_pieces(rows, [*group, value], figures, may_tie=True)
+
+    whole = Window.partitionBy(*group or [F.lit(0)])
+    sums = pieces.groupBy("_piece", *group).agg(*[F.sum(name).alias(name) for name in amounts])
+    offsets = sums.select(
+        "_piece",
+        *group,
+        *[(F.sum(name).over(whole.orderBy("_piece")) - F.col(name)).alias(f"_{name}_before") for name in amounts],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
     )
-    # A group has at most two pieces per cut, which bounds these windows.
-    by_range = Window.partitionBy(*group).orderBy("_range")
-    frames = {
-        "before_range": by_range.rangeBetween(Window.unboundedPreceding, -1),
-        "through_range": by_range.rangeBetween(Window.unboundedPreceding, 0),
-        "total": by_range.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    offsets = {f"{name}_{span}": F.sum(f"{name}_in_piece").over(frames[span]) for name in amounts for span in frames}
-    totals = sums.withColumns(offsets).fillna(0, list(offsets))
-    return _place(rows, [*group, value], row_id, cuts).join(totals, [*_PIECE, *group], "left")
-
-
-def _draw_cuts(rows: DataFrame, sort_key: Sequence[str]) -> Counter[str]:
-    """Keys at which to cut, as JSON and in rising order, each with how often it came up.
-
-    They are drawn at random, as in Spark's own range partitioning. That only balances the work: every row is
-    ranked, and any cuts give the same result.
-    """
-    row_count = rows.count()
-    wanted = min(math.ceil(row_count / ROWS_PER_PIECE), MAX_CUTS)
-    if wanted <= 1:
-        return Counter()
-    drawn = rows.select(F.struct(*sort_key).alias("cut")).sample(fraction=wanted / row_count, seed=0)
-    return Counter(cut for (cut,) in drawn.orderBy("cut").select(F.to_json("cut")).take(2 * MAX_CUTS))
-
-
-def _place(rows: DataFrame, sort_key: Sequence[str], row_id: str, cuts: Counter[str]) -> DataFrame:
-    """Add ``_range``, which is odd for a key on a cut and even for one between cuts, and ``_salt``."""
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*sort_key).schema))
-    draws = nested_literal(list(cuts.values()), "array<int>")
-    key, passed = F.col("_key"), F.col("_passed")
-    # A binary search, unrolled into one projection per step so that it stays in generated code.
-    searched = rows.withColumns({"_key": F.struct(*sort_key), "_passed": F.lit(0)})
-    for stride in (1 << power for power in reversed(range(len(cuts).bit_length()))):
-        is_past = F.get(bounds, passed + (stride - 1)) <= key
-        searched = searched.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
-    on_cut = F.get(bounds, passed - 1).eqNullSafe(key)
-    salt = F.when(on_cut, F.pmod(F.hash(row_id), F.get(draws, passed - 1))).otherwise(0)
-    return searched.withColumns({"_range": 2 * passed - on_cut.cast("int"), "_salt": salt}).drop("_key", "_passed")
+    return pieces.join(broadcast_if_small(checkpointed(offsets)), ["_piece", *group]).select(
+        *rows.columns,
+        *[(F.col(f"_{name}_before") + F.col(f"{name}_up_to")).alias(f"{name}_up_to") for name in amounts],
+        *[f"{name}_total" for name in amounts],
+    )
+
+
+def _in_pieces(rows: DataFrame, key: Sequence[str], figures: Mapping[str, Column], may_tie: bool = False) -> DataFrame:
+    """Add each row's ``_piece`` and its figures there. Cuts differ from run to run, so a checkpoint fixes them."""
+    numbered = rows.orderBy(*key).withColumn("_piece", F.expr(f"monotonically_increasing_id() div {ROWS_PER_PIECE}"))
+    if may_tie:
+        numbered = numbered.withColumn("_piece", F.min("_piece").over(Window.partitionBy(*key)))
+    return checkpointed(numbered.withColumns(figures))

@@ -52,7 +52,7 @@ def rank_correlations(lines: DataFrame) -> DataFrame:
     by_value = with_ranks(pairs, COHORT, "value", "line_no")
     by_value = by_value.select(*COHORT, "line_no", "target_return", centred.alias("x"))
     correlations = (
-        with_ranks(by_value, COHORT, "target_return", "line_no", measure_on=pairs)
+        with_ranks(by_value, COHORT, "target_return", "line_no")
         .withColumn("y", centred)
         .groupBy(COHORT)
         .agg(
