@@ -4,18 +4,18 @@ With n values of which k are at most a line's own, its rank is (k - 1) / (n - 1)
 unlike ``percent_rank``. Quarters are few and grow with the market, so no window here runs over a whole quarter.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import nested_literal
+from quarterlight.operators.joins import broadcast_if_small
 from quarterlight.operators.ranking import with_ranks
 from quarterlight.plans.model.lines import feature_cells
 from quarterlight.plans.model.settings import LOW_IS_GOOD, RANK_FEATURES
 from quarterlight.sources.schemas import RANK_INPUTS
+from quarterlight.sources.workspace import checkpointed
 
 COHORT = ["feature_no", "entry_quarter"]
 
@@ -23,14 +23,14 @@ COHORT = ["feature_no", "entry_quarter"]
 KNOTS = 256
 KNOT_ACCURACY = 2_000
 
-# The knots of one quarter and their ranks take 60 kB.
+# The knots of one quarter take 30 kB. Those of more quarters are joined by a shuffle, with the same result.
 MAX_BROADCAST_QUARTERS = 1_000
 
 _TEN_DECIMALS = 1e10
 
 
 def ranked_cells(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line and rank input that has a value, with its ``rank``. The lines are read several times."""
+    """One row per line and rank input that has a value, with its ``rank``. The lines are read twice."""
     cells = feature_cells(lines, ["line_no", "entry_quarter", *keep], RANK_INPUTS).where("value IS NOT NULL")
     is_reversed = F.col("feature_no").isin([RANK_INPUTS.index(name) for name in LOW_IS_GOOD])
     rank = _rank(F.col("rows_up_to"), F.col("group_rows"), is_reversed)
@@ -50,58 +50,28 @@ def with_quarter_ranks(lines: DataFrame, wanted: Column | None = None) -> DataFr
 
 
 def estimated_ranks(lines: DataFrame) -> DataFrame:
-    """``line_no``, ``entry_quarter`` and ranks within 0.005 of the exact ones, without shuffling a line.
+    """``line_no``, ``entry_quarter`` and ranks within 0.005 of the exact ones, without sorting a line.
 
-    A sketch gives evenly spaced quantiles of each quarter and feature, and each task places its values among
-    them. If there are too many quarters to broadcast these, the ranks are computed exactly instead.
-    """
-    kept = ["line_no", "entry_quarter"]
-    quarters = _knots_and_their_ranks(lines).limit(MAX_BROADCAST_QUARTERS + 1).toArrow()
-    if len(quarters) > MAX_BROADCAST_QUARTERS:
-        return with_quarter_ranks(lines).select(*kept, *RANK_FEATURES)
-    shared = lines.sparkSession.sparkContext.broadcast(dict(quarters.to_pandas().itertuples(index=False)))
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch[RANK_INPUTS].to_numpy(dtype=float)
-            ranks = np.full_like(values, np.nan)
-            for quarter, rows in batch.groupby("entry_quarter").indices.items():
-                for column, sketch in enumerate(shared.value[quarter]):
-                    if sketch["knots"] is not None:
-                        passed = np.searchsorted(sketch["knots"], values[rows, column], side="right")
-                        ranks[rows, column] = sketch["ranks"][passed]
-            ranks[np.isnan(values)] = np.nan
-            yield batch[kept].join(pd.DataFrame(ranks, batch.index, RANK_FEATURES))
-
-    schema = "line_no bigint, entry_quarter date, " + ", ".join(f"{name} double" for name in RANK_FEATURES)
-    return lines.select(*kept, *RANK_INPUTS).mapInPandas(look_up, schema)
-
-
-def _knots_and_their_ranks(lines: DataFrame) -> DataFrame:
-    """Per quarter and rank input the ``knots``, and the ``ranks`` of a value that has passed 0, 1, 2, ... of them.
-
-    A quarter with no more values than knots has each of them as a knot, and so gets its exact ranks.
+    A sketch gives evenly spaced quantiles of each quarter and feature, the knots, and each line searches its values
+    among them. A quarter with no more values than knots has each of them as a knot, and so gets its exact ranks.
     """
     levels = nested_literal([knot / KNOTS for knot in range(1, KNOTS + 1)], "array<double>")
-    sketches = [
-        F.struct(
-            F.percentile_approx(name, levels, KNOT_ACCURACY).alias("knots"),
-            F.count(name).alias("values"),
-            F.lit(name in LOW_IS_GOOD).alias("is_reversed"),
-        )
-        for name in RANK_INPUTS
-    ]
-
-    def with_knot_ranks(sketch: Column) -> Column:
-        def rank(passed: Column) -> Column:
-            at_most = F.greatest(F.ceil(passed * sketch["values"] / KNOTS), F.lit(1))
-            return _rank(at_most, sketch["values"], sketch["is_reversed"])
-
-        ranks = F.transform(F.sequence(F.lit(0), F.lit(KNOTS)), rank)
-        return F.struct(sketch["knots"].alias("knots"), ranks.alias("ranks"))
-
-    quarters = lines.groupBy("entry_quarter").agg(F.array(*sketches).alias("sketches"))
-    return quarters.withColumn("sketches", F.transform("sketches", with_knot_ranks))
+    quarters = lines.groupBy("entry_quarter").agg(
+        *[F.percentile_approx(name, levels, KNOT_ACCURACY).alias(f"{name}_knots") for name in RANK_INPUTS],
+        *[F.count(name).alias(f"{name}_values") for name in RANK_INPUTS],
+    )
+    searched = lines.join(broadcast_if_small(checkpointed(quarters), MAX_BROADCAST_QUARTERS), "entry_quarter")
+    searched = searched.withColumns({f"{name}_passed": F.lit(0) for name in RANK_INPUTS})
+    # A binary search, with one projection per step so that it stays in generated code.
+    for stride in (1 << power for power in reversed(range(KNOTS.bit_length()))):
+        step = "{0}_passed + if(get({0}_knots, {0}_passed + {1} - 1) <= {0}, {1}, 0)"
+        searched = searched.withColumns({f"{name}_passed": F.expr(step.format(name, stride)) for name in RANK_INPUTS})
+
+    def rank(name: str) -> Column:
+        at_most = F.expr(f"greatest(ceil({name}_passed * {name}_values / {KNOTS}), 1)")
+        return F.when(F.isnotnull(name), _rank(at_most, F.col(f"{name}_values"), F.lit(name in LOW_IS_GOOD)))
+
+    return searched.select("line_no", "entry_quarter", *[rank(name).alias(f"{name}_rank") for name in RANK_INPUTS])
 
 
 def _rank(at_most: Column, values: Column, is_reversed: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
@@ -12,7 +13,7 @@ from quarterlight.plans.model import expected_sql as model_sql
 from quarterlight.plans.model import queries as model
 from quarterlight.plans.model import ranks
 from quarterlight.plans.model.settings import FEATURES, RANK_FEATURES
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import run_sql
 from tests.tables import trainer_lines, write_tables
 
 
@@ -101,6 +102,10 @@ def test_quarter_ranks(spark, folder):
             assert lower[0] != higher[0] or (lower[1] < higher[1] and lower[2] <= higher[2])
 
 
-def test_quarter_ranks_are_exact_when_the_quarters_are_too_many_to_broadcast(spark, crowded_dir, monkeypatch):
-    monkeypatch.setattr(ranks, "MAX_BROADCAST_QUARTERS", 3)
-    assert_matches_sql(model.estimated_quarter_ranks(spark, crowded_dir), model_sql.QUARTER_RANKS, crowded_dir)
+def test_quarter_ranks_come_from_the_knots_among_more_quarters_than_can_be_broadcast(spark, tmp_path):
+    crowded, years = trainer_lines({2014: 3000}), range(1, ranks.MAX_BROADCAST_QUARTERS + 2)
+    lone = [crowded[0] | {"line_no": -n, "entry_quarter": date(2100 + n, 1, 1)} for n in years]
+    folder = write_tables(tmp_path, trainer_input=crowded + lone)
+    test_quarter_ranks(spark, folder)
+    estimated = model.estimated_quarter_ranks(spark, folder).where("line_no > 0")
+    assert estimated.select("earnings_yield_rank").distinct().count() <= ranks.KNOTS + 1
