@@ -1,8 +1,11 @@
 """Forests of MLlib trees with balanced class weights.
 
-The trees of a forest are independent, so it is fitted as several groves at once, each a distributed MLlib forest
-over all train rows, and their votes are pooled. MLlib sends all trees of a model along with every task; a grove
-keeps that parcel small, which makes fitting and scoring several times faster than with one model of 600 trees.
+The trees regress on the classes 0 and 1. Their variance is half the Gini impurity, so the splits are a classifier's,
+and a leaf's mean is its share of class 1. Unlike MLlib's classifier, this model reaches the executors as a
+broadcast and not with every task, so scoring is a plain projection.
+
+The trees of a forest are independent. It is fitted as several groves, each a distributed MLlib forest over all
+train rows, so that one grove computes while another waits between two levels.
 """
 
 import math
@@ -10,11 +13,10 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import union_all
 from quarterlight.plans.model.learner import ForestLearner, ForestModel
 from quarterlight.plans.model.settings import FEATURES, ForestSettings
 from quarterlight.session import map_concurrently
@@ -25,12 +27,6 @@ GROVES = 8
 # Every task keeps a histogram for every open node, so a task should have enough rows to be worth that.
 TRAIN_ROWS_PER_TASK = 100_000
 
-# A grove without bootstrap may split a feature only at this many thresholds, which it draws at random.
-RANDOM_THRESHOLDS = 7
-
-# Tells MLlib the number of classes, which saves it a pass over the rows.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 Grid = Sequence[Sequence[float]]
 
 
@@ -40,6 +36,12 @@ class TrainingSet:
 
     rows: DataFrame
     ranges: Sequence[tuple[float, float]]
+    tasks: int
+
+    @property
+    def groves_at_once(self) -> int:
+        """As many as it takes to fill the cores, since each keeps its own binned copy of the rows."""
+        return min(GROVES, math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.tasks))
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,10 @@ class Grove:
     model: ForestModel
     grid: Grid | None
 
-    def votes(self, rows: DataFrame, name: str) -> DataFrame:
-        """Per ``line_no`` the sum of the trees' probabilities of class 1.
-
-        It is a decimal, so that pooling doesn't depend on the order and equal rows get equal results.
-        """
-        scored = self.model.transform(rows.select("line_no", _feature_vector(self.grid)))
-        for_class_one = vector_to_array(F.col("probability"))[1] * self.trees
-        return scored.select("line_no", for_class_one.cast("decimal(18,13)").alias(name))
+    def with_votes_added(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the trees' probabilities of class 1 to a column."""
+        scored = self.model.transform(rows.select("*", _feature_vector(self.grid)))
+        return scored.withColumn(name, F.col(name) + F.col("prediction") * self.trees).drop("features", "prediction")
 
 
 @dataclass(frozen=True)
@@ -83,10 +81,11 @@ def training_set(train: DataFrame) -> TrainingSet | None:
         return None
     total = sum(summary.class_rows)
     weight = F.lit([total / (2 * rows) for rows in summary.class_rows])[F.col("target_class")]
-    label = F.col("target_class").cast("double").alias("label", metadata=_TWO_CLASSES)
+    label = F.col("target_class").cast("double").alias("label")
     weighted = train.select("line_no", *FEATURES, label, weight.alias("weight"))
-    ordered = weighted.repartition(math.ceil(total / TRAIN_ROWS_PER_TASK), "line_no").sortWithinPartitions("line_no")
-    return TrainingSet(checkpointed(ordered), summary.ranges)
+    tasks = math.ceil(total / TRAIN_ROWS_PER_TASK)
+    ordered = weighted.repartition(tasks, "line_no").sortWithinPartitions("line_no")
+    return TrainingSet(checkpointed(ordered), summary.ranges, tasks)
 
 
 def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
@@ -94,38 +93,38 @@ def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
 
     def fit(number: int) -> Grove:
         chance = random.Random(f"{settings.seed}/{number}")
-        grid = None if settings.bootstrap else _random_grid(train.ranges, chance)
+        grid = None if settings.bootstrap else _random_grid(train.ranges, settings.bins, chance)
         trees = len(range(number, settings.trees, GROVES))
         learner = ForestLearner(
             numTrees=trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            impurity="gini",
+            maxBins=settings.bins,
             bootstrap=settings.bootstrap,
             weightCol="weight",
             seed=chance.getrandbits(31),
             cacheNodeIds=True,
-            predictionCol="",
-            rawPredictionCol="",
         )
         return Grove(trees, learner.fit(train.rows.select(_feature_vector(grid), "label", "weight")), grid)
 
-    return Forest(settings, map_concurrently(train.rows.sparkSession, fit, range(min(GROVES, settings.trees))))
+    numbers = range(min(GROVES, settings.trees))
+    return Forest(settings, map_concurrently(train.rows.sparkSession, fit, numbers, train.groves_at_once))
 
 
 def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Replace the features by one column per forest: the mean over its trees of the probability of class 1."""
-    rows = checkpointed(rows.hint("rebalance"))
-    ballots = [grove.votes(rows, name) for name, forest in forests.items() for grove in forest.groves]
-    votes = union_all(map_concurrently(rows.sparkSession, checkpointed, ballots))
-    means = [(F.sum(name).cast("double") / forest.settings.trees).alias(name) for name, forest in forests.items()]
-    return rows.drop(*FEATURES).join(votes.groupBy("line_no").agg(*means), "line_no")
+    for name, forest in forests.items():
+        rows = rows.withColumn(name, F.lit(0.0))
+        for grove in forest.groves:
+            rows = grove.with_votes_added(rows, name)
+        rows = rows.withColumn(name, F.col(name) / forest.settings.trees)
+    return rows.drop(*FEATURES)
 
 
-def _random_grid(ranges: Sequence[tuple[float, float]], chance: random.Random) -> Grid:
+def _random_grid(ranges: Sequence[tuple[float, float]], bins: int, chance: random.Random) -> Grid:
     """Per feature, evenly spaced thresholds across its range that start at a random point."""
-    scales = [RANDOM_THRESHOLDS / (high - low) if high - low > 1e-300 else 0.0 for low, high in ranges]
+    scales = [(bins - 1) / (high - low) if high - low > 1e-300 else 0.0 for low, high in ranges]
     return [[scale, chance.random() - low * scale] for scale, (low, _) in zip(scales, ranges)]
 
 

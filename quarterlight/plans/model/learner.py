@@ -2,22 +2,19 @@
 
 To find a model's params, PySpark reads all its attributes except plain properties. ``trees`` is a cached
 property, so each fit or load wraps every tree at a hundred JVM calls apiece: five seconds for 600 trees. These
-subclasses change nothing but that, and the saved files are those of the stock model.
+subclasses change nothing but that, and the saved files are those of the stock model. They rely on private hooks
+of PySpark 4.1, to which the package is pinned.
 """
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import JavaMLReader
 
 
-class ForestModel(RandomForestClassificationModel):
+class ForestModel(RandomForestRegressionModel):
     """A fitted forest whose trees are wrapped only when they are asked for."""
 
     @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
+    def trees(self) -> list[DecisionTreeRegressionModel]:
         """The trees of the forest."""
         return super().trees
 
@@ -33,7 +30,7 @@ class ForestModel(RandomForestClassificationModel):
         return model
 
 
-class ForestLearner(RandomForestClassifier):
+class ForestLearner(RandomForestRegressor):
     """The stock learner, returning a ``ForestModel``."""
 
     def _create_model(self, java_model) -> ForestModel:
@@ -43,4 +40,4 @@ class ForestLearner(RandomForestClassifier):
 class _ForestReader(JavaMLReader):
     @classmethod
     def _java_loader_class(cls, clazz) -> str:
-        return super()._java_loader_class(RandomForestClassificationModel)
+        return super()._java_loader_class(RandomForestRegressionModel)

@@ -1,6 +1,7 @@
 """The model's features and parameters."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from quarterlight.errors import InvalidInputError
@@ -21,6 +22,7 @@ class ForestSettings:
     """One forest and its ``weight`` in the blend.
 
     Its trees differ either by ``bootstrap`` samples of the rows or, without them, by random split thresholds.
+    Either way a feature is split between at most ``bins`` ranges.
     """
 
     name: str
@@ -30,6 +32,7 @@ class ForestSettings:
     bootstrap: bool
     weight: float
     seed: int = 42
+    bins: int = 32
 
 
 @dataclass(frozen=True)
@@ -54,3 +57,7 @@ class ModelSettings:
             raise InvalidInputError("the train dates must lie before the test dates")
         if not 0 < self.tail_fraction <= 0.5:
             raise InvalidInputError("tail_fraction must lie above 0 and at most at 0.5")
+
+    def as_json(self) -> str:
+        """The settings as they are recorded with stored predictions."""
+        return json.dumps(asdict(self), default=str)

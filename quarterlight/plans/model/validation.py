@@ -14,14 +14,11 @@ from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, fil
 from quarterlight.plans.model.forest import TrainingSet, fit_forest, training_set, with_probabilities
 from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
-from quarterlight.session import map_concurrently
 from quarterlight.sources.store import Store
+from quarterlight.sources.workspace import checkpointed
 
 YEARLY_PREDICTIONS = "walk_forward_prediction"
 
-# A second forest fills the cores while the first waits between levels; more would only add to the cached rows.
-FORESTS_AT_ONCE = 2
-
 
 def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: ForestSettings) -> DataFrame:
     """Fit one forest and predict the test rows with it. Without a training set there are no rows."""
@@ -29,12 +26,10 @@ def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: Fores
         scored = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
     else:
         scored = with_probabilities(test, {"probability": fit_forest(train, forest)})
-    return scored.select(
-        "line_no",
-        "target_class",
-        predicted_label(F.col("probability")).alias("predicted_label"),
-        F.col("probability").alias("predicted_probability"),
-    )
+    # Computed at once, so that the forest can be freed before the next one is fitted.
+    scored = checkpointed(scored.select("line_no", "target_class", "probability"))
+    label = predicted_label(F.col("probability")).alias("predicted_label")
+    return scored.select("line_no", "target_class", label, F.col("probability").alias("predicted_probability"))
 
 
 def _metrics(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -64,8 +59,7 @@ def walk_forward(tails: DataFrame, store: Store, settings: ModelSettings) -> Dat
         train, test = training_set(rows.where(in_train[year])), rows.where(in_test[year])
         return forest_predictions(train, test, settings.random_forest).withColumn("test_year", F.lit(year))
 
-    yearly = map_concurrently(store.spark, predict, years, FORESTS_AT_ONCE)
-    predictions = store.put(YEARLY_PREDICTIONS, union_all(yearly), ["test_year"])
+    predictions = store.put(YEARLY_PREDICTIONS, union_all(map(predict, years)), ["test_year"])
     summary = literal_table(store.spark, [(year,) for year in years], "test_year int")
     for name, belongs in {"train_rows": in_train, "test_rows": in_test}.items():
         counts = _once_per_year(tails, belongs).groupBy("test_year").agg(F.count("*").alias(name))
@@ -93,7 +87,7 @@ def tune_forest(
         forest = replace(settings.random_forest, max_depth=depth, min_leaf_rows=leaf)
         return forest_predictions(train, matrix.test, forest).withColumn("candidate", F.lit(number))
 
-    predictions = union_all(map_concurrently(tails.sparkSession, predict, range(len(candidates)), FORESTS_AT_ONCE))
+    predictions = union_all(map(predict, range(len(candidates))))
     areas = {row.candidate: row.roc_auc for row in _metrics(predictions, ["candidate"]).collect()}
     best = max(sorted(areas), key=areas.get, default=None)
     sizes = split_sizes(matrix.rows)

@@ -3,6 +3,7 @@
 import json
 import random
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -13,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.market import STATEMENT_TYPES
 from quarterlight.plans.dataset.features import FEATURE_MEASURES
+from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.sources.schemas import FLAG_FEATURES, RANK_INPUTS, SCHEMAS
 
 OLD = datetime(2024, 6, 1, tzinfo=timezone.utc)
 NEW = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
+SMALL = ModelSettings(
+    min_split_rows=50,
+    random_forest=replace(ModelSettings.random_forest, trees=2),
+    extra_trees=replace(ModelSettings.extra_trees, trees=2),
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

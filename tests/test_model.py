@@ -7,30 +7,26 @@ trees, against figures recomputed from what they stored.
 import json
 import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from statistics import mean
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from quarterlight.errors import InvalidInputError, MissingInputError
 from quarterlight.plans.model import expected_sql, queries, scoring, training, validation
 from quarterlight.plans.model.ensemble import Ensemble, feature_importance, with_predictions
-from quarterlight.plans.model.forest import training_set
+from quarterlight.plans.model.forest import training_set, with_probabilities
 from quarterlight.plans.model.lines import typed_lines
 from quarterlight.plans.model.matrix import prepare, ranked_tails
-from quarterlight.plans.model.settings import FEATURES, ModelSettings
+from quarterlight.plans.model.settings import FEATURES
 from quarterlight.sources.delimited import read_csv, write_csv
 from quarterlight.sources.folder import TableFolder
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.tables import trainer_lines, write_tables
-
-REAL = ModelSettings()
-SMALL = ModelSettings(
-    min_split_rows=50,
-    random_forest=replace(REAL.random_forest, trees=2),
-    extra_trees=replace(REAL.extra_trees, trees=2),
-)
+from tests.tables import SMALL, trainer_lines, write_tables
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +116,56 @@ def test_forests_have_the_shape_of_their_settings(ensemble):
         assert sum(len(model.trees) for model in models) == forest.settings.trees
         for model in models:
             assert (model.getMaxDepth(), model.getMinInstancesPerNode(), model.getBootstrap()) == shape
+            assert model.getMaxBins() == forest.settings.bins == 32
+    scale, _ = ensemble.extra_trees.groves[0].grid[FEATURES.index("pe_reasonable_flag")]
+    assert scale == 31
+
+
+def test_scoring_needs_no_shuffle(matrix, ensemble):
+    scored = with_probabilities(matrix.test, {"first": ensemble.random_forest, "second": ensemble.extra_trees})
+    assert "Exchange" not in plan_of(scored) and plan_of(scored).count("Scan") == 1
+
+
+@pytest.fixture(scope="module")
+def large(tmp_path_factory):
+    lines = trainer_lines({2012: 3400, 2014: 1700, 2015: 1700})
+    return write_tables(tmp_path_factory.mktemp("large"), trainer_input=lines)
+
+
+@pytest.fixture(scope="module")
+def best_feature(large):
+    baselines = run_sql(expected_sql.FACTOR_BASELINES, large)
+    return {name: max(baselines[name].to_pylist()) for name in ("balanced_accuracy", "roc_auc")}
+
+
+class TestAccuracy:
+    """With 500 rows or more on both sides, no job falls over 0.05 short of the best single feature."""
+
+    SETTINGS = replace(
+        SMALL, random_forest=replace(SMALL.random_forest, trees=24), extra_trees=replace(SMALL.extra_trees, trees=8)
+    )
+
+    def test_confusion_matrix(self, spark, large, best_feature):
+        right = queries.confusion_matrix(spark, large, self.SETTINGS).where("target_class = predicted_label").collect()
+        assert sum(cell.class_rows for cell in right) >= 500
+        assert mean(cell.class_share for cell in right) >= best_feature["balanced_accuracy"] - 0.05
+
+    def test_roc_curve(self, spark, large, best_feature):
+        fpr, tpr = zip((0, 0), *tuples(queries.roc_curve(spark, large, self.SETTINGS), "fpr", "tpr"))
+        assert np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
+
+    def test_walk_forward(self, spark, large, best_feature):
+        (year,) = queries.walk_forward(spark, large, replace(self.SETTINGS, test_end=date(2015, 12, 31))).collect()
+        assert min(year.train_rows, year.test_rows) >= 500 and year.roc_auc >= best_feature["roc_auc"] - 0.05
+
+    def test_tuning(self, spark, large):
+        (best,) = queries.forest_tuning(spark, large, self.SETTINGS, [6, 12], [32]).where("is_best").collect()
+        tails = f"SELECT line_no, target_class AS tail FROM ({expected_sql.TAIL_LABELS}) WHERE year(report_date) = 2014"
+        sql = f"SELECT * FROM ({expected_sql.UNFILLED_FEATURES}) JOIN ({tails}) USING (line_no)"
+        rows = run_sql(sql, large).to_pandas()
+        low, high = (rows[rows["tail"] == tail][FEATURES].to_numpy(float) for tail in (0, 1))
+        best_feature = (np.sign(high[:, None] - low).mean(axis=(0, 1)).max() + 1) / 2
+        assert min(best.fit_rows, best.validation_rows) >= 500 and best.roc_auc >= best_feature - 0.05
 
 
 def test_predictions_are_the_weighted_blend_and_the_same_on_every_run(spark, folder, matrix, ensemble):
@@ -136,7 +182,7 @@ def test_saved_ensemble_scores_like_the_fitted_one(spark, matrix, ensemble, tmp_
     loaded = Ensemble.load(spark, str(tmp_path))
     assert loaded.bounds == ensemble.bounds
     assert_same_rows(with_predictions(matrix.test, loaded), with_predictions(matrix.test, ensemble))
-    assert RandomForestClassificationModel.load(str(tmp_path / "random_forest" / "0")).numFeatures == 23
+    assert RandomForestRegressionModel.load(str(tmp_path / "random_forest" / "0")).numFeatures == 23
 
 
 def test_importance_finds_the_signal_and_ignores_a_constant(spark, ensemble):
