@@ -1,11 +1,12 @@
 """The results of the audits in DuckDB SQL, over views named like the input tables."""
 
-from quarterlight.functions.expected_sql import double_sql
+from quarterlight.functions.expected_sql import double_sql, sound_json_sql
 from quarterlight.plans.core.expected_sql import (
     CURRENT_BARS,
     CURRENT_STATEMENTS,
     DATED_STATEMENTS,
     INSTRUMENTS,
+    MEASURE_FACTS,
     PERIOD_KEY,
     measure_values_sql,
 )
@@ -50,7 +51,7 @@ WHERE original_value IS DISTINCT FROM latest_value
 
 PAYLOAD_KEYS = f"""
 WITH objects AS (
-    SELECT statement_type, if(json_valid(payload), payload, NULL) AS document FROM raw_statement
+    SELECT statement_type, {sound_json_sql('payload')} AS document FROM raw_statement
 ), entries AS (
     SELECT statement_type, unnest(json_keys(document)) AS payload_key,
            unnest(json_extract_string(document, '$.*')) AS text
@@ -138,3 +139,21 @@ SELECT exchange_code, ticker, found IS NOT NULL AS has_profile, coalesce(days, 0
 FROM ({INSTRUMENTS}) LEFT JOIN profiled USING (exchange_code, ticker) LEFT JOIN priced USING (exchange_code, ticker)
 LEFT JOIN reported USING (exchange_code, ticker)
 """
+
+QUARTER_TOTALS = f"""
+WITH flows AS (
+    SELECT * FROM ({MEASURE_FACTS})
+    WHERE statement_type = 'income_statement' AND measure IN ('revenue', 'operating_income', 'net_income')
+       OR statement_type = 'cash_flow' AND measure IN ('cash_from_operations', 'free_cash_flow')
+)
+SELECT y.exchange_code, y.ticker, y.report_date, y.period_type, y.measure, y.value AS reported_value,
+       count(q.value)::INT AS quarter_count,
+       if(quarter_count = 4, sum(q.value ORDER BY q.report_date), NULL) AS quarter_sum,
+       CASE WHEN quarter_count < 4 THEN 'too_few_quarters' WHEN quarter_count > 4 THEN 'too_many_quarters'
+            WHEN 100 * abs(quarter_sum - y.value) > abs(y.value) THEN 'mismatch' ELSE 'ok' END AS status
+FROM flows y LEFT JOIN flows q
+  ON (q.exchange_code, q.ticker, q.measure, q.period_type) = (y.exchange_code, y.ticker, y.measure, 'quarterly')
+ AND y.report_date - q.report_date BETWEEN 0 AND 320
+WHERE y.period_type != 'quarterly'
+GROUP BY y.exchange_code, y.ticker, y.report_date, y.period_type, y.measure, y.value
+"""

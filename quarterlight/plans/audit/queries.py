@@ -22,6 +22,12 @@ def restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.restatements(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))
 
 
+def quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual and trailing revenue, profit and cash flow against the sum of their four quarters."""
+    raw = TableFolder(spark, data_dir)
+    return statements.quarter_totals(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))
+
+
 def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's payload keys against the measure map: unmapped keys, missing keys and unreadable values."""
     raw = TableFolder(spark, data_dir)

@@ -1,16 +1,51 @@
 """Audits of the statements' contents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.market import PERIOD, STATEMENT
+from quarterlight.market import INSTRUMENT, PERIOD, STATEMENT
 from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.core.measures import MeasureMap
-from quarterlight.plans.core.tables import current_statements, dated_statements, period_currency
+from quarterlight.plans.core.tables import current_statements, dated_statements, measure_facts, period_currency
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
+# The measures of which four quarters add up to a year.
+FLOW_MEASURES = {
+    "income_statement": ["revenue", "operating_income", "net_income"],
+    "cash_flow": ["cash_from_operations", "free_cash_flow"],
+}
+
+# A year's first quarter ends about 275 days before the year does, and the quarter before it 365.
+_DAYS_TO_FIRST_QUARTER = 320
+
+
+def quarter_totals(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
+    """Each annual and trailing flow against the sum of its four quarters; they may differ by one percent.
+
+    A window over an instrument's dates finds the quarters, so no year is joined with them.
+    """
+    by_date = Window.partitionBy(*INSTRUMENT, "measure").orderBy(F.unix_date("report_date"))
+    its_year = by_date.rangeBetween(-_DAYS_TO_FIRST_QUARTER, 0)
+    quarter = F.when(F.col("period_type") == "quarterly", F.col("value"))
+    return (
+        measure_facts(raw_statements, measures.only(FLOW_MEASURES))
+        .withColumns({"quarters": F.count(quarter).over(its_year), "total": F.sum(quarter).over(its_year)})
+        .where("period_type != 'quarterly'")
+        .selectExpr(
+            *PERIOD,
+            "measure",
+            "value AS reported_value",
+            "int(quarters) AS quarter_count",
+            "if(quarters = 4, total, NULL) AS quarter_sum",
+            """CASE WHEN quarters < 4 THEN 'too_few_quarters'
+                    WHEN quarters > 4 THEN 'too_many_quarters'
+                    WHEN 100 * abs(total - value) > abs(value) THEN 'mismatch'
+                    ELSE 'ok' END AS status""",
+        )
+    )
+
 
 def restatements(raw_statements: DataFrame, measures: MeasureMap) -> DataFrame:
     """The measures whose first and latest loaded values differ. A restated value leaks hindsight into features.

@@ -23,6 +23,7 @@ AUDITS: dict[str, Callable[[Tables], DataFrame]] = {
     "payload_keys": lambda raw: raw_data.payload_keys(raw["raw_statement"], raw["measure_map"]),
     "restatements": lambda raw: statements.restatements(raw["raw_statement"], _measures(raw)),
     "measure_quantiles": lambda raw: statements.measure_quantiles(raw["raw_statement"], _measures(raw)),
+    "quarter_totals": lambda raw: statements.quarter_totals(raw["raw_statement"], _measures(raw)),
     "period_conflicts": lambda raw: statements.period_conflicts(raw["raw_statement"]),
     "quarter_gaps": lambda raw: gaps.quarter_gaps(raw["raw_statement"]),
     "price_gaps": lambda raw: gaps.price_gaps(priced_days(raw["raw_price_daily"])),

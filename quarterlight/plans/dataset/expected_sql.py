@@ -154,3 +154,22 @@ SELECT exchange_code, ticker, report_date,
        b.market_cap AS old_market_cap, a.market_cap AS new_market_cap
 FROM ({_OLD_DATASET}) b FULL JOIN ({DATASET}) a USING (exchange_code, ticker, report_date)
 """
+
+SCREEN_BACKTEST = f"""
+WITH members AS (
+    UNPIVOT (SELECT *, 1 AS "all" FROM ({DATASET})) ON COLUMNS('_flag$|^all$') INTO NAME portfolio VALUE flag
+), quotes AS (
+    SELECT *, adj_close::DOUBLE / lag(adj_close::DOUBLE) OVER days - 1 AS quote_return
+    FROM ({PRICED_DAYS}) WHERE adj_close > 0 WINDOW days AS (PARTITION BY exchange_code, ticker ORDER BY trade_date)
+), held AS (
+    SELECT DISTINCT portfolio, exchange_code, ticker, trade_date, quote_return
+    FROM members JOIN quotes USING (exchange_code, ticker)
+    WHERE flag = 1 AND trade_date > entry_trade_date AND trade_date <= target_trade_date
+), grown AS (
+    SELECT portfolio, trade_date, count(*) AS holdings, avg(quote_return) AS daily_return,
+           product(1 + avg(quote_return)) OVER (PARTITION BY portfolio ORDER BY trade_date) AS growth_factor
+    FROM held GROUP BY portfolio, trade_date
+)
+SELECT *, growth_factor / greatest(1, max(growth_factor) OVER so_far) AS share_of_peak
+FROM grown WINDOW so_far AS (PARTITION BY portfolio ORDER BY trade_date)
+"""
