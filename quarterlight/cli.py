@@ -12,11 +12,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.errors import JobError
+from quarterlight.errors import JobError, MissingInputError
 from quarterlight.market import EXCHANGES, PERIOD_TYPES
 from quarterlight.plans import end_to_end
 from quarterlight.plans.acquire.download import download
 from quarterlight.plans.acquire.saving import DOWNLOADS, downloads_as_sheets
+from quarterlight.plans.acquire.transcript_files import write_transcript_files
 from quarterlight.plans.audit.suite import AUDITS, run_audits
 from quarterlight.plans.core.build import build_core
 from quarterlight.plans.core.measures import MeasureMap, read_measure_map
@@ -26,7 +27,6 @@ from quarterlight.plans.dataset.build import DATASET_CSV, export_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.load import importer
 from quarterlight.plans.model import training
-from quarterlight.plans.model.ensemble import Ensemble
 from quarterlight.plans.model.lines import read_lines
 from quarterlight.plans.model.scoring import SCORES, score_lines
 from quarterlight.plans.model.settings import ModelSettings
@@ -34,12 +34,13 @@ from quarterlight.session import build_session
 from quarterlight.sources import files
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
-from quarterlight.sources.vendor import Vendor
-from quarterlight.sources.workbooks import list_files, read_workbooks, stream_workbooks
+from quarterlight.sources.tree import list_files
+from quarterlight.sources.vendor import RecordLimits, Vendor
+from quarterlight.sources.workbooks import read_workbooks
 from quarterlight.streaming.downloads import maintain_health
 from quarterlight.streaming.prices import maintain_forward_returns, maintain_latest_prices
 from quarterlight.streaming.reports import maintain_reports
-from quarterlight.streaming.sheets import maintain_raw_tables
+from quarterlight.streaming.sheets import maintain_raw_tables, watch_drop_folder
 
 API_KEY_VARIABLE = "QUARTERLIGHT_API_KEY"
 
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quarterlight").setLevel(logging.INFO)
     try:
-        args.command(Store(spark or build_session(), args.store), args)
+        args.command(Store(spark or build_session(), args.store, output=getattr(args, "output", None)), args)
     except JobError as error:
         print(f"quarterlight: {error}", file=sys.stderr)
         return 1
@@ -70,10 +71,15 @@ def _init(store: Store, args: argparse.Namespace) -> None:
 
 def _download(store: Store, args: argparse.Namespace) -> None:
     """Download prices, profiles and statements of all stocks that are not saved yet."""
-    vendor = Vendor(args.base_url, os.environ.get(API_KEY_VARIABLE, ""), args.workers)
+    limits = RecordLimits(args.max_bars, args.max_statements)
+    vendor = Vendor(args.base_url, os.environ.get(API_KEY_VARIABLE, ""), args.workers, limits=limits)
     saved_files = list_files(store.spark, args.drop_folder) if args.drop_folder else None
     download(vendor, store, args.exchanges, saved_files, args.transcripts)
     _show(store["api_response"].groupBy("status_code").count().orderBy("status_code"))
+    if cut := store[DOWNLOADS].where("is_cut").count():
+        print(f"{cut} answers fill their record limit and may lack older records; see is_cut in the table {DOWNLOADS}")
+    if args.transcripts and args.drop_folder:
+        print(f"{write_transcript_files(store['transcript_response'], args.drop_folder).count()} transcript files")
 
 
 def _load(store: Store, args: argparse.Namespace) -> None:
@@ -101,13 +107,13 @@ def _core(store: Store, args: argparse.Namespace) -> None:
 def _dataset(store: Store, args: argparse.Namespace) -> None:
     """Build the dataset from the core tables and export it as CSV."""
     row_count = export_dataset(StoredCore(store), store, _settings(DatasetSettings, args))
-    print(f"{row_count} rows written to {store.location(DATASET_CSV)}")
+    print(f"{row_count} rows written to {_delivered(store, DATASET_CSV)}")
 
 
 def _update(store: Store, args: argparse.Namespace) -> None:
     """Bring core tables and dataset up to date, redoing only the instruments that imports have touched."""
     end_to_end.catch_up(store, _settings(DatasetSettings, args))
-    print(f"the current dataset is {store.location(DATASET_CSV)}")
+    print(f"the current dataset is {_delivered(store, DATASET_CSV)}")
 
 
 def _train(store: Store, args: argparse.Namespace) -> None:
@@ -115,12 +121,14 @@ def _train(store: Store, args: argparse.Namespace) -> None:
     dataset = args.dataset or store.location(DATASET_CSV)
     training.train_and_report(dataset, store, _settings(ModelSettings, args), keep_model=True).require_trained()
     print(files.read_text(store.spark, f"{store.location(training.TRAINING_REPORT)}/{training.REPORT_FILE}"))
+    print(f"the predictions are in {_delivered(store, training.PREDICTIONS_CSV)}")
 
 
 def _score(store: Store, args: argparse.Namespace) -> None:
     """Score the lines of a dataset file with the saved ensemble."""
     lines = read_lines(store.spark, args.dataset or store.location(DATASET_CSV))
-    ensemble = Ensemble.load(store.spark, store.location(training.ENSEMBLE))
+    if not (ensemble := training.latest_ensemble(store)):
+        raise MissingInputError(f"the latest training in {store.root} has saved no model")
     scores = store.put(SCORES, score_lines(lines.where(F.col("report_date") > args.after), ensemble))
     print(f"{scores.count()} rows written to the table {SCORES}")
 
@@ -128,7 +136,14 @@ def _score(store: Store, args: argparse.Namespace) -> None:
 def _run(store: Store, args: argparse.Namespace) -> None:
     """Go from the raw tables through core tables and the dataset to the test predictions."""
     end_to_end.run_stages(store, store, args.run, _settings(DatasetSettings, args), _settings(ModelSettings, args))
-    print(f"the predictions are in {store.location(training.PREDICTIONS_CSV)}")
+    print(f"the predictions are in {_delivered(store, training.PREDICTIONS_CSV)}")
+
+
+def _picks(store: Store, args: argparse.Namespace) -> None:
+    """Do a run, and with its model pick among the reports of a year whose returns aren't known yet."""
+    settings = _settings(DatasetSettings, args), _settings(ModelSettings, args)
+    picks = end_to_end.pick_stocks(store, store, args.run, args.year, *settings).where("is_pick")
+    print(f"{picks.count()} picks are in {_delivered(store, end_to_end.CURRENT_PICKS_CSV)}")
 
 
 def _audit(store: Store, args: argparse.Namespace) -> None:
@@ -146,8 +161,7 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
 
     match args.what:
         case "workbooks":
-            sheets = stream_workbooks(store.spark, args.input, args.files_per_batch)
-            query = maintain_raw_tables(sheets, store, args.input, args.every)
+            query = watch_drop_folder(args.input, store, args.every)
         case "sheets":
             query = maintain_raw_tables(arriving("sheet_file"), store, args.input, args.every)
         case "prices":
@@ -163,17 +177,17 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _compact(store: Store, args: argparse.Namespace) -> None:
-    """Rewrite tables in one piece, so that readers have no upserts and deletes left to apply."""
-    for table in args.tables:
-        store.compact(table)
-
-
 def _peek(store: Store, args: argparse.Namespace) -> None:
     """Print some rows of a stored table."""
     _show(store[args.table], args.rows)
 
 
+def _delivered(store: Store, export: str) -> str:
+    """Where a report is: in the output folder, unless it was finished before that folder was named."""
+    is_delivered = store.output and files.exists(store.spark, f"{store.output}/{export}")
+    return f"{store.output}/{export}" if is_delivered else store.location(export)
+
+
 def _show(rows: DataFrame, count: int = 20) -> None:
     rows.show(count, truncate=60)
 
@@ -223,7 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--base-url", required=True, metavar="URL", help=f"the vendor's service; the key is in ${API_KEY_VARIABLE}")
     option("--exchanges", nargs="+", default=EXCHANGES, metavar="CODE")
     option("--workers", type=int, default=Vendor.workers, metavar="N", help="requests at once")
-    option("--drop-folder", metavar="FOLDER", help="also skip the tickers that have a file here")
+    option("--drop-folder", metavar="FOLDER", help="skip the tickers with a file here, and put transcripts here")
+    option("--max-bars", type=int, default=RecordLimits.prices, metavar="N", help="per price request")
+    option("--max-statements", type=int, default=RecordLimits.statements, metavar="N", help="per statement request")
     option("--transcripts", action="store_true", help="also download earnings calls")
 
     load = command("load", _load)
@@ -236,23 +252,28 @@ def _parser() -> argparse.ArgumentParser:
     option("--stop-at-bad-sheet", action="store_true", help="fail the batch there instead of setting it aside")
     option("--file-limit", type=int, metavar="N", help="a trial run on the first files in path order")
     option("--files-per-commit", type=int, metavar="N")
+    option("--bytes-per-commit", type=int, metavar="N", help="about the most input that a stop loses")
 
     command("core", _core).add_argument("--run", metavar="NAME", help="give the same name again to resume")
-    _add_dataset_options(command("dataset", _dataset))
-    _add_dataset_options(command("update", _update))
+    dataset, update = command("dataset", _dataset), command("update", _update)
 
     train = command("train", _train)
     train.add_argument("--dataset", metavar="FILE", help="CSV or Parquet; by default the store's export")
-    _add_model_options(train)
 
     option = command("score", _score).add_argument
     option("--dataset", metavar="FILE", help="CSV or Parquet; by default the store's export")
     option("--after", type=date.fromisoformat, default=ModelSettings.test_end, metavar="DATE", help="of the report")
 
-    run = command("run", _run)
-    run.add_argument("--run", required=True, metavar="NAME", help="give the same name again to resume")
-    _add_dataset_options(run)
-    _add_model_options(run)
+    run, picks = command("run", _run), command("picks", _picks)
+    picks.add_argument("--year", required=True, type=int, help="in which the shares are bought")
+    for job in (run, picks):
+        job.add_argument("--run", required=True, metavar="NAME", help="give the same name again to resume")
+    for job in (dataset, update, train, run, picks):
+        job.add_argument("--output", metavar="FOLDER", help="also deliver the reports here, under fixed names")
+    for job in (dataset, update, run, picks):
+        _add_dataset_options(job)
+    for job in (train, run, picks):
+        _add_model_options(job)
 
     command("audit", _audit).add_argument("--only", nargs="+", choices=AUDITS, default=list(AUDITS))
 
@@ -262,8 +283,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop when caught up")
     option("--files-per-batch", type=int, metavar="N")
 
-    command("compact", _compact).add_argument("tables", nargs="+")
-
     option = command("show", _peek).add_argument
     option("table")
     option("--rows", type=int, default=20, metavar="N")

@@ -10,44 +10,46 @@ from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}")?+'
-_CELL = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
-# A cell and its comma. Group 1 is the cell as written, and group 3 the same without enclosing quotes.
-_CELL_AND_COMMA = rf'\G(("?)((?<="){_INSIDE_QUOTES}|{_QUOTED}[^,]*+)\2),'
 
+def _record_pattern(separator: str) -> str:
+    cell = _QUOTED + rf"[^{separator}\r\n]*+(?:\r(?!\n)[^{separator}\r\n]*+)*+"
+    return rf"(?!\z)({cell}(?:{separator}{cell})*+)(?:\r?\n|\z)"
 
-def records(content: Column) -> Column:
+
+def records(content: Column, *, separator: str = ",") -> Column:
     """All records without their line ends. Empty lines are records; a line break inside quotes ends none."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(content, F.lit(_record_pattern(separator)), 1)
 
 
 def first_record(content: Column) -> Column:
     """The header record, found without cutting up the rest."""
-    return F.regexp_extract(content, _RECORD, 1)
+    return F.regexp_extract(content, _record_pattern(","), 1)
 
 
-def cells(record: Column) -> Column:
+def cells(record: Column, *, separator: str = ",") -> Column:
     """The texts of a record's cells, unquoted but not trimmed."""
+    # Group 1 is a cell as written, and group 3 the same without enclosing quotes.
+    cell_and_separator = rf'\G(("?)((?<="){_INSIDE_QUOTES}|{_QUOTED}[^{separator}]*+)\2){separator}'
 
     def extracted(group: int) -> Column:
-        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), group)
+        return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell_and_separator), group)
 
     def unescaped(cell: Column) -> Column:
         return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"|"("?)', "$1")).otherwise(cell)
 
     return (
-        F.when(~record.contains('"'), F.split(record, ","))
+        F.when(~record.contains('"'), F.split(record, separator))
         .when(~record.contains('""'), extracted(3))
         .otherwise(F.transform(extracted(1), unescaped))
     )
 
 
-def as_line(texts: Column) -> Column:
+def as_line(texts: Column, *, separator: str = ",") -> Column:
     """An array of texts as one record with its line feed; nulls become empty cells."""
 
     def written(text: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+        return F.when(text.rlike(f'["{separator}\r\n]'), quoted).otherwise(text)
 
-    return F.concat(F.array_join(F.transform(texts, written), ",", ""), F.lit("\n"))
+    return F.concat(F.array_join(F.transform(texts, written), separator, ""), F.lit("\n"))

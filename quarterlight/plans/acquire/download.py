@@ -27,7 +27,7 @@ def download(
     stocks = ticker_universe(listing).select(INSTRUMENT)
     tickers = without_downloads(stocks if saved_files is None else unsaved_tickers(listing, saved_files), store)
     fetch_market_data(request_plan(tickers), vendor, store)
-    save_market_data(tickers, store["api_response"], store)
+    save_market_data(tickers, store["api_response"], store, vendor.limits)
     if with_transcripts:
         fetch_transcripts(stocks, vendor, store)
         save_transcripts(store["transcript_response"], store)

@@ -19,13 +19,13 @@ from quarterlight.sources.workspace import checkpointed, staged
 
 REQUESTS_PER_COMMIT = 250_000
 
-# The vendor's resources, with the record limits that make it send a whole history.
+# The vendor's resources.
 _TICKER = "replace(url_encode(ticker), '+', '%20')"
 _LISTING_RESOURCE = "'tickers/search/exchange/' || url_encode(exchange_code)"
 _MARKET_DATA_RESOURCE = f"""CASE
-    WHEN data_type = 'stock-prices' THEN format_string('stock-prices/%s?limit=100000', {_TICKER})
+    WHEN data_type = 'stock-prices' THEN format_string('stock-prices/%s?limit=%d', {_TICKER}, record_limit)
     WHEN period IS NULL THEN format_string('company/%s/%s', data_type, {_TICKER})
-    ELSE format_string('fundamental/%s/%s?period=%s&limit=250', data_type, {_TICKER}, period) END"""
+    ELSE format_string('fundamental/%s/%s?period=%s&limit=%d', data_type, {_TICKER}, period, record_limit) END"""
 _TRANSCRIPT_RESOURCE = (
     f"format_string('company/earnings-calls/transcript/%s?year=%d&quarter=%d', {_TICKER}, call_year, call_quarter)"
 )
@@ -56,6 +56,7 @@ def fetch_market_data(requests: DataFrame, vendor: Vendor, store: Store) -> None
     whole = (F.col("status_code") == 200) & array_of_objects(F.col("body")).isNotNull()
     answered = store["api_response"].where(whole).select(request).distinct()
     pending = requests.select("*", request).join(answered, "request", "left_anti").drop("request")
+    pending = pending.withColumn("record_limit", vendor.limits.of_request())
     _send_and_log(pending.withColumn("resource", F.expr(_MARKET_DATA_RESOURCE)), REQUEST, vendor, store, "api_response")
 
 

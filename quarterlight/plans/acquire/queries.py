@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlight.plans.acquire import planning, saving
+from quarterlight.plans.acquire import planning, saving, transcript_files
 from quarterlight.plans.load.importer import create_raw_tables, import_sheets
 from quarterlight.plans.load.reports import import_by_file
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
+from quarterlight.sources.workspace import new_folder
 
 
 def _unsaved_tickers(tables: TableFolder) -> DataFrame:
@@ -22,7 +23,8 @@ def _saved_market_data(spark: SparkSession, data_dir: str) -> Store:
 
 def market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logged answers for all stocks that have no files yet, and list what was saved."""
-    return _saved_market_data(spark, data_dir)[saving.DOWNLOADS].drop("fetched_at", "field_names", "records")
+    saved = _saved_market_data(spark, data_dir)[saving.DOWNLOADS]
+    return saved.drop("is_cut", "fetched_at", "field_names", "records")
 
 
 def market_data_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,13 @@ def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saving.save_transcripts(TableFolder(spark, data_dir)["transcript_response"], Store.fresh(spark, "download"))
 
 
+def transcript_file_listing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write one file of earnings calls per ticker below a folder, with all fields, and list what each file holds."""
+    folder = folder or new_folder(spark, "transcripts")
+    written = transcript_files.write_transcript_files(TableFolder(spark, data_dir)["transcript_response"], folder)
+    return transcript_files.described(written, folder)
+
+
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common stocks of the three main market tiers."""
     return planning.ticker_universe(TableFolder(spark, data_dir)["ticker_listing"])

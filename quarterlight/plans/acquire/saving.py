@@ -10,30 +10,33 @@ from quarterlight.market import INSTRUMENT
 from quarterlight.operators.joins import semi_join
 from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, is_planned_kind
+from quarterlight.plans.load.sheets import target_table
 from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.store import Append, Store, csv_export
+from quarterlight.sources.vendor import RecordLimits
 from quarterlight.sources.workspace import checkpointed
 
 DOWNLOADS = "download"
 TRANSCRIPTS_CSV = "transcripts_csv"
 
 
+def data_folder() -> Column:
+    """The folder below a ticker's that the answer to a request belongs in."""
+    data_type = F.col("data_type")
+    by_kind = F.when(data_type == "stock-prices", "price").when(data_type == "profile", "company_data")
+    return by_kind.otherwise(F.translate(data_type, "-", "_"))
+
+
 def file_stem() -> Column:
     """Where the answer to a request belongs in the drop folder, without an extension."""
-    data_type = F.col("data_type")
-    folder, name = F.translate(data_type, "-", "_"), F.translate(data_type, "-/", "__")
-    within_ticker = (
-        F.when(data_type == "stock-prices", F.format_string("price/%s_price", "ticker"))
-        .when(data_type == "profile", F.format_string("company_data/%s_profile", "ticker"))
-        .otherwise(F.format_string("%s/%s_%s_%s", folder, "ticker", "period", name))
-    )
-    return F.format_string("%s/data/%s/%s", *INSTRUMENT, within_ticker)
+    kind = F.when(F.col("data_type") == "stock-prices", "price").otherwise(F.translate("data_type", "-/", "__"))
+    return F.format_string("%s/data/%s/%s/%s", *INSTRUMENT, data_folder(), F.concat_ws("_", "ticker", "period", kind))
 
 
-def usable_answers(tickers: DataFrame, responses: DataFrame) -> DataFrame:
+def usable_answers(tickers: DataFrame, responses: DataFrame, limits: RecordLimits) -> DataFrame:
     """Per request of some tickers the latest answer that is a whole, non-empty list of records.
 
-    Later failures don't displace it.
+    Later failures don't displace it. An answer that fills its record limit ``is_cut``: the history may be longer.
     """
     requested = semi_join(responses.where((F.col("status_code") == 200) & is_planned_kind()), checkpointed(tickers))
     parsed = with_column_once(requested, "records", array_of_objects(F.col("body")))
@@ -47,6 +50,7 @@ def usable_answers(tickers: DataFrame, responses: DataFrame) -> DataFrame:
             "response_id",
             F.size("records").cast("bigint").alias("record_count"),
             F.size("field_names").alias("field_count"),
+            F.coalesce(F.size("records") >= limits.of_request(), F.lit(False)).alias("is_cut"),
             "fetched_at",
             "field_names",
             "records",
@@ -61,32 +65,43 @@ def without_downloads(tickers: DataFrame, store: Store) -> DataFrame:
     return tickers.join(store[DOWNLOADS].select(INSTRUMENT).distinct(), INSTRUMENT, "left_anti")
 
 
-def save_market_data(tickers: DataFrame, responses: DataFrame, store: Store) -> None:
+def save_market_data(
+    tickers: DataFrame, responses: DataFrame, store: Store, limits: RecordLimits = RecordLimits()
+) -> None:
     """Add the usable answers of those tickers that have no download yet to the table ``download``.
 
     A row holds all records of one answer. Files are sorted by ``file_stem``, so a filter on it reads little.
     """
-    answers = usable_answers(without_downloads(tickers, store), responses)
+    answers = usable_answers(without_downloads(tickers, store), responses, limits)
     store.commit(Append(DOWNLOADS, answers.sortWithinPartitions("file_stem")))
 
 
 def downloads_as_sheets(downloads: DataFrame) -> DataFrame:
-    """Saved downloads in the form that the import takes, with a column for every field that any record has."""
+    """Saved downloads in the form that the import takes, with a column for every field that any record has.
+
+    They bring their route along, since a path can't hold every ticker and exchange.
+    """
 
     def line(record: Column) -> Column:
         return csv_text.as_line(F.transform("field_names", lambda name: record[name]))
 
-    lines = F.transform("records", line)
+    lines, folders = F.transform("records", line), F.split(data_folder(), "/")
     return downloads.select(
         F.concat("file_stem", F.lit(".xlsx")).alias("file_path"),
+        F.concat(F.substring_index("file_stem", "/", -1), F.lit(".xlsx")).alias("file_name"),
+        *[F.upper(name).alias(name) for name in INSTRUMENT],
+        F.get(folders, 0).alias("file_category"),
+        F.get(folders, 1).alias("file_subcategory"),
+        F.col("period").alias("period_type"),
+        target_table(data_folder()).alias("target_table"),
         F.col("fetched_at").alias("modified_at"),
         F.lit("Sheet1").alias("sheet_name"),
         F.concat(csv_text.as_line(F.col("field_names")), F.array_join(lines, "")).alias("content"),
     )
 
 
-def transcripts(responses: DataFrame) -> DataFrame:
-    """Per ticker and quarter the latest answer as a transcript, or as a placeholder that says what went wrong."""
+def latest_calls(responses: DataFrame) -> DataFrame:
+    """Per ticker and quarter the latest answer, with its fields as ``call`` or a ``placeholder`` for its failure."""
     newest = latest_by_key(calls_in_range(responses), CALL, [F.desc("response_id")])
     delivered = F.when(F.expr("error_text IS NULL AND status_code = 200"), object_fields(F.col("body")))
     return (
@@ -98,13 +113,17 @@ def transcripts(responses: DataFrame) -> DataFrame:
                     WHEN map_contains_key(call, 'error') THEN 'No data found in API' END AS placeholder""",
         )
         .where("placeholder IS NOT NULL OR call IS NOT NULL")
-        .selectExpr(
-            *INSTRUMENT,
-            "call_year AS year",
-            "'Q' || string(call_quarter) AS quarter",
-            "if(placeholder IS NULL, call['date'], NULL) AS call_date",
-            "coalesce(placeholder, call['content']) AS content",
-        )
+    )
+
+
+def transcripts(responses: DataFrame) -> DataFrame:
+    """Per ticker and quarter the latest answer as a transcript, or as a placeholder that says what went wrong."""
+    return latest_calls(responses).selectExpr(
+        *INSTRUMENT,
+        "call_year AS year",
+        "'Q' || string(call_quarter) AS quarter",
+        "if(placeholder IS NULL, call['date'], NULL) AS call_date",
+        "coalesce(placeholder, call['content']) AS content",
     )
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from quarterlight.market import INSTRUMENT, PERIOD, STATEMENT_TYPES
 from quarterlight.operators.identity import SurrogateId
-from quarterlight.plans.core.tables import CORE_TABLES, INSTRUMENTS, PERIODS, current_statements, statement_table
+from quarterlight.plans.core.tables import (
+    CORE_TABLES,
+    INSTRUMENTS,
+    PERIODS,
+    current_statements,
+    layout_of,
+    statement_table,
+)
 from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.progress import Run, finished_by, is_finished
 from quarterlight.session import map_concurrently
@@ -31,7 +38,8 @@ def build_core(raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES, r
 
     def build(table: str, exceptions: DataFrame | None) -> None:
         rows = DIMENSIONS[table].assign(derived[table]) if table in DIMENSIONS else derived[table]
-        store.commit(Replace(table, tied_to_parent(table, rows, exceptions)), notes=finished_by(run, table))
+        rows = tied_to_parent(table, rows, exceptions)
+        store.commit(Replace(table, rows, layout=layout_of(table)), notes=finished_by(run, table))
 
     pending = [table for table in tables if not is_finished(store, table, run)]
     with derived_tables(raw, pending) as derived:

@@ -2,7 +2,7 @@
 
 ``merge_core`` needs only the new raw rows, and suits loads that add. ``resync_core`` redoes whole instruments,
 and suits loads that replace files: when a current version is deleted, an older one returns or the key vanishes.
-Both write only what changed, in one commit, and instruments and periods keep their ids.
+Both rewrite only the partitions that change, in one commit, and instruments and periods keep their ids.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +19,7 @@ from quarterlight.plans.core.tables import CORE_TABLES, key_of, newest_first, ve
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.session import map_concurrently
 from quarterlight.sources.schemas import RAW_IDS
-from quarterlight.sources.store import Delete, Store, Upsert
+from quarterlight.sources.store import Store, Upsert
 from quarterlight.sources.tables import MatchingRows, Tables
 from quarterlight.sources.workspace import checkpointed
 
@@ -50,7 +50,7 @@ def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLE
         rivals = MatchingRows(store, incoming[table].select(key))[table].select(*key, *version_of(table))
         return newer_than_stored(incoming[table], rivals, key, newest_first(table))
 
-    store.commit(*_upserts(store, _for_each(store, tables, winners)))
+    store.commit(*_upserts(store, _for_each(store, tables, winners), {}))
 
 
 def resync_core(
@@ -58,14 +58,14 @@ def resync_core(
 ) -> None:
     """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes."""
     their_stored_rows = MatchingRows(store, instruments)
-    deletes, changed = [], {}
+    vanished, changed = {}, {}
     for table, rebuilt in _derive(MatchingRows(raw, instruments), store, tables).items():
         key, version = key_of(table), F.struct(*version_of(table))
         stored = their_stored_rows[table].select(*key, version.alias("_version"))
-        deletes.append(Delete(table, stored.join(rebuilt, key, "left_anti").select(key)))
+        vanished[table] = stored.join(rebuilt, key, "left_anti").select(key)
         is_unchanged = version.eqNullSafe(F.col("_version"))
         changed[table] = rebuilt.join(stored, key, "left").where(~is_unchanged).drop("_version")
-    store.commit(*deletes, *_upserts(store, changed), notes=finished_by(run, *tables))
+    store.commit(*_upserts(store, changed, vanished), notes=finished_by(run, *tables))
 
 
 def _derive(raw: Tables, store: Store, tables: Sequence[str]) -> dict[str, DataFrame]:
@@ -75,7 +75,7 @@ def _derive(raw: Tables, store: Store, tables: Sequence[str]) -> dict[str, DataF
         return _for_each(store, tables, lambda table: checkpointed(derived[table]))
 
 
-def _upserts(store: Store, changed: Mapping[str, DataFrame]) -> list[Upsert]:
+def _upserts(store: Store, changed: Mapping[str, DataFrame], vanished: Mapping[str, DataFrame]) -> list[Upsert]:
     """Give the changed rows of each table their own ids and those of their parents."""
     identified: dict[str, DataFrame] = {}
     for parent, children in in_dependency_order(list(changed)):
@@ -86,7 +86,7 @@ def _upserts(store: Store, changed: Mapping[str, DataFrame]) -> list[Upsert]:
             if table in DIMENSIONS:
                 rows = checkpointed(DIMENSIONS[table].extend(checkpointed(rows), store[table]))
             identified[table] = tied_to_parent(table, rows, exceptions)
-    return [Upsert(table, rows, key_of(table)) for table, rows in identified.items()]
+    return [Upsert(table, rows, key=key_of(table), removed=vanished.get(table)) for table, rows in identified.items()]
 
 
 def _for_each(store: Store, tables: Sequence[str], job: Callable[[str], DataFrame]) -> dict[str, DataFrame]:

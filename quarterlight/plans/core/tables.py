@@ -22,6 +22,7 @@ from quarterlight.market import (
 from quarterlight.operators.joins import union_all
 from quarterlight.operators.versions import latest_by_key, latest_numbers
 from quarterlight.plans.core.measures import MeasureMap
+from quarterlight.sources.partitions import BY_INSTRUMENT, BY_INSTRUMENT_AND_DATE, Layout
 from quarterlight.sources.schemas import PRICE_NUMBERS, PROFILE_FIELDS, RAW_IDS
 from quarterlight.sources.tables import Tables
 
@@ -178,6 +179,11 @@ def key_of(table: str) -> list[str]:
     return {INSTRUMENTS: INSTRUMENT, PROFILE: INSTRUMENT, PRICES: TRADING_DAY}.get(table, PERIOD)
 
 
+def layout_of(table: str) -> Layout:
+    """How a core table is partitioned, so that an update touches only its own instruments and years."""
+    return BY_INSTRUMENT_AND_DATE if table == PRICES else BY_INSTRUMENT
+
+
 def version_of(table: str) -> list[str]:
     """The columns that decide which of two rows of a core table is the newer: its raw id, then any tie-break."""
     return {

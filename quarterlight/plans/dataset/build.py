@@ -13,6 +13,7 @@ from quarterlight.plans.dataset.labels import LABEL_COLUMNS, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.progress import Run, finished_by
 from quarterlight.session import map_concurrently
+from quarterlight.sources.partitions import BY_INSTRUMENT
 from quarterlight.sources.store import Replace, Store, csv_export
 from quarterlight.sources.workspace import checkpointed
 
@@ -38,10 +39,13 @@ INPUT_TABLES = [INSTRUMENTS, PROFILE, PERIODS, PRICES, *features.FEATURE_MEASURE
 REQUIRED_TABLES = [INSTRUMENTS, PERIODS, PRICES, "income_statement", "multiples"]
 
 
-def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+def build_dataset(
+    core: CoreTables, settings: DatasetSettings = DatasetSettings(), needs_return: bool = True
+) -> DataFrame:
     """One row per report of a large company that has a return, with the ``DATASET_COLUMNS``.
 
     Periods are cut down by scope and size before they meet the prices. Growth still sees the whole history.
+    Unless it ``needs_return``, an entry price is enough, as for reports whose holding period is still running.
     """
     excluded = _exclusions(settings)
     periods = _periods(core, settings).join(core.measures_by_period(features.FEATURE_MEASURES), PERIOD)
@@ -49,12 +53,21 @@ def build_dataset(core: CoreTables, settings: DatasetSettings = DatasetSettings(
     large = described.where(~(excluded["out_of_scope"] | excluded["no_market_cap"] | excluded["small_cap"]))
     return (
         with_forward_return(large, core.priced_days(), settings)
-        .where(~(excluded["no_return"] | excluded["low_price"]))
+        .where(~(excluded["no_return" if needs_return else "no_entry_price"] | excluded["low_price"]))
         .join(core[PROFILE].select(_COMPANY), INSTRUMENT, "left")
         .select(DATASET_COLUMNS)
     )
 
 
+def store_dataset(
+    core: CoreTables, store: Store, settings: DatasetSettings = DatasetSettings(), run: Run = None
+) -> DataFrame:
+    """Store the dataset as a table, with its settings, and return it as stored. An earlier CSV is then out of date."""
+    notes = {**finished_by(run, DATASET), **finished_by(None, DATASET_CSV), SETTINGS_NOTE: settings.as_json()}
+    store.commit(Replace(DATASET, build_dataset(core, settings), layout=BY_INSTRUMENT), notes=notes)
+    return store[DATASET]
+
+
 def export_dataset(
     core: CoreTables, store: Store, settings: DatasetSettings = DatasetSettings(), run: Run = None
 ) -> int:
@@ -62,8 +75,7 @@ def export_dataset(
     emptiness = map_concurrently(store.spark, core.is_empty, REQUIRED_TABLES)
     if empty := [table for table, is_empty in zip(REQUIRED_TABLES, emptiness) if is_empty]:
         raise EmptyCoreError(f"core tables without rows: {', '.join(empty)}")
-    notes = {**finished_by(run, DATASET), **finished_by(None, DATASET_CSV), SETTINGS_NOTE: settings.as_json()}
-    store.commit(Replace(DATASET, build_dataset(core, settings)), notes=notes)
+    store_dataset(core, store, settings, run)
     return export_csv(store, run)
 
 

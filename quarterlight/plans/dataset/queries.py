@@ -12,6 +12,7 @@ from quarterlight.plans.core.views import DerivedCore
 from quarterlight.plans.dataset import build, features, labels
 from quarterlight.plans.dataset.build import DATASET
 from quarterlight.plans.dataset.refresh import compare_datasets, refresh_dataset
+from quarterlight.plans.dataset.screens import daily_backtest
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
@@ -41,7 +42,7 @@ def refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOF
     raw = TableFolder(spark, data_dir)
     old, new = split_by_load_time(raw, cutoff)
     store = Store.fresh(spark, "dataset")
-    before = store.put(DATASET, build.build_dataset(DerivedCore(old)))
+    before = build.store_dataset(DerivedCore(old), store)
     refresh_dataset(DerivedCore(raw), checkpointed(instruments_in(new)), store)
     return compare_datasets(before, store[DATASET])
 
@@ -57,6 +58,12 @@ def eligibility_funnel(spark: SparkSession, data_dir: str, settings: DatasetSett
     return build.eligibility_funnel(_core(spark, data_dir), settings)
 
 
+def screen_backtest(spark: SparkSession, data_dir: str, settings: DatasetSettings = DEFAULTS) -> DataFrame:
+    """Daily return, growth and drawdown of holding the stocks that pass each flag, against holding all."""
+    core = _core(spark, data_dir)
+    return daily_backtest(build.build_dataset(core, settings), core.priced_days())
+
+
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue growth and growth flags against the previous report and the fourth previous one."""
     return features.revenue_growth(_core(spark, data_dir))

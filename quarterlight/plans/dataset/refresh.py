@@ -11,7 +11,7 @@ from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset.build import DATASET, SETTINGS_NOTE, build_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.progress import Run, finished_by
-from quarterlight.sources.store import Delete, Store, Upsert
+from quarterlight.sources.store import Store, Upsert
 from quarterlight.sources.tables import MatchingRows
 from quarterlight.sources.workspace import checkpointed
 
@@ -37,11 +37,8 @@ def refresh_dataset(
     rebuilt = build_dataset(core.of_instruments(instruments), settings)
     stored = MatchingRows(store, instruments)[DATASET]
     differences = checkpointed(_paired(stored, rebuilt).where(~_agree_in(rebuilt.columns)).drop("old"))
-    store.commit(
-        Delete(DATASET, differences.where("new IS NULL").select(REPORT)),
-        Upsert(DATASET, differences.where("new IS NOT NULL").select("new.*"), REPORT),
-        notes=finished_by(run, DATASET),
-    )
+    changed, vanished = differences.where("new IS NOT NULL").select("new.*"), differences.where("new IS NULL")
+    store.commit(Upsert(DATASET, changed, key=REPORT, removed=vanished.select(REPORT)), notes=finished_by(run, DATASET))
 
 
 def compare_datasets(before: DataFrame, after: DataFrame) -> DataFrame:

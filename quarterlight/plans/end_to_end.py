@@ -1,6 +1,7 @@
-"""Jobs that span stages: from raw tables to predictions, and from new loads to an up-to-date dataset."""
+"""Jobs that span stages: from raw tables to predictions and picks, and from new loads to an up-to-date dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlight.market import REPORT
 from quarterlight.plans.core.build import build_core
@@ -11,20 +12,30 @@ from quarterlight.plans.dataset.build import (
     DATASET,
     DATASET_CSV,
     INPUT_TABLES,
+    SETTINGS_NOTE,
     build_dataset,
     export_csv,
     export_dataset,
+    store_dataset,
 )
 from quarterlight.plans.dataset.refresh import can_refresh, compare_datasets, refresh_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
+from quarterlight.plans.model import training
+from quarterlight.plans.model.lines import read_lines
+from quarterlight.plans.model.matrix import prepare, ranked_tails
+from quarterlight.plans.model.scoring import current_picks
 from quarterlight.plans.model.settings import ModelSettings
-from quarterlight.plans.model.training import PREDICTIONS, train_and_report
+from quarterlight.plans.model.training import PREDICTIONS
 from quarterlight.plans.progress import is_finished, last_run
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RAW_IDS
-from quarterlight.sources.store import Store
+from quarterlight.sources.store import Replace, Store, csv_export
 from quarterlight.sources.tables import Tables
+from quarterlight.sources.workspace import checkpointed, new_folder
+
+CURRENT_PICKS = "current_pick"
+CURRENT_PICKS_CSV = "picks_csv"
 
 
 def run_stages(
@@ -36,16 +47,42 @@ def run_stages(
 ) -> DataFrame:
     """Run the stages that the run of this name hasn't finished, and return its stored predictions.
 
-    Each stage commits its outputs together with the run's name, so after a stop the same call goes on from there.
+    Each stage commits its outputs together with the run's name and its settings, so after a stop the same call goes
+    on from there. A stage whose settings have changed is run again, and so is the one after it.
     """
     build_core(raw, store, INPUT_TABLES, run)
-    if not is_finished(store, DATASET_CSV, run):
+    if not is_finished(store, DATASET_CSV, run) or store.note(SETTINGS_NOTE) != dataset.as_json():
         export_dataset(StoredCore(store), store, dataset, run)
-    if not is_finished(store, PREDICTIONS, run):
-        train_and_report(store.location(DATASET_CSV), store, model, run=run).require_trained()
+    is_trained = is_finished(store, PREDICTIONS, run) and store.note(training.SETTINGS_NOTE) == model.as_json()
+    if not is_trained or store.last_change([PREDICTIONS]) < store.last_change([DATASET_CSV]):
+        training.train_and_report(store.location(DATASET_CSV), store, model, keep_model=True, run=run).require_trained()
     return store[PREDICTIONS]
 
 
+def pick_stocks(
+    raw: Tables,
+    store: Store,
+    run: str,
+    year: int,
+    dataset: DatasetSettings = DatasetSettings(),
+    model: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """``run_stages``, then score the reports that enter in a year with that run's saved model, and export them.
+
+    The dataset leaves most of them out, since their return isn't known yet.
+    """
+    run_stages(raw, store, run, dataset, model)
+    if ensemble := training.latest_ensemble(store):
+        bounds = ensemble.bounds
+    else:
+        bounds = prepare(ranked_tails(read_lines(store.spark, store.location(DATASET_CSV)), model), model).bounds
+    candidates = build_dataset(StoredCore(store), dataset, needs_return=False).where(F.year("entry_quarter") == year)
+    picks = checkpointed(current_picks(checkpointed(candidates), bounds, ensemble, model.tail_fraction))
+    best_first = picks.orderBy("entry_quarter", "quarter_rank", *REPORT)
+    store.commit(Replace(CURRENT_PICKS, picks), csv_export(CURRENT_PICKS_CSV, best_first))
+    return store[CURRENT_PICKS]
+
+
 def catch_up(store: Store, settings: DatasetSettings = DatasetSettings()) -> None:
     """Bring a store's core tables, dataset and CSV export up to date with its raw tables.
 
@@ -80,12 +117,19 @@ def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*REPORT, "target_class", "target_return", "predicted_label", "predicted_probability")
 
 
+def raw_to_current_picks(spark: SparkSession, data_dir: str, year: int = 2025, output: str | None = None) -> DataFrame:
+    """Train on a folder of raw tables and pick among the year's reports. All reports are delivered to ``output``."""
+    root = new_folder(spark, "end-to-end")
+    store = Store(spark, root, output=output or f"{root}/output")
+    return pick_stocks(TableFolder(spark, data_dir), store, "first", year, model=ModelSettings(min_split_rows=0))
+
+
 def sheets_to_dataset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the waiting sheets, replacing earlier loads, and show what that does to the rows of the dataset."""
     folder = TableFolder(spark, data_dir)
     store = Store.fresh(spark, "end-to-end")
     store.adopt(folder, [*RAW_STORE_TABLES, "measure_map"])
-    before = store.put(DATASET, build_dataset(DerivedCore(store)))
+    before = store_dataset(DerivedCore(store), store)
     batch = import_sheets(folder.spread("sheet_file"), store, data_dir)
     refresh_dataset(DerivedCore(store), changed_instruments(batch.before, batch.after), store)
     return compare_datasets(before, store[DATASET])

@@ -2,10 +2,11 @@
 
 1. The paths alone are numbered in order and matched with earlier loads. Skipped files go no further.
 2. The other sheets are read once, checked, and staged in the shared folder.
-3. They are stored in a few large commits, in path order. A file's rows, its ``source_file`` entry and the removal
-   of its earlier loads are always in the same commit, so no stop can leave a file half loaded.
+3. They are stored in commits of a bounded size, in path order. A file's rows, its ``source_file`` entry and the
+   removal of its earlier loads are always in the same commit, so no stop can leave a file half loaded.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from enum import Enum
@@ -18,7 +19,7 @@ from quarterlight.operators.joins import union_all
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.load.raw_rows import RAW_PARTITIONS, RAW_ROWS, raw_table
 from quarterlight.plans.load.sheets import (
-    LONG_SHEET_RECORDS,
+    LONG_SHEET_BYTES,
     ROUTE,
     files_at,
     inspected_sheets,
@@ -27,6 +28,7 @@ from quarterlight.plans.load.sheets import (
     sheet_rows,
 )
 from quarterlight.session import run_concurrently
+from quarterlight.sources.partitions import BY_SOURCE_FILE
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from quarterlight.sources.store import Append, Change, Delete, Store, Upsert
 from quarterlight.sources.tables import MatchingRows, Tables
@@ -38,6 +40,7 @@ REJECTED_FILES = "rejected_file"
 
 WAS_STORED = "outcome IN ('loaded', 'replaced')"
 
+_WORKBOOK_BYTES_PER_TASK = 32 << 20
 _LAST_IDS = "import.last_ids"
 _LISTED = ["file_path", "file_index", "target_table", "known"]
 
@@ -55,14 +58,16 @@ class ImportOptions:
     """How a batch is run.
 
     ``stop_at_bad_sheet`` fails the batch at the first faulty sheet, which is otherwise set aside. ``file_limit``
-    takes only the first files in path order. ``files_per_commit`` bounds the work that a stop loses.
+    takes only the first files in path order. A stop loses at most one commit, which ends after
+    ``files_per_commit`` files or about ``bytes_per_commit`` bytes of them.
     """
 
     batch_name: str | None = None
     reload: Reload = Reload.REPLACE
     stop_at_bad_sheet: bool = False
     file_limit: int | None = None
-    files_per_commit: int = 10_000_000
+    files_per_commit: int = 250_000
+    bytes_per_commit: int = 32 << 30
 
 
 @dataclass(frozen=True)
@@ -103,7 +108,7 @@ class _Batch:
             F.when(F.lit(status != "started"), F.current_timestamp()).alias("finished_at"),
             F.lit(notes).cast("string").alias("notes"),
         )
-        return Upsert("import_batch", row, ["import_batch_id"])
+        return Upsert("import_batch", row, key=["import_batch_id"])
 
     def claiming_ids(self, count: int) -> dict:
         """The note that tells later batches which ids are taken."""
@@ -142,7 +147,7 @@ def import_sheets(
         with staged(_sheets_to_stage(files, listing, file_count, options), ["commit_no", "raw_table"]) as sheets:
             outcomes, fault = _store_sheets(sheets, batch, file_count)
         status = "failed" if fault else "completed"
-        store.commit(batch.audit_row(status, fault), *_rejections(outcomes, batch))
+        store.commit(batch.audit_row(status, fault), _rejections(outcomes, batch))
     except Exception as error:
         store.commit(batch.audit_row("failed", str(error)))
         raise
@@ -163,7 +168,7 @@ def _highest_ids(tables: Tables) -> dict[str, int]:
 
 def _list_files(files: DataFrame, tables: Tables, options: ImportOptions) -> DataFrame:
     """The accepted paths with their place in path order, and whether each is ``known`` and to be ``skipped``."""
-    paths = route_files(files.select("file_path")).select("file_path", "target_table", path_order().alias("folders"))
+    paths = route_files(files).select("file_path", "target_table", path_order().alias("folders"))
     listing = with_positions(paths, [], ["folders"], "file_index")
     if options.file_limit is not None:
         listing = listing.where(F.col("file_index") <= options.file_limit)
@@ -173,15 +178,18 @@ def _list_files(files: DataFrame, tables: Tables, options: ImportOptions) -> Dat
 
 
 def _sheets_to_stage(files: DataFrame, listing: DataFrame, file_count: int, options: ImportOptions) -> DataFrame:
-    wanted = listing.where("NOT skipped").selectExpr(
-        "file_path", "file_index", "known", f"(file_index - 1) div {options.files_per_commit} AS commit_no"
-    )
-    sheets = files_at(files, wanted)
-    if file_count > options.files_per_commit:
-        # Otherwise every task would write a small file for every commit. A rebalance splits a commit among tasks.
+    sheets = files_at(files, listing.where("NOT skipped").select("file_path", "file_index", "known"))
+    are_workbooks = "workbook_root" in sheets.columns
+    size = F.col("file_size_bytes") if are_workbooks else F.octet_length("content")
+    total_bytes, mean_bytes = (figure or 1 for figure in sheets.agg(F.sum(size), F.avg(size)).first())
+    files_per_commit = min(options.files_per_commit, math.ceil(options.bytes_per_commit / mean_bytes))
+    sheets = sheets.withColumn("commit_no", F.expr(f"(file_index - 1) div {files_per_commit}"))
+    # A task gets the files of few commits, or else each would write a small file for every commit.
+    if are_workbooks:
+        tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _WORKBOOK_BYTES_PER_TASK)
+        sheets = decode_workbooks(sheets.repartitionByRange(tasks, "file_index"))
+    elif file_count > files_per_commit:
         sheets = sheets.hint("rebalance", "commit_no")
-    if "workbook" in sheets.columns:
-        sheets = decode_workbooks(sheets)
     return inspected_sheets(sheets).withColumn("raw_table", raw_table())
 
 
@@ -191,6 +199,7 @@ def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[Da
         "sort_array(collect_set(commit_no) FILTER (WHERE verdict = 'ok')) AS commits",
         "any(known AND verdict = 'ok') AS reloads",
         "greatest(max(record_count), 1) AS longest_sheet",
+        f"any(content_bytes > {LONG_SHEET_BYTES}) AS has_long_sheet",
         "min(struct(file_index, commit_no, file_path, verdict)) FILTER (WHERE verdict != 'ok') AS first_bad",
     ).first()
     stop = totals.first_bad if batch.options.stop_at_bad_sheet else None
@@ -202,7 +211,7 @@ def _store_sheets(sheets: DataFrame, batch: _Batch, file_count: int) -> tuple[Da
         loading = sheets.where(F.col("commit_no") == commit_no).where(WAS_STORED)
         batch.store.commit(
             *(_removals(loading, batch.store) if replaces else []),
-            *_additions(loading, batch, totals.longest_sheet),
+            *_additions(loading, batch, totals.longest_sheet, totals.has_long_sheet),
             notes=batch.claiming_ids(file_count * totals.longest_sheet),
         )
     return checkpointed(sheets.drop("records")), f"{stop.file_path}: {stop.verdict}" if stop else None
@@ -222,10 +231,10 @@ def _outcome(reload: Reload, stop_index: int | None) -> Column:
 def _removals(loading: DataFrame, tables: Tables) -> list[Change]:
     replaced = loading.where("outcome = 'replaced'").select("file_path")
     earlier = checkpointed(MatchingRows(tables, replaced)["source_file"].select("source_file_id"))
-    return [Delete(name, earlier) for name in ["source_file", *RAW_IDS]]
+    return [Delete(name, earlier, RAW_PARTITIONS.get(name, ()), BY_SOURCE_FILE) for name in ["source_file", *RAW_IDS]]
 
 
-def _additions(loading: DataFrame, batch: _Batch, longest_sheet: int) -> list[Change]:
+def _additions(loading: DataFrame, batch: _Batch, longest_sheet: int, has_long_sheet: bool) -> list[Change]:
     """Raw ids rise with path order and row number, so the last of several loaded versions is the current one."""
     loading = loading.withColumn("source_file_id", F.col("file_index") + batch.ids_above)
     entries = loading.selectExpr(
@@ -242,17 +251,17 @@ def _additions(loading: DataFrame, batch: _Batch, longest_sheet: int) -> list[Ch
         "file_checksum",
         "row_count",
     )
-    changes = [Append("source_file", entries)]
-    rows = sheet_rows(loading, split_long_sheets=longest_sheet > LONG_SHEET_RECORDS)
+    changes = [Append("source_file", entries, layout=BY_SOURCE_FILE)]
+    rows = sheet_rows(loading, split_long_sheets=has_long_sheet)
     new_id = (F.col("file_index") - 1) * longest_sheet + F.col("row_no") + batch.ids_above
     for table, id_column in RAW_IDS.items():
         own_rows = rows.where(F.col("raw_table") == table).withColumn(id_column, new_id)
         typed = RAW_ROWS[table](own_rows, [id_column, "source_file_id", "row_no"])
-        changes.append(Append(table, typed, RAW_PARTITIONS[table]))
+        changes.append(Append(table, typed, RAW_PARTITIONS[table], BY_SOURCE_FILE))
     return changes
 
 
-def _rejections(outcomes: DataFrame, batch: _Batch) -> list[Change]:
+def _rejections(outcomes: DataFrame, batch: _Batch) -> Change:
     """The table ``rejected_file`` keeps the latest rejection of each path, until a sound sheet is loaded from it."""
     rejected = outcomes.where("outcome IN ('rejected', 'failed')").selectExpr(
         "file_path",
@@ -263,9 +272,7 @@ def _rejections(outcomes: DataFrame, batch: _Batch) -> list[Change]:
         "fault_position",
         "header_columns",
         "modified_at",
+        "file_size_bytes",
     )
-    changes: list[Change] = [Upsert(REJECTED_FILES, rejected, ["file_path"])]
-    if REJECTED_FILES in batch.store:
-        mended = batch.store[REJECTED_FILES].join(outcomes.where(WAS_STORED), "file_path", "left_semi")
-        changes.append(Delete(REJECTED_FILES, mended.select("file_path")))
-    return changes
+    mended = outcomes.where(WAS_STORED).select("file_path")
+    return Upsert(REJECTED_FILES, rejected, key=["file_path"], removed=mended)

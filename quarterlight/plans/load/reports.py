@@ -8,9 +8,9 @@ from quarterlight.functions.parsing import cell_date, cell_number, has_text
 from quarterlight.market import INSTRUMENT, PRICES, PROFILE
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.load.importer import WAS_STORED, ImportResult
-from quarterlight.plans.load.raw_rows import rows_per_file
+from quarterlight.plans.load.raw_rows import raw_row_origins, rows_per_file
 from quarterlight.plans.load.sheets import files_at, inspected_sheets, path_order, route_files, sheet_rows
-from quarterlight.sources.tables import Tables
+from quarterlight.sources.tables import MatchingRows, Tables
 from quarterlight.sources.workspace import checkpointed
 
 
@@ -61,15 +61,18 @@ def trial_run(files: DataFrame, file_limit: int) -> DataFrame:
 
 
 def import_by_file(batch: ImportResult) -> DataFrame:
-    """Per accepted file its outcome and the raw rows that were removed, added and are now stored for its path."""
-
-    def rows_per_path(tables: Tables, name: str) -> DataFrame:
-        loads = tables["source_file"].join(rows_per_file(tables), "source_file_id")
-        return loads.groupBy("file_path").agg(F.sum("raw_rows").alias(name))
-
+    """Per accepted file its outcome and the raw rows that were removed, added and are now stored for its path.
+
+    Only earlier loads of the batch's own paths are counted, and only if their entry doesn't state its rows.
+    """
+    loads = MatchingRows(batch.before, batch.files.where("known").select("file_path"))["source_file"]
+    stated = F.col("row_count") if "row_count" in loads.columns else F.lit(None).cast("bigint")
+    loads = checkpointed(loads.select("source_file_id", "file_path", stated.alias("raw_rows")))
+    unstated = loads.where("raw_rows IS NULL").drop("raw_rows")
+    counted = rows_per_file(MatchingRows(batch.before, unstated.select("source_file_id")))
+    earlier = union_all([loads, unstated.join(counted, "source_file_id")])
     return (
-        batch.files.join(rows_per_path(batch.before, "rows_before"), "file_path", "left")
-        .join(rows_per_path(batch.after, "rows_after"), "file_path", "left")
+        batch.files.join(earlier.groupBy("file_path").agg(F.sum("raw_rows").alias("rows_before")), "file_path", "left")
         .selectExpr(
             "file_path",
             "file_index",
@@ -77,7 +80,7 @@ def import_by_file(batch: ImportResult) -> DataFrame:
             "outcome",
             "if(outcome = 'replaced', coalesce(rows_before, 0), 0) AS rows_removed",
             f"if({WAS_STORED}, row_count, 0) AS rows_added",
-            "coalesce(rows_after, 0) AS rows_stored",
+            "coalesce(rows_before, 0) - rows_removed + rows_added AS rows_stored",
         )
     )
 
@@ -86,11 +89,11 @@ def import_by_table(batch: ImportResult) -> DataFrame:
     """Per raw table its rows before and after the batch, and the files and rows that the batch brought."""
     return _sums_by(
         "target_table",
-        rows_per_file(batch.before).selectExpr("target_table", "raw_rows AS rows_before"),
+        raw_row_origins(batch.before).selectExpr("target_table", "1 AS rows_before"),
         batch.files.where(WAS_STORED).selectExpr(
             "target_table", "1 AS files_loaded", "int(known) AS files_repeated", "row_count AS rows_added"
         ),
-        rows_per_file(batch.after).selectExpr("target_table", "raw_rows AS rows_after"),
+        raw_row_origins(batch.after).selectExpr("target_table", "1 AS rows_after"),
     )
 
 

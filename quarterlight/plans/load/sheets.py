@@ -31,8 +31,8 @@ TARGET_BY_FOLDER = {
     "ratios/yield_analysis": "ratios_yield_analysis",
 }
 
-# A task converts this many records in a second or two.
-LONG_SHEET_RECORDS = 30_000
+# A task converts a sheet of this size in a second or two.
+LONG_SHEET_BYTES = 2 << 20
 
 _WORKBOOK_PATH = r"(?s)^[^/]*+/(?i:data)/[^/]*+/[^/]*+/.*\.xlsx\z"
 
@@ -42,8 +42,18 @@ def path_order() -> Column:
     return F.split("file_path", "/")
 
 
+def target_table(folder: Column) -> Column:
+    """The table that a folder below a ticker's feeds, or null."""
+    return nested_literal(TARGET_BY_FOLDER, "map<string,string>")[folder]
+
+
 def route_files(files: DataFrame) -> DataFrame:
-    """Keep the workbooks at ``EXCHANGE/data/TICKER/category/[subcategory/]...`` and add what the path tells."""
+    """Keep the workbooks at ``EXCHANGE/data/TICKER/category/[subcategory/]...`` and add what the path tells.
+
+    Sheets that bring their ``ROUTE`` and ``file_name`` along are all kept, whatever their paths.
+    """
+    if "target_table" in files.columns:
+        return files
     period = " ".join(f"WHEN contains(lower(file_name), '_{name}_') THEN '{name}'" for name in PERIOD_TYPES)
     described = (
         files.where(F.col("file_path").rlike(_WORKBOOK_PATH))
@@ -57,8 +67,7 @@ def route_files(files: DataFrame) -> DataFrame:
             f"CASE {period} END AS period_type",
         )
     )
-    targets = nested_literal(TARGET_BY_FOLDER, "map<string,string>")
-    routed = described.withColumn("target_table", targets[F.concat_ws("/", "file_category", "file_subcategory")])
+    routed = described.withColumn("target_table", target_table(F.concat_ws("/", "file_category", "file_subcategory")))
     return routed.where(F.col("exchange_code").isin(EXCHANGES) & F.col("target_table").isNotNull())
 
 
@@ -111,11 +120,9 @@ def inspected_sheets(files: DataFrame) -> DataFrame:
     A faulty sheet has no records and a ``row_count`` of 0. Size and SHA-256 are those of the content, unless the
     sheets bring those of the binary files that they were read from.
     """
-    sheets = accepted_sheets(files)
+    sheets = accepted_sheets(files).withColumn("content_bytes", F.octet_length("content").cast("bigint"))
     if "file_checksum" not in files.columns:
-        sheets = sheets.selectExpr(
-            "*", "bigint(octet_length(content)) AS file_size_bytes", "sha2(content, 256) AS file_checksum"
-        )
+        sheets = sheets.selectExpr("*", "content_bytes AS file_size_bytes", "sha2(content, 256) AS file_checksum")
     records = F.when(F.col("verdict") == "ok", csv_text.records(F.col("content"))).otherwise(F.array())
     rows = F.filter("records", lambda record, place: (place > 0) & _has_values(record))
     sheets = with_column_once(sheets, "records", records)
@@ -123,16 +130,16 @@ def inspected_sheets(files: DataFrame) -> DataFrame:
     return sheets.withColumns(counts).drop("content")
 
 
-def sheet_rows(inspected: DataFrame, split_long_sheets: bool = False) -> DataFrame:
+def sheet_rows(inspected: DataFrame, split_long_sheets: bool = True) -> DataFrame:
     """One row per record that isn't blank, cut or padded to the header, with the file's other columns.
 
     ``row_no`` is the row as a spreadsheet shows it. ``cells``, the map ``fields`` and the JSON ``payload`` hold
-    the same texts, untrimmed, with null for an empty cell. ``split_long_sheets`` shares the rows of a long sheet
-    among tasks, at the price of a second scan.
+    the same texts, untrimmed, with null for an empty cell. The rows of a long sheet are shared among tasks, at the
+    price of a second scan, which a caller who knows that there is none can save.
     """
     records = inspected.select("*", F.posexplode("records").alias("_place", "_record"))
     if split_long_sheets:
-        is_long = F.col("record_count") > LONG_SHEET_RECORDS
+        is_long = F.col("content_bytes") > LONG_SHEET_BYTES
         records = records.where(~is_long).union(records.where(is_long).repartition("file_path", "_place"))
     record = F.col("_record")
     cells = F.zip_with("header_columns", _cells_under_header(record), lambda _, cell: F.when(cell != "", cell))

@@ -1,22 +1,27 @@
 """Using the ensemble as an investor would: on every report, without knowing which will end in a tail."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import share_of_rows
+from quarterlight.market import REPORT
 from quarterlight.operators.ordering import with_positions
-from quarterlight.plans.model.bounds import filled_and_clipped
+from quarterlight.plans.model.bounds import Bounds, filled_and_clipped
 from quarterlight.plans.model.ensemble import Ensemble, with_predictions
-from quarterlight.plans.model.lines import LINE
+from quarterlight.plans.model.lines import LINE, typed_lines
 from quarterlight.plans.model.matrix import prepare, ranked_tails
 from quarterlight.plans.model.ranks import with_quarter_ranks
-from quarterlight.plans.model.settings import ModelSettings
+from quarterlight.plans.model.settings import FEATURES, ModelSettings
 from quarterlight.sources.store import Store
 from quarterlight.sources.workspace import checkpointed
 
 SCORES = "score"
 PICKS = "portfolio_pick"
 
+_SHOWN_WITH_PICKS = ["sector", "market_cap", "entry_quarter", "entry_trade_date", "entry_adj_close"]
+
 
 def score_lines(lines: DataFrame, ensemble: Ensemble | None) -> DataFrame:
     """Rank new lines among themselves, score them, and order each quarter by probability. No return is needed."""
@@ -24,6 +29,23 @@ def score_lines(lines: DataFrame, ensemble: Ensemble | None) -> DataFrame:
     return _best_first(ranked, ensemble).select(*LINE, "predicted_probability", "quarter_rank")
 
 
+def current_picks(
+    candidates: DataFrame, bounds: Mapping[str, Bounds], ensemble: Ensemble | None, fraction: float
+) -> DataFrame:
+    """Rows of the dataset's form with their features, probability, rank in the quarter, and whether each is a pick.
+
+    Features are ranked among the candidates. Without an ensemble the last three columns are null.
+    """
+    numbered = with_positions(candidates, [], REPORT, "line_no")
+    features = checkpointed(filled_and_clipped(with_quarter_ranks(checkpointed(typed_lines(numbered))), bounds))
+    ordered = _best_first(features, ensemble)
+    is_pick = F.col("quarter_rank") <= share_of_rows(F.col("candidate_rows"), fraction)
+    scores = ordered.select("line_no", "predicted_probability", "quarter_rank", is_pick.alias("is_pick"))
+    described = numbered.select("line_no", *REPORT, *_SHOWN_WITH_PICKS)
+    described = described.join(features.select("line_no", *FEATURES), "line_no")
+    return described.join(scores, "line_no", "left").drop("line_no")
+
+
 def scored_test_years(lines: DataFrame, settings: ModelSettings) -> DataFrame:
     """Fit the ensemble, then score every report of the test years and number each quarter's, best first."""
     in_test_years = F.col("report_date").between(settings.test_start, settings.test_end)

@@ -26,6 +26,9 @@ PREDICTIONS_CSV = "predictions_csv"
 IMPORTANCE_CSV = "feature_importance_csv"
 TRAINING_REPORT = "training_report"
 REPORT_FILE = "metrics.json"
+SETTINGS_NOTE = "model.settings"
+
+_HAS_MODEL_NOTE = "model.is_saved"
 
 TOP_FEATURES = 15
 
@@ -83,19 +86,25 @@ def train_and_report(
     matrix = prepare(tails, settings)
     ensemble = Ensemble.fit(matrix, settings)
     predictions = with_predictions(matrix.test, ensemble)
-    outcome = TrainingOutcome(True, *sizes, _measure(predictions))
+    outcome = TrainingOutcome(True, *sizes, _measure(predictions, ensemble))
     importance = feature_importance(spark, ensemble)
     report = _report(dataset_path, settings, outcome, importance)
+    saved = [ensemble_output(ensemble, store)] if keep_model and ensemble else []
     store.commit(
         *prediction_outputs(predictions),
         importance_output(importance),
         Export(TRAINING_REPORT, lambda path: files.write_new_text(spark, f"{path}/{REPORT_FILE}", report)),
-        *([ensemble_output(ensemble, store)] if keep_model and ensemble else []),
-        notes=finished_by(run, PREDICTIONS),
+        *saved,
+        notes={**finished_by(run, PREDICTIONS), SETTINGS_NOTE: settings.as_json(), _HAS_MODEL_NOTE: bool(saved)},
     )
     return outcome
 
 
+def latest_ensemble(store: Store) -> Ensemble | None:
+    """The ensemble that the latest training saved. If that saved none, there is none, and never an older one."""
+    return Ensemble.load(store.spark, store.location(ENSEMBLE)) if store.note(_HAS_MODEL_NOTE) else None
+
+
 def prediction_outputs(predictions: DataFrame) -> list[Change]:
     """The test predictions as a table and as CSV, in the order of their reports."""
     listed = predictions.orderBy("report_date", "line_no").selectExpr(
@@ -115,12 +124,17 @@ def importance_output(importance: DataFrame) -> Change:
 
 def ensemble_output(ensemble: Ensemble, store: Store) -> Change:
     """The saved ensemble, which ``Ensemble.load`` reads from the export's location."""
-    return Export(ENSEMBLE, lambda path: ensemble.save(store.spark, path))
+    return Export(ENSEMBLE, lambda path: ensemble.save(store.spark, path), is_report=False)
 
 
-def _measure(predictions: DataFrame) -> dict[str, dict[str, float | None]]:
+def _measure(predictions: DataFrame, ensemble: Ensemble | None) -> dict[str, dict[str, float | None]]:
+    """The blend is measured unrounded, as it is labelled."""
+    if ensemble is None:
+        return {}
+    *forests, blend = SCORE_COLUMNS.values()
+    predictions = predictions.withColumn(blend, ensemble.blend(*map(F.col, forests)))
     scores = [F.col(column).alias(model) for model, column in SCORE_COLUMNS.items()]
-    scored = predictions.unpivot("target_class", scores, "model", "score").dropna()
+    scored = predictions.unpivot("target_class", scores, "model", "score")
     measured = {row.model: row for row in score_metrics(scored, ["model"]).collect()}
     return {model: {name: measured[model][name] for name in METRICS} for model in SCORE_COLUMNS if model in measured}
 

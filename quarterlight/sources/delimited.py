@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -19,13 +20,29 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     rows.write.options(**_DIALECT, sep=separator, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ",", multi_line: bool = True
+) -> DataFrame:
     """Read a CSV file or folder. Without a schema all columns are text, named by the header.
 
-    A file whose header doesn't fit the schema, or the other files, fails the read.
+    A file whose header doesn't fit the schema, or the other files, fails the read. Only without ``multi_line``
+    fields can several tasks share a file.
     """
     # With a null marker that never occurs, only an empty field is null and "" stays an empty text.
     reader = spark.read.options(
-        **_DIALECT, sep=separator, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
+        **_DIALECT, sep=separator, multiLine=multi_line, enforceSchema=False, nullValue=uuid.uuid4().hex
     )
     return (reader.schema(schema) if schema else reader).csv(path)
+
+
+def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_csv`` with each file shared among tasks, after a quick look at all lines.
+
+    A line with an odd number of quotes means a line break within a field. Such a file can be cut into records only
+    from its start, so its records are dealt out afterwards.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+        return read_csv(spark, path, multi_line=False)
+    return read_csv(spark, path).repartition(spark.sparkContext.defaultParallelism)

@@ -1,7 +1,8 @@
 """The few file operations that PySpark has no API for, on any file system that Hadoop knows."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -42,10 +43,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
+def names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names of the entries of one folder that start with a prefix."""
+    system, located = _locate(spark, folder)
+    listed = (status.getPath().getName() for status in system.listStatus(located))
+    return sorted(name for name in listed if name.startswith(prefix))
 
 
 def parquet_layout(spark: SparkSession, path: str) -> Iterator[tuple[int, int]]:
@@ -89,6 +91,28 @@ def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise ConcurrentWriteError(f"another writer has created {path}")
 
 
+def deliver(spark: SparkSession, write: Callable[[str], None], folder: str) -> None:
+    """Put the files that ``write(path)`` creates into a folder, with Spark's parts as ``part-00000.csv`` and so on.
+
+    Each takes the place of the file of that name. Nothing is removed: parts beyond the last new one are emptied.
+    """
+    system, located = _locate(spark, folder)
+    context = _java_class(spark, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    with temporary_subfolder(spark, system.makeQualified(located).getParent().toString()) as staging:
+        write(f"{staging}/files")
+        system.mkdirs(located)
+        parts = {name: f"part-{at:05d}.csv" for at, name in enumerate(names(spark, f"{staging}/files", "part-"))}
+        for surplus in set(names(spark, folder, "part-")) - set(parts.values()):
+            if re.fullmatch(r"part-\d+\.csv", surplus):
+                system.create(_locate(spark, f"{folder}/{surplus}")[1], True).close()
+        for name in reversed(names(spark, f"{staging}/files")):
+            source, target = f"{staging}/files/{name}", qualified(spark, f"{folder}/{parts.get(name, name)}")
+            context.rename(_locate(spark, source)[1], _locate(spark, target)[1], overwrite)
+
+
 @contextmanager
 def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new random name below ``parent``, and remove that folder when the block ends."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quarterlight.errors import MissingInputError
 from quarterlight.sources import files
-from quarterlight.sources.delimited import read_csv
+from quarterlight.sources.delimited import read_large_csv
 from quarterlight.sources.schemas import SCHEMAS
 from quarterlight.sources.tables import Tables
 
@@ -74,7 +74,7 @@ def read_parquet_or_csv(spark: SparkSession, path: str, what: str) -> DataFrame:
     """An input that is named by its path: Parquet if that ends in ``.parquet``, else CSV with a header."""
     files.require(spark, path, what)
     path = str(path).rstrip("/")
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
+    return spark.read.parquet(path) if path.endswith(".parquet") else read_large_csv(spark, path)
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

@@ -1,21 +1,20 @@
 """Output tables that change wholly or not at all.
 
 Spark's ``overwrite`` deletes a table before it writes the new one, and no Spark write spans two tables. So every
-change is a plain Parquet write into a new folder, and counts only once a small JSON manifest lists it. A job that
-stops halfway leaves the store as it was, and a DataFrame that was read earlier stays valid.
+change is a plain Parquet write into a new folder, and counts only once a small JSON manifest lists its partitions.
+A job that stops halfway leaves the store as it was, and a DataFrame that was read earlier stays valid.
 
-No file is ever overwritten or deleted. A store has one writing process at a time; a second one fails when it
+No file of a store is ever overwritten or deleted. It has one writing process at a time; a second one fails when it
 publishes.
 """
 
-import copy
 import json
 import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import takewhile
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,60 +23,56 @@ from quarterlight.session import map_concurrently
 from quarterlight.sources import files
 from quarterlight.sources.delimited import write_csv
 from quarterlight.sources.folder import TableFolder
-from quarterlight.sources.parts import Part, TableFiles
-from quarterlight.sources.tables import RowFilter, Tables
-from quarterlight.sources.workspace import new_folder
-
-# A stream adds small writes without end. Once a table ends in more of them than this, they are merged into one.
-MAX_SMALL_PARTS = 64
+from quarterlight.sources.partitions import UNSORTED, Folder, Layout, PartitionedTable, bucket_count
+from quarterlight.sources.tables import Tables
+from quarterlight.sources.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Replace:
-    """Make these rows the whole table."""
+class TableChange:
+    """A table takes the first ``layout`` that a change gives it, and keeps that until it is replaced."""
 
     name: str
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    layout: Layout | None = None
 
 
-@dataclass(frozen=True)
-class Append:
-    """Add rows. Columns that only some writes have are null in the others."""
+class Replace(TableChange):
+    """Make these rows the whole table."""
 
-    name: str
-    rows: DataFrame
-    partition_by: Sequence[str] = ()
 
+class Append(TableChange):
+    """Add rows as they lie, without a shuffle."""
 
-@dataclass(frozen=True)
-class Upsert:
-    """Add rows in place of the stored ones with the same non-null key."""
 
-    name: str
-    rows: DataFrame
-    key: Sequence[str]
+class Delete(TableChange):
+    """Remove the stored rows that match one of these rows in all its columns."""
 
 
-@dataclass(frozen=True)
-class Delete:
-    """Remove the stored rows that match one of these rows in all its columns."""
+@dataclass(frozen=True, kw_only=True)
+class Upsert(TableChange):
+    """Add rows in place of the stored ones with the same non-null key, and drop those with a ``removed`` key."""
 
-    name: str
-    rows: DataFrame
+    key: Sequence[str]
+    removed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Export:
-    """Publish files that are no table, such as CSV or a model. ``write`` gets the path to create."""
+    """Publish files that are no table, such as CSV or a model. ``write`` gets the path to create.
+
+    An export that ``is_report`` is a flat folder of files for other tools to read.
+    """
 
     name: str
     write: Callable[[str], None]
+    is_report: bool = True
 
 
-Change = Replace | Append | Upsert | Delete | Export
+Change = TableChange | Export
 
 
 def csv_export(name: str, rows: DataFrame, separator: str = ",") -> Export:
@@ -86,14 +81,18 @@ def csv_export(name: str, rows: DataFrame, separator: str = ",") -> Export:
 
 
 class Store(Tables):
-    """The tables, exports and notes under one root folder. Every commit gives it the next ``version``."""
+    """The tables, exports and notes under one root folder. Every commit gives it the next ``version``.
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    With an ``output`` folder, each report is also delivered to ``<output>/<name>``, under fixed file names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None, output: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.output = output and str(output).rstrip("/")
         self.version = self._newest_version() if version is None else version
         self._publishing = threading.Lock()
-        self._manifest = {"tables": {}, "changed_in": {}, "exports": {}, "notes": {}}
+        self._manifest = {"entries": {}, "changed_in": {}, "notes": {}}
         if self.version:
             self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
 
@@ -112,17 +111,15 @@ class Store(Tables):
         return max(self._manifest["changed_in"][name] for name in names)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["tables"] or name in self._manifest["exports"]
+        return name in self._manifest["entries"]
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now; later commits don't change the returned DataFrame."""
-        self.require([name])
-        return self._files(name).read(self._parts(name))
+        return self._table(name, self._entry(name)).read()
 
-    def filtered(self, name: str, keep: RowFilter) -> DataFrame:
-        """``keep`` of the table. It goes before upserts and deletes are applied, which may need a shuffle."""
-        self.require([name])
-        return self._files(name).read(self._parts(name), keep)
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        """Those partitions of the table in which the keys may be."""
+        return self._table(name, self._entry(name)).holding(keys)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if tables or exports are missing."""
@@ -131,8 +128,7 @@ class Store(Tables):
 
     def location(self, name: str) -> str:
         """The path of the current version of an export."""
-        self.require([name])
-        return f"{self.root}/{name}/{self._manifest['exports'][name]}"
+        return f"{self.root}/{name}/{self._entry(name)['folder']}"
 
     def note(self, name: str, default=None):
         """A small value that was committed together with some tables, such as how far a job has come."""
@@ -140,102 +136,84 @@ class Store(Tables):
 
     def declare(self, schemas: Mapping[str, str]) -> None:
         """Create, without rows, those of the tables that don't exist yet."""
-        self._create({name: Part(schema, is_small=True) for name, schema in schemas.items()})
+        self._create({name: Folder("", schema) for name, schema in schemas.items()})
 
     def adopt(self, folder: TableFolder, names: Sequence[str]) -> None:
-        """Start missing tables as copies of the folder's. No data moves, as a store never alters a file."""
+        """Start missing tables as copies of the folder's. No data moves until rows of one are changed or removed."""
         folder.require(names)
         paths = {name: files.qualified(self.spark, folder.path(name)) for name in names}
-        self._create({name: Part(folder[name].schema.toDDL(), adopted_path=path) for name, path in paths.items()})
+        self._create({name: Folder(paths[name], folder[name].schema.toDDL(), [UNSORTED], True) for name in names})
 
-    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def put(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout | None = None
+    ) -> DataFrame:
         """Replace one table and return it as stored."""
-        self.commit(Replace(name, rows, partition_by))
+        self.commit(Replace(name, rows, partition_by, layout))
         return self[name]
 
     def commit(self, *changes: Change, notes: Mapping[str, object] | None = None) -> None:
-        """Write all changes concurrently, then publish them, in order and with the notes, in one step."""
-        written = self._write_all(changes)
-        notes = {name: value for name, value in (notes or {}).items() if value != self.note(name)}
-
-        def record(manifest: dict) -> None:
-            manifest["notes"].update(notes)
-            for change, part in written:
-                if isinstance(change, Export):
-                    manifest["exports"][change.name] = part.folder
-                elif isinstance(change, Replace):
-                    manifest["tables"][change.name] = [asdict(part)]
-                else:
-                    manifest["tables"].setdefault(change.name, []).append(asdict(part))
-
-        names = sorted({change.name for change, _ in written})
-        if names or notes:
-            self._publish(record)
-            log.info("version %d of %s has new %s", self.version, self.root, ", ".join(names) or "notes")
-        for name in names:
-            small_parts = len(list(takewhile(lambda part: part.is_small, reversed(self._parts(name)))))
-            if small_parts > MAX_SMALL_PARTS:
-                self._merge_last(name, small_parts)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table in one piece, so that readers have no upserts and deletes left to apply."""
-        self.require([name])
-        self._merge_last(name, len(self._parts(name)))
-
-    def _parts(self, name: str) -> list[Part]:
-        return [Part(**part) for part in self._manifest["tables"].get(name, [])]
-
-    def _files(self, name: str) -> TableFiles:
-        return TableFiles(self.spark, f"{self.root}/{name}")
-
-    def _merge_last(self, name: str, count: int) -> None:
-        """Rewrite the last parts as one, keeping the keys that they hide in the parts before them."""
-        table, kept, merged = self._files(name), self._parts(name)[:-count], self._parts(name)[-count:]
-        changes = [Delete(name, keys.drop("_step").distinct()) for keys, _ in table.removed_keys(merged) if kept]
-        if adding := [part for part in merged if part.adds_rows]:
-            changes.append(Append(name, table.read(merged), adding[-1].partition_by))
-        parts = [asdict(part) for part in kept + [part for _, part in self._write_all(changes)]]
-        self._publish(lambda manifest: manifest["tables"].update({name: parts}))
-
-    def _write_all(self, changes: Sequence[Change]) -> list[tuple[Change, Part]]:
-        """Write the changes, and pair those that change something with their parts."""
-        steps = [part.step for change in changes for part in self._parts(change.name)]
-        numbered = enumerate(changes, max(steps, default=0) + 1)
-        parts = map_concurrently(self.spark, lambda step_and_change: self._write(*step_and_change), numbered)
-        return [
-            (change, part)
-            for change, part in zip(changes, parts)
-            if not part.key or part.key_rows or change.name not in self
-        ]
-
-    def _write(self, step: int, change: Change) -> Part:
-        table = self._files(change.name)
+        """Write the changes, those of one table in order, then publish them with the notes in one step."""
+        names, before = list({change.name: None for change in changes}), self._manifest["entries"]
+
+        def entry_after(name: str) -> dict:
+            return reduce(self._write, [change for change in changes if change.name == name], before.get(name))
+
+        entries = zip(names, map_concurrently(self.spark, entry_after, names))
+        self._publish(
+            {name: entry for name, entry in entries if entry != before.get(name)},
+            {name: value for name, value in (notes or {}).items() if value != self.note(name)},
+        )
+
+    def _write(self, entry: dict | None, change: Change) -> dict:
+        """Write the files of one change, and return the entry that the manifest needs for them to count."""
+        if isinstance(change, Export):
+            entry = {"folder": uuid.uuid4().hex}
+            change.write(f"{self.root}/{change.name}/{entry['folder']}")
+            if self.output and change.is_report:
+                files.deliver(self.spark, change.write, f"{self.output}/{change.name}")
+            return entry
+
+        table = self._table(change.name, None if isinstance(change, Replace) else entry)
+        table = replace(table, layout=table.layout or change.layout)
         match change:
-            case Replace() | Append():
-                return table.write(change.rows, step, partition_by=change.partition_by)
-            case Upsert():
-                return table.write(change.rows, step, key=change.key)
             case Delete():
                 self.require([change.name])
-                return replace(table.write(change.rows, step, key=change.rows.columns), adds_rows=False)
-            case Export():
-                part = Part(schema="", folder=uuid.uuid4().hex)
-                change.write(f"{table.path}/{part.folder}")
-                return part
+                table = table.rewritten(change.rows, [], change.partition_by)
+            case Upsert() if any(folder.partitions for folder in table.folders):
+                rows = checkpointed(change.rows)
+                keys = rows.select(*change.key)
+                keys = keys if change.removed is None else keys.unionByName(checkpointed(change.removed))
+                table = table.rewritten(keys, [rows], change.partition_by)
+            case _:
+                table = table.added(change.rows, change.partition_by, gather=not isinstance(change, Append))
+                if entry and not isinstance(change, Replace) and not table.folders[-1].partitions:
+                    return entry
+        return _as_entry(table)
+
+    def _entry(self, name: str) -> dict:
+        self.require([name])
+        return self._manifest["entries"][name]
 
-    def _create(self, first_parts: Mapping[str, Part]) -> None:
-        if missing := {name: [asdict(part)] for name, part in first_parts.items() if name not in self}:
-            self._publish(lambda manifest: manifest["tables"].update(missing))
+    def _table(self, name: str, entry: dict | None) -> PartitionedTable:
+        if entry is None:
+            return PartitionedTable(self.spark, f"{self.root}/{name}", bucket_count(self.spark))
+        layout, folders = entry["layout"] and Layout(*entry["layout"]), [Folder(*each) for each in entry["folders"]]
+        return PartitionedTable(self.spark, f"{self.root}/{name}", entry["buckets"], layout, folders)
 
-    def _publish(self, edit: Callable[[dict], None]) -> None:
+    def _create(self, first_folders: Mapping[str, Folder]) -> None:
+        tables = {name: replace(self._table(name, None), folders=[first]) for name, first in first_folders.items()}
+        self._publish({name: _as_entry(table) for name, table in tables.items() if name not in self}, {})
+
+    def _publish(self, entries: Mapping[str, dict], notes: Mapping[str, object]) -> None:
+        if not entries and not notes:
+            return
         with self._publishing:
-            manifest = copy.deepcopy(self._manifest)
-            edit(manifest)
-            for name, parts in manifest["tables"].items():
-                if parts != self._manifest["tables"].get(name):
-                    manifest["changed_in"][name] = self.version + 1
-            files.write_new_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-            self._manifest, self.version = manifest, self.version + 1
+            version = self.version + 1
+            news = {"entries": entries, "changed_in": dict.fromkeys(entries, version), "notes": notes}
+            manifest = {section: {**self._manifest[section], **news[section]} for section in news}
+            files.write_new_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+            self._manifest, self.version = manifest, version
+        log.info("version %d of %s has new %s", version, self.root, ", ".join(sorted(entries)) or "notes")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
@@ -249,3 +227,8 @@ class Store(Tables):
             else:
                 stride //= 2
         return version
+
+
+def _as_entry(table: PartitionedTable) -> dict:
+    """In the form that reading the manifest gives, so that an unchanged entry compares equal."""
+    return json.loads(json.dumps({"buckets": table.buckets, "layout": table.layout, "folders": table.folders}))

@@ -1,14 +1,11 @@
 """What the jobs expect of a set of tables, whether it is an input folder, a store or a view of either."""
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from quarterlight.operators.joins import broadcast_if_small
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 class Tables(Protocol):
     """Anything that gives a table by name."""
@@ -17,9 +14,9 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
-    def filtered(self, name: str, keep: RowFilter) -> DataFrame:
-        """``keep`` of the table, applied as close to its files as possible."""
-        return keep(self[name])
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        """As little of the table as is known to hold all rows that match one of the keys."""
+        return self[name]
 
 
 class MatchingRows(Tables):
@@ -29,17 +26,14 @@ class MatchingRows(Tables):
     """
 
     def __init__(self, tables: Tables, keys: DataFrame, inverted: bool = False):
-        self._tables = tables
-        self._keys = broadcast_if_small(keys)
-        self._join_type = "left_anti" if inverted else "left_semi"
+        self._tables, self._keys, self._inverted = tables, keys, inverted
+        self._hinted_keys = broadcast_if_small(keys)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables.filtered(name, self._matching)
-
-    def _matching(self, rows: DataFrame) -> DataFrame:
+        rows = self._tables[name] if self._inverted else self._tables.holding(name, self._keys)
         if not set(self._keys.columns) <= set(rows.columns):
-            return rows
-        return rows.join(self._keys, self._keys.columns, self._join_type)
+            return self._tables[name]
+        return rows.join(self._hinted_keys, self._keys.columns, "left_anti" if self._inverted else "left_semi")

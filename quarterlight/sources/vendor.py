@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,19 @@ _ANSWER = "attempt int, fetched_at timestamp, status_code int, error_text string
 _REQUESTS_IN_MEMORY = 32
 
 
+@dataclass(frozen=True)
+class RecordLimits:
+    """The most records that a request asks for."""
+
+    prices: int = 100_000
+    statements: int = 250
+
+    def of_request(self) -> Column:
+        """The limit for a row's ``data_type`` and ``period``; null for a profile."""
+        by_kind = F.when(F.col("data_type") == "stock-prices", self.prices)
+        return by_kind.when(F.col("period").isNotNull(), self.statements)
+
+
 @dataclass(frozen=True)
 class Vendor:
     """Where the service is and how to treat it: ``workers`` requests at once, each tried up to ``attempts`` times."""
@@ -35,6 +49,7 @@ class Vendor:
     attempts: int = 3
     pause_seconds: float = 30
     timeout_seconds: float = 60
+    limits: RecordLimits = RecordLimits()
 
     def get(self, request: Mapping) -> tuple[int, str]:
         """Status and body for the request's ``resource``, a path with its query. Raises if nothing comes back."""

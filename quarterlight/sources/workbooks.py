@@ -1,10 +1,11 @@
-"""XLSX workbooks as sheets. Spark lists and reads the files; each task decodes its own with the standard library.
+"""XLSX workbooks as sheets. Each task reads its own files and decodes them with the standard library.
 
 The first sheet becomes CSV in which every cell has the plain form of its type: a number as stored, a date as an
 ISO time, a boolean as ``True`` or ``False``, and a formula as its last result.
 """
 
 import csv
+import hashlib
 import io
 import posixpath
 import re
@@ -16,77 +17,52 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.sources import files
-from quarterlight.sources.folder import file_stream
+from quarterlight.sources.tree import file_system, list_files
 
 # The decoder travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.xlsx"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 # The ids of the built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMATS = {str(number) for number in [*range(14, 23), 45, 46, 47]}
 _LAST_ROW = 1 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``file_path`` of every file below the folder. No file is opened."""
-    files.require(spark, folder, "input folder")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return listed.select(_relative_path(spark, folder))
-
-
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks below the folder: relative ``file_path``, ``modified_at`` and the bytes as ``workbook``.
-
-    As always in Spark, empty files and names that start with ``.`` or ``_`` are passed over.
-    """
-    files.require(spark, folder, "input folder")
-    return _as_workbooks(spark.read.format("binaryFile").options(**_LISTING).load(str(folder)), folder)
-
-
-def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream of the workbooks that the folder has and gets. Each path is read once."""
-    files.require(spark, folder, "input folder")
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").options(**_LISTING)
-    return _as_workbooks(reader.load(str(folder)), folder)
+    """``list_files`` of all workbooks, with the ``workbook_root`` from which ``decode_workbooks`` will read them."""
+    workbooks = list_files(spark, folder).where(F.col("file_path").endswith(".xlsx"))
+    return workbooks.withColumn("workbook_root", F.lit(files.qualified(spark, folder)))
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Replace each ``workbook`` by the name and content of its first sheet, and the file's size and checksum.
+    """Open each workbook for the name and content of its first sheet, and the file's size and checksum.
 
-    A damaged workbook has null content, so that the import rejects it like any other bad sheet.
+    An empty, damaged or vanished workbook has null content, so that the import rejects it like any other bad sheet.
     """
 
-    @F.pandas_udf("sheet_name string, content string")
-    def decode(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([first_sheet(content) for content in contents], columns=["sheet_name", "content"])
-
-    return workbooks.withColumn("sheet", decode("workbook")).selectExpr(
-        "* EXCEPT (workbook, sheet)",
-        "sheet.*",
-        "bigint(length(workbook)) AS file_size_bytes",
-        "sha2(workbook, 256) AS file_checksum",
-    )
+    @F.pandas_udf("sheet_name string, content string, file_size_bytes bigint, file_checksum string")
+    def decode(roots: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        systems = {root: file_system(root) for root in set(roots)}
+        contents = (_file_content(systems[root], path) for root, path in zip(roots, paths))
+        return pd.DataFrame([(*first_sheet(data), len(data), hashlib.sha256(data).hexdigest()) for data in contents])
 
+    # Spark copies a deterministic function into the filters on its result, and would read each file twice.
+    opened = workbooks.withColumn("sheet", decode.asNondeterministic()("workbook_root", "file_path"))
+    return opened.selectExpr("* EXCEPT (workbook_root, file_size_bytes, sheet)", "sheet.*")
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    root = files.qualified(spark, folder).rstrip("/")
-    return F.substr("path", F.lit(len(root) + 2)).alias("file_path")
 
-
-def _as_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
-    return binary_files.select(
-        _relative_path(binary_files.sparkSession, folder),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("workbook"),
-    )
+def _file_content(system: FileSystem, path: str) -> bytes:
+    try:
+        with system.open_input_file(path) as file:
+            return file.readall()
+    except FileNotFoundError:
+        return b""
 
 
 def first_sheet(workbook: bytes) -> tuple[str | None, str | None]:

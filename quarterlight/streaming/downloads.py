@@ -42,6 +42,6 @@ def maintain_health(responses: DataFrame, store: Store, every: str | None = None
     """Keep the table ``response_health`` current by upserting the hours that each batch changes."""
 
     def upsert(changed: DataFrame, _: int) -> None:
-        store.commit(Upsert(HEALTH, changed, HOUR_AND_KIND))
+        store.commit(Upsert(HEALTH, changed, key=HOUR_AND_KIND))
 
     return start(hourly_health(responses), store, HEALTH, upsert, every, "update")

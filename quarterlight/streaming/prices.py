@@ -1,7 +1,7 @@
 """Streams of daily bars: the current prices, and the labels that follow from them.
 
 The stored table is the state. Prices are the largest data and never settle, so no second copy of them is kept
-in Spark's state store; a batch looks up the keys that it touches and writes only those.
+in Spark's state store; a batch reads and rewrites only the partitions of its own instruments and years.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from quarterlight.plans.core.build import with_instrument_id
 from quarterlight.plans.core.tables import bar_versions
 from quarterlight.plans.dataset.labels import report_versions, with_forward_return
 from quarterlight.plans.dataset.settings import DatasetSettings
+from quarterlight.sources.partitions import BY_INSTRUMENT, BY_INSTRUMENT_AND_DATE
 from quarterlight.sources.store import Store, Upsert
 from quarterlight.sources.tables import MatchingRows
 from quarterlight.sources.workspace import checkpointed
@@ -46,10 +47,9 @@ def maintain_latest_prices(raw_prices: DataFrame, store: Store, every: str | Non
         if PRICES in store:
             bars = checkpointed(bars)
             stored = MatchingRows(store, bars.select(TRADING_DAY))[PRICES].drop("instrument_id")
-            # The span of the batch lets the scan skip the stored files of other days.
-            first_day, last_day = bars.agg(F.min("trade_date"), F.max("trade_date")).first()
-            bars = newest(union_all([bars, stored.where(F.col("trade_date").between(first_day, last_day))]))
-        store.commit(Upsert(PRICES, with_instrument_id(bars, store), TRADING_DAY), notes={progress: batch_no})
+            bars = newest(union_all([bars, stored]))
+        change = Upsert(PRICES, with_instrument_id(bars, store), key=TRADING_DAY, layout=BY_INSTRUMENT_AND_DATE)
+        store.commit(change, notes={progress: batch_no})
 
     return start(bar_versions(raw_prices).withColumn("version_count", F.lit(1)), store, PRICES, upsert, every)
 
@@ -83,8 +83,8 @@ def maintain_forward_returns(
         priced_days = bars.where("adj_close IS NOT NULL").drop("raw_price_id")
         labels = _label_states(with_forward_return(reports, priced_days, settings))
         store.commit(
-            Upsert(LABEL_PRICES, changed_bars, TRADING_DAY),
-            Upsert(LABELS, labels if movable is None else labels.subtract(movable), REPORT),
+            Upsert(LABEL_PRICES, changed_bars, key=TRADING_DAY, layout=BY_INSTRUMENT_AND_DATE),
+            Upsert(LABELS, labels if movable is None else labels.subtract(movable), key=REPORT, layout=BY_INSTRUMENT),
         )
 
     return start(events, store, LABELS, relabel, every)
@@ -94,10 +94,10 @@ def _affected_by(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored labels that a batch can move, and the stored bars needed for them and for the batch's own rows."""
 
     def stored_since(table: str, events: DataFrame, condition: str) -> DataFrame:
-        first_days = events.groupBy(INSTRUMENT).agg(F.min(F.coalesce("trade_date", "report_date")).alias("first_day"))
-        touched = broadcast_if_small(checkpointed(first_days)).alias("touched")
+        first_day = F.min(F.coalesce("trade_date", "report_date")).alias("first_day")
+        touched = checkpointed(events.groupBy(INSTRUMENT).agg(first_day)).alias("touched")
         matches = [*[F.expr(f"own.{name} = touched.{name}") for name in INSTRUMENT], F.expr(condition)]
-        return store.filtered(table, lambda rows: rows.alias("own").join(touched, matches, "left_semi"))
+        return store.holding(table, touched).alias("own").join(broadcast_if_small(touched), matches, "left_semi")
 
     labels = checkpointed(stored_since(LABELS, batch, "status != 'closed' OR target_trade_date >= first_day"))
     return labels, stored_since(LABEL_PRICES, union_all([batch, labels.select(REPORT)]), "trade_date >= first_day")

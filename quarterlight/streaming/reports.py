@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterlight.market import REPORT
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import measures_by_period, quarterly_statements
+from quarterlight.sources.partitions import BY_INSTRUMENT
 from quarterlight.sources.store import Store, Upsert
 from quarterlight.streaming.runner import start
 
@@ -44,6 +45,6 @@ def maintain_reports(
     """Keep the table ``assembled_report`` current by upserting the reports that each batch changes."""
 
     def upsert(changed: DataFrame, _: int) -> None:
-        store.commit(Upsert(REPORTS, changed, REPORT))
+        store.commit(Upsert(REPORTS, changed, key=REPORT, layout=BY_INSTRUMENT))
 
     return start(assembled_reports(raw_statements, measures), store, REPORTS, upsert, every, "update")

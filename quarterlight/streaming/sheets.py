@@ -9,7 +9,10 @@ from quarterlight.operators.joins import union_all
 from quarterlight.plans.load.importer import REJECTED_FILES, ImportOptions, create_raw_tables, import_sheets
 from quarterlight.plans.load.raw_rows import rows_per_file
 from quarterlight.plans.load.sheets import route_files
+from quarterlight.sources import files
 from quarterlight.sources.store import Store
+from quarterlight.sources.workbooks import read_workbooks
+from quarterlight.sources.workspace import checkpointed
 from quarterlight.streaming.runner import start
 
 
@@ -24,14 +27,39 @@ def maintain_raw_tables(sheets: DataFrame, store: Store, source_root: str, every
     return start(sheets.repartition("file_path"), store, "sheet_import", load, every)
 
 
+def watch_drop_folder(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
+    """Import the workbooks that are new or have changed: ``every`` so often, or else once.
+
+    Spark's file stream never looks at a path twice, and would miss a workbook that is downloaded again. So this
+    stream only keeps time, and each tick compares the folder with what the store has loaded and rejected.
+    """
+    create_raw_tables(store)
+    files.require(store.spark, folder, "input folder")
+
+    def load(_tick: DataFrame, tick_no: int) -> None:
+        changed = _unseen(read_workbooks(store.spark, folder), store)
+        import_sheets(checkpointed(changed), store, folder, ImportOptions(batch_name=f"watch_{tick_no}"))
+
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, Store.fresh(store.spark, "clock"), "drop_folder", load, every)
+
+
+def _unseen(workbooks: DataFrame, store: Store) -> DataFrame:
+    state = ["file_path", "modified_at", "file_size_bytes"]
+    seen = [store["source_file"].withColumnRenamed("source_modified_at", "modified_at").select(state)]
+    if REJECTED_FILES in store:
+        seen.append(store[REJECTED_FILES].select(state))
+    return workbooks.join(union_all(seen), state, "left_anti")
+
+
 def files_by_instrument(store: Store) -> DataFrame:
     """Per instrument and table the files that were loaded and rejected, the stored rows and the newest file."""
     loaded = store["source_file"].join(rows_per_file(store).drop("target_table"), "source_file_id", "left")
-    files = [loaded.selectExpr("file_path", "true AS is_loaded", "raw_rows", "source_modified_at")]
+    sheets = [loaded.selectExpr("file_path", "true AS is_loaded", "raw_rows", "source_modified_at")]
     if REJECTED_FILES in store:
-        files.append(store[REJECTED_FILES].selectExpr("file_path", "false AS is_loaded"))
+        sheets.append(store[REJECTED_FILES].selectExpr("file_path", "false AS is_loaded"))
     return (
-        route_files(union_all(files))
+        route_files(union_all(sheets))
         .groupBy(*INSTRUMENT, "target_table")
         .agg(
             F.expr("count_if(is_loaded) AS loaded_files"),

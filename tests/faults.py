@@ -16,11 +16,11 @@ def stop_when_writing(is_fatal: Callable[[Change], bool]) -> Iterator[None]:
     """Fail a commit right after the files of a matching change are written, and so before they are published."""
     write = Store._write
 
-    def write_then_stop(store: Store, step: int, change: Change):
-        part = write(store, step, change)
+    def write_then_stop(store: Store, entry: dict | None, change: Change):
+        written = write(store, entry, change)
         if is_fatal(change):
             raise Stopped(f"stopped after writing {change.name}")
-        return part
+        return written
 
     with patch.object(Store, "_write", write_then_stop):
         yield

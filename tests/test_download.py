@@ -1,9 +1,12 @@
 """The download job against a stand-in for the vendor. Its address, key and answers are made up for the tests."""
 
+import csv
+import hashlib
 import io
 import json
 import sys
 import urllib.error
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -15,9 +18,10 @@ from quarterlight.plans.acquire.download import download
 from quarterlight.plans.acquire.planning import request_plan
 from quarterlight.plans.acquire.saving import DOWNLOADS, TRANSCRIPTS_CSV, downloads_as_sheets
 from quarterlight.sources.delimited import read_csv
-from quarterlight.sources.vendor import Vendor
+from quarterlight.sources.vendor import RecordLimits, Vendor
 from tests.comparing import tuples
 from tests.faults import Stopped, reopened, stop_when_writing
+from tests.tables import listed, response, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,3 +114,46 @@ def test_transcript_files_keep_a_tickers_quarters_together_newest_first(spark, s
 def test_saved_answers_reach_the_raw_tables_record_for_record(spark, odd_dir):
     saved = queries.market_data(spark, odd_dir).selectExpr("file_stem || '.xlsx'", "'loaded'", "record_count")
     assert tuples(queries.market_data_to_raw(spark, odd_dir), "file_path", "outcome", "rows_stored") == tuples(saved)
+
+
+def test_ticker_with_a_slash_and_another_exchange_reach_the_raw_tables(spark, tmp_path):
+    stocks = [("BRK/B", "NYSE"), ("A", "AMEX")]
+    listing = [listed(ticker, exchange_code=exchange) for ticker, exchange in stocks]
+    answers = [
+        response(number, ticker, json.dumps(BARS), data_type="stock-prices", exchange_code=exchange)
+        for number, (ticker, exchange) in enumerate(stocks)
+    ]
+    imported = queries.market_data_to_raw(spark, write_tables(tmp_path, ticker_listing=listing, api_response=answers))
+    assert tuples(imported, "target_table", "outcome", "rows_stored") == [("price_daily", "loaded", 2)] * 2
+
+
+@pytest.mark.parametrize(("limit", "is_cut"), [(2, True), (3, False)])
+def test_answer_that_fills_its_record_limit_is_flagged(store, limit, is_cut):
+    download(replace(VENDOR, limits=RecordLimits(prices=limit)), store, ["NYSE"])
+    assert tuples(store[DOWNLOADS], "is_cut") == [(is_cut,)] * 2
+
+
+def test_transcript_file_keeps_all_fields_and_replaces_only_itself(spark, tmp_path):
+    def publish(name, *bodies, ticker="A"):
+        calls = [response(n, ticker, body, call_year=2020, call_quarter=n) for n, body in enumerate(bodies, start=1)]
+        tables = write_tables(tmp_path / name, transcript_response=calls)
+        return queries.transcript_file_listing(spark, tables, str(tmp_path / "out")).first()
+
+    path = tmp_path / "out" / publish("first", '{"content": "old"}').file_path
+    path.with_name("other.txt").write_text("mine")
+    spoken = 'Hi; "you"\né'
+    bodies = [{"year": 1, "content": spoken, "tags": [1, {"a": None}]}, {"error": "x"}, {"date": None, "live": True}]
+    listing = publish("second", *map(json.dumps, bodies))
+
+    header = ["date", "live", "year", "quarter", "content", "tags"]
+    assert list(csv.reader(io.StringIO(path.read_bytes().decode()), delimiter=";")) == [
+        ["\ufeffdate", *header[1:]],
+        ["", "true", "2020", "Q3", "", ""],
+        ["", "", "2020", "Q2", "No data found in API", ""],
+        ["", "", "2020", "Q1", spoken, '[1,{"a":null}]'],
+    ]
+    checksum = hashlib.sha256(f"\nNo data found in API\n{spoken}".encode()).hexdigest()
+    assert listing[2:] == ("NYSE/data/A/company_data/A_earnings_calls.csv", header, 3, 1, 10, checksum)
+    assert sorted(entry.name for entry in path.parent.iterdir()) == [path.name, "other.txt"]
+    assert publish("third", '{"error": 1}', ticker="../../..").header_columns == ["year", "quarter", "content"]
+    assert all(tmp_path / "out" in found.parents for found in tmp_path.rglob("*.csv"))

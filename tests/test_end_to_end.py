@@ -1,28 +1,34 @@
 """Jobs that span stages, run as an operator would run them: from the command line."""
 
 import csv
+import json
+from dataclasses import replace
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from quarterlight import cli
+from quarterlight.market import REPORT
 from quarterlight.plans import end_to_end
 from quarterlight.plans.audit.suite import AUDITS
 from quarterlight.plans.core.build import build_core
 from quarterlight.plans.core.tables import CORE_TABLES
 from quarterlight.plans.core.views import DerivedCore
+from quarterlight.plans.dataset import expected_sql as dataset_sql
 from quarterlight.plans.dataset.build import DATASET, DATASET_CSV, INPUT_TABLES, build_dataset
 from quarterlight.plans.dataset.refresh import compare_datasets
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
 from quarterlight.plans.model.scoring import SCORES
+from quarterlight.plans.model.settings import FEATURES
 from quarterlight.plans.model.training import PREDICTIONS, PREDICTIONS_CSV
 from quarterlight.sources.delimited import read_csv
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Stopped, reopened, stop_when_writing
-from tests.tables import MEASURE_MAP, daily_bars, statement, write_tables
+from tests.tables import MEASURE_MAP, SMALL, daily_bars, statement, write_tables
 
 
 @pytest.fixture
@@ -52,7 +58,7 @@ def test_update_after_a_replacing_import_equals_a_rebuild(spark, store, quarterl
     dataset = build_dataset(DerivedCore(store)).toArrow()
     assert_same_rows(store[DATASET], dataset)
     assert_same_rows(read_csv(spark, store.location(DATASET_CSV), store[DATASET].schema), dataset)
-    assert built_files < set(store["price_daily"].inputFiles())
+    assert built_files & set(store["price_daily"].inputFiles())
 
     quarterlight("update")
     assert reopened(store).version == store.version
@@ -90,10 +96,37 @@ def test_stopped_run_resumes_at_training_and_its_model_scores_later_reports(spar
     assert tuples(predicted, "ticker", "target_class", "target_return") == [("T0", 0, 0), ("T6", 1, 6)]
     assert read_csv(spark, store.location(PREDICTIONS_CSV)).count() == 2
 
-    assert '"weighted_ensemble"' in quarterlight("train", "--min-split-rows", 0)
     assert "7 rows" in quarterlight("score")
     assert "quarter_rank" in quarterlight("show", SCORES)
 
+    # Other settings leave one company, so the train rows lack a class and the earlier model must not be used.
+    output, only_largest = tmp_path / "output", ["--min-split-rows", 0, "--min-market-cap", 1e10 + 6]
+    assert "0 picks" in quarterlight("picks", *command[1:], *only_largest, "--year", 2021, "--output", output)
+    names = ["dataset_csv", "feature_importance_csv", "picks_csv", "predictions_csv", "training_report"]
+    assert sorted(path.name for path in output.iterdir()) == names
+    assert json.loads((output / "training_report" / "metrics.json").read_text())["train_rows"] == 1
+    assert tuples(read_csv(spark, str(output / "picks_csv")), "ticker", "is_pick") == [("T6", None)]
+    assert "has saved no model" in quarterlight("score", exit_code=1)
+
+
+def test_picks_are_the_best_of_each_quarter_among_reports_without_a_return(spark, sample_dir):
+    store, raw = Store.fresh(spark, "picks"), TableFolder(spark, sample_dir)
+    picks = end_to_end.pick_stocks(raw, store, "first", 2025, model=replace(SMALL, min_split_rows=0))
+    sql = f"""SELECT exchange_code, ticker, report_date, market_cap, entry_trade_date
+              FROM ({dataset_sql.QUALITY}) JOIN ({dataset_sql.FORWARD_RETURNS}) USING ({", ".join(REPORT)})
+              WHERE year(entry_trade_date) = 2025 AND market_cap >= 1e10 AND entry_adj_close >= 1
+                AND exchange_code IN ('NASDAQ', 'NYSE') AND year(report_date) >= 2010"""
+    candidates = run_sql(sql, sample_dir)
+    assert_same_rows(picks.select(candidates.column_names), candidates)
+    assert picks.join(store[DATASET], REPORT, "left_anti").count() > 0
+
+    best_first = picks.orderBy("entry_quarter", picks.predicted_probability.desc(), *REPORT).collect()
+    for _, quarter in groupby(best_first, lambda row: row.entry_quarter):
+        rows = list(quarter)
+        places = range(1, len(rows) + 1)
+        assert [row[-2:] for row in rows] == [(place, place <= max(1, len(rows) * 15 // 100)) for place in places]
+        assert all(0 <= row[name] <= 1 for row in rows for name in [*FEATURES, "predicted_probability"])
+
 
 def test_audits_are_stored_as_tables(store, quarterlight, odd_dir):
     quarterlight("init", "--adopt", odd_dir, "--measure-map", Path(odd_dir, "measure_map.parquet"))
@@ -104,10 +137,10 @@ def test_audits_are_stored_as_tables(store, quarterlight, odd_dir):
     assert quarantined == [("bad_period", bad_periods), ("no_date", no_dates)]
 
 
-def test_stream_and_compact(store, quarterlight, odd_dir):
+def test_stream_that_has_caught_up_changes_nothing(store, quarterlight, odd_dir):
     quarterlight("stream", "health", "--input", odd_dir)
     hours = tuples(reopened(store)["response_health"])
-    quarterlight("compact", "response_health")
+    quarterlight("stream", "health", "--input", odd_dir)
     assert hours and tuples(reopened(store)["response_health"]) == hours
 
 

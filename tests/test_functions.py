@@ -82,7 +82,7 @@ def random_sheets(line_end):
 
 
 def parsed_sheet(content):
-    return F.transform(csv_text.records(content), csv_text.cells)
+    return F.transform(csv_text.records(content), lambda record: csv_text.cells(record))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -93,7 +93,7 @@ def test_csv_is_read_as_python_writes_it(applied, line_end):
 
 def test_csv_lines_survive_a_round_trip(applied):
     def rewritten(content):
-        return parsed_sheet(F.array_join(F.transform(parsed_sheet(content), csv_text.as_line), ""))
+        return parsed_sheet(F.array_join(F.transform(parsed_sheet(content), lambda cells: csv_text.as_line(cells)), ""))
 
     sheets = dict(random_sheets("\n"))
     assert applied(rewritten, sheets) == sheets
@@ -118,7 +118,8 @@ def damaged(document):
     """The document cut off anywhere and closed again, with any one character missing, and with more after it."""
     cut = [document[:length] + ending for length in range(len(document)) for ending in ("", document[-1])]
     holed = [document[:place] + document[place + 1 :] for place in range(len(document))]
-    return {document, document * 2, f"{document},{document}", document + document[-1], *cut, *holed}
+    endings = ["", document, f",{document}", document[-1], ',"more":1', '],"more":[1', f",{document}]}}", ",null"]
+    return {*(document + ending for ending in endings), *cut, *holed}
 
 
 def parsed_by_python(text):

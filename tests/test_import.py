@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterlight.errors import MissingInputError
-from quarterlight.plans.load import expected_sql
+from quarterlight.plans.load import expected_sql, queries
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, ImportOptions, Reload, create_raw_tables, import_sheets
-from quarterlight.plans.load.sheets import LONG_SHEET_RECORDS
+from quarterlight.plans.load.reports import import_by_file
+from quarterlight.plans.load.sheets import LONG_SHEET_BYTES
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RAW_IDS, SCHEMAS
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Stopped, reopened, stop_when_writing
-from tests.tables import frame, price_sheet, sheet
+from tests.tables import frame, price_sheet, sheet, write_tables
+from tests.test_plans import largest_task_share
 
 TWO_DAYS = {"2024-01-02": 1, "2024-01-03": 2}
 
@@ -97,14 +99,28 @@ def test_stopped_import_resumes_without_losing_or_doubling_a_file(load, store):
     assert [row[1:] for row in by_id] == [(ticker, row) for ticker in "ABCDE" for row in (2, 3)]
 
 
-def test_long_sheet_is_loaded_whole_by_several_tasks(load, store, as_if_large):
-    bars = LONG_SHEET_RECORDS + 1
-    long_sheet = sheet("NYSE/data/LONG/price/p.xlsx", "volume\n" + "".join(f"{row + 2}\n" for row in range(bars)))
+def test_long_sheet_is_loaded_whole_by_several_tasks(spark, load, store, tmp_path, as_if_large):
+    bars = LONG_SHEET_BYTES // 100
+    long_sheet = sheet("NYSE/data/LONG/price/p.xlsx", "volume\n" + "".join(f"{row + 2:100}\n" for row in range(bars)))
     load([long_sheet, price_sheet("SHORT", TWO_DAYS)])
     stored = store["raw_price_daily"]
     assert stored.select("raw_price_id").distinct().count() == stored.count() == bars + 2
     assert stored.where("volume = row_no").count() == bars
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < bars / 4
+    assert largest_task_share(queries.sheet_rows(spark, write_tables(tmp_path / "in", sheet_file=[long_sheet]))) < 0.25
+
+
+def test_commits_are_bounded_by_bytes(load, store):
+    sheets = [price_sheet(ticker, TWO_DAYS) for ticker in "ABCD"]
+    load(sheets, bytes_per_commit=2 * len(sheets[0]["content"]))
+    assert [store.as_of(version)["source_file"].count() for version in (2, 3, 4)] == [0, 2, 4]
+
+
+def test_report_on_a_batch_reads_no_raw_rows_that_an_import_has_counted(load):
+    load([price_sheet(ticker, TWO_DAYS) for ticker in "AB"])
+    report = import_by_file(load([price_sheet("A", {"2024-01-02": 9})]))
+    assert tuples(report, "rows_removed", "rows_added", "rows_stored") == [(2, 1, 1)]
+    assert not report.inputFiles()
 
 
 def test_file_limit_takes_the_first_paths(load, store):

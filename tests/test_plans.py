@@ -2,11 +2,16 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from quarterlight.market import PRICES
 from quarterlight.operators import joins, ranking
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.acquire import queries as acquire
@@ -17,9 +22,10 @@ from quarterlight.plans.dataset.build import build_dataset
 from quarterlight.plans.load import queries as load
 from quarterlight.plans.model import queries as model
 from quarterlight.sources.folder import TableFolder
-from quarterlight.sources.store import Replace, Upsert
-from quarterlight.sources.tables import MatchingRows
+from quarterlight.streaming.prices import maintain_latest_prices
+from tests.comparing import tuples
 from tests.sessions import session_settings
+from tests.tables import arrow_table, bar, daily_bars
 
 
 def plan_of(rows, mode="simple"):
@@ -28,6 +34,24 @@ def plan_of(rows, mode="simple"):
     return printed.getvalue()
 
 
+@contextmanager
+def materialised_frames():
+    """Collects every DataFrame that is checkpointed or written, whose plans the final one no longer shows."""
+    frames, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(rows):
+        frames.append(rows)
+        return checkpoint(rows)
+
+    def noted_parquet(writer, *arguments, **options):
+        frames.append(writer._df)
+        return parquet(writer, *arguments, **options)
+
+    with patch.object(DataFrame, "checkpoint", noted_checkpoint):
+        with patch.object(DataFrameWriter, "parquet", noted_parquet):
+            yield frames
+
+
 def largest_task_share(rows):
     """The share of the result that the busiest task of the last stage computes."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -46,16 +70,22 @@ def largest_task_share(rows):
         dataset.daily_valuation,
         dataset.horizon_sweep,
         dataset.rollover_chain,
+        dataset.screen_backtest,
+        audit.quarter_totals,
         audit.restatements,
         audit.payload_keys,
         audit.instrument_coverage,
         model.quarter_ranks,
+        model.estimated_quarter_ranks,
         model.factor_rank_correlations,
     ],
     ids=lambda query: query.__name__,
 )
 def test_no_pairs_no_single_task_and_no_python(spark, odd_dir, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas|InArrow", plan_of(query(spark, odd_dir)))
+    with materialised_frames() as frames:
+        frames.append(query(spark, odd_dir))
+    for plan in map(plan_of, frames):
+        assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas|InArrow", plan)
 
 
 def test_dataset_reads_payloads_once_and_only_the_adjusted_close_of_prices(spark, odd_dir):
@@ -81,11 +111,32 @@ def test_trial_run_reads_only_its_range_of_paths(spark, odd_dir):
     assert "LessThanOrEqual(file_path" in plan_of(load.trial_run(spark, odd_dir, 2), "formatted")
 
 
-def test_lookup_in_a_much_upserted_table_shuffles_only_the_rows_it_finds(spark, store, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    store.commit(Replace("t", spark.range(1000)), Upsert("t", spark.range(100), ["id"]))
-    plan = plan_of(MatchingRows(store, spark.range(3))["t"])
-    assert re.search("SortMergeJoin.*?Exchange.*?BroadcastHashJoin.*?LeftSemi", plan.split("FileScan")[0], re.S)
+def test_late_batch_of_a_long_stream_reads_and_rewrites_only_its_own_partition(spark, store, tmp_path, as_if_large):
+    def deliver(*batches):
+        for bars in batches:
+            pq.write_to_dataset(arrow_table("raw_price_daily", bars), tmp_path / "raw_price_daily.parquet")
+        maintain_latest_prices(TableFolder(spark, tmp_path).stream("raw_price_daily", 1), store).awaitTermination()
+        return set(store[PRICES].inputFiles())
+
+    years = range(2010, 2020)
+    before = deliver(*([bar(year * 100 + n, f"T{n}", f"{year}-01-01", 1) for n in range(20)] for year in years))
+    with materialised_frames() as frames:
+        after = deliver(daily_bars(10**6, "T7", "2015-01-01", [2, 3, 4]))
+    # The input files of a plan are those of both sides of all its joins.
+    read = {name for frame in frames for name in frame.inputFiles()} & before
+    assert read == before - after and len(read) == 1 and len(before) > 10
+    assert "Join" not in plan_of(store[PRICES])
+    assert tuples(store[PRICES].groupBy("version_count").count()) == [(1, 201), (2, 1)]
+
+
+def test_ranking_plan_does_not_grow_with_the_number_of_pieces(one_hot_group, monkeypatch):
+    def plan_size(rows_per_piece):
+        monkeypatch.setattr(ranking, "ROWS_PER_PIECE", rows_per_piece)
+        with materialised_frames() as frames:
+            frames.append(ranking.with_ranks(one_hot_group, ["name"], "value", "id"))
+        return sum(len(re.sub(r"\d", "", plan_of(frame))) for frame in frames)
+
+    assert plan_size(2) == plan_size(100_000)
 
 
 def test_only_a_table_of_few_row_groups_is_dealt_out(spark, sample_dir, tmp_path):

@@ -8,14 +8,14 @@ import pytest
 from pyspark import TaskContext
 
 from quarterlight.errors import ConcurrentWriteError, InvalidInputError, MissingInputError
-from quarterlight.sources import parts
-from quarterlight.sources import store as store_module
-from quarterlight.sources.delimited import read_csv
+from quarterlight.sources.delimited import read_csv, read_large_csv
 from quarterlight.sources.folder import TableFolder
-from quarterlight.sources.store import Append, Delete, Replace, Upsert, csv_export
+from quarterlight.sources.partitions import Layout
+from quarterlight.sources.store import Append, Delete, Replace, Store, Upsert, csv_export
 from quarterlight.sources.workspace import new_folder, shared_folder, staged
 from tests.comparing import assert_same_rows, tuples
 from tests.faults import reopened
+from tests.sessions import session_settings
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def rows(spark):
 def test_changes_apply_in_order(store, rows):
     store.commit(Append("t", rows((1, "a"), (2, "b"), (2, "b"), (3, "c"))))
     store.commit(
-        Upsert("t", rows((2, None), (4, "d")), ["id"]),
+        Upsert("t", rows((2, None), (4, "d")), key=["id"]),
         Delete("t", rows((1, ""), (4, "")).select("id")),
         Append("t", rows((1, "back"))),
     )
@@ -69,9 +69,9 @@ def test_second_writer_fails_instead_of_losing_the_first_ones_work(store, rows):
 
 
 def test_empty_upsert_creates_a_table_but_no_new_version(store, rows):
-    store.commit(Upsert("t", rows(), ["id"]))
+    store.commit(Upsert("t", rows(), key=["id"]))
     version = store.version
-    store.commit(Upsert("t", rows(), ["id"]), Delete("t", rows()))
+    store.commit(Upsert("t", rows(), key=["id"]), Delete("t", rows()))
     assert (store["t"].columns, store.version) == (["id", "value"], version)
 
 
@@ -80,26 +80,40 @@ def test_missing_tables_are_named(store):
         store.require(["first", "second"])
 
 
-def test_many_small_changes_are_merged_without_rewriting_the_large_part(store, rows, monkeypatch, as_if_large):
-    monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 3)
-    monkeypatch.setattr(parts, "SMALL_PART_BYTES", 50_000)
+def test_changes_rewrite_only_their_own_partitions(store, rows, as_if_large):
     chance = random.Random(2)
-    expected = {number: str(chance.random()) for number in range(5000)}
-    large_files = set(store.put("t", rows(*expected.items())).inputFiles())
-    for turn in range(10):
+    expected = {number: str(chance.random()) for number in range(4000)}
+    first_files = set(store.put("t", rows(*expected.items()), layout=Layout(["id"], "id div 1000")).inputFiles())
+    for turn in range(6):
         changed = {number: f"turn {turn}" for number in chance.sample(range(-3, 4), 3)}
         if turn % 3 == 1:
             store.commit(Delete("t", rows(*changed.items()).select("id")))
             expected = {number: value for number, value in expected.items() if number not in changed}
         else:
-            store.commit(Upsert("t", rows(*changed.items()), ["id"]))
-            expected |= changed
-        assert tuples(store["t"]) == sorted(expected.items())
-    assert large_files < set(store["t"].inputFiles())
+            store.commit(Upsert("t", rows(*changed.items()), key=["id"], removed=rows((10 + turn, "")).select("id")))
+            expected = {number: value for number, value in (expected | changed).items() if number != 10 + turn}
+        assert tuples(reopened(store)["t"]) == sorted(expected.items())
+    assert first_files - set(store["t"].inputFiles()) == {name for name in first_files if "/part=0/" in name}
 
-    store.compact("t")
-    assert tuples(reopened(store)["t"]) == sorted(expected.items())
-    assert len({Path(name).parent for name in store["t"].inputFiles()}) == 1
+
+def test_reports_are_delivered_under_fixed_names_in_place_of_earlier_ones(spark, store, tmp_path):
+    store, folder = Store(spark, store.root, output=tmp_path / "out"), tmp_path / "out" / "numbers"
+    store.commit(csv_export("numbers", spark.range(30, numPartitions=3)))
+    (folder / "_notes.txt").write_text("mine")
+    store.commit(csv_export("numbers", spark.range(4, numPartitions=2)))
+    contents = {path.name: path.read_text() for path in folder.glob("[!.]*.*")}
+    parts = {"part-00000.csv": "id\n0\n1\n", "part-00001.csv": "id\n2\n3\n", "part-00002.csv": ""}
+    assert contents == {**parts, "_notes.txt": "mine"}
+    assert read_csv(spark, str(folder)).count() == 4 and list(folder.parent.iterdir()) == [folder]
+
+
+@pytest.mark.parametrize("text", ['a,"b"', "two\nlines"], ids=["one line", "two lines"])
+def test_one_large_csv_file_is_shared_among_tasks(spark, store, rows, text):
+    store.commit(csv_export("texts", rows(*((number, text) for number in range(5000)))))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        read = read_large_csv(spark, store.location("texts"))
+        assert read.rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
+        assert tuples(read) == sorted((str(number), text) for number in range(5000))
 
 
 def test_adopted_table_can_change_without_touching_its_source(spark, store, odd_dir):
@@ -108,7 +122,6 @@ def test_adopted_table_can_change_without_touching_its_source(spark, store, odd_
     content = source.read_bytes()
     store.adopt(folder, ["source_file"])
     store.commit(Delete("source_file", spark.range(5).toDF("source_file_id")))
-    store.compact("source_file")
     assert (tuples(store["source_file"], "source_file_id"), source.read_bytes()) == ([(5,)], content)
 
 

@@ -16,7 +16,6 @@ from quarterlight.plans.dataset.settings import DatasetSettings
 from quarterlight.plans.load import expected_sql as load_sql
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
-from quarterlight.sources.workbooks import stream_workbooks
 from quarterlight.streaming import downloads, expected_sql, prices, reports, sheets
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Stopped, reopened, stop_when_writing
@@ -121,10 +120,14 @@ def test_sheet_import(rough_ride, odd_dir):
     assert store["raw_price_daily"].count() == run_sql(load_sql.RAW_PRICES, odd_dir).num_rows
 
 
-def test_workbooks_are_imported_as_they_land(spark, store, tmp_path):
-    folder = tmp_path / "drop"
-    for ticker, price in [("A", 1), ("B", 2)]:
-        drop(folder, f"NYSE/data/{ticker}/price/p.xlsx", price_workbook(price))
-        sheets.maintain_raw_tables(stream_workbooks(spark, folder), store, folder).awaitTermination()
-    assert tuples(store["raw_price_daily"], "ticker", "adj_close") == [("A", 1), ("B", 2)]
-    assert tuples(store["source_file"], "ticker", "import_batch_id") == [("A", 1), ("B", 2)]
+def test_workbooks_are_imported_as_they_land_and_again_when_they_change(store, tmp_path):
+    def after(**workbooks):
+        for ticker, content in workbooks.items():
+            drop(tmp_path / "drop", f"NYSE/data/{ticker}/price/p.xlsx", content)
+        sheets.watch_drop_folder(tmp_path / "drop", store).awaitTermination()
+        return tuples(store["raw_price_daily"], "ticker", "adj_close")
+
+    assert after(A=price_workbook(1), B=price_workbook(2), C=b"") == [("A", 1), ("B", 2)]
+    assert after(A=price_workbook(3), D=price_workbook(4)) == after() == [("A", 3), ("B", 2), ("D", 4)]
+    assert tuples(store["source_file"], "ticker", "import_batch_id") == [("A", 2), ("B", 1), ("D", 2)]
+    assert (store["import_batch"].count(), tuples(store["rejected_file"], "import_batch_id")) == (2, [(1,)])

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from quarterlight.errors import MissingInputError
-from quarterlight.plans.load.importer import create_raw_tables, import_folder
-from quarterlight.sources.workbooks import first_sheet, list_files
+from quarterlight.plans.load.importer import ImportOptions, create_raw_tables, import_folder
+from quarterlight.sources.tree import list_files
+from quarterlight.sources.workbooks import first_sheet
 from tests.comparing import tuples
 from tests.workbooks import drop, price_workbook, workbook
 
@@ -55,7 +56,7 @@ def test_import_of_a_folder_tree(spark, store, tmp_path):
     paths = {"NYSE/data/A B%20é/price/p.xlsx": sound, "NYSE/data/C/notes.txt": b"x", "NYSE/data/C/price/p.xlsx": b"x"}
     for path, content in paths.items():
         drop(folder, path, content)
-    assert tuples(list_files(spark, folder)) == [(path,) for path in paths]
+    assert tuples(list_files(spark, folder), "file_path") == [(path,) for path in paths]
 
     create_raw_tables(store)
     import_folder(folder, store)
@@ -66,6 +67,16 @@ def test_import_of_a_folder_tree(spark, store, tmp_path):
     assert tuples(store["rejected_file"], "ticker", "reason") == [("C", "unreadable_workbook")]
 
 
+def test_hidden_names_are_loaded_and_an_empty_file_fails_a_strict_batch(store, tmp_path):
+    for path in ["A/price/_p.xlsx", "B/price/_old/p.xlsx", "C/price/.p.xlsx", "E/price/p.xlsx"]:
+        drop(tmp_path / "drop", f"NYSE/data/{path}", price_workbook(1))
+    drop(tmp_path / "drop", "NYSE/data/D/price/p.xlsx", b"")
+    create_raw_tables(store)
+    batch = import_folder(tmp_path / "drop", store, ImportOptions(stop_at_bad_sheet=True))
+    assert (batch.status, batch.notes) == ("failed", "NYSE/data/D/price/p.xlsx: unreadable_workbook")
+    assert tuples(store["raw_price_daily"], "ticker") == [("A",), ("B",), ("C",)]
+
+
 def test_missing_folder_is_named(store, tmp_path):
     with pytest.raises(MissingInputError, match="input folder not found: .*nowhere"):
         import_folder(tmp_path / "nowhere", store)
