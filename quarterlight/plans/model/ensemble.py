@@ -10,7 +10,7 @@ from quarterlight.errors import InvalidInputError
 from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.classifier_metrics import predicted_label
 from quarterlight.plans.model.bounds import Bounds
-from quarterlight.plans.model.forest import Forest, Grove, fit_forest, training_set, with_probabilities
+from quarterlight.plans.model.forest import Forest, Grove, fit_forests, training_set, with_probabilities
 from quarterlight.plans.model.learner import ForestModel
 from quarterlight.plans.model.matrix import Matrix
 from quarterlight.plans.model.settings import FEATURES, ForestSettings, ModelSettings
@@ -35,7 +35,7 @@ class Ensemble:
         train = training_set(matrix.train)
         if train is None:
             return None
-        return cls(fit_forest(train, settings.random_forest), fit_forest(train, settings.extra_trees), matrix.bounds)
+        return cls(*fit_forests(train, settings.random_forest, settings.extra_trees), matrix.bounds)
 
     def blend(self, from_random_forest, from_extra_trees):
         """The weighted sum of two numbers or columns."""

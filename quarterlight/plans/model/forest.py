@@ -27,6 +27,9 @@ GROVES = 8
 # Every task keeps a histogram for every open node, so a task should have enough rows to be worth that.
 TRAIN_ROWS_PER_TASK = 100_000
 
+# A split that gains no more than this would divide a pure node.
+_ROUNDING_ERROR = 1e-12
+
 Grid = Sequence[Sequence[float]]
 
 
@@ -40,8 +43,8 @@ class TrainingSet:
 
     @property
     def groves_at_once(self) -> int:
-        """As many as it takes to fill the cores, since each keeps its own binned copy of the rows."""
-        return min(GROVES, math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.tasks))
+        """Only as many as give every core two tasks, since each keeps its own binned copy of the rows."""
+        return math.ceil(2 * self.rows.sparkSession.sparkContext.defaultParallelism / self.tasks)
 
 
 @dataclass(frozen=True)
@@ -52,11 +55,6 @@ class Grove:
     model: ForestModel
     grid: Grid | None
 
-    def with_votes_added(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the trees' probabilities of class 1 to a column."""
-        scored = self.model.transform(rows.select("*", _feature_vector(self.grid)))
-        return scored.withColumn(name, F.col(name) + F.col("prediction") * self.trees).drop("features", "prediction")
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -88,38 +86,49 @@ def training_set(train: DataFrame) -> TrainingSet | None:
     return TrainingSet(checkpointed(ordered), summary.ranges, tasks)
 
 
-def fit_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
-    """Fit all groves; each takes its seed, and its thresholds if it draws any, from the forest's seed."""
-
-    def fit(number: int) -> Grove:
-        chance = random.Random(f"{settings.seed}/{number}")
-        grid = None if settings.bootstrap else _random_grid(train.ranges, settings.bins, chance)
-        trees = len(range(number, settings.trees, GROVES))
-        learner = ForestLearner(
-            numTrees=trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            maxBins=settings.bins,
-            bootstrap=settings.bootstrap,
-            weightCol="weight",
-            seed=chance.getrandbits(31),
-            cacheNodeIds=True,
-        )
-        return Grove(trees, learner.fit(train.rows.select(_feature_vector(grid), "label", "weight")), grid)
-
-    numbers = range(min(GROVES, settings.trees))
-    return Forest(settings, map_concurrently(train.rows.sparkSession, fit, numbers, train.groves_at_once))
+def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest]:
+    """Fit the groves of all forests, no more than ``groves_at_once`` at a time."""
+    wanted = [(settings, number) for settings in forests for number in range(min(GROVES, settings.trees))]
+    spark = train.rows.sparkSession
+    groves = map_concurrently(spark, lambda grove: _fit_grove(train, *grove), wanted, train.groves_at_once)
+    return [Forest(own, [grove for (of, _), grove in zip(wanted, groves) if of is own]) for own in forests]
+
+
+def _fit_grove(train: TrainingSet, settings: ForestSettings, number: int) -> Grove:
+    """A grove takes its seed, and its thresholds if it draws any, from the forest's seed."""
+    chance = random.Random(f"{settings.seed}/{number}")
+    grid = None if settings.bootstrap else _random_grid(train.ranges, settings.bins, chance)
+    trees = len(range(number, settings.trees, GROVES))
+    learner = ForestLearner(
+        numTrees=trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=_ROUNDING_ERROR,
+        featureSubsetStrategy="sqrt",
+        maxBins=settings.bins,
+        bootstrap=settings.bootstrap,
+        weightCol="weight",
+        seed=chance.getrandbits(31),
+        cacheNodeIds=True,
+    )
+    return Grove(trees, learner.fit(train.rows.select(_feature_vector(grid), "label", "weight")), grid)
 
 
 def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Replace the features by one column per forest: the mean over its trees of the probability of class 1."""
-    for name, forest in forests.items():
-        rows = rows.withColumn(name, F.lit(0.0))
-        for grove in forest.groves:
-            rows = grove.with_votes_added(rows, name)
-        rows = rows.withColumn(name, F.col(name) / forest.settings.trees)
-    return rows.drop(*FEATURES)
+    groves = {(name, at): grove for name, forest in forests.items() for at, grove in enumerate(forest.groves)}
+    inputs = {key: f"_{key[0]}_{key[1]}" if grove.grid else "_features" for key, grove in groves.items()}
+    prepared = rows.withColumns({inputs[key]: _feature_vector(grove.grid) for key, grove in groves.items()})
+
+    def votes_of(key: tuple[str, int]) -> Column:
+        return groves[key].model.prediction(prepared, inputs[key]) * groves[key].trees
+
+    votes = dict(zip(groves, map_concurrently(rows.sparkSession, votes_of, groves)))
+    means = [
+        (sum(votes[name, at] for at in range(len(forest.groves))) / forest.settings.trees).alias(name)
+        for name, forest in forests.items()
+    ]
+    return prepared.select(*rows.drop(*FEATURES).columns, *means)
 
 
 def _random_grid(ranges: Sequence[tuple[float, float]], bins: int, chance: random.Random) -> Grid:

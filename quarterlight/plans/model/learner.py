@@ -2,12 +2,13 @@
 
 To find a model's params, PySpark reads all its attributes except plain properties. ``trees`` is a cached
 property, so each fit or load wraps every tree at a hundred JVM calls apiece: five seconds for 600 trees. These
-subclasses change nothing but that, and the saved files are those of the stock model. They rely on private hooks
+subclasses avoid that; their results and saved files are those of the stock model. They rely on private hooks
 of PySpark 4.1, to which the package is pinned.
 """
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import JavaMLReader
+from pyspark.sql import Column, DataFrame
 
 
 class ForestModel(RandomForestRegressionModel):
@@ -18,6 +19,15 @@ class ForestModel(RandomForestRegressionModel):
         """The trees of the forest."""
         return super().trees
 
+    def prediction(self, rows: DataFrame, features: str) -> Column:
+        """What ``transform`` would add to the rows, as a column.
+
+        ``transform`` broadcasts the model, which takes a while. Unlike a chain of them, these calls can overlap.
+        """
+        scored = self.transform(rows.select(features), {self.featuresCol: features})
+        expression = scored._jdf.queryExecution().analyzed().projectList().last().child()
+        return Column(rows.sparkSession._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
+
     @classmethod
     def read(cls) -> JavaMLReader:
         """The reader behind ``load``."""

@@ -35,7 +35,10 @@ def ranked_tails(lines: DataFrame, settings: ModelSettings, also: Column | None
     """The tails, and ``also`` any other lines wanted, with their class and their ranks among all lines."""
     labelled = checkpointed(with_tail_class(lines, settings.tail_fraction))
     in_tail = F.col("target_class").isNotNull()
-    return checkpointed(with_quarter_ranks(labelled, in_tail if also is None else in_tail | also))
+    tails = checkpointed(with_quarter_ranks(labelled, in_tail if also is None else in_tail | also))
+    # Spark sizes partitions by their bytes, but a row takes a millisecond to score, so even few are worth spreading.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return tails if tails.rdd.getNumPartitions() >= cores else checkpointed(tails.repartition(cores, "line_no"))
 
 
 def with_split(rows: DataFrame, settings: ModelSettings) -> DataFrame:

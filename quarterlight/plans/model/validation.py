@@ -11,7 +11,7 @@ from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.classifier_metrics import METRICS, predicted_label, score_metrics
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, filled_and_clipped
-from quarterlight.plans.model.forest import TrainingSet, fit_forest, training_set, with_probabilities
+from quarterlight.plans.model.forest import TrainingSet, fit_forests, training_set, with_probabilities
 from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
 from quarterlight.sources.store import Store
@@ -25,7 +25,7 @@ def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: Fores
     if train is None:
         scored = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
     else:
-        scored = with_probabilities(test, {"probability": fit_forest(train, forest)})
+        scored = with_probabilities(test, {"probability": fit_forests(train, forest)[0]})
     # Computed at once, so that the forest can be freed before the next one is fitted.
     scored = checkpointed(scored.select("line_no", "target_class", "probability"))
     label = predicted_label(F.col("probability")).alias("predicted_label")
