@@ -6,11 +6,13 @@ pre-aggregated, and an equi-join that adaptive execution can split, so no task h
 Finished components leave the loop, so one long chain costs only its own size per pass.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.operators.joins import union_all, with_group_figures
-from quarterlight.sources.workspace import checkpointed, written
+from quarterlight.sources.workspace import checkpointed, staged
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -21,11 +23,13 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = checkpointed(links.distinct())
     finished = []
-    while not (open_roots := _roots_of_unfinished_stars(links)).isEmpty():
-        finished.append(links.join(open_roots, "root", "left_anti"))
-        links = checkpointed(links.join(open_roots, "root", "left_semi"))
-        links = written(_small_star(checkpointed(_large_star(links))))
-    return union_all([links, *finished])
+    with ExitStack() as passes:
+        while not (open_roots := _roots_of_unfinished_stars(links)).isEmpty():
+            finished.append(links.join(open_roots, "root", "left_anti"))
+            links = checkpointed(links.join(open_roots, "root", "left_semi"))
+            # A checkpoint keeps Spark's size estimate, which every join squares until planning stalls. A table doesn't.
+            links = passes.enter_context(staged(_small_star(checkpointed(_large_star(links)))))
+        return checkpointed(union_all([links, *finished])) if finished else links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -47,12 +47,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a Parquet table, as the state of a loop of joins needs it.
-
-    A checkpoint keeps Spark's size estimate, which every join squares: after a dozen passes the number has
-    millions of digits and planning stalls. A table has its true size.
-    """
-    path = new_folder(rows.sparkSession, "pass")
+    """Compute the rows once into a Parquet table that outlasts the job, and read them from there."""
+    path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
