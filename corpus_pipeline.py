@@ -4,24 +4,28 @@ Each stage takes ``(spark, docs, folder)`` and works on all that the stage befor
 tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.llm.decontamination import with_clean_text, with_contamination
 from quarterlight.llm.jaccard_join import one_of_each_class
-from quarterlight.llm.packing import packed_pieces
+from quarterlight.llm.packing import packed_pieces, sequences
 from quarterlight.llm.queries import TOKENIZER, TOXIC_FROM
 from quarterlight.llm.substring_dedup import without_repeats
 from quarterlight.llm.tables import read_spread, read_table
 from quarterlight.llm.tasks import quoted
 from quarterlight.llm.tokenizing import tokenizer_path
 from quarterlight.llm.toxicity import ToxicityModel
-from quarterlight.sources.workspace import written
+from quarterlight.session import build_session
+from quarterlight.sources.workspace import staged, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that a lexicon learned from the labels finds toxic. Null and empty texts stay."""
-    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels"))
+    """Without the documents that are toxic by a lexicon learned from the folder's labelled ones. Empty texts stay."""
+    model = ToxicityModel.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return _unboxed(model.with_scores(_boxed(docs)).where(F.col("toxicity_score") < TOXIC_FROM))
 
 
@@ -59,9 +63,20 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written to the shared folder as Parquet and read again."""
     docs = read_spread(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, folder))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as until_the_end:
+        for _, stage in filters:
+            docs = until_the_end.enter_context(staged(stage(spark, docs, folder)))
+        return written(last(spark, docs, folder))
+
+
+def main() -> None:
+    """Write the padded training sequences of a corpus folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that doesn't exist yet")
+    args = parser.parse_args()
+    sequences(run(build_session("corpus-pipeline"), args.folder)).write.parquet(args.output)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -81,3 +96,7 @@ def _rewritten(boxed: DataFrame, is_cut: Column, remainder: Column) -> DataFrame
         n_chars = F.when(is_cut, F.length(remainder)).otherwise(F.col("row.n_chars"))
         changes["row"] = F.col("row").withField("n_chars", n_chars)
     return _unboxed(boxed.where(~is_cut | remainder.rlike(r"\S")).withColumns(changes))
+
+
+if __name__ == "__main__":
+    main()
