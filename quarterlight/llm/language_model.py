@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from quarterlight.llm.arrays import changes, distinct_hashes, ranges, runs, slices_of_size
 from quarterlight.llm.parcels import bucket_of, packed, records_of, unpacked
 from quarterlight.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
-from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, arrow_schema, per_group, shard_count, ship_package
+from quarterlight.llm.tasks import (
+    SHARD_BYTES,
+    Columns,
+    Shards,
+    arrow_schema,
+    per_group,
+    shard_count,
+    ship_package,
+    shuffle_partitions,
+)
 from quarterlight.llm.texts import byte_lengths
 from quarterlight.sources.workspace import checkpointed
 
@@ -51,7 +60,7 @@ class LanguageModel:
         """Learn from the whole ``text`` of every row. Without rows, every token is unknown and has probability 1."""
         context, texts = docs.sparkSession.sparkContext, docs.select(F.col("text").cast("string"))
         ship_package(docs.sparkSession)
-        buckets = max(math.ceil(shard_count(texts, shard_bytes) / _SHARDS_PER_BUCKET), context.defaultParallelism)
+        buckets = _bucket_count(texts, shard_count(texts, shard_bytes))
         count = partial(_counted, texts, buckets=buckets, batch_bytes=shard_bytes)
 
         token_counts = checkpointed(count(lambda tokens: tokens.hashes, at_least=1))
@@ -72,7 +81,7 @@ class LanguageModel:
         """
         shards = Shards.of(docs, shard_bytes)
         table_shards = self.tree.distinct_tokens * _TALLY.itemsize / shard_bytes
-        buckets = math.ceil((shards.count + table_shards) / _SHARDS_PER_BUCKET)
+        buckets = _bucket_count(docs, shards.count + table_shards)
         questions = shards.visit(partial(_ask, buckets=buckets), _QUESTIONS)
         bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32).cast("int")
         table = self.token_counts.withColumn("bucket", bucket).groupBy("bucket")
@@ -80,6 +89,11 @@ class LanguageModel:
         return shards.visit_with(answers, partial(_score, docs.sparkSession.sparkContext.broadcast(self.tree)), _SCORES)
 
 
+def _bucket_count(docs: DataFrame, shards: float) -> int:
+    """Enough buckets for each to fit into a task, and for every task to get some."""
+    return max(math.ceil(shards / _SHARDS_PER_BUCKET), shuffle_partitions(docs.sparkSession))
+
+
 def _longer_grams(tree: Broadcast, tokens: Tokens) -> np.ndarray:
     return tree.value.longer_grams(tokens)
 

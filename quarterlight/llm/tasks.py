@@ -111,6 +111,11 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     return max(1, math.ceil((total or 0) / shard_bytes))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shard_of(count: int) -> Column:
     """A shard by id and text together, so that neither copies of a text nor rows without an id gather in one."""
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
