@@ -28,7 +28,7 @@ from quarterlight.errors import InvalidInputError
 from quarterlight.llm.arrays import changes, combined, offsets_of, ranges, runs
 from quarterlight.llm.census import Mentions, shared_mentions, take_census
 from quarterlight.llm.count_rtree import CountRTree, count_vectors, is_similar
-from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, per_group, quoted, unused_name
+from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, per_group, quoted, shuffle_partitions, unused_name
 from quarterlight.llm.texts import Texts, byte_lengths
 from quarterlight.operators.components import smallest_connected
 from quarterlight.operators.joins import broadcast_if_small, semi_join
@@ -38,6 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SETS_PER_BLOCK = 512
 
+_SMALLEST_BLOCK = 96
 _SHINGLES_PER_BLOCK = 500_000
 
 _PROFILES = "doc_id long, n_shingles long, n_shared long, twin_key binary, shared binary, homes array<long>"
@@ -136,7 +137,9 @@ def _profiles(_shard: int, docs: pa.Table, answers: pa.Table, width: int, thresh
 def _tiles(twins: DataFrame, sets: DataFrame, sets_per_block: int) -> DataFrame:
     """Each set once for every pair of blocks that it is part of, in every neighbourhood that it shares."""
     members = twins.withColumn("home", F.explode("homes"))
-    filled = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_shared") / _SHINGLES_PER_BLOCK))
+    # Work grows with the square of a neighbourhood, so a large one is cut finer until every task has some tiles.
+    for_all_tasks = F.least(F.count("*") / _SMALLEST_BLOCK, F.lit(2 * shuffle_partitions(sets.sparkSession) ** 0.5))
+    filled = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_shared") / _SHINGLES_PER_BLOCK, for_all_tasks))
     sizes = members.groupBy("home").agg(F.count("*").alias("members"), F.least(filled, F.count("*")).alias("blocks"))
     routes = (
         members.join(checkpointed(sizes.where("members > 1")), "home")
