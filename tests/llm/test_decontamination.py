@@ -2,7 +2,6 @@
 
 import re
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,7 +11,7 @@ from quarterlight.llm import expected_sql, queries
 from quarterlight.llm.arrays import ranges
 from quarterlight.llm.decontamination import with_clean_text, with_contamination
 from quarterlight.llm.fm_index import FMIndex
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, edited, in_order, prose, with_clashing_columns
 
 ITEMS = [
@@ -93,9 +92,6 @@ def test_empty_tables(spark):
 
 
 def test_sample_corpus_matches_the_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(expected_sql.CONTAMINATION).to_arrow_table()
+    expected = run_sql(expected_sql.CONTAMINATION, sample_dir)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.contamination(spark, sample_dir), expected)
