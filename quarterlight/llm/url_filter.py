@@ -5,7 +5,7 @@ on the estimate for its registered domain, which is shrunk in the same way towar
 towards the whole crawl. How much a prior weighs follows from how much the groups of its level differ. A host is
 blocked once even the lower bound of its posterior is too high, so little evidence never blocks.
 
-Everything is built-in expressions. Labelled pages are reduced to counts per host before the first shuffle.
+Everything is built-in expressions. Labelled pages are reduced to counts per name before the first shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.llm.tasks import unused_name
-from quarterlight.operators.joins import broadcast_if_small
+from quarterlight.operators.joins import hinted_by_size
 from quarterlight.sources.workspace import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
@@ -63,40 +63,36 @@ def path_of(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class HostReputation:
-    """For each level, the posterior ``rate`` and ``weight`` of each ``name``, and the weight of the level's prior."""
+    """The labelled ``pages`` and the ``bad`` ones of each ``name`` at each ``level``.
+
+    For each level, ``groups`` has its number of names, and ``strengths`` how many pages its prior is worth.
+    """
 
     settings: ReputationSettings
+    counts: DataFrame
+    groups: dict[str, int]
     overall_rate: float
-    posteriors: dict[str, DataFrame]
     strengths: dict[str, float]
 
     @classmethod
     def fit(cls, outcomes: DataFrame, settings: ReputationSettings = ReputationSettings()) -> "HostReputation":
         """From all rows of ``url`` and the boolean ``is_bad``; those without a host or an outcome are ignored."""
-        per_host = (
-            outcomes.groupBy(host_of(F.col("url")).alias("host"))
-            .agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
-            .where("host != '' AND pages > 0")
-        )
-        counts = checkpointed(per_host.withColumns(_names(F.col("host"), settings)))
-        pages, bad = counts.agg(F.sum("pages"), F.sum("bad")).first()
-        overall_rate = ((bad or 0) + 0.5) / ((pages or 0) + 1)
-
-        posteriors, strengths = {}, {}
-        for parent, level in zip((None, *_LEVELS), _LEVELS):
-            groups = counts.groupBy(F.col(level).alias("name")).agg(
-                F.max(parent or level).alias("parent"), F.sum("pages").alias("pages"), F.sum("bad").alias("bad")
-            )
-            if parent:
-                priors = posteriors[parent].selectExpr("name AS parent", "rate AS prior")
-                groups = groups.join(broadcast_if_small(priors), "parent")
-            else:
-                groups = groups.withColumn("prior", F.lit(overall_rate))
-            strength = strengths[level] = _prior_strength(groups)
-            weight = F.col("pages") + strength
-            rate = (F.col("bad") + strength * F.col("prior")) / weight
-            posteriors[level] = checkpointed(groups.select("name", rate.alias("rate"), weight.alias("weight")))
-        return cls(settings, overall_rate, posteriors, strengths)
+        labelled = outcomes.select(host_of(F.col("url")).alias("host"), "is_bad").dropna().where("host != ''")
+        names = _names(F.col("host"), settings)
+        lineage = [
+            F.struct(F.lit(level).alias("level"), name.alias("name"), parent.alias("parent"))
+            for (level, name), parent in zip(names.items(), [F.lit(""), *names.values()])
+        ]
+        figures = F.count("*").alias("pages"), F.count_if("is_bad").alias("bad")
+        at_each_level = labelled.select("is_bad", F.inline(F.array(*lineage)))
+        counts = checkpointed(at_each_level.groupBy("level", "name", "parent").agg(*figures))
+
+        levels = {row.level: row for row in _dispersion(counts).collect()}
+        top = levels.get(_LEVELS[0])
+        overall_rate = (top.bad + 0.5) / (top.pages + 1) if top else 0.5
+        groups = {level: levels[level].groups if levels else 0 for level in _LEVELS}
+        strengths = {level: _strength(levels[level].correlation if levels else None) for level in _LEVELS}
+        return cls(settings, counts, groups, overall_rate, strengths)
 
     def with_verdicts(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Add ``host``, ``path``, the longest fitting ``rule``, ``bad_rate``, its ``bad_rate_floor``, and ``verdict``.
@@ -107,9 +103,9 @@ class HostReputation:
         """
         host, path, belief = F.col("host"), F.col("path"), unused_name(pages, "_belief")
         judged = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-        judged = judged.withColumn(belief, _belief(F.lit(self.overall_rate), F.lit(self.strengths[_LEVELS[0]])))
+        judged = judged.withColumn(belief, _belief(F.lit(self.overall_rate), F.lit(_MAX_STRENGTH)))
         for level, name in _names(host, self.settings).items():
-            judged = self._refined(judged, belief, level, name)
+            judged = self._updated(judged, belief, level, name)
 
         rate, weight = F.col(belief)["rate"], F.col(belief)["weight"]
         floor = _lower_bound(rate * weight, (1 - rate) * weight, self.settings.confidence)
@@ -119,14 +115,17 @@ class HostReputation:
         results = {"rule": rule["name"], "bad_rate": rate, "bad_rate_floor": floor, "verdict": verdict}
         return judged.withColumns(results).drop(belief)
 
-    def _refined(self, pages: DataFrame, belief: str, level: str, name: Column) -> DataFrame:
-        """Take the posterior of the page's group at a level, or else the belief so far as that level's prior."""
-        key, found = unused_name(pages, "_name"), unused_name(pages, "_posterior")
-        posterior = _belief(F.col("rate"), F.col("weight"))
-        known = self.posteriors[level].select(F.col("name").alias(key), posterior.alias(found))
-        prior = _belief(F.col(belief)["rate"], F.least(F.col(belief)["weight"], F.lit(self.strengths[level])))
-        joined = pages.join(broadcast_if_small(known), name == F.col(key), "left")
-        return joined.withColumn(belief, F.coalesce(found, prior)).drop(key, found)
+    def _updated(self, pages: DataFrame, belief: str, level: str, name: Column) -> DataFrame:
+        """Take the belief so far as the level's prior, never surer than it is itself, and add the group's pages."""
+        key, found = unused_name(pages, "_name"), unused_name(pages, "_counts")
+        known = self.counts.where(F.col("level") == level)
+        known = known.select(F.col("name").alias(key), F.struct("pages", "bad").alias(found))
+        joined = pages.join(hinted_by_size(known, self.groups[level]), name == F.col(key), "left")
+
+        labelled, bad = (F.coalesce(F.col(found)[figure], F.lit(0)) for figure in ("pages", "bad"))
+        strength = F.least(F.col(belief)["weight"], F.lit(self.strengths[level]))
+        posterior = _belief((bad + strength * F.col(belief)["rate"]) / (labelled + strength), labelled + strength)
+        return joined.withColumn(belief, posterior).drop(key, found)
 
 
 def _belief(rate: Column, weight: Column) -> Column:
@@ -146,17 +145,31 @@ def _names(host: Column, settings: ReputationSettings) -> dict[str, Column]:
     return dict(zip(_LEVELS, (last_labels(1), last_labels(2), bare)))
 
 
-def _prior_strength(groups: DataFrame) -> float:
-    """How many pages a prior is worth, by the moments of the beta-binomial distribution.
+def _dispersion(counts: DataFrame) -> DataFrame:
+    """Per level its totals, and the ``correlation`` among the pages of one group by the beta-binomial moments.
 
-    With a correlation ``r`` among the pages of a group, the expected squared standard residual of a group of ``n``
-    pages is ``1 + (n - 1) r``. Large groups are weighted alike, so that one huge host doesn't decide for all.
+    This is the analysis-of-variance estimate, with each group measured against its siblings. It needs only sums per
+    parent, so a suffix with most of all domains gathers nothing.
     """
-    pages, prior = F.col("pages"), F.col("prior")
-    squared_residual = (F.col("bad") - pages * prior) ** 2 / (pages * prior * (1 - prior))
-    weight = 1 / (pages + _MAX_STRENGTH)
-    excess, exposure = F.sum(weight * (squared_residual - 1)), F.sum(weight * (pages - 1))
-    (correlation,) = groups.agg(F.try_divide(excess, exposure)).first()
+    families = counts.groupBy("level", "parent").agg(
+        F.count("*").alias("groups"),
+        F.sum("pages").alias("pages"),
+        F.sum("bad").alias("bad"),
+        F.expr("sum(pow(bad, 2) / pages) AS squared_rates"),
+        F.expr("sum(pow(pages, 2)) AS squared_sizes"),
+    )
+    levels = families.groupBy("level").agg(
+        *[F.sum(name).alias(name) for name in ("groups", "pages", "bad")],
+        F.expr("try_divide(sum(squared_rates - pow(bad, 2) / pages), sum(groups - 1)) AS between"),
+        F.expr("try_divide(sum(bad - squared_rates), sum(pages - groups)) AS within"),
+        F.expr("try_divide(sum(pages - squared_sizes / pages), sum(groups - 1)) AS usual_size"),
+    )
+    between, within, usual_size = map(F.col, ("between", "within", "usual_size"))
+    return levels.withColumn("correlation", F.try_divide(between - within, between + (usual_size - 1) * within))
+
+
+def _strength(correlation: float | None) -> float:
+    """How many pages a prior is worth. Groups that don't differ beyond chance are pooled as far as is allowed."""
     return max(_MIN_STRENGTH, 1 / max(correlation or 0, 1 / (_MAX_STRENGTH + 1)) - 1)
 
 

@@ -67,14 +67,22 @@ def test_evidence_is_shared_from_suffix_to_domain_to_host(spark, as_if_large):
     judged = {row.host: row for row in reputation.with_verdicts(asked).collect()}
     assert {host: row.verdict for host, row in judged.items()} == expected
 
-    domain = reputation.posteriors["domain"].where("name = 'even.test'").first()
-    strength = reputation.strengths["host"]
-    alpha, beta = 21 + strength * domain.rate, 19 + strength * (1 - domain.rate)
+    under_suffix = np.sum([own for host, own in counts.items() if host.endswith(".test")], axis=0)
+    alpha, beta = 200 * reputation.overall_rate, 200 * (1 - reputation.overall_rate)
+    for level, (bad, labelled) in {"suffix": under_suffix, "domain": (21, 40), "host": (21, 40)}.items():
+        shrunk = min(1, reputation.strengths[level] / (alpha + beta))
+        alpha, beta = alpha * shrunk + bad, beta * shrunk + labelled - bad
     assert judged["even.test"].bad_rate == pytest.approx(alpha / (alpha + beta))
     quantile = np.quantile(np.random.default_rng(0).beta(alpha, beta, 200_000), 0.05)
     assert judged["even.test"].bad_rate_floor == pytest.approx(quantile, abs=0.003)
 
 
+def test_prior_strength_is_recovered_from_beta_binomial_hosts(spark):
+    draw = np.random.default_rng(0)
+    counts = {f"h{n}.d{n % 3}.test": (int(draw.binomial(25, draw.beta(3, 7))), 25) for n in range(2000)}
+    assert HostReputation.fit(outcomes(spark, counts)).strengths["host"] == pytest.approx(10, rel=0.2)
+
+
 def test_pages_take_the_labels_of_the_documents_in_their_paths(spark, tmp_path):
     rows = [(1000 + n, f"http://{'spam' if n < 30 else f'site{n % 5}'}.test/en/{n}.html?page=2") for n in range(150)]
     marks = [(n, int(n >= 15), int(15 <= n < 29)) for n in range(150)]
