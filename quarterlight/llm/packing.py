@@ -101,8 +101,8 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, settings: PackingSetting
     streams, schema = shard_count(docs, settings.stream_bytes), arrow_schema(_PIECES)
     arriving = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("arrival"))
     encoded = with_text_columns(arriving, encode, "ids binary, id_bytes byte").drop("text")
-    in_streams = encoded.withColumn("stream", F.pmod("arrival", F.lit(streams)))
-    return in_streams.groupBy("stream").applyInArrow(pack_stream, _PIECES)
+    in_streams = encoded.withColumn("stream", F.pmod("arrival", F.lit(streams)).cast("int"))
+    return in_streams.repartitionById(streams, "stream").groupBy("stream").applyInArrow(pack_stream, _PIECES)
 
 
 def sequences(pieces: DataFrame, capacity: int = PackingSettings.capacity, pad_id: int = 0) -> DataFrame:
