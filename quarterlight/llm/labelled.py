@@ -22,6 +22,15 @@ def one_label_each(labels: DataFrame, label: str) -> DataFrame:
     return agreed.select("doc_id", "label")
 
 
+def drawn_by_lot(rows: DataFrame, lot: Column, count: int) -> DataFrame:
+    """The rows with the lowest lots, which are 64-bit hashes.
+
+    A plain limit would make every task send that many rows to one. Here only lots that have a chance travel.
+    """
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot.cast("double") <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(count)
+
+
 class Sample(NamedTuple):
     """Labelled texts in an order that is random, but the same in every run."""
 
@@ -39,7 +48,7 @@ class SampleBound:
     def draw(self, docs: DataFrame, labels: DataFrame, label: str) -> Sample:
         """The labelled documents with the lowest hashes, whole. The corpus is scanned twice and never shuffled."""
         lot = F.xxhash64("doc_id")
-        drawn = one_label_each(labels, label).orderBy(lot, "doc_id").limit(self.rows)
+        drawn = drawn_by_lot(one_label_each(labels, label), lot, self.rows)
         docs = docs.select("doc_id", "text")
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
         sized = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.sum(size).alias("size"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterlight.llm.arrays import changes, combined, distinct_hashes
 from quarterlight.llm.isolation_forest import IsolationForest
-from quarterlight.llm.labelled import one_label_each
+from quarterlight.llm.labelled import drawn_by_lot, one_label_each
 from quarterlight.llm.tasks import Columns, ship_package, with_text_columns
 from quarterlight.llm.texts import Spans, Texts, byte_class
 
@@ -92,11 +92,11 @@ class QualityRules:
     ) -> "QualityRules":
         """Grow the forest on the documents that pass the fixed rules, and calibrate it on all labelled ones of them.
 
-        The statistics are read twice, so they should be stored. Label 0 marks a bad document.
+        The statistics are read several times, so they should be stored. Label 0 marks a bad document.
         """
         ship_package(statistics.sparkSession)
         passing = statistics.where(~settings.base_failed).select("doc_id", _point().alias("point"))
-        drawn = passing.orderBy(F.xxhash64("doc_id", "point")).limit(settings.trees * settings.documents_per_tree)
+        drawn = drawn_by_lot(passing, F.xxhash64("doc_id", "point"), settings.trees * settings.documents_per_tree)
         points = _matrix(drawn.toArrow()["point"].combine_chunks())
         forest = IsolationForest.fit(points, settings.trees, settings.documents_per_tree)
 
