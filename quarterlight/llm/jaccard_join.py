@@ -19,13 +19,14 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.errors import InvalidInputError
-from quarterlight.llm.arrays import changes, combined, offsets_of, ranges, runs
+from quarterlight.llm.arrays import changes, combined, ranges
 from quarterlight.llm.census import Mentions, shared_mentions, take_census
 from quarterlight.llm.count_rtree import CountRTree, count_vectors, is_similar
 from quarterlight.llm.tasks import SHARD_BYTES, Columns, Shards, per_group, quoted, shuffle_partitions, unused_name
@@ -40,6 +41,7 @@ SETS_PER_BLOCK = 512
 
 _SMALLEST_BLOCK = 96
 _SHINGLES_PER_BLOCK = 500_000
+_WORDS_AT_ONCE = 1 << 16
 
 _PROFILES = "doc_id long, n_shingles long, n_shared long, twin_key binary, shared binary, homes array<long>"
 _FOREST = "twin_key binary, doc_id long, root long, links long"
@@ -194,19 +196,18 @@ def _candidates(
 
 
 def _overlaps(tokens: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact intersection sizes of pairs of consecutive sets."""
+    """The exact intersection sizes of pairs of consecutive sets, from one bit per set and distinct token."""
     overlaps = np.zeros(len(left), np.int64)
     if not len(left) or not len(tokens):
         return overlaps
-    distinct, tokens = np.unique(tokens, return_inverse=True)
-    offsets, holder = offsets_of(lengths), np.full(len(distinct), -1, np.int32)
-    order = left.argsort(kind="stable")
-    for head, count in zip(*runs(changes(left[order]))):
-        pairs = order[head : head + count]
-        own, partners = left[pairs[0]], right[pairs]
-        holder[tokens[offsets[own] : offsets[own + 1]]] = own
-        is_common = holder[tokens[ranges(offsets[partners], lengths[partners])]] == own
-        overlaps[pairs] = np.diff(offsets_of(is_common)[offsets_of(lengths[partners])])
+    columns, distinct = pd.factorize(tokens)
+    words = len(distinct) // 64 + 1
+    bits = np.zeros((len(lengths), words), np.uint64)
+    cells = (np.arange(len(lengths)) * words).repeat(lengths) + (columns >> 6)
+    np.add.at(bits.reshape(-1), cells, np.uint64(1) << (columns & 63).view(np.uint64))
+    step = max(1, _WORDS_AT_ONCE // words)
+    for part in (slice(start, start + step) for start in range(0, len(left), step)):
+        overlaps[part] = np.bitwise_count(bits[left[part]] & bits[right[part]]).sum(axis=1)
     return overlaps
 
 
