@@ -2,17 +2,19 @@
 
 Candidates are words and the stems that several words share. Each is taken to be either neutral, turning up in
 flagged texts no more often than any word does, or a marker, turning up almost only there. Its weight is the
-probability that it is a marker, scaled by how cleanly it marks.
+probability that it is a marker, scaled by how cleanly it marks. Words that are known beforehand start from a
+probability of their own, which the labels then confirm or overrule.
 """
 
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quarterlight.llm.arrays import combined, offsets_of, slices_of_size
+from quarterlight.llm.arrays import changes, combined, offsets_of, slices_of_size
 from quarterlight.llm.folding import folded
 from quarterlight.llm.labelled import Sample, sigmoid
 from quarterlight.llm.tasks import BATCH_BYTES
@@ -39,7 +41,7 @@ class LearnedLexicon(NamedTuple):
     terms: dict[str, float]
     exceptions: list[str]
     held_out_weights: np.ndarray
-    word_counts: np.ndarray
+    lengths: np.ndarray
     labels: np.ndarray
 
 
@@ -48,20 +50,25 @@ class _Candidates(NamedTuple):
 
     names: list[str]
     of_word: np.ndarray
+    weigh: Callable[[np.ndarray, np.ndarray, float], np.ndarray]
 
     def weights(self, word_holders: np.ndarray) -> np.ndarray:
         """Each term's weight and then a 0, given how many clean and how many flagged texts hold each word."""
         clean, flagged = (np.bincount(self.of_word, own, len(self.names) + 1)[:-1] for own in word_holders)
-        return np.append(_weights(clean, flagged, (word_holders[1].sum() + 1) / (word_holders.sum() + 2)), 0)
+        weights = self.weigh(clean, flagged, (word_holders[1].sum() + 1) / (word_holders.sum() + 2))
+        return np.append(np.where(weights >= _MIN_WEIGHT, weights, 0), 0)
 
 
-def learn_lexicon(sample: Sample) -> LearnedLexicon:
-    """From a sample with both labels. Near copies count once, or every rare word of a copied text would mark."""
+def learn_lexicon(sample: Sample, known: Mapping[str, float]) -> LearnedLexicon:
+    """From a sample with both labels, and single words with the probability, between 0 and 1, that they mark.
+
+    Near copies count once, or every rare word of a copied text would mark.
+    """
     vocabulary, texts = _coded(sample.texts)
     originals = _originals(texts)
     texts, labels = [texts[at] for at in originals], sample.labels[originals]
     holders = _holders(texts, labels, len(vocabulary))
-    kinds = _candidates(vocabulary, holders[1].nonzero()[0])
+    kinds = [*_candidates(vocabulary, holders[1].nonzero()[0]), _known_words(vocabulary, known)]
 
     held_out_weights = np.zeros(len(texts))
     for fold in (slice(first, None, _FOLDS) for first in range(_FOLDS)):
@@ -76,7 +83,8 @@ def learn_lexicon(sample: Sample) -> LearnedLexicon:
         terms |= {kind.names[at]: float(weights[at]) for at in weights.nonzero()[0]}
         is_matched |= weights[kind.of_word] > 0
     exceptions = _harmless_pairs(vocabulary, texts, labels, is_matched)
-    return LearnedLexicon(terms, exceptions, held_out_weights, np.array([len(text) for text in texts]), labels)
+    lengths = np.array([np.count_nonzero(changes(_sorted_triples(text))) for text in texts])
+    return LearnedLexicon(terms, exceptions, held_out_weights, lengths, labels)
 
 
 def _coded(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
@@ -90,11 +98,15 @@ def _coded(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     return coded.dictionary, np.split(coded.indices.to_numpy(), offsets_of(np.concatenate(counts))[1:-1])
 
 
+def _sorted_triples(text: np.ndarray) -> np.ndarray:
+    return np.sort(combined(text[:-2], text[1:-1], text[2:]))
+
+
 def _originals(texts: list[np.ndarray]) -> list[int]:
     """The texts of which at most half of a sketch of word triples came up in earlier ones."""
     seen, originals = set(), []
     for at, text in enumerate(texts):
-        sketch = set(np.sort(combined(text[:-2], text[1:-1], text[2:]))[:_SKETCH_SIZE].tolist())
+        sketch = set(_sorted_triples(text)[:_SKETCH_SIZE].tolist())
         if 2 * len(sketch & seen) <= len(sketch):
             originals.append(at)
         seen |= sketch
@@ -114,18 +126,38 @@ def _candidates(vocabulary: pa.Array, flagged_words: np.ndarray) -> list[_Candid
     def candidates(spelt: pa.Array, mark: str, min_words: int) -> _Candidates:
         tally = pc.value_counts(spelt.take(flagged_words))
         names = tally.field("values").filter(tally.field("counts").to_numpy() >= min_words)
-        of_word = pc.index_in(spelt, value_set=names).fill_null(len(names)).to_numpy()
-        return _Candidates([name + mark for name in names.to_pylist()], of_word)
+        return _Candidates([name + mark for name in names.to_pylist()], _indices(spelt, names), _new_weights)
 
     stems = (pc.utf8_slice_codeunits(vocabulary, 0, letters) for letters in _STEM_LETTERS)
     return [candidates(vocabulary, "", 1), *(candidates(spelt, STEM_MARK, _MIN_WORDS_PER_STEM) for spelt in stems)]
 
 
-def _weights(clean: np.ndarray, flagged: np.ndarray, neutral: float) -> np.ndarray:
+def _known_words(vocabulary: pa.Array, known: Mapping[str, float]) -> _Candidates:
+    names, priors = [folded(word).strip() for word in known], np.array([*known.values()])
+    return _Candidates(names, _indices(vocabulary, pa.array(names, vocabulary.type)), partial(_revised_weights, priors))
+
+
+def _indices(spelt: pa.Array, names: pa.Array) -> np.ndarray:
+    return pc.index_in(spelt, value_set=names).fill_null(len(names)).to_numpy()
+
+
+def _evidence(clean: np.ndarray, flagged: np.ndarray, neutral: float) -> np.ndarray:
+    """The log of how much likelier each term's counts are if it is a marker than if it is neutral."""
+    precisions = neutral + (1 - neutral) * np.array(_MARKER_PURITIES)[:, None]
+    by_purity = flagged * np.log(precisions / neutral) + clean * np.log((1 - precisions) / (1 - neutral))
+    return np.logaddexp.reduce(by_purity) - np.log(len(precisions))
+
+
+def _revised_weights(priors: np.ndarray, clean: np.ndarray, flagged: np.ndarray, neutral: float) -> np.ndarray:
+    """The weight of each known word. Being known counts as one flagged text, so an unseen word keeps its prior."""
+    priors = priors.clip(1 / _TERMS_PER_MARKER, 1 - 1 / _TERMS_PER_MARKER)
+    is_marker = sigmoid(_evidence(clean, flagged, neutral) + np.log(priors / (1 - priors)))
+    return is_marker * ((flagged + 1) / (clean + flagged + 1) - neutral) / (1 - neutral)
+
+
+def _new_weights(clean: np.ndarray, flagged: np.ndarray, neutral: float) -> np.ndarray:
     """The weight of each term. The share of markers among the terms is estimated by expectation-maximisation."""
-    total, precisions = (clean + flagged).clip(min=1), neutral + (1 - neutral) * np.array(_MARKER_PURITIES)[:, None]
-    evidence = flagged * np.log(precisions / neutral) + clean * np.log((1 - precisions) / (1 - neutral))
-    evidence = np.logaddexp.reduce(evidence) - np.log(len(precisions))
+    total, evidence = (clean + flagged).clip(min=1), _evidence(clean, flagged, neutral)
     levels, terms_at_level = np.unique(evidence[flagged > 0], return_counts=True)
     # Each candidate also stands for the terms that are as rare, but happen to be in no flagged text.
     all_terms = (1 / (1 - (1 - neutral) ** total[flagged > 0])).sum()
@@ -133,8 +165,7 @@ def _weights(clean: np.ndarray, flagged: np.ndarray, neutral: float) -> np.ndarr
     for _ in range(_ITERATIONS):
         markers = sigmoid(levels + np.log(prior_odds)) @ terms_at_level
         prior_odds = (markers + 1) / (all_terms - markers + _TERMS_PER_MARKER)
-    weights = sigmoid(evidence + np.log(prior_odds)) * (flagged / total - neutral) / (1 - neutral)
-    return np.where(weights >= _MIN_WEIGHT, weights, 0)
+    return sigmoid(evidence + np.log(prior_odds)) * (flagged / total - neutral) / (1 - neutral)
 
 
 def _harmless_pairs(

@@ -2,12 +2,13 @@
 
 A text's *density* is the summed weight of the terms in it, over the square root of its length. Two insults make a
 short text toxic, while a stray one in a long text does not. A term inside an exception phrase does not count.
+Length is counted in distinct word triples, so that a text can't hide its insults behind repeated filler.
 """
 
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import ahocorasick
@@ -16,57 +17,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterlight.llm.folding import folded
+from quarterlight.llm.insults import EXCEPTIONS, INSULTS
 from quarterlight.llm.labelled import Calibration, Sample, SampleBound
 from quarterlight.llm.lexicon import MAX_REPEATS, STEM_MARK, learn_lexicon
 from quarterlight.llm.tasks import Columns, with_text_columns
 from quarterlight.llm.texts import strings
 
-# Harmless English phrases around words that are insults on their own.
-EXCEPTIONS = (
-    "clown fish",
-    "dumb waiter",
-    "garbage collection",
-    "garbage collector",
-    "idiot proof",
-    "jerk chicken",
-    "knee jerk",
-    "pond scum",
-    "soap scum",
-    "trash bag",
-    "trash can",
-)
-
-# Added to every text's number of words, so that the density of the shortest texts stays moderate.
+# Added to every text's length, so that the density of the shortest texts stays moderate.
 _EXTRA_WORDS = 100
 # Without labels, one term of weight 1 is not enough for a score of 0.7, but two are in up to 180 words.
 _UNTRAINED = Calibration(slope=50.0, intercept=-5.1)
+# Such a density is plainly toxic. Higher ones would only flatten a curve that is fitted to few labels.
+_PLAINLY_TOXIC = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Terms with their weights, phrases within which they are harmless, and the curve from density to score.
 
-    A term is one or more whole words; if it ends in ``*``, its last word may go on.
+    A term is one or more whole words; if it ends in ``*``, its last word may go on. The defaults are common
+    English insults and need no labels.
     """
 
-    terms: Mapping[str, float]
+    terms: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Sequence[str] = EXCEPTIONS
     calibration: Calibration = _UNTRAINED
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SampleBound()
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        label: str = "toxic",
+        bound: SampleBound = SampleBound(),
+        known: Mapping[str, float] = INSULTS,
     ) -> "ToxicityModel":
         """Learn from the texts of the documents that ``labels`` marks with 0 or 1, up to the ``bound``."""
-        return cls.fit_sample(bound.draw(docs, labels, label))
+        return cls.fit_sample(bound.draw(docs, labels, label), known)
 
     @classmethod
-    def fit_sample(cls, sample: Sample) -> "ToxicityModel":
-        """Without both labels the lexicon is empty, and nothing is toxic."""
+    def fit_sample(cls, sample: Sample, known: Mapping[str, float] | None = None) -> "ToxicityModel":
+        """Reweigh the ``known`` words and add new terms. Without both labels the known words stay as they are."""
+        known = known or {}
         if sample.labels.all() or not sample.labels.any():
-            return cls({})
-        learned = learn_lexicon(sample)
-        densities = _density(learned.held_out_weights, learned.word_counts)
+            return cls(known)
+        learned = learn_lexicon(sample, known)
+        densities = _density(learned.held_out_weights, learned.lengths).clip(max=_PLAINLY_TOXIC)
         calibration = Calibration.fit(densities, learned.labels, prior=_UNTRAINED)
         return cls(learned.terms, (*EXCEPTIONS, *learned.exceptions), calibration)
 
@@ -83,7 +79,8 @@ class ToxicityModel:
         """The columns of ``with_scores`` for a batch."""
         plain_texts = [folded(text) for text in strings(texts)]
         matches = [self._match_weights(text) for text in plain_texts]
-        densities = _density(np.array([*map(sum, matches)]), np.array([text.count(" ") - 1 for text in plain_texts]))
+        lengths = [_length(text) if weights else 0 for text, weights in zip(plain_texts, matches)]
+        densities = _density(np.array([*map(sum, matches)]), np.array(lengths))
         return {"toxicity_score": self.calibration(densities), "toxic_matches": [*map(len, matches)]}
 
     def _match_weights(self, plain_text: str) -> list[float]:
@@ -110,5 +107,10 @@ class ToxicityModel:
         return automaton
 
 
-def _density(weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    return weights / np.sqrt(word_counts + _EXTRA_WORDS)
+def _length(plain_text: str) -> int:
+    words = plain_text.split()
+    return len(set(zip(words, words[1:], words[2:])))
+
+
+def _density(weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return weights / np.sqrt(lengths + _EXTRA_WORDS)

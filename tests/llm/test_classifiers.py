@@ -6,6 +6,7 @@ import pytest
 
 from quarterlight.llm import queries
 from quarterlight.llm.folding import folded
+from quarterlight.llm.insults import INSULTS
 from quarterlight.llm.labelled import Calibration, Sample, SampleBound, sigmoid
 from quarterlight.llm.quality_classifier import QualityClassifier, dual_coordinate_descent, log_count_ratios
 from quarterlight.llm.toxicity import ToxicityModel
@@ -51,6 +52,28 @@ def test_lexicon_learns_terms_and_exceptions_but_not_the_words_of_a_copied_text(
     assert "village idiot" in model.exceptions
 
 
+def test_repeated_filler_does_not_dilute_insults():
+    model = ToxicityModel({"trash": 1.0, "idiot": 1.0})
+    plain, padded = model.scores(pa.array(["trash idiot", "trash idiot" + " so be it." * 2000]))["toxicity_score"]
+    assert padded == pytest.approx(plain, abs=0.01)
+
+
+@pytest.mark.parametrize("labelled", [0, 8])
+def test_common_insults_count_without_having_been_labelled(labelled):
+    rows, marks = small_corpus()
+    texts = pa.array([text for _, text in rows[:labelled]], pa.string())
+    model = ToxicityModel.fit_sample(Sample(texts, np.array([toxic for *_, toxic in marks[:labelled]], bool)), INSULTS)
+    # Insults and disguises made up for the test.
+    unseen = [f"{prose(7, 30)} {end}" for end in ("you 1mbec1le, you cret!n", "trash can, garbage collection", "")]
+    assert list(model.scores(pa.array(unseen))["toxicity_score"] >= 0.7) == [True, False, False]
+
+
+def test_labels_overrule_the_built_in_insults():
+    clean = [f"{prose(seed, 90)} {'clown' * (seed % 10 == 0)} {prose(seed + 500, 9)}" for seed in range(200, 400)]
+    model = ToxicityModel.fit_sample(Sample(pa.array([*clean, *map(rude, range(40))]), np.arange(240) >= 200), INSULTS)
+    assert "clown" not in model.terms and model.terms["idiot"] > model.terms["cretin"] > 0.5
+
+
 def test_solver_finds_the_widest_margin():
     rows, values = [np.array([0])] * 3, [np.float32([2]), np.float32([-2]), np.float32([9])]
     weights, bias = dual_coordinate_descent(rows, values, np.array([True, False, True]), cost=10, dimensions=1)
