@@ -3,6 +3,10 @@
 Each shard reports its distinct keys once, already counted, so a key in a third of all documents costs one record
 per shard. A bucket sums the reports and answers only for keys that several documents hold.
 
+With very many buckets a shard would have only a record or two for each. Reports then go by way of *relays*: each
+takes one range of keys from one group of shards, sums them, reports the sums, and hands the answers back down. No
+task then writes to or hears from more than a few times the square root of the number of shards.
+
 A key's *home* names the first place that holds it. Consecutive keys of a copied passage have the same home, which
 lets operators route whole passages or documents instead of single keys.
 
@@ -12,21 +16,33 @@ and share a home, which costs a little work and never separates equal keys.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterlight.llm.arrays import changes, distinct_hashes, hash_order, ranges, runs
 from quarterlight.llm.parcels import bucket_of, packed, records_of, unpacked
-from quarterlight.llm.tasks import Columns, Shards, per_group
+from quarterlight.llm.tasks import Columns, Shards, arrow_schema, per_group
 from quarterlight.llm.texts import Texts
 
+# Up to so many buckets, shards report to them without relays.
+DIRECT_BUCKETS = 16_384
+
 _SHARDS_PER_BUCKET = 2
 
-_REPORT = np.dtype([("fingerprint", "<u4"), ("place", "<u2"), ("holders", "<u4"), ("mentions", "<u4")])
-_ANSWER = np.dtype([("index", "<u4"), ("home", "<i8"), ("holders", "<i8"), ("mentions", "<i8")])
+_COUNTS = [("place", "<u2"), ("holders", "<u4"), ("mentions", "<u4")]
+_FIGURES = [("home", "<i8"), ("holders", "<i8"), ("mentions", "<i8")]
+_SHARD_TO_BUCKET = np.dtype([("fingerprint", "<u4"), *_COUNTS])
+_SHARD_TO_RELAY = np.dtype([("fingerprint", "<u8"), *_COUNTS])
+_RELAY_TO_BUCKET = np.dtype([("fingerprint", "<u4"), *_FIGURES])
+_ANSWER = np.dtype([("index", "<u4"), *_FIGURES])
+
+_REPORTS = "bucket int, sender int, first_index long, parcel binary"
+_ANSWERS = "shard int, parcel binary"
 
 
 class Mentions(NamedTuple):
@@ -46,14 +62,53 @@ class SharedMentions(NamedTuple):
     mentions: np.ndarray
 
 
+class _Tally(NamedTuple):
+    """Summed reports: each record's sender, its index there and its key among the ``distinct``, and their figures."""
+
+    senders: np.ndarray
+    indices: np.ndarray
+    keys: np.ndarray
+    distinct: np.ndarray
+    homes: np.ndarray
+    holders: np.ndarray
+    mentions: np.ndarray
+
+    @classmethod
+    def of(cls, reports: pa.Table, layout: np.dtype) -> "_Tally":
+        reports = reports.sort_by("sender")
+        records, lengths = unpacked(reports["parcel"], layout)
+        senders = reports["sender"].to_numpy().repeat(lengths)
+        distinct, keys = distinct_hashes(records["fingerprint"].astype(np.uint64) << _dropped_bits(layout))
+        places = records["home"] if "home" in layout.names else senders.astype(np.int64) << 16 | records["place"]
+        homes = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(homes, keys, places)
+        holders, mentions = np.bincount(keys, records["holders"]), np.bincount(keys, records["mentions"])
+        indices = ranges(reports["first_index"].to_numpy(), lengths)
+        return cls(senders, indices, keys, distinct, homes, holders, mentions)
+
+    def answers(self) -> Columns:
+        """To each sender, the figures of those of its keys that several documents hold."""
+        shared = (self.holders[self.keys] > 1).nonzero()[0]
+        keys, senders = self.keys[shared], self.senders[shared]
+        records = records_of(_ANSWER, self.indices[shared], self.homes[keys], self.holders[keys], self.mentions[keys])
+        firsts, parcels = packed(records, senders)
+        return {"shard": senders[firsts], "parcel": parcels}
+
+
 def take_census(shards: Shards, mentions_in: Callable[[Texts], Mentions]) -> DataFrame:
     """The answers to each ``shard``, which a later visit reads with ``shared_mentions``."""
+
+    def reports(ways: int, layout: np.dtype) -> DataFrame:
+        def report(shard: int, docs: pa.Table) -> Columns:
+            return _report(shard, mentions_in(Texts.of(docs["text"])), ways, layout)
+
+        return shards.visit(report, _REPORTS)
+
     buckets = math.ceil(shards.count / _SHARDS_PER_BUCKET)
-    reports = shards.visit(
-        lambda shard, docs: _report(shard, mentions_in(Texts.of(docs["text"])), buckets),
-        "bucket int, sender int, first_index long, parcel binary",
-    )
-    return per_group(reports.groupBy("bucket"), _answer, "shard int, parcel binary")
+    if buckets <= DIRECT_BUCKETS:
+        return _answered(reports(buckets, _SHARD_TO_BUCKET), _SHARD_TO_BUCKET)
+    ways = math.ceil(math.sqrt(buckets))
+    return _answered_by_relays(reports(ways, _SHARD_TO_RELAY), ways)
 
 
 def shared_mentions(keys: np.ndarray, answers: pa.Table) -> SharedMentions:
@@ -68,32 +123,52 @@ def shared_mentions(keys: np.ndarray, answers: pa.Table) -> SharedMentions:
     return SharedMentions(indices, records["home"][found], records["holders"][found], records["mentions"][found])
 
 
-def _report(shard: int, mentions: Mentions, buckets: int) -> Columns:
+def _answered(reports: DataFrame, layout: np.dtype) -> DataFrame:
+    return per_group(reports.groupBy("bucket"), lambda received: _Tally.of(received, layout).answers(), _ANSWERS)
+
+
+def _answered_by_relays(reports: DataFrame, ways: int) -> DataFrame:
+    """Each of the ``ways`` buckets of the reports is a range of keys, which its relays cut into as many again."""
+    relay = F.expr(f"int(sender div {ways * _SHARDS_PER_BUCKET} * {ways} + bucket)")
+    reports, fields = reports.withColumn("relay", relay), arrow_schema(_ANSWERS)
+
+    def hand_down(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(_in_whole_corpus(_Tally.of(received, _SHARD_TO_RELAY), answers).answers(), fields)
+
+    sums = per_group(reports.groupBy("relay"), partial(_report_sums, ways=ways), _REPORTS)
+    to_relays = _answered(sums, _RELAY_TO_BUCKET).groupBy("shard")
+    return reports.toDF(*reports.columns).groupBy("relay").cogroup(to_relays).applyInArrow(hand_down, _ANSWERS)
+
+
+def _report(shard: int, mentions: Mentions, ways: int, layout: np.dtype) -> Columns:
     order = hash_order(mentions.keys)
     keys = mentions.keys[order]
     heads, counts = runs(changes(keys))
     holders = np.add.reduceat(changes(keys, mentions.rows[order]), heads, dtype=np.int64)
-    keys = keys[heads]
-    destinations = bucket_of(keys, buckets)
-    bits_below_bucket = keys * np.uint64(buckets) >> 32
-    records = records_of(_REPORT, bits_below_bucket, mentions.places[order[heads]], holders, counts)
-    firsts, parcels = packed(records, destinations)
-    return {"bucket": destinations[firsts], "sender": [shard] * len(firsts), "first_index": firsts, "parcel": parcels}
-
-
-def _answer(reports: pa.Table) -> Columns:
-    reports = reports.sort_by("sender")
-    records, lengths = unpacked(reports["parcel"], _REPORT)
-    senders = reports["sender"].to_numpy().repeat(lengths)
-    distinct, keys = distinct_hashes(records["fingerprint"].astype(np.uint64) << 32)
-    holders = np.bincount(keys, records["holders"])
-
-    shared = (holders[keys] > 1).nonzero()[0]
-    indices = ranges(reports["first_index"].to_numpy(), lengths)[shared]
-    keys, senders, records = keys[shared], senders[shared], records[shared]
-    mentions = np.bincount(keys, records["mentions"])
-    homes = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(homes, keys, senders.astype(np.int64) << 16 | records["place"])
-
-    firsts, parcels = packed(records_of(_ANSWER, indices, homes[keys], holders[keys], mentions[keys]), senders)
-    return {"shard": senders[firsts], "parcel": parcels}
+    return _parcelled(shard, keys[heads], (mentions.places[order[heads]], holders, counts), range(ways), layout)
+
+
+def _report_sums(received: pa.Table, ways: int) -> Columns:
+    tally, first = _Tally.of(received, _SHARD_TO_RELAY), received["bucket"][0].as_py() * ways
+    figures, buckets = (tally.homes, tally.holders, tally.mentions), range(first, first + ways)
+    return _parcelled(received["relay"][0].as_py(), tally.distinct, figures, buckets, _RELAY_TO_BUCKET)
+
+
+def _in_whole_corpus(tally: _Tally, answers: pa.Table) -> _Tally:
+    """A relay's tally with the buckets' figures. A key without an answer has one holder, as the relay has counted."""
+    records, _ = unpacked(answers["parcel"], _ANSWER)
+    for figures, field in ((tally.homes, "home"), (tally.holders, "holders"), (tally.mentions, "mentions")):
+        figures[records["index"]] = records[field]
+    return tally
+
+
+def _parcelled(sender: int, keys: np.ndarray, figures: tuple, buckets: range, layout: np.dtype) -> Columns:
+    """The reports of sorted, distinct keys. A fingerprint is the bits of a key below those that choose its bucket."""
+    destinations = buckets.start + bucket_of(keys, len(buckets))
+    fingerprints = keys * np.uint64(len(buckets)) >> _dropped_bits(layout)
+    firsts, parcels = packed(records_of(layout, fingerprints, *figures), destinations)
+    return {"bucket": destinations[firsts], "sender": [sender] * len(firsts), "first_index": firsts, "parcel": parcels}
+
+
+def _dropped_bits(layout: np.dtype) -> int:
+    return 64 - 8 * layout["fingerprint"].itemsize
