@@ -3,25 +3,34 @@
 Every count is exact and taken over all training documents. Each gram length is one scan, in which tasks count
 their own batches before the shuffle; the texts stay where they are.
 
-The model has two parts. The tree has a proven size and is broadcast. The counts of all tokens grow with the corpus
-and stay a table: each shard of the scored documents asks it once for each of its distinct tokens.
+The whole model grows with the corpus and stays in tables, none of which is collected. For each gram length, each
+shard of the scored documents asks them once for each of its distinct grams. Counts and questions are dealt by the
+hash of the whole gram, so a common context gathers in no task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.llm.arrays import changes, distinct_hashes, ranges, runs, slices_of_size
+from quarterlight.llm.arrays import changes, combined, distinct_hashes, hash_order, ranges, runs, slices_of_size
 from quarterlight.llm.parcels import bucket_of, packed, records_of, unpacked
-from quarterlight.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
+from quarterlight.llm.suffix_tree import (
+    Level,
+    Root,
+    Tokens,
+    TreeSettings,
+    states_among,
+    with_inherited,
+    with_probabilities,
+)
 from quarterlight.llm.tasks import (
     SHARD_BYTES,
     Columns,
@@ -30,47 +39,59 @@ from quarterlight.llm.tasks import (
     per_group,
     shard_count,
     ship_package,
+    short_lived_shuffles,
     shuffle_partitions,
 )
 from quarterlight.llm.texts import byte_lengths
-from quarterlight.sources.workspace import checkpointed
+from quarterlight.sources.workspace import staged, written
 
 _SHARDS_PER_BUCKET = 4
 
-_TALLY = np.dtype([("key", "<i8"), ("count", "<u4")])
-_HASH, _COUNT = np.dtype("<u8"), np.dtype("<i8")
+_HASH = np.dtype("<u8")
+_TALLY = np.dtype([("first", _HASH), ("second", _HASH), ("count", "<u4")])
+_OF_GRAM = np.dtype([("weight", "<f8")])
+_OF_TOKEN = np.dtype([("weight", "<f8"), ("count", "<i8")])
 
 _TALLIES = "bucket int, parcel binary"
 _QUESTIONS = "bucket int, sender int, first_index long, parcel binary"
 _ANSWERS = "shard int, first_index long, parcel binary"
+_GAINS = "shard int, gains binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the ``count`` of every training token by its hash, ``key``."""
+    """The root, the ``count`` of every training token by its hash, ``key``, and a level for each length of context."""
 
-    tree: SuffixTree
+    root: Root
     token_counts: DataFrame
+    levels: tuple[Level, ...]
 
     @classmethod
     def fit(
         cls, docs: DataFrame, settings: TreeSettings = TreeSettings(), shard_bytes: int = SHARD_BYTES
     ) -> "LanguageModel":
         """Learn from the whole ``text`` of every row. Without rows, every token is unknown and has probability 1."""
-        context, texts = docs.sparkSession.sparkContext, docs.select(F.col("text").cast("string"))
+        texts = docs.select(F.col("text").cast("string"))
         ship_package(docs.sparkSession)
         buckets = _bucket_count(texts, shard_count(texts, shard_bytes))
         count = partial(_counted, texts, buckets=buckets, batch_bytes=shard_bytes)
 
-        token_counts = checkpointed(count(lambda tokens: tokens.hashes, at_least=1))
-        train_tokens, distinct_tokens = token_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        at_least = settings.frequent_from(train_tokens)
-        frequent = _collected(token_counts.where(F.col("count") >= at_least))
-        tree = SuffixTree(settings, train_tokens, distinct_tokens).with_tokens(*frequent)
-        while len(tree.levels) <= settings.depth and len(tree.levels[-1].keys):
-            tree = tree.grown(*_collected(count(partial(_longer_grams, context.broadcast(tree)), at_least=at_least)))
-        return cls(tree, token_counts)
+        with short_lived_shuffles(docs.sparkSession), ExitStack() as until_next_level:
+            token_counts = written(count(length=1, at_least=1).select("key", "count"))
+            root = Root(*token_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first())
+            frequent = token_counts.where(F.col("count") >= settings.min_count)
+            shorter, levels = frequent.withColumn("probability", root.probabilities(F.col("count"))), []
+            for length in range(2, settings.depth + 2):
+                with ExitStack() as within_level:
+                    with staged(count(length=length, at_least=settings.min_count)) as frequent:
+                        grams = within_level.enter_context(staged(with_inherited(frequent, shorter, settings)))
+                    states = within_level.enter_context(staged(states_among(grams, shorter, settings)))
+                    until_next_level.close()
+                    shorter = until_next_level.enter_context(staged(with_probabilities(grams, states)))
+                    backoffs = written(states.selectExpr("context AS key", "log10(backoff) AS weight"))
+                levels.append(Level(backoffs, written(shorter.select("key", "weight").dropna())))
+        return cls(root, token_counts, tuple(levels))
 
     def scores(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         """For each row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``; no other column is kept.
@@ -78,15 +99,27 @@ class LanguageModel:
         Tokens are the words between ASCII white space, with A to Z lowered, and then an end. ``score`` is the log10
         probability of the whole text, and ``base_score`` that under the root alone. A null or empty text is just
         the end. Repeated rows and rows without an id are each scored.
+
+        Gram lengths are looked up in turn, so that only one's questions lie on disk. ``docs`` is read for each, and
+        must give the same rows every time.
         """
-        shards = Shards.of(docs, shard_bytes)
-        table_shards = self.tree.distinct_tokens * _TALLY.itemsize / shard_bytes
-        buckets = _bucket_count(docs, shards.count + table_shards)
-        questions = shards.visit(partial(_ask, buckets=buckets), _QUESTIONS)
-        bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32).cast("int")
-        table = self.token_counts.withColumn("bucket", bucket).groupBy("bucket")
-        answers = questions.groupBy("bucket").cogroup(table).applyInArrow(_look_up, _ANSWERS)
-        return shards.visit_with(answers, partial(_score, docs.sparkSession.sparkContext.broadcast(self.tree)), _SCORES)
+        shards, mail = Shards.of(docs, shard_bytes), []
+        with short_lived_shuffles(docs.sparkSession):
+            for length in range(2, len(self.levels) + 2):
+                answers = _answers(shards, length, _stacked(self._weights(length)), _OF_GRAM)
+                mail.append(written(shards.visit_with(answers, partial(_gains, length), _GAINS)))
+        tokens = _stacked([self.token_counts.withColumn("weight", F.lit(0.0)), *self._weights(1)]).fillna(0)
+        mail.append(_answers(shards, 1, tokens, _OF_TOKEN))
+        return shards.visit_with(_stacked(mail), partial(_score, self.root), _SCORES)
+
+    def _weights(self, length: int) -> list[DataFrame]:
+        """What grams of one length weigh as successors and as states. A text's end stands in for its beginning."""
+        successors = [level.successors for depth, level in enumerate(self.levels, 1) if depth + 1 == length]
+        return successors + [level.states for depth, level in enumerate(self.levels, 1) if depth == length]
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def _bucket_count(docs: DataFrame, shards: float) -> int:
@@ -94,68 +127,95 @@ def _bucket_count(docs: DataFrame, shards: float) -> int:
     return max(math.ceil(shards / _SHARDS_PER_BUCKET), shuffle_partitions(docs.sparkSession))
 
 
-def _longer_grams(tree: Broadcast, tokens: Tokens) -> np.ndarray:
-    return tree.value.longer_grams(tokens)
-
+def _counted(texts: DataFrame, length: int, at_least: int, buckets: int, batch_bytes: int) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and ``count`` of each gram of a length that the texts hold at least so often.
 
-def _counted(
-    texts: DataFrame, keys_in: Callable[[Tokens], np.ndarray], at_least: int, buckets: int, batch_bytes: int
-) -> DataFrame:
-    """Each ``key`` that the texts hold at least so often, with its ``count``."""
+    A token travels as its hash, and a longer gram as its context and suffix, from which its key follows.
+    """
     tallies = arrow_schema(_TALLIES)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_of_size(byte_lengths(batch["text"]), batch_bytes):
-                keys = np.sort(keys_in(Tokens.of(batch["text"][part])))
-                heads, counts = runs(changes(keys))
-                destinations = (keys[heads] % buckets).astype(np.min_scalar_type(buckets))
-                order = destinations.argsort(kind="stable")
-                firsts, parcels = packed(records_of(_TALLY, keys[heads[order]], counts[order]), destinations[order])
-                yield pa.RecordBatch.from_pydict({"bucket": destinations[order[firsts]], "parcel": parcels}, tallies)
+                grams = Tokens.of(batch["text"][part]).grams(length)
+                order = grams.is_whole.nonzero()[0][hash_order(grams.keys[grams.is_whole])]
+                heads, counts = runs(changes(grams.keys[order]))
+                distinct, first = order[heads], grams.keys if length == 1 else grams.contexts
+                records = records_of(_TALLY, first[distinct], grams.suffixes[distinct], counts)
+                destinations = bucket_of(grams.keys[distinct], buckets)
+                firsts, parcels = packed(records, destinations)
+                yield pa.RecordBatch.from_pydict({"bucket": destinations[firsts], "parcel": parcels}, tallies)
 
     def total(bucket: pa.Table) -> Columns:
         records, _ = unpacked(bucket["parcel"], _TALLY)
-        indices, keys = pd.factorize(records["key"])
-        counts = np.bincount(indices, records["count"]).astype(np.int64)
-        return {"key": keys[counts >= at_least], "count": counts[counts >= at_least]}
-
-    return per_group(texts.mapInArrow(tally, _TALLIES).groupBy("bucket"), total, "key long, count long")
-
-
-def _collected(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of frequent grams, of which there are at most ``1 / min_share``."""
-    rows = frequent.toArrow().sort_by("key")
-    return rows["key"].to_numpy(), rows["count"].to_numpy()
-
-
-def _ask(shard: int, docs: pa.Table, buckets: int) -> Columns:
-    hashes = np.sort(Tokens.of(docs["text"]).hashes.view(_HASH))
+        keys = records["first"] if length == 1 else combined(records["first"], records["second"])
+        order = hash_order(keys)
+        heads, _ = runs(changes(keys[order]))
+        counts = np.add.reduceat(records["count"][order], heads, dtype=np.int64)
+        kept = order[heads[counts >= at_least]]
+        hashes = {"key": keys, "context": records["second" if length == 1 else "first"], "suffix": records["second"]}
+        return {name: own[kept].view(np.int64) for name, own in hashes.items()} | {"count": counts[counts >= at_least]}
+
+    schema = "key long, context long, suffix long, count long"
+    return per_group(texts.mapInArrow(tally, _TALLIES).groupBy("bucket"), total, schema)
+
+
+def _answers(shards: Shards, length: int, table: DataFrame, layout: np.dtype) -> DataFrame:
+    """For each shard, what the table holds about each of its distinct grams of a length."""
+    table_shards = table.count() * (_HASH.itemsize + layout.itemsize) / shards.shard_bytes
+    buckets = _bucket_count(table, shards.count + table_shards)
+    questions = shards.visit(partial(_ask, length, buckets), _QUESTIONS)
+    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32).cast("int")
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        hashes, lengths = unpacked(asked["parcel"], _HASH)
+        indices, keys = pd.factorize(known["key"].to_numpy())
+        sums = [np.bincount(indices, known[name].to_numpy(), len(keys) + 1) for name in layout.names]
+        found = records_of(layout, *sums).take(pd.Index(keys).get_indexer(hashes.view(np.int64)))
+        _, parcels = packed(found, np.arange(len(lengths)).repeat(lengths))
+        answers = [asked["sender"], asked["first_index"], pa.array(parcels, pa.binary())]
+        return pa.table(answers, ["shard", "first_index", "parcel"])
+
+    by_bucket = table.withColumn("bucket", bucket).groupBy("bucket")
+    return questions.groupBy("bucket").cogroup(by_bucket).applyInArrow(look_up, _ANSWERS)
+
+
+def _ask(length: int, buckets: int, shard: int, docs: pa.Table) -> Columns:
+    grams = Tokens.of(docs["text"]).grams(length)
+    hashes = np.sort(grams.keys[grams.is_whole])
     hashes = hashes[changes(hashes)]
     destinations = bucket_of(hashes, buckets)
     firsts, parcels = packed(hashes, destinations)
     return {"bucket": destinations[firsts], "sender": [shard] * len(firsts), "first_index": firsts, "parcel": parcels}
 
 
-def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
-    hashes, lengths = unpacked(questions["parcel"], _HASH)
-    found = pd.Index(known["key"].to_numpy()).get_indexer(hashes.view(np.int64))
-    _, parcels = packed(np.append(known["count"].to_numpy(), 0)[found], np.arange(len(lengths)).repeat(lengths))
-    answers = [questions["sender"], questions["first_index"], pa.array(parcels, pa.binary())]
-    return pa.table(answers, ["shard", "first_index", "parcel"])
+def _per_token(tokens: Tokens, length: int, answers: pa.Table, layout: np.dtype) -> np.ndarray:
+    """The answer about the gram that ends in each token; zeros where there is no such gram."""
+    grams = tokens.grams(length)
+    distinct, indices = distinct_hashes(grams.keys[grams.is_whole])
+    answered, lengths = unpacked(answers["parcel"], layout)
+    ordered, places = np.zeros(len(distinct) + 1, layout), np.full(len(grams.keys), -1)
+    ordered.put(ranges(answers["first_index"].to_numpy(), lengths), answered)
+    places[grams.is_whole] = indices
+    return ordered.take(places)
+
+
+def _gains(length: int, shard: int, docs: pa.Table, answers: pa.Table) -> Columns:
+    """The summed weights of each document's grams of a length, in the shard's order."""
+    tokens = Tokens.of(docs["text"])
+    gains = tokens.total(_per_token(tokens, length, answers, _OF_GRAM)["weight"])
+    return {"shard": [shard], "gains": [gains.tobytes()]}
 
 
-def _score(tree: Broadcast, _shard: int, docs: pa.Table, answers: pa.Table) -> Columns:
+def _score(root: Root, _shard: int, docs: pa.Table, mail: pa.Table) -> Columns:
     tokens = Tokens.of(docs["text"])
-    distinct, indices = distinct_hashes(tokens.hashes.view(_HASH))
-    answered, lengths = unpacked(answers["parcel"], _COUNT)
-    counts = np.empty(len(distinct), np.int64)
-    counts[ranges(answers["first_index"].to_numpy(), lengths)] = answered
-    counts = counts[indices]
+    known = _per_token(tokens, 1, mail.filter(mail["parcel"].is_valid()), _OF_TOKEN)
+    base_score = tokens.total(np.log10(root.probabilities(known["count"])))
+    gains = sum(map(np.frombuffer, sorted(mail["gains"].drop_null().to_pylist())), tokens.total(known["weight"]))
     return {
         "doc_id": docs["doc_id"],
         "n_tokens": np.diff(tokens.offsets),
-        "n_known": tokens.total((counts > 0).astype(np.int64)),
-        "base_score": tokens.total(np.log10(tree.value.root_probabilities(counts))),
-        "score": tokens.total(np.log10(tree.value.probabilities(tokens, counts))),
+        "n_known": tokens.total((known["count"] > 0).astype(np.int64)),
+        "base_score": base_score,
+        "score": base_score + gains,
     }

@@ -41,7 +41,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree learned from four fifths of them, and under its root."""
     docs, held_out = read_spread(spark, folder, "documents"), _held_out(folds=5, remainder=1)
     model = LanguageModel.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.tree.train_tokens).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.root.train_tokens).cast("long").alias("train_tokens")
     return model.scores(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -6,25 +6,38 @@ the rest among all other tokens as its parent does, so every state's distributio
 state only if that distribution diverges enough from the parent's. A token is scored by the longest state that ends
 just before it.
 
-A *gram* is a frequent run of tokens. The tree grows by one gram length at a time, and a run is counted only if both
-runs that are one token shorter are frequent, which loses none.
+A *gram* is a run of tokens, known by a 64-bit hash, its ``key``. Its ``context`` lacks the last token and its
+``suffix`` the first. The tree grows by one gram length at a time, and each level is a pair of tables.
+
+A level holds *weights*: the log10 of the factors by which a state changes its parent's probabilities. Their product
+along a path leads from the root to the longest state, so a text's score is that under the root plus the weights of
+all its grams.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quarterlight.errors import InvalidInputError
-from quarterlight.llm.arrays import offsets_of
+from quarterlight.llm.arrays import combined, offsets_of
 from quarterlight.llm.texts import Texts
 
 END = 0
 
 
+class Grams(NamedTuple):
+    """For each token, the gram of some length that ends in it. It ``is_whole`` if the text reaches back that far."""
+
+    keys: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    is_whole: np.ndarray
+
+
 class Tokens(NamedTuple):
     """The 64-bit hashes of the words of consecutive texts, each closed by ``END``, and where each text starts."""
 
@@ -43,122 +56,86 @@ class Tokens(NamedTuple):
         """For each text, the sum of a number per token."""
         return np.add.reduceat(values, self.offsets[:-1])
 
+    def grams(self, length: int) -> Grams:
+        """A text begins after an ``END``, and no gram reaches further back."""
+        keys, is_whole = self.hashes.view(np.uint64), np.ones(len(self.hashes), bool)
+        contexts = suffixes = np.zeros(len(keys), np.uint64)
+        for shorter in range(1, length):
+            contexts, suffixes, is_whole = np.roll(keys, 1), keys, np.roll(is_whole, 1)
+            is_whole[self.offsets[:-1]] = shorter == 1
+            keys = combined(contexts, suffixes)
+        return Grams(keys, contexts, suffixes, is_whole)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Contexts have up to ``depth`` tokens. A gram is frequent with ``min_count`` and ``min_share`` of all tokens.
+    """Contexts have up to ``depth`` tokens. A gram is frequent with ``min_count``, however large the corpus is.
 
-    The share bounds the tree at ``1 / min_share`` grams per length. A state must gain ``min_divergence`` nats over
-    all its occurrences. ``discount`` is taken off each count, and the parent weighs ``strength`` occurrences.
+    A state must gain ``min_divergence`` nats over all its occurrences. ``discount`` is taken off each count, and the
+    parent weighs ``strength`` occurrences.
     """
 
     depth: int = 3
     min_count: int = 2
-    min_share: float = 5e-7
     min_divergence: float = 2.0
     discount: float = 0.75
     strength: float = 2.0
 
     def __post_init__(self):
-        if self.depth < 0 or self.min_share <= 0 or not 0 < self.discount < self.min_count or self.strength < 0:
+        if self.depth < 0 or not 0 < self.discount < self.min_count or self.strength < 0:
             raise InvalidInputError(f"can't grow a tree with {self}")
 
-    def frequent_from(self, train_tokens: int) -> int:
-        """The lowest count of a frequent gram."""
-        return max(self.min_count, math.ceil(self.min_share * train_tokens))
-
-
-class _Grams(NamedTuple):
-    """The grams of one length: keys, counts, each gram without its first token, and the last token's probability.
-
-    ``is_own`` marks the grams whose context is a state. ``backoff`` scales the parent's probabilities of all other
-    tokens, for each gram of the length before as context; it ends with a 1 for contexts that aren't frequent.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    is_own: np.ndarray
-    backoff: np.ndarray
 
+class Root(NamedTuple):
+    """How many tokens the training texts hold, in all and without repeats."""
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The states of a model. The root's counts of rare tokens are kept elsewhere, as there is no bound on them."""
-
-    settings: TreeSettings
     train_tokens: int
     distinct_tokens: int
-    levels: tuple[_Grams, ...] = ()
 
-    def root_probabilities(self, counts: np.ndarray) -> np.ndarray:
+    def probabilities(self, counts: np.ndarray | Column) -> np.ndarray | Column:
         """Half a count is added to every token, and to one more that stands for all unknown ones."""
         return (counts + 0.5) / (self.train_tokens + 0.5 * (self.distinct_tokens + 1))
 
-    def with_tokens(self, hashes: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with only its root, given the frequent tokens."""
-        unused = np.zeros(0)
-        grams = _Grams(pd.Index(hashes), counts, unused, self.root_probabilities(counts), unused, unused)
-        return replace(self, levels=(grams,))
-
-    def longer_grams(self, tokens: Tokens) -> np.ndarray:
-        """The key of every run of the next length that may be frequent."""
-        symbols, contexts, grams = self._walk(tokens)
-        may_be_frequent = (contexts[-1] >= 0) & (grams[-1] >= 0)
-        return self._key(contexts[-1][may_be_frequent], symbols[may_be_frequent])
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with one more level, given the frequent ones among the ``longer_grams``."""
-        settings, shorter = self.settings, self.levels[-1]
-        contexts, suffixes = np.divmod(keys, len(self.levels[0].keys))
-        if len(self.levels) > 1:
-            suffixes = shorter.keys.get_indexer(self._key(shorter.suffixes[contexts], suffixes))
-        inherited = shorter.probabilities[suffixes]
-        smoothed = counts - settings.discount + settings.strength * inherited
-        own = smoothed / (shorter.counts[contexts] + settings.strength)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(shorter.keys))
-
-        rest = 1 - per_context(own)
-        backoff = rest / (1 - per_context(inherited))
-        divergence = per_context(own * np.log(own / inherited)) + rest * np.log(backoff)
-        is_state = shorter.counts * divergence >= settings.min_divergence
-        is_own, backoff = is_state[contexts], np.append(np.where(is_state, backoff, 1), 1)
-        grams = _Grams(pd.Index(keys), counts, suffixes, np.where(is_own, own, inherited), is_own, backoff)
-        return replace(self, levels=(*self.levels, grams))
-
-    def probabilities(self, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
-        """Each token's probability after the longest state before it, given each token's count in training."""
-        probabilities = self.root_probabilities(counts)
-        _, contexts, grams = self._walk(tokens)
-        for level, context, gram in zip(self.levels[1:], contexts, grams[1:]):
-            probabilities *= level.backoff[context]
-            frequent = (gram >= 0).nonzero()[0]
-            probabilities[frequent] = level.probabilities[gram[frequent]]
-        return probabilities
-
-    def state_counts(self) -> list[int]:
-        """How many contexts of each length, from one token, have passed the divergence test."""
-        return [len(np.unique(level.keys[level.is_own] // len(self.levels[0].keys))) for level in self.levels[1:]]
-
-    def _key(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return contexts * len(self.levels[0].keys) + symbols
-
-    def _walk(self, tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """Per token its symbol and, for each length, the gram just before it and the gram ending in it, or -1.
-
-        A text begins after an ``END``, and no context reaches further back.
-        """
-        symbols = self.levels[0].keys.get_indexer(tokens.hashes)
-        contexts, grams = [], [symbols]
-        for length in range(1, len(self.levels) + 1):
-            context = np.roll(grams[-1], 1)
-            context[tokens.offsets[:-1]] = self.levels[0].keys.get_indexer([END])[0] if length == 1 else -1
-            contexts.append(context)
-            if length < len(self.levels):
-                asked, gram = ((context >= 0) & (grams[-1] >= 0)).nonzero()[0], np.full(len(symbols), -1)
-                gram[asked] = self.levels[length].keys.get_indexer(self._key(context[asked], symbols[asked]))
-                grams.append(gram)
-        return symbols, contexts, grams
+
+class Level(NamedTuple):
+    """The states of one length, and the grams that they form with their frequent successors: ``key``, ``weight``.
+
+    A state's weight applies to whatever token follows it, and a successor's comes on top of that.
+    """
+
+    states: DataFrame
+    successors: DataFrame
+
+
+def with_inherited(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add to frequent grams the parent's probability of the last token, ``inherited``, and the ``smoothed`` count."""
+    parents = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    smoothed = F.col("count") - settings.discount + settings.strength * F.col("inherited")
+    return grams.join(parents, "suffix").select("key", "context", "count", "inherited", smoothed.alias("smoothed"))
+
+
+def states_among(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each ``context`` that passes the divergence test, its ``backoff``, and the ``mass`` that divides its counts."""
+    smoothed, inherited, mass = F.col("smoothed"), F.col("inherited"), F.col("count") + settings.strength
+    sums = grams.groupBy("context").agg(
+        F.sum(smoothed).alias("smoothed"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(smoothed * F.log(smoothed / inherited)).alias("gain"),
+    )
+    rest = 1 - smoothed / mass
+    backoff = rest / (1 - inherited)
+    divergence = (F.col("gain") - smoothed * F.log(mass)) / mass + rest * F.log(backoff)
+    return (
+        sums.join(shorter.select(F.col("key").alias("context"), "count"), "context")
+        .where(F.col("count") * divergence >= settings.min_divergence)
+        .select("context", mass.alias("mass"), backoff.alias("backoff"))
+    )
+
+
+def with_probabilities(grams: DataFrame, states: DataFrame) -> DataFrame:
+    """Each gram's ``key``, ``count``, last token's ``probability`` and, if its context is a state, ``weight``."""
+    own = F.col("smoothed") / F.col("mass")
+    weight = F.log10(own / (F.col("inherited") * F.col("backoff")))
+    return grams.join(states, "context", "left").select(
+        "key", "count", F.coalesce(own, "inherited").alias("probability"), weight.alias("weight")
+    )

@@ -5,7 +5,8 @@ import math
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import resources
 from typing import Any
@@ -28,6 +29,8 @@ SHARD_BYTES = 4 << 20
 # What a row weighs besides its text, so that empty texts fill a shard too.
 _ROW_BYTES = 64
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Mapping[str, Any]
 
 _shipping = threading.Lock()
@@ -116,6 +119,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, and not at some later garbage collection."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+
+
 def shard_of(count: int) -> Column:
     """A shard by id and text together, so that neither copies of a text nor rows without an id gather in one."""
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -33,7 +34,7 @@ def plain_scores(train: list[tuple], rows: list[tuple], settings: TreeSettings)
     @cache
     def state(context: tuple) -> tuple[dict, float]:
         seen, weight = successors[context], successors[context].total()
-        frequent = [token for token in seen if seen[token] >= settings.frequent_from(total)]
+        frequent = [token for token in seen if seen[token] >= settings.min_count]
         parents = {token: probability(context[1:], token) for token in frequent}
         own = {
             token: (seen[token] - settings.discount + settings.strength * parent) / (weight + settings.strength)
@@ -70,7 +71,7 @@ def patterned(seed: int) -> str:
     return " ".join(draw.choice(["go to town", "talk to her", "up to date", prose(seed + at, 2)]) for at in range(40))
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(depth=2, min_share=1e-3, min_divergence=20)])
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(depth=2, min_count=34, min_divergence=20)])
 def test_odd_rows_in_tiny_shards(spark, as_if_large, settings):
     train = [*((seed, patterned(seed)) for seed in range(30)), *ODD_ROWS]
     rows = [*((seed, patterned(seed)) for seed in range(100, 110)), (110, "GO TO nowhere known"), *ODD_ROWS]
@@ -84,16 +85,31 @@ def test_states_sum_to_one_and_use_as_much_context_as_tells(spark):
     model = LanguageModel.fit(documents(spark, train))
     counts = model.token_counts.toPandas().set_index("key")["count"]
     words = [*{word for _, text in train for word in words_of(ascii_lower(text))}, "unknown", END]
+    levels = [[table.toPandas().set_index("key")["weight"] for table in level] for level in model.levels]
 
     def following(context: str) -> dict[str, float]:
         tokens = Tokens.of(pa.array([f"{context} {word}" for word in words]))
-        probabilities = model.tree.probabilities(tokens, counts.reindex(tokens.hashes, fill_value=0).to_numpy())
+        probabilities = model.root.probabilities(counts.reindex(tokens.hashes, fill_value=0).to_numpy())
+        for length, (states, successors) in enumerate(levels, 2):
+            grams = tokens.grams(length)
+            for weights, keys in ((states, grams.contexts), (successors, grams.keys)):
+                probabilities *= 10 ** (weights.reindex(keys.view(np.int64), fill_value=0).to_numpy() * grams.is_whole)
         return dict(zip(words, probabilities[tokens.offsets[:-1] + len(context.split())]))
 
     for context in ("", "to", "go to", "her go to", "never seen"):
         assert sum(following(context).values()) == pytest.approx(1)
     assert following("go to")["town"] > 0.95 and following("unknown to")["town"] < 0.45
-    assert model.tree.state_counts()[2] < len(model.tree.levels[2].keys)
+    triples = Tokens.of(pa.array([text for _, text in train])).grams(3)
+    frequent = sum(count >= 2 for count in Counter(triples.keys[triples.is_whole]).values())
+    assert model.levels[2].states.count() < frequent
+
+
+def test_rare_phrase_is_learned_among_millions_of_tokens(spark):
+    phrase = [(1, "open sesame seed bun"), (2, "open sesame seed bun")]
+    filler = spark.range(4200).selectExpr("id AS doc_id", "repeat('a b ', 500) AS text")
+    model = LanguageModel.fit(filler.union(documents(spark, phrase).select("doc_id", "text")))
+    scored = model.scores(documents(spark, phrase)).first()
+    assert scored.base_score < -25 and scored.score > -6
 
 
 def test_sample_corpus(spark, sample_dir):
