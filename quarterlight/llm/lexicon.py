@@ -21,8 +21,6 @@ from quarterlight.llm.tasks import BATCH_BYTES
 from quarterlight.llm.texts import Texts, byte_lengths, strings
 
 STEM_MARK = "*"
-# A word counts at most so often in a text, so that a stutter of one doubtful word doesn't add up.
-MAX_REPEATS = 3
 
 _STEM_LETTERS = range(4, 9)
 _MIN_WORDS_PER_STEM = 3
@@ -74,8 +72,7 @@ def learn_lexicon(sample: Sample, known: Mapping[str, float]) -> LearnedLexicon:
     for fold in (slice(first, None, _FOLDS) for first in range(_FOLDS)):
         others = holders - _holders(texts[fold], labels[fold], len(vocabulary))
         weights = reduce(np.maximum, (kind.weights(others)[kind.of_word] for kind in kinds))
-        matches = [np.unique(text[weights[text] > 0], return_counts=True) for text in texts[fold]]
-        held_out_weights[fold] = [weights[words] @ counts.clip(max=MAX_REPEATS) for words, counts in matches]
+        held_out_weights[fold] = [weights[text].sum() for text in texts[fold]]
 
     terms, is_matched = {}, np.zeros(len(vocabulary), bool)
     for kind in kinds:

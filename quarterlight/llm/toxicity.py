@@ -1,12 +1,11 @@
 """Toxicity from a weighted lexicon, matched by an Aho-Corasick automaton in folded text.
 
-A text's *density* is the summed weight of the terms in it, over the square root of its length. Two insults make a
+A text's *density* is the summed weight of all matches in it, over the square root of its length. Two insults make a
 short text toxic, while a stray one in a long text does not. A term inside an exception phrase does not count.
 Length is counted in distinct word triples, so that a text can't hide its insults behind repeated filler.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from quarterlight.llm.folding import folded
 from quarterlight.llm.insults import EXCEPTIONS, INSULTS
 from quarterlight.llm.labelled import Calibration, Sample, SampleBound
-from quarterlight.llm.lexicon import MAX_REPEATS, STEM_MARK, learn_lexicon
+from quarterlight.llm.lexicon import STEM_MARK, learn_lexicon
 from quarterlight.llm.tasks import Columns, with_text_columns
 from quarterlight.llm.texts import strings
 
@@ -93,8 +92,7 @@ class ToxicityModel:
                 excused_from = min(excused_from, start)
             elif start < excused_from:
                 heaviest[start] = max(weight, heaviest.get(start, weight))
-        words = Counter((plain_text[at + 2 : plain_text.find(" ", at + 2)], weight) for at, weight in heaviest.items())
-        return [weight for (_, weight), count in words.items() for _ in range(min(count, MAX_REPEATS))]
+        return [*heaviest.values()]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

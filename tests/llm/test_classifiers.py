@@ -8,6 +8,7 @@ from quarterlight.llm import queries
 from quarterlight.llm.folding import folded
 from quarterlight.llm.insults import INSULTS
 from quarterlight.llm.labelled import Calibration, Sample, SampleBound, sigmoid
+from quarterlight.llm.lexicon import learn_lexicon
 from quarterlight.llm.quality_classifier import QualityClassifier, dual_coordinate_descent, log_count_ratios
 from quarterlight.llm.toxicity import ToxicityModel
 from tests.comparing import tuples
@@ -39,7 +40,7 @@ def test_folding_sees_through_disguises(disguised):
 def test_lexicon_matches_words_stems_and_phrases_outside_exceptions():
     model = ToxicityModel({"trash": 1.0, "idiot*": 1.0, "idiot": 0.5, "shut up": 1.0})
     texts = ["trash trash", "trashy", "the trash can", "trash, trash can", "1diots", "idiot", "shut\nup", "trash " * 9]
-    assert model.scores(pa.array(texts))["toxic_matches"] == [2, 0, 0, 1, 1, 1, 1, 3]
+    assert model.scores(pa.array(texts))["toxic_matches"] == [2, 0, 0, 1, 1, 1, 1, 9]
     short, long = model.scores(pa.array(["trash idiot", f"trash idiot {prose(1, 2000)}"]))["toxicity_score"]
     assert short > 0.9 and long < 0.1
 
@@ -52,6 +53,25 @@ def test_lexicon_learns_terms_and_exceptions_but_not_the_words_of_a_copied_text(
     assert "village idiot" in model.exceptions
 
 
+@pytest.mark.parametrize(
+    ("words", "matches", "insults"), [(100_000, 1000, ["idiot", "moron", "cretin"]), (2000, 200, ["idiot"])]
+)
+def test_every_insult_of_a_long_text_counts(words, matches, insults):
+    # Prose and insults made up for the test.
+    passages = [prose(seed, words // matches - 1) for seed in range(matches)]
+    toxic = " ".join(f"{passage} {insults[at % len(insults)]}" for at, passage in enumerate(passages))
+    scores = ToxicityModel().scores(pa.array([toxic, " ".join([*passages, *insults])]))
+    assert scores["toxic_matches"] == [matches, len(insults)]
+    assert scores["toxicity_score"][0] > 0.9 and scores["toxicity_score"][1] < 0.1
+
+
+def test_curve_is_fitted_on_every_match():
+    # Prose and insults made up for the test.
+    texts = [*(prose(seed, 90) for seed in range(200, 400)), *map(rude, range(40)), prose(99, 900) + " idiot" * 50]
+    learned = learn_lexicon(Sample(pa.array(texts), np.arange(241) >= 200), INSULTS)
+    assert learned.held_out_weights[-1] == pytest.approx(50, rel=0.1)
+
+
 def test_repeated_filler_does_not_dilute_insults():
     model = ToxicityModel({"trash": 1.0, "idiot": 1.0})
     plain, padded = model.scores(pa.array(["trash idiot", "trash idiot" + " so be it." * 2000]))["toxicity_score"]
