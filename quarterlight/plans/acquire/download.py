@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 
 from quarterlight.market import EXCHANGES, INSTRUMENT
 from quarterlight.plans.acquire.fetching import fetch_listing, fetch_market_data, fetch_transcripts
-from quarterlight.plans.acquire.planning import request_plan, ticker_universe, unsaved_tickers
-from quarterlight.plans.acquire.saving import save_market_data, save_transcripts, without_downloads
+from quarterlight.plans.acquire.planning import REQUEST, request_plan, ticker_universe, unsaved_tickers
+from quarterlight.plans.acquire.saving import (
+    DOWNLOADS,
+    cut_below,
+    replace_cut_downloads,
+    save_market_data,
+    save_transcripts,
+    without_downloads,
+)
 from quarterlight.sources.store import Store
 from quarterlight.sources.vendor import Vendor
 
@@ -21,13 +28,18 @@ def download(
 ) -> None:
     """Fill the table ``download`` and, if asked, the transcript files. After a stop the same call goes on.
 
-    Tickers that have a download, or a file among the ``saved_files`` of a drop folder, are skipped.
+    Tickers that have a download, or a file among the ``saved_files`` of a drop folder, are skipped. Only their
+    downloads that were cut below the vendor's present limits are asked for again, and replaced.
     """
     listing = fetch_listing(vendor, store, exchanges)
     stocks = ticker_universe(listing).select(INSTRUMENT)
     tickers = without_downloads(stocks if saved_files is None else unsaved_tickers(listing, saved_files), store)
-    fetch_market_data(request_plan(tickers), vendor, store)
+    requests = request_plan(tickers)
+    if DOWNLOADS in store:
+        requests = requests.unionByName(cut_below(vendor.limits, store).join(stocks, INSTRUMENT).select(REQUEST))
+    fetch_market_data(requests, vendor, store)
     save_market_data(tickers, store["api_response"], store, vendor.limits)
+    replace_cut_downloads(store["api_response"], store, vendor.limits)
     if with_transcripts:
         fetch_transcripts(stocks, vendor, store)
         save_transcripts(store["transcript_response"], store)

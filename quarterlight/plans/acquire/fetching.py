@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.errors import VendorError
-from quarterlight.functions.expressions import literal_table
+from quarterlight.functions.expressions import literal_table, with_column_once
 from quarterlight.functions.json_text import array_of_objects
 from quarterlight.market import EXCHANGES
 from quarterlight.operators.ordering import with_positions
 from quarterlight.plans.acquire.planning import CALL, REQUEST, transcript_plan
+from quarterlight.plans.acquire.saving import DOWNLOADS, cut_below, logged_limit
 from quarterlight.sources.schemas import SCHEMAS
 from quarterlight.sources.store import Append, Store
 from quarterlight.sources.vendor import Vendor, send
@@ -50,14 +51,15 @@ def fetch_listing(vendor: Vendor, store: Store, exchanges: Sequence[str] = EXCHA
 
 
 def fetch_market_data(requests: DataFrame, vendor: Vendor, store: Store) -> None:
-    """Send the requests to which the log ``api_response`` has no whole answer, and add the answers to it."""
+    """Send the requests to which the log ``api_response`` has no whole answer, and add the answers to it.
+
+    Each is logged with its ``record_limit``. One that filled a lower limit than the present one is not whole.
+    """
     store.declare({"api_response": SCHEMAS["api_response"]})
-    request = F.struct(*REQUEST).alias("request")
-    whole = (F.col("status_code") == 200) & array_of_objects(F.col("body")).isNotNull()
-    answered = store["api_response"].where(whole).select(request).distinct()
-    pending = requests.select("*", request).join(answered, "request", "left_anti").drop("request")
-    pending = pending.withColumn("record_limit", vendor.limits.of_request())
-    _send_and_log(pending.withColumn("resource", F.expr(_MARKET_DATA_RESOURCE)), REQUEST, vendor, store, "api_response")
+    pending = requests.withColumn("request", F.struct(*REQUEST)).join(_answered(vendor, store), "request", "left_anti")
+    pending = pending.drop("request").withColumn("record_limit", vendor.limits.of_request())
+    pending = pending.withColumn("resource", F.expr(_MARKET_DATA_RESOURCE))
+    _send_and_log(pending, [*REQUEST, "record_limit"], vendor, store, "api_response")
 
 
 def fetch_transcripts(tickers: DataFrame, vendor: Vendor, store: Store) -> None:
@@ -68,6 +70,20 @@ def fetch_transcripts(tickers: DataFrame, vendor: Vendor, store: Store) -> None:
     _send_and_log(pending.withColumn("resource", F.expr(_TRANSCRIPT_RESOURCE)), CALL, vendor, store, log)
 
 
+def _answered(vendor: Vendor, store: Store) -> DataFrame:
+    """Each ``request`` that would bring no more records if it were sent again under the vendor's limits."""
+    log, request = store["api_response"], F.struct(*REQUEST).alias("request")
+    parsed = with_column_once(log.where(F.col("status_code") == 200), "records", array_of_objects(F.col("body")))
+    size = F.size("records")
+    is_short = F.coalesce((size >= logged_limit(log)) & (size < vendor.limits.of_request()), F.lit(False))
+    whole = parsed.where(F.col("records").isNotNull() & ~is_short)
+    answered = whole.groupBy(request).agg(F.max(F.when(size > 0, F.col("response_id"))).alias("latest_id"))
+    if DOWNLOADS in store:
+        cut = cut_below(vendor.limits, store).select(request, F.col("response_id").alias("cut_id"))
+        answered = answered.join(cut, "request", "left").where("cut_id IS NULL OR latest_id > cut_id")
+    return answered.select("request")
+
+
 def _send_and_log(requests: DataFrame, key: list[str], vendor: Vendor, store: Store, log: str) -> None:
     """Requests are numbered before they are sent, so answers get their ids without being shuffled."""
     commit_no = F.expr(f"(request_no - 1) div {REQUESTS_PER_COMMIT}")

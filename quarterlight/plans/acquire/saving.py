@@ -12,7 +12,7 @@ from quarterlight.operators.versions import latest_by_key
 from quarterlight.plans.acquire.planning import CALL, REQUEST, calls_in_range, is_planned_kind
 from quarterlight.plans.load.sheets import target_table
 from quarterlight.sources.delimited import read_csv
-from quarterlight.sources.store import Append, Store, csv_export
+from quarterlight.sources.store import Append, Store, Upsert, csv_export
 from quarterlight.sources.vendor import RecordLimits
 from quarterlight.sources.workspace import checkpointed
 
@@ -33,6 +33,11 @@ def file_stem() -> Column:
     return F.format_string("%s/data/%s/%s/%s", *INSTRUMENT, data_folder(), F.concat_ws("_", "ticker", "period", kind))
 
 
+def logged_limit(responses: DataFrame) -> Column:
+    """The record limit under which an answer was asked for; null where the log doesn't say."""
+    return F.col("record_limit") if "record_limit" in responses.columns else F.lit(None).cast("int")
+
+
 def usable_answers(tickers: DataFrame, responses: DataFrame, limits: RecordLimits) -> DataFrame:
     """Per request of some tickers the latest answer that is a whole, non-empty list of records.
 
@@ -41,6 +46,7 @@ def usable_answers(tickers: DataFrame, responses: DataFrame, limits: RecordLimit
     requested = semi_join(responses.where((F.col("status_code") == 200) & is_planned_kind()), checkpointed(tickers))
     parsed = with_column_once(requested, "records", array_of_objects(F.col("body")))
     usable = parsed.where("size(records) > 0 AND forall(records, record -> record IS NOT NULL)")
+    limit = F.coalesce(logged_limit(responses), limits.of_request())
     return (
         latest_by_key(usable, REQUEST, [F.desc("response_id")])
         .withColumn("field_names", F.expr("array_distinct(flatten(transform(records, record -> map_keys(record))))"))
@@ -50,7 +56,7 @@ def usable_answers(tickers: DataFrame, responses: DataFrame, limits: RecordLimit
             "response_id",
             F.size("records").cast("bigint").alias("record_count"),
             F.size("field_names").alias("field_count"),
-            F.coalesce(F.size("records") >= limits.of_request(), F.lit(False)).alias("is_cut"),
+            F.coalesce(F.size("records") >= limit, F.lit(False)).alias("is_cut"),
             "fetched_at",
             "field_names",
             "records",
@@ -76,6 +82,21 @@ def save_market_data(
     store.commit(Append(DOWNLOADS, answers.sortWithinPartitions("file_stem")))
 
 
+def cut_below(limits: RecordLimits, store: Store) -> DataFrame:
+    """The request and ``response_id`` of each download that was cut at fewer records than the limits allow."""
+    is_short = F.col("is_cut") & (F.col("record_count") < limits.of_request())
+    return store[DOWNLOADS].where(is_short).select(*REQUEST, "response_id")
+
+
+def replace_cut_downloads(responses: DataFrame, store: Store, limits: RecordLimits) -> None:
+    """Put later usable answers in place of the downloads that are cut. Without one, a download stays as it is."""
+    cut = store[DOWNLOADS].where("is_cut")
+    answers = usable_answers(cut.select(INSTRUMENT).distinct(), responses, limits)
+    saved = cut.select("file_stem", F.col("response_id").alias("saved_id"))
+    later = answers.join(saved, "file_stem").where("response_id > saved_id").drop("saved_id")
+    store.commit(Upsert(DOWNLOADS, later, key=["file_stem"]))
+
+
 def downloads_as_sheets(downloads: DataFrame) -> DataFrame:
     """Saved downloads in the form that the import takes, with a column for every field that any record has.
 

@@ -133,6 +133,44 @@ def test_answer_that_fills_its_record_limit_is_flagged(store, limit, is_cut):
     assert tuples(store[DOWNLOADS], "is_cut") == [(is_cut,)] * 2
 
 
+class FiveBars(StandIn):
+    """Has five bars of each security, and sends as many as a request allows."""
+
+    def get(self, request):
+        status, body = super().get(request)
+        if request["resource"].startswith("stock-prices/"):
+            body = json.dumps([{"close": close} for close in range(5)][: int(request["resource"].split("limit=")[1])])
+        return status, body
+
+
+class NoBars(StandIn):
+    def get(self, request):
+        return (200, "[]") if request["resource"].startswith("stock-prices/") else super().get(request)
+
+
+def limited(kind, prices):
+    return kind("https://vendor.invalid", workers=2, attempts=1, pause_seconds=0, limits=RecordLimits(prices))
+
+
+def test_higher_limit_replaces_a_cut_download(store):
+    def after(vendor):
+        download(vendor, store, ["NYSE"])
+        asked = store["api_response"].where("ticker = 'GOOD'").count()
+        return asked, tuples(store[DOWNLOADS].selectExpr("size(records)", "is_cut"))
+
+    assert after(limited(FiveBars, 2)) == (35, [(2, True)] * 2)
+    assert after(limited(FiveBars, 2)) == (35, [(2, True)] * 2)
+    assert after(limited(NoBars, 9)) == (36, [(2, True)] * 2)
+    assert after(limited(FiveBars, 9)) == (37, [(5, False)] * 2)
+
+
+def test_cut_answer_that_was_logged_but_not_saved_is_asked_for_again(spark, store):
+    tickers = spark.createDataFrame([("NYSE", "GOOD")], "exchange_code string, ticker string")
+    fetching.fetch_market_data(request_plan(tickers), limited(FiveBars, 2), store)
+    download(limited(FiveBars, 9), store, ["NYSE"])
+    assert tuples(store[DOWNLOADS], "record_count", "is_cut") == [(5, False)] * 2
+
+
 def test_transcript_file_keeps_all_fields_and_replaces_only_itself(spark, tmp_path):
     def publish(name, *bodies, ticker="A"):
         calls = [response(n, ticker, body, call_year=2020, call_quarter=n) for n, body in enumerate(bodies, start=1)]
