@@ -1,14 +1,8 @@
 """Handing documents to Python tasks in portions of a bounded size, as they lie or dealt into shards."""
 
-import io
 import math
-import threading
-import weakref
-import zipfile
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from importlib import resources
 from typing import Any
 
 import pyarrow as pa
@@ -19,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterlight.llm.arrays import slices_of_size
 from quarterlight.llm.texts import byte_lengths
-from quarterlight.sources import files
-from quarterlight.sources.workspace import new_folder
+from quarterlight.sources.workspace import ship_package
 
 # A task's arrays take some thirty times the bytes of the text that it has in hand.
 BATCH_BYTES = 1 << 20
@@ -29,33 +22,8 @@ SHARD_BYTES = 4 << 20
 # What a row weighs besides its text, so that empty texts fill a shard too.
 _ROW_BYTES = 64
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Columns = Mapping[str, Any]
 
-_shipping = threading.Lock()
-_shipped_to: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application, by way of the shared folder."""
-    with _shipping:
-        if spark.sparkContext in _shipped_to:
-            return
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as zipped:
-            waiting = [("quarterlight", resources.files("quarterlight"))]
-            while waiting:
-                name, entry = waiting.pop()
-                if entry.is_dir():
-                    waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-                elif name.endswith(".py"):
-                    zipped.writestr(name, entry.read_bytes())
-        path = f"{new_folder(spark, 'code')}.zip"
-        files.write_new_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-        _shipped_to.add(spark.sparkContext)
-
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
@@ -119,17 +87,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends, and not at some later garbage collection."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
-
-
 def shard_of(count: int) -> Column:
     """A shard by id and text together, so that neither copies of a text nor rows without an id gather in one."""
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")

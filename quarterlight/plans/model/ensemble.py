@@ -14,6 +14,7 @@ from quarterlight.plans.model.forest import Forest, Grove, fit_forests, training
 from quarterlight.plans.model.learner import ForestModel
 from quarterlight.plans.model.matrix import Matrix
 from quarterlight.plans.model.settings import FEATURES, ForestSettings, ModelSettings
+from quarterlight.plans.model.tree_table import TreeTable
 from quarterlight.session import map_concurrently
 from quarterlight.sources import files
 from quarterlight.sources.workspace import checkpointed
@@ -25,8 +26,8 @@ _DESCRIPTION = "ensemble.json"
 class Ensemble:
     """Both fitted forests, and the fill values and bounds of the rows that they were fitted on."""
 
-    random_forest: Forest
-    extra_trees: Forest
+    random_forest: Forest | TreeTable
+    extra_trees: Forest | TreeTable
     bounds: dict[str, Bounds]
 
     @classmethod
@@ -44,15 +45,20 @@ class Ensemble:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, then a description with weights, feature order, medians and bounds."""
-        forests = [self.random_forest, self.extra_trees]
-        models = {f"{f.settings.name}/{number}": grove.model for f in forests for number, grove in enumerate(f.groves)}
-        map_concurrently(spark, lambda folder: models[folder].save(f"{path}/{folder}"), models)
+
+        def saved(forest: Forest | TreeTable) -> dict:
+            folder, settings = f"{path}/{forest.settings.name}", asdict(forest.settings)
+            if isinstance(forest, TreeTable):
+                forest.trees.write.parquet(folder)
+                return {"settings": settings, "binnings": forest.binnings}
+            groves = forest.groves
+            map_concurrently(spark, lambda number: groves[number].model.save(f"{folder}/{number}"), range(len(groves)))
+            return {"settings": settings, "grids": [grove.grid for grove in groves]}
+
         description = {
             "features": FEATURES,
             "bounds": {name: bounds._asdict() for name, bounds in self.bounds.items()},
-            "forests": [
-                {"settings": asdict(f.settings), "grids": [grove.grid for grove in f.groves]} for f in forests
-            ],
+            "forests": [saved(self.random_forest), saved(self.extra_trees)],
         }
         files.write_new_text(spark, f"{path}/{_DESCRIPTION}", json.dumps(description, indent=2))
 
@@ -64,8 +70,10 @@ class Ensemble:
         if description["features"] != FEATURES:
             raise InvalidInputError(f"the model in {path} was fitted on other features")
 
-        def forest(saved: dict) -> Forest:
+        def forest(saved: dict) -> Forest | TreeTable:
             settings = ForestSettings(**saved["settings"])
+            if "binnings" in saved:
+                return TreeTable.load(spark, f"{path}/{settings.name}", settings, saved["binnings"])
             folders = [f"{path}/{settings.name}/{number}" for number in range(len(saved["grids"]))]
             models = map_concurrently(spark, ForestModel.load, folders)
             return Forest(settings, [Grove(m.getNumTrees, m, grid) for m, grid in zip(models, saved["grids"])])

@@ -6,6 +6,9 @@ broadcast and not with every task, so scoring is a plain projection.
 
 The trees of a forest are independent. It is fitted as several groves, each a distributed MLlib forest over all
 train rows, so that one grove computes while another waits between two levels.
+
+MLlib keeps every node as objects on the driver, and sends all of them to the tasks again for each level. On many
+rows the trees have millions of nodes, so there they grow by the same rules as a ``TreeTable``.
 """
 
 import math
@@ -18,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.plans.model.learner import ForestLearner, ForestModel
-from quarterlight.plans.model.settings import FEATURES, ForestSettings
+from quarterlight.plans.model.settings import FEATURES, MIN_GAIN, ForestSettings
+from quarterlight.plans.model.tree_table import TreeTable, quantile_binning, with_mean_votes
 from quarterlight.session import map_concurrently
 from quarterlight.sources.workspace import checkpointed
 
@@ -27,8 +31,8 @@ GROVES = 8
 # Every task keeps a histogram for every open node, so a task should have enough rows to be worth that.
 TRAIN_ROWS_PER_TASK = 100_000
 
-# A split that gains no more than this would divide a pure node.
-_ROUNDING_ERROR = 1e-12
+# Trees on more train rows than this are kept in a table, and not on the driver.
+MAX_MLLIB_ROWS = 10_000
 
 Grid = Sequence[Sequence[float]]
 
@@ -40,6 +44,8 @@ class TrainingSet:
     rows: DataFrame
     ranges: Sequence[tuple[float, float]]
     tasks: int
+    row_count: int
+    class_weights: Sequence[float]
 
     @property
     def groves_at_once(self) -> int:
@@ -78,32 +84,50 @@ def training_set(train: DataFrame) -> TrainingSet | None:
     if not all(summary.class_rows):
         return None
     total = sum(summary.class_rows)
-    weight = F.lit([total / (2 * rows) for rows in summary.class_rows])[F.col("target_class")]
+    class_weights = [total / (2 * rows) for rows in summary.class_rows]
+    weight = F.lit(class_weights)[F.col("target_class")]
     label = F.col("target_class").cast("double").alias("label")
     weighted = train.select("line_no", *FEATURES, label, weight.alias("weight"))
     tasks = math.ceil(total / TRAIN_ROWS_PER_TASK)
     ordered = weighted.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-    return TrainingSet(checkpointed(ordered), summary.ranges, tasks)
+    return TrainingSet(checkpointed(ordered), summary.ranges, tasks, total, class_weights)
 
 
-def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest]:
+def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest | TreeTable]:
     """Fit the groves of all forests, no more than ``groves_at_once`` at a time."""
+    if train.row_count > MAX_MLLIB_ROWS:
+        return [_fit_table(train, settings) for settings in forests]
     wanted = [(settings, number) for settings in forests for number in range(min(GROVES, settings.trees))]
     spark = train.rows.sparkSession
     groves = map_concurrently(spark, lambda grove: _fit_grove(train, *grove), wanted, train.groves_at_once)
     return [Forest(own, [grove for (of, _), grove in zip(wanted, groves) if of is own]) for own in forests]
 
 
+def _fit_table(train: TrainingSet, settings: ForestSettings) -> TreeTable:
+    """Random thresholds are those that the groves would draw."""
+    if settings.bootstrap:
+        binnings = [quantile_binning(train.rows, train.ranges, settings.bins)]
+    else:
+        chances = [_chance(settings, number) for number in range(min(GROVES, settings.trees))]
+        grids, steps = [_random_grid(train.ranges, settings.bins, own) for own in chances], range(1, settings.bins)
+        binnings = [[[(step - shift) / scale for step in steps if scale] for scale, shift in grid] for grid in grids]
+    return TreeTable.fit(train.rows, train.class_weights, settings, binnings)
+
+
+def _chance(settings: ForestSettings, grove: int) -> random.Random:
+    return random.Random(f"{settings.seed}/{grove}")
+
+
 def _fit_grove(train: TrainingSet, settings: ForestSettings, number: int) -> Grove:
     """A grove takes its seed, and its thresholds if it draws any, from the forest's seed."""
-    chance = random.Random(f"{settings.seed}/{number}")
+    chance = _chance(settings, number)
     grid = None if settings.bootstrap else _random_grid(train.ranges, settings.bins, chance)
     trees = len(range(number, settings.trees, GROVES))
     learner = ForestLearner(
         numTrees=trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=_ROUNDING_ERROR,
+        minInfoGain=MIN_GAIN,
         featureSubsetStrategy="sqrt",
         maxBins=settings.bins,
         bootstrap=settings.bootstrap,
@@ -114,8 +138,10 @@ def _fit_grove(train: TrainingSet, settings: ForestSettings, number: int) -> Gro
     return Grove(trees, learner.fit(train.rows.select(_feature_vector(grid), "label", "weight")), grid)
 
 
-def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest] | Mapping[str, TreeTable]) -> DataFrame:
     """Replace the features by one column per forest: the mean over its trees of the probability of class 1."""
+    if any(isinstance(forest, TreeTable) for forest in forests.values()):
+        return with_mean_votes(rows, forests)
     groves = {(name, at): grove for name, forest in forests.items() for at, grove in enumerate(forest.groves)}
     inputs = {key: f"_{key[0]}_{key[1]}" if grove.grid else "_features" for key, grove in groves.items()}
     prepared = rows.withColumns({inputs[key]: _feature_vector(grove.grid) for key, grove in groves.items()})

@@ -16,6 +16,9 @@ LOW_IS_GOOD = ["total_debt_to_ebitda"]
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# A split that gains no more than this would divide a pure node.
+MIN_GAIN = 1e-12
+
 
 @dataclass(frozen=True)
 class ForestSettings:
