@@ -92,3 +92,10 @@ def test_confusion_matrix(spark, folder, best_feature):
     right = queries.confusion_matrix(spark, folder, SHALLOW).where("target_class = predicted_label").collect()
     assert [cell.class_rows for cell in right] == [255, 255]
     assert np.mean([cell.class_share for cell in right]) >= best_feature["balanced_accuracy"] - 0.05
+
+
+def test_extra_trees(spark, folder):
+    rows = queries.extra_trees(spark, folder, SHALLOW).collect()
+    assert len({row.line_no for row in rows}) == len(rows) == 510
+    low, high = (np.mean([row.predicted_probability for row in rows if row.target_class == own]) for own in (0, 1))
+    assert 0 < low < 0.5 < high < 1
