@@ -99,3 +99,9 @@ def test_extra_trees(spark, folder):
     assert len({row.line_no for row in rows}) == len(rows) == 510
     low, high = (np.mean([row.predicted_probability for row in rows if row.target_class == own]) for own in (0, 1))
     assert 0 < low < 0.5 < high < 1
+
+
+def test_blend(spark, folder):
+    rows = queries.ensemble_predictions(spark, folder, SHALLOW).collect()
+    blends = [0.8 * row.forest_probability + 0.2 * row.extra_trees_probability for row in rows]
+    assert len(rows) == 510 and [row.predicted_probability for row in rows] == pytest.approx(blends, abs=1e-10)
