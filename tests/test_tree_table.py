@@ -105,3 +105,8 @@ def test_blend(spark, folder):
     rows = queries.ensemble_predictions(spark, folder, SHALLOW).collect()
     blends = [0.8 * row.forest_probability + 0.2 * row.extra_trees_probability for row in rows]
     assert len(rows) == 510 and [row.predicted_probability for row in rows] == pytest.approx(blends, abs=1e-10)
+
+
+def test_roc_curve(spark, folder, best_feature):
+    fpr, tpr = zip((0, 0), *tuples(queries.roc_curve(spark, folder, SHALLOW), "fpr", "tpr"))
+    assert len(fpr) == 102 and np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
