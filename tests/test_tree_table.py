@@ -107,6 +107,13 @@ def test_blend(spark, folder):
     assert len(rows) == 510 and [row.predicted_probability for row in rows] == pytest.approx(blends, abs=1e-10)
 
 
+def test_importances(spark, folder):
+    rows = queries.importances(spark, folder, SHALLOW).orderBy("importance_rank").collect()
+    assert rows[0].feature == "earnings_yield_rank"
+    assert [sum(row[column] for row in rows) for column in (1, 2, 3)] == pytest.approx([1, 1, 1])
+    assert [row.importance for row in rows if row.feature == "quick_ratio_rank"] == [0]
+
+
 def test_roc_curve(spark, folder, best_feature):
     fpr, tpr = zip((0, 0), *tuples(queries.roc_curve(spark, folder, SHALLOW), "fpr", "tpr"))
     assert len(fpr) == 102 and np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
