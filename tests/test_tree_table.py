@@ -114,6 +114,12 @@ def test_importances(spark, folder):
     assert [row.importance for row in rows if row.feature == "quick_ratio_rank"] == [0]
 
 
+def test_backtest(spark, folder):
+    (quarter,) = queries.portfolio_backtest(spark, folder, SHALLOW).collect()
+    assert (quarter.candidate_rows, quarter.pick_rows) == (1700, 255)
+    assert quarter.bottom_return < quarter.mean_return < quarter.top_return
+
+
 def test_roc_curve(spark, folder, best_feature):
     fpr, tpr = zip((0, 0), *tuples(queries.roc_curve(spark, folder, SHALLOW), "fpr", "tpr"))
     assert len(fpr) == 102 and np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
