@@ -123,3 +123,9 @@ def test_backtest(spark, folder):
 def test_roc_curve(spark, folder, best_feature):
     fpr, tpr = zip((0, 0), *tuples(queries.roc_curve(spark, folder, SHALLOW), "fpr", "tpr"))
     assert len(fpr) == 102 and np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
+
+
+def test_training_job(spark, folder, best_feature):
+    rows = queries.train_and_evaluate(spark, folder, SHALLOW).collect()
+    assert [row[1:4] for row in rows] == [("trained", 1020, 510)] * 3
+    assert min(row.roc_auc for row in rows) >= best_feature["roc_auc"] - 0.05
