@@ -129,3 +129,12 @@ def test_training_job(spark, folder, best_feature):
     rows = queries.train_and_evaluate(spark, folder, SHALLOW).collect()
     assert [row[1:4] for row in rows] == [("trained", 1020, 510)] * 3
     assert min(row.roc_auc for row in rows) >= best_feature["roc_auc"] - 0.05
+
+
+def test_saved_trees_score_like_the_fitted_ones_and_twins_alike(spark, folder, monkeypatch):
+    fitted, save = [], queries.Ensemble.save
+    monkeypatch.setattr(queries.Ensemble, "save", lambda own, *where: (fitted.append(own), save(own, *where)))
+    scores = dict(tuples(queries.score_new_rows(spark, folder, SHALLOW), "line_no", "predicted_probability"))
+    assert len(scores) == 60 and all(scores[-line_no] == score for line_no, score in scores.items())
+    unsaved = queries.scoring.score_lines(queries._lines(spark, folder).where("year(report_date) > 2020"), fitted[0])
+    assert dict(tuples(unsaved, "line_no", "predicted_probability")) == scores
