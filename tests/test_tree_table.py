@@ -107,6 +107,11 @@ def test_blend(spark, folder):
     assert len(rows) == 510 and [row.predicted_probability for row in rows] == pytest.approx(blends, abs=1e-10)
 
 
+def test_tuning(spark, folder):
+    useful, stumps = tuples(queries.forest_tuning(spark, folder, SHALLOW, [2], [8, 1000]), "min_leaf_rows", "roc_auc")
+    assert useful[1] > 0.7 and stumps == (1000, 0.5)
+
+
 def test_importances(spark, folder):
     rows = queries.importances(spark, folder, SHALLOW).orderBy("importance_rank").collect()
     assert rows[0].feature == "earnings_yield_rank"
