@@ -130,6 +130,11 @@ def test_roc_curve(spark, folder, best_feature):
     assert len(fpr) == 102 and np.trapezoid(tpr, fpr) >= best_feature["roc_auc"] - 0.05
 
 
+def test_walk_forward(spark, folder, best_feature):
+    (year,) = queries.walk_forward(spark, folder, ModelSettings(test_end=SMALL.test_start)).collect()
+    assert min(year.train_rows, year.test_rows) >= 500 and year.roc_auc >= best_feature["roc_auc"] - 0.05
+
+
 def test_training_job(spark, folder, best_feature):
     rows = queries.train_and_evaluate(spark, folder, SHALLOW).collect()
     assert [row[1:4] for row in rows] == [("trained", 1020, 510)] * 3
