@@ -148,3 +148,8 @@ def test_saved_trees_score_like_the_fitted_ones_and_twins_alike(spark, folder, m
     assert len(scores) == 60 and all(scores[-line_no] == score for line_no, score in scores.items())
     unsaved = queries.scoring.score_lines(queries._lines(spark, folder).where("year(report_date) > 2020"), fitted[0])
     assert dict(tuples(unsaved, "line_no", "predicted_probability")) == scores
+
+
+def test_random_forest_is_the_same_on_every_run(spark, folder):
+    first, second = (tuples(queries.random_forest(spark, folder, SHALLOW)) for _ in range(2))
+    assert len(first) == 510 and first == second
