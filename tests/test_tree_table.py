@@ -153,3 +153,10 @@ def test_saved_trees_score_like_the_fitted_ones_and_twins_alike(spark, folder, m
 def test_random_forest_is_the_same_on_every_run(spark, folder):
     first, second = (tuples(queries.random_forest(spark, folder, SHALLOW)) for _ in range(2))
     assert len(first) == 510 and first == second
+
+
+def test_current_picks(spark, store, sample_dir):
+    raw, settings = TableFolder(spark, sample_dir), replace(SHALLOW, min_split_rows=0)
+    picks = end_to_end.pick_stocks(raw, store, "first", 2025, model=settings).collect()
+    assert isinstance(end_to_end.training.latest_ensemble(store).extra_trees, TreeTable)
+    assert any(row.is_pick for row in picks) and all(0 <= row.predicted_probability <= 1 for row in picks)
