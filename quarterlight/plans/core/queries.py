@@ -12,6 +12,7 @@ from quarterlight.plans.core.increments import DEFAULT_CUTOFF, merge_core
 from quarterlight.plans.core.measures import MeasureMap
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS, instruments, measure_facts, version_of
 from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
+from quarterlight.session import with_setting
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
 
@@ -111,8 +112,11 @@ def ratios_yield_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current measures of all statement types as one narrow fact table, stored by statement type."""
     raw = TableFolder(spark, data_dir)
-    facts = measure_facts(raw["raw_statement"], MeasureMap.from_table(raw["measure_map"]))
-    return Store.fresh(spark, "core").put("measure_fact", facts, ["statement_type"])
+    measures = MeasureMap.from_table(raw["measure_map"])
+    facts = measure_facts(raw["raw_statement"], measures)
+    # With a file open for every type, a task need not sort its facts, which are dozens for each statement.
+    with with_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(measures.statement_types) + 1)):
+        return Store.fresh(spark, "core").put("measure_fact", facts, ["statement_type"])
 
 
 def price_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from quarterlight.market import STATEMENT_TYPES
+from quarterlight.plans.core import queries
 from quarterlight.plans.core.build import DIMENSIONS, build_core, parent_of
 from quarterlight.plans.core.increments import DEFAULT_CUTOFF, merge_core, split_by_load_time
 from quarterlight.plans.core.tables import CORE_TABLES
@@ -69,3 +70,12 @@ def test_merge_is_atomic_repeatable_and_equal_to_a_rebuild(raw, built, store):
     assert_same_core(store, built)
     merge_core(new, store)
     assert store.version == version + 1
+
+
+def test_measure_facts_are_written_without_sorting_them(spark, odd_dir):
+    queries.measures_long(spark, odd_dir)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    above_the_facts = plan[: plan.index("Generate")]
+    assert "WriteFiles" in above_the_facts and "Sort" not in above_the_facts
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
