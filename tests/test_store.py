@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quarterlight.errors import ConcurrentWriteError, InvalidInputError, MissingInputError
 from quarterlight.sources.delimited import read_csv, read_large_csv
@@ -154,3 +155,14 @@ def test_staged_table_is_removed_and_nothing_else(spark, rows):
         written = [Path(name.removeprefix("file://")) for name in table.inputFiles()]
         assert all(path.exists() for path in written)
     assert not any(path.exists() for path in written) and Path(neighbour).exists()
+
+
+def test_rewrite_of_large_files_shuffles_only_the_rows_of_its_own_keys(spark, store):
+    rows = spark.range(160_000, numPartitions=2).selectExpr("id div 2 AS owner", "id", "'old' AS value")
+    rows = rows.withColumn("owner", F.nullif("owner", F.lit(9)))
+    store.commit(Append("t", rows, layout=Layout(["owner"], "hash(owner)")))
+    new = spark.createDataFrame([(2, 4, "new")], "owner long, id long, value string")
+    store.commit(Upsert("t", new, key=["owner", "id"], removed=rows.where("id = 7").select("owner", "id")))
+    assert_same_rows(store["t"], rows.where("id NOT IN (4, 7)").union(new))
+    by_file = store["t"].groupBy(F.input_file_name()).agg(F.expr("any(owner IN (2, 3)) AS gathered"), F.count("*"))
+    assert sum(count for _, gathered, count in by_file.collect() if gathered) == 3
