@@ -5,7 +5,7 @@ is at most ``cut``, and else to the node after that. A leaf leads to itself, and
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,20 +17,15 @@ ROOT = np.array([(0, LAST_BIN, True, 0, 0.5)], NODE)
 
 _FEATURES_TRIED = math.ceil(math.sqrt(len(FEATURES)))
 
-# So many rows stay in the processor's cache on their way down a tree.
-_ROWS_AT_ONCE = 16_384
+# So many rows stay in the processor's cache on their way down a tree and into its histograms.
+_ROWS_AT_ONCE = 8_192
 
 
 def leaves_of(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
     """The node that each of some rows of ``bins`` has reached after ``depth`` splits."""
-    features = nodes["feature"].astype(np.intp)
-    # A bin above the cut carries over into the number of the child.
-    steps = (nodes["left"].astype(np.intp) << 8) + (LAST_BIN - nodes["cut"])
-    leaves = np.zeros(len(rows), np.intp)
-    for first in range(0, len(rows), _ROWS_AT_ONCE):
-        starts, reached = rows[first : first + _ROWS_AT_ONCE] * bins.shape[1], leaves[first : first + _ROWS_AT_ONCE]
-        for _ in range(depth):
-            np.right_shift(steps.take(reached) + bins.take(features.take(reached) + starts), 8, out=reached)
+    leaves = np.empty(len(rows), np.intp)
+    for part, _, reached in _routed(nodes, bins, rows, depth):
+        leaves[part] = reached
     return leaves
 
 
@@ -42,17 +37,19 @@ def histograms(
     if settings.bootstrap:
         draws = np.bincount(_chance(settings, tree, 0, block).integers(len(bins), size=len(bins)))
         rows = (draws > 0).nonzero()[0]
-        draws = draws.take(rows).astype(float)
+        draws = draws.astype(np.uint32).take(rows)
     is_open = nodes["is_open"]
     count = int(is_open.sum())
-    slots = np.where(is_open, is_open.cumsum() - 1, count).take(leaves_of(nodes, bins, rows, depth))
-    starts, shape = rows * bins.shape[1], (2, count + 1, settings.bins)
-    cells = (bins.take(starts + len(FEATURES)).astype(np.intp) * (count + 1) + slots) * settings.bins
-    counts = np.empty((_FEATURES_TRIED, 2, count, settings.bins), np.uint32)
-    for place, tried in enumerate(_features_tried(settings, tree, depth, count)):
-        own = cells + bins.take(tried.take(slots, mode="clip") + starts)
-        counts[place] = np.bincount(own, draws, math.prod(shape)).reshape(shape)[:, :count]
-    return counts.ravel()
+    slots = np.where(is_open, is_open.cumsum() - 1, count)
+    tried = _features_tried(settings, tree, depth, count).take(slots, axis=1, mode="clip")
+    first_cells = ((slots[:, None] + [0, count + 1]) * settings.bins).ravel()
+    counts = np.zeros((_FEATURES_TRIED, 2 * (count + 1) * settings.bins), np.uint32)
+    for part, starts, reached in _routed(nodes, bins, rows, depth):
+        cells = _at(first_cells, 2 * reached + _at(bins, starts + len(FEATURES)))
+        times = np.uint32(1) if draws is None else draws[part]
+        for own, features in zip(counts, tried):
+            np.add.at(own, cells + _at(bins, _at(features, reached) + starts), times)
+    return counts.reshape(_FEATURES_TRIED, 2, count + 1, settings.bins)[:, :, :count].ravel()
 
 
 def split(
@@ -94,6 +91,25 @@ def split(
     return grown, np.bincount(features, decrease[chosen], len(FEATURES))
 
 
+def _routed(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple]:
+    """Slices of the rows, each with where its rows start in ``bins`` and the nodes that they reach."""
+    features = nodes["feature"].astype(np.intp)
+    # A bin above the cut carries over into the number of the child.
+    steps = (nodes["left"].astype(np.intp) << 8) + (LAST_BIN - nodes["cut"])
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        part = slice(first, first + _ROWS_AT_ONCE)
+        starts = rows[part] * bins.shape[1]
+        reached = np.zeros(len(starts), np.intp)
+        for _ in range(depth):
+            np.right_shift(_at(steps, reached) + _at(bins, _at(features, reached) + starts), 8, out=reached)
+        yield part, starts, reached
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take`` in its fastest mode, for places that are known to exist."""
+    return values.take(places, mode="wrap")
+
+
 def _features_tried(settings: ForestSettings, tree: int, depth: int, count: int) -> np.ndarray:
     """A column of different features for each open node of a level; every task draws the same."""
     return _chance(settings, tree, 1, depth).random((count, len(FEATURES))).argsort()[:, :_FEATURES_TRIED].T.copy()

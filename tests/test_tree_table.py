@@ -1,5 +1,6 @@
 """Forests that are kept as tables: against MLlib's trees, and in the jobs that use them."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -88,6 +89,17 @@ def test_bootstrap_draws_as_many_rows_as_there_are_and_others_for_each_tree():
     assert drawn[0][0] == drawn[1][0] != drawn[2][0]
 
 
+def test_counting_a_block_takes_less_memory_than_the_block():
+    bins = np.random.default_rng(2).integers(2, size=(400_000, len(FEATURES) + 1), dtype=np.uint8)
+    tracemalloc.start()
+    counts = nodes.histograms(nodes.ROOT, bins, SMALL.extra_trees, 0, 0, 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    tried = nodes._features_tried(SMALL.extra_trees, 0, 0, 1).ravel()
+    expected = [np.bincount(32 * bins[:, -1] + bins[:, feature], minlength=64) for feature in tried]
+    assert counts.tolist() == np.concatenate(expected).tolist() and peak < bins.nbytes
+
+
 def test_confusion_matrix(spark, folder, best_feature):
     right = queries.confusion_matrix(spark, folder, SHALLOW).where("target_class = predicted_label").collect()
     assert [cell.class_rows for cell in right] == [255, 255]
