@@ -2,6 +2,7 @@
 
 All trees grow together, by one query per level. The rows are dealt into blocks and the trees into bundles. A task
 counts one block for one bundle, the counts are shuffled by tree, and their sums over all blocks decide the splits.
+Rows that fill only one block need no such sums, so their trees grow all levels in one query.
 Scoring pairs blocks and bundles in the same way. No tree ever reaches the driver.
 """
 
@@ -72,6 +73,10 @@ class TreeTable:
         binned = _binned(_in_blocks(rows.withColumnRenamed("line_no", "_row"), count), binnings, "label")
         tasks = min(settings.trees, count * spark.sparkContext.defaultParallelism)
         with short_lived_shuffles(spark), staged(binned) as blocks, ExitStack() as until_next_level:
+            if count == 1:
+                roots = cls(settings, binnings, trees)
+                grown = roots._paired_with(blocks, count, partial(_grow, settings, weights), _TREES)
+                return cls(settings, binnings, written(grown))
             for depth in range(settings.max_depth):
                 so_far = cls(settings, binnings, trees)
                 counted = so_far._paired_with(blocks, count, partial(_count, settings, depth), _HISTOGRAMS)
@@ -210,6 +215,18 @@ def _deepen(settings: ForestSettings, weights: Sequence[float], depth: int, reco
         yield {"tree": tree, "nodes": own.tobytes(), "gains": gains}
 
 
+def _grow(settings: ForestSettings, weights: Sequence[float], block: int, bins: np.ndarray, trees: Iterator) -> Records:
+    """The counts of an only block are complete, so a tree is split where it is counted."""
+    for tree, own in trees:
+        gains = np.zeros(len(FEATURES))
+        for depth in range(settings.max_depth):
+            if own["is_open"].any():
+                counts = nodes.histograms(own, bins, settings, tree, block, depth).astype(np.int64)
+                own, gained = nodes.split(own, counts, settings, weights, tree, depth)
+                gains += gained
+        yield {"tree": tree, "nodes": own.tobytes(), "gains": gains}
+
+
 def _counts_of(record: dict) -> np.ndarray:
     small = np.frombuffer(record["small"], np.uint8)
     counts = small.astype(np.int64)

@@ -167,6 +167,16 @@ def test_random_forest_is_the_same_on_every_run(spark, folder):
     assert len(first) == 510 and first == second
 
 
+def test_trees_of_a_single_block_need_no_query_per_level(spark, monkeypatch):
+    stored, staged = [], tree_table.staged
+    monkeypatch.setattr(tree_table, "staged", lambda rows: (stored.append(rows), staged(rows))[1])
+    values = [f"double(id % 8) AS {name}" for name in FEATURES]
+    train = forest.training_set(spark.range(400).selectExpr("id AS line_no", "int(id % 2) AS target_class", *values))
+    (table,) = forest.fit_forests(train, replace(SMALL.random_forest, trees=4, max_depth=8))
+    scored = forest.with_probabilities(train.rows, {"share": table})
+    assert set(tuples(scored, "label", "share")) == {(0, 0), (1, 1)} and len(stored) == 1
+
+
 def test_current_picks(spark, store, sample_dir):
     raw, settings = TableFolder(spark, sample_dir), replace(SHALLOW, min_split_rows=0)
     picks = end_to_end.pick_stocks(raw, store, "first", 2025, model=settings).collect()
