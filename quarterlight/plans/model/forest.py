@@ -13,8 +13,8 @@ rows the trees have millions of nodes, so there they grow by the same rules as a
 
 import math
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -103,6 +103,18 @@ def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest | T
     return [Forest(own, [grove for (of, _), grove in zip(wanted, groves) if of is own]) for own in forests]
 
 
+def fit_to_depths(train: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> Iterator[Forest | TreeTable]:
+    """A forest to score with for each of the depths, one after the other.
+
+    No draw of a ``TreeTable`` depends on how deep it may grow, so the upper levels of the deepest are the others.
+    """
+    wanted = [replace(settings, max_depth=depth) for depth in depths]
+    if train.row_count <= MAX_MLLIB_ROWS:
+        return (fit_forests(train, own)[0] for own in wanted)
+    (deepest,) = fit_forests(train, replace(settings, max_depth=max(depths)))
+    return (replace(deepest, settings=own) for own in wanted)
+
+
 def _fit_table(train: TrainingSet, settings: ForestSettings) -> TreeTable:
     """Random thresholds are those that the groves would draw."""
     if settings.bootstrap:

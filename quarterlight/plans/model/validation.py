@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,17 @@ from quarterlight.functions.expressions import literal_table
 from quarterlight.operators.classifier_metrics import METRICS, predicted_label, score_metrics
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, filled_and_clipped
-from quarterlight.plans.model.forest import TrainingSet, fit_forests, training_set, with_probabilities
+from quarterlight.plans.model.forest import (
+    Forest,
+    TrainingSet,
+    fit_forests,
+    fit_to_depths,
+    training_set,
+    with_probabilities,
+)
 from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
+from quarterlight.plans.model.tree_table import TreeTable
 from quarterlight.sources.store import Store
 from quarterlight.sources.workspace import checkpointed
 
@@ -22,10 +31,14 @@ YEARLY_PREDICTIONS = "walk_forward_prediction"
 
 def forest_predictions(train: TrainingSet | None, test: DataFrame, forest: ForestSettings) -> DataFrame:
     """Fit one forest and predict the test rows with it. Without a training set there are no rows."""
-    if train is None:
+    return _predictions(test, train and fit_forests(train, forest)[0])
+
+
+def _predictions(test: DataFrame, forest: Forest | TreeTable | None) -> DataFrame:
+    if forest is None:
         scored = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
     else:
-        scored = with_probabilities(test, {"probability": fit_forests(train, forest)[0]})
+        scored = with_probabilities(test, {"probability": forest})
     # Computed at once, so that the forest can be freed before the next one is fitted.
     scored = checkpointed(scored.select("line_no", "target_class", "probability"))
     label = predicted_label(F.col("probability")).alias("predicted_label")
@@ -81,13 +94,13 @@ def tune_forest(
     matrix = prepare(tails, held_out)
     train = training_set(matrix.train)
     candidates = [(depth, leaf) for depth in sorted(depths) for leaf in sorted(leaf_sizes, reverse=True)]
+    scored = {}
+    for leaf in leaf_sizes:
+        own = replace(settings.random_forest, min_leaf_rows=leaf)
+        forests = fit_to_depths(train, own, depths) if train else [None] * len(depths)
+        scored.update(zip([(depth, leaf) for depth in depths], map(partial(_predictions, matrix.test), forests)))
 
-    def predict(number: int) -> DataFrame:
-        depth, leaf = candidates[number]
-        forest = replace(settings.random_forest, max_depth=depth, min_leaf_rows=leaf)
-        return forest_predictions(train, matrix.test, forest).withColumn("candidate", F.lit(number))
-
-    predictions = union_all(map(predict, range(len(candidates))))
+    predictions = union_all(scored[own].withColumn("candidate", F.lit(number)) for number, own in enumerate(candidates))
     areas = {row.candidate: row.roc_auc for row in _metrics(predictions, ["candidate"]).collect()}
     best = max(sorted(areas), key=areas.get, default=None)
     sizes = split_sizes(matrix.rows)

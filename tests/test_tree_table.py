@@ -124,6 +124,14 @@ def test_tuning(spark, folder):
     assert useful[1] > 0.7 and stumps == (1000, 0.5)
 
 
+def test_tuning_grows_one_forest_for_all_depths_of_a_leaf_size(spark, folder, monkeypatch):
+    grown, fit = [], forest._fit_table
+    monkeypatch.setattr(forest, "_fit_table", lambda train, own: (grown.append(own.max_depth), fit(train, own))[1])
+    shallow, deep = tuples(queries.forest_tuning(spark, folder, SHALLOW, [2, 4], [8]), "max_depth", "roc_auc")
+    assert grown == [4] and shallow[1] != deep[1]
+    assert tuples(queries.forest_tuning(spark, folder, SHALLOW, [2], [8]), "max_depth", "roc_auc") == [shallow]
+
+
 def test_importances(spark, folder):
     rows = queries.importances(spark, folder, SHALLOW).orderBy("importance_rank").collect()
     assert rows[0].feature == "earnings_yield_rank"
