@@ -1,8 +1,7 @@
 """Exact ranks and running totals by a value, within groups of any size and with any number of ties.
 
-A window over a whole group would send it to one task. Instead the rows are sorted across tasks and cut into pieces
-of ``ROWS_PER_PIECE`` consecutive rows, right through any ties. A window runs within each piece. What the other
-pieces add, including the ties that run across a cut, follows from one summary row per piece and group.
+A window over a whole group would send it to one task. Instead a group is cut into pieces of consecutive values, and
+a window runs within each piece. What the other pieces add follows from one summary row per piece and group.
 
 The plan is the same for any number of pieces.
 """
@@ -12,51 +11,57 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlight.operators.joins import broadcast_if_small
+from quarterlight.operators.joins import broadcast_if_small, hinted_by_size
 from quarterlight.sources.workspace import checkpointed
 
 ROWS_PER_PIECE = 100_000
 
+# Cuts at random rows leave uneven pieces. With this many in ROWS_PER_PIECE rows, hardly any piece is larger.
+_CUTS_PER_PIECE = 10
+
+# The steps of a binary search through a million cuts of one group.
+_STRIDES = [1 << power for power in reversed(range(20))]
+
 
 def with_ranks(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add the group's ``rows_below`` the value, its ``rows_up_to`` and including it, and all its ``group_rows``.
 
-    Groups and values must not be null. ``row_id`` must tell the rows of a group apart.
+    Groups and values must not be null. ``row_id`` must tell the rows of a group apart. The rows are read three times
+    and must be the same each time, but they are shuffled only once and never stored.
+
+    Groups are cut at the values of some rows, chosen by hash. That decides how the work is shared, not the ranks.
+    A frequent value becomes a cut, and rows that tie with a cut need no order, so they are dealt out singly.
     """
-    in_piece = Window.partitionBy("_piece", *group).orderBy(value)
-    figures = {"_below": F.rank().over(in_piece) - 1, "_up_to": F.count("*").over(in_piece)}
-    pieces = _in_pieces(rows, [*group, value, row_id], figures)
-
-    summaries = pieces.groupBy("_piece", *group).agg(
-        F.count("*").alias("_rows"),
-        F.min(value).alias("_lowest"),
-        F.min("_up_to").alias("_at_lowest"),
-        F.max(value).alias("_highest"),
-        F.max("_below").alias("_below_highest"),
+    keys, keyed = (list(group), rows) if group else (["_all"], rows.withColumn("_all", F.lit(0)))
+    chosen = keyed.where(F.pmod(F.xxhash64(row_id), F.lit(ROWS_PER_PIECE)) < _CUTS_PER_PIECE)
+    cuts = chosen.select(*keys, value).distinct().groupBy(keys).agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
+    at_cut = F.col(value) == F.get("_cuts", "_cut")
+    summaries = (
+        _with_cut(keyed, cuts, keys, value, "left")
+        .groupBy(*keys, "_cut")
+        .agg(F.min(value).alias("_lowest"), F.count("*").alias("_rows"), F.count_if(at_cut).alias("_ties"))
     )
-    whole = Window.partitionBy(*group or [F.lit(0)])
-    in_order = whole.orderBy("_piece")
-    # Ties end in the last piece that starts with their value, and begin in the first that ends with it.
-    ties_end = F.max(F.col("_before") + F.col("_at_lowest")).over(Window.partitionBy(*group, "_lowest"))
-    ties_begin = F.min(F.col("_before") + F.col("_below_highest")).over(Window.partitionBy(*group, "_highest"))
-    runs_on = F.lead("_lowest").over(in_order) == F.col("_highest")
-    runs_back = F.lag("_highest").over(in_order) == F.col("_lowest")
-    offsets = (
-        summaries.withColumn("_before", F.sum("_rows").over(in_order) - F.col("_rows"))
-        .withColumns({"_ties_end": ties_end, "_ties_begin": ties_begin, "group_rows": F.sum("_rows").over(whole)})
-        .withColumn("_highest_up_to", F.when(runs_on, F.lead("_ties_end").over(in_order)))
-        .withColumn("_lowest_below", F.when(runs_back, F.lag("_ties_begin").over(in_order)))
+    before = F.sum("_rows").over(Window.partitionBy(keys).orderBy("_cut")) - F.col("_rows")
+    in_order = F.sort_array(F.collect_list(F.struct("_before", "_lowest", "_ties", "_piece")))
+    pieces = (
+        summaries.withColumn("_before", before)
+        .withColumn("_piece", F.monotonically_increasing_id())
+        .groupBy(keys)
+        .agg(in_order.alias("_pieces"), F.sum("_rows").alias("_group_rows"))
+        .withColumn("_cuts", F.col("_pieces._lowest"))
     )
 
-    def overall(edge: str, across_cuts: str, within_piece: str) -> Column:
-        at_edge = F.when(F.col(value) == F.col(edge), F.col(across_cuts))
-        return F.coalesce(at_edge, F.col("_before") + F.col(within_piece))
-
-    return pieces.join(broadcast_if_small(checkpointed(offsets)), ["_piece", *group]).select(
+    placed = _with_cut(keyed, pieces, keys, value, "inner").withColumn("_own", F.get("_pieces", "_cut"))
+    is_tied = (F.col("_ties") > 0) & (F.col(value) == F.col("_lowest"))
+    placed = placed.select(*rows.columns, "_group_rows", "_own.*").withColumn("_tie", F.when(is_tied, F.hash(row_id)))
+    in_piece, past_ties = Window.partitionBy("_piece", "_tie").orderBy(value), F.col("_before") + F.col("_ties")
+    return placed.select(
         *rows.columns,
-        overall("_lowest", "_lowest_below", "_below").alias("rows_below"),
-        overall("_highest", "_highest_up_to", "_up_to").alias("rows_up_to"),
-        "group_rows",
+        F.when(F.isnull("_tie"), past_ties + F.rank().over(in_piece) - 1)
+        .otherwise(F.col("_before"))
+        .alias("rows_below"),
+        (past_ties + F.when(F.isnull("_tie"), F.count("*").over(in_piece)).otherwise(0)).alias("rows_up_to"),
+        F.col("_group_rows").alias("group_rows"),
     )
 
 
@@ -68,7 +73,7 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], value: str, amoun
     """
     in_piece = Window.partitionBy("_piece", *group).orderBy(value)
     figures = {f"{name}_up_to": F.sum(name).over(in_piece) for name in amounts}
-    pieces = _in_pieces(rows, [*group, value], figures, may_tie=True)
+    pieces = _in_pieces(rows, [*group, value], figures)
 
     whole = Window.partitionBy(*group or [F.lit(0)])
     sums = pieces.groupBy("_piece", *group).agg(*[F.sum(name).alias(name) for name in amounts])
@@ -85,9 +90,20 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], value: str, amoun
     )
 
 
-def _in_pieces(rows: DataFrame, key: Sequence[str], figures: Mapping[str, Column], may_tie: bool = False) -> DataFrame:
+def _with_cut(rows: DataFrame, groups: DataFrame, keys: list[str], value: str, how: str) -> DataFrame:
+    """Add the columns of each row's group, and as ``_cut`` the last place in its ``_cuts`` up to the value, or -1."""
+    groups = checkpointed(groups)
+    (cuts,) = groups.agg(F.sum(F.size("_cuts"))).first()
+    searched = rows.join(hinted_by_size(groups, cuts or 0), keys, how).withColumn("_cut", F.lit(-1))
+    # One projection per step keeps the search in generated code, where the cuts aren't copied for each row.
+    for stride in _STRIDES:
+        step = f"_cut + if(get(_cuts, _cut + {stride}) <= `{value}`, {stride}, 0)"
+        searched = searched.withColumn("_cut", F.expr(step))
+    return searched
+
+
+def _in_pieces(rows: DataFrame, key: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
     """Add each row's ``_piece`` and its figures there. Cuts differ from run to run, so a checkpoint fixes them."""
     numbered = rows.orderBy(*key).withColumn("_piece", F.expr(f"monotonically_increasing_id() div {ROWS_PER_PIECE}"))
-    if may_tie:
-        numbered = numbered.withColumn("_piece", F.min("_piece").over(Window.partitionBy(*key)))
+    numbered = numbered.withColumn("_piece", F.min("_piece").over(Window.partitionBy(*key)))
     return checkpointed(numbered.withColumns(figures))

@@ -10,6 +10,7 @@ from quarterlight.plans.model.lines import feature_cells, feature_name
 from quarterlight.plans.model.ranks import COHORT, ranked_cells
 from quarterlight.plans.model.settings import FEATURES, RANK_FEATURES
 from quarterlight.sources.schemas import RANK_INPUTS
+from quarterlight.sources.workspace import checkpointed
 
 
 def baseline_metrics(test: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def rank_correlations(lines: DataFrame) -> DataFrame:
     pairs = feature_cells(lines, ["line_no", "entry_quarter", "target_return"], RANK_INPUTS).where("value IS NOT NULL")
     centred = F.expr("double(rows_below + rows_up_to - group_rows)")
     by_value = with_ranks(pairs, COHORT, "value", "line_no")
-    by_value = by_value.select(*COHORT, "line_no", "target_return", centred.alias("x"))
+    by_value = checkpointed(by_value.select(*COHORT, "line_no", "target_return", centred.alias("x")))
     correlations = (
         with_ranks(by_value, COHORT, "target_return", "line_no")
         .withColumn("y", centred)

@@ -30,7 +30,7 @@ _TEN_DECIMALS = 1e10
 
 
 def ranked_cells(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line and rank input that has a value, with its ``rank``. The lines are read twice."""
+    """One row per line and rank input that has a value, with its ``rank``. The lines are read three times."""
     cells = feature_cells(lines, ["line_no", "entry_quarter", *keep], RANK_INPUTS).where("value IS NOT NULL")
     is_reversed = F.col("feature_no").isin([RANK_INPUTS.index(name) for name in LOW_IS_GOOD])
     rank = _rank(F.col("rows_up_to"), F.col("group_rows"), is_reversed)

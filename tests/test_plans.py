@@ -139,6 +139,14 @@ def test_ranking_plan_does_not_grow_with_the_number_of_pieces(one_hot_group, mon
     assert plan_size(2) == plan_size(100_000)
 
 
+def test_ranking_stores_only_summaries_and_shuffles_the_rows_once(one_hot_group):
+    with materialised_frames() as frames:
+        ranked = ranking.with_ranks(one_hot_group, ["name"], "value", "id")
+    assert max(frame.count() for frame in frames) == 1
+    assert len(re.findall(r"\bExchange", plan_of(ranked))) == 1
+    assert tuples(ranked.where("value = 7").select("rows_below", "rows_up_to").distinct()) == [(1, 36_001)]
+
+
 def test_only_a_table_of_few_row_groups_is_dealt_out(spark, sample_dir, tmp_path):
     single_file = TableFolder(spark, sample_dir)
     single_file["sheet_file"].repartition(40).write.parquet(str(tmp_path / "sheet_file.parquet"))
