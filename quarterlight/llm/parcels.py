@@ -21,13 +21,13 @@ def records_of(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays(fields, dtype=layout).view(np.ndarray)
 
 
-def packed(records: np.ndarray, destinations: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+def packed(records: np.ndarray, destinations: np.ndarray, level: int = 1) -> tuple[np.ndarray, list[bytes]]:
     """One parcel for each run of equal destinations, and before them the index of each parcel's first record.
 
     Bytes are stored by their place in the record, so the unused high bytes of small numbers cost nothing.
     """
     planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=level).compress
     heads, lengths = runs(changes(destinations))
     return heads, [compress(planes[:, head : head + length].tobytes()) for head, length in zip(heads, lengths)]
 

@@ -28,6 +28,9 @@ from quarterlight.llm.texts import Texts
 
 END = 0
 
+# So many hashes stay in the processor's cache while they are combined.
+_TOKENS_AT_ONCE = 16_384
+
 
 class Grams(NamedTuple):
     """For each token, the gram of some length that ends in it. It ``is_whole`` if the text reaches back that far."""
@@ -63,7 +66,10 @@ class Tokens(NamedTuple):
         for shorter in range(1, length):
             contexts, suffixes, is_whole = np.roll(keys, 1), keys, np.roll(is_whole, 1)
             is_whole[self.offsets[:-1]] = shorter == 1
-            keys = combined(contexts, suffixes)
+            keys = np.empty_like(keys)
+            for first in range(0, len(keys), _TOKENS_AT_ONCE):
+                part = slice(first, first + _TOKENS_AT_ONCE)
+                keys[part] = combined(contexts[part], suffixes[part])
         return Grams(keys, contexts, suffixes, is_whole)
 
 
@@ -107,24 +113,23 @@ class Level(NamedTuple):
     successors: DataFrame
 
 
-def with_inherited(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add to frequent grams the parent's probability of the last token, ``inherited``, and the ``smoothed`` count."""
+def with_inherited(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add to frequent grams the parent's probability of the last token, ``inherited``."""
     parents = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
-    smoothed = F.col("count") - settings.discount + settings.strength * F.col("inherited")
-    return grams.join(parents, "suffix").select("key", "context", "count", "inherited", smoothed.alias("smoothed"))
+    return grams.join(parents, "suffix").select("key", "context", "count", "inherited")
 
 
 def states_among(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each ``context`` that passes the divergence test, its ``backoff``, and the ``mass`` that divides its counts."""
-    smoothed, inherited, mass = F.col("smoothed"), F.col("inherited"), F.col("count") + settings.strength
+    smoothed, inherited, mass = _smoothed(settings), F.col("inherited"), F.col("count") + settings.strength
     sums = grams.groupBy("context").agg(
         F.sum(smoothed).alias("smoothed"),
         F.sum(inherited).alias("inherited"),
         F.sum(smoothed * F.log(smoothed / inherited)).alias("gain"),
     )
-    rest = 1 - smoothed / mass
+    rest = 1 - F.col("smoothed") / mass
     backoff = rest / (1 - inherited)
-    divergence = (F.col("gain") - smoothed * F.log(mass)) / mass + rest * F.log(backoff)
+    divergence = (F.col("gain") - F.col("smoothed") * F.log(mass)) / mass + rest * F.log(backoff)
     return (
         sums.join(shorter.select(F.col("key").alias("context"), "count"), "context")
         .where(F.col("count") * divergence >= settings.min_divergence)
@@ -132,10 +137,15 @@ def states_among(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -
     )
 
 
-def with_probabilities(grams: DataFrame, states: DataFrame) -> DataFrame:
+def with_probabilities(grams: DataFrame, states: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each gram's ``key``, ``count``, last token's ``probability`` and, if its context is a state, ``weight``."""
-    own = F.col("smoothed") / F.col("mass")
+    own = _smoothed(settings) / F.col("mass")
     weight = F.log10(own / (F.col("inherited") * F.col("backoff")))
     return grams.join(states, "context", "left").select(
         "key", "count", F.coalesce(own, "inherited").alias("probability"), weight.alias("weight")
     )
+
+
+def _smoothed(settings: TreeSettings) -> Column:
+    """A gram's count after the discount, plus what its parent adds."""
+    return F.col("count") - settings.discount + settings.strength * F.col("inherited")

@@ -9,11 +9,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from quarterlight.llm import queries
+from quarterlight.llm import language_model, queries
 from quarterlight.llm.language_model import LanguageModel
 from quarterlight.llm.suffix_tree import Tokens, TreeSettings
 from quarterlight.llm.tables import read_table
+from quarterlight.llm.token_shards import TokenShards
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, with_clashing_columns, words_of
 
@@ -112,6 +114,21 @@ def test_rare_phrase_is_learned_among_millions_of_tokens(spark):
     assert scored.base_score < -25 and scored.score > -6
 
 
+def test_texts_are_read_once_to_learn_and_once_to_score(spark):
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda text: (reads.add(1), text)[1])
+    docs = documents(spark, [(seed, patterned(seed)) for seed in range(5)]).withColumn("text", noted("text"))
+    assert len(LanguageModel.fit(docs, TreeSettings(depth=1)).scores(docs).collect()) == 5
+    assert reads.value == 10
+
+
+def test_rare_gram_costs_the_shuffle_no_more_than_its_key(spark):
+    docs = documents(spark, [(1, " ".join(map(str, range(50_000))))])
+    with TokenShards.of(docs, 1 << 20) as shards:
+        sizes = language_model._tallies(shards, 4).agg(F.sum(F.length("parcel"))).collect()
+    assert sum(size for _, size in sizes) <= 8 * 50_000
+
+
 def test_sample_corpus(spark, sample_dir):
     rows = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     train = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]
