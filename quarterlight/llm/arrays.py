@@ -68,23 +68,33 @@ def combined(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return mixed(hashes)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of well-mixed hashes.
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Well-mixed hashes in rising order, and where each came from; equal ones keep their order.
 
-    Sorting values is several times faster than sorting indices, so the index rides in the low bits. The few hashes
-    that differ only there are put right by a second sort, which has almost nothing left to do.
+    Sorting values is several times faster than sorting indices, so the index rides in the low bits. Should any hashes
+    differ only there, they are put right by a second sort, which has almost nothing left to do.
     """
     index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~index_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & index_mask).view(np.int64)
-    return order[hashes[order].argsort(kind="stable")]
+    tagged &= index_mask
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    mended = ordered.argsort(kind="stable")
+    return ordered[mended], order[mended]
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of well-mixed hashes."""
+    return sorted_hashes(hashes)[1]
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in rising order, and each hash's index among them."""
-    order = hash_order(hashes)
-    ordered = hashes[order]
+    ordered, order = sorted_hashes(hashes)
     is_new = changes(ordered)
     indices = np.empty(len(hashes), np.int64)
     indices[order] = is_new.cumsum() - 1

@@ -10,6 +10,9 @@ import zstandard
 
 from quarterlight.llm.arrays import changes, runs
 
+# So many records stay in the processor's cache while their bytes are put back in place.
+_RECORDS_AT_ONCE = 16_384
+
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """One of so many equal ranges of 64-bit hashes; sorted hashes give sorted buckets."""
@@ -29,15 +32,26 @@ def packed(records: np.ndarray, destinations: np.ndarray, level: int = 1) -> tup
     planes = records.view(np.uint8).reshape(-1, records.itemsize).T
     compress = zstandard.ZstdCompressor(level=level).compress
     heads, lengths = runs(changes(destinations))
-    return heads, [compress(planes[:, head : head + length].tobytes()) for head, length in zip(heads, lengths)]
+    # On scattered bytes, ``tobytes`` is several times slower than a copy.
+    return heads, [compress(planes[:, head : head + length].copy().ravel()) for head, length in zip(heads, lengths)]
 
 
 def unpacked(parcels: pa.Array | pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels in their order, and how many each parcel held."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(layout.itemsize, -1).T for parcel in parcels]
-    lengths = np.array([len(part) for part in parts], np.int64)
+    planes, lengths = _planes(parcels, layout.itemsize)
     records = np.empty(lengths.sum(), layout)
-    if parts:
-        np.concatenate(parts, out=records.view(np.uint8).reshape(-1, layout.itemsize))
+    places = records.view(np.uint8).reshape(-1, layout.itemsize).T
+    # Given all planes at once, NumPy would start a loop for the few bytes of every record.
+    for first in range(0, len(records), _RECORDS_AT_ONCE):
+        part = slice(first, first + _RECORDS_AT_ONCE)
+        for place, plane in zip(places, planes):
+            place[part] = plane[part]
     return records, lengths
+
+
+def _planes(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parcels, with a row for each place in a record, and how many records each parcel held."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(parcel.as_buffer()), np.uint8).reshape(width, -1) for parcel in parcels]
+    lengths = np.array([part.shape[1] for part in parts], np.int64)
+    return parts[0] if len(parts) == 1 else np.hstack([np.empty((width, 0), np.uint8), *parts]), lengths

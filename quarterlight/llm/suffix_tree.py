@@ -23,14 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.errors import InvalidInputError
-from quarterlight.llm.arrays import combined, offsets_of
+from quarterlight.llm.arrays import GOLDEN, offsets_of
 from quarterlight.llm.texts import Texts
 
 END = 0
 
-# So many hashes stay in the processor's cache while they are combined.
-_TOKENS_AT_ONCE = 16_384
-
 
 class Grams(NamedTuple):
     """For each token, the gram of some length that ends in it. It ``is_whole`` if the text reaches back that far."""
@@ -60,16 +57,17 @@ class Tokens(NamedTuple):
         return np.add.reduceat(values, self.offsets[:-1])
 
     def grams(self, length: int) -> Grams:
-        """A text begins after an ``END``, and no gram reaches further back."""
+        """A text begins after an ``END``, and no gram reaches further back.
+
+        A key is a polynomial of its tokens' hashes. Those are well mixed already, so it needs no scrambling.
+        """
         keys, is_whole = self.hashes.view(np.uint64), np.ones(len(self.hashes), bool)
         contexts = suffixes = np.zeros(len(keys), np.uint64)
         for shorter in range(1, length):
             contexts, suffixes, is_whole = np.roll(keys, 1), keys, np.roll(is_whole, 1)
             is_whole[self.offsets[:-1]] = shorter == 1
-            keys = np.empty_like(keys)
-            for first in range(0, len(keys), _TOKENS_AT_ONCE):
-                part = slice(first, first + _TOKENS_AT_ONCE)
-                keys[part] = combined(contexts[part], suffixes[part])
+            keys = contexts * GOLDEN
+            keys += self.hashes.view(np.uint64)
         return Grams(keys, contexts, suffixes, is_whole)
 
 

@@ -1,8 +1,10 @@
 """Handing documents to Python tasks in portions of a bounded size, as they lie or dealt into shards."""
 
+import gc
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +32,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+@cache
+def freeze_imports() -> None:
+    """Hide what this worker has loaded so far from the garbage collector, once. Call it before a task takes up rows.
+
+    A worker collects garbage after every task, and would each time walk all objects of pandas, Arrow and PySpark.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def quoted(name: str) -> Column:
     """A column by its plain name, which may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

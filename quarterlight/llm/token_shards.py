@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarterlight.llm.arrays import hash_order, slices_of_size
 from quarterlight.llm.parcels import packed, unpacked
 from quarterlight.llm.suffix_tree import Tokens
-from quarterlight.llm.tasks import SHARD_BYTES, Columns, arrow_schema
+from quarterlight.llm.tasks import SHARD_BYTES, Columns, arrow_schema, freeze_imports
 from quarterlight.llm.texts import byte_lengths
 from quarterlight.session import with_setting
 from quarterlight.sources.workspace import ship_package, staged
@@ -80,6 +80,7 @@ class TokenShards:
         fields = arrow_schema(schema)
 
         def visit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            freeze_imports()
             for batch in batches:
                 for at in range(len(batch)):
                     yield pa.RecordBatch.from_pydict(work(_decoded(batch, at)), fields)
@@ -99,6 +100,7 @@ class TokenShards:
 
 
 def _encoded(shard_bytes: int, fields: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_imports()
     for batch in batches:
         sizes = byte_lengths(batch["text"]) + 1
         for part in slices_of_size(sizes, shard_bytes):

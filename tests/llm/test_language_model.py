@@ -1,10 +1,12 @@
 """The suffix tree against a recursive version over dictionaries, and its gain on held-out text."""
 
+import gc
 import math
 import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +131,22 @@ def test_rare_gram_costs_the_shuffle_no_more_than_its_key(spark):
     assert sum(size for _, size in sizes) <= 8 * 50_000
 
 
+def test_grams_of_the_same_words_in_any_order_have_distinct_and_evenly_spread_keys():
+    tokens = Tokens.of(pa.array([" ".join(words) for words in product("abcdefghijkl", repeat=4)]))
+    keys = tokens.grams(4).keys[tokens.offsets[:-1] + 3]
+    assert len(set(keys.tolist())) == 12**4
+    for bits in (keys >> 60, keys & 15):
+        assert np.bincount(bits.astype(int)).max() < 2 * 12**4 / 16
+
+
+def test_garbage_collection_after_a_task_need_not_walk_the_imported_modules(spark):
+    def walked(shard):
+        return {"walked": [any(found is vars(np) for found in gc.get_objects())]}
+
+    with TokenShards.of(documents(spark, [(1, "a b")]), 1 << 20) as shards:
+        assert tuples(shards.visit(walked, "walked boolean")) == [(False,)]
+
+
 def test_sample_corpus(spark, sample_dir):
     rows = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     train = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]
