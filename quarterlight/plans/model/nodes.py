@@ -5,7 +5,7 @@ is at most ``cut``, and else to the node after that. A leaf leads to itself, and
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -33,18 +33,53 @@ def histograms(
     nodes: np.ndarray, bins: np.ndarray, settings: ForestSettings, tree: int, block: int, depth: int
 ) -> np.ndarray:
     """The tree's rows of a block, counted by feature tried, class, open node and bin. The class is the last column."""
-    rows, draws = np.arange(len(bins)), None
-    if settings.bootstrap:
-        draws = np.bincount(_chance(settings, tree, 0, block).integers(len(bins), size=len(bins)))
-        rows = (draws > 0).nonzero()[0]
-        draws = draws.astype(np.uint32).take(rows)
+    rows, draws = _drawn(len(bins), settings, tree, block)
+    return _counted(nodes, bins, _routed(nodes, bins, rows, depth), draws, settings, tree, depth)
+
+
+def whole_tree(
+    bins: np.ndarray, settings: ForestSettings, weights: Sequence[float], tree: int, block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """All levels of a tree on an only block, and its gains. Rows are drawn once and take one step for each level."""
+    rows, draws = _drawn(len(bins), settings, tree, block)
+    nodes, gains, routed = ROOT, np.zeros(len(FEATURES)), list(_routed(ROOT, bins, rows, 0))
+    for depth in range(settings.max_depth):
+        if not nodes["is_open"].any():
+            break
+        features, steps = _signposts(nodes)
+        for _, starts, reached in routed:
+            _descend(features, steps, bins, starts, reached)
+        counts = _counted(nodes, bins, routed, draws, settings, tree, depth)
+        nodes, gained = split(nodes, counts.astype(np.int64), settings, weights, tree, depth)
+        gains += gained
+    return nodes, gains
+
+
+def _drawn(count: int, settings: ForestSettings, tree: int, block: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """The rows of a block that a tree sees, and how often it sees each unless that is once."""
+    if not settings.bootstrap:
+        return np.arange(count), None
+    draws = np.bincount(_chance(settings, tree, 0, block).integers(count, size=count))
+    rows = (draws > 0).nonzero()[0]
+    return rows, draws.astype(np.uint32).take(rows)
+
+
+def _counted(
+    nodes: np.ndarray,
+    bins: np.ndarray,
+    routed: Iterable[tuple],
+    draws: np.ndarray | None,
+    settings: ForestSettings,
+    tree: int,
+    depth: int,
+) -> np.ndarray:
     is_open = nodes["is_open"]
     count = int(is_open.sum())
     slots = np.where(is_open, is_open.cumsum() - 1, count)
     tried = _features_tried(settings, tree, depth, count).take(slots, axis=1, mode="clip")
     first_cells = ((slots[:, None] + [0, count + 1]) * settings.bins).ravel()
     counts = np.zeros((_FEATURES_TRIED, 2 * (count + 1) * settings.bins), np.uint32)
-    for part, starts, reached in _routed(nodes, bins, rows, depth):
+    for part, starts, reached in routed:
         cells = _at(first_cells, 2 * reached + _at(bins, starts + len(FEATURES)))
         times = np.uint32(1) if draws is None else draws[part]
         for own, features in zip(counts, tried):
@@ -93,18 +128,28 @@ def split(
 
 def _routed(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple]:
     """Slices of the rows, each with where its rows start in ``bins`` and the nodes that they reach."""
-    features = nodes["feature"].astype(np.intp)
-    # A bin above the cut carries over into the number of the child.
-    steps = (nodes["left"].astype(np.intp) << 8) + (LAST_BIN - nodes["cut"])
+    features, steps = _signposts(nodes)
     for first in range(0, len(rows), _ROWS_AT_ONCE):
         part = slice(first, first + _ROWS_AT_ONCE)
         starts = rows[part] * bins.shape[1]
         reached = np.zeros(len(starts), np.intp)
         for _ in range(depth):
-            np.right_shift(_at(steps, reached) + _at(bins, _at(features, reached) + starts), 8, out=reached)
+            _descend(features, steps, bins, starts, reached)
         yield part, starts, reached
 
 
+def _signposts(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature, and a step from which a bin above the cut carries over into the number of the child."""
+    return nodes["feature"].astype(np.intp), (nodes["left"].astype(np.intp) << 8) + (LAST_BIN - nodes["cut"])
+
+
+def _descend(
+    features: np.ndarray, steps: np.ndarray, bins: np.ndarray, starts: np.ndarray, reached: np.ndarray
+) -> None:
+    """Move rows one level down from the nodes that they have ``reached``."""
+    np.right_shift(_at(steps, reached) + _at(bins, _at(features, reached) + starts), 8, out=reached)
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``take`` in its fastest mode, for places that are known to exist."""
     return values.take(places, mode="wrap")

@@ -217,13 +217,8 @@ def _deepen(settings: ForestSettings, weights: Sequence[float], depth: int, reco
 
 def _grow(settings: ForestSettings, weights: Sequence[float], block: int, bins: np.ndarray, trees: Iterator) -> Records:
     """The counts of an only block are complete, so a tree is split where it is counted."""
-    for tree, own in trees:
-        gains = np.zeros(len(FEATURES))
-        for depth in range(settings.max_depth):
-            if own["is_open"].any():
-                counts = nodes.histograms(own, bins, settings, tree, block, depth).astype(np.int64)
-                own, gained = nodes.split(own, counts, settings, weights, tree, depth)
-                gains += gained
+    for tree, _ in trees:
+        own, gains = nodes.whole_tree(bins, settings, weights, tree, block)
         yield {"tree": tree, "nodes": own.tobytes(), "gains": gains}
 
 

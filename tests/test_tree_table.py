@@ -190,3 +190,24 @@ def test_current_picks(spark, store, sample_dir):
     picks = end_to_end.pick_stocks(raw, store, "first", 2025, model=settings).collect()
     assert isinstance(end_to_end.training.latest_ensemble(store).extra_trees, TreeTable)
     assert any(row.is_pick for row in picks) and all(0 <= row.predicted_probability <= 1 for row in picks)
+
+
+def noisy_bins(count):
+    chance = np.random.default_rng(3)
+    bins = chance.integers(32, size=(count, len(FEATURES) + 1), dtype=np.uint8)
+    bins[:, -1] = bins[:, :-1].sum(axis=1) + chance.normal(0, 40, count) > 15.5 * len(FEATURES)
+    return bins
+
+
+@pytest.mark.parametrize("settings", [ModelSettings().random_forest, ModelSettings().extra_trees], ids=lambda s: s.name)
+def test_rows_of_a_single_block_pass_each_level_once_and_give_the_same_tree(settings, monkeypatch):
+    bins, weights, tree, gains = noisy_bins(20_000), [0.9, 1.1], nodes.ROOT, 0
+    for depth in range(settings.max_depth):
+        counts = nodes.histograms(tree, bins, settings, 5, 0, depth)
+        tree, gained = nodes.split(tree, counts.astype(int), settings, weights, 5, depth)
+        gains += gained
+    read, at = [], nodes._at
+    monkeypatch.setattr(nodes, "_at", lambda own, where: (read.append(len(where) * (own is bins)), at(own, where))[1])
+    (grown,) = tree_table._grow(settings, weights, 0, bins, [(5, nodes.ROOT)])
+    assert grown["nodes"] == tree.tobytes() and grown["gains"].tolist() == gains.tolist()
+    assert sum(read) <= len(bins) * settings.max_depth * (nodes._FEATURES_TRIED + 2)
