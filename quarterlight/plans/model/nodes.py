@@ -50,7 +50,7 @@ def whole_tree(
         for _, starts, reached in routed:
             _descend(features, steps, bins, starts, reached)
         counts = _counted(nodes, bins, routed, draws, settings, tree, depth)
-        nodes, gained = split(nodes, counts.astype(np.int64), settings, weights, tree, depth)
+        nodes, gained = split(nodes, counts, settings, weights, tree, depth)
         gains += gained
     return nodes, gains
 
@@ -100,21 +100,21 @@ def split(
         return rows[0] * weights[0] + rows[1] * weights[1]
 
     opened = nodes["is_open"].nonzero()[0]
-    counts = counts.reshape(_FEATURES_TRIED, 2, len(opened), settings.bins).transpose(1, 2, 0, 3)
-    up_to = counts.cumsum(axis=-1).reshape(2, len(opened), -1)
-    total, size = up_to[:, :, -1], up_to[0] + up_to[1]
-    is_allowed = (counts[0] + counts[1] > 0).reshape(size.shape)
-    is_allowed &= np.minimum(size, size[:, -1:] - size) >= settings.min_leaf_rows
-    allowed = is_allowed.ravel().nonzero()[0]
-    below = up_to.reshape(2, -1).take(allowed, axis=1)
-    remaining = np.full(size.shape, np.inf)
-    remaining.put(allowed, impurity(below) + impurity(total.take(allowed // size.shape[1], axis=1) - below))
-    decrease = impurity(total) - remaining.min(axis=1)
+    cells, below, total, firsts = _cuts(counts.reshape(_FEATURES_TRIED, 2, len(opened), settings.bins))
+    cuts_per_node = np.diff(firsts, append=len(cells))
+    above = total.repeat(cuts_per_node, axis=1) - below
+    with np.errstate(invalid="ignore"):
+        remaining = impurity(below) + impurity(above)
+    remaining[np.minimum(below[0] + below[1], above[0] + above[1]) < max(settings.min_leaf_rows, 1)] = np.inf
+    least = np.minimum.reduceat(remaining, firsts)
+    decrease = impurity(total) - least
     chosen = (decrease >= MIN_GAIN * weight(total)).nonzero()[0]
-    best = remaining.argmin(axis=1)[chosen]
+    tied = (remaining == least.repeat(cuts_per_node)).nonzero()[0]
+    winners = tied[tied.searchsorted(firsts[chosen])]
+    best = cells[winners] % (_FEATURES_TRIED * settings.bins)
     features = _features_tried(settings, tree, depth, len(opened))[best // settings.bins, chosen]
 
-    rows = np.stack([up_to[:, chosen, best], total[:, chosen] - up_to[:, chosen, best]], axis=-1).reshape(2, -1)
+    rows = np.stack([below[:, winners], above[:, winners]], axis=-1).reshape(2, -1)
     children = ROOT.repeat(2 * len(chosen))
     children["left"] = len(nodes) + np.arange(len(children))
     children["share"] = rows[1] * weights[1] / weight(rows)
@@ -126,6 +126,22 @@ def split(
     return grown, np.bincount(features, decrease[chosen], len(FEATURES))
 
 
+def _cuts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bins that hold rows, numbered by node, feature and bin, and each class's rows up to them in their feature.
+
+    Then each node's rows by class, and the place of its first such bin. Deep in a tree most bins are empty.
+    """
+    tried, _, count, bins = counts.shape
+    total = counts[0].sum(axis=-1, dtype=np.int64)
+    by_node = counts.transpose(1, 2, 0, 3).reshape(2, -1)
+    cells = np.logical_or(*by_node).nonzero()[0]
+    firsts = cells.searchsorted(np.arange(count * tried) * bins)
+    rows = by_node.take(cells, axis=1).astype(np.int64, copy=False)
+    # Every feature of a node counts all its rows, so taking those off restarts the running sum.
+    rows[:, firsts[1:]] -= total.repeat(tried, axis=1)[:, :-1]
+    return cells, rows.cumsum(axis=1, out=rows).astype(float), total.astype(float), firsts[::tried]
+
+
 def _routed(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple]:
     """Slices of the rows, each with where its rows start in ``bins`` and the nodes that they reach."""
     features, steps = _signposts(nodes)

@@ -211,3 +211,16 @@ def test_rows_of_a_single_block_pass_each_level_once_and_give_the_same_tree(sett
     (grown,) = tree_table._grow(settings, weights, 0, bins, [(5, nodes.ROOT)])
     assert grown["nodes"] == tree.tobytes() and grown["gains"].tolist() == gains.tolist()
     assert sum(read) <= len(bins) * settings.max_depth * (nodes._FEATURES_TRIED + 2)
+
+
+def test_splitting_nodes_of_few_rows_takes_little_more_memory_than_their_counts():
+    settings, tree = replace(SMALL.extra_trees, min_leaf_rows=6), nodes.ROOT.repeat(2000)
+    counts = np.zeros((nodes._FEATURES_TRIED, 2, len(tree), settings.bins), np.int64)
+    counts[:, 0, :, 3] = counts[:, 1, :, 20] = 7
+    tracemalloc.start()
+    grown, _ = nodes.split(tree, counts.ravel(), settings, [1, 1], 0, 11)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert set(grown["cut"][:2000]) == {3} and grown["share"][2000:].tolist() == [0, 1] * 2000
+    assert grown["feature"][:2000].tolist() == nodes._features_tried(settings, 0, 11, 2000)[0].tolist()
+    assert peak < 1.5 * counts.nbytes
