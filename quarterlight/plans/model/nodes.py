@@ -20,6 +20,9 @@ _FEATURES_TRIED = math.ceil(math.sqrt(len(FEATURES)))
 # So many rows stay in the processor's cache on their way down a tree and into its histograms.
 _ROWS_AT_ONCE = 8_192
 
+# So many levels of a tree are passed node by node. The numbers of their nodes must fit into a byte.
+_UPPER_LEVELS = 5
+
 
 def leaves_of(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
     """The node that each of some rows of ``bins`` has reached after ``depth`` splits."""
@@ -29,6 +32,40 @@ def leaves_of(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int)
     return leaves
 
 
+def summed_votes(trees: Iterable[np.ndarray], bins: np.ndarray, depth: int) -> np.ndarray:
+    """For every row, the sum over the trees of the share of class 1 in the node that it reaches after ``depth`` splits.
+
+    Near the root there are so few nodes that testing all rows for each costs less than looking up each row's own.
+    """
+    columns, votes, upper = bins.T.copy(), np.zeros(len(bins)), min(depth, _UPPER_LEVELS)
+    starts = np.arange(_ROWS_AT_ONCE) * bins.shape[1]
+    for nodes in trees:
+        (features, steps), shares = _signposts(nodes), nodes["share"].astype(float)
+        entered = _past_upper_levels(nodes, columns, upper)
+        for first in range(0, len(bins), _ROWS_AT_ONCE):
+            part = slice(first, first + _ROWS_AT_ONCE)
+            reached = entered[part].astype(np.intp)
+            for _ in range(depth - upper):
+                _descend(features, steps, bins[part], starts[: len(reached)], reached)
+            votes[part] += _at(shares, reached)
+    return votes
+
+
+def _past_upper_levels(nodes: np.ndarray, columns: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each row has reached after at most ``_UPPER_LEVELS`` splits, given its bins by column."""
+    reached, level = np.zeros(columns.shape[1], np.uint8), [0]
+    upper = nodes[["feature", "cut", "left"]][: 2**levels].tolist()
+    for _ in range(levels):
+        forks = [(node, *upper[node]) for node in level if upper[node][-1] != node]
+        for node, feature, cut, left in forks:
+            moves = (columns[feature] > cut).view(np.uint8)
+            moves += left - node
+            moves *= (reached == node).view(np.uint8)
+            reached += moves
+        level = [child for *_, left in forks for child in (left, left + 1)]
+    return reached
+
+
 def histograms(
     nodes: np.ndarray, bins: np.ndarray, settings: ForestSettings, tree: int, block: int, depth: int
 ) -> np.ndarray:

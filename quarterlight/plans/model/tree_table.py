@@ -231,7 +231,6 @@ def _counts_of(record: dict) -> np.ndarray:
 
 def _vote(settings: ForestSettings, block: int, bins: np.ndarray, trees: Iterator) -> Records:
     """The summed votes of a bundle, under the number of its last tree."""
-    rows, votes, tree = np.arange(len(bins)), np.zeros(len(bins)), -1
-    for tree, own in trees:
-        votes += own["share"].astype(float).take(nodes.leaves_of(own, bins, rows, settings.max_depth))
-    yield {"_block": block, "tree": tree, "votes": votes.tobytes()}
+    bundle = dict(trees)
+    votes = nodes.summed_votes(bundle.values(), bins, settings.max_depth)
+    yield {"_block": block, "tree": max(bundle, default=-1), "votes": votes.tobytes()}

@@ -224,3 +224,15 @@ def test_splitting_nodes_of_few_rows_takes_little_more_memory_than_their_counts(
     assert set(grown["cut"][:2000]) == {3} and grown["share"][2000:].tolist() == [0, 1] * 2000
     assert grown["feature"][:2000].tolist() == nodes._features_tried(settings, 0, 11, 2000)[0].tolist()
     assert peak < 1.5 * counts.nbytes
+
+
+@pytest.mark.parametrize("depth", [2, 12])
+def test_scoring_looks_up_single_bins_only_in_the_lower_levels(depth, monkeypatch):
+    bins, settings = noisy_bins(20_000), ModelSettings().random_forest
+    grown = [next(tree_table._grow(settings, [1, 1], 0, bins[:rows], [(0, nodes.ROOT)])) for rows in (9, 70, 20_000)]
+    trees = [np.frombuffer(record["nodes"], nodes.NODE) for record in grown]
+    expected = sum(own["share"].astype(float)[nodes.leaves_of(own, bins, np.arange(20_000), depth)] for own in trees)
+    read, at = [], nodes._at
+    monkeypatch.setattr(nodes, "_at", lambda own, where: (read.append(len(where) * (own.ndim - 1)), at(own, where))[1])
+    (found,) = tree_table._vote(replace(settings, max_depth=depth), 0, bins, enumerate(trees))
+    assert found["votes"] == expected.tobytes() and sum(read) < 0.6 * len(trees) * len(bins) * depth
