@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarterlight.plans.model.learner import ForestLearner, ForestModel
 from quarterlight.plans.model.settings import FEATURES, MIN_GAIN, ForestSettings
 from quarterlight.plans.model.tree_table import TreeTable, quantile_binning, with_mean_votes
-from quarterlight.session import map_concurrently
+from quarterlight.session import map_concurrently, map_with_short_lived_shuffles
 from quarterlight.sources.workspace import checkpointed
 
 GROVES = 8
@@ -34,6 +34,9 @@ TRAIN_ROWS_PER_TASK = 100_000
 # Trees on more train rows than this are kept in a table, and not on the driver.
 MAX_MLLIB_ROWS = 10_000
 
+# So many forests grow in tables side by side. One uses the cores that another leaves idle between its queries.
+TABLES_AT_ONCE = 3
+
 Grid = Sequence[Sequence[float]]
 
 
@@ -95,10 +98,10 @@ def training_set(train: DataFrame) -> TrainingSet | None:
 
 def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest | TreeTable]:
     """Fit the groves of all forests, no more than ``groves_at_once`` at a time."""
+    spark = train.rows.sparkSession
     if train.row_count > MAX_MLLIB_ROWS:
-        return [_fit_table(train, settings) for settings in forests]
+        return map_with_short_lived_shuffles(spark, lambda own: _fit_table(train, own), forests, TABLES_AT_ONCE)
     wanted = [(settings, number) for settings in forests for number in range(min(GROVES, settings.trees))]
-    spark = train.rows.sparkSession
     groves = map_concurrently(spark, lambda grove: _fit_grove(train, *grove), wanted, train.groves_at_once)
     return [Forest(own, [grove for (of, _), grove in zip(wanted, groves) if of is own]) for own in forests]
 

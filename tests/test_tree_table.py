@@ -1,5 +1,6 @@
 """Forests that are kept as tables: against MLlib's trees, and in the jobs that use them."""
 
+import threading
 import tracemalloc
 from dataclasses import replace
 
@@ -236,3 +237,26 @@ def test_scoring_looks_up_single_bins_only_in_the_lower_levels(depth, monkeypatc
     monkeypatch.setattr(nodes, "_at", lambda own, where: (read.append(len(where) * (own.ndim - 1)), at(own, where))[1])
     (found,) = tree_table._vote(replace(settings, max_depth=depth), 0, bins, enumerate(trees))
     assert found["votes"] == expected.tobytes() and sum(read) < 0.6 * len(trees) * len(bins) * depth
+
+
+@pytest.fixture
+def forests_in_pairs(spark, monkeypatch):
+    """A forest starts to grow only together with another. The session's settings must outlast them."""
+    both, fit, before = threading.Barrier(2, timeout=120), forest._fit_table, short_lived_setting(spark)
+    monkeypatch.setattr(forest, "_fit_table", lambda *arguments: (both.wait(), fit(*arguments))[1])
+    yield
+    assert short_lived_setting(spark) == before
+
+
+def short_lived_setting(spark):
+    return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+
+def test_both_forests_grow_side_by_side(spark, forests_in_pairs):
+    values = [f"double(id % 2) AS {name}" for name in FEATURES]
+    train = forest.training_set(spark.range(900).selectExpr("id AS line_no", "int(id % 2) AS target_class", *values))
+    wanted = [replace(own, trees=2, max_depth=2) for own in (SMALL.random_forest, SMALL.extra_trees)]
+    first, second = forest.fit_forests(train, *wanted)
+    scored = forest.with_probabilities(train.rows, {"first": first, "second": second})
+    assert [first.settings, second.settings] == wanted
+    assert set(tuples(scored, "label", "first", "second")) == {(0, 0, 0), (1, 1, 1)}
