@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import literal_table
@@ -15,6 +15,9 @@ from quarterlight.sources.workspace import checkpointed
 
 CLIP_LEVELS = {"lower_bound": 0.01, "upper_bound": 0.99}
 
+# Values are first counted in this many even steps from 0 to 1, where ranks and flags lie; others in the end steps.
+_STEPS = 1024
+
 
 class Bounds(NamedTuple):
     """The defaults are those of a feature without train rows: gaps become 0 and nothing is clipped."""
@@ -27,30 +30,22 @@ class Bounds(NamedTuple):
 def exact_bounds(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` and ``feature_no`` the median, and the interpolated percentiles once gaps are filled with it.
 
-    Spark's exact ``percentile`` gathers all distinct values of a feature in one task. Here the distinct values
+    Spark's exact ``percentile`` gathers all distinct values of a feature in one task. Here the values that matter
     are counted off across tasks, once: filling the gaps only inserts copies of the median in the middle of the
     sorted values, so a place in the filled list is either one of those or a known place in the unfilled one.
     """
     group = [*by, "feature_no"]
-    # Gaps are counted in the row of the value 0, where they take up no place among the known values.
-    distinct = (
-        feature_cells(train, by, FEATURES)
-        .select(*group, F.isnull("value").alias("is_gap"), F.coalesce("value", F.lit(0.0)).alias("value"))
-        .groupBy(*group, "value")
-        .agg(F.expr("count_if(NOT is_gap) AS known"), F.expr("count_if(is_gap) AS gaps"))
-    )
     known, gaps = F.col("known_total"), F.col("gaps_total")
-    middle = F.floor(known / 2)
 
     def known_value_at(place: Column) -> Column:
         up_to = F.col("known_up_to")
         return F.max(F.when((up_to - F.col("known") <= place) & (place < up_to), F.col("value")))
 
-    median = F.coalesce((known_value_at(F.floor((known - 1) / 2)) + known_value_at(middle)) / 2, F.lit(0.0))
+    low_middle, high_middle = map(known_value_at, _middle_places(known))
+    median = F.coalesce((low_middle + high_middle) / 2, F.lit(0.0))
 
     def filled_value_at(place: Column) -> Column:
-        unfilled_place = F.when(place < middle, place).when(place >= middle + gaps, place - gaps)
-        return F.coalesce(known_value_at(unfilled_place), median)
+        return F.coalesce(known_value_at(_unfilled_place(place, known, gaps)), median)
 
     def percentile(level: float) -> Column:
         place = level * (known + gaps - 1)
@@ -58,13 +53,50 @@ def exact_bounds(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return below + (above - below) * (place - F.floor(place))
 
     return (
-        with_running_totals(checkpointed(distinct), group, "value", ["known", "gaps"])
+        with_running_totals(checkpointed(_value_counts(train, by)), group, "value", ["known", "gaps"])
         .groupBy(*group, known, gaps)
         .agg(median.alias("median"), *[percentile(level).alias(name) for name, level in CLIP_LEVELS.items()])
         .select(*group, (known + gaps).alias("train_rows"), gaps.alias("missing_rows"), "median", *CLIP_LEVELS)
     )
 
 
+def _value_counts(train: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How often each ``value`` is ``known``, and the ``gaps``. The rows are read twice and must be the same each time.
+
+    Only the few steps that hold a median or a bound are told apart by value. Any other counts as its lowest value,
+    which leaves every wanted place as it is.
+    """
+    group, step = [*by, "feature_no"], [*by, "feature_no", "step"]
+    # Gaps are counted in the row of the value 0, where they take up no place among the known values.
+    cells = (
+        feature_cells(train, by, FEATURES)
+        .select(*group, F.isnull("value").alias("is_gap"), F.coalesce("value", F.lit(0.0)).alias("value"))
+        .withColumn("step", F.expr(f"int(least(greatest(value, 0D), 1D) * {_STEPS})"))
+    )
+    counts = [F.expr("count_if(NOT is_gap) AS known"), F.expr("count_if(is_gap) AS gaps")]
+    whole = Window.partitionBy(group)
+    known, gaps = F.sum("known").over(whole), F.sum("gaps").over(whole)
+    up_to = F.sum("known").over(whole.orderBy("step"))
+    filled = [rounded(level * (known + gaps - 1)) for level in CLIP_LEVELS.values() for rounded in (F.floor, F.ceil)]
+    places = [*_middle_places(known), *[_unfilled_place(place, known, gaps) for place in filled]]
+    is_wanted = F.greatest(*[(up_to - F.col("known") <= place) & (place < up_to) for place in places])
+    steps = cells.groupBy(step).agg(F.min("value").alias("value"), *counts)
+    steps = checkpointed(steps.withColumn("wanted", is_wanted))
+    wanted = cells.join(broadcast_if_small(steps.where("wanted").select(step)), step, "left_semi")
+    others = steps.where("NOT wanted").drop("step", "wanted")
+    return wanted.groupBy(*group, "value").agg(*counts).unionByName(others)
+
+
+def _middle_places(known: Column) -> list[Column]:
+    return [F.floor((known - 1) / 2), F.floor(known / 2)]
+
+
+def _unfilled_place(place: Column, known: Column, gaps: Column) -> Column:
+    """Where a place of the filled list lies among the known values; null if it holds a filled gap."""
+    middle = F.floor(known / 2)
+    return F.when(place < middle, place).when(place >= middle + gaps, place - gaps)
+
+
 def estimated_bounds(train: DataFrame) -> DataFrame:
     """The same figures from sketches, in two passes that shuffle no row."""
     cells = feature_cells(train, [], FEATURES)

@@ -96,10 +96,15 @@ def training_set(train: DataFrame) -> TrainingSet | None:
     return TrainingSet(checkpointed(ordered), summary.ranges, tasks, total, class_weights)
 
 
+def grows_in_table(row_count: int) -> bool:
+    """Whether a forest on so many train rows stays off the driver."""
+    return row_count > MAX_MLLIB_ROWS
+
+
 def fit_forests(train: TrainingSet, *forests: ForestSettings) -> list[Forest | TreeTable]:
     """Fit the groves of all forests, no more than ``groves_at_once`` at a time."""
     spark = train.rows.sparkSession
-    if train.row_count > MAX_MLLIB_ROWS:
+    if grows_in_table(train.row_count):
         return map_with_short_lived_shuffles(spark, lambda own: _fit_table(train, own), forests, TABLES_AT_ONCE)
     wanted = [(settings, number) for settings in forests for number in range(min(GROVES, settings.trees))]
     groves = map_concurrently(spark, lambda grove: _fit_grove(train, *grove), wanted, train.groves_at_once)
@@ -112,7 +117,7 @@ def fit_to_depths(train: TrainingSet, settings: ForestSettings, depths: Sequence
     No draw of a ``TreeTable`` depends on how deep it may grow, so the upper levels of the deepest are the others.
     """
     wanted = [replace(settings, max_depth=depth) for depth in depths]
-    if train.row_count <= MAX_MLLIB_ROWS:
+    if not grows_in_table(train.row_count):
         return (fit_forests(train, own)[0] for own in wanted)
     (deepest,) = fit_forests(train, replace(settings, max_depth=max(depths)))
     return (replace(deepest, settings=own) for own in wanted)

@@ -33,26 +33,20 @@ def leaves_of(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int)
 
 
 def summed_votes(trees: Iterable[np.ndarray], bins: np.ndarray, depth: int) -> np.ndarray:
-    """For every row, the sum over the trees of the share of class 1 in the node that it reaches after ``depth`` splits.
-
-    Near the root there are so few nodes that testing all rows for each costs less than looking up each row's own.
-    """
-    columns, votes, upper = bins.T.copy(), np.zeros(len(bins)), min(depth, _UPPER_LEVELS)
-    starts = np.arange(_ROWS_AT_ONCE) * bins.shape[1]
+    """For every row, the sum over the trees of the share of class 1 in its node after ``depth`` splits."""
+    columns, rows, votes = bins.T.copy(), np.arange(len(bins)), np.zeros(len(bins))
     for nodes in trees:
-        (features, steps), shares = _signposts(nodes), nodes["share"].astype(float)
-        entered = _past_upper_levels(nodes, columns, upper)
-        for first in range(0, len(bins), _ROWS_AT_ONCE):
-            part = slice(first, first + _ROWS_AT_ONCE)
-            reached = entered[part].astype(np.intp)
-            for _ in range(depth - upper):
-                _descend(features, steps, bins[part], starts[: len(reached)], reached)
+        shares = nodes["share"].astype(float)
+        for part, _, reached in _routed(nodes, bins, rows, depth, columns):
             votes[part] += _at(shares, reached)
     return votes
 
 
 def _past_upper_levels(nodes: np.ndarray, columns: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row has reached after at most ``_UPPER_LEVELS`` splits, given its bins by column."""
+    """The node that each row has reached after at most ``_UPPER_LEVELS`` splits, given its bins by column.
+
+    Near the root there are so few nodes that testing all rows for each costs less than looking up each row's own.
+    """
     reached, level = np.zeros(columns.shape[1], np.uint8), [0]
     upper = nodes[["feature", "cut", "left"]][: 2**levels].tolist()
     for _ in range(levels):
@@ -67,11 +61,20 @@ def _past_upper_levels(nodes: np.ndarray, columns: np.ndarray, levels: int) -> n
 
 
 def histograms(
-    nodes: np.ndarray, bins: np.ndarray, settings: ForestSettings, tree: int, block: int, depth: int
+    nodes: np.ndarray,
+    bins: np.ndarray,
+    settings: ForestSettings,
+    tree: int,
+    block: int,
+    depth: int,
+    columns: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The tree's rows of a block, counted by feature tried, class, open node and bin. The class is the last column."""
+    """The tree's rows of a block, counted by feature tried, class, open node and bin. The class is the last column.
+
+    A transposed copy of the bins, ``columns``, speeds up the way through the upper levels.
+    """
     rows, draws = _drawn(len(bins), settings, tree, block)
-    return _counted(nodes, bins, _routed(nodes, bins, rows, depth), draws, settings, tree, depth)
+    return _counted(nodes, bins, _routed(nodes, bins, rows, depth, columns), draws, settings, tree, depth)
 
 
 def whole_tree(
@@ -179,14 +182,17 @@ def _cuts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return cells, rows.cumsum(axis=1, out=rows).astype(float), total.astype(float), firsts[::tried]
 
 
-def _routed(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[tuple]:
+def _routed(
+    nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int, columns: np.ndarray | None = None
+) -> Iterator[tuple]:
     """Slices of the rows, each with where its rows start in ``bins`` and the nodes that they reach."""
     features, steps = _signposts(nodes)
+    upper = 0 if columns is None else min(depth, _UPPER_LEVELS)
+    entered = _past_upper_levels(nodes, columns, upper) if upper else np.zeros(len(bins), np.uint8)
     for first in range(0, len(rows), _ROWS_AT_ONCE):
         part = slice(first, first + _ROWS_AT_ONCE)
-        starts = rows[part] * bins.shape[1]
-        reached = np.zeros(len(starts), np.intp)
-        for _ in range(depth):
+        starts, reached = rows[part] * bins.shape[1], _at(entered, rows[part]).astype(np.intp)
+        for _ in range(depth - upper):
             _descend(features, steps, bins, starts, reached)
         yield part, starts, reached
 

@@ -197,9 +197,10 @@ def _mapped(rows: DataFrame, work: Callable[[Records], Records], schema: str) ->
 
 def _count(settings: ForestSettings, depth: int, block: int, bins: np.ndarray, trees: Iterator) -> Records:
     """Nearly all counts fit into a byte. The others are sent apart, and 255 holds their place."""
+    columns = bins.T.copy()
     for tree, own in trees:
         if own["is_open"].any():
-            counts = nodes.histograms(own, bins, settings, tree, block, depth)
+            counts = nodes.histograms(own, bins, settings, tree, block, depth, columns)
             small = np.minimum(counts, 255).astype(np.uint8)
             yield {"tree": tree, "small": small.tobytes(), "large": counts[small == 255].tobytes()}
 

@@ -13,16 +13,19 @@ from quarterlight.operators.classifier_metrics import METRICS, predicted_label,
 from quarterlight.operators.joins import union_all
 from quarterlight.plans.model.bounds import bounds_by_feature, exact_bounds, filled_and_clipped
 from quarterlight.plans.model.forest import (
+    TABLES_AT_ONCE,
     Forest,
     TrainingSet,
     fit_forests,
     fit_to_depths,
+    grows_in_table,
     training_set,
     with_probabilities,
 )
 from quarterlight.plans.model.matrix import prepare, split_sizes
 from quarterlight.plans.model.settings import ForestSettings, ModelSettings
 from quarterlight.plans.model.tree_table import TreeTable
+from quarterlight.session import map_with_short_lived_shuffles
 from quarterlight.sources.store import Store
 from quarterlight.sources.workspace import checkpointed
 
@@ -59,7 +62,8 @@ def _once_per_year(rows: DataFrame, belongs: Mapping[int, Column]) -> DataFrame:
 def walk_forward(tails: DataFrame, store: Store, settings: ModelSettings) -> DataFrame:
     """For each test year fit the random forest on the returns that were known when it began, and measure it.
 
-    Each year learns its own medians and bounds, all in one pass. The predictions are stored by year.
+    Each year learns its own medians and bounds, all in the same passes. The predictions are stored by year.
+    Forests that the driver holds are fitted one by one, and the others side by side, the largest first.
     """
     tails = tails.where(F.col("report_date") >= settings.train_start)
     years = range(settings.test_start.year, settings.test_end.year + 1)
@@ -72,7 +76,10 @@ def walk_forward(tails: DataFrame, store: Store, settings: ModelSettings) -> Dat
         train, test = training_set(rows.where(in_train[year])), rows.where(in_test[year])
         return forest_predictions(train, test, settings.random_forest).withColumn("test_year", F.lit(year))
 
-    predictions = store.put(YEARLY_PREDICTIONS, union_all(map(predict, years)), ["test_year"])
+    large = sorted({row.test_year for row in learned if grows_in_table(row.train_rows)}, reverse=True)
+    yearly = [predict(year) for year in years if year not in large]
+    yearly += map_with_short_lived_shuffles(store.spark, predict, large, TABLES_AT_ONCE)
+    predictions = store.put(YEARLY_PREDICTIONS, union_all(yearly), ["test_year"])
     summary = literal_table(store.spark, [(year,) for year in years], "test_year int")
     for name, belongs in {"train_rows": in_train, "test_rows": in_test}.items():
         counts = _once_per_year(tails, belongs).groupBy("test_year").agg(F.count("*").alias(name))

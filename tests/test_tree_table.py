@@ -260,3 +260,18 @@ def test_both_forests_grow_side_by_side(spark, forests_in_pairs):
     scored = forest.with_probabilities(train.rows, {"first": first, "second": second})
     assert [first.settings, second.settings] == wanted
     assert set(tuples(scored, "label", "first", "second")) == {(0, 0, 0), (1, 1, 1)}
+
+
+def test_years_grow_side_by_side(spark, tmp_path, forests_in_pairs):
+    folder = write_tables(tmp_path, trainer_input=trainer_lines({2012: 400, 2015: 100, 2016: 200}))
+    settings = replace(SHALLOW, test_end=SHALLOW.test_end.replace(year=2016))
+    years = tuples(queries.walk_forward(spark, folder, settings), "test_year", "test_rows", "roc_auc")
+    assert [year[:2] for year in years] == [(2015, 30), (2016, 60)] and min(year[2] for year in years) > 0.5
+
+
+def test_counting_by_columns_gives_the_same_histograms():
+    bins, settings, tree = noisy_bins(300), ModelSettings().random_forest, nodes.ROOT
+    for depth in range(6):
+        counts = nodes.histograms(tree, bins, settings, 0, 0, depth)
+        assert nodes.histograms(tree, bins, settings, 0, 0, depth, bins.T.copy()).tolist() == counts.tolist()
+        tree, _ = nodes.split(tree, counts, settings, [1, 1], 0, depth)
