@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterlight.errors import EmptyCoreError
 from quarterlight.market import INSTRUMENT, PERIOD, PRICES, PROFILE, REPORT
 from quarterlight.operators.joins import semi_join
+from quarterlight.operators.versions import latest_numbers
 from quarterlight.plans.core.tables import INSTRUMENTS, PERIODS
 from quarterlight.plans.core.views import CoreTables
 from quarterlight.plans.dataset import features
@@ -47,12 +48,27 @@ def build_dataset(
     Periods are cut down by scope and size before they meet the prices. Growth still sees the whole history.
     Unless it ``needs_return``, an entry price is enough, as for reports whose holding period is still running.
     """
+    return _labelled(core, core.priced_days(), settings, needs_return)
+
+
+def entering_in(core: CoreTables, year: int, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+    """The rows that the dataset would have if it needed no return, with their entry in a year.
+
+    Of the days before that year each instrument's last is enough: a report that is public by then enters too early.
+    """
+    days, is_earlier = core.priced_days(), F.year("trade_date") < year
+    last_earlier = latest_numbers(days.where(is_earlier), INSTRUMENT, "trade_date", ["trade_date", "adj_close"])
+    rows = _labelled(core, days.where(~is_earlier).unionByName(last_earlier), settings, needs_return=False)
+    return rows.where(F.year("entry_quarter") == year)
+
+
+def _labelled(core: CoreTables, priced_days: DataFrame, settings: DatasetSettings, needs_return: bool) -> DataFrame:
     excluded = _exclusions(settings)
     periods = _periods(core, settings).join(core.measures_by_period(features.FEATURE_MEASURES), PERIOD)
     described = features.with_quality(features.with_valuation(features.with_revenue_growth(periods)))
     large = described.where(~(excluded["out_of_scope"] | excluded["no_market_cap"] | excluded["small_cap"]))
     return (
-        with_forward_return(large, core.priced_days(), settings)
+        with_forward_return(large, priced_days, settings)
         .where(~(excluded["no_return" if needs_return else "no_entry_price"] | excluded["low_price"]))
         .join(core[PROFILE].select(_COMPANY), INSTRUMENT, "left")
         .select(DATASET_COLUMNS)

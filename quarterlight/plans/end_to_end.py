@@ -13,7 +13,7 @@ from quarterlight.plans.dataset.build import (
     DATASET_CSV,
     INPUT_TABLES,
     SETTINGS_NOTE,
-    build_dataset,
+    entering_in,
     export_csv,
     export_dataset,
     store_dataset,
@@ -28,6 +28,7 @@ from quarterlight.plans.model.scoring import current_picks
 from quarterlight.plans.model.settings import ModelSettings
 from quarterlight.plans.model.training import PREDICTIONS
 from quarterlight.plans.progress import is_finished, last_run
+from quarterlight.session import run_concurrently
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.schemas import RAW_IDS
 from quarterlight.sources.store import Replace, Store, csv_export
@@ -50,9 +51,17 @@ def run_stages(
     Each stage commits its outputs together with the run's name and its settings, so after a stop the same call goes
     on from there. A stage whose settings have changed is run again, and so is the one after it.
     """
+    _finish_dataset(raw, store, run, dataset)
+    return _finish_training(store, run, model)
+
+
+def _finish_dataset(raw: Tables, store: Store, run: str, dataset: DatasetSettings) -> None:
     build_core(raw, store, INPUT_TABLES, run)
     if not is_finished(store, DATASET_CSV, run) or store.note(SETTINGS_NOTE) != dataset.as_json():
         export_dataset(StoredCore(store), store, dataset, run)
+
+
+def _finish_training(store: Store, run: str, model: ModelSettings) -> DataFrame:
     is_trained = is_finished(store, PREDICTIONS, run) and store.note(training.SETTINGS_NOTE) == model.as_json()
     if not is_trained or store.last_change([PREDICTIONS]) < store.last_change([DATASET_CSV]):
         training.train_and_report(store.location(DATASET_CSV), store, model, keep_model=True, run=run).require_trained()
@@ -69,15 +78,18 @@ def pick_stocks(
 ) -> DataFrame:
     """``run_stages``, then score the reports that enter in a year with that run's saved model, and export them.
 
-    The dataset leaves most of them out, since their return isn't known yet.
+    The dataset leaves most of them out, since their return isn't known yet. They are gathered during training.
     """
-    run_stages(raw, store, run, dataset, model)
+    _finish_dataset(raw, store, run, dataset)
+    entering = entering_in(StoredCore(store), year, dataset)
+    _, candidates = run_concurrently(
+        store.spark, lambda: _finish_training(store, run, model), lambda: checkpointed(entering)
+    )
     if ensemble := training.latest_ensemble(store):
         bounds = ensemble.bounds
     else:
         bounds = prepare(ranked_tails(read_lines(store.spark, store.location(DATASET_CSV)), model), model).bounds
-    candidates = build_dataset(StoredCore(store), dataset, needs_return=False).where(F.year("entry_quarter") == year)
-    picks = checkpointed(current_picks(checkpointed(candidates), bounds, ensemble, model.tail_fraction))
+    picks = checkpointed(current_picks(candidates, bounds, ensemble, model.tail_fraction))
     best_first = picks.orderBy("entry_quarter", "quarter_rank", *REPORT)
     store.commit(Replace(CURRENT_PICKS, picks), csv_export(CURRENT_PICKS_CSV, best_first))
     return store[CURRENT_PICKS]

@@ -12,7 +12,7 @@ from quarterlight.errors import EmptyCoreError, InvalidInputError
 from quarterlight.plans.core.increments import DEFAULT_CUTOFF, split_by_load_time
 from quarterlight.plans.core.tables import instruments_in
 from quarterlight.plans.core.views import DerivedCore
-from quarterlight.plans.dataset import expected_sql, queries
+from quarterlight.plans.dataset import build, expected_sql, queries
 from quarterlight.plans.dataset.build import DATASET, DATASET_COLUMNS, DATASET_CSV, build_dataset, export_dataset
 from quarterlight.plans.dataset.refresh import refresh_dataset
 from quarterlight.plans.dataset.settings import DatasetSettings
@@ -53,6 +53,25 @@ def test_entry_is_on_day_sixty_and_exit_252_priced_days_later(spark, tmp_path):
     ]
 
 
+def test_entries_of_a_year_are_found_without_sorting_the_years_before(core_of, monkeypatch):
+    """A report whose first price comes a year late enters then; one with a price on New Year's Eve doesn't."""
+    core = core_of(
+        raw_statement=[row for n, name in enumerate(["EVE", "LATE", "NEW"]) for row in large_company(name, n)],
+        raw_price_daily=[
+            *daily_bars(1000, "EVE", "2012-12-31", [10, 11, 12]),
+            *daily_bars(2000, "LATE", "2010-01-01", [10] * 600),
+            *daily_bars(3000, "LATE", "2013-12-30", [20] * 253),
+            *daily_bars(4000, "NEW", "2013-01-01", [30]),
+        ],
+    )
+    expected = tuples(build_dataset(core, needs_return=False).where("year(entry_quarter) = 2013"))
+    days, label = [], build.with_forward_return
+    monkeypatch.setattr(build, "with_forward_return", lambda *given: (days.append(given[1]), label(*given))[1])
+    found = build.entering_in(core, 2013)
+    assert tuples(found) == expected and tuples(found, "ticker", "entry_adj_close") == [("LATE", 20), ("NEW", 30)]
+    assert days[0].where("year(trade_date) < 2013").count() == 2
+
+
 def test_growth_counts_reports_and_tells_a_missing_base_from_a_missing_revenue(spark, tmp_path):
     reports = [
         statement(year, "income_statement", "A", date(year, 1, 1), {"revenue": revenue})
