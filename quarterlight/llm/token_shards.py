@@ -1,7 +1,8 @@
 """Documents that are split into tokens once and then visited many times.
 
 A shard is one row of a table. It holds the hashes of its distinct tokens and, for every token, a small number that
-points at one of them. That takes less room than the texts, and far less time to read.
+points at one of them. That takes less room than the texts, and far less time to read. The table is bucketed by
+shard, so the mail for a shard is shuffled to it, and the shard itself never is.
 """
 
 import math
@@ -24,7 +25,7 @@ from quarterlight.llm.suffix_tree import Tokens
 from quarterlight.llm.tasks import SHARD_BYTES, Columns, arrow_schema, freeze_imports
 from quarterlight.llm.texts import byte_lengths
 from quarterlight.session import with_setting
-from quarterlight.sources.workspace import ship_package, staged
+from quarterlight.sources.workspace import ship_package, staged_in_buckets
 
 # Spark's Parquet reader holds thousands of a file's rows at once, however large they are.
 _SHARDS_PER_FILE = 8
@@ -59,9 +60,10 @@ class TokenShards:
         ship_package(spark)
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         encoded = texts.mapInArrow(partial(_encoded, shard_bytes, arrow_schema(_ROWS)), _ROWS)
+        numbered = encoded.withColumn("shard", F.monotonically_increasing_id())
         with ExitStack() as until_end:
             with with_setting(spark, "spark.sql.files.maxRecordsPerFile", str(_SHARDS_PER_FILE)):
-                rows = until_end.enter_context(staged(encoded.withColumn("shard", F.monotonically_increasing_id())))
+                rows = until_end.enter_context(staged_in_buckets(numbered, "shard"))
             (total,) = rows.agg(F.sum("text_bytes")).first()
             with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SHARD_BYTES)):
                 yield cls(rows, math.ceil((total or 1) / shard_bytes), shard_bytes)

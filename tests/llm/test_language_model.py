@@ -3,6 +3,7 @@
 import gc
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -20,6 +21,7 @@ from quarterlight.llm.tables import read_table
 from quarterlight.llm.token_shards import TokenShards
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, with_clashing_columns, words_of
+from tests.test_plans import plan_of
 
 END = ""
 
@@ -131,6 +133,24 @@ def test_rare_gram_costs_the_shuffle_no_more_than_its_key(spark):
     assert sum(size for _, size in sizes) <= 8 * 50_000
 
 
+def test_mail_is_shuffled_and_the_shards_are_not(spark):
+    def delivered(shard, mail):
+        return {"doc_id": shard.doc_ids, "letters": [len(mail)] * len(shard.doc_ids)}
+
+    with TokenShards.of(documents(spark, ODD_ROWS), 10) as shards:
+        mail = shards.visit(lambda shard: {"shard": [shard.number] * 2}, "shard long")
+        visited = shards.visit_with(mail, delivered, "doc_id long, letters long")
+        assert len(re.findall(r"\bExchange", plan_of(visited))) == 1
+        assert tuples(visited) == in_order((doc_id, 2) for doc_id, _ in ODD_ROWS)
+
+
+def test_shards_leave_no_table_behind_after_an_error(spark):
+    before = spark.catalog.listTables()
+    with pytest.raises(KeyError), TokenShards.of(documents(spark, [(1, "a b")]), 1 << 20):
+        raise KeyError
+    assert spark.catalog.listTables() == before
+
+
 def test_grams_of_the_same_words_in_any_order_have_distinct_and_evenly_spread_keys():
     tokens = Tokens.of(pa.array([" ".join(words) for words in product("abcdefghijkl", repeat=4)]))
     keys = tokens.grams(4).keys[tokens.offsets[:-1] + 3]
