@@ -34,11 +34,13 @@ def split_by_load_time(raw: Tables, cutoff: datetime) -> tuple[Tables, Tables]:
 
 def changed_instruments(before: Tables, after: Tables, raw_tables: Sequence[str] = tuple(RAW_IDS)) -> DataFrame:
     """The instruments that lost or gained raw rows between two states of a store, found by their source files."""
-    loads = union_all(state["source_file"].select("source_file_id") for state in (before, after))
-    in_one_state = checkpointed(loads.groupBy("source_file_id").count().where("count = 1").drop("count"))
-    their_rows = [MatchingRows(state, in_one_state) for state in (before, after)]
-    instruments = union_all(rows[table].select(INSTRUMENT) for rows in their_rows for table in raw_tables)
-    return checkpointed(instruments.distinct())
+    old_files = before["source_file"].selectExpr("source_file_id", "false AS is_new")
+    new_files = after["source_file"].selectExpr("source_file_id", "true AS is_new")
+    loads = union_all([old_files, new_files]).groupBy("source_file_id")
+    in_one_state = checkpointed(loads.agg(F.expr("count(*) AS n"), F.expr("any(is_new) AS is_new")).where("n = 1"))
+    lost = _instruments_of(in_one_state.where("NOT is_new"), before, raw_tables)
+    gained = _instruments_of(in_one_state.where("is_new"), after, raw_tables)
+    return checkpointed(union_all([lost, gained]).distinct())
 
 
 def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLES) -> None:
@@ -54,18 +56,36 @@ def merge_core(new_raw: Tables, store: Store, tables: Sequence[str] = CORE_TABLE
 
 
 def resync_core(
-    raw: Tables, store: Store, instruments: DataFrame, tables: Sequence[str] = CORE_TABLES, run: Run = None
-) -> None:
-    """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes."""
-    their_stored_rows = MatchingRows(store, instruments)
+    raw: Tables,
+    store: Store,
+    instruments: DataFrame,
+    tables: Sequence[str] = CORE_TABLES,
+    run: Run = None,
+    already_read: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Rebuild some instruments from all their raw rows, and apply the inserts, updates and deletes.
+
+    Returns their rows in each table as they are now, without surrogate ids. A caller that has ``already_read`` their
+    stored rows of all the tables, with keys and versions, can pass those so that the store isn't searched again.
+    """
+    their_stored_rows = already_read or MatchingRows(store, instruments)
+    their_new_rows = _derive(MatchingRows(raw, instruments), store, tables)
     vanished, changed = {}, {}
-    for table, rebuilt in _derive(MatchingRows(raw, instruments), store, tables).items():
+    for table, rebuilt in their_new_rows.items():
         key, version = key_of(table), F.struct(*version_of(table))
         stored = their_stored_rows[table].select(*key, version.alias("_version"))
         vanished[table] = stored.join(rebuilt, key, "left_anti").select(key)
         is_unchanged = version.eqNullSafe(F.col("_version"))
         changed[table] = rebuilt.join(stored, key, "left").where(~is_unchanged).drop("_version")
     store.commit(*_upserts(store, changed, vanished), notes=finished_by(run, *tables))
+    return their_new_rows
+
+
+def _instruments_of(files: DataFrame, state: Tables, raw_tables: Sequence[str]) -> DataFrame:
+    """The instrument of each raw row of some files. Ids rise with every load, so a bound lets scans skip older ones."""
+    (lowest,) = files.agg(F.min("source_file_id")).first()
+    their_rows, is_recent = MatchingRows(state, files.select("source_file_id")), F.col("source_file_id") >= lowest
+    return union_all(their_rows[table].where(is_recent).select(INSTRUMENT) for table in raw_tables)
 
 
 def _derive(raw: Tables, store: Store, tables: Sequence[str]) -> dict[str, DataFrame]:

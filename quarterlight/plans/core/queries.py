@@ -15,6 +15,7 @@ from quarterlight.plans.load.importer import RAW_STORE_TABLES, import_sheets
 from quarterlight.session import with_setting
 from quarterlight.sources.folder import TableFolder
 from quarterlight.sources.store import Store
+from quarterlight.sources.workspace import checkpointed
 
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +150,9 @@ def price_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store[PRICES]
     batch = import_sheets(folder.spread("sheet_file"), store, data_dir)
     touched = increments.changed_instruments(batch.before, batch.after, ["raw_price_daily"])
-    increments.resync_core(store, store, touched, [PRICES])
-    return reports.price_changes(semi_join(before, touched), semi_join(store[PRICES], touched))
+    old_bars = checkpointed(semi_join(before, touched).select(*TRADING_DAY, *version_of(PRICES), "adj_close"))
+    rebuilt = increments.resync_core(store, store, touched, [PRICES], already_read={PRICES: old_bars})
+    return reports.price_changes(old_bars, rebuilt[PRICES])
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

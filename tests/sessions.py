@@ -1,5 +1,6 @@
-"""Changing how the shared session plans, for the length of a block."""
+"""Changing how the shared session plans, or watching what it runs, for the length of a block."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -32,3 +33,18 @@ def plans_of_large_data(spark: SparkSession) -> Iterator[None]:
         patch.object(ordering, "ROWS_PER_BLOCK", 25),
     ):
         yield
+
+
+@contextmanager
+def completed_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's counters for every stage of the block, once that has ended."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages += map(scala.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
