factor_rank_correlation: rank returns per line, not per feature cell

Symptom: Correlating 480,000 lines shuffled 227 MB.
Evidence: Each line became up to 15 cells, and all 6.6 million cells were shuffled twice: by feature value (159 MB) and by return (67 MB).
Fix: with_ranks can now also rank among the rows that have given columns. One shuffle of the lines ranks the returns for all 15 features, so the cells are shuffled once. Broadcasts stay counted and bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 764 s, shuffle 2.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4673 -> 3328 s, shuffle 17.76 -> 9.68 GB, spill 1.46 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 806 -> 537 MB; with hot keys, at 1 GB of input CPU 1141 -> 1001 s, shuffle 2.30 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -23,9 +23,12 @@ _CUTS_PER_PIECE = 10
 _STRIDES = [1 << power for power in reversed(range(20))]
 
 
-def with_ranks(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
+def with_ranks(rows: DataFrame, group: Sequence[str], value: str, row_id: str, among: Sequence[str] = ()) -> DataFrame:
     """Add the group's ``rows_below`` the value, its ``rows_up_to`` and including it, and all its ``group_rows``.
 
+    For each column in ``among``, the same shuffle also gives ``<column>_rows_below`` and so on, which count only the
+    rows in which that column is not null.
+
     Groups and values must not be null. ``row_id`` must tell the rows of a group apart. The rows are read three times
     and must be the same each time, but they are shuffled only once and never stored.
 
@@ -35,34 +38,25 @@ def with_ranks(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -
     keys, keyed = (list(group), rows) if group else (["_all"], rows.withColumn("_all", F.lit(0)))
     chosen = keyed.where(F.pmod(F.xxhash64(row_id), F.lit(ROWS_PER_PIECE)) < _CUTS_PER_PIECE)
     cuts = chosen.select(*keys, value).distinct().groupBy(keys).agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
-    at_cut = F.col(value) == F.get("_cuts", "_cut")
-    summaries = (
-        _with_cut(keyed, cuts, keys, value, "left")
-        .groupBy(*keys, "_cut")
-        .agg(F.min(value).alias("_lowest"), F.count("*").alias("_rows"), F.count_if(at_cut).alias("_ties"))
-    )
-    before = F.sum("_rows").over(Window.partitionBy(keys).orderBy("_cut")) - F.col("_rows")
-    in_order = F.sort_array(F.collect_list(F.struct("_before", "_lowest", "_ties", "_piece")))
-    pieces = (
-        summaries.withColumn("_before", before)
-        .withColumn("_piece", F.monotonically_increasing_id())
-        .groupBy(keys)
-        .agg(in_order.alias("_pieces"), F.sum("_rows").alias("_group_rows"))
-        .withColumn("_cuts", F.col("_pieces._lowest"))
-    )
+    counted = {"": F.lit(1)} | {f"{name}_": F.col(name) for name in among}
+    pieces = _summed_pieces(_with_cut(keyed, cuts, keys, value, "left"), keys, value, counted)
 
-    placed = _with_cut(keyed, pieces, keys, value, "inner").withColumn("_own", F.get("_pieces", "_cut"))
+    placed = _with_cut(keyed, pieces, keys, value, "inner", len(counted)).withColumn("_own", F.get("_pieces", "_cut"))
+    placed = placed.select(*rows.columns, *[f"_{prefix}group_rows" for prefix in counted], "_own.*")
     is_tied = (F.col("_ties") > 0) & (F.col(value) == F.col("_lowest"))
-    placed = placed.select(*rows.columns, "_group_rows", "_own.*").withColumn("_tie", F.when(is_tied, F.hash(row_id)))
-    in_piece, past_ties = Window.partitionBy("_piece", "_tie").orderBy(value), F.col("_before") + F.col("_ties")
-    return placed.select(
-        *rows.columns,
-        F.when(F.isnull("_tie"), past_ties + F.rank().over(in_piece) - 1)
-        .otherwise(F.col("_before"))
-        .alias("rows_below"),
-        (past_ties + F.when(F.isnull("_tie"), F.count("*").over(in_piece)).otherwise(0)).alias("rows_up_to"),
-        F.col("_group_rows").alias("group_rows"),
-    )
+    in_piece, is_ordered = Window.partitionBy("_piece", "_tie").orderBy(value), F.isnull("_tie")
+    same_value = in_piece.rangeBetween(Window.currentRow, Window.currentRow)
+    ranks = []
+    for prefix, column in counted.items():
+        before, up_to = F.col(f"_{prefix}before"), F.count(column).over(in_piece)
+        below = up_to - F.count(column).over(same_value) if prefix else F.rank().over(in_piece) - 1
+        past_ties = before + F.col(f"_{prefix}ties")
+        ranks += [
+            F.when(is_ordered, past_ties + below).otherwise(before).alias(f"{prefix}rows_below"),
+            (past_ties + F.when(is_ordered, up_to).otherwise(0)).alias(f"{prefix}rows_up_to"),
+            F.col(f"_{prefix}group_rows").alias(f"{prefix}group_rows"),
+        ]
+    return placed.withColumn("_tie", F.when(is_tied, F.hash(row_id))).select(*rows.columns, *ranks)
 
 
 def with_running_totals(rows: DataFrame, group: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
@@ -90,11 +84,35 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], value: str, amoun
     )
 
 
-def _with_cut(rows: DataFrame, groups: DataFrame, keys: list[str], value: str, how: str) -> DataFrame:
-    """Add the columns of each row's group, and as ``_cut`` the last place in its ``_cuts`` up to the value, or -1."""
+def _summed_pieces(rows: DataFrame, keys: list[str], value: str, counted: Mapping[str, Column]) -> DataFrame:
+    """Each group's ``_pieces`` in order and their ``_cuts``, with the counts of each column under its prefix."""
+    at_cut, by_cut = F.col(value) == F.get("_cuts", "_cut"), Window.partitionBy(keys).orderBy("_cut")
+    counts, offsets, totals = [], {}, []
+    for prefix, column in counted.items():
+        size = f"_{prefix}rows"
+        counts += [F.count(column).alias(size), F.count_if(at_cut & column.isNotNull()).alias(f"_{prefix}ties")]
+        offsets[f"_{prefix}before"] = F.sum(size).over(by_cut) - F.col(size)
+        totals.append(F.sum(size).alias(f"_{prefix}group_rows"))
+    piece = F.struct(*offsets, "_lowest", *[f"_{prefix}ties" for prefix in counted], "_piece")
+    return (
+        rows.groupBy(*keys, "_cut")
+        .agg(F.min(value).alias("_lowest"), *counts)
+        .withColumns(offsets)
+        .withColumn("_piece", F.monotonically_increasing_id())
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(piece)).alias("_pieces"), *totals)
+        .withColumn("_cuts", F.col("_pieces._lowest"))
+    )
+
+
+def _with_cut(rows: DataFrame, groups: DataFrame, keys: list[str], value: str, how: str, width: int = 1) -> DataFrame:
+    """Add the columns of each row's group, and as ``_cut`` the last place in its ``_cuts`` up to the value, or -1.
+
+    Towards the bound on broadcasts, a cut counts as ``width`` rows.
+    """
     groups = checkpointed(groups)
     (cuts,) = groups.agg(F.sum(F.size("_cuts"))).first()
-    searched = rows.join(hinted_by_size(groups, cuts or 0), keys, how).withColumn("_cut", F.lit(-1))
+    searched = rows.join(hinted_by_size(groups, (cuts or 0) * width), keys, how).withColumn("_cut", F.lit(-1))
     # One projection per step keeps the search in generated code, where the cuts aren't copied for each row.
     for stride in _STRIDES:
         step = f"_cut + if(get(_cuts, _cut + {stride}) <= `{value}`, {stride}, 0)"

@@ -1,6 +1,6 @@
 """What each feature achieves on its own: the baseline that the forests have to match."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.expressions import literal_table
@@ -45,16 +45,22 @@ def return_spreads(lines: DataFrame, fraction: float) -> DataFrame:
 def rank_correlations(lines: DataFrame) -> DataFrame:
     """Per quarter and feature, the Spearman correlation with the return over the lines that have the feature.
 
-    Returns are ranked anew for each feature, among just those lines. Mean ranks are doubled and centred, which
-    makes them whole numbers with mean 0, so the correlation needs only three sums.
+    Returns are ranked anew for each feature, among just those lines. Their order is the same for all features, so
+    that takes one shuffle of the lines, not of their cells. Mean ranks are doubled and centred, which makes them
+    whole numbers with mean 0, so the correlation needs only three sums.
     """
-    pairs = feature_cells(lines, ["line_no", "entry_quarter", "target_return"], RANK_INPUTS).where("value IS NOT NULL")
-    centred = F.expr("double(rows_below + rows_up_to - group_rows)")
-    by_value = with_ranks(pairs, COHORT, "value", "line_no")
-    by_value = checkpointed(by_value.select(*COHORT, "line_no", "target_return", centred.alias("x")))
+
+    def centred(prefix: str = "") -> Column:
+        return F.expr(f"double({prefix}rows_below + {prefix}rows_up_to - {prefix}group_rows)")
+
+    by_return = with_ranks(lines, ["entry_quarter"], "target_return", "line_no", among=RANK_INPUTS)
+    return_ranks = F.array(*[centred(f"{name}_") for name in RANK_INPUTS]).alias("return_ranks")
+    by_return = checkpointed(by_return.select("line_no", "entry_quarter", *RANK_INPUTS, return_ranks))
+    cells = feature_cells(by_return, ["line_no", "entry_quarter", "return_ranks"], RANK_INPUTS)
+    pairs = cells.where("value IS NOT NULL").selectExpr("line_no", "value", "return_ranks[feature_no] AS y", *COHORT)
     correlations = (
-        with_ranks(by_value, COHORT, "target_return", "line_no")
-        .withColumn("y", centred)
+        with_ranks(pairs, COHORT, "value", "line_no")
+        .withColumn("x", centred())
         .groupBy(COHORT)
         .agg(
             F.count("*").alias("pair_count"),

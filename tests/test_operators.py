@@ -55,6 +55,19 @@ def test_ranks_do_not_depend_on_the_cuts(spark, values, monkeypatch, rows_per_pi
     assert tuples(ranked, "id", "rows_below", "rows_up_to", "group_rows") == expected
 
 
+@pytest.mark.parametrize("rows_per_piece", [40, 100_000])
+def test_ranks_among_the_rows_that_have_a_column(spark, values, monkeypatch, rows_per_piece):
+    monkeypatch.setattr(ranking, "ROWS_PER_PIECE", rows_per_piece)
+    ordered = sorted_by_group([row for row in values if row[2] % 3], lambda row: row[1]) | {"alone": []}
+    rows = spark.createDataFrame(values, "name string, value double, id long")
+    expected = [
+        (n, bisect_left(ordered[name], value), bisect_right(ordered[name], value), len(ordered[name]))
+        for name, value, n in values
+    ]
+    ranked = ranking.with_ranks(rows.selectExpr("*", "nullif(id % 3, 0) AS note"), ["name"], "value", "id", ["note"])
+    assert tuples(ranked, "id", "note_rows_below", "note_rows_up_to", "note_group_rows") == expected
+
+
 def test_running_totals_over_a_whole_table(spark, values, as_if_large):
     rows = spark.createDataFrame(values, "name string, value double, id long")
     total = sum(n for _, _, n in values)
